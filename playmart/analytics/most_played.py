@@ -13,7 +13,11 @@ from playmart.sources.tables import read_staging
 
 
 def most_played_songs(
-    fact: DataFrame, songs: DataFrame, artists: DataFrame, limit: int = 10, max_labels: int = 64
+    fact: DataFrame,
+    song_rows: DataFrame,
+    artist_rows: DataFrame,
+    limit: int = 10,
+    max_labels: int = 64,
 ) -> DataFrame:
     """The ``limit`` pairs of title and artist name with most rows in the star's three-way join.
 
@@ -24,8 +28,8 @@ def most_played_songs(
     the top are dropped first. Ties go to the smaller title, then name, nulls last.
     """
     plays = _counted(fact, ["song_id", "artist_id"], [], "plays")
-    titles = _counted(songs, ["song_id"], ["title"], "title_rows")
-    names = _counted(artists, ["artist_id"], ["name"], "name_rows")
+    titles = _counted(song_rows, ["song_id"], ["title"], "title_rows")
+    names = _counted(artist_rows, ["artist_id"], ["name"], "name_rows")
 
     ids = titles.selectExpr("song_id AS id", "true AS is_song").union(
         names.selectExpr("artist_id", "false")

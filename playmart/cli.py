@@ -1,0 +1,283 @@
+"""The command line: ``python -m playmart <command>``, or the same through ``spark-submit``."""
+
+from __future__ import annotations
+
+import argparse
+import datetime as dt
+import inspect
+import json
+import logging
+from collections.abc import Callable, Mapping, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from playmart.analytics import affinity, catalogue, charts, listeners, sessions, sketches, traffic
+from playmart.analytics.most_played import most_played_songs
+from playmart.jobs import all_jobs
+from playmart.maintenance import dimensions
+from playmart.maintenance.delivery import merge_delivery
+from playmart.matching import identities
+from playmart.matching import songs as song_matching
+from playmart.models import forecast, propensity, recommendations, scenes, segments
+from playmart.plans.compaction import Compactor
+from playmart.plans.pipeline import Delivery, full_refresh, load_delivery, recreate_tables
+from playmart.quality import keys, staged, tables
+from playmart.quality.delivery import load_errors, raw_key_drift
+from playmart.schema import DIM_ARTISTS, DIM_SONGS, EVENT_LINES, FACT_SONGPLAYS, LOG_DATA, SONG_DATA
+from playmart.session import build_session
+from playmart.sources.mapping import mapping_from_file
+from playmart.sources.raw import read_event_tree, read_song_tree
+from playmart.sources.warehouse import Warehouse
+from playmart.streaming import ingest, summaries, visits
+from playmart.streaming.runner import AVAILABLE_NOW, read_feed
+
+
+def _by_name(*functions: Callable) -> dict[str, Callable]:
+    return {function.__name__: function for function in functions}
+
+
+REPORTS = _by_name(
+    most_played_songs,
+    affinity.frequent_artist_sets,
+    affinity.similar_artists,
+    catalogue.artist_origin_grid,
+    catalogue.plays_by_release_decade,
+    catalogue.song_play_counts,
+    catalogue.top_artists,
+    charts.top_songs_by_location,
+    charts.weekly_song_chart,
+    dimensions.unique_artists,
+    dimensions.user_level_history,
+    forecast.forecast_hourly_plays,
+    identities.artist_identity_groups,
+    identities.attribute_logged_out_events,
+    keys.dimension_link_check,
+    keys.join_fanout_audit,
+    keys.key_check,
+    listeners.active_users,
+    listeners.cohort_retention,
+    listeners.upgrade_funnel,
+    listeners.user_listening_summary,
+    propensity.predict_lapse,
+    propensity.predict_upgrade,
+    recommendations.recommend_artists,
+    recommendations.song_vectors,
+    scenes.artist_communities,
+    segments.listener_segments,
+    sessions.page_transitions,
+    sessions.session_summary,
+    sessions.song_flow_rank,
+    sessions.song_skip_rates,
+    sketches.approx_artist_listeners,
+    sketches.approx_heavy_songs,
+    sketches.approx_session_quantiles,
+    song_matching.match_near_titles,
+    song_matching.match_normalized_songs,
+    song_matching.missing_catalog_songs,
+    staged.column_profile,
+    staged.daily_reconciliation,
+    staged.hourly_volume_check,
+    staged.session_gap_check,
+    tables.count_check,
+    tables.null_check,
+    traffic.listening_cube,
+    traffic.peak_concurrent_plays,
+    traffic.platform_error_rates,
+    traffic.plays_by_weekday_hour,
+)
+
+STREAMS = _by_name(
+    ingest.stream_dedupe_events,
+    ingest.stream_load_events,
+    ingest.stream_plays_before_errors,
+    ingest.stream_songplays,
+    summaries.stream_current_users,
+    summaries.stream_daily_null_check,
+    summaries.stream_hourly_activity,
+    summaries.stream_trending_songs,
+    visits.stream_user_visits,
+)
+
+
+def compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compact raw event and song files into two JSON-lines data sets."""
+    Compactor(spark, args.compacted, args.strict, args.files).compact(args.events, args.songs)
+
+
+def create_tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Drop the staging and star tables and create them empty."""
+    recreate_tables(_warehouse(spark, args))
+
+
+def load(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append a delivery to staging, and the whole of staging to the star."""
+    load_delivery(_warehouse(spark, args), _delivery(spark, args), args.load_id, args.strict)
+
+
+def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rebuild staging and the star from one delivery."""
+    full_refresh(_warehouse(spark, args), _delivery(spark, args), args.load_id, args.strict)
+
+
+def merge(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append a delivery to staging and merge only what is new into the keyed tables."""
+    merge_delivery(_warehouse(spark, args), _delivery(spark, args), args.load_id, args.strict)
+
+
+def validate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List a delivery's bad lines and files, or with --drift its keys, without loading it."""
+    check = raw_key_drift if args.drift else load_errors
+    lines = read_event_tree(spark, args.events, numbered=not args.drift)
+    mapping = mapping_from_file(spark, args.mapping, LOG_DATA)
+    _deliver(check(lines, read_song_tree(spark, args.songs), mapping), check.__name__, args)
+
+
+def quality(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the Markdown report of the count and null checks."""
+    tables.write_quality_report(_warehouse(spark, args), args.report)
+
+
+def report(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Compute a report, check or model from a warehouse."""
+    warehouse = _warehouse(spark, args)
+    inputs = {
+        "warehouse": lambda: warehouse,
+        "read": lambda: warehouse.read,
+        "tables": lambda: {name: warehouse.read(name) for name in (LOG_DATA.name, SONG_DATA.name)},
+        "events": lambda: warehouse.read(LOG_DATA.name),
+        "songs": lambda: warehouse.read(SONG_DATA.name),
+        "fact": lambda: warehouse.read(FACT_SONGPLAYS.name),
+        "song_rows": lambda: warehouse.read(DIM_SONGS.name),
+        "artist_rows": lambda: warehouse.read(DIM_ARTISTS.name),
+    }
+    _deliver(_call(REPORTS[args.name], inputs, dict(args.set)), args.name, args)
+
+
+def stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table of a warehouse current from the Parquet files that land in a folder."""
+    warehouse = _warehouse(spark, args)
+    inputs = {
+        "warehouse": lambda: warehouse,
+        "trigger": lambda: {"processingTime": args.every} if args.every else AVAILABLE_NOW,
+        "events": lambda: read_feed(spark, args.feed, LOG_DATA, args.files_per_batch),
+        "lines": lambda: read_feed(spark, args.feed, EVENT_LINES, args.files_per_batch),
+        "songs": lambda: warehouse.read(SONG_DATA.name),
+    }
+    if args.mapping:
+        inputs["mapping"] = lambda: mapping_from_file(spark, args.mapping, LOG_DATA)
+    _call(STREAMS[args.name], inputs, dict(args.set)).query.awaitTermination()
+
+
+def sql(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a Spark SQL query on a warehouse's tables, by their plain names."""
+    previous = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(_warehouse(spark, args).database)
+    try:
+        _deliver(spark.sql(args.query), "query_result", args)
+    finally:
+        spark.catalog.setCurrentDatabase(previous)
+
+
+def job(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a self-contained job on a folder of Parquet input tables."""
+    _deliver(all_jobs()[args.name](spark, args.data), args.name, args)
+
+
+def build_parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="playmart", description="A song-play warehouse on Spark.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def add(handler: Callable, *options: str, names: Sequence[str] = ()) -> argparse.ArgumentParser:
+        command = commands.add_parser(
+            handler.__name__.replace("_", "-"), help=handler.__doc__, description=handler.__doc__
+        )
+        command.set_defaults(handler=handler)
+        if names:
+            command.add_argument("name", choices=names, metavar="name", help=", ".join(names))
+        for option in options:
+            command.add_argument(f"--{option}", **_OPTIONS[option])
+        return command
+
+    warehouse = ("warehouse", "database")
+    result = ("output", "rows")
+    add(compact, "events", "songs", "compacted", "strict", "files")
+    add(create_tables, *warehouse)
+    for handler in (load, refresh, merge):
+        add(handler, *warehouse, "events", "songs", "mapping", "compacted", "load-id", "strict")
+    add(validate, "events", "songs", "mapping", "drift", *result)
+    add(quality, *warehouse, "report")
+    add(report, *warehouse, "set", *result, names=sorted(REPORTS))
+    streaming = add(stream, *warehouse, "feed", "files-per-batch", "every", "set", names=list(STREAMS))
+    streaming.add_argument("--mapping", help=_OPTIONS["mapping"]["help"])
+    add(sql, *warehouse, *result).add_argument("query")
+    add(job, "data", *result, names=sorted(all_jobs()))
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("playmart").setLevel(logging.INFO)
+    args.handler(SparkSession.getActiveSession() or build_session(), args)
+
+
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, args.warehouse, args.database)
+
+
+def _delivery(spark: SparkSession, args: argparse.Namespace) -> Delivery:
+    mapping = mapping_from_file(spark, args.mapping, LOG_DATA)
+    return Delivery(args.events, args.songs, mapping, args.compacted)
+
+
+def _call(function: Callable, inputs: Mapping[str, Callable], settings: Mapping[str, object]):
+    """Call a job with ``settings`` and with those of ``inputs`` that its parameters name."""
+    signature = inspect.signature(function)
+    given = {name: make() for name, make in inputs.items() if name in signature.parameters}
+    try:
+        signature.bind(**given, **settings)
+    except TypeError as error:
+        raise SystemExit(f"{function.__name__}: {error}") from error
+    return function(**given, **settings)
+
+
+def _deliver(rows: DataFrame, name: str, args: argparse.Namespace) -> None:
+    if args.output:
+        rows = Warehouse(rows.sparkSession, args.output).save(name, rows)
+    rows.show(args.rows, truncate=60)
+
+
+def _setting(text: str) -> tuple[str, object]:
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, dt.date.fromisoformat(value)
+
+
+_OPTIONS = {
+    "warehouse": {"required": True, "help": "root folder of the warehouse"},
+    "database": {"help": "its name in the catalogue; by default derived from the folder"},
+    "events": {"required": True, "help": "root of the raw event files"},
+    "songs": {"required": True, "help": "root of the raw song files"},
+    "mapping": {"required": True, "help": "JSON file that lists a path per log_data column"},
+    "compacted": {"required": True, "help": "folder for this delivery's compacted data sets"},
+    "load-id": {"help": "name of this load; give it again to resume after a stop"},
+    "strict": {"action": "store_true", "help": "fail on bad input instead of quarantining it"},
+    "files": {"type": int, "help": "files per compacted data set; by default chosen by size"},
+    "drift": {"action": "store_true", "help": "list keys and their types instead of errors"},
+    "report": {"required": True, "help": "Markdown file to write"},
+    "feed": {"required": True, "help": "folder in which Parquet files land"},
+    "files-per-batch": {"type": int, "help": "most files in one micro-batch"},
+    "every": {"help": "interval such as '1 minute'; by default stop when the feed is drained"},
+    "data": {"required": True, "help": "folder that holds the input tables as Parquet"},
+    "output": {"help": "warehouse folder in which to store the result as a table"},
+    "rows": {"type": int, "default": 20, "help": "rows to print"},
+    "set": {
+        "type": _setting,
+        "action": "append",
+        "default": [],
+        "metavar": "NAME=VALUE",
+        "help": "a parameter of the job, as JSON or as a date like 2025-01-13",
+    },
+}

@@ -1,18 +1,23 @@
-"""Connected components and PageRank as joins and aggregations.
+"""Connected components, PageRank and node embeddings as joins and aggregations.
 
-Each iteration is written to shared scratch space, which keeps plans short and lets a job go on
-after losing executors. No step collects a node's neighbours, so hubs are safe.
+Every few steps the state is written to shared scratch space, which keeps plans short and lets a job
+go on after losing executors. No step collects a node's neighbours, so hubs are safe.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.aggregates import total
 from playmart.operators.skew import SALT, Salting, fits_broadcast, salted_join
 from playmart.session import materialize
 
+_ITERATIONS_PER_WRITE = 5
+# Node ids are never negative, which leaves this one free.
+_COMMON = -1
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For ``(a, b)`` edges, each ``node`` with the smallest node of its component as ``root``.
@@ -53,32 +58,86 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     """``nodes``, identified by ``id``, with their ``score`` over ``(source, target, weight)`` edges.
 
     Scores start equal and always add up to 1. A node without outgoing edges passes its score to
-    all nodes evenly. What every node gets alike is one number, so an iteration only has to compute
-    what arrives along edges.
+    all nodes evenly.
+
+    A score is what arrived along edges plus a part that all nodes have in common, namely an even
+    share of whatever did not travel along edges. That part is modelled as one more node, so an
+    iteration is a single join and sum, with no total to compute between two iterations.
     """
-    node_count = nodes.count() or 1
-    outgoing = edges.groupBy("source").agg(F.sum("weight").alias("outgoing"))
-    shares = salted_join(edges, outgoing, "source").selectExpr(
-        "source AS id", "target", "weight / outgoing AS share"
+    even_share = 1 / (nodes.count() or 1)
+    common = F.lit(_COMMON).cast("bigint")
+    flows = materialize(_shares(edges, "source", damping), "flows")
+    from_common = flows.groupBy(common.alias("source"), "target").agg(F.sum("share").alias("share"))
+    flows = flows.unionByName(from_common)
+    to_common = flows.groupBy("source", common.alias("target")).agg(
+        (-even_share * F.sum("share")).alias("share")
     )
-    salting = Salting(["id"], {}) if fits_broadcast(nodes) else Salting.probe(shares, ["id"])
-    # Partitioned once, so that only the far smaller scores move for each iteration's join.
-    shares = salting.scatter(shares).repartition("id", SALT).sortWithinPartitions("id", SALT)
-    shares.persist()
-    try:
-        inflow, common = nodes.selectExpr("id", "0D AS inflow").limit(0), 1 / node_count
-        for _ in range(iterations):
-            passed = Observation()
-            score = F.coalesce("inflow", F.lit(0.0)) + common
-            inflow = materialize(
-                shares.join(salting.replicate(inflow), ["id", SALT], "left")
-                .groupBy(F.col("target").alias("id"))
-                .agg((damping * F.sum(F.col("share") * score)).alias("inflow"))
-                .observe(passed, total("inflow").alias("total")),
-                "page-rank",
-            )
-            common = (1 - passed.get["total"]) / node_count
-    finally:
-        shares.unpersist()
-    score = F.coalesce("inflow", F.lit(0.0)) + common
-    return nodes.join(inflow, "id", "left").select(*nodes.columns, score.alias("score"))
+    send = _sender(flows.unionByName(to_common))
+
+    start = nodes.sparkSession.range(_COMMON, 0, numPartitions=1).withColumn("value", F.lit(even_share))
+    state = start
+    for done in range(1, iterations + 1):
+        sent = send(state).selectExpr("target AS id", "share * value AS value")
+        state = sent.unionByName(start).groupBy("id").agg(F.sum("value").alias("value"))
+        if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
+            state = materialize(state, "page-rank")
+    score = F.coalesce("value", F.lit(0.0)) + state.where(F.col("id") == _COMMON).first().value
+    return nodes.join(state, "id", "left").select(*nodes.columns, score.alias("score"))
+
+
+def node_embeddings(
+    nodes: DataFrame, edges: DataFrame, seed: Column, dimensions: int, iterations: int
+) -> DataFrame:
+    """``nodes`` with a unit ``vector`` that is close to those of the nodes around them.
+
+    Vectors start as noise hashed from ``seed``. Each iteration moves a vector to the weighted mean
+    of its neighbours', in either direction, and rescales it (Rychalska et al., "Cleora", ICONIP
+    2021). Whenever they are written they are also centred, so that they do not all drift together.
+    """
+    both_ways = "stack(2, source, target, target, source) AS (source, target)"
+    # A node's own vector damps oscillation, and keeps nodes without neighbours in the result.
+    own = nodes.selectExpr("id AS source", "id AS target", "0.25D AS share")
+    send = _sender(_shares(edges.selectExpr(both_ways, "weight"), "target", 0.75).unionByName(own))
+
+    axes = F.sequence(F.lit(1), F.lit(dimensions))
+    noise = F.transform(axes, lambda axis: F.xxhash64(seed, axis) / 2.0**63)
+    weighted_sum = ", ".join(f"sum(share * vector[{i}])" for i in range(dimensions))
+    mean = [f"coalesce(avg(vector[{i}]), 0D)" for i in range(dimensions)]
+
+    state = _unit_length(nodes.select("id", noise.alias("vector")))
+    for done in range(1, iterations + 1):
+        by_target = send(state).groupBy(F.col("target").alias("id"))
+        state = _unit_length(by_target.agg(F.expr(f"array({weighted_sum}) AS vector")))
+        if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
+            state = materialize(state, "embeddings")
+            centre = F.lit(list(state.selectExpr(*mean).first()))
+            state = _unit_length(state.withColumn("vector", F.zip_with("vector", centre, _minus)))
+    return nodes.join(state, "id")
+
+
+def _minus(value: Column, shift: Column) -> Column:
+    return value - shift
+
+
+def _unit_length(rows: DataFrame) -> DataFrame:
+    """Scale ``vector`` to length 1; a vector of zeros becomes the first axis."""
+    norm = "sqrt(aggregate(vector, 0D, (sum, x) -> sum + x * x))"
+    scaled = "transform(vector, (x, i) -> float(IF(norm > 0, x / norm, int(i = 0))))"
+    return rows.selectExpr("id", f"transform(array({norm}), norm -> {scaled})[0] AS vector")
+
+
+def _shares(edges: DataFrame, end: str, whole: float) -> DataFrame:
+    """Divide ``whole`` by weight among the edges that have the same ``source``, or ``target``."""
+    totals = edges.groupBy(end).agg(F.sum("weight").alias("total"))
+    share = whole * F.col("weight") / F.col("total")
+    return salted_join(edges, totals, end).select("source", "target", share.alias("share"))
+
+
+def _sender(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins per-``id`` values to their outgoing edges, which are salted once."""
+    edges = materialize(edges.withColumnRenamed("source", "id"), "edges")
+    if fits_broadcast(edges):
+        return lambda values: values.join(edges, "id")
+    salting = Salting.probe(edges, ["id"])
+    scattered = salting.scatter(edges)
+    return lambda values: scattered.join(salting.replicate(values), ["id", SALT])

@@ -59,6 +59,24 @@ def recreate_tables(warehouse: Warehouse) -> None:
         warehouse.create(spec)
 
 
+def stage_delivery(
+    warehouse: Warehouse, delivery: Delivery, load_id: str, strict: bool = False
+) -> list[str]:
+    """Compact a delivery and append it to both staging tables as the batch ``load_id``.
+
+    Returns the names of the tables that did not hold that batch yet.
+    """
+    compactor = _compact(warehouse.spark, delivery, strict)
+    loads = [(LOG_DATA, EVENTS, delivery.event_mapping), (SONG_DATA, SONGS, None)]
+    written = []
+    for spec, dataset, mapping in loads:
+        log.info("loading %s as %s", spec.name, load_id)
+        table = warehouse.ensure(spec)
+        if load_json_lines(table, compactor.path(dataset), mapping, strict, load_id):
+            written.append(spec.name)
+    return written
+
+
 def load_delivery(
     warehouse: Warehouse,
     delivery: Delivery,
@@ -76,16 +94,8 @@ def load_delivery(
     names of the tables that this call wrote.
     """
     load_id = load_id or new_batch_name()
-    compactor = _compact(warehouse.spark, delivery, strict)
-    written = []
-    for spec, dataset, mapping in (
-        (LOG_DATA, EVENTS, delivery.event_mapping),
-        (SONG_DATA, SONGS, None),
-    ):
-        log.info("loading %s as %s", spec.name, load_id)
-        if load_json_lines(warehouse.ensure(spec), compactor.path(dataset), mapping, strict, load_id):
-            written.append(spec.name)
-    return written + fill_star_schema(warehouse, load_id, concurrently)
+    staged = stage_delivery(warehouse, delivery, load_id, strict)
+    return staged + fill_star_schema(warehouse, load_id, concurrently)
 
 
 def finished_steps(warehouse: Warehouse, load_id: str) -> list[str]:
