@@ -1,66 +1,59 @@
-"""Exact conversion of delivered text to a declared column type."""
+"""Exact conversion of delivered text to declared column types.
+
+Spark's own casts accept spellings that JSON does not, and round surplus digits, which can carry
+into the digits that are kept. So numbers are checked and cut as text before they are cast.
+"""
 
 from __future__ import annotations
 
 import re
-
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+from collections.abc import Iterable
 
 from playmart.schema import text_limit
 
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
-_WHOLE_PART = r"-?(?:0|[1-9][0-9]*+)"
+_WHOLE_PART = r"-?(?:0|[1-9][0-9]*)"
 _WITH_EXPONENT = r"\A(-?)(0|[1-9][0-9]*+)(?:\.([0-9]++))?[eE]([-+]?[0-9]++)\z"
-# No column type reaches this far, so larger exponents need not be told apart.
-_EXPONENT_LIMIT = 1_000_000
+# No type holds this many digits, so moving the decimal point still further changes no outcome.
+_PADDING = "0" * 40
 
 
-def exact_cast(text: str, declared_type: str) -> Column:
-    """The named text column as ``declared_type``, or null where it does not fit.
+def exact_cast(text: str, declared_type: str) -> str:
+    """SQL for ``text`` as ``declared_type``, or null where it does not fit.
 
-    Text must keep within its limit. Numbers must be spelled as in JSON. Integer types take whole
-    numbers only (``7.0`` is one), and decimals are cut toward zero. Surplus digits are cut from
-    the text before the cast, which would otherwise carry them upward.
+    Text must keep within its limit. Numbers must be spelled as in JSON, ``without_exponents``.
+    Integer types take whole numbers only (``7.0`` is one), and decimals are cut toward zero.
     """
     if declared_type == "string":
-        return F.col(text)
-    if (limit := text_limit(declared_type)) is not None:
-        return F.expr(f"IF(length({text}) <= {limit}, {text}, NULL)")
+        return text
+    if limit := text_limit(declared_type):
+        # Few bytes prove that a text is short, without counting its characters.
+        return f"IF(octet_length({text}) <= {limit} OR length({text}) <= {limit}, {text}, NULL)"
+    decimal = re.fullmatch(r"decimal\(\d+,(\d+)\)", declared_type)
     if declared_type in _INTEGER_TYPES:
-        scale, surplus = 0, "0"
-    elif decimal := re.fullmatch(r"decimal\(\d+,(\d+)\)", declared_type):
-        scale, surplus = int(decimal[1]), "[0-9]"
+        pattern = rf"({_WHOLE_PART})(?:\.0+)?"
+    elif decimal and decimal[1] == "0":
+        pattern = rf"({_WHOLE_PART})(?:\.[0-9]+)?"
+    elif decimal:
+        pattern = rf"({_WHOLE_PART}(?:\z|\.[0-9]{{1,{decimal[1]}}}))[0-9]*"
     else:
         raise ValueError(f"cannot load JSON values into a column of type {declared_type}")
-    plain, scientific = _cut_plain(text, scale, surplus), _cut_scientific(text, scale, surplus)
-    has_exponent = f"contains({text}, 'e') OR contains({text}, 'E')"
-    return F.expr(
-        f"""IF({has_exponent},
-               try_cast(try_cast({scientific} AS decimal(38,{scale})) AS {declared_type}),
-               try_cast({plain} AS {declared_type}))"""
-    )
+    return rf"try_cast(regexp_extract({text}, r'\A{pattern}\z', 1) AS {declared_type})"
 
 
-def _cut_plain(text: str, scale: int, surplus: str) -> str:
-    """SQL that keeps ``scale`` decimals, provided each further digit matches ``surplus``."""
-    if scale:
-        pattern = rf"\A({_WHOLE_PART}(?:\z|\.[0-9]{{1,{scale}}})){surplus}*+\z"
-    else:
-        pattern = rf"\A({_WHOLE_PART})(?:\.{surplus}++)?\z"
-    return f"regexp_extract({text}, r'{pattern}', 1)"
-
+def without_exponents(texts: Iterable[str]) -> str:
+    """SQL for an array of ``texts`` in which numbers like ``1.5e2`` are written out in full.
 
-def _cut_scientific(text: str, scale: int, surplus: str) -> str:
-    """As ``_cut_plain`` for a number whose exponent moves the decimal point."""
+    Exponents are rare, and one lambda for all columns keeps their handling out of generated code.
+    """
     sign, whole, fraction, exponent = (
-        f"regexp_extract({text}, r'{_WITH_EXPONENT}', {group})" for group in (1, 2, 3, 4)
+        f"regexp_extract(n, r'{_WITH_EXPONENT}', {group})" for group in (1, 2, 3, 4)
     )
-    digits = f"concat({whole}, {fraction})"
-    shift = f"greatest(least(double({exponent}), {_EXPONENT_LIMIT}), -{_EXPONENT_LIMIT})"
-    point = f"(length({whole}) + int({shift}))"
-    kept = f"left({digits}, {point} + {scale})"
-    return f"""CASE WHEN NOT {text} RLIKE r'{_WITH_EXPONENT}' THEN NULL
-                    WHEN NOT substr({digits}, length({kept}) + 1) RLIKE '^{surplus}*+$' THEN NULL
-                    WHEN NOT {kept} RLIKE '[1-9]' THEN '0'
-                    ELSE concat({sign}, '0.', {kept}, 'e', {point}) END"""
+    digits = f"concat('{_PADDING}', {whole}, {fraction}, '{_PADDING}')"
+    wanted = f"{len(_PADDING)} + length({whole}) + double({exponent})"
+    point = f"int(greatest(1, least({wanted}, length({digits}) - 1)))"
+    before = f"regexp_replace(left({digits}, {point}), '^0+(?=.)', '')"
+    return f"""transform(CAST(array({", ".join(texts)}) AS array<string>), n ->
+                   IF((contains(n, 'e') OR contains(n, 'E')) AND n RLIKE r'{_WITH_EXPONENT}',
+                      concat({sign}, {before}, '.', substr({digits}, {point} + 1)),
+                      n))"""

@@ -2,8 +2,14 @@
 
 On its own, ``from_json`` ignores whatever follows the first value, passes fractions through a
 double, and returns the same text for ``true`` and ``"true"``. A load that must refuse bad input
-and keep numbers exact cannot accept any of that. So text is first checked with
-``is_json_object``, and every scalar is then *tagged* before parsing:
+and keep numbers exact cannot accept any of that. Two edits before the parse close those gaps.
+
+The text is *sealed*: it is parsed as ``{"<seal>": [<text>, {"<seal>": true}]}``, with a random seal
+that no delivery can know. That gives two objects, the second with the seal, only if the whole text
+is exactly one object.
+
+Every scalar is *tagged*, so that its first character tells its type and a number keeps its
+spelling:
 
 =========  ===========  ================
 JSON type  in the text  parsed as
@@ -15,65 +21,76 @@ array      ``[…]``      ``[…]``
 object     ``{…}``      ``{…}``
 null       ``null``     null
 =========  ===========  ================
-
-The first character of a tagged value tells its type, and a number keeps its spelling.
 """
 
 from __future__ import annotations
 
-import json
+import uuid
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
-
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+from pyspark.sql.types import ArrayType, StructType
+
+_SEAL = f"seal{uuid.uuid4().hex}"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "broken",
+}
 _WHITE_SPACE = " \t\r\n"
-_STRING_BODY = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
-_SCALAR = rf'"({_STRING_BODY})"|([-0-9][-+.0-9eE]*+)'
+_STRING_BODY = r'[^"\\]*(?:\\.[^"\\]*)*+'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
+# Tagging must not mend broken text: an open string runs to the end, and a number is never a key.
+_SCALAR = rf'(?s)"({_STRING_BODY})(?:"|\\?\z)|({_NUMBER})(?!\s*:)'
 _TAGGED_SCALAR = rf'("):({_STRING_BODY}")|"([^":]++):"'
 
 
-def is_json_object(text: Column) -> Column:
-    """Whether ``text`` is exactly one JSON object, white space aside. Never null.
+def parse_object(text: Column, keys: Sequence[str] = ()) -> Column:
+    """Parse ``text`` once, for ``is_complete`` and for the ``tagged_field`` of each of ``keys``.
 
-    The text is parsed inside an object and inside an array. Anything after its first value would
-    have to suit both brackets, which only white space does.
+    The keys must differ. They are matched exactly, and a repeated key's last value counts.
     """
-    in_object = F.concat(F.lit('{"text":'), text, F.lit(',"whole":true}'))
-    in_array = F.concat(F.lit("["), text, F.lit("]"))
-    valid = (
-        F.ltrim(text, F.lit(_WHITE_SPACE)).startswith("{")
-        & F.from_json(in_object, "whole boolean", _STRICT)["whole"]
-        & (F.json_array_length(in_array) == 1)
-    )
-    return F.coalesce(valid, F.lit(False))
 
+    def schema(fields: Sequence[str], seal: str) -> StructType:
+        members = StructType().add(seal, "boolean")
+        for field in fields:
+            members.add(field, "string")
+        return StructType().add(seal, ArrayType(members)).add("broken", "string")
 
-def tagged_fields(text: Column, keys: Sequence[str]) -> Column:
-    """A struct of the tagged values of different top-level ``keys``, named ``_0``, ``_1``, ….
+    opening, closing = F.lit(f'{{"{_SEAL}":['), F.lit(f',{{"{_SEAL}":true}}]}}')
+    sealed = F.concat(opening, _tag(text) if keys else text, closing)
+    parsed = F.from_json(sealed, schema([f":{key}" for key in keys], _SEAL), _STRICT)
+    return parsed.cast(schema([f"_{place}" for place in range(len(keys))], "sealed"))
+
+
+def is_complete(parsed: str) -> str:
+    """SQL for whether the text behind the named ``parse_object`` column is exactly one object."""
+    objects = f"{parsed}.sealed"
+    return f"""({parsed}.broken IS NULL AND size({objects}) = 2
+                AND get({objects}, 0) IS NOT NULL AND get({objects}, 1).sealed) IS TRUE"""
 
-    Keys are matched exactly, and a repeated key's last value counts.
-    """
-    schema = StructType([StructField(f":{key}", StringType()) for key in keys])
-    by_position = StructType([StructField(f"_{i}", StringType()) for i in range(len(keys))])
-    return F.from_json(_tag(text), schema).cast(by_position)
+
+def tagged_field(parsed: str, place: int) -> str:
+    """SQL for the tagged value of the key at ``place`` in the named ``parse_object`` column."""
+    return f"get({parsed}.sealed, 0)._{place}"
 
 
 def tagged_members(text: Column) -> Column:
-    """An object's top-level members as an array of tagged ``(key, value)``, each key once."""
+    """A valid object's top-level members, repeated keys too, as tagged ``(key, value)`` pairs."""
+    return F.map_entries(F.from_json(_tag(text), "map<string,string>"))
+
 
-    def without_overridden(members: Column) -> Column:
-        keys, count = members["key"], F.size(members)
-        last_of_its_key = F.filter(
-            members, lambda member, i: F.array_position(F.reverse(keys), member["key"]) == count - i
-        )
-        return F.when(F.size(F.array_distinct(keys)) == count, members).otherwise(last_of_its_key)
+def last_of_each_key(members: Column) -> Column:
+    """The ``(key, value)`` pairs that no later pair overrides."""
 
-    parsed = F.map_entries(F.from_json(_tag(text), "map<string,string>"))
-    # The one-element transform binds the parsed array, so the text is parsed once, not per use.
-    return F.transform(F.array(parsed), without_overridden)[0]
+    def without_overridden(pairs: Column) -> Column:
+        backwards, count = F.reverse(pairs["key"]), F.size(pairs)
+        last = F.filter(pairs, lambda pair, i: F.array_position(backwards, pair.key) == count - i)
+        return F.when(F.size(F.array_distinct(backwards)) < count, last).otherwise(pairs)
+
+    # The one-element transform binds the array, so that it is computed once and not per use.
+    return F.transform(F.array(members), without_overridden)[0]
 
 
 def string_value(tagged: Column) -> Column:
@@ -81,15 +98,14 @@ def string_value(tagged: Column) -> Column:
     return F.when(tagged.startswith(":"), F.substr(tagged, F.lit(2)))
 
 
-def scalar_text(tagged: str) -> Column:
-    """The text of the tagged string or number in the named column; null for other types."""
-    return F.expr(
-        f"""CASE WHEN startswith({tagged}, ':') THEN substr({tagged}, 2)
-                 WHEN endswith({tagged}, ':') THEN substring_index({tagged}, ':', 1) END"""
-    )
+def scalar_text(tagged: str) -> str:
+    """SQL for the text of the tagged string or number that SQL ``tagged`` gives; else null."""
+    return f"""CASE WHEN startswith({tagged}, ':') THEN substr({tagged}, 2)
+                    WHEN endswith({tagged}, ':') THEN substring_index({tagged}, ':', 1) END"""
 
 
 def json_type(tagged: Column) -> Column:
+    """The name of a tagged value's type."""
     return (
         F.when(tagged.isNull(), "null")
         .when(tagged.startswith(":"), "string")
@@ -107,33 +123,38 @@ def key_count(text: Column) -> Column:
 
 def on_one_line(text: Column) -> Column:
     """Valid JSON without its line breaks, which can only lie between tokens."""
-    return F.regexp_replace(F.btrim(text, F.lit(_WHITE_SPACE)), r"[\r\n][ \t\r\n]*+", "")
+    has_breaks = text.contains("\n") | text.contains("\r")
+    return F.when(has_breaks, F.regexp_replace(text, r"[\r\n][ \t\r\n]*", "")).otherwise(text)
 
 
 def with_strings(text: Column, members: Mapping[str, Column]) -> Column:
-    """An object with string members added at its end, where they override earlier ones."""
-    added = [
-        part
-        for key, value in members.items()
-        for part in (F.lit(f",{json.dumps(key)}:"), _string_literal(value))
-    ]
-    unclosed = F.regexp_replace(text, r"\}[ \t\r\n]*+\z", "")
-    extended = F.concat(unclosed, *added, F.lit("}"))
-    return F.regexp_replace(extended, r"\A[ \t\r\n]*+\{[ \t\r\n]*+,", "{")
+    """An object with string members added at its end, where they override earlier ones.
+
+    Text that is not an object does not become one.
+    """
+    added = F.to_json(F.struct(*(value.alias(key) for key, value in members.items())))
+    is_empty = F.ltrim(text, F.lit("{" + _WHITE_SPACE)).startswith("}")
+    ending = F.concat(F.when(is_empty, "").otherwise(","), F.substr(added, F.lit(2)))
+    closed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(_WHITE_SPACE)))
+    # Marking the end finds the last brace several times faster than counting characters does.
+    return F.replace(F.concat(closed, F.lit(_SEAL)), F.lit("}" + _SEAL), ending)
 
 
 def without_repeated_keys(text: Column) -> Column:
     """An object with only the last member of each top-level key; unchanged if none repeats."""
 
     def member_text(member: Column) -> Column:
-        value = member["value"]
+        value = F.ifnull(member["value"], F.lit("null"))
         is_scalar = value.startswith(":") | value.endswith(":")
-        literal = F.when(is_scalar, _string_literal(value)).otherwise(F.ifnull(value, F.lit("null")))
+        literal = F.when(is_scalar, _string_literal(value)).otherwise(value)
         return F.concat(_string_literal(member["key"]), F.lit(":"), literal)
 
-    members = F.array_join(F.transform(tagged_members(text), member_text), ",")
+    members = F.array_join(F.transform(last_of_each_key(tagged_members(text)), member_text), ",")
     rebuilt = _untag(F.concat(F.lit("{"), members, F.lit("}")))
-    return F.when(F.size(F.json_object_keys(text)) > key_count(text), rebuilt).otherwise(text)
+    has_repeats = F.exists(
+        F.array(F.json_object_keys(text)), lambda keys: F.array_distinct(keys) != keys
+    )
+    return F.when(has_repeats, rebuilt).otherwise(text)
 
 
 def _tag(text: Column) -> Column:

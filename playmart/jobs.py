@@ -9,6 +9,7 @@ from __future__ import annotations
 import importlib
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,10 +18,15 @@ import playmart
 Job = Callable[[SparkSession, str], DataFrame]
 
 
+def jobs_of(module: ModuleType) -> dict[str, Job]:
+    """The jobs of one module, by name."""
+    members = vars(module).items()
+    return {name.removeprefix("run_"): job for name, job in members if name.startswith("run_")}
+
+
 def all_jobs() -> dict[str, Job]:
+    """The jobs of the whole package, by name."""
     jobs = {}
     for found in pkgutil.walk_packages(playmart.__path__, f"{playmart.__name__}."):
-        for name, function in vars(importlib.import_module(found.name)).items():
-            if name.startswith("run_"):
-                jobs[name.removeprefix("run_")] = function
+        jobs |= jobs_of(importlib.import_module(found.name))
     return jobs

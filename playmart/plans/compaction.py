@@ -104,8 +104,11 @@ class Compactor:
     def inspect(self, dataset: str, keys: list[str]) -> DataFrame:
         """Each line's string values of ``keys``, its ``key_count`` and the ``payload`` itself."""
         payload = F.col("payload")
-        lines = self.read(dataset).withColumn("fields", json_text.tagged_fields(payload, keys))
-        values = [json_text.string_value(F.col(f"fields._{i}")).alias(k) for i, k in enumerate(keys)]
+        lines = self.read(dataset).withColumn("parsed", json_text.parse_object(payload, keys))
+        values = [
+            json_text.string_value(F.expr(json_text.tagged_field("parsed", place))).alias(key)
+            for place, key in enumerate(keys)
+        ]
         return lines.select(*values, json_text.key_count(payload).alias("key_count"), payload)
 
     def quarantine(self, dataset: str) -> DataFrame:

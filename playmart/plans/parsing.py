@@ -22,9 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions import json_text
-from playmart.functions.casts import exact_cast
+from playmart.functions.casts import exact_cast, without_exponents
 from playmart.operators.frames import select_once
-from playmart.schema import LOG_DATA, SONG_DATA, TableSpec, text_limit
+from playmart.schema import LOG_DATA, SONG_DATA, TableSpec, value_type
 from playmart.sources.mapping import KeyMapping, mapping_by_name
 from playmart.sources.raw import is_delivered
 from playmart.sources.tables import read_event_lines, read_event_mapping, read_song_files
@@ -36,58 +36,63 @@ class RejectedInput(ValueError):
     """A strict run met a bad line or file, and committed nothing."""
 
 
-def screen_events(lines: DataFrame) -> DataFrame:
-    """The delivered event lines with their file's date pieces, as unchecked text, and ``reason``."""
-    pieces = F.expr("split(replace(substring_index(file_path, '/', -1), '-events.json', ''), '-')")
-    reason = F.when(F.size(pieces) != 3, "file_name").when(
-        ~json_text.is_json_object(F.col("line_text")), "json"
+def dated_events(lines: DataFrame) -> DataFrame:
+    """The delivered event lines with their file's date pieces, as unchecked text."""
+    pieces = "split(replace(substring_index(file_path, '/', -1), '-events.json', ''), '-')"
+    return lines.where(is_delivered()).selectExpr(
+        "*",
+        *(f"get({pieces}, {place}) AS {name}" for place, name in enumerate(FILE_DATE)),
+        f"IF(size({pieces}) = 3, NULL, 'file_name') AS reason",
     )
-    dates = [F.get(pieces, i).alias(name) for i, name in enumerate(FILE_DATE)]
-    return select_once(lines.where(is_delivered()), "*", *dates, reason.alias("reason"))
 
 
-def screen_documents(rows: DataFrame, text: str) -> DataFrame:
-    """``rows`` with a ``reason`` where column ``text`` is not one JSON object."""
-    reason = F.when(~json_text.is_json_object(F.col(text)), "json")
-    return select_once(rows, "*", reason.alias("reason"))
+def screen_events(lines: DataFrame) -> DataFrame:
+    """The delivered event lines with their date pieces, judged by file name and JSON syntax."""
+    return _screen(dated_events(lines), "line_text")
 
 
 def screen_songs(files: DataFrame) -> DataFrame:
-    """The delivered song files with their ``reason``."""
-    return screen_documents(files.where(is_delivered()), "body")
+    """The delivered song files, judged by their JSON syntax."""
+    return _screen(files.where(is_delivered()), "body")
 
 
 def extract_columns(
-    screened: DataFrame, text: str, spec: TableSpec, mapping: KeyMapping, keep: Sequence[str] = ()
+    rows: DataFrame, text: str, spec: TableSpec, mapping: KeyMapping, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The columns ``keep``, those of ``spec`` read from JSON ``text``, and each row's verdict.
 
-    A row with several bad values is reported for the first in the table's order.
+    The text is parsed once. A row with several bad values is reported for the first in the
+    table's order.
     """
     keys = list(dict.fromkeys(mapping.values()))
-    sound_text = F.when(F.col("reason").isNull(), F.col(text))
-    fields = screened.select(*keep, "reason", json_text.tagged_fields(sound_text, keys).alias("_all"))
+    mapped = {name: kind for name, kind in spec.columns.items() if name in mapping}
+    numeric = [name for name, kind in mapped.items() if value_type(kind) != "string"]
+
+    raw, texts, values, faults = [], [], [], []
+    for name, kind in mapped.items():
+        raw.append(f"{json_text.tagged_field('_parsed', keys.index(mapping[name]))} AS _raw_{name}")
+        lost = f"{name} IS NULL AND _raw_{name} IS NOT NULL"
+        if name in numeric:
+            values.append(f"{exact_cast(f'_numbers[{numeric.index(name)}]', kind)} AS {name}")
+        else:
+            texts.append(f"{json_text.scalar_text(f'_raw_{name}')} AS _text_{name}")
+            values.append(f"{exact_cast(f'_text_{name}', kind)} AS {name}")
+            faults.append(f"WHEN {lost} AND _text_{name} IS NOT NULL THEN 'too_long {name}'")
+        faults.append(f"WHEN {lost} THEN 'bad_value {name}'")
+    numbers = without_exponents(json_text.scalar_text(f"_raw_{name}") for name in numeric)
+    fault = F.expr(f"CASE WHEN reason IS NOT NULL THEN reason {' '.join(faults)} END AS _fault")
 
-    field_of = {column: f"_all._{keys.index(key)}" for column, key in mapping.items()}
-    names = list(spec.columns)
     typed = (
-        fields.withColumns({f"_raw_{n}": F.expr(field_of.get(n, "string(NULL)")) for n in names})
-        .withColumns({f"_text_{n}": json_text.scalar_text(f"_raw_{n}") for n in names})
-        .withColumns({n: exact_cast(f"_text_{n}", kind) for n, kind in spec.columns.items()})
+        _parse(rows, text, keys)
+        .selectExpr(*keep, "reason", *raw)
+        .selectExpr("*", *texts, f"{numbers} AS _numbers")
+        .selectExpr("*", *values)
     )
-
-    reasons, offenders = [], []
-    for name, kind in spec.columns.items():
-        lost = f"WHEN _raw_{name} IS NOT NULL AND {name} IS NULL THEN"
-        overlong = f"_text_{name} IS NOT NULL" if text_limit(kind) else "false"
-        reasons.append(f"{lost} IF({overlong}, 'too_long', 'bad_value')")
-        offenders.append(f"{lost} '{name}'")
-    return select_once(
-        typed,
+    return select_once(typed, *keep, *mapped, fault).selectExpr(
         *keep,
-        *names,
-        F.expr(f"coalesce(reason, CASE {' '.join(reasons)} END) AS reason"),
-        F.expr(f"CASE {' '.join(offenders)} END AS column_name"),
+        *(n if n in mapped else f"NULL::{value_type(t)} AS {n}" for n, t in spec.columns.items()),
+        "split_part(_fault, ' ', 1) AS reason",
+        "nullif(split_part(_fault, ' ', 2), '') AS column_name",
     )
 
 
@@ -96,16 +101,17 @@ def parse_events(lines: DataFrame, mapping: KeyMapping, keep: Sequence[str] = ()
 
     ``keep`` may name columns of ``lines`` and the file's date pieces.
     """
-    screened = screen_events(lines)
     mapped_dates = {key: F.col(key) for key in FILE_DATE if key in mapping.values()}
     text = F.col("line_text")
     stamped = json_text.with_strings(text, mapped_dates) if mapped_dates else text
-    return extract_columns(screened.withColumn("_json", stamped), "_json", LOG_DATA, mapping, keep)
+    events = dated_events(lines).withColumn("_json", stamped)
+    return extract_columns(events, "_json", LOG_DATA, mapping, keep)
 
 
 def parse_songs(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed songs and verdicts straight from raw files, as compacting and loading would give."""
-    return extract_columns(screen_songs(files), "body", SONG_DATA, mapping_by_name(SONG_DATA), keep)
+    delivered = files.where(is_delivered())
+    return extract_columns(delivered, "body", SONG_DATA, mapping_by_name(SONG_DATA), keep)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -114,6 +120,7 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
+    """The bad rows, with their verdicts."""
     return parsed.where(F.col("reason").isNotNull())
 
 
@@ -126,3 +133,15 @@ def read_new_events(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()
 def read_new_songs(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The good songs of the delivery that is archived in a data folder."""
     return accepted(parse_songs(read_song_files(spark, data_dir), keep))
+
+
+def _screen(rows: DataFrame, text: str) -> DataFrame:
+    return select_once(_parse(rows, text).drop("_parsed"), "*")
+
+
+def _parse(rows: DataFrame, text: str, keys: Sequence[str] = ()) -> DataFrame:
+    """Add ``_parsed``, and the reason ``json`` where a row is no object and has no reason yet."""
+    earlier = "reason" if "reason" in rows.columns else "NULL"
+    reason = f"coalesce({earlier}, IF({json_text.is_complete('_parsed')}, NULL, 'json'))"
+    parsed = rows.withColumn("_parsed", json_text.parse_object(F.col(text), keys))
+    return parsed.withColumn("reason", F.expr(reason))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from playmart.operators.ranking import best_per_group
 from playmart.operators.skew import salted_join
 from playmart.plans.compaction import EVENTS, SONGS, Compactor
-from playmart.plans.parsing import RejectedInput, extract_columns, parse_events, screen_documents
+from playmart.plans.parsing import RejectedInput, extract_columns, parse_events
 from playmart.schema import LOG_DATA, SONG_DATA
 from playmart.session import materialize
 from playmart.sources.files import attachment, write_with_rejects
@@ -41,7 +41,7 @@ def load_json_lines(
     if table.has_batch(batch):
         return False
     spec = table.spec
-    lines = screen_documents(table.spark.read.text(path, lineSep="\n").toDF("text"), "text")
+    lines = table.spark.read.text(path, lineSep="\n").toDF("text")
     mapping = mapping_by_name(spec) if mapping is None else mapping
     is_bad = F.col("reason").isNotNull()
     rows = extract_columns(lines, "text", spec, mapping, keep=["text"]).withColumns(

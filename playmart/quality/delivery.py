@@ -39,17 +39,22 @@ def raw_key_drift(lines: DataFrame, files: DataFrame, mapping: KeyMapping) -> Da
     """
     events = accepted(screen_events(lines)).selectExpr("'events' AS source", "line_text AS text")
     songs = accepted(screen_songs(files)).selectExpr("'songs' AS source", "body AS text")
-    # One null member per object lets the same pass count the objects.
-    members = F.array_append(json_text.tagged_members(F.col("text")), F.lit(None))
+    shape = F.transform(
+        json_text.tagged_members(F.col("text")),
+        lambda member: member.withField("value", json_text.json_type(member["value"])),
+    )
+    # Most objects share a few shapes, so they are counted before their keys are unfolded.
+    shapes = events.unionByName(songs).groupBy("source", shape.alias("shape")).count()
+    # One null member per shape lets the same pass count the objects.
+    members = F.array_append(json_text.last_of_each_key(F.col("shape")), F.lit(None))
     counts = materialize(
-        events.unionByName(songs)
-        .select("source", F.inline(members))
+        shapes.select("source", "count", F.inline(members))
         .groupBy(
             "source",
             json_text.string_value(F.col("key")).alias("json_key"),
-            json_text.json_type(F.col("value")).alias("json_type"),
+            F.col("value").alias("json_type"),
         )
-        .agg(F.count("*").alias("occurrences")),
+        .agg(F.sum("count").alias("occurrences")),
         "key-counts",
     )
     objects = counts.where("json_key IS NULL").selectExpr("source", "occurrences AS objects")

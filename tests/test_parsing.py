@@ -2,6 +2,7 @@
 
 import itertools
 import json
+import random
 import re
 from decimal import ROUND_DOWN, Decimal, localcontext
 
@@ -9,8 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from playmart.functions import json_text
-from playmart.functions.casts import exact_cast
-from playmart.plans.parsing import parse_events
+from playmart.functions.casts import exact_cast, without_exponents
+from playmart.plans.parsing import parse_events, screen_songs
 from playmart.quality.delivery import raw_key_drift
 from playmart.schema import LOG_DATA, SONG_FILES
 from playmart.sources.mapping import mapping_by_position, mapping_from_file
@@ -33,6 +34,7 @@ NOT_OBJECTS = [
     *["{}{}", "{},{}", "{} x", "{}]", "{}}", "{},", '{},"whole":true}', "{'a':1}", '{"a":1}//'],
     *['{"a":01}', '{"a":1.}', '{"a":.5}', '{"a":+1}', '{"a":NaN}', '{"a":Infinity}', '{"a":tru}'],
     *['{"a":"\t"}', r'{"a":"\x"}', '{"a":[1}', '{"a":{"b":01}}', "﻿{}", "{}\x0c", "{}\x00"],
+    *["{,}", "{{}", "{1:2}", r'{"a":"\1}', r'{"a":"\x,"b":1}', '{"a":{"b":1}', '{},"a":{}'],
 ]
 NUMBER = re.compile(r"-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][-+]?[0-9]+)?")
 
@@ -46,14 +48,42 @@ def evaluate(spark, texts, expression):
     return tuples(spark, "text string", [(t,) for t in texts]).select("text", expression).collect()
 
 
+def syntax_verdicts(spark, texts):
+    files = frame(spark, SONG_FILES, [{"file_path": "a.json", "body": text} for text in texts])
+    return {row.body: row.reason is None for row in screen_songs(files).collect()}
+
+
 def parse_lines(spark, texts, mapping=MAPPING, path="2025-01-02-events.json"):
     parsed = parse_events(lines_frame(spark, {path: texts}), mapping, keep=["line_no"])
     return sorted(parsed.collect(), key=lambda row: row.line_no)
 
 
 def test_only_exactly_one_object_is_valid(spark):
-    verdicts = evaluate(spark, OBJECTS + NOT_OBJECTS, json_text.is_json_object(F.col("text")))
-    assert dict(verdicts) == {**dict.fromkeys(OBJECTS, True), **dict.fromkeys(NOT_OBJECTS, False)}
+    verdicts = syntax_verdicts(spark, OBJECTS + NOT_OBJECTS)
+    assert verdicts == {**dict.fromkeys(OBJECTS, True), **dict.fromkeys(NOT_OBJECTS, False)}
+
+
+def test_damaged_objects_get_the_verdict_of_a_strict_parser(spark):
+    draw = random.Random(4)
+    texts = set(OBJECTS + NOT_OBJECTS)
+    for _ in range(6000):
+        text = draw.choice(OBJECTS[:-1])
+        for _ in range(draw.randint(1, 2)):
+            place = draw.randrange(len(text) + 1)
+            scrap = draw.choice(["", "", *'{}[]":,\\ 01e.-', '"a":1', "},{"])
+            text = text[:place] + scrap + text[place + draw.choice([0, 1, 3]) :]
+        texts.add(text)
+
+    def is_object(text):
+        try:
+            return isinstance(json.loads(text, parse_constant=int), dict)
+        except ValueError:
+            return False
+
+    expected = {text: is_object(text) for text in texts}
+    assert syntax_verdicts(spark, texts) == expected
+    parsed = parse_lines(spark, list(expected), {"artist": "a", "ts": "b"})
+    assert dict(zip(expected, (row.reason != "json" for row in parsed))) == expected
 
 
 def test_stamping_keeps_every_value_and_leaves_no_key_twice(spark):
@@ -84,7 +114,8 @@ def test_numbers_are_cut_or_refused_exactly(spark, declared, scale, limit):
             fits = abs(cut) < limit if scale is not None else cut == Decimal(text) and -limit <= cut < limit
         return cut if fits else None
 
-    assert dict(evaluate(spark, texts, exact_cast("text", declared))) == {t: expected(t) for t in texts}
+    converted = F.expr(exact_cast(f"{without_exponents(['text'])}[0]", declared))
+    assert dict(evaluate(spark, texts, converted)) == {text: expected(text) for text in texts}
 
 
 def test_text_columns_take_strings_unchanged_and_numbers_as_written(spark):
