@@ -1,4 +1,4 @@
-"""Exact conversion of delivered text to declared column types.
+"""Exact conversion of delivered text to declared column types, as Spark SQL.
 
 Spark's own casts accept spellings that JSON does not, and round surplus digits, which can carry
 into the digits that are kept. So numbers are checked and cut as text before they are cast.
@@ -7,53 +7,43 @@ into the digits that are kept. So numbers are checked and cut as text before the
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable
 
 from playmart.schema import text_limit
 
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
-_WHOLE_PART = r"-?(?:0|[1-9][0-9]*)"
-_WITH_EXPONENT = r"\A(-?)(0|[1-9][0-9]*+)(?:\.([0-9]++))?[eE]([-+]?[0-9]++)\z"
+_NUMBER = r"\A(-?)(0|[1-9][0-9]*+)(?:\.([0-9]++))?(?:[eE]([-+]?[0-9]++))?\z"
 # No type holds this many digits, so moving the decimal point still further changes no outcome.
 _PADDING = "0" * 40
 
 
-def exact_cast(text: str, declared_type: str) -> str:
-    """SQL for ``text`` as ``declared_type``, or null where it does not fit.
+def plain_number(text: str) -> str:
+    """A JSON number without exponent or surplus zeros, so ``1.50e2`` as ``150``; else null."""
+    sign, whole, fraction, exponent = (
+        f"regexp_extract({text}, r'{_NUMBER}', {group})" for group in (1, 2, 3, 4)
+    )
+    digits = f"concat('{_PADDING}', {whole}, {fraction}, '{_PADDING}')"
+    wanted = f"{len(_PADDING)} + length({whole}) + ifnull(try_cast({exponent} AS double), 0)"
+    point = f"int(greatest(1, least({wanted}, length({digits}) - 1)))"
+    padded = f"overlay({digits}, '.', {point} + 1, 0)"
+    trimmed = rf"regexp_replace(trim(TRAILING '0' FROM {padded}), r'\A0+(?=[0-9])|\.\z', '')"
+    return f"IF({text} RLIKE r'{_NUMBER}', concat({sign}, {trimmed}), NULL)"
 
-    Text must keep within its limit. Numbers must be spelled as in JSON, ``without_exponents``.
-    Integer types take whole numbers only (``7.0`` is one), and decimals are cut toward zero.
+
+def exact_cast(text: str, declared_type: str, round_decimals: bool = False) -> str:
+    """``text`` as ``declared_type``, or null where it does not fit.
+
+    Text must keep within its limit. A number must be a ``plain_number``. Integer types take whole
+    numbers only. Surplus decimals are cut off, or with ``round_decimals`` rounded half away from 0.
     """
     if declared_type == "string":
         return text
     if limit := text_limit(declared_type):
         # Few bytes prove that a text is short, without counting its characters.
         return f"IF(octet_length({text}) <= {limit} OR length({text}) <= {limit}, {text}, NULL)"
-    decimal = re.fullmatch(r"decimal\(\d+,(\d+)\)", declared_type)
-    if declared_type in _INTEGER_TYPES:
-        pattern = rf"({_WHOLE_PART})(?:\.0+)?"
-    elif decimal and decimal[1] == "0":
-        pattern = rf"({_WHOLE_PART})(?:\.[0-9]+)?"
-    elif decimal:
-        pattern = rf"({_WHOLE_PART}(?:\z|\.[0-9]{{1,{decimal[1]}}}))[0-9]*"
-    else:
+    if decimal := re.fullmatch(r"decimal\(\d+,(\d+)\)", declared_type):
+        # The cast itself rounds, if it is left one digit more than the type holds.
+        decimals = int(decimal[1]) + round_decimals
+        text = f"left({text}, instr(concat({text}, '.'), '.') + {decimals})"
+    elif declared_type not in _INTEGER_TYPES:
         raise ValueError(f"cannot load JSON values into a column of type {declared_type}")
-    return rf"try_cast(regexp_extract({text}, r'\A{pattern}\z', 1) AS {declared_type})"
-
-
-def without_exponents(texts: Iterable[str]) -> str:
-    """SQL for an array of ``texts`` in which numbers like ``1.5e2`` are written out in full.
-
-    Exponents are rare, and one lambda for all columns keeps their handling out of generated code.
-    """
-    sign, whole, fraction, exponent = (
-        f"regexp_extract(n, r'{_WITH_EXPONENT}', {group})" for group in (1, 2, 3, 4)
-    )
-    digits = f"concat('{_PADDING}', {whole}, {fraction}, '{_PADDING}')"
-    wanted = f"{len(_PADDING)} + length({whole}) + double({exponent})"
-    point = f"int(greatest(1, least({wanted}, length({digits}) - 1)))"
-    before = f"regexp_replace(left({digits}, {point}), '^0+(?=.)', '')"
-    return f"""transform(CAST(array({", ".join(texts)}) AS array<string>), n ->
-                   IF((contains(n, 'e') OR contains(n, 'E')) AND n RLIKE r'{_WITH_EXPONENT}',
-                      concat({sign}, {before}, '.', substr({digits}, {point} + 1)),
-                      n))"""
+    return f"try_cast({text} AS {declared_type})"

@@ -1,169 +1,102 @@
-"""Strict, lossless handling of JSON text with built-in expressions only.
-
-On its own, ``from_json`` ignores whatever follows the first value, passes fractions through a
-double, and returns the same text for ``true`` and ``"true"``. A load that must refuse bad input
-and keep numbers exact cannot accept any of that. Two edits before the parse close those gaps.
-
-The text is *sealed*: it is parsed as ``{"<seal>": [<text>, {"<seal>": true}]}``, with a random seal
-that no delivery can know. That gives two objects, the second with the seal, only if the whole text
-is exactly one object.
-
-Every scalar is *tagged*, so that its first character tells its type and a number keeps its
-spelling:
-
-=========  ===========  ================
-JSON type  in the text  parsed as
-=========  ===========  ================
-string     ``"abc"``    ``:abc``
-number     ``1.50``     ``1.50:``
-boolean    ``true``     ``true``
-array      ``[…]``      ``[…]``
-object     ``{…}``      ``{…}``
-null       ``null``     null
-=========  ===========  ================
+"""Strict, lossless handling of JSON objects as text, with built-in expressions only.
+
+Spark's parsers ignore whatever follows the first value, so ``{} junk`` would pass for an object.
+Text is therefore *sealed*: it is parsed as ``{"<seal>": [<text>, {"<seal>": true}]}``, with a
+random seal that no delivery can know. That gives two objects, the second with the seal, only if
+the whole text is exactly one object.
+
+Every function takes and returns Spark SQL.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Mapping, Sequence
+import secrets
+from collections.abc import Iterable, Mapping
+
+from playmart.functions import json_tags
+from playmart.schema import quoted, sql_text
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+SEAL = f"seal{secrets.token_hex(8)}"
 
-_SEAL = f"seal{uuid.uuid4().hex}"
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
-}
-_WHITE_SPACE = " \t\r\n"
-_STRING_BODY = r'[^"\\]*(?:\\.[^"\\]*)*+'
-_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
-# Tagging must not mend broken text: an open string runs to the end, and a number is never a key.
-_SCALAR = rf'(?s)"({_STRING_BODY})(?:"|\\?\z)|({_NUMBER})(?!\s*:)'
-_TAGGED_SCALAR = rf'("):({_STRING_BODY}")|"([^":]++):"'
+_STRICT = """map('allowSingleQuotes', 'false',
+                 'allowNonNumericNumbers', 'false',
+                 'columnNameOfCorruptRecord', 'broken')"""
+_WHITE_SPACE = r" \t\r\n"
 
 
-def parse_object(text: Column, keys: Sequence[str] = ()) -> Column:
-    """Parse ``text`` once, for ``is_complete`` and for the ``tagged_field`` of each of ``keys``.
+def parse_fields(text: str, fields: Mapping[str, str]) -> str:
+    """Parse ``text`` once, for ``is_complete`` and for the ``field`` of each key of ``fields``.
 
-    The keys must differ. They are matched exactly, and a repeated key's last value counts.
+    ``fields`` gives each key's SQL type. Keys are matched exactly, and a repeated key's last value
+    counts.
     """
 
-    def schema(fields: Sequence[str], seal: str) -> StructType:
-        members = StructType().add(seal, "boolean")
-        for field in fields:
-            members.add(field, "string")
-        return StructType().add(seal, ArrayType(members)).add("broken", "string")
+    def schema(seal: str, names: Iterable[str]) -> str:
+        typed = "".join(f", {quoted(name)}: {kind}" for name, kind in zip(names, fields.values()))
+        return f"struct<{seal}: array<struct<{seal}: boolean{typed}>>, broken: string>"
 
-    opening, closing = F.lit(f'{{"{_SEAL}":['), F.lit(f',{{"{_SEAL}":true}}]}}')
-    sealed = F.concat(opening, _tag(text) if keys else text, closing)
-    parsed = F.from_json(sealed, schema([f":{key}" for key in keys], _SEAL), _STRICT)
-    return parsed.cast(schema([f"_{place}" for place in range(len(keys))], "sealed"))
+    parsed = f"from_json({_sealed(text)}, {sql_text(schema(SEAL, fields))}, {_STRICT})"
+    # Fields go by their place from here on, as Spark's names would not tell keys apart by case.
+    return f"CAST({parsed} AS {schema('sealed', (f'_{place}' for place in range(len(fields))))})"
 
 
 def is_complete(parsed: str) -> str:
-    """SQL for whether the text behind the named ``parse_object`` column is exactly one object."""
+    """Whether the text behind the result of ``parse_fields`` was read whole, as one object."""
     objects = f"{parsed}.sealed"
     return f"""({parsed}.broken IS NULL AND size({objects}) = 2
                 AND get({objects}, 0) IS NOT NULL AND get({objects}, 1).sealed) IS TRUE"""
 
 
-def tagged_field(parsed: str, place: int) -> str:
-    """SQL for the tagged value of the key at ``place`` in the named ``parse_object`` column."""
+def field(parsed: str, place: int) -> str:
+    """The value of the key at ``place`` in the result of ``parse_fields``."""
     return f"get({parsed}.sealed, 0)._{place}"
 
 
-def tagged_members(text: Column) -> Column:
-    """A valid object's top-level members, repeated keys too, as tagged ``(key, value)`` pairs."""
-    return F.map_entries(F.from_json(_tag(text), "map<string,string>"))
-
-
-def last_of_each_key(members: Column) -> Column:
-    """The ``(key, value)`` pairs that no later pair overrides."""
+def is_object(text: str) -> str:
+    """Whether ``text`` is exactly one object."""
+    return json_tags.let("parsed", parse_fields(text, {}), is_complete("parsed"))
 
-    def without_overridden(pairs: Column) -> Column:
-        backwards, count = F.reverse(pairs["key"]), F.size(pairs)
-        last = F.filter(pairs, lambda pair, i: F.array_position(backwards, pair.key) == count - i)
-        return F.when(F.size(F.array_distinct(backwards)) < count, last).otherwise(pairs)
 
-    # The one-element transform binds the array, so that it is computed once and not per use.
-    return F.transform(F.array(members), without_overridden)[0]
+def as_object(text: str) -> str:
+    """``text`` if it is exactly one object, else null. Of a repeated key only the last stays."""
+    # The variant parser is the fastest, and refuses repeated keys, so it settles nearly all rows.
+    sealed = f"""try_parse_json(concat('[', {text}, ',{{"{SEAL}":0}}]'))"""
+    is_plain = f"startswith({text}, '{{') AND variant_get({sealed}, '$[1].{SEAL}') IS NOT NULL"
+    return f"""CASE WHEN {is_plain} THEN {text}
+                    WHEN {is_object(text)} THEN {json_tags.without_repeated_keys(text)} END"""
 
 
-def string_value(tagged: Column) -> Column:
-    """The text of a tagged string; null for every other type."""
-    return F.when(tagged.startswith(":"), F.substr(tagged, F.lit(2)))
+def shape(text: str) -> str:
+    """A value that an object shares only with objects that have the same keys and types."""
+    schema = f"""schema_of_variant(try_parse_json(concat('{{"text":', {text}, ',"{SEAL}":0}}')))"""
+    return json_tags.let("schema", schema, f"IF(contains(schema, '{SEAL}'), schema, {text})")
 
 
-def scalar_text(tagged: str) -> str:
-    """SQL for the text of the tagged string or number that SQL ``tagged`` gives; else null."""
-    return f"""CASE WHEN startswith({tagged}, ':') THEN substr({tagged}, 2)
-                    WHEN endswith({tagged}, ':') THEN substring_index({tagged}, ':', 1) END"""
-
-
-def json_type(tagged: Column) -> Column:
-    """The name of a tagged value's type."""
-    return (
-        F.when(tagged.isNull(), "null")
-        .when(tagged.startswith(":"), "string")
-        .when(tagged.endswith(":"), "number")
-        .when(tagged.startswith("{"), "object")
-        .when(tagged.startswith("["), "array")
-        .otherwise("boolean")
-    )
-
-
-def key_count(text: Column) -> Column:
+def key_count(text: str) -> str:
     """The number of different top-level keys of an object."""
-    return F.size(F.array_distinct(F.json_object_keys(text)))
+    return f"size(array_distinct(json_object_keys({text})))"
 
 
-def on_one_line(text: Column) -> Column:
+def on_one_line(text: str) -> str:
     """Valid JSON without its line breaks, which can only lie between tokens."""
-    has_breaks = text.contains("\n") | text.contains("\r")
-    return F.when(has_breaks, F.regexp_replace(text, r"[\r\n][ \t\r\n]*", "")).otherwise(text)
+    has_breaks = rf"contains({text}, '\n') OR contains({text}, '\r')"
+    return rf"IF({has_breaks}, regexp_replace({text}, '[\r\n][{_WHITE_SPACE}]*', ''), {text})"
 
 
-def with_strings(text: Column, members: Mapping[str, Column]) -> Column:
-    """An object with string members added at its end, where they override earlier ones.
+def with_members(text: str, columns: Iterable[str]) -> str:
+    """An object with the named columns added at its end, where they override earlier members.
 
     Text that is not an object does not become one.
     """
-    added = F.to_json(F.struct(*(value.alias(key) for key, value in members.items())))
-    is_empty = F.ltrim(text, F.lit("{" + _WHITE_SPACE)).startswith("}")
-    ending = F.concat(F.when(is_empty, "").otherwise(","), F.substr(added, F.lit(2)))
-    closed = F.when(text.endswith("}"), text).otherwise(F.rtrim(text, F.lit(_WHITE_SPACE)))
-    # Marking the end finds the last brace several times faster than counting characters does.
-    return F.replace(F.concat(closed, F.lit(_SEAL)), F.lit("}" + _SEAL), ending)
-
-
-def without_repeated_keys(text: Column) -> Column:
-    """An object with only the last member of each top-level key; unchanged if none repeats."""
-
-    def member_text(member: Column) -> Column:
-        value = F.ifnull(member["value"], F.lit("null"))
-        is_scalar = value.startswith(":") | value.endswith(":")
-        literal = F.when(is_scalar, _string_literal(value)).otherwise(value)
-        return F.concat(_string_literal(member["key"]), F.lit(":"), literal)
-
-    members = F.array_join(F.transform(last_of_each_key(tagged_members(text)), member_text), ",")
-    rebuilt = _untag(F.concat(F.lit("{"), members, F.lit("}")))
-    has_repeats = F.exists(
-        F.array(F.json_object_keys(text)), lambda keys: F.array_distinct(keys) != keys
-    )
-    return F.when(has_repeats, rebuilt).otherwise(text)
-
-
-def _tag(text: Column) -> Column:
-    return F.regexp_replace(text, _SCALAR, '"$2:$1"')
-
-
-def _untag(text: Column) -> Column:
-    return F.regexp_replace(text, _TAGGED_SCALAR, "$1$2$3")
-
-
-def _string_literal(value: Column) -> Column:
-    return F.btrim(F.to_json(F.array(value)), F.lit("[]"))
+    is_empty = f"startswith(trim(LEADING '{{{_WHITE_SPACE}' FROM {text}), '}}')"
+    has_key = f"""startswith({text}, '{{"') OR NOT {is_empty}"""
+    added = f"to_json(struct({', '.join(columns)}))"
+    ending = f"concat(IF({has_key}, ',', ''), substr({added}, 2))"
+    closed = f"IF(endswith({text}, '}}'), {text}, trim(TRAILING '{_WHITE_SPACE}' FROM {text}))"
+    # Cutting bytes finds the last brace without counting the characters before it.
+    opened = f"string(substr(binary({closed}), 1, octet_length({closed}) - 1))"
+    return f"IF(endswith({closed}, '}}'), concat({opened}, {ending}), {text})"
+
+
+def _sealed(text: str) -> str:
+    return f"""concat('{{"{SEAL}":[', {text}, ',{{"{SEAL}":true}}]}}')"""

@@ -1,12 +1,11 @@
-"""Small conveniences for putting DataFrames together."""
+"""Small conveniences for putting DataFrames together and sizing them up."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -14,10 +13,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
-def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
-    """``select`` for costly columns, which later filters then cannot make Spark compute again.
+def select_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """``selectExpr`` for costly columns, which later filters cannot make Spark compute again.
 
     Catalyst pushes a filter below a projection by pasting in the expressions that it uses. It
     does not push one below a generator, so the columns are passed through one.
     """
-    return rows.select(*columns).select(F.inline(F.array(F.struct("*"))))
+    return rows.selectExpr(*columns).selectExpr("inline(array(struct(*)))")
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The planner's size estimate, which for a scan is the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -11,17 +11,20 @@ is never written again, even if the input has changed since.
 from __future__ import annotations
 
 import logging
+import math
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from playmart.functions import json_text
-from playmart.plans.parsing import FILE_DATE, RejectedInput, screen_events, screen_songs
+from playmart.operators.frames import estimated_bytes
+from playmart.operators.json_values import STRING, WRONG_TYPE, with_json_values
+from playmart.plans.parsing import FILE_DATE, RejectedInput, dated_events
+from playmart.schema import quoted
 from playmart.session import scratch_path
 from playmart.sources.files import Audit, Location, attachment, write_with_rejects
-from playmart.sources.raw import read_event_tree, read_song_tree
+from playmart.sources.raw import is_delivered, read_event_tree, read_song_tree
 
 log = logging.getLogger(__name__)
 
@@ -32,15 +35,16 @@ SONGS = "songs"
 RawInput = str | DataFrame
 
 _FINISHED = "_SUCCESS"
+_INPUT_BYTES_PER_FILE = 512 * 2**20
 _REJECT = "file_path string, line_no bigint, reason string, text string"
 
 
 class Compactor:
     """Writes and reads the two compacted data sets, ``events`` and ``songs``, of one folder.
 
-    With ``strict``, any bad line or file fails a data set and nothing of it is written. Files are
-    sized by adaptive execution unless ``file_count`` fixes their number. ``audit`` sees each
-    written data set before it is published and can veto it by raising.
+    With ``strict``, any bad line or file fails a data set and nothing of it is written. The number
+    of files follows the input's size unless ``file_count`` fixes it. ``audit`` sees each written
+    data set before it is published and can veto it by raising.
     """
 
     def __init__(
@@ -67,14 +71,15 @@ class Compactor:
         return {EVENTS: self.compact_events(events), SONGS: self.compact_songs(songs)}
 
     def compact_events(self, source: RawInput) -> bool:
-        """Write each good event line with ``event_year``, ``event_month`` and ``event_day`` set."""
+        """Write each good event line, with its file's date as three more keys."""
 
         def output_lines() -> DataFrame:
             lines = source if isinstance(source, DataFrame) else read_event_tree(self.spark, source)
-            stamped = json_text.with_strings(F.col("text"), {key: F.col(key) for key in FILE_DATE})
-            screened = screen_events(lines).withColumnRenamed("line_text", "text")
-            payload = json_text.without_repeated_keys(F.col("stamped"))
-            return _lines(screened.withColumn("stamped", json_text.on_one_line(stamped)), payload)
+            stamped = json_text.with_members("line_text", FILE_DATE)
+            documents = dated_events(lines).selectExpr(
+                "file_path", "line_no", "reason", "line_text AS text", f"{stamped} AS document"
+            )
+            return self._in_few_files(_lines(documents), estimated_bytes(lines))
 
         return self._write(EVENTS, output_lines)
 
@@ -83,9 +88,10 @@ class Compactor:
 
         def output_lines() -> DataFrame:
             files = source if isinstance(source, DataFrame) else read_song_tree(self.spark, source)
-            screened = screen_songs(files).withColumns({"text": F.col("body"), "line_no": F.lit(1)})
-            payload = json_text.on_one_line(json_text.without_repeated_keys(F.col("text")))
-            return _lines(screened, payload)
+            documents = files.where(is_delivered()).selectExpr(
+                "file_path", "1 AS line_no", "NULL AS reason", "body AS text", "body AS document"
+            )
+            return self._in_few_files(_lines(documents), estimated_bytes(files))
 
         return self._write(SONGS, output_lines)
 
@@ -103,13 +109,12 @@ class Compactor:
 
     def inspect(self, dataset: str, keys: list[str]) -> DataFrame:
         """Each line's string values of ``keys``, its ``key_count`` and the ``payload`` itself."""
-        payload = F.col("payload")
-        lines = self.read(dataset).withColumn("parsed", json_text.parse_object(payload, keys))
-        values = [
-            json_text.string_value(F.expr(json_text.tagged_field("parsed", place))).alias(key)
-            for place, key in enumerate(keys)
-        ]
-        return lines.select(*values, json_text.key_count(payload).alias("key_count"), payload)
+        wanted = [(key, STRING) for key in keys]
+        return with_json_values(self.read(dataset), "payload", wanted, "found").selectExpr(
+            *(f"nullif(found[{n}], {WRONG_TYPE}) AS {quoted(key)}" for n, key in enumerate(keys)),
+            f"{json_text.key_count('payload')} AS key_count",
+            "payload",
+        )
 
     def quarantine(self, dataset: str) -> DataFrame:
         """A data set's bad input: ``file_path``, ``line_no`` if known, ``reason`` and ``text``."""
@@ -119,6 +124,15 @@ class Compactor:
         rejects = attachment(output, "rejects")
         return self.spark.read.schema(_REJECT).json([rejects.path] if rejects.exists() else [])
 
+    def _in_few_files(self, lines: DataFrame, input_bytes: int) -> DataFrame:
+        """Input that fills the cluster with large files is only merged; less is shuffled."""
+        if self.file_count:
+            return lines.repartition(self.file_count)
+        files = math.ceil(input_bytes / _INPUT_BYTES_PER_FILE)
+        if self.spark.sparkContext.defaultParallelism <= files < 2**31:
+            return lines.coalesce(files)
+        return lines.hint("rebalance")
+
     def _write(self, dataset: str, output_lines: Callable[[], DataFrame]) -> bool:
         output = self.folder / dataset
         if self.is_finished(dataset):
@@ -126,7 +140,6 @@ class Compactor:
             return False
         log.info("compacting %s into %s", dataset, output)
         lines = output_lines()
-        lines = lines.repartition(self.file_count) if self.file_count else lines.hint("rebalance")
         with self.folder.publishing(dataset) as draft:
             if write_with_rejects(lines, draft, "text") and self.strict:
                 first = self._rejects(draft).first()
@@ -141,10 +154,11 @@ class Compactor:
         return True
 
 
-def _lines(screened: DataFrame, payload: Column) -> DataFrame:
-    """The line to write for each input: its payload, or a JSON record of why it is bad."""
-    is_bad = F.col("reason").isNotNull()
-    record = F.to_json(F.struct("file_path", "line_no", "reason", "text"))
-    return screened.select(
-        F.when(is_bad, record).otherwise(payload).alias("value"), is_bad.alias("rejected")
+def _lines(documents: DataFrame) -> DataFrame:
+    """The line to write for each input: its ``document``, or a JSON record of why it is bad."""
+    payload = f"IF(reason IS NULL, {json_text.as_object('document')}, NULL) AS payload"
+    record = "to_json(struct(file_path, line_no, ifnull(reason, 'json') AS reason, text))"
+    return documents.selectExpr("*", payload).selectExpr(
+        f"coalesce({json_text.on_one_line('payload')}, {record}) AS value",
+        "payload IS NULL AS rejected",
     )

@@ -22,8 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions import json_text
-from playmart.functions.casts import exact_cast, without_exponents
+from playmart.functions.casts import exact_cast
 from playmart.operators.frames import select_once
+from playmart.operators.json_values import NUMBER, TEXT, WRONG_TYPE, with_json_values
 from playmart.schema import LOG_DATA, SONG_DATA, TableSpec, value_type
 from playmart.sources.mapping import KeyMapping, mapping_by_name
 from playmart.sources.raw import is_delivered
@@ -46,51 +47,41 @@ def dated_events(lines: DataFrame) -> DataFrame:
     )
 
 
-def screen_events(lines: DataFrame) -> DataFrame:
-    """The delivered event lines with their date pieces, judged by file name and JSON syntax."""
-    return _screen(dated_events(lines), "line_text")
-
-
-def screen_songs(files: DataFrame) -> DataFrame:
-    """The delivered song files, judged by their JSON syntax."""
-    return _screen(files.where(is_delivered()), "body")
-
-
 def extract_columns(
-    rows: DataFrame, text: str, spec: TableSpec, mapping: KeyMapping, keep: Sequence[str] = ()
+    rows: DataFrame,
+    text: str,
+    spec: TableSpec,
+    mapping: KeyMapping,
+    keep: Sequence[str] = (),
+    round_decimals: bool = False,
 ) -> DataFrame:
     """The columns ``keep``, those of ``spec`` read from JSON ``text``, and each row's verdict.
 
-    The text is parsed once. A row with several bad values is reported for the first in the
-    table's order.
+    A ``reason`` that ``rows`` already give stands. A row with several bad values is reported for
+    the first in the table's order.
     """
-    keys = list(dict.fromkeys(mapping.values()))
     mapped = {name: kind for name, kind in spec.columns.items() if name in mapping}
-    numeric = [name for name, kind in mapped.items() if value_type(kind) != "string"]
-
-    raw, texts, values, faults = [], [], [], []
-    for name, kind in mapped.items():
-        raw.append(f"{json_text.tagged_field('_parsed', keys.index(mapping[name]))} AS _raw_{name}")
-        lost = f"{name} IS NULL AND _raw_{name} IS NOT NULL"
-        if name in numeric:
-            values.append(f"{exact_cast(f'_numbers[{numeric.index(name)}]', kind)} AS {name}")
-        else:
-            texts.append(f"{json_text.scalar_text(f'_raw_{name}')} AS _text_{name}")
-            values.append(f"{exact_cast(f'_text_{name}', kind)} AS {name}")
-            faults.append(f"WHEN {lost} AND _text_{name} IS NOT NULL THEN 'too_long {name}'")
-        faults.append(f"WHEN {lost} THEN 'bad_value {name}'")
-    numbers = without_exponents(json_text.scalar_text(f"_raw_{name}") for name in numeric)
-    fault = F.expr(f"CASE WHEN reason IS NOT NULL THEN reason {' '.join(faults)} END AS _fault")
-
-    typed = (
-        _parse(rows, text, keys)
-        .selectExpr(*keep, "reason", *raw)
-        .selectExpr("*", *texts, f"{numbers} AS _numbers")
-        .selectExpr("*", *values)
-    )
-    return select_once(typed, *keep, *mapped, fault).selectExpr(
+    faults = ["WHEN reason IS NOT NULL THEN reason"] if "reason" in rows.columns else []
+    faults.append("WHEN _values IS NULL THEN 'json'")
+    wanted, typed = [], []
+    for place, (name, kind) in enumerate(mapped.items()):
+        is_text, value = value_type(kind) == "string", f"_values[{place}]"
+        wanted.append((mapping[name], TEXT if is_text else NUMBER))
+        typed.append(f"{exact_cast(value, kind, round_decimals)} AS {name}")
+        if is_text:
+            faults.append(f"WHEN {value} = {WRONG_TYPE} THEN 'bad_value {name}'")
+        reason = "too_long" if is_text else "bad_value"
+        faults.append(f"WHEN {name} IS NULL AND {value} IS NOT NULL THEN '{reason} {name}'")
+
+    converted = with_json_values(rows, text, wanted, "_values").selectExpr("*", *typed)
+    judged = select_once(converted, *keep, *mapped, f"CASE {' '.join(faults)} END AS _fault")
+    columns = [
+        name if name in mapped else f"NULL::{value_type(kind)} AS {name}"
+        for name, kind in spec.columns.items()
+    ]
+    return judged.selectExpr(
         *keep,
-        *(n if n in mapped else f"NULL::{value_type(t)} AS {n}" for n, t in spec.columns.items()),
+        *columns,
         "split_part(_fault, ' ', 1) AS reason",
         "nullif(split_part(_fault, ' ', 2), '') AS column_name",
     )
@@ -101,10 +92,9 @@ def parse_events(lines: DataFrame, mapping: KeyMapping, keep: Sequence[str] = ()
 
     ``keep`` may name columns of ``lines`` and the file's date pieces.
     """
-    mapped_dates = {key: F.col(key) for key in FILE_DATE if key in mapping.values()}
-    text = F.col("line_text")
-    stamped = json_text.with_strings(text, mapped_dates) if mapped_dates else text
-    events = dated_events(lines).withColumn("_json", stamped)
+    mapped_dates = [key for key in FILE_DATE if key in mapping.values()]
+    stamped = json_text.with_members("line_text", mapped_dates) if mapped_dates else "line_text"
+    events = dated_events(lines).selectExpr("*", f"{stamped} AS _json")
     return extract_columns(events, "_json", LOG_DATA, mapping, keep)
 
 
@@ -133,15 +123,3 @@ def read_new_events(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()
 def read_new_songs(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The good songs of the delivery that is archived in a data folder."""
     return accepted(parse_songs(read_song_files(spark, data_dir), keep))
-
-
-def _screen(rows: DataFrame, text: str) -> DataFrame:
-    return select_once(_parse(rows, text).drop("_parsed"), "*")
-
-
-def _parse(rows: DataFrame, text: str, keys: Sequence[str] = ()) -> DataFrame:
-    """Add ``_parsed``, and the reason ``json`` where a row is no object and has no reason yet."""
-    earlier = "reason" if "reason" in rows.columns else "NULL"
-    reason = f"coalesce({earlier}, IF({json_text.is_complete('_parsed')}, NULL, 'json'))"
-    parsed = rows.withColumn("_parsed", json_text.parse_object(F.col(text), keys))
-    return parsed.withColumn("reason", F.expr(reason))

@@ -5,18 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions import json_text
-from playmart.plans.parsing import (
-    accepted,
-    parse_events,
-    parse_songs,
-    rejected,
-    screen_events,
-    screen_songs,
-)
+from playmart.functions import json_tags, json_text
+from playmart.plans.parsing import accepted, dated_events, parse_events, parse_songs, rejected
 from playmart.schema import SONG_DATA
 from playmart.session import materialize
 from playmart.sources.mapping import KeyMapping
+from playmart.sources.raw import is_delivered
 from playmart.sources.tables import read_event_lines, read_event_mapping, read_song_files
 from playmart.sources.warehouse import Warehouse
 
@@ -37,34 +31,36 @@ def raw_key_drift(lines: DataFrame, files: DataFrame, mapping: KeyMapping) -> Da
     A key that is not ``mapped`` is data that the load drops without a word, and a key with several
     types is a producer changing its mind.
     """
-    events = accepted(screen_events(lines)).selectExpr("'events' AS source", "line_text AS text")
-    songs = accepted(screen_songs(files)).selectExpr("'songs' AS source", "body AS text")
-    shape = F.transform(
-        json_text.tagged_members(F.col("text")),
-        lambda member: member.withField("value", json_text.json_type(member["value"])),
+    events = accepted(dated_events(lines)).selectExpr("'events' AS source", "line_text AS text")
+    songs = files.where(is_delivered()).selectExpr("'songs' AS source", "body AS text")
+    # Most objects share a few shapes, so the keys of only one example of each are unfolded.
+    shapes = (
+        events.unionByName(songs)
+        .groupBy("source", F.expr(json_text.shape("text")).alias("shape"))
+        .agg(F.count("*").alias("objects"), F.any_value("text").alias("example"))
+        .where(json_text.is_object("example"))
     )
-    # Most objects share a few shapes, so they are counted before their keys are unfolded.
-    shapes = events.unionByName(songs).groupBy("source", shape.alias("shape")).count()
-    # One null member per shape lets the same pass count the objects.
-    members = F.array_append(json_text.last_of_each_key(F.col("shape")), F.lit(None))
+    # One null member per shape lets the same pass count all objects.
+    members = f"inline(array_append({json_tags.members('example')}, NULL))"
     counts = materialize(
-        shapes.select("source", "count", F.inline(members))
+        shapes.selectExpr("source", "objects", members)
         .groupBy(
             "source",
-            json_text.string_value(F.col("key")).alias("json_key"),
-            F.col("value").alias("json_type"),
+            F.expr(json_tags.string_text("key")).alias("json_key"),
+            F.expr(json_tags.type_name("value")).alias("json_type"),
         )
-        .agg(F.sum("count").alias("occurrences")),
+        .agg(F.sum("objects").alias("occurrences")),
         "key-counts",
     )
-    objects = counts.where("json_key IS NULL").selectExpr("source", "occurrences AS objects")
+    totals = counts.where("json_key IS NULL").selectExpr("source", "occurrences AS objects")
     key = F.col("json_key")
     mapped = F.when(F.col("source") == "events", key.isin(list(mapping.values()))).otherwise(
         key.isin(list(SONG_DATA.columns))
     )
+    # There is one total per source.
     return (
         counts.where(key.isNotNull())
-        .join(objects, "source")
+        .join(F.broadcast(totals), "source")
         .select(*counts.columns, F.expr("occurrences / objects AS share"), mapped.alias("mapped"))
     )
 

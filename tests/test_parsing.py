@@ -4,17 +4,16 @@ import itertools
 import json
 import random
 import re
-from decimal import ROUND_DOWN, Decimal, localcontext
+from decimal import ROUND_DOWN, ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
-from pyspark.sql import functions as F
 
 from playmart.functions import json_text
-from playmart.functions.casts import exact_cast, without_exponents
-from playmart.plans.parsing import parse_events, screen_songs
+from playmart.functions.casts import exact_cast, plain_number
+from playmart.plans.parsing import extract_columns, parse_events
 from playmart.quality.delivery import raw_key_drift
-from playmart.schema import LOG_DATA, SONG_FILES
-from playmart.sources.mapping import mapping_by_position, mapping_from_file
+from playmart.schema import LOG_DATA, SONG_FILES, TableSpec, sql_text
+from playmart.sources.mapping import mapping_by_name, mapping_by_position, mapping_from_file
 from tests.support import MAPPING, MAPPING_FILE, bag, frame, lines_frame, tuples
 
 OBJECTS = [
@@ -45,12 +44,16 @@ def exactly(text):
 
 
 def evaluate(spark, texts, expression):
-    return tuples(spark, "text string", [(t,) for t in texts]).select("text", expression).collect()
+    rows = tuples(spark, "text string", [(text,) for text in texts])
+    return dict(rows.selectExpr("text", expression).collect())
 
 
 def syntax_verdicts(spark, texts):
-    files = frame(spark, SONG_FILES, [{"file_path": "a.json", "body": text} for text in texts])
-    return {row.body: row.reason is None for row in screen_songs(files).collect()}
+    verdicts = evaluate(spark, texts, json_text.is_object("text"))
+    assert evaluate(spark, texts, f"{json_text.as_object('text')} IS NOT NULL") == verdicts
+    stamped = json_text.with_members("text", ["'new' AS a"])
+    assert evaluate(spark, texts, f"{json_text.as_object(stamped)} IS NOT NULL") == verdicts
+    return verdicts
 
 
 def parse_lines(spark, texts, mapping=MAPPING, path="2025-01-02-events.json"):
@@ -87,41 +90,72 @@ def test_damaged_objects_get_the_verdict_of_a_strict_parser(spark):
 
 
 def test_stamping_keeps_every_value_and_leaves_no_key_twice(spark):
-    stamped = json_text.with_strings(F.col("text"), {"b": F.lit('[new "\\]'), "day": F.lit("")})
-    payload = json_text.without_repeated_keys(json_text.on_one_line(stamped))
-    for text, written in evaluate(spark, OBJECTS, payload):
+    stamped = json_text.with_members("text", [sql_text('[new "\\]') + " AS b", "'' AS day"])
+    payload = json_text.on_one_line(json_text.as_object(stamped))
+    for text, written in evaluate(spark, OBJECTS, payload).items():
         assert exactly(written) == {**exactly(text), "b": '[new "\\]', "day": ""}
         assert len(json.loads(written, object_pairs_hook=list)) == len(exactly(written))
         assert not set(written) & {"\n", "\r"}
 
 
-@pytest.mark.parametrize(
-    "declared, scale, limit",
-    [("int", None, 2**31), ("bigint", None, 2**63), ("decimal(18,0)", 0, 10**18), ("decimal(10,5)", 5, 10**5)],
-)
-def test_numbers_are_cut_or_refused_exactly(spark, declared, scale, limit):
-    wholes = ["0", "7", "99999", "100000", "2147483647", "2147483648", "9" * 18, str(2**63), "9" * 45]
-    fractions = ["", ".0", ".5", ".141599", "." + "9" * 45, "." + "0" * 45 + "1", "." + "0" * 45]
-    exponents = ["", "e0", "E+1", "e-1", "e5", "e-5", "e46", "e-46", "e400", "e-400", "e0000000000002"]
-    texts = ["".join(parts) for parts in itertools.product(["", "-"], wholes, fractions, exponents)]
-    texts += ["", " 1", "1 ", "1\n", "+1", "01", "1.", ".5", "1e", "e5", "0x10", "1d", "NaN", "٣", "-"]
+def number_spellings():
+    wholes = ["0", "7", "99999", "100000", str(2**31 - 1), str(2**31), "9" * 18, str(2**63)]
+    fractions = ["", ".0", ".5", ".141599", ".999995", "." + "9" * 20, "." + "0" * 20 + "1"]
+    fractions += ["." + "9" * 45, "." + "0" * 45 + "1", "." + "0" * 45]
+    exponents = ["", "e0", "E+1", "e-1", "e5", "e-5", "e46", "e-46", "e400", "e-400"]
+    parts = itertools.product(
+        ["", "-"], [*wholes, "9" * 45], fractions, [*exponents, "e0000000000002"]
+    )
+    return ["".join(number) for number in parts]
+
+
+def converted(text, scale, limit, rounding=ROUND_DOWN):
+    if not NUMBER.fullmatch(text):
+        return None
+    with localcontext(prec=1000):
+        kept = Decimal(text).quantize(Decimal(1).scaleb(-(scale or 0)), rounding)
+        if scale is None:
+            return kept if kept == Decimal(text) and -limit <= kept < limit else None
+        return kept if abs(kept) < limit else None
+
+
+NUMERIC_TYPES = [
+    ("int", None, 2**31),
+    ("bigint", None, 2**63),
+    ("decimal(18,0)", 0, 10**18),
+    ("decimal(10,5)", 5, 10**5),
+]
+NOT_NUMBERS = ["", " 1", "1 ", "1\n", "+1", "01", "1.", ".5", "1e", "e5", "0x10", "1d", "NaN", "٣"]
+
+
+@pytest.mark.parametrize("rounding", [ROUND_DOWN, ROUND_HALF_UP])
+@pytest.mark.parametrize("declared, scale, limit", NUMERIC_TYPES)
+def test_numbers_are_cut_rounded_or_refused_exactly(spark, declared, scale, limit, rounding):
+    texts = [*number_spellings(), *NOT_NUMBERS, "-"]
+    cast = exact_cast(plain_number("text"), declared, round_decimals=rounding == ROUND_HALF_UP)
+    assert evaluate(spark, texts, cast) == {t: converted(t, scale, limit, rounding) for t in texts}
 
-    def expected(text):
-        if not NUMBER.fullmatch(text):
-            return None
-        with localcontext(prec=1000):
-            cut = Decimal(text).quantize(Decimal(1).scaleb(-(scale or 0)), ROUND_DOWN)
-            fits = abs(cut) < limit if scale is not None else cut == Decimal(text) and -limit <= cut < limit
-        return cut if fits else None
 
-    converted = F.expr(exact_cast(f"{without_exponents(['text'])}[0]", declared))
-    assert dict(evaluate(spark, texts, converted)) == {text: expected(text) for text in texts}
+def test_plain_and_tagged_parses_load_the_same_values(spark):
+    columns = {f"n{place}": declared for place, (declared, _, _) in enumerate(NUMERIC_TYPES)}
+    spec = TableSpec("numbers", {**columns, "spelling": "string"})
+    expected = {}
+    for number, quote in itertools.product(number_spellings(), ["", '"']):
+        values = [converted(number, scale, limit) for _, scale, limit in NUMERIC_TYPES]
+        members = ",".join(f'"{column}":{quote}{number}{quote}' for column in columns)
+        expected["{" + members + "}"] = (*values, None)
+        expected[f'{{"spelling":{quote}{number}{quote}}}'] = (None, None, None, None, number)
+    lines = tuples(spark, "text string", [(text,) for text in expected])
+    rows = extract_columns(lines, "text", spec, mapping_by_name(spec), keep=["text"]).collect()
+    assert {row.text: row[1:6] for row in rows} == expected
 
 
 def test_text_columns_take_strings_unchanged_and_numbers_as_written(spark):
-    values = ['""', '"true"', '"{}"', '" 7 "', "1.50", "1e3", "-0", '"' + "🎵" * 255 + '"', "null"]
+    strings = ["", "true", "{}", " 7 ", "0", '"Infinity"', "a\n[b", "🎵" * 255]
+    numbers = ["1.50", "1e3", "-0"]
+    values = [*map(json.dumps, strings), *numbers, "null"]
     rows = parse_lines(spark, [f'{{"userId":{value}}}' for value in values])
-    assert [row.userid for row in rows] == ["", "true", "{}", " 7 ", "1.50", "1e3", "-0", "🎵" * 255, None]
+    assert [row.userid for row in rows] == [*strings, *numbers, None]
     assert {row.reason for row in rows} == {None}
 
 
@@ -136,19 +170,25 @@ def test_the_first_offending_column_gives_the_reason(spark):
         '{"status":true,"status":"200","userid":[]}': (None, None),
         '{"status":200': ("json", None),
     }
-    assert [(r.reason, r.column_name) for r in parse_lines(spark, list(cases))] == list(cases.values())
+    verdicts = [(row.reason, row.column_name) for row in parse_lines(spark, list(cases))]
+    assert verdicts == list(cases.values())
     assert parse_lines(spark, ["{"], path="events.json")[0].reason == "file_name"
 
 
 def test_mapping_is_positional_case_sensitive_and_may_be_partial(spark):
-    paths = [(1, "$['k']"), (2, "$['K']"), (3, "$['k']"), (6, "$['event_day']"), (8, "$.k"), (19, "$['k']")]
-    mapping = mapping_by_position(paths, LOG_DATA)
+    paths = {1: "$['k']", 2: "$['K']", 3: "$['k']", 6: "$['event_day']", 8: "$.k", 19: "$['k']"}
+    mapping = mapping_by_position(paths.items(), LOG_DATA)
     (row,) = parse_lines(spark, ['{"k":"lower","K":"upper","event_day":9,"song":"x"}'], mapping)
     assert (row.artist, row.auth, row.firstname, row.lastname) == ("lower", "upper", "lower", "02")
     assert (row.level, row.song, row.reason) == (None, None, None)
     assert mapping_from_file(spark, str(MAPPING_FILE), LOG_DATA) == MAPPING
 
 
+def test_one_key_can_fill_a_text_and_a_numeric_column(spark):
+    (row,) = parse_lines(spark, ['{"k":7.0}'], {"userid": "k", "status": "k"})
+    assert (row.userid, row.status, row.reason) == ("7.0", 7, None)
+
+
 def test_drift_counts_a_repeated_key_once_by_its_last_value(spark):
     lines = lines_frame(spark, {"a-b-c.json": ['{"ts":1,"ts":"1","TS":null}', "{}"]})
     assert bag(raw_key_drift(lines, frame(spark, SONG_FILES, []), MAPPING)) == bag(
