@@ -38,7 +38,7 @@ def frequent_artist_sets(
     min_sessions: int = 10,
     min_support: float = 0.002,
 ) -> DataFrame:
-    """The artist sets heard in at least ``min_sessions`` and a ``min_support`` share of sessions."""
+    """The artist sets heard in at least ``min_sessions``, and a ``min_support`` share of all."""
     if min_size < 2:
         raise ValueError("a set holds at least two artists")
     members = _session_artists(events)
@@ -54,7 +54,8 @@ def frequent_artist_sets(
 
 def _session_artists(events: DataFrame) -> DataFrame:
     plays = events.where(is_play() & has_values("sessionid", "artist"))
-    return materialize(plays.selectExpr("sessionid AS basket", "artist AS item").distinct(), "baskets")
+    members = plays.selectExpr("sessionid AS basket", "artist AS item").distinct()
+    return materialize(members, "baskets")
 
 
 def run_similar_artists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ The catalogue is reduced to one row per such pair and group before events are jo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total, total_if
@@ -26,6 +26,12 @@ def catalogue_entries(songs: DataFrame, *columns: str) -> DataFrame:
     return by_song_key(songs).groupBy(*SONG_KEY, *columns).agg(F.count("*").alias("copies"))
 
 
+def with_request_counts(entries: DataFrame, events: DataFrame, how: str = "inner") -> DataFrame:
+    """Catalogue ``entries`` with the ``count`` of the events that name each, counted first."""
+    counts = song_requests(events).groupBy(*SONG_KEY).count()
+    return salted_join(entries, counts, SONG_KEY, how, costly_left=True)
+
+
 def song_play_counts(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Plays and listeners of every song id, played or not; catalogue repeats do not multiply."""
     listed = songs.where(has_values("song_id"))
@@ -53,7 +59,7 @@ def top_artists(events: DataFrame, songs: DataFrame, limit: int = 100) -> DataFr
     requests, entries = song_requests(events), catalogue_entries(listed, "artist_id")
     order = [F.desc("plays"), "artist_id"]
     chart = materialize(
-        salted_join(entries, requests.groupBy(*SONG_KEY).count(), SONG_KEY)
+        with_request_counts(entries, events)
         .groupBy("artist_id")
         .agg(F.sum("count").alias("plays"), F.count_distinct("song").alias("titles_played"))
         .orderBy(*order)
@@ -82,9 +88,8 @@ def plays_by_release_decade(events: DataFrame, songs: DataFrame) -> DataFrame:
         .groupBy(*SONG_KEY, F.expr("IF(year > 0, year - year % 10, 0) AS decade"))
         .agg(F.count("*").alias("copies"), F.sum("duration").alias("duration"))
     )
-    requests = song_requests(events)
     totals = (
-        entries.join(requests.groupBy(*SONG_KEY).count(), SONG_KEY, "left")
+        with_request_counts(entries, events, "left")
         .groupBy("decade")
         .agg(
             total("copies").alias("catalog_rows"),
@@ -94,7 +99,7 @@ def plays_by_release_decade(events: DataFrame, songs: DataFrame) -> DataFrame:
         )
     )
     reach = (
-        salted_join(requests, entries, SONG_KEY)
+        salted_join(song_requests(events), entries.select(*SONG_KEY, "decade"), SONG_KEY)
         .groupBy("decade")
         .agg(F.count_distinct("user_id").alias("listeners"))
     )
@@ -107,10 +112,12 @@ def plays_by_release_decade(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def artist_origin_grid(events: DataFrame, songs: DataFrame, degrees: int = 5) -> DataFrame:
     """Artists, songplays and listeners per cell of a grid, named by its south-west corner."""
-    cell = {
-        f"cell_{axis}": F.expr(f"int(floor(artist_{axis}) - pmod(floor(artist_{axis}), {degrees:d}))")
-        for axis in ("latitude", "longitude")
-    }
+
+    def rounded_down(coordinate: str) -> Column:
+        whole = F.floor(coordinate).cast("int")
+        return whole - F.pmod(whole, degrees)
+
+    cell = {f"cell_{axis}": rounded_down(f"artist_{axis}") for axis in ("latitude", "longitude")}
     placed = songs.where(has_coordinates()).withColumns(cell)
     played = (
         salted_join(song_requests(events), catalogue_entries(placed, *cell), SONG_KEY)

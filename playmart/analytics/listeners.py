@@ -6,12 +6,13 @@ user is bounded by the calendar, however many events a shared account produces.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.events import has_user, has_values, is_play, listener, song_seconds
 from playmart.functions.time import DAY_MS, period_no, utc_date, week_start
 from playmart.operators.skew import salted_join
+from playmart.session import materialize
 from playmart.sources.tables import read_events
 
 
@@ -97,8 +98,10 @@ def cohort_retention(events: DataFrame) -> DataFrame:
     """For each week's sign-ups, the share that is active in that week and in each later one."""
     users = (
         events.where(has_user())
+        .groupBy("userid", week_start().alias("week"))
+        .agg(F.min("registration").alias("signed_up"))
         .groupBy("userid")
-        .agg(F.min("registration").alias("signed_up"), F.collect_set(week_start()).alias("weeks"))
+        .agg(F.min("signed_up").alias("signed_up"), F.collect_list("week").alias("weeks"))
         .where(has_values("signed_up"))
         .select(week_start("signed_up").alias("cohort_week"), "weeks")
     )
@@ -116,24 +119,33 @@ def cohort_retention(events: DataFrame) -> DataFrame:
 
 
 def upgrade_funnel(events: DataFrame) -> DataFrame:
-    """When each free listener first saw the offer, bought, and played as a paying user, in order."""
+    """When each free listener first saw the offer, bought, and played as a paying user, in order.
+
+    One pass keeps each user's first free play and their visits to the two upgrade pages, from
+    which the first three stages follow. A second pass looks at the plays of the buyers.
+    """
     timed = events.where(has_user() & has_values("ts")).withColumnRenamed("userid", "user_id")
     free, paid = (is_play() & (F.col("level") == plan) for plan in ("free", "paid"))
-    ts = F.col("ts")
-
-    def of_users(stage: DataFrame, kind: Column) -> DataFrame:
-        return salted_join(timed.where(kind).select("user_id", "ts", "level"), stage, "user_id")
+    on_upgrade_page = F.col("page").isin("Upgrade", "Submit Upgrade")
+    milestones = materialize(
+        timed.where(free | on_upgrade_page)
+        .groupBy("user_id", "page", F.when(on_upgrade_page, F.col("ts")).alias("visit"))
+        .agg(F.min("ts").alias("ts"))
+        .drop("visit"),
+        "milestones",
+    )
 
     def first_after(stage: DataFrame, page: str, name: str) -> DataFrame:
-        later = of_users(stage, F.col("page") == page).where(ts > F.col(stage.columns[-1]))
-        return later.groupBy(*stage.columns).agg(F.min(ts).alias(name))
+        visits = salted_join(milestones.where(F.col("page") == page), stage, "user_id")
+        later = visits.where(F.col("ts") > F.col(stage.columns[-1]))
+        return later.groupBy("user_id").agg(F.min("ts").alias(name))
 
-    listening = timed.where(free).groupBy("user_id").agg(F.min(ts).alias("free_play_ts"))
+    listening = milestones.where(~on_upgrade_page).selectExpr("user_id", "ts AS free_play_ts")
     offered = first_after(listening, "Upgrade", "offer_ts")
-    submitted = first_after(offered, "Submit Upgrade", "submit_ts").select("user_id", "submit_ts")
+    submitted = materialize(first_after(offered, "Submit Upgrade", "submit_ts"), "buyers")
     # Everyone who submitted has a free play, so this inner join loses none of them.
     outcome = (
-        of_users(submitted, free | paid)
+        salted_join(timed.where(free | paid).select("user_id", "ts", "level"), submitted, "user_id")
         .groupBy("user_id", "submit_ts")
         .agg(
             F.expr("min(ts) FILTER (WHERE level = 'paid' AND ts > submit_ts) AS paid_play_ts"),
@@ -143,7 +155,7 @@ def upgrade_funnel(events: DataFrame) -> DataFrame:
     stages = ["free_play_ts", "offer_ts", "submit_ts", "paid_play_ts"]
     reached = F.size(F.array_compact(F.array(*stages))).alias("stage_reached")
     return (
-        listening.join(offered.drop("free_play_ts"), "user_id", "left")
+        listening.join(offered, "user_id", "left")
         .join(outcome, "user_id", "left")
         .select("user_id", *stages, reached, "free_plays_before")
     )

@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playmart.analytics.catalogue import catalogue_entries, with_request_counts
 from playmart.functions.events import has_values
 from playmart.operators.skew import salted_join
-from playmart.plans.star import dim_artists, dim_songs, fact_songplays
+from playmart.plans.star import dim_artists, dim_songs
 from playmart.session import materialize
 from playmart.sources.tables import read_staging
 
+_IDS = ["song_id", "artist_id"]
+
 
 def most_played_songs(
     fact: DataFrame,
@@ -27,7 +30,22 @@ def most_played_songs(
     ``max_labels`` titles or names, even pairing those is too costly, and the ones that cannot reach
     the top are dropped first. Ties go to the smaller title, then name, nulls last.
     """
-    plays = _counted(fact, ["song_id", "artist_id"], [], "plays")
+    plays = _counted(fact, _IDS, [], "plays")
+    return _top_pairs(plays, song_rows, artist_rows, limit, max_labels)
+
+
+def most_played_in_staging(
+    events: DataFrame, songs: DataFrame, limit: int = 10, max_labels: int = 64
+) -> DataFrame:
+    """What ``most_played_songs`` gives for the star of these staging tables, without a fact."""
+    entries = catalogue_entries(songs.where(has_values(*_IDS)), *_IDS)
+    plays = with_request_counts(entries, events).selectExpr(*_IDS, "count * copies AS plays")
+    return _top_pairs(plays, dim_songs(songs), dim_artists(songs), limit, max_labels)
+
+
+def _top_pairs(
+    plays: DataFrame, song_rows: DataFrame, artist_rows: DataFrame, limit: int, max_labels: int
+) -> DataFrame:
     titles = _counted(song_rows, ["song_id"], ["title"], "title_rows")
     names = _counted(artist_rows, ["artist_id"], ["name"], "name_rows")
 
@@ -35,11 +53,12 @@ def most_played_songs(
         names.selectExpr("artist_id", "false")
     )
     if not ids.groupBy("id", "is_song").count().where(F.col("count") > max_labels).isEmpty():
-        plays = materialize(plays, "plays")
+        plays = materialize(plays.groupBy(*_IDS).agg(F.sum("plays").alias("plays")), "plays")
         titles, names = _contenders(plays, titles, names, limit)
 
+    titled = salted_join(plays, titles, "song_id", costly_left=True)
     return (
-        salted_join(salted_join(plays, titles, "song_id"), names, "artist_id")
+        salted_join(titled, names, "artist_id", costly_left=True)
         .groupBy("title", "name")
         .agg(F.expr("sum(plays * title_rows * name_rows) AS cnt"))
         .orderBy(F.desc("cnt"), F.asc_nulls_last("title"), F.asc_nulls_last("name"))
@@ -66,7 +85,8 @@ def _contenders(
 
     def within_reach(rows: DataFrame, bounds: DataFrame, label: str) -> DataFrame:
         kept = bounds.where(F.col("at_most") >= bar).select("label")
-        return salted_join(rows.withColumn("label", F.struct(label)), kept, "label", "semi").drop("label")
+        labelled = rows.withColumn("label", F.struct(label))
+        return materialize(salted_join(labelled, kept, "label", "semi").drop("label"), "contenders")
 
     return within_reach(titles, by_title, "title"), within_reach(names, by_name, "name")
 
@@ -103,5 +123,4 @@ def _bounds(
 
 def run_most_played_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most played songs, as the star schema's joins count them."""
-    events, songs = read_staging(spark, data_dir)
-    return most_played_songs(fact_songplays(events, songs), dim_songs(songs), dim_artists(songs))
+    return most_played_in_staging(*read_staging(spark, data_dir))

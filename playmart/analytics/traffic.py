@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.analytics.catalogue import catalogue_entries, song_requests
@@ -23,7 +23,6 @@ from playmart.functions.time import (
     utc_hour,
     weekday_from_sunday,
 )
-from playmart.operators.sequences import with_running_sum
 from playmart.operators.skew import salted_join
 from playmart.sources.tables import read_events, read_staging
 
@@ -77,9 +76,8 @@ def platform_error_rates(events: DataFrame) -> DataFrame:
     platform = F.when(agent.contains("("), F.regexp_extract(agent, r"\(([^;)]*)", 1))
     per_user = (
         events.where(has_values("ts"))
-        .groupBy(
-            utc_date().alias("event_date"), platform.otherwise("unknown").alias("platform"), listener()
-        )
+        .withColumn("platform", platform.otherwise("unknown"))
+        .groupBy(utc_date().alias("event_date"), "platform", listener())
         .agg(F.count("*").alias("sent"), F.count_if(is_error()).alias("failed"))
     )
     return per_user.groupBy("event_date", "platform").agg(
@@ -94,7 +92,9 @@ def platform_error_rates(events: DataFrame) -> DataFrame:
 def peak_concurrent_plays(events: DataFrame) -> DataFrame:
     """For each hour, the most songs playing at the moment that one starts, and when that first is.
 
-    Each play adds 1 at its start and takes 1 away at its end; the load is the running sum.
+    Each play adds 1 at its start and takes 1 away at its end; the load is the running sum. Each
+    hour finds its peak alone, from at most one row per millisecond, and the load carried in from
+    earlier hours is added afterwards, from one row per hour.
     """
     moments = (
         events.where(is_play() & has_values("ts") & (F.col("length") > 0))
@@ -105,14 +105,28 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
         .groupBy("ts")
         .agg(F.sum("step").alias("change"), F.expr("count_if(step = 1) AS started"))
     )
-    return (
-        with_running_sum(moments, [], ["ts"], period_no(HOUR_MS), F.col("change"), "load")
-        .where("started > 0")
-        .groupBy(utc_date().alias("event_date"), utc_hour().alias("hour"))
+    in_hour = Window.partitionBy("hour_no").orderBy("ts").rowsBetween(Window.unboundedPreceding, 0)
+    hours = (
+        moments.withColumn("hour_no", period_no(HOUR_MS))
+        .withColumn("rise", F.sum("change").over(in_hour))
+        .groupBy("hour_no")
         .agg(
             F.sum("started").alias("plays_started"),
-            F.max("load").alias("peak_plays"),
-            F.expr("min_by(ts, (-load, ts)) AS peak_ts"),
+            F.sum("change").alias("change"),
+            F.expr("max(rise) FILTER (WHERE started > 0) AS peak_rise"),
+            F.expr("min_by(ts, (-rise, ts)) FILTER (WHERE started > 0) AS peak_ts"),
+        )
+    )
+    carried = F.sum("change").over(Window.orderBy("hour_no")) - F.col("change")
+    return (
+        hours.withColumn("peak_plays", carried + F.col("peak_rise"))
+        .where("plays_started > 0")
+        .select(
+            utc_date("peak_ts").alias("event_date"),
+            utc_hour("peak_ts").alias("hour"),
+            "plays_started",
+            "peak_plays",
+            "peak_ts",
         )
     )
 

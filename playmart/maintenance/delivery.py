@@ -6,6 +6,7 @@ import logging
 
 from playmart.maintenance.dimensions import (
     STAGED_SONG_ORDER,
+    add_hours,
     unique_artists,
     upsert_songs,
     upsert_users,
@@ -13,7 +14,7 @@ from playmart.maintenance.dimensions import (
 from playmart.maintenance.facts import merge_songplays, refresh_daily_totals
 from playmart.plans.pipeline import Delivery, stage_delivery
 from playmart.schema import LOG_DATA, SONG_DATA
-from playmart.sources.warehouse import Warehouse, new_batch_name
+from playmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -21,14 +22,21 @@ _ARTISTS = "artists"
 
 
 def merge_delivery(
-    warehouse: Warehouse, delivery: Delivery, load_id: str | None = None, strict: bool = False
+    warehouse: Warehouse,
+    delivery: Delivery,
+    load_id: str | None = None,
+    strict: bool = False,
+    backfill: bool = False,
 ) -> None:
-    """Stage a delivery and update ``users``, ``songs``, ``songplays``, ``daily_totals``, ``artists``.
+    """Stage a delivery and merge it into the keyed tables.
 
-    The first merge into a warehouse takes all of staging. Every step may be repeated without
-    effect, so calling again with the same ``load_id`` finishes a merge that stopped.
+    Those are ``songplays``, ``users``, ``songs``, ``artists``, ``hours`` and ``daily_totals``. The
+    first merge into a warehouse takes all of staging. With ``backfill``, the delivered songs are
+    also matched against all earlier events, which costs a scan of the history.
+
+    Every step may be repeated without effect, so calling again finishes a merge that stopped.
     """
-    load_id = load_id or new_batch_name()
+    load_id = load_id or delivery.load_id()
     stage_delivery(warehouse, delivery, load_id, strict)
     events, songs = warehouse.table(LOG_DATA.name), warehouse.table(SONG_DATA.name)
     # The artists are written last, so they mark a first merge that came to its end.
@@ -36,11 +44,14 @@ def merge_delivery(
     new_events = events.read(load_id) if incremental else events.read()
     new_songs = songs.read(load_id) if incremental else songs.read()
 
-    log.info("merging users and songs")
+    log.info("merging users, songs and hours")
     upsert_users(warehouse, new_events)
     upsert_songs(warehouse, new_songs, STAGED_SONG_ORDER)
+    add_hours(warehouse, new_events)
     log.info("merging songplays and daily totals")
     merge_songplays(warehouse, new_events, songs.read())
+    if backfill and incremental:
+        merge_songplays(warehouse, events.read(), new_songs)
     refresh_daily_totals(warehouse, new_events, events.read() if incremental else None)
     log.info("consolidating artists")
     warehouse.save(_ARTISTS, unique_artists(songs.read()))

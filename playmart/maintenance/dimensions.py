@@ -7,18 +7,19 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import has_coordinates, has_user, has_values, is_play
 from playmart.functions.time import HOUR_MS, period_no
-from playmart.operators.sequences import with_next, with_previous, with_running_sum
+from playmart.operators.sequences import Timeline
 from playmart.plans.parsing import read_new_events, read_new_songs
-from playmart.schema import DIM_SONGS, DIM_USERS, TableSpec
-from playmart.session import materialize
+from playmart.plans.star import dim_time
+from playmart.schema import DIM_SONGS, DIM_TIME, DIM_USERS, TableSpec
 from playmart.sources.keyed import KeyedTable
 from playmart.sources.tables import read_events, read_songs
-from playmart.sources.warehouse import Warehouse
+from playmart.sources.warehouse import Table, Warehouse
 
 USERS = TableSpec("users", {**DIM_USERS.columns, "last_ts": "bigint"})
 SONGS = TableSpec("songs", DIM_SONGS.columns)
+HOURS = TableSpec("hours", DIM_TIME.columns)
 
-# Orders in which the greatest version wins, nulls lowest. Columns after the first only settle ties.
+# Orders in which the greatest version wins, nulls lowest. Later columns only settle ties.
 USER_RECENCY = ["last_ts", "level", "last_name", "first_name", "gender"]
 STAGED_SONG_ORDER = ["year", "duration", "title", "artist_id"]
 UPLOAD_ORDER = ["modified_at", "file_path"]
@@ -34,7 +35,10 @@ def upsert_users(warehouse: Warehouse, events: DataFrame) -> KeyedTable:
     renames = {"userid": "user_id", "firstname": "first_name", "lastname": "last_name"}
     newest = (
         events.where(has_values("userid") & is_play())
-        .withColumnsRenamed({**renames, "ts": "last_ts"})
+        .withColumnsRenamed(renames)
+        # Hashing brings the plays down to a few rows per user before anything is sorted.
+        .groupBy(*DIM_USERS.columns)
+        .agg(F.max("ts").alias("last_ts"))
         .groupBy("user_id")
         .agg(F.max(F.struct(*USER_RECENCY)).alias("arrived"))
     )
@@ -81,7 +85,8 @@ def unique_artists(songs: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("votes"))
     )
     winners = [
-        F.expr(f"min_by({q}, (-votes, {q})) FILTER (WHERE {q} IS NOT NULL) AS {q}") for q in questions
+        F.expr(f"min_by({name}, (-votes, {name})) FILTER (WHERE {name} IS NOT NULL) AS {name}")
+        for name in questions
     ]
     return (
         tallies.groupBy("artist_id")
@@ -94,23 +99,31 @@ def unique_artists(songs: DataFrame) -> DataFrame:
     )
 
 
+def add_hours(warehouse: Warehouse, events: DataFrame) -> Table:
+    """Add to ``hours``, the time dimension with one row per date and hour, those that it lacks."""
+    table = warehouse.ensure(HOURS)
+    # Calendar fields are worked out once per hour, by the star's clock, and not once per event.
+    seconds = events.where(has_values("ts")).selectExpr("ts - ts % 1000 AS ts")
+    starts = seconds.select((period_no(HOUR_MS) * HOUR_MS).alias("ts")).distinct()
+    table.append(dim_time(starts).exceptAll(table.read()))
+    return table
+
+
 def user_level_history(events: DataFrame) -> DataFrame:
     """Each user's unbroken periods on one plan, numbered from 1, without gaps or overlaps.
 
     Where a user's events share a moment, the greatest level counts.
     """
-    timeline = {"keys": ["user_id"], "order": ["ts"], "chunk": period_no(HOUR_MS)}
-    moments = (
-        events.where(has_user() & has_values("ts", "level"))
-        .groupBy(F.col("userid").alias("user_id"), "ts")
-        .agg(F.max("level").alias("level"))
-    )
-    changes = with_previous(moments, columns=["level"], **timeline)
-    starts = materialize(
-        changes.where("level IS DISTINCT FROM previous.level").drop("previous"), "plan-changes"
-    )
-    numbered = with_running_sum(starts, value=F.lit(1), name="version", **timeline)
-    return with_next(numbered, columns=["ts"], **timeline).selectExpr(
+
+    def periods(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        moments = rows.groupBy("user_id", "ts").agg(F.max("level").alias("level"))
+        starts = timeline.with_previous(moments, "level").where("NOT level <=> previous.level")
+        numbered = timeline.with_running_sum(starts, "version", F.lit(1))
+        return timeline.with_next(numbered, "ts")
+
+    known = events.where(has_user() & has_values("ts", "level"))
+    users = Timeline(["user_id"], ["ts"], period_no(HOUR_MS))
+    return users.apply(known.selectExpr("userid AS user_id", "ts", "level"), periods).selectExpr(
         "user_id",
         "int(version) AS version",
         "level",
@@ -140,6 +153,11 @@ def run_unique_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     return Warehouse.scratch(spark).save("artists", unique_artists(read_songs(spark, data_dir)))
 
 
+def run_unique_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the time dimension consolidated to one row per date and hour."""
+    return add_hours(Warehouse.scratch(spark), read_events(spark, data_dir)).read()
+
+
 def run_user_level_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history of each user's free and paid periods."""
     history = user_level_history(read_events(spark, data_dir))

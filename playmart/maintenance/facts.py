@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import has_values, is_play, listener
 from playmart.functions.time import utc_date
-from playmart.operators.pruning import near_days_of
+from playmart.operators.pruning import Days, narrowed_to
 from playmart.operators.ranking import best_per_group
 from playmart.operators.skew import salted_join
 from playmart.plans.parsing import read_new_events, read_new_songs
@@ -25,7 +25,16 @@ DAILY_TOTALS = TableSpec(
 )
 
 # Of the rows that share an id, the smallest in this order stands for all of them.
-_PRECEDENCE = ["ts", "user_id", "level", "song_id", "artist_id", "session_id", "location", "user_agent"]
+_PRECEDENCE = [
+    "ts",
+    "user_id",
+    "level",
+    "song_id",
+    "artist_id",
+    "session_id",
+    "location",
+    "user_agent",
+]
 _CATALOGUE_KEY = ["title", "artist_name"]
 
 
@@ -43,8 +52,9 @@ def merge_songplays(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -
     unidentified = candidates.where(~has_id)
     if table.batches():
         # An id starts with its second, so only plays stored for about the same days can share one.
-        nearby = near_days_of(candidates, margin_ms=1000)
-        new = new.join(table.read(kept="ts bigint").where(nearby), "songplay_id", "anti")
+        nearby = Days.of(candidates).near("ts", before_ms=1000, after_ms=1000)
+        stored = table.read(kept="ts bigint").where(nearby)
+        new = new.join(narrowed_to(stored, candidates.select("songplay_id")), "songplay_id", "anti")
         unidentified = unidentified.exceptAll(unidentified_songplays(table).where(nearby))
     batch = new_batch_name()
     table.append(new, batch, keep=["ts"], attach={"unidentified": unidentified})
@@ -66,7 +76,9 @@ def backfill_songplays(
     """
     filled_before = fact.attached("backfilled", "title string, artist_name string")
     settled = songs.select(*_CATALOGUE_KEY).unionByName(filled_before).distinct()
-    unseen = materialize(salted_join(new_songs, settled, _CATALOGUE_KEY, "anti"), "new-songs")
+    unseen = materialize(
+        salted_join(new_songs, settled, _CATALOGUE_KEY, "anti", costly_left=True), "new-songs"
+    )
     batch = new_batch_name()
     filled_now = unseen.select(*_CATALOGUE_KEY)
     fact.append(fact_songplays(events, unseen), batch, attach={"backfilled": filled_now})
@@ -98,7 +110,7 @@ def refresh_daily_totals(
     events = arrivals
     if history is not None:
         dates = arrivals.select(utc_date().alias("touched")).distinct()
-        nearby = history.where(near_days_of(arrivals))
+        nearby = history.where(Days.of(arrivals).near("ts"))
         # One row per date: the calendar bounds what is broadcast.
         events = events.unionByName(
             nearby.join(F.broadcast(dates), utc_date() == F.col("touched"), "semi")
@@ -112,7 +124,8 @@ def run_merge_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     events, songs = read_staging(spark, data_dir)
     existing = merge_songplays(warehouse, events, songs)
-    inserted = merge_songplays(warehouse, read_new_events(spark, data_dir), songs)
+    arrivals = materialize(read_new_events(spark, data_dir), "new-events")
+    inserted = merge_songplays(warehouse, arrivals, songs)
     return existing.withColumn("origin", F.lit("existing")).unionByName(
         inserted.withColumn("origin", F.lit("inserted"))
     )

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import has_values, listener
 from playmart.functions.time import HOUR_MS, period_no
+from playmart.operators.frames import repeat_rows
 from playmart.operators.graph import connected_components
-from playmart.operators.sequences import with_running_min
+from playmart.operators.sequences import Timeline
 from playmart.operators.skew import salted_join
 from playmart.session import materialize
 from playmart.sources.tables import read_events, read_songs
@@ -26,8 +27,8 @@ def artist_identity_groups(songs: DataFrame) -> DataFrame:
     )
     # Linking each bearer of a name to one of them connects them all, without pairing them up.
     names = credits.where(has_values("name")).groupBy("name").agg(F.min("artist_id").alias("first"))
-    links = salted_join(credits, names, "name").selectExpr("artist_id AS a", "first AS b")
-    roots = connected_components(links).toDF("artist_id", "root")
+    links = salted_join(credits.where(has_values("name")), names, "name", costly_left=True)
+    roots = connected_components(links.selectExpr("artist_id AS a", "first AS b"))
 
     # A name lies in exactly one group, so it is counted once, at its first bearer.
     members = materialize(
@@ -35,7 +36,7 @@ def artist_identity_groups(songs: DataFrame) -> DataFrame:
         .unionByName(names.selectExpr("first AS artist_id", "name"), allowMissingColumns=True)
         .groupBy("artist_id")
         .agg(F.count("name").alias("names"))
-        .join(roots, "artist_id", "left")
+        .join(roots.toDF("artist_id", "root"), "artist_id", "left")
         .selectExpr("artist_id", "coalesce(root, artist_id) AS group_id", "names"),
         "artist-groups",
     )
@@ -51,36 +52,36 @@ def attribute_logged_out_events(events: DataFrame) -> DataFrame:
 
     A user who signs in at the same moment counts as next; of several, the smallest id wins.
     """
+
+    def nearest_users(rows: DataFrame, timeline: Timeline) -> DataFrame:
+        signed_in = F.when(has_values("user_id"), F.struct("ts", "user_id"))
+        # Inverting the time's bits makes the latest moment the smallest.
+        latest_first = F.when(has_values("user_id"), F.expr("(~ts AS age, (ts, user_id) AS who)"))
+        different = rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
+        ahead = timeline.backwards().with_running_min(different, "next", signed_in)
+        return timeline.with_running_min(ahead, "previous", latest_first).where("user_id IS NULL")
+
     timed = events.where(has_values("sessionid", "ts")).select(
-        F.col("sessionid").alias("session_id"), "iteminsession", "ts", "page", listener()
-    )
-    moments = timed.groupBy("session_id", "ts").agg(
-        F.min("user_id").alias("user_id"), F.expr("bool_or(user_id IS NULL) AS has_anonymous")
-    )
-    signed_in = F.when(has_values("user_id"), F.struct("ts", "user_id"))
-    upcoming = with_running_min(
-        moments, ["session_id"], [F.desc("ts")], -period_no(HOUR_MS), signed_in, "next"
-    ).where("has_anonymous AND next IS NOT NULL")
-    # With no signed-in event ahead, the nearest one behind is simply the session's last.
-    latest = (
-        timed.where(has_values("user_id"))
-        .groupBy("session_id")
-        .agg(F.expr("min_by((ts, user_id), (~ts, user_id)) AS previous"))
+        F.col("sessionid").alias("session_id"),
+        "ts",
+        listener(),
+        F.when(listener().isNull(), F.col("iteminsession")).alias("item_in_session"),
+        F.when(listener().isNull(), F.col("page")).alias("page"),
     )
-    anonymous = timed.where("user_id IS NULL").drop("user_id")
-    moment = ["session_id", "ts"]
-    anonymous = salted_join(anonymous, latest, "session_id", "left")
-    anonymous = salted_join(anonymous, upcoming.select(*moment, "next"), moment, "left")
-    return anonymous.selectExpr(
+    # A null user sorts first, ahead of those who are signed in at the same moment.
+    sessions = Timeline(["session_id"], timed.columns[1:], period_no(HOUR_MS))
+    attributed = sessions.apply(timed, nearest_users).selectExpr(
         "session_id",
-        "iteminsession AS item_in_session",
+        "item_in_session",
         "ts",
         "page",
-        "coalesce(next, previous).user_id AS user_id",
+        "coalesce(next, previous.who).user_id AS user_id",
         """CASE WHEN next IS NOT NULL THEN 'next'
                 WHEN previous IS NOT NULL THEN 'previous' ELSE 'none' END AS direction""",
-        "abs(coalesce(next, previous).ts - ts) AS gap_ms",
+        "abs(coalesce(next, previous.who).ts - ts) AS gap_ms",
+        "copies",
     )
+    return repeat_rows(attributed, "copies", "copy_no").drop("copy_no")
 
 
 def run_artist_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,22 +1,29 @@
-"""Logged songs that the catalogue does not match exactly, and which the fact therefore drops."""
+"""Logged songs that the catalogue does not match exactly, and which the fact therefore drops.
+
+Events are counted per song first, so all matching works on one row per different song.
+"""
 
 from __future__ import annotations
 
+import unicodedata
+
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.events import SONG_KEY, by_song_key, has_values, is_play, listener
 from playmart.operators.edit_distance import edit_distance_join
+from playmart.operators.frames import union_all
 from playmart.operators.ranking import best_per_group
 from playmart.operators.skew import salted_join
+from playmart.session import materialize
 from playmart.sources.tables import read_staging
+from playmart.sources.warehouse import Warehouse
 
 
 def missing_catalog_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """Every played song that the catalogue lacks, with its demand and whether its artist is known."""
-    catalogue = by_song_key(songs)
-    missing = (
+    """Every played song that the catalogue lacks: its demand, and whether its artist is known."""
+    played = (
         events.where(is_play() & has_values(*SONG_KEY))
         .groupBy(*SONG_KEY)
         .agg(
@@ -26,26 +33,16 @@ def missing_catalog_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
             F.max("ts").alias("last_ts"),
         )
     )
-    missing = _not_in_catalogue(missing, songs)
-    artists = catalogue.select("artist").distinct().withColumn("known", F.lit(True))
-    return salted_join(missing, artists, "artist", "left").selectExpr(
+    missing = _unmatched(_with_exact_match(played, songs))
+    artists = by_song_key(songs).select("artist").distinct().withColumn("known", F.lit(True))
+    return salted_join(missing, artists, "artist", "left", costly_left=True).selectExpr(
         *missing.columns, "known IS NOT NULL AS artist_known"
     )
 
 
 def match_normalized_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
     """The smallest ``song_id`` for each logged song that misses only by case, spacing or form."""
-    forms = {"song_form": normal_form("song"), "artist_form": normal_form("artist")}
-    candidates = (
-        by_song_key(songs)
-        .where(has_values("song_id", *SONG_KEY))
-        .withColumns(forms)
-        .groupBy(*forms)
-        .agg(F.min("song_id").alias("song_id"), F.count_distinct("song_id").alias("candidate_ids"))
-    )
-    wanted = _unmatched(events, songs).withColumns(forms)
-    matches = salted_join(wanted, candidates, list(forms))
-    return matches.select(*SONG_KEY, "song_id", "candidate_ids", "log_rows")
+    return _by_normal_form(_unmatched(_logged_songs(events, songs)), songs)
 
 
 def match_near_titles(events: DataFrame, songs: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -53,38 +50,84 @@ def match_near_titles(events: DataFrame, songs: DataFrame, max_edits: int = 2) -
 
     Ties go to the smallest title, then to its smallest song id.
     """
-    wanted = _unmatched(events, songs)
-    titles = (
-        songs.where(has_values("song_id", "title", "artist_name"))
-        .groupBy(F.col("artist_name").alias("artist"), "title")
-        .agg(F.min("song_id").alias("song_id"))
+    wanted = materialize(_unmatched(_logged_songs(events, songs)), "unmatched")
+    return _by_near_title(wanted, songs, max_edits)
+
+
+def song_lookup(events: DataFrame, songs: DataFrame, max_edits: int = 2) -> DataFrame:
+    """One ``song_id`` for every logged song, by the strictest way of matching that finds it.
+
+    ``matched_by`` is ``exact``, ``normalized``, ``near_title`` or ``none``. Events that are joined
+    to this table instead of the catalogue are neither multiplied nor dropped.
+    """
+    logged = materialize(_logged_songs(events, songs), "logged-songs")
+    wanted = _unmatched(logged)
+    fallbacks = {
+        "normalized": _by_normal_form(wanted, songs),
+        "near_title": _by_near_title(wanted, songs, max_edits),
+        "none": wanted,
+    }
+    found = union_all(
+        rows.withColumns({"matched_by": F.lit(way), "laxness": F.lit(laxness)})
+        for laxness, (way, rows) in enumerate(fallbacks.items())
     )
-    near = edit_distance_join(wanted, titles, ["artist"], "song", "title", max_edits)
-    closest = best_per_group(near, SONG_KEY, ["edits", "title"])
-    return closest.select(*SONG_KEY, "song_id", "title", "edits", "log_rows")
+    exact = logged.where("listed").withColumn("matched_by", F.lit("exact"))
+    matches = union_all([exact, best_per_group(found, SONG_KEY, ["laxness"])])
+    return matches.select(*SONG_KEY, "song_id", "matched_by", "log_rows")
 
 
 def normal_form(text: str) -> Column:
-    """The named column in Unicode NFC and lower case, with single spaces and none at the ends."""
+    """A non-null column in Unicode NFC and lower case, with single spaces and none at the ends."""
 
     # Spark has no built-in for Unicode normalisation.
     @F.pandas_udf("string")
-    def composed(texts: pd.Series) -> pd.Series:
-        return texts.str.normalize("NFC")
+    def folded(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda one: unicodedata.normalize("NFC", one).lower(), na_action="ignore")
 
-    return F.trim(F.regexp_replace(F.lower(composed(text)), r"[ \t\n\r]+", " "))
+    spaced = F.trim(F.regexp_replace(folded(text), r"[ \t\n\r]+", " "))
+    # A join on a value that may be null would call the Python function again to filter on it.
+    return F.coalesce(spaced, F.lit(""))
 
 
-def _unmatched(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """The different logged songs, of any page, that have no exact match, with their ``log_rows``."""
+def _logged_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """The different logged songs, of any page, with their ``log_rows`` and their exact match."""
     logged = events.where(has_values(*SONG_KEY)).groupBy(*SONG_KEY)
-    return _not_in_catalogue(logged.agg(F.count("*").alias("log_rows")), songs)
+    return _with_exact_match(logged.agg(F.count("*").alias("log_rows")), songs)
+
+
+def _with_exact_match(per_song: DataFrame, songs: DataFrame) -> DataFrame:
+    """Add ``listed`` and the smallest ``song_id``, both null where the catalogue lacks a song."""
+    listed = by_song_key(songs).groupBy(*SONG_KEY).agg(F.min("song_id").alias("song_id"))
+    return per_song.join(listed.withColumn("listed", F.lit(True)), SONG_KEY, "left")
 
 
-def _not_in_catalogue(per_song: DataFrame, songs: DataFrame) -> DataFrame:
-    # Catalyst would push an anti join below the aggregation, onto the skewed events themselves.
-    listed = by_song_key(songs).select(*SONG_KEY).distinct().withColumn("listed", F.lit(True))
-    return per_song.join(listed, SONG_KEY, "left").where("listed IS NULL").drop("listed")
+def _unmatched(matched: DataFrame) -> DataFrame:
+    # Not an anti join, which Catalyst would push below the counts, onto the skewed events.
+    return matched.where("listed IS NULL").drop("listed", "song_id")
+
+
+def _by_normal_form(wanted: DataFrame, songs: DataFrame) -> DataFrame:
+    forms = {"song_form": normal_form("song"), "artist_form": normal_form("artist")}
+    candidates = (
+        by_song_key(songs)
+        .where(has_values("song_id", *SONG_KEY))
+        .withColumns(forms)
+        .groupBy(*forms)
+        .agg(F.min("song_id").alias("song_id"), F.count_distinct("song_id").alias("candidate_ids"))
+    )
+    matches = salted_join(wanted.withColumns(forms), candidates, list(forms), costly_left=True)
+    return matches.select(*SONG_KEY, "song_id", "candidate_ids", "log_rows")
+
+
+def _by_near_title(wanted: DataFrame, songs: DataFrame, max_edits: int) -> DataFrame:
+    titles = (
+        songs.where(has_values("song_id", "title", "artist_name"))
+        .groupBy(F.col("artist_name").alias("artist"), "title")
+        .agg(F.min("song_id").alias("song_id"))
+    )
+    near = edit_distance_join(wanted, titles, ["artist"], "song", "title", max_edits)
+    closest = best_per_group(near, SONG_KEY, ["edits", "title"])
+    return closest.select(*SONG_KEY, "song_id", "title", "edits", "log_rows")
 
 
 def run_missing_catalog_songs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,3 +143,8 @@ def run_match_normalized_songs(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_match_near_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover logged songs whose title misses the catalogue by a typo."""
     return match_near_titles(*read_staging(spark, data_dir))
+
+
+def run_song_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one best catalogue id for every logged song."""
+    return Warehouse.scratch(spark).save("song_lookup", song_lookup(*read_staging(spark, data_dir)))

@@ -42,8 +42,10 @@ _FEATURES = [
 
 
 def user_snapshots(events: DataFrame, cutoff: dt.date, training_weeks: int = 6) -> DataFrame:
-    """Each known user's ``features`` and outcomes, ``days_back`` from the cutoff: 0, or 14 and more."""
+    """Each user's ``features`` and outcomes at the cutoff, and 14 or more ``days_back``."""
     cutoff_ms = midnight_ms(cutoff)
+    # At one moment the greatest level counts, so a smaller one is dated just before it.
+    other_plan_ts = F.expr("CASE WHEN level > 'free' THEN ts WHEN level < 'free' THEN ts - 1 END")
     days = (
         events.where(has_user() & (F.col("ts") < cutoff_ms + HORIZON_DAYS * DAY_MS))
         .groupBy(listener(), (cutoff_ms // DAY_MS - period_no(DAY_MS)).alias("before_cutoff"))
@@ -53,13 +55,13 @@ def user_snapshots(events: DataFrame, cutoff: dt.date, training_weeks: int = 6)
             F.expr("count_if(page = 'Upgrade') AS offers"),
             F.expr("count_if(page = 'Submit Upgrade') AS purchases"),
             F.expr("max(IF(level = 'free', ts, NULL)) AS free_plan_ts"),
-            # At one moment the greatest level counts, so a smaller one is dated just before it.
-            F.expr("max(CASE WHEN level > 'free' THEN ts WHEN level < 'free' THEN ts - 1 END)").alias("other_plan_ts"),
+            F.max(other_plan_ts).alias("other_plan_ts"),
         )
     )
     snapshots = [0] + [HORIZON_DAYS + 7 * week for week in range(training_weeks)]
     ahead = f"ago <= 0 AND ago > -{HORIZON_DAYS}"
-    free_ts, other_ts = (f"max({plan}_plan_ts) FILTER (WHERE ago > 0)" for plan in ("free", "other"))
+    free_ts = "max(free_plan_ts) FILTER (WHERE ago > 0)"
+    other_ts = "max(other_plan_ts) FILTER (WHERE ago > 0)"
     features = ", ".join(f"log1p(coalesce({feature}, 0))" for feature in _FEATURES)
     return materialize(
         days.withColumn("days_back", F.explode(F.lit(snapshots)))
@@ -85,7 +87,7 @@ def predict_lapse(events: DataFrame, cutoff: dt.date) -> DataFrame:
 
 
 def predict_upgrade(events: DataFrame, cutoff: dt.date) -> DataFrame:
-    """Every free user's ``probability`` of buying the paid plan in the two weeks from ``cutoff``."""
+    """Every free user's ``probability`` of upgrading in the two weeks from ``cutoff``."""
     scores = _score(user_snapshots(events, cutoff).where("is_free"), "upgraded")
     return scores.select("user_id", "offers_seen", "upgraded", "probability")
 
@@ -102,7 +104,8 @@ def _score(snapshots: DataFrame, outcome: str) -> DataFrame:
         return current.withColumn("probability", F.lit((happened + 1) / (seen + 2)))
     model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training)
     # As a plain expression the model is scored in generated code, without building vectors.
-    terms = [f"{weight!r}D * features[{i}]" for i, weight in enumerate(model.coefficients.toArray().tolist())]
+    weights = model.coefficients.toArray().tolist()
+    terms = [f"{weight!r}D * features[{place}]" for place, weight in enumerate(weights)]
     log_odds = F.expr(" + ".join(terms)) + model.intercept
     return current.withColumn("probability", 1 / (1 + F.exp(-log_odds)))
 

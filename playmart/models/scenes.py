@@ -70,10 +70,11 @@ def artist_communities(events: DataFrame, seeds: int = 128, passes: int = 2) ->
     listens = artist_listens(events)
     placed = _follow(listens, find_scenes(listens, seeds, passes), "artist").rows
     own_weight = _weight_of(F.filter("ties", lambda tie: tie["scene"] == F.col("scene")))
+    placed = placed.withColumn("loyalty", own_weight / _weight_of(F.col("ties")))
     artists = (
         listens.groupBy("artist")
         .agg(F.count("*").alias("listeners"))
-        .join(placed.withColumn("loyalty", own_weight / _weight_of(F.col("ties"))), "artist", "left")
+        .join(placed, "artist", "left")
         .selectExpr("artist", "listeners", "nvl(scene, -1) AS label", "nvl(loyalty, 0D) AS loyalty")
     )
     scenes = (
@@ -82,7 +83,7 @@ def artist_communities(events: DataFrame, seeds: int = 128, passes: int = 2) ->
             F.expr("min_by(artist, (-listeners, artist)) AS scene_name"),
             F.count("*").alias("scene_artists"),
         )
-        .withColumn("scene", F.expr("row_number() OVER (ORDER BY scene_artists DESC, scene_name) - 1"))
+        .selectExpr("*", "row_number() OVER (ORDER BY scene_artists DESC, scene_name) - 1 AS scene")
     )
     # There is at most one scene more than there are seeds.
     return artists.join(F.broadcast(scenes), "label").select(
@@ -102,7 +103,7 @@ def _follow(listens: DataFrame, others: Membership, key: str) -> Membership:
         .groupBy(key, "scene")
         .agg(F.sum("weight").alias("weight"))
         .groupBy(key)
-        .agg(F.collect_list(F.struct("scene", "weight")).alias("ties"), F.sum("weight").alias("weight"))
+        .agg(F.expr("collect_list((scene, weight)) AS ties"), F.sum("weight").alias("weight"))
         .select(key, F.array_min(F.transform("ties", preference))["scene"].alias("scene"), "ties"),
         "scenes",
     )

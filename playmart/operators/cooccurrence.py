@@ -5,10 +5,10 @@ Input is a table of different ``(basket, item)`` rows, which is read several tim
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import union_all
+from playmart.operators.frames import shuffle_tasks, union_all
 from playmart.operators.skew import salted_join
 from playmart.session import materialize
 
@@ -29,13 +29,11 @@ def frequent_pairs(members: DataFrame, min_shared: int, block_size: int = 256) -
       dealt out to different tasks, which count before they shuffle.
     """
     sizes = members.groupBy("basket").count()
+    oversized = materialize(sizes.where(F.col("count") > block_size), "large-baskets")
     set_aside = min(max(min_shared - 1, 0), _MASK_BITS)
-    largest = [row.basket for row in sizes.orderBy(F.desc("count"), "basket").take(set_aside)]
-    bit = F.lit(0).cast("bigint")
-    if largest:
-        place = F.array_position(F.lit(largest), F.col("basket"))
-        bit = F.get(F.lit([0] + [1 << i for i in range(len(largest))]), place.cast("int"))
-    marked = members.withColumn("bit", bit)
+    by_size = oversized.orderBy(F.desc("count"), "basket")
+    largest = [row.basket for row in by_size.take(set_aside + 1)]
+    marked = members.withColumn("bit", _bit_of(largest[:set_aside]))
 
     items = materialize(
         marked.groupBy("item")
@@ -44,35 +42,50 @@ def frequent_pairs(members: DataFrame, min_shared: int, block_size: int = 256) -
         .withColumn("id", F.monotonically_increasing_id()),
         "items",
     )
-    coded = salted_join(marked.where("bit = 0"), items.select("item", "id", "mask"), "item")
+    sized = salted_join(marked.where("bit = 0"), oversized, "basket", "left")
+    blocks = (
+        salted_join(sized, items.select("item", "id", "mask"), "item")
+        .withColumn("blocks", F.expr(f"coalesce(ceil(count / {block_size}), 1)"))
+        .groupBy("basket", "blocks", F.expr("pmod(xxhash64(id), blocks) AS block"))
+        .agg(F.collect_list(F.struct("id", "mask")).alias("items"))
+    )
+    meetings = _within_blocks(blocks)
+    if len(largest) > set_aside:
+        pieces = materialize(blocks.where("blocks > 1"), "blocks")
+        meetings = meetings.unionByName(_across_blocks(pieces))
     counted = materialize(
-        _pairs_by_block(coded, sizes, block_size)
-        .groupBy("id", "mask", "other_id", "other_mask")
+        meetings.selectExpr("least(one, two) AS low", "greatest(one, two) AS high")
+        .selectExpr("low.id", "high.id AS other_id", "bit_count(low.mask & high.mask) AS top_up")
+        .groupBy("id", "other_id", "top_up")
         .count()
-        .selectExpr("id", "other_id", "count + bit_count(mask & other_mask) AS shared")
+        .selectExpr("id", "other_id", "count + top_up AS shared")
         .where(F.col("shared") >= min_shared),
         "pairs",
     )
     firsts = items.selectExpr("id", "item", "baskets AS item_baskets")
     seconds = items.selectExpr("id AS other_id", "item AS other", "baskets AS other_baskets")
-    return salted_join(salted_join(counted, firsts, "id"), seconds, "other_id").drop("id", "other_id")
+    named = salted_join(salted_join(counted, firsts, "id"), seconds, "other_id", costly_left=True)
+    return named.drop("id", "other_id")
 
 
-def _pairs_by_block(coded: DataFrame, sizes: DataFrame, block_size: int) -> DataFrame:
-    """A row per basket and two of its items, the smaller id first."""
-    oversized = sizes.where(F.col("count") > block_size)
-    blocks = (
-        salted_join(coded, oversized, "basket", "left")
-        .withColumn("blocks", F.expr(f"coalesce(ceil(count / {block_size}), 1)"))
-        .groupBy("basket", "blocks", F.expr("pmod(xxhash64(id), blocks) AS block"))
-        .agg(F.collect_list(F.struct("id", "mask")).alias("items"))
-    )
-    within = blocks.selectExpr("items", "posexplode(items) AS (place, one)").selectExpr(
+def _bit_of(baskets: list) -> Column:
+    """A different bit for each of ``baskets``, and 0 for every other basket."""
+    if not baskets:
+        return F.lit(0)
+    place = F.array_position(F.lit(baskets), F.col("basket")).cast("int")
+    return F.get(F.lit([0] + [1 << shift for shift in range(len(baskets))]), place)
+
+
+def _within_blocks(blocks: DataFrame) -> DataFrame:
+    """Each item of a block as ``one``, with each earlier item of that block as ``two``."""
+    return blocks.selectExpr("items", "posexplode(items) AS (place, one)").selectExpr(
         "one", "explode(slice(items, 1, place)) AS two"
     )
 
-    tile = ["basket", "low", "high"]
-    tasks = int(coded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+def _across_blocks(blocks: DataFrame) -> DataFrame:
+    """Each item of a block as ``one``, with each item of its basket's later blocks as ``two``."""
+    tile, tasks = ["basket", "low", "high"], shuffle_tasks(blocks)
     lows = blocks.where("block < blocks - 1").selectExpr(
         "basket", "block AS low", "explode(sequence(block + 1, blocks - 1)) AS high", "items"
     )
@@ -80,17 +93,12 @@ def _pairs_by_block(coded: DataFrame, sizes: DataFrame, block_size: int) -> Data
         "basket", "explode(sequence(0, block - 1)) AS low", "block AS high", "items AS others"
     )
     # A fixed task count, because adaptive execution would merge tiles by their small input size.
-    across = (
+    return (
         lows.repartition(tasks, *tile)
         .join(highs.repartition(tasks, *tile).hint("shuffle_hash"), tile)
         .selectExpr("explode(items) AS one", "others")
         .selectExpr("one", "explode(others) AS two")
     )
-    return (
-        within.unionByName(across)
-        .selectExpr("least(one, two) AS low", "greatest(one, two) AS high")
-        .selectExpr("low.id", "low.mask", "high.id AS other_id", "high.mask AS other_mask")
-    )
 
 
 def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
@@ -114,10 +122,12 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
     )
     for _ in range(3, max_size + 1):
         extensions = levels[-1].groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
-        holders = (
-            salted_join(_grow(holders, leave=2), extensions.where("size(extensions) > 1"), "prefix")
-            .selectExpr("prefix", "sort_array(array_intersect(extensions, later)) AS later")
-        )
+        holders = salted_join(
+            _grow(holders, leave=2),
+            extensions.where("size(extensions) > 1"),
+            "prefix",
+            costly_left=True,
+        ).selectExpr("prefix", "sort_array(array_intersect(extensions, later)) AS later")
         candidates = _grow(holders, leave=1).selectExpr("prefix", "explode(later) AS item")
         counts = candidates.groupBy("prefix", "item").count()
         levels.append(materialize(counts.where(F.col("count") >= min_baskets), "sets"))

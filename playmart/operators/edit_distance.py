@@ -30,10 +30,10 @@ def edit_distance_join(
     k = int(max_edits)
     start = f"(_length * _no div {k + 1})"
     size = f"(_length * (_no + 1) div {k + 1} - {start})"
-    segments = (
-        right.selectExpr("*", f"length({right_text}) AS _length", f"explode(sequence(0, {k})) AS _no")
-        .selectExpr("*", f"substr({right_text}, {start} + 1, {size}) AS _segment")
+    numbered = right.selectExpr(
+        "*", f"length({right_text}) AS _length", f"explode(sequence(0, {k})) AS _no"
     )
+    segments = numbered.selectExpr("*", f"substr({right_text}, {start} + 1, {size}) AS _segment")
     # Some spared segment has at most `no` edits before it and `k - no` after it. Those limit how
     # far it can have shifted, given by how much the left text is longer than the right one.
     placements = ", ".join(

@@ -1,4 +1,4 @@
-"""Small conveniences for putting DataFrames together and sizing them up."""
+"""Small conveniences for putting DataFrames together, sizing them up and dealing them out."""
 
 from __future__ import annotations
 
@@ -7,6 +7,11 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+# Stored bytes that are worth a task of costly per-row work, and bytes that a scan gives a task.
+_SMALLEST_SHARE = 256 * 2**10
+_SCAN_SHARE = 16 * 2**20
+_COPIES_PER_BLOCK = 10_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
@@ -25,3 +30,38 @@ def select_once(rows: DataFrame, *columns: str) -> DataFrame:
 def estimated_bytes(rows: DataFrame) -> int:
     """The planner's size estimate, which for a scan is the size of its files."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planner will broadcast ``rows`` under the session's size threshold."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal out, ahead of costly per-row work, an input too small for its scan to use all cores.
+
+    Large inputs and streams are left as they are.
+    """
+    if rows.isStreaming:
+        return rows
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(size // _SMALLEST_SHARE, cores)
+    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * _SCAN_SHARE else rows
+
+
+def repeat_rows(rows: DataFrame, copies: str, number: str) -> DataFrame:
+    """Each row as often as its column ``copies`` says, counted from 1 in column ``number``.
+
+    The copies of one row are made in blocks, by as many tasks as it takes.
+    """
+    blocks = rows.selectExpr("*", f"explode(sequence(1, {copies}, {_COPIES_PER_BLOCK})) AS _first")
+    last = f"least(_first + {_COPIES_PER_BLOCK - 1}, {copies})"
+    # A fixed task count, because adaptive execution would merge blocks by their small input size.
+    return blocks.repartition(shuffle_tasks(rows), *blocks.columns).selectExpr(
+        f"* EXCEPT ({copies}, _first)", f"explode(sequence(_first, {last})) AS {number}"
+    )

@@ -1,22 +1,26 @@
 """Connected components, PageRank and node embeddings as joins and aggregations.
 
-Every few steps the state is written to shared scratch space, which keeps plans short and lets a job
-go on after losing executors. No step collects a node's neighbours, so hubs are safe.
+Every few steps the state is written to shared scratch space, which keeps plans short and lets a
+job go on after losing executors. No step collects a node's neighbours, so hubs are safe.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.skew import SALT, Salting, fits_broadcast, salted_join
+from playmart.operators.frames import estimated_bytes, shuffle_tasks
+from playmart.operators.skew import SALT, HotKeys, salted_join
 from playmart.session import materialize
 
 _ITERATIONS_PER_WRITE = 5
+_FEWEST_EDGE_BYTES_PER_TASK = 2**20
 # Node ids are never negative, which leaves this one free.
 _COMMON = -1
+_OWN_SHARE = 0.1
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -29,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("a <> b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     links = materialize(links.distinct(), "components")
     while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links), "components")), "components")
+        links = materialize(_large_star(links), "components")
+        links = materialize(_small_star(links), "components")
     return links
 
 
@@ -50,12 +55,15 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Point each node, and all the roots that it has, to the smallest of those."""
     smallest = links.groupBy("node").agg(F.min("root").alias("smallest"))
-    joined = salted_join(links, smallest, "node")
-    return joined.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root").distinct()
+    return (
+        salted_join(links, smallest, "node")
+        .selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
+        .distinct()
+    )
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """``nodes``, identified by ``id``, with their ``score`` over ``(source, target, weight)`` edges.
+    """``nodes``, known by ``id``, with their ``score`` over ``(source, target, weight)`` edges.
 
     Scores start equal and always add up to 1. A node without outgoing edges passes its score to
     all nodes evenly.
@@ -72,15 +80,15 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     to_common = flows.groupBy("source", common.alias("target")).agg(
         (-even_share * F.sum("share")).alias("share")
     )
-    send = _sender(flows.unionByName(to_common))
 
-    start = nodes.sparkSession.range(_COMMON, 0, numPartitions=1).withColumn("value", F.lit(even_share))
+    start = nodes.sparkSession.sql(f"SELECT {_COMMON}L AS id, {even_share!r}D AS value")
     state = start
-    for done in range(1, iterations + 1):
-        sent = send(state).selectExpr("target AS id", "share * value AS value")
-        state = sent.unionByName(start).groupBy("id").agg(F.sum("value").alias("value"))
-        if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
-            state = materialize(state, "page-rank")
+    with _sender(flows.unionByName(to_common)) as send:
+        for done in range(1, iterations + 1):
+            sent = send(state).selectExpr("target AS id", "share * value AS value")
+            state = sent.unionByName(start).groupBy("id").agg(F.sum("value").alias("value"))
+            if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
+                state = materialize(state, "page-rank")
     score = F.coalesce("value", F.lit(0.0)) + state.where(F.col("id") == _COMMON).first().value
     return nodes.join(state, "id", "left").select(*nodes.columns, score.alias("score"))
 
@@ -96,27 +104,27 @@ def node_embeddings(
     """
     both_ways = "stack(2, source, target, target, source) AS (source, target)"
     # A node's own vector damps oscillation, and keeps nodes without neighbours in the result.
-    own = nodes.selectExpr("id AS source", "id AS target", "0.25D AS share")
-    send = _sender(_shares(edges.selectExpr(both_ways, "weight"), "target", 0.75).unionByName(own))
+    own = nodes.selectExpr("id AS source", "id AS target", f"{_OWN_SHARE}D AS share")
+    shares = _shares(edges.selectExpr(both_ways, "weight"), "target", 1 - _OWN_SHARE)
 
     axes = F.sequence(F.lit(1), F.lit(dimensions))
     noise = F.transform(axes, lambda axis: F.xxhash64(seed, axis) / 2.0**63)
-    weighted_sum = ", ".join(f"sum(share * vector[{i}])" for i in range(dimensions))
-    mean = [f"coalesce(avg(vector[{i}]), 0D)" for i in range(dimensions)]
+    weighted_sum = ", ".join(f"sum(share * vector[{axis}])" for axis in range(dimensions))
 
     state = _unit_length(nodes.select("id", noise.alias("vector")))
-    for done in range(1, iterations + 1):
-        by_target = send(state).groupBy(F.col("target").alias("id"))
-        state = _unit_length(by_target.agg(F.expr(f"array({weighted_sum}) AS vector")))
-        if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
-            state = materialize(state, "embeddings")
-            centre = F.lit(list(state.selectExpr(*mean).first()))
-            state = _unit_length(state.withColumn("vector", F.zip_with("vector", centre, _minus)))
+    with _sender(shares.unionByName(own)) as send:
+        for done in range(1, iterations + 1):
+            by_target = send(state).groupBy(F.col("target").alias("id"))
+            state = _unit_length(by_target.agg(F.expr(f"array({weighted_sum}) AS vector")))
+            if done % _ITERATIONS_PER_WRITE == 0 or done == iterations:
+                state = _centred(materialize(state, "embeddings"), dimensions)
     return nodes.join(state, "id")
 
 
-def _minus(value: Column, shift: Column) -> Column:
-    return value - shift
+def _centred(rows: DataFrame, dimensions: int) -> DataFrame:
+    means = rows.selectExpr(*(f"coalesce(avg(vector[{axis}]), 0D)" for axis in range(dimensions)))
+    moved = F.zip_with("vector", F.lit(list(means.first())), lambda value, mean: value - mean)
+    return _unit_length(rows.withColumn("vector", moved))
 
 
 def _unit_length(rows: DataFrame) -> DataFrame:
@@ -133,11 +141,18 @@ def _shares(edges: DataFrame, end: str, whole: float) -> DataFrame:
     return salted_join(edges, totals, end).select("source", "target", share.alias("share"))
 
 
-def _sender(edges: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """A function that joins per-``id`` values to their outgoing edges, which are salted once."""
+@contextmanager
+def _sender(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that joins per-``id`` values to their outgoing edges.
+
+    The edges are salted and partitioned once and then cached, so only values move in an iteration.
+    A lost part of the cache is rebuilt from the written edges.
+    """
     edges = materialize(edges.withColumnRenamed("source", "id"), "edges")
-    if fits_broadcast(edges):
-        return lambda values: values.join(edges, "id")
-    salting = Salting.probe(edges, ["id"])
-    scattered = salting.scatter(edges)
-    return lambda values: scattered.join(salting.replicate(values), ["id", SALT])
+    tasks = min(shuffle_tasks(edges), 1 + estimated_bytes(edges) // _FEWEST_EDGE_BYTES_PER_TASK)
+    hubs = HotKeys.probe(edges, ["id"])
+    placed = hubs.scatter(edges).repartition(tasks, "id", SALT).persist()
+    try:
+        yield lambda values: placed.join(hubs.replicate(values).hint("shuffle_hash"), ["id", SALT])
+    finally:
+        placed.unpersist()

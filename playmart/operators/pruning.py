@@ -2,30 +2,61 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.functions.time import DAY_MS, period_no
+from playmart.operators.frames import fits_broadcast
 
 _MOST_SPANS = 16
 
 
-def near_days_of(
-    rows: DataFrame, ts: str = "ts", start: str = "ts", end: str = "ts", margin_ms: int = 0
-) -> Column:
-    """A filter for stored rows that may lie within ``margin_ms`` of a UTC day of ``rows``.
+@dataclass(frozen=True)
+class Days:
+    """The UTC days on which some rows fall, covered by a few ranges of day numbers."""
+
+    spans: list[tuple[int, int]]
+    has_timeless_rows: bool
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Days:
+        """The days of column ``ts``. The calendar bounds how many are collected."""
+        days = {day for (day,) in rows.select(period_no(DAY_MS)).distinct().collect()}
+        return cls(_spans(sorted(days - {None})), None in days)
+
+    def near(
+        self, start: str, end: str | None = None, before_ms: int = 0, after_ms: int = 0
+    ) -> Column:
+        """A filter for stored rows that may lie on these days, or a margin before or after one.
+
+        A stored row lies at column ``start``, or runs from there to column ``end``. One without a
+        time passes if some of the rows had none. The filter is a few plain ranges, which Parquet
+        statistics can decide. It may pass more than the days themselves, never less.
+        """
+        tests = [f"{start} IS NULL"] if self.has_timeless_rows else []
+        for first, last in self.spans:
+            low, high = first * DAY_MS - before_ms, (last + 1) * DAY_MS + after_ms
+            tests.append(f"({end or start} >= {low} AND {start} < {high})")
+        return F.expr(" OR ".join(tests) or "false")
 
-    A stored row runs from column ``start`` to column ``end``; one without a time passes if
-    ``rows`` has such a row too. The filter is a few plain ranges, which Parquet statistics can
-    decide. It may pass more than the days themselves, never less. Only the different days are
-    collected, so the calendar bounds their number.
+
+def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """The ``stored`` rows that may share all columns of ``keys`` with one of its rows.
+
+    Few keys are broadcast and spare the other rows a shuffle. With many, every row passes.
     """
-    days = [day for (day,) in rows.select(period_no(DAY_MS, ts)).distinct().collect()]
-    tests = [f"{start} IS NULL"] if None in days else []
-    for first, last in _spans(sorted(day for day in days if day is not None)):
-        low, high = first * DAY_MS - margin_ms, (last + 1) * DAY_MS + margin_ms
-        tests.append(f"({end} >= {low} AND {start} < {high})")
-    return F.expr(" OR ".join(tests) or "false")
+    digest = F.xxhash64(*keys.columns)
+    digests = keys.select(digest.alias("_digest"))
+    if not fits_broadcast(digests):
+        return stored
+    return stored.join(digests.distinct(), digest == F.col("_digest"), "semi")
+
+
+def possible_copies(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The ``stored`` rows that can equal one of ``rows``, judging by their times, ``ts``."""
+    return narrowed_to(stored.where(Days.of(rows).near("ts")), rows.select("ts"))
 
 
 def _spans(days: list[int]) -> list[tuple[int, int]]:

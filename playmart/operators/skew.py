@@ -1,4 +1,4 @@
-"""An equi-join that spreads the rows of hot keys over many tasks."""
+"""Finding the keys that hold too many rows for one task, and joining in spite of them."""
 
 from __future__ import annotations
 
@@ -9,6 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.frames import fits_broadcast, shuffle_tasks
+from playmart.session import materialize
+
 SALT = "_salt"
 # Any key beyond this many holds under 0.4% of the rows and is left to adaptive execution.
 _MOST_HOT_KEYS = 256
@@ -17,35 +20,24 @@ _PROBE_FRACTION = 0.02
 _FEWEST_PROBED_ROWS = 20
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The planner's size estimate, which for a scan is the size of its files."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner will broadcast ``rows`` under the session's size threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
 @dataclass(frozen=True)
-class Salting:
-    """Into how many ways each hot key, known by its hash, is split.
+class HotKeys:
+    """The hot keys, known by their hashes, and into how many ways each has to be split.
 
-    It only steers rows to tasks: a join gives the same result whichever keys are listed.
+    They only steer rows to tasks: results are the same whichever keys are listed.
     """
 
     keys: Sequence[str]
     ways_by_hash: dict[int, int]
 
     @classmethod
-    def probe(cls, rows: DataFrame, keys: Sequence[str]) -> Salting:
+    def probe(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
         """Find the keys that hold more than half of one task's fair share of ``rows``."""
-        hashes = rows.select(F.xxhash64(*keys).alias("key")).sample(_PROBE_FRACTION, seed=0)
+        hashes = rows.sample(_PROBE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
         # The rollup's grand total sorts first, ahead of the most frequent keys.
         counts = hashes.rollup("key").count().orderBy(F.desc("count"), F.asc_nulls_first("key"))
         top = counts.take(_MOST_HOT_KEYS + 1)
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = shuffle_tasks(rows)
         ways = {
             key: math.ceil(2 * tasks * count / top[0]["count"])
             for key, count in top[1:]
@@ -53,6 +45,12 @@ class Salting:
         }
         return cls(keys, {key: n for key, n in ways.items() if n > 1})
 
+    def __bool__(self) -> bool:
+        return bool(self.ways_by_hash)
+
+    def is_hot(self) -> Column:
+        return F.xxhash64(*self.keys).isin(list(self.ways_by_hash))
+
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt of its key.
 
@@ -66,7 +64,7 @@ class Salting:
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways() - 1)))
 
     def _ways(self) -> Column:
-        if not self.ways_by_hash:
+        if not self:
             return F.lit(1)
         entries = ", ".join(f"{key}L, {ways}" for key, ways in self.ways_by_hash.items())
         ways = F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*self.keys))
@@ -74,20 +72,28 @@ class Salting:
 
 
 def salted_join(
-    left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
+    left: DataFrame,
+    right: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    costly_left: bool = False,
 ) -> DataFrame:
     """``left.join(right, on, how)`` for a ``left`` in which one key may hold most of the rows.
 
-    If ``right`` is small enough to broadcast, ``left`` is not shuffled and skew does no harm.
-    Otherwise a probe of ``left``'s keys runs at once. Rows of hot keys are then scattered over
-    several tasks, and only their partners in ``right`` are repeated for each.
+    If either side is small enough to broadcast, skew does no harm. Otherwise a probe of ``left``'s
+    keys runs at once. Rows of hot keys are then scattered over several tasks, and only their
+    partners in ``right`` are repeated for each.
+
+    With ``costly_left``, a ``left`` that has to be probed is written first, not computed twice.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a salted join is inner, left, semi or anti, not {how!r}")
     keys = [on] if isinstance(on, str) else list(on)
-    if fits_broadcast(right):
+    if fits_broadcast(right) or fits_broadcast(left):
         return left.join(right, keys, how)
-    salting = Salting.probe(left, keys)
-    if not salting.ways_by_hash:
+    if costly_left:
+        left = materialize(left, "join-side")
+    hot = HotKeys.probe(left, keys)
+    if not hot:
         return left.join(right, keys, how)
-    return salting.scatter(left).join(salting.replicate(right), [*keys, SALT], how).drop(SALT)
+    return hot.scatter(left).join(hot.replicate(right), [*keys, SALT], how).drop(SALT)

@@ -9,7 +9,7 @@ from playmart.functions.aggregates import total_if
 from playmart.functions.time import utc_date
 from playmart.operators.frames import union_all
 from playmart.plans.parsing import FILE_DATE, read_new_events
-from playmart.plans.star import star_rows
+from playmart.plans.star import TableReader, star_of
 from playmart.schema import ID_COLUMNS, TableSpec
 from playmart.sources.tables import read_staging
 from playmart.sources.warehouse import Table, Warehouse
@@ -21,7 +21,7 @@ def store_by_file_date(warehouse: Warehouse, events: DataFrame) -> Table:
     Rebalancing gives each day few files, and splits a day that is too large for one task.
     """
     table = warehouse.ensure(TableSpec.like("events_by_file_date", events, partition_by=FILE_DATE))
-    table.overwrite(events.hint("rebalance", *FILE_DATE))
+    table.replace_partitions(events.hint("rebalance", *FILE_DATE))
     return table
 
 
@@ -41,17 +41,16 @@ def distribute(warehouse: Warehouse, name: str, rows: DataFrame, key: str, slice
     Each task writes its own share of every slice. That makes more files than gathering a slice
     first, but a key that holds a third of the rows does not end up in one task.
     """
-    spec = TableSpec.like(f"{name}_by_{key}", rows, distribute_by=key, slices=slices)
-    table = warehouse.create(spec)
-    table.overwrite(rows)
-    return table
+    spec = TableSpec.like(f"{name}_by_{key}", rows).distributed(key, slices)
+    return warehouse.create(spec, rows)
 
 
 def slice_balance(table: Table) -> DataFrame:
     """One row on how evenly a distributed table lies in its slices, measured from its files."""
     key = table.spec.distribute_by
     # Reading by path frees the scan from the limit of one task per slice.
-    files = table.spark.read.schema(table.spec.schema).parquet(table.location.path)
+    reader = table.spark.read.schema(table.spec.schema)
+    files = reader.parquet(table.location.path, recursiveFileLookup=True)
     slice_no = F.expr("int(substring_index(substring_index(_metadata.file_name, '_', -1), '.', 1))")
     cells = files.groupBy(F.col(key).alias("key"), slice_no.alias("slice")).count()
     groups = cells.groupingSets([["key"], ["slice"]], "key", "slice").agg(
@@ -69,12 +68,10 @@ def slice_balance(table: Table) -> DataFrame:
     )
 
 
-def distribute_star_tables(
-    warehouse: Warehouse, events: DataFrame, songs: DataFrame, slices: int = 16
-) -> DataFrame:
+def distribute_star_tables(warehouse: Warehouse, read: TableReader, slices: int = 16) -> DataFrame:
     """Store each star table that has an id distributed by it, and report the balance of each."""
     tables = {
-        name: distribute(warehouse, name, star_rows(name, events, songs), key, slices)
+        name: distribute(warehouse, name, read(name), key, slices)
         for name, key in ID_COLUMNS.items()
     }
     return union_all(
@@ -91,4 +88,4 @@ def run_partition_events_by_file_date(spark: SparkSession, data_dir: str) -> Dat
 
 def run_distribute_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store fact and dimensions distributed by their ids, and report how evenly they spread."""
-    return distribute_star_tables(Warehouse.scratch(spark), *read_staging(spark, data_dir))
+    return distribute_star_tables(Warehouse.scratch(spark), star_of(*read_staging(spark, data_dir)))

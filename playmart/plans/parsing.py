@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions import json_text
 from playmart.functions.casts import exact_cast
-from playmart.operators.frames import select_once
+from playmart.operators.frames import select_once, spread
 from playmart.operators.json_values import NUMBER, TEXT, WRONG_TYPE, with_json_values
 from playmart.schema import LOG_DATA, SONG_DATA, TableSpec, value_type
 from playmart.sources.mapping import KeyMapping, mapping_by_name
@@ -40,13 +40,17 @@ class RejectedInput(ValueError):
 def dated_events(lines: DataFrame) -> DataFrame:
     """The delivered event lines with their file's date pieces, as unchecked text."""
     pieces = "split(replace(substring_index(file_path, '/', -1), '-events.json', ''), '-')"
-    return lines.where(is_delivered()).selectExpr(
+    return spread(lines.where(is_delivered()), "line_no", "line_text").selectExpr(
         "*",
         *(f"get({pieces}, {place}) AS {name}" for place, name in enumerate(FILE_DATE)),
         f"IF(size({pieces}) = 3, NULL, 'file_name') AS reason",
     )
 
 
+def delivered_songs(files: DataFrame) -> DataFrame:
+    return spread(files.where(is_delivered()), "file_path")
+
+
 def extract_columns(
     rows: DataFrame,
     text: str,
@@ -100,8 +104,8 @@ def parse_events(lines: DataFrame, mapping: KeyMapping, keep: Sequence[str] = ()
 
 def parse_songs(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Typed songs and verdicts straight from raw files, as compacting and loading would give."""
-    delivered = files.where(is_delivered())
-    return extract_columns(delivered, "body", SONG_DATA, mapping_by_name(SONG_DATA), keep)
+    mapping = mapping_by_name(SONG_DATA)
+    return extract_columns(delivered_songs(files), "body", SONG_DATA, mapping, keep)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

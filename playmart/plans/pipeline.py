@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import itertools
 import logging
 from dataclasses import dataclass
 
@@ -13,7 +15,7 @@ from playmart.plans.compaction import EVENTS, SONGS, Compactor, RawInput
 from playmart.plans.staging import load_json_lines
 from playmart.plans.star import fill_star_schema
 from playmart.quality.tables import describe_columns
-from playmart.schema import LOG_DATA, SONG_DATA, STAGING_TABLES, WAREHOUSE_TABLES
+from playmart.schema import ID_COLUMNS, LOG_DATA, SONG_DATA, STAGING_TABLES, WAREHOUSE_TABLES
 from playmart.session import scratch_path
 from playmart.sources.mapping import KeyMapping
 from playmart.sources.tables import (
@@ -22,7 +24,7 @@ from playmart.sources.tables import (
     read_song_files,
     read_table,
 )
-from playmart.sources.warehouse import Warehouse, new_batch_name
+from playmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -32,13 +34,20 @@ class Delivery:
     """One drop of raw events and songs.
 
     ``compacted`` is the folder for its compacted form. What is finished there is used as it is,
-    so each delivery needs a folder of its own.
+    so each delivery needs a folder of its own. With ``round_decimals``, numbers that have more
+    decimals than their column are rounded instead of cut.
     """
 
     events: RawInput
     songs: RawInput
     event_mapping: KeyMapping
     compacted: str
+    round_decimals: bool = False
+
+    def load_id(self, number: int = 1) -> str:
+        """The name of this delivery's first or a later load, the same after every restart."""
+        digest = hashlib.sha1(self.compacted.rstrip("/").encode()).hexdigest()
+        return f"delivery-{digest[:16]}-{number}"
 
     @classmethod
     def archived(cls, spark: SparkSession, data_dir: str) -> Delivery:
@@ -51,12 +60,16 @@ class Delivery:
         )
 
 
-def recreate_tables(warehouse: Warehouse) -> None:
-    """Drop the staging and star tables where they exist, and create them empty."""
+def recreate_tables(warehouse: Warehouse, slices: int | None = None) -> None:
+    """Drop the staging and star tables where they exist, and create them empty.
+
+    With ``slices``, each star table that has an id is distributed by it in all later loads.
+    """
     for spec in WAREHOUSE_TABLES:
         log.info("recreating %s", spec.name)
+        key = ID_COLUMNS.get(spec.name)
         warehouse.drop(spec.name)
-        warehouse.create(spec)
+        warehouse.create(spec.distributed(key, slices) if key and slices else spec)
 
 
 def stage_delivery(
@@ -71,8 +84,8 @@ def stage_delivery(
     written = []
     for spec, dataset, mapping in loads:
         log.info("loading %s as %s", spec.name, load_id)
-        table = warehouse.ensure(spec)
-        if load_json_lines(table, compactor.path(dataset), mapping, strict, load_id):
+        table, path = warehouse.ensure(spec), compactor.path(dataset)
+        if load_json_lines(table, path, mapping, strict, load_id, delivery.round_decimals):
             written.append(spec.name)
     return written
 
@@ -89,11 +102,12 @@ def load_delivery(
     On a filled warehouse the star therefore gets the history once more: use ``full_refresh`` to
     start clean, or ``playmart.maintenance`` to merge only what is new.
 
-    Each of the seven tables commits on its own, under the name ``load_id``. Calling again with the
-    same ``load_id`` resumes a load that stopped, wherever it did, and doubles nothing. Returns the
-    names of the tables that this call wrote.
+    Each of the seven tables commits on its own, under the name ``load_id``, and is skipped if it
+    already has. So calling again resumes a load that stopped, wherever it did, and doubles nothing.
+    Without a ``load_id``, this delivery's unfinished load is resumed, or else a new one is begun.
+    Returns the names of the tables that this call wrote.
     """
-    load_id = load_id or new_batch_name()
+    load_id = load_id or _open_load(warehouse, delivery)
     staged = stage_delivery(warehouse, delivery, load_id, strict)
     return staged + fill_star_schema(warehouse, load_id, concurrently)
 
@@ -105,12 +119,16 @@ def finished_steps(warehouse: Warehouse, load_id: str) -> list[str]:
 
 
 def full_refresh(
-    warehouse: Warehouse, delivery: Delivery, load_id: str | None = None, strict: bool = False
+    warehouse: Warehouse,
+    delivery: Delivery,
+    load_id: str | None = None,
+    strict: bool = False,
+    slices: int | None = None,
 ) -> None:
     """Rebuild the seven tables from one delivery alone, whatever they held before."""
     # Compacting first lets unreadable input fail the job while the old tables still stand.
     _compact(warehouse.spark, delivery, strict)
-    recreate_tables(warehouse)
+    recreate_tables(warehouse, slices)
     load_delivery(warehouse, delivery, load_id, strict)
 
 
@@ -119,7 +137,8 @@ def load_summary(warehouse: Warehouse, load_id: str) -> DataFrame:
 
     def count_rows(name: str) -> DataFrame:
         from_load = F.col("_metadata.file_path").rlike(f"/{load_id}/[^/]+$")
-        return warehouse.table(name).read().agg(
+        stored = warehouse.table(name).read()
+        return stored.agg(
             F.lit(name).alias("table_name"),
             F.count_if(~from_load).alias("rows_before"),
             F.count_if(from_load).alias("rows_added"),
@@ -140,9 +159,15 @@ def run_warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery into a warehouse built from the staged history, and count what it adds."""
     warehouse = _copy_of_staging(spark, data_dir)
     fill_star_schema(warehouse)
-    load_id = new_batch_name()
-    load_delivery(warehouse, Delivery.archived(spark, data_dir), load_id)
-    return load_summary(warehouse, load_id)
+    delivery = Delivery.archived(spark, data_dir)
+    load_delivery(warehouse, delivery)
+    return load_summary(warehouse, delivery.load_id())
+
+
+def _open_load(warehouse: Warehouse, delivery: Delivery) -> str:
+    names = map(delivery.load_id, itertools.count(1))
+    steps = len(WAREHOUSE_TABLES)
+    return next(name for name in names if len(finished_steps(warehouse, name)) < steps)
 
 
 def _compact(spark: SparkSession, delivery: Delivery, strict: bool) -> Compactor:

@@ -30,12 +30,14 @@ def load_json_lines(
     mapping: KeyMapping | None = None,
     strict: bool = False,
     batch: str | None = None,
+    round_decimals: bool = False,
 ) -> bool:
     """Append the JSON lines under ``path`` to a typed table, in one pass and one commit.
 
     Keys go to columns by ``mapping``, or by name without one. Bad lines go to the table's
-    quarantine; with ``strict`` they fail the load instead and leave the table unchanged. Returns
-    False, having done nothing, if the table already holds a batch of that name.
+    quarantine; with ``strict`` they fail the load instead and leave the table unchanged. Surplus
+    decimals are cut off unless ``round_decimals`` is set. Returns False, having done nothing, if
+    the table already holds a batch of that name.
     """
     batch = batch or new_batch_name()
     if table.has_batch(batch):
@@ -44,9 +46,8 @@ def load_json_lines(
     lines = table.spark.read.text(path, lineSep="\n").toDF("text")
     mapping = mapping_by_name(spec) if mapping is None else mapping
     is_bad = F.col("reason").isNotNull()
-    rows = extract_columns(lines, "text", spec, mapping, keep=["text"]).withColumns(
-        {"text": F.when(is_bad, F.col("text")), "rejected": is_bad}
-    )
+    parsed = extract_columns(lines, "text", spec, mapping, ["text"], round_decimals)
+    rows = parsed.withColumns({"text": F.when(is_bad, F.col("text")), "rejected": is_bad})
     with table.new_batch(batch) as draft:
         if write_with_rejects(rows, draft, "parquet"):
             if strict:
@@ -71,11 +72,12 @@ def load_clean_files(table: Table, lines: DataFrame, mapping: KeyMapping) -> Non
     loaded_before = file_records(table).where("status = 'loaded'").select("file_path")
     pending = salted_join(lines, loaded_before, "file_path", "anti")
     parsed = materialize(parse_events(pending, mapping, keep=["file_path"]), "parsed")
-    records = (
+    records = materialize(
         parsed.groupBy("file_path")
         .agg(F.count("*").alias("line_count"), F.count("reason").alias("bad_lines"))
         .withColumn("status", F.expr("IF(bad_lines = 0, 'loaded', 'refused')"))
-        .withColumn("run_no", F.lit(len(table.batches()) + 1))
+        .withColumn("run_no", F.lit(len(table.batches()) + 1)),
+        "file-records",
     )
     clean_files = records.where("status = 'loaded'").select("file_path")
     rows = salted_join(parsed.drop("reason", "column_name"), clean_files, "file_path", "semi")

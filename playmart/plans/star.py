@@ -7,6 +7,7 @@ either side of the fact's join multiply. ``playmart.maintenance`` builds the key
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -35,6 +36,9 @@ from playmart.sources.warehouse import Warehouse, new_batch_name
 
 log = logging.getLogger(__name__)
 
+# Gives a star table's rows by its name, as ``Warehouse.read`` does.
+TableReader = Callable[[str], DataFrame]
+
 
 def timed_songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
     """The rows of ``fact_songplays``, each with its event's exact ``ts``."""
@@ -99,8 +103,8 @@ def dim_time(events: DataFrame) -> DataFrame:
     )
 
 
-def star_rows(name: str, events: DataFrame, songs: DataFrame) -> DataFrame:
-    """The rows that staging gives for the star table of that name."""
+def star_of(events: DataFrame, songs: DataFrame) -> TableReader:
+    """The star tables that these staging tables give, each built when it is asked for."""
     builders = {
         FACT_SONGPLAYS.name: lambda: fact_songplays(events, songs),
         DIM_USERS.name: lambda: dim_users(events),
@@ -108,7 +112,7 @@ def star_rows(name: str, events: DataFrame, songs: DataFrame) -> DataFrame:
         DIM_ARTISTS.name: lambda: dim_artists(songs),
         DIM_TIME.name: lambda: dim_time(events),
     }
-    return builders[name]()
+    return lambda name: builders[name]()
 
 
 def fill_star_schema(
@@ -120,14 +124,14 @@ def fill_star_schema(
     by default their jobs share the cluster. Returns the names of the tables that were written.
     """
     batch = batch or new_batch_name()
-    events, songs = warehouse.read(LOG_DATA.name), warehouse.read(SONG_DATA.name)
+    star = star_of(warehouse.read(LOG_DATA.name), warehouse.read(SONG_DATA.name))
 
     def fill(spec: TableSpec) -> bool:
         table = warehouse.ensure(spec)
         if table.has_batch(batch):
             return False
         log.info("filling %s", spec.name)
-        return table.append(star_rows(spec.name, events, songs), batch)
+        return table.append(star(spec.name), batch)
 
     if concurrently:
         with ThreadPoolExecutor(len(STAR_TABLES)) as pool:
@@ -155,7 +159,7 @@ def star_row_counts(warehouse: Warehouse) -> DataFrame:
 
 
 def scratch_star_schema(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A scratch warehouse that reads a data folder's staging tables in place, with its star built."""
+    """A scratch warehouse with a data folder's staging tables, read in place, and their star."""
     warehouse = Warehouse.scratch(spark)
     for spec in STAGING_TABLES:
         warehouse.link(spec, table_path(data_dir, spec))
@@ -195,5 +199,5 @@ def run_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _store(spec: TableSpec, spark: SparkSession, data_dir: str) -> DataFrame:
     table = Warehouse.scratch(spark).create(spec)
-    table.append(star_rows(spec.name, *read_staging(spark, data_dir)))
+    table.append(star_of(*read_staging(spark, data_dir))(spec.name))
     return table.read()

@@ -2,22 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total, total_if
 from playmart.functions.events import has_values
 from playmart.operators.frames import union_all
-from playmart.plans.star import star_rows
+from playmart.plans.star import TableReader, star_of
 from playmart.schema import DIM_ARTISTS, DIM_SONGS, DIM_TIME, DIM_USERS, FACT_SONGPLAYS, ID_COLUMNS
 from playmart.sources.tables import read_staging
 
-# Gives a star table's rows by its name, as ``Warehouse.read`` does.
-TableReader = Callable[[str], DataFrame]
-
 # The column that each dimension shares with the fact.
 LINK_COLUMNS = {
     DIM_USERS.name: "user_id",
@@ -33,7 +27,9 @@ def key_check(read: TableReader) -> DataFrame:
     def check(name: str, key: str) -> DataFrame:
         table = read(name)
         variants = table.groupBy(*table.columns).count()
-        ids = variants.groupBy(key).agg(F.sum("count").alias("rows"), F.count("*").alias("variants"))
+        ids = variants.groupBy(key).agg(
+            F.sum("count").alias("rows"), F.count("*").alias("variants")
+        )
         has_id = F.col(key).isNotNull()
         return ids.agg(
             F.lit(name).alias("table_name"),
@@ -78,7 +74,7 @@ def dimension_link_check(read: TableReader) -> DataFrame:
 
 
 def join_fanout_audit(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """The played songs that the catalogue lists more than once, and the fact rows that this adds."""
+    """The played songs that the catalogue lists more than once, and the fact rows this adds."""
     key = ["title", "artist_name"]
     repeated = (
         songs.where(has_values(*key))
@@ -94,19 +90,14 @@ def join_fanout_audit(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def run_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how far the star tables' id columns are from being keys."""
-    return key_check(_star_of(spark, data_dir))
+    return key_check(star_of(*read_staging(spark, data_dir)))
 
 
 def run_dimension_link_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each link from fact to dimension for orphans and for the blow-up of a join."""
-    return dimension_link_check(_star_of(spark, data_dir))
+    return dimension_link_check(star_of(*read_staging(spark, data_dir)))
 
 
 def run_join_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the repeated catalogue entries that multiply plays in the fact."""
     return join_fanout_audit(*read_staging(spark, data_dir))
-
-
-def _star_of(spark: SparkSession, data_dir: str) -> TableReader:
-    events, songs = read_staging(spark, data_dir)
-    return partial(star_rows, events=events, songs=songs)

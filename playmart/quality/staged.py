@@ -12,8 +12,8 @@ from playmart.functions.aggregates import total, total_if
 from playmart.functions.events import SONG_KEY, by_song_key, has_values
 from playmart.functions.time import event_time, utc_date, utc_hour
 from playmart.operators.frames import union_all
-from playmart.schema import STAGING_TABLES, quoted, sql_text
-from playmart.sources.tables import read_events, read_staging, read_table
+from playmart.schema import quoted, sql_text
+from playmart.sources.tables import read_events, read_staging, read_staging_by_name
 
 # Items per bit set. Staying clear of the sign bit keeps the arithmetic on a set from overflowing.
 _WORD = 62
@@ -25,9 +25,10 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     One scan per table counts the values of all its columns together.
     """
     fields = [(name, field) for name, table in tables.items() for field in table.schema]
+    numbered = [(no, name, field) for no, (name, field) in enumerate(fields)]
 
     def cells(name: str, table: DataFrame) -> DataFrame:
-        own = [f"{no}, {_slots(field)}" for no, (owner, field) in enumerate(fields) if owner == name]
+        own = [f"{no}, {_slots(field)}" for no, owner, field in numbered if owner == name]
         return table.selectExpr(f"stack({len(own)}, {', '.join(own)}) AS (no, text, whole, number)")
 
     profiles = (
@@ -47,8 +48,8 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         )
     )
     listed = ", ".join(
-        f"({no}, {sql_text(name)}, {sql_text(field.name.lower())}, {field.dataType == StringType()})"
-        for no, (name, field) in enumerate(fields)
+        f"({no}, {sql_text(name)}, {sql_text(field.name.lower())}, {_is_text(field)})"
+        for no, name, field in numbered
     )
     columns = profiles.sparkSession.sql(f"VALUES {listed} t(no, table_name, column_name, is_text)")
     return columns.join(profiles, "no", "left").selectExpr(
@@ -63,6 +64,10 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def _is_text(field: StructField) -> bool:
+    return isinstance(field.dataType, StringType)
+
+
 def _slots(field: StructField) -> str:
     """SQL that puts a column into one of three shared slots: text, whole number or decimal."""
     if isinstance(field.dataType, NumericType):
@@ -76,7 +81,7 @@ def _slots(field: StructField) -> str:
 
 
 def daily_reconciliation(events: DataFrame, songs: DataFrame) -> DataFrame:
-    """Per day, the events that name no song, match the catalogue or miss it, and their fact rows."""
+    """Per day: events that name no song, match the catalogue or miss it, and their fact rows."""
     daily = events.groupBy(event_time().cast("date").alias("event_date"), *SONG_KEY).count()
     catalogue = by_song_key(songs).groupBy(*SONG_KEY).agg(F.count("*").alias("copies"))
     names_song, matched = has_values(*SONG_KEY), has_values("copies")
@@ -153,7 +158,7 @@ def hourly_volume_check(events: DataFrame, factor: float = 3) -> DataFrame:
 
 def run_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile every staging column: different values, skew, empty text, lengths and ranges."""
-    return column_profile({spec.name: read_table(spark, data_dir, spec) for spec in STAGING_TABLES})
+    return column_profile(read_staging_by_name(spark, data_dir))
 
 
 def run_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

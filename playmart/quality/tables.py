@@ -7,7 +7,7 @@ named here. Each table is scanned once for all of its columns.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -48,15 +48,20 @@ def null_check(warehouse: Warehouse) -> DataFrame:
     which only an empty table fails. ``within_threshold`` is the rule to alert on: at most a fifth
     of the rows are null.
     """
+    tables = {name: warehouse.read(name) for name in _table_names(warehouse)}
+    return null_counts(tables).selectExpr(
+        "*", "null_count * 0.2 < null_count + non_null_count AS passed", WITHIN_THRESHOLD
+    )
 
-    def count_nulls(name: str) -> DataFrame:
-        table = warehouse.read(name)
+
+def null_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``null_count`` and ``non_null_count`` for each ``table_name`` and ``column_name``."""
+
+    def count_nulls(name: str, table: DataFrame) -> DataFrame:
         counts = table.selectExpr(f"{sql_text(name)} AS table_name", *value_counters(table.columns))
         return per_column(counts, "table_name", table.columns)
 
-    return union_all(map(count_nulls, _table_names(warehouse))).selectExpr(
-        "*", "null_count * 0.2 < null_count + non_null_count AS passed", WITHIN_THRESHOLD
-    )
+    return union_all(count_nulls(name, table) for name, table in tables.items())
 
 
 def value_counters(columns: list[str]) -> list[str]:
@@ -85,7 +90,8 @@ def describe_columns(warehouse: Warehouse) -> DataFrame:
             f" int({text_limit(kind) or 'NULL'}))"
             for place, (column, kind) in enumerate(warehouse.declared_columns(name).items(), 1)
         )
-        return warehouse.read(name).selectExpr("count(*) AS row_count").selectExpr(
+        counted = warehouse.read(name).selectExpr("count(*) AS row_count")
+        return counted.selectExpr(
             f"{sql_text(name)} AS table_name",
             f"inline(array({columns})) AS (column_name, column_no, data_type, max_length)",
             "row_count",
@@ -120,12 +126,13 @@ def value_counts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def write_quality_report(warehouse: Warehouse, path: str) -> None:
-    """Run both checks and write them to one Markdown file, replacing an older report."""
+def write_quality_report(warehouse: Warehouse, path: str) -> bool:
+    """Write both checks to one Markdown file, replacing an older one. Returns if all passed."""
     log.info("checking %s", warehouse.root)
     # One row per column of the catalogue, however large the tables are.
     columns = null_check(warehouse).collect()
     Location(warehouse.spark, path).write_text(render_report(columns))
+    return all(column.passed for column in columns)
 
 
 def render_report(null_check_rows: Iterable[Row]) -> str:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 import re
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
@@ -52,6 +52,10 @@ class TableSpec:
     def from_json(cls, text: str) -> TableSpec:
         return cls(**json.loads(text))
 
+    def distributed(self, key: str, slices: int) -> TableSpec:
+        """The same table, stored in ``slices`` buckets so that equal keys lie together."""
+        return replace(self, distribute_by=key, slices=slices)
+
     def to_json(self) -> str:
         return json.dumps(asdict(self), indent=2)
 

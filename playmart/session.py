@@ -13,10 +13,14 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins skip their sort when every partition of one side has been measured to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Wide shuffles report only average block sizes unless told to keep the outliers.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
     # Accepted and rejected rows are written side by side, which then needs no sort.
     "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Iterations and micro-batches run the same generated code again and again.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a Python call site per expression triples the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -48,7 +52,7 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
         root = context.getCheckpointDir()

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.pruning import narrowed_to
 from playmart.schema import TableSpec, quoted
 from playmart.sources.warehouse import Warehouse, new_batch_name
 
@@ -30,25 +31,31 @@ class KeyedTable:
         self.fold_after = fold_after
         columns = {**spec.columns, _SEQUENCE: "int", DELETED: "boolean"}
         self.changes = warehouse.ensure(TableSpec(f"{spec.name}_changes", columns))
-        warehouse.spark.sql(
-            f"""CREATE VIEW IF NOT EXISTS {warehouse.qualified(spec.name)} AS
-                SELECT {", ".join(map(quoted, spec.columns))}
+        warehouse.ensure_view(
+            spec.name,
+            f"""SELECT {", ".join(map(quoted, spec.columns))}
                 FROM (SELECT *, row_number() OVER (PARTITION BY {", ".join(map(quoted, key))}
                                                    ORDER BY {_SEQUENCE} DESC) AS _age
-                      FROM {self.changes.name})
-                WHERE _age = 1 AND NOT {DELETED}"""
+                      FROM {{database}}.{quoted(self.changes.spec.name)})
+                WHERE _age = 1 AND NOT {DELETED}""",
         )
 
     def has_batch(self, batch: str) -> bool:
         return self.changes.has_batch(batch)
 
-    def read(self, where: Column | None = None) -> DataFrame:
+    def read(self, where: Column | None = None, among: DataFrame | None = None) -> DataFrame:
         """The current rows, as of now.
 
         ``where`` is applied to the stored changes, so that it reaches the scan. If it holds for a
-        row, it must hold for every later row of the same key.
+        row, it must hold for every later row of the same key. ``among`` holds values of some key
+        columns; rows with other values may then be left out.
         """
-        return self._latest(where).select(*self.spec.columns)
+        changes = self.changes.read()
+        if where is not None:
+            changes = changes.where(where)
+        if among is not None:
+            changes = narrowed_to(changes, among)
+        return self._latest(changes).select(*self.spec.columns)
 
     def read_with_change(self) -> DataFrame:
         """The current rows and what the last upsert did to each, in column ``change``."""
@@ -57,7 +64,7 @@ class KeyedTable:
             .when(F.col("_was_absent"), "inserted")
             .otherwise("updated")
         )
-        return self._latest(None).select(*self.spec.columns, change.alias("change"))
+        return self._latest(self.changes.read()).select(*self.spec.columns, change.alias("change"))
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> bool:
         """Insert or replace ``rows``, one per key; those with ``_deleted`` set remove their key.
@@ -74,8 +81,7 @@ class KeyedTable:
             stored = self.changes.batches()
         return self.changes.append(_stamped(rows, len(stored)), batch)
 
-    def _latest(self, where: Column | None) -> DataFrame:
-        changes = self.changes.read() if where is None else self.changes.read().where(where)
+    def _latest(self, changes: DataFrame) -> DataFrame:
         if len(self.changes.batches()) <= 1:
             return changes.withColumn("_was_absent", F.lit(True)).where(~F.col(DELETED))
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc(_SEQUENCE))

@@ -52,21 +52,25 @@ def read_event_tree(spark: SparkSession, root: str, numbered: bool = False) -> D
     ``line_no`` may be null unless ``numbered`` is set.
     """
     tree = _Tree(Location(spark, root).absolute().path)
-    uri_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    uri = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    path = F.when(uri.contains("%"), decoded).otherwise(uri)
     lines = spark.read.text(
         re.sub(r"[][{}*?\\]", r"\\\g<0>", tree.uri),
         lineSep="\n",
         pathGlobFilter="*.json",
         recursiveFileLookup=True,
     ).select(
-        F.substr(uri_path, F.lit(len(tree.uri) + 2)).alias("file_path"),
+        F.substr(path, F.lit(len(tree.uri) + 2)).alias("file_path"),
         F.col("_metadata.file_block_start").alias("piece"),
         F.col("value").alias("line_text"),
     )
-    lines = _number_lines(lines) if numbered else lines.withColumn("line_no", F.expr("bigint(NULL)"))
+    # Spark lets a few names with a leading underscore through; all of those are read below.
+    lines = lines.where("NOT contains(concat('/', file_path), '/_')")
+    lines = _number_lines(lines) if numbered else lines.selectExpr("*", "bigint(NULL) AS line_no")
     lines = lines.select(*EVENT_LINES.columns)
 
-    overlooked = [path for path, _, _ in tree.walk("") if "/_" in f"/{path}"]
+    overlooked = [name for name, _, _ in tree.walk("") if "/_" in f"/{name}"]
     if overlooked:
         paths = spark.createDataFrame(pa.table({"file_path": overlooked}))
         lines = lines.unionByName(_flat_map(paths, tree.read_lines, EVENT_LINES.schema))
@@ -77,8 +81,8 @@ def read_song_tree(spark: SparkSession, root: str) -> DataFrame:
     """One row per song file, empty ones included: ``file_path``, ``modified_at`` and ``body``."""
     tree = _Tree(Location(spark, root).absolute().path)
     tasks = spark.sparkContext.defaultParallelism
-    entries = spark.sql("SELECT '' AS file_path, NULL::timestamp_ntz AS modified_at, true AS is_folder")
-    entries = _flat_map(entries, partial(tree.expand, until_pending=2 * tasks), _ENTRY)
+    top = spark.sql("SELECT '' AS file_path, NULL::timestamp_ntz AS modified_at, true AS is_folder")
+    entries = _flat_map(top, partial(tree.expand, until_pending=2 * tasks), _ENTRY)
     entries = _flat_map(entries.repartition(tasks), tree.expand, _ENTRY)
     files = entries.drop("is_folder").repartition(tasks)
     return _flat_map(files, tree.read_body, SONG_FILES.schema)

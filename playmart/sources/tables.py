@@ -30,6 +30,10 @@ def read_staging(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFra
     return read_events(spark, data_dir), read_songs(spark, data_dir)
 
 
+def read_staging_by_name(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {spec.name: read_table(spark, data_dir, spec) for spec in (LOG_DATA, SONG_DATA)}
+
+
 def read_event_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, EVENT_LINES)
 

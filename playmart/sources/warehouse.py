@@ -30,6 +30,7 @@ from playmart.sources.files import Audit, Location, attachment
 log = logging.getLogger(__name__)
 
 _DECLARATION = "_table.json"
+_VIEW = "_view.sql"
 
 
 def new_batch_name() -> str:
@@ -54,13 +55,16 @@ class Warehouse:
         self.root = Location(spark, root).absolute()
         self.database = database or "mart_" + hashlib.sha1(self.root.path.encode()).hexdigest()[:16]
         self.audit = audit or (lambda name, draft: None)
-        spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {sql_text(self.root.path)}"
-        )
-        for name in self.root.folder_names():
-            if self.has_table(name) and not spark.catalog.tableExists(self.qualified(name)):
+        location = sql_text(self.root.path)
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {location}")
+        names = self.root.folder_names()
+        for name in filter(self.has_table, names):
+            if not spark.catalog.tableExists(self.qualified(name)):
                 table = self.table(name)
                 self._register(table.spec, table.location)
+        for name in names:
+            if (self.root / name / _VIEW).exists():
+                self._register_view(name)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -98,21 +102,17 @@ class Warehouse:
         return self.table(spec.name) if self.has_table(spec.name) else self.create(spec)
 
     def create(
-        self,
-        spec: TableSpec,
-        rows: DataFrame | None = None,
-        batch: str = "initial",
-        keep: Sequence[str] = (),
+        self, spec: TableSpec, rows: DataFrame | None = None, batch: str = "initial"
     ) -> Table:
         """Create or replace a table, empty or holding ``rows``, in one commit.
 
-        ``rows`` may read the table that they replace. ``keep`` is as in ``Table.append``.
+        ``rows`` may read the table that they replace.
         """
         table = Table(self, spec)
         with (self.root / spec.name).publishing(self._next_version_name(spec.name)) as draft:
             (draft / _DECLARATION).write_text(spec.to_json())
             if rows is not None:
-                table.conform(rows, keep).write.parquet((draft / _checked(batch)).path)
+                table.write_files(rows, draft / _checked(batch))
                 self.audit(spec.name, draft / batch)
         self._register(spec, table.location)
         return table
@@ -121,6 +121,13 @@ class Warehouse:
         """Store ``rows`` as the whole of table ``name`` and return them as stored."""
         return self.create(TableSpec.like(name, rows), rows).read()
 
+    def ensure_view(self, name: str, query: str) -> None:
+        """Store a view unless it exists. In ``query``, ``{database}`` stands for this warehouse."""
+        if not (self.root / name).exists():
+            with self.root.publishing(name) as draft:
+                (draft / _VIEW).write_text(query)
+        self._register_view(name)
+
     def link(self, spec: TableSpec, path: str) -> None:
         """List Parquet files that lie elsewhere in the catalogue, for reading in place."""
         self._register(spec, Location(self.spark, path).absolute())
@@ -151,20 +158,24 @@ class Warehouse:
     def _register(self, spec: TableSpec, location: Location) -> None:
         name = self.qualified(spec.name)
         columns = ", ".join(f"{quoted(column)} {kind}" for column, kind in spec.columns.items())
+        layout = "OPTIONS (recursiveFileLookup 'true')"
         if spec.partition_by:
             keys = ", ".join(map(quoted, spec.partition_by))
             layout = f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({keys})"
-        elif spec.distribute_by:
-            layout = f"CLUSTERED BY ({quoted(spec.distribute_by)}) INTO {spec.slices:d} BUCKETS"
-        else:
-            layout = "OPTIONS (recursiveFileLookup 'true')"
+        if spec.distribute_by:
+            layout += f" CLUSTERED BY ({quoted(spec.distribute_by)}) INTO {spec.slices:d} BUCKETS"
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
-            f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {sql_text(location.path)}"
+            f"CREATE TABLE {name} ({columns}) USING parquet {layout}"
+            f" LOCATION {sql_text(location.path)}"
         )
         if spec.partition_by and location.folder_names():
             self.spark.catalog.recoverPartitions(name)
 
+    def _register_view(self, name: str) -> None:
+        query = (self.root / name / _VIEW).read_text().replace("{database}", quoted(self.database))
+        self.spark.sql(f"CREATE VIEW IF NOT EXISTS {self.qualified(name)} AS {query}")
+
 
 class Table:
     """A stored table of a warehouse."""
@@ -184,7 +195,8 @@ class Table:
 
         ``kept`` lists, as DDL, undeclared columns that were stored with ``keep``.
         """
-        if self._has_layout:
+        if (self.spec.partition_by or self.spec.distribute_by) and not (batch or kept):
+            # Only through the catalogue does the planner learn of a layout.
             return self.spark.table(self.name)
         schema = f"{self.spec.schema}, {kept}" if kept else self.spec.schema
         path = (self.location / batch).path
@@ -202,19 +214,19 @@ class Table:
         paths = [folders.path] if folders.matches_any() else []
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def conform(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Match ``rows`` to the declared columns by name; those that they lack become null."""
-        if self._has_layout:
-            raise ValueError(f"{self.spec.name} is partitioned or distributed: use overwrite")
-        unknown = set(rows.columns) - set(self.spec.columns) - set(keep)
-        if unknown:
-            raise ValueError(f"{self.spec.name} has no columns {sorted(unknown)}")
-        declared = [
-            f"CAST({quoted(name) if name in rows.columns else 'NULL'} AS {value_type(kind)})"
-            f" AS {quoted(name)}"
-            for name, kind in self.spec.columns.items()
-        ]
-        return rows.selectExpr(*declared, *map(quoted, keep))
+    def write_files(self, rows: DataFrame, draft: Location, keep: Sequence[str] = ()) -> None:
+        """Write a batch's files, matching columns by name; those that ``rows`` lack become null."""
+        if self.spec.partition_by:
+            raise ValueError(f"{self.spec.name} is partitioned: use replace_partitions")
+        writer = self._conform(rows, keep).write.format("parquet")
+        if not self.spec.distribute_by:
+            writer.save(draft.path)
+            return
+        # Spark writes buckets only into a table. An external one leaves its files when dropped.
+        helper = self.warehouse.qualified(f"draft_{uuid.uuid4().hex}")
+        writer.bucketBy(self.spec.slices, self.spec.distribute_by)
+        writer.saveAsTable(helper, path=draft.path)
+        self.spark.sql(f"DROP TABLE {helper}")
 
     @contextmanager
     def new_batch(self, batch: str) -> Iterator[Location]:
@@ -241,20 +253,27 @@ class Table:
             log.info("%s already holds %s", self.spec.name, batch)
             return False
         with self.new_batch(batch) as draft:
-            self.conform(rows, keep).write.parquet(draft.path)
+            self.write_files(rows, draft, keep)
             for name, side_rows in (attach or {}).items():
                 side_rows.write.parquet(attachment(draft, name).path)
         return True
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace a distributed table's rows, or those partitions in which ``rows`` lie."""
-        if not self._has_layout:
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace those partitions of a partitioned table in which ``rows`` lie."""
+        if not self.spec.partition_by:
             raise ValueError(f"{self.spec.name} is stored in batches: use Warehouse.create")
         rows.select(*map(quoted, self.read().columns)).write.insertInto(self.name, overwrite=True)
 
-    @property
-    def _has_layout(self) -> bool:
-        return bool(self.spec.partition_by or self.spec.distribute_by)
+    def _conform(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
+        unknown = set(rows.columns) - set(self.spec.columns) - set(keep)
+        if unknown:
+            raise ValueError(f"{self.spec.name} has no columns {sorted(unknown)}")
+        declared = [
+            f"CAST({quoted(name) if name in rows.columns else 'NULL'} AS {value_type(kind)})"
+            f" AS {quoted(name)}"
+            for name, kind in self.spec.columns.items()
+        ]
+        return rows.selectExpr(*declared, *map(quoted, keep))
 
 
 def _checked(batch: str) -> str:

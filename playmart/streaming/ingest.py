@@ -1,13 +1,11 @@
-"""Streams that append: raw lines to staging, first copies, songplays, and plays before errors."""
+"""Streams that append: raw lines to staging, first copies of events, and songplays."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.events import has_values, is_error, is_play
-from playmart.functions.time import period_no
-from playmart.operators.pruning import near_days_of
+from playmart.operators.pruning import possible_copies
 from playmart.plans.parsing import parse_events
 from playmart.plans.star import fact_songplays
 from playmart.schema import EVENT_LINES, FACT_SONGPLAYS, LOG_DATA, TableSpec
@@ -73,42 +71,16 @@ def stream_dedupe_events(
     table = warehouse.ensure(UNIQUE_LOG_DATA)
 
     def store(rows: DataFrame, batch: str) -> None:
-        stored = table.read().where(near_days_of(rows)).withColumn("seen", F.lit(True))
-        both = stored.unionByName(rows.withColumn("seen", F.lit(False)))
-        first_copies = both.groupBy(*rows.columns).agg(F.bool_or("seen").alias("seen"))
+        copies = rows.withColumn("seen", F.lit(False))
+        if table.batches():
+            stored = possible_copies(table.read(), rows)
+            copies = copies.unionByName(stored.withColumn("seen", F.lit(True)))
+        first_copies = copies.groupBy(*rows.columns).agg(F.bool_or("seen").alias("seen"))
         table.append(first_copies.where("NOT seen").drop("seen"), batch)
 
     return start(events, warehouse, table, trigger, store)
 
 
-def stream_plays_before_errors(
-    events: DataFrame,
-    warehouse: Warehouse,
-    trigger: Trigger = AVAILABLE_NOW,
-    within_ms: int = 600_000,
-) -> LiveTable:
-    """Pair each error with its session's plays of the ``within_ms`` before, whichever arrives first.
-
-    The join key includes a time slot as long as that span. An error looks only in its own slot and
-    the one before, and a very long session is spread over many state keys.
-    """
-    timed = events.where(has_values("sessionid", "ts"))
-    session, slot = F.col("sessionid").alias("session_id"), period_no(max(within_ms, 1))
-    plays = timed.where(is_play()).select(
-        session, slot.alias("slot"), F.col("ts").alias("play_ts"), "song", "artist"
-    )
-    errors = timed.where(is_error()).select(
-        session, F.explode(F.array(slot, slot - 1)).alias("slot"), F.col("ts").alias("error_ts"), "status"
-    )
-    pairs = (
-        errors.join(plays, ["session_id", "slot"])
-        .where(F.expr("error_ts - play_ts").between(0, within_ms))
-        .drop("slot")
-    )
-    table = warehouse.ensure(TableSpec.like("plays_before_errors", pairs))
-    return start(pairs, warehouse, table, trigger)
-
-
 def run_stream_load_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered lines into staging, exactly once each."""
     lines, mapping = replay(spark, data_dir, EVENT_LINES), read_event_mapping(spark, data_dir)
@@ -123,10 +95,5 @@ def run_stream_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream_dedupe_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged events into a table that holds each of them once."""
-    return stream_dedupe_events(replay(spark, data_dir, LOG_DATA), Warehouse.scratch(spark)).result()
-
-
-def run_stream_plays_before_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the staged events, pairing failing requests with the songs started just before."""
     events = replay(spark, data_dir, LOG_DATA)
-    return stream_plays_before_errors(events, Warehouse.scratch(spark)).result()
+    return stream_dedupe_events(events, Warehouse.scratch(spark)).result()

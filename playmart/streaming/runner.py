@@ -1,12 +1,13 @@
 """Starting a stream into a warehouse table, and feeding one from stored rows.
 
 Spark repeats the last micro-batch after a stop, with the same number and the same input. Each
-micro-batch is therefore committed under a name made from its number, and a repeat finds that name
-taken and writes nothing.
+micro-batch is therefore committed under a name made from its stream's id and its number, and a
+repeat finds that name taken and writes nothing.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
@@ -24,6 +25,7 @@ from playmart.sources.warehouse import Table, Warehouse
 Trigger = Mapping[str, object]
 AVAILABLE_NOW: Trigger = {"availableNow": True}
 
+_FEWEST_ROWS_PER_FILE = 25_000
 # No event is ever too late for these tables, so state is never dropped and has to live off heap.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -60,9 +62,11 @@ def start(
     """
     keyed = isinstance(table, KeyedTable)
     store = store or (table.upsert if keyed else table.append)
+    checkpoint = warehouse.root / "_streams" / table.spec.name
 
     def store_once(batch_rows: DataFrame, batch_no: int) -> None:
-        batch = f"stream-{batch_no:010d}"
+        stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
+        batch = f"stream-{stream_id}-{batch_no:010d}"
         if table.has_batch(batch):
             # Stateful operators commit their state only when the batch's rows are computed.
             batch_rows.write.format("noop").mode("append").save()
@@ -75,7 +79,7 @@ def start(
     with default_settings(spark, {**_STATE_SETTINGS, **partitions}):
         query = (
             rows.writeStream.outputMode("update" if keyed else "append")
-            .option("checkpointLocation", (warehouse.root / "_streams" / table.spec.name).path)
+            .option("checkpointLocation", checkpoint.path)
             .foreachBatch(store_once)
             .trigger(**trigger)
             .start()
@@ -101,6 +105,9 @@ def replay(spark: SparkSession, data_dir: str, spec: TableSpec, batches: int = 3
     stored, path = read_table(spark, data_dir, spec), table_path(data_dir, spec)
     files = len(stored.inputFiles())
     if files < batches:
-        path, files = scratch_path(spark, "feed"), 2 * batches
-        stored.repartition(files).write.parquet(path)
+        per_batch = math.ceil(stored.count() / batches)
+        pieces = min(spark.sparkContext.defaultParallelism, 1 + per_batch // _FEWEST_ROWS_PER_FILE)
+        path = scratch_path(spark, "feed")
+        stored.write.option("maxRecordsPerFile", math.ceil(per_batch / pieces)).parquet(path)
+        files = len(spark.read.schema(spec.schema).parquet(path).inputFiles())
     return read_feed(spark, path, spec, math.ceil(files / batches))

@@ -1,6 +1,7 @@
 """Streams that keep summaries current. A row counts where its own time says, however late it is.
 
-Each micro-batch upserts only the rows that it changed.
+So there is no watermark, and the state holds one entry per row of the summary. Each micro-batch
+upserts only the rows that it changed.
 """
 
 from __future__ import annotations
@@ -9,34 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total_if
-from playmart.functions.events import (
-    SONG_KEY,
-    has_user,
-    has_values,
-    is_error,
-    is_play,
-    song_seconds,
-)
-from playmart.functions.time import HOUR_MS, period_no, utc_date, utc_hour
-from playmart.operators.ranking import top_per_group
+from playmart.functions.events import has_user, has_values, is_error, is_play, song_seconds
+from playmart.functions.time import utc_date, utc_hour
 from playmart.quality.tables import WITHIN_THRESHOLD, per_column, value_counters
 from playmart.schema import LOG_DATA, TableSpec
-from playmart.session import materialize
 from playmart.sources.keyed import KeyedTable
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import AVAILABLE_NOW, LiveTable, Trigger, replay, start
 
-TRENDING_SONGS = TableSpec(
-    "trending_songs",
-    {
-        "window_start_ts": "bigint",
-        "chart_rank": "int",
-        "song": "string",
-        "artist": "string",
-        "plays": "bigint",
-    },
-)
-
 
 def stream_current_users(
     events: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW
@@ -92,44 +73,10 @@ def stream_daily_null_check(
     return start(checks, warehouse, table, trigger)
 
 
-def stream_trending_songs(
-    events: DataFrame,
-    warehouse: Warehouse,
-    trigger: Trigger = AVAILABLE_NOW,
-    size: int = 10,
-    slide_ms: int = 6 * HOUR_MS,
-    slides_per_window: int = 4,
-) -> LiveTable:
-    """The ``size`` most played songs of each sliding window, by default 24 hours every 6.
-
-    Counts only grow, so a window's new chart lies within its old chart and the songs whose counts
-    just changed. The other songs' counts stay in the state store, unread.
-    """
-    first_slide = period_no(slide_ms) - F.col("slides_back")
-    counts = (
-        events.where(is_play() & has_values("ts", *SONG_KEY))
-        .withColumn("slides_back", F.explode(F.lit(list(range(slides_per_window)))))
-        .groupBy((first_slide * slide_ms).alias("window_start_ts"), *SONG_KEY)
-        .agg(F.count("*").alias("plays"))
-    )
-    table = KeyedTable(warehouse, TRENDING_SONGS, ["window_start_ts", "chart_rank"])
-
-    def chart(songs: DataFrame) -> DataFrame:
-        order = [F.desc("plays"), *SONG_KEY]
-        return top_per_group(songs, ["window_start_ts"], order, size, "chart_rank")
-
-    def store(changed: DataFrame, batch: str) -> None:
-        risers = materialize(chart(changed), "risers")
-        incumbents = table.read().join(risers, "window_start_ts", "semi")
-        contenders = incumbents.unionByName(risers).groupBy("window_start_ts", *SONG_KEY)
-        table.upsert(chart(contenders.agg(F.max("plays").alias("plays"))), batch)
-
-    return start(counts, warehouse, table, trigger, store)
-
-
 def run_stream_current_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the staged events into a live table of each user's plan, area and activity."""
-    return stream_current_users(replay(spark, data_dir, LOG_DATA), Warehouse.scratch(spark)).result()
+    events = replay(spark, data_dir, LOG_DATA)
+    return stream_current_users(events, Warehouse.scratch(spark)).result()
 
 
 def run_stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,9 +89,3 @@ def run_stream_daily_null_check(spark: SparkSession, data_dir: str) -> DataFrame
     """Stream the staged events through a continuous null check."""
     events = replay(spark, data_dir, LOG_DATA)
     return stream_daily_null_check(events, Warehouse.scratch(spark)).result()
-
-
-def run_stream_trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the staged events into the song charts of sliding 24-hour windows."""
-    events = replay(spark, data_dir, LOG_DATA)
-    return stream_trending_songs(events, Warehouse.scratch(spark)).result()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import has_user, has_values, is_play
 from playmart.functions.time import MINUTE_MS, period_no
-from playmart.operators.pruning import near_days_of
+from playmart.operators.pruning import Days
 from playmart.schema import LOG_DATA, TableSpec
 from playmart.sources.keyed import DELETED, KeyedTable
 from playmart.sources.warehouse import Warehouse
@@ -73,8 +73,9 @@ def stream_user_visits(
     table = KeyedTable(warehouse, USER_VISITS, ["user_id", "start_ts"])
 
     def store(rows: DataFrame, batch: str) -> None:
-        nearby = near_days_of(rows, start="start_ts", end="end_ts", margin_ms=gap_ms)
-        table.upsert(visit_changes(rows, table.read(where=nearby), gap_ms), batch)
+        nearby = Days.of(rows).near("start_ts", "end_ts", before_ms=gap_ms, after_ms=gap_ms)
+        stored = table.read(where=nearby, among=rows.selectExpr("userid AS user_id"))
+        table.upsert(visit_changes(rows, stored, gap_ms), batch)
 
     return start(events.select("userid", "ts", "page", "status"), warehouse, table, trigger, store)
 

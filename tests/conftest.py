@@ -8,7 +8,7 @@ import pytest
 from playmart.session import build_session
 from playmart.sources.warehouse import Warehouse
 from tests import awkward
-from tests.support import write_data_folder
+from tests.support import session_settings, write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -29,9 +29,8 @@ def spark(tmp_path_factory):
 @pytest.fixture
 def no_broadcast(spark):
     """Make every join shuffle, as it would between tables that are too large to broadcast."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield
 
 
 @pytest.fixture

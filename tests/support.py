@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
 
@@ -41,14 +42,15 @@ _ARROW_TYPES = {
 
 def ms(text: str) -> int:
     """Epoch milliseconds of a UTC time such as ``2025-01-31 23:59:07``."""
-    return (dt.datetime.fromisoformat(text) - dt.datetime(1970, 1, 1)) // dt.timedelta(milliseconds=1)
+    since_epoch = dt.datetime.fromisoformat(text) - dt.datetime(1970, 1, 1)
+    return since_epoch // dt.timedelta(milliseconds=1)
 
 
 def event(**changes) -> dict:
     """A successful play of the song that ``song()`` lists."""
-    play = {"page": "NextSong", "status": 200, "song": "Tune", "artist": "Band", "length": Decimal(200)}
+    play = {"page": "NextSong", "status": 200, "song": "Tune", "artist": "Band"}
     listener = {"userid": "7", "level": "free", "sessionid": 1, "iteminsession": 0}
-    return {**play, **listener, "ts": ms("2025-01-06 12:00:00"), **changes}
+    return {**play, "length": Decimal(200), **listener, "ts": ms("2025-01-06 12:00:00"), **changes}
 
 
 def song(**changes) -> dict:
@@ -61,8 +63,8 @@ def event_line(**changes) -> str:
 
 
 def arrow_table(spec: TableSpec, rows: Iterable[Mapping]) -> pa.Table:
-    schema = pa.schema([(name, _ARROW_TYPES[value_type(kind)]) for name, kind in spec.columns.items()])
-    return pa.Table.from_pylist(list(rows), schema)
+    fields = [(name, _ARROW_TYPES[value_type(kind)]) for name, kind in spec.columns.items()]
+    return pa.Table.from_pylist(list(rows), pa.schema(fields))
 
 
 def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[Mapping]) -> DataFrame:
@@ -86,7 +88,8 @@ def lines_frame(spark: SparkSession, files: Mapping[str, list[str]]) -> DataFram
 def write_data_folder(folder: Path, **tables: list[dict]) -> str:
     """Write the five input tables as Parquet; those not given are empty."""
     for spec in INPUT_TABLES:
-        pq.write_table(arrow_table(spec, tables.get(spec.name, [])), folder / f"{spec.name}.parquet")
+        rows = tables.get(spec.name, [])
+        pq.write_table(arrow_table(spec, rows), folder / f"{spec.name}.parquet")
     return str(folder)
 
 
@@ -118,7 +121,23 @@ def bag(rows: DataFrame | Iterable[tuple]) -> Counter:
 
 
 def assert_equals_sql(result: DataFrame, data_dir: str, sql: str) -> None:
+    assert_rows_equal_sql(result.columns, result.collect(), data_dir, sql)
+
+
+def assert_rows_equal_sql(columns: list[str], rows: list[tuple], data_dir: str, sql: str) -> None:
     expected = query(data_dir, sql)
-    assert result.columns == expected.columns
-    have, want = bag(result), bag(expected.fetchall())
-    assert (have - want, want - have) == (Counter(), Counter())
+    assert columns == expected.columns, f"{columns} are not {expected.columns}"
+    have, want = bag(rows), bag(expected.fetchall())
+    assert have == want, f"surplus {list(have - want)[:5]}, missing {list(want - have)[:5]}"
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Set, for the length of the block, settings that are otherwise left at their defaults."""
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in settings:
+            spark.conf.unset(key)

@@ -1,26 +1,44 @@
 """Every job that has a plain SQL statement gives exactly that statement's rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from playmart import plain_sql
 from playmart.jobs import all_jobs
-from tests.support import assert_equals_sql
+from tests.support import assert_rows_equal_sql, session_settings
 
 JOBS = all_jobs()
 STATED = [name for name in plain_sql.statement_names() if name in JOBS]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_sample_tables(spark, sample_data, name):
-    data_dir = sample_data("sf0.01")
-    assert_equals_sql(JOBS[name](spark, data_dir), data_dir, plain_sql.statement(name))
+@pytest.fixture(scope="module", params=["sample", "awkward_data", "empty_data"])
+def outcomes(request, spark, sample_data):
+    """A data folder and the selected jobs' results on it.
 
+    The jobs run side by side, as one alone leaves most cores idle on so few rows. On the awkward
+    tables every join shuffles, as it would between tables that are too large to broadcast.
+    """
+    kind = request.param
+    data_dir = sample_data("sf0.01") if kind == "sample" else request.getfixturevalue(kind)
+    selected = [
+        item.callspec.params["name"]
+        for item in request.session.items
+        if item.module is request.module and item.callspec.params["outcomes"] == kind
+    ]
 
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_tables_with_shuffled_joins(spark, no_broadcast, awkward_data, name):
-    assert_equals_sql(JOBS[name](spark, awkward_data), awkward_data, plain_sql.statement(name))
+    def run(name):
+        result = JOBS[name](spark, data_dir)
+        return result.columns, result.collect()
+
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1"} if kind == "awkward_data" else {}
+    with session_settings(spark, settings):
+        pool = ThreadPoolExecutor(4)
+        yield data_dir, {name: pool.submit(run, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty_data, name):
-    assert_equals_sql(JOBS[name](spark, empty_data), empty_data, plain_sql.statement(name))
+def test_job_equals_its_statement(outcomes, name):
+    data_dir, results = outcomes
+    assert_rows_equal_sql(*results[name].result(), data_dir, plain_sql.statement(name))

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from playmart.analytics import affinity, catalogue, charts, sessions
-from playmart.analytics.most_played import most_played_songs
+from playmart.analytics.most_played import most_played_in_staging, most_played_songs
 from playmart.matching.songs import match_near_titles
 from playmart.plain_sql import statement
 from playmart.plans.star import dim_artists, dim_songs, fact_songplays
@@ -36,6 +36,7 @@ def test_most_played_is_exact_when_an_id_has_very_many_labels(spark, tmp_path, h
     star = fact_songplays(log, catalog), dim_songs(catalog), dim_artists(catalog)
     result = most_played_songs(*star, max_labels=8)
     assert_equals_sql(result, data_dir, statement("most_played_songs"))
+    assert bag(most_played_in_staging(log, catalog, max_labels=8)) == bag(result)
 
 
 @pytest.mark.parametrize(
@@ -60,7 +61,12 @@ def test_parameters(spark, awkward_data, job, needs_songs, settings, default, ch
 
 
 def test_session_gaps_at_the_borders_of_the_bit_sets(spark):
-    items = {1: range(200), 2: [*range(62), *range(124, 130)], 3: [*range(61), 62], 4: [*range(124), 0]}
+    items = {
+        1: range(200),
+        2: [*range(62), *range(124, 130)],
+        3: [*range(61), 62],
+        4: [*range(124), 0],
+    }
     rows = [event(sessionid=no, iteminsession=item) for no, held in items.items() for item in held]
     assert bag(session_gap_check(frame(spark, LOG_DATA, rows))) == bag(
         [(2, 129, 62, 62, 0), (3, 62, 1, 61, 0), (4, 123, 0, None, 1)]
@@ -102,5 +108,6 @@ def test_flow_rank_on_awkward_tables(spark, no_broadcast, awkward_data):
 
 
 def test_flow_rank_without_edges(spark, tmp_path, empty_data):
-    check_flow_rank(spark, write_data_folder(tmp_path, log_data=[event(), event(song="B", sessionid=2)]))
+    lone_plays = [event(), event(song="B", sessionid=2)]
+    check_flow_rank(spark, write_data_folder(tmp_path, log_data=lone_plays))
     check_flow_rank(spark, empty_data)

@@ -12,62 +12,85 @@ from tests.support import MAPPING_FILE, arrow_table, bag, event, event_line, ms,
 
 
 def deliver(folder, lines, songs):
+    """Write a delivery and return the options that name its events, mapping, songs and output."""
     events = write_tree(folder / "events", {"2025-01-06-events.json": "\n".join(lines)})
     files = write_tree(folder / "songs", {f"{n}.json": json.dumps(s) for n, s in enumerate(songs)})
-    return ["--events", events, "--songs", files, "--mapping", str(MAPPING_FILE)]
+    return [
+        f"--events={events}",
+        f"--mapping={MAPPING_FILE}",
+        f"--songs={files}",
+        f"--compacted={folder}/compacted",
+    ]
 
 
-def test_from_raw_files_to_reports(spark, tmp_path, capsys):
-    warehouse = ["--warehouse", str(tmp_path / "warehouse")]
-    # The second line is cut off on purpose.
-    raw = deliver(tmp_path, [event_line(), '{"song": "Tu', event_line()], [song()])
-    compacted = ["--compacted", str(tmp_path / "compacted")]
-
-    def printed(*arguments):
+@pytest.fixture
+def printed(spark, capsys):
+    def run(*arguments):
         main(arguments)
         return capsys.readouterr().out.replace(" ", "")
 
-    assert "|events|2025-01-06-events.json|2|json|NULL|" in printed("validate", *raw)
-    assert "|events|userId|string|2|1.0|true|" in printed("validate", "--drift", *raw)
-    main(["compact", *raw[:4], *compacted, "--files", "1"])
-    main(["create-tables", *warehouse])
-    main(["load", *warehouse, *raw, *compacted])
-    assert "|Tune|Band|2|" in printed("report", "most_played_songs", *warehouse, "--set", "limit=1")
-    assert "|2|" in printed("sql", *warehouse, "SELECT count(*) FROM fact_songplays")
+    return run
 
-    main(["quality", *warehouse, "--report", str(tmp_path / "report.md")])
+
+def test_from_raw_files_to_reports(spark, tmp_path, printed):
+    warehouse, report = f"--warehouse={tmp_path}/warehouse", f"--report={tmp_path}/report.md"
+    # The second line is cut off on purpose.
+    lines = [event_line(length=199.5), '{"song": "Tu', event_line()]
+    events, mapping, songs, compacted = deliver(tmp_path, lines, [song()])
+
+    def validate(*options):
+        return printed("validate", events, mapping, songs, *options)
+
+    assert "|events|2025-01-06-events.json|2|json|NULL|" in validate()
+    assert "|events|userId|string|2|1.0|true|" in validate("--check=raw_key_drift")
+    main(["compact", events, songs, compacted, "--files=1"])
+    main(["create-tables", warehouse])
+    with pytest.raises(SystemExit, match="checks failed"):
+        main(["quality", warehouse, report, "--enforce"])
+
+    main(["load", warehouse, events, mapping, songs, compacted, "--round-decimals"])
+    assert "|Tune|Band|2|" in printed("report", "most_played_songs", warehouse, "--set", "limit=1")
+    assert "|2|" in printed("sql", warehouse, "SELECT count(*) FROM fact_songplays")
+    assert "|400|" in printed("sql", warehouse, "SELECT sum(length) FROM log_data")
+    assert "events.json|2|1|1|0|" in validate("--check=delivery_overlap", warehouse)
+    assert "|log_data|ts|0.0|0.0|false|" in validate(
+        "--check=delivery_null_drift", warehouse, "--rows=28"
+    )
+
+    main(["quality", warehouse, report, "--enforce"])
     assert len((tmp_path / "report.md").read_text().splitlines()) == 73
+    assert "|dim_users|user_id|2|1|2|0|2|" in printed("distribute", warehouse, "--slices=2")
+    assert "|2025|01|06|0|2|" in printed("partition", warehouse, events, mapping)
+    assert "events.json|3|1|refused|0|" in printed("load-files", warehouse, events, mapping)
 
     results = str(tmp_path / "results")
-    main(["report", "predict_lapse", *warehouse, "--set", "cutoff=2025-01-13", "--output", results])
+    main(["report", "predict_lapse", warehouse, "--set", "cutoff=2025-01-13", "--output", results])
     assert Warehouse(spark, results).read("predict_lapse").count() == 1
     with pytest.raises(SystemExit, match="cutoff"):
-        main(["report", "predict_lapse", *warehouse])
+        main(["report", "predict_lapse", warehouse])
 
 
 def test_merging_deliveries_keeps_the_keyed_tables_current(spark, tmp_path):
     root = str(tmp_path / "warehouse")
     later = event_line(ts=ms("2025-01-07"), level="paid", song="New")
-    deliveries = {
-        "monday": deliver(tmp_path / "monday", [event_line(), event_line(song="New")], [song()]),
-        "tuesday": deliver(tmp_path / "tuesday", [event_line(), later], [song(song_id="S2", title="New")]),
-    }
-    for day in ("monday", "tuesday", "tuesday"):
-        compacted = str(tmp_path / day / "compacted")
-        main(["merge", "--warehouse", root, *deliveries[day], "--compacted", compacted, "--load-id", day])
+    new_song = song(song_id="S2", title="New")
+    monday = deliver(tmp_path / "monday", [event_line(), event_line(song="New")], [song()])
+    tuesday = deliver(tmp_path / "tuesday", [event_line(), later], [new_song])
+    for delivery in (monday, tuesday, tuesday):
+        main(["merge", "--warehouse", root, *delivery, "--backfill"])
 
     warehouse = Warehouse(spark, root, database="merged_and_reopened")
     assert bag(warehouse.read("users").select("user_id", "level")) == bag([("7", "paid")])
     assert bag(warehouse.read("songplays").select("song_id")) == bag([("S1",), ("S2",), ("S2",)])
     assert bag(warehouse.read("daily_totals").select("event_count")) == bag([(2,), (1,)])
-    assert (warehouse.read("songs").count(), warehouse.read("artists").count()) == (2, 1)
+    counts = {name: warehouse.read(name).count() for name in ("songs", "artists", "hours")}
+    assert counts == {"songs": 2, "artists": 1, "hours": 2}
 
 
-def test_streams_and_self_contained_jobs(spark, tmp_path, sample_data, capsys):
+def test_streams_and_self_contained_jobs(spark, tmp_path, sample_data, printed):
     inbox, root = write_tree(tmp_path / "inbox", {}), str(tmp_path / "warehouse")
     pq.write_table(arrow_table(LOG_DATA, [event(), event()]), f"{inbox}/events.parquet")
     main(["stream", "stream_dedupe_events", "--warehouse", root, "--feed", inbox])
     assert Warehouse(spark, root).read("unique_log_data").count() == 1
 
-    main(["job", "count_check", "--data", sample_data("sf0.001")])
-    assert "fact_songplays" in capsys.readouterr().out
+    assert "fact_songplays" in printed("job", "count_check", "--data", sample_data("sf0.001"))

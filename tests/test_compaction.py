@@ -5,18 +5,20 @@ from pathlib import Path
 
 import pytest
 
+from playmart.plans import compaction
 from playmart.plans.compaction import EVENTS, SONGS, Compactor
 from playmart.plans.parsing import FILE_DATE, RejectedInput
 from playmart.sources.raw import read_event_tree, read_song_tree
-from tests.support import bag, write_tree
+from tests.support import bag, session_settings, write_tree
 
 
 @pytest.fixture
 def events(tmp_path):
+    line = '{"song":"A","x":null}'
     return write_tree(
         tmp_path / "raw events+1%[a]",
         {
-            "2018/11/2018-11-01-events.json": '{"song":"A","x":null}\r\n\n{"song":"A","x":null}\n{"cut',
+            "2018/11/2018-11-01-events.json": f'{line}\r\n\n{line}\n{{"cut',
             "a b+%41/_late/2018-11-02-events.json": '{"song":7,"event_day":0}\n',
             "2018-11-03.json": "{}\n",
             "a b+%41/events.json": "{}\n",
@@ -64,6 +66,18 @@ def test_events_are_stamped_and_bad_lines_quarantined(spark, tmp_path, events):
     assert (written.count(), len(written.inputFiles())) == (4, 1)
 
 
+def test_large_input_is_merged_into_files_of_the_target_size(spark, tmp_path, monkeypatch):
+    wanted, text = spark.sparkContext.defaultParallelism, '{"song":"A"}\n' * 100
+    files = {f"{number}/2018-11-01-events.json": text for number in range(10 * wanted)}
+    root = write_tree(tmp_path / "raw", files)
+    monkeypatch.setattr(compaction, "estimated_bytes", lambda rows: wanted * 512 * 2**20)
+    compactor = Compactor(spark, str(tmp_path / "out"))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        compactor.compact_events(root)
+    written = compactor.read(EVENTS)
+    assert (written.count(), len(written.inputFiles())) == (100 * len(files), wanted)
+
+
 def test_songs_become_lines_and_empty_files_are_reported(spark, tmp_path, songs):
     compactor = Compactor(spark, str(tmp_path / "out"))
     compactor.compact_songs(songs)
@@ -113,13 +127,11 @@ def test_empty_trees_give_finished_empty_outputs(spark, tmp_path):
 
 def test_lines_are_numbered_across_the_pieces_of_a_split_file(spark, tmp_path):
     text = "".join(f"{number}\n" for number in range(1, 5001))
-    root = write_tree(tmp_path / "raw", {"a.json": text, "b/c.json": text, "_d.json": text})
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
-    try:
+    names = ["a.json", "b/c.json", "_d.json", "_e=1/f.json"]
+    root = write_tree(tmp_path / "raw", dict.fromkeys(names, text))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         lines = read_event_tree(spark, root, numbered=True).collect()
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert len(lines) == 15_000
+    assert len(lines) == 5000 * len(names)
     assert all(line.line_no == int(line.line_text) for line in lines)
 
 

@@ -9,7 +9,8 @@ from tests.support import bag, event, frame, ms, song
 
 
 def test_late_and_repeated_events_do_not_change_a_user(spark, warehouse):
-    dimensions.upsert_users(warehouse, frame(spark, LOG_DATA, [event(ts=5), event(userid="8", ts=5)]))
+    history = [event(ts=5), event(userid="8", ts=5)]
+    dimensions.upsert_users(warehouse, frame(spark, LOG_DATA, history))
     delivery = [event(ts=4, level="paid"), event(userid="8", ts=6, level=None), event(userid="")]
     first = dimensions.upsert_users(warehouse, frame(spark, LOG_DATA, delivery)).read_with_change()
     again = dimensions.upsert_users(warehouse, frame(spark, LOG_DATA, delivery)).read_with_change()
@@ -30,17 +31,19 @@ def test_a_corrected_song_replaces_values_with_nulls_too(spark, warehouse):
 
 def test_merging_songplays_again_adds_no_rows_and_no_rejects(spark, warehouse):
     songs = frame(spark, SONG_DATA, [song()])
-    events = frame(spark, LOG_DATA, [event(ts=-400, level="paid"), event(ts=-300), event(userid=None)])
+    plays = [event(ts=-400, level="paid"), event(ts=-300), event(userid=None)]
+    events = frame(spark, LOG_DATA, plays)
     assert bag(facts.merge_songplays(warehouse, events, songs).select("level")) == bag([("paid",)])
     assert facts.merge_songplays(warehouse, events, songs).isEmpty()
     # The same second, and so the same id, from the other side of midnight.
-    assert facts.merge_songplays(warehouse, frame(spark, LOG_DATA, [event(ts=400)]), songs).isEmpty()
+    after_midnight = frame(spark, LOG_DATA, [event(ts=400)])
+    assert facts.merge_songplays(warehouse, after_midnight, songs).isEmpty()
     table = warehouse.table("songplays")
     assert table.read().count() == facts.unidentified_songplays(table).count() == 1
 
 
 def test_backfill_adds_each_waiting_play_once(spark, warehouse):
-    events = frame(spark, LOG_DATA, [event(), event(song="Late"), event(song="Late"), event(song="No")])
+    events = frame(spark, LOG_DATA, [event(song=t) for t in ("Tune", "Late", "Late", "No")])
     songs = frame(spark, SONG_DATA, [song()])
     new_songs = frame(spark, SONG_DATA, [song(song_id="S9"), song(song_id="S2", title="Late")])
     fact = warehouse.create(FACT_SONGPLAYS, fact_songplays(events, songs))

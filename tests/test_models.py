@@ -10,18 +10,13 @@ from pyspark.sql import functions as F
 
 from playmart.functions.time import midnight_ms
 from playmart.models import forecast, propensity, recommendations, scenes, segments
-from playmart.plain_sql import statement, with_dependencies
+from playmart.plain_sql import statement
 from playmart.schema import LOG_DATA
 from playmart.sources.tables import read_events
 from tests.support import assert_equals_sql, bag, event, frame, ms, query, write_data_folder
 
 CUTOFF = dt.date(2025, 1, 13)
 CUTOFF_MS = midnight_ms(CUTOFF)
-AHEAD = f"ts >= {CUTOFF_MS} AND ts < {ms('2025-01-27')}"
-
-
-def on_events(sql):
-    return with_dependencies(f"-- uses: timed_events\n{sql}")
 
 
 def auc(outcomes, scores):
@@ -30,14 +25,13 @@ def auc(outcomes, scores):
     return (ranks[outcomes].mean() - (positives + 1) / 2) / (len(outcomes) - positives)
 
 
-def played_artists(data_dir, when):
-    sql = f"""SELECT userid, list(DISTINCT artist) FROM timed_events
-              WHERE is_play AND userid <> '' AND artist IS NOT NULL AND {when} GROUP BY 1"""
-    return {user: set(artists) for user, artists in query(data_dir, on_events(sql)).fetchall()}
+def played_artists(data_dir, training):
+    rows = query(data_dir, statement("played_artists")).fetchall()
+    return {user: set(artists) for user, is_training, artists in rows if is_training == training}
 
 
 def checked_recommendations(spark, data_dir):
-    known = played_artists(data_dir, f"ts < {CUTOFF_MS}")
+    known = played_artists(data_dir, training=True)
     artists = set().union(*known.values())
     rows = recommendations.run_recommend_artists(spark, data_dir).toPandas()
     assert set(rows.user_id) == {user for user, heard in known.items() if artists - heard}
@@ -51,14 +45,15 @@ def checked_recommendations(spark, data_dir):
 def test_recommendations_beat_popularity_without_seeing_the_future(spark, sample_data):
     data_dir = sample_data("sf0.01")
     known, rows = checked_recommendations(spark, data_dir)
-    later = played_artists(data_dir, f"ts >= {CUTOFF_MS}")
+    later = played_artists(data_dir, training=False)
     listeners = pd.Series([artist for heard in known.values() for artist in heard]).value_counts()
     popular = sorted(listeners.index, key=lambda artist: (-listeners[artist], artist))
     baseline = sum(
         len(later.get(user, set()).intersection([a for a in popular if a not in heard][:10]))
         for user, heard in known.items()
     )
-    assert sum(row.artist in later.get(row.user_id, ()) for row in rows.itertuples()) > 1.5 * baseline
+    hits = sum(row.artist in later.get(row.user_id, ()) for row in rows.itertuples())
+    assert hits > 1.5 * baseline
 
     past = read_events(spark, data_dir).where(F.col("ts") < CUTOFF_MS).repartition(3)
     assert bag(recommendations.recommend_artists(past, CUTOFF)) == bag(rows.itertuples(index=False))
@@ -85,7 +80,8 @@ def test_scenes_recover_planted_genres(spark):
 def test_song_vectors_place_held_out_neighbours_close(spark, sample_data):
     data_dir = sample_data("sf0.01")
     past = read_events(spark, data_dir).where(F.col("ts") < CUTOFF_MS)
-    vectors = {row[:2]: np.array(row.vector) for row in recommendations.song_vectors(past).collect()}
+    learned = recommendations.song_vectors(past).collect()
+    vectors = {row[:2]: np.array(row.vector) for row in learned}
     plays = query(data_dir, statement("consecutive_plays")).fetchall()
     assert set(vectors) == {play[1:3] for play in plays if play[0] < CUTOFF_MS}
     assert np.allclose(np.linalg.norm(list(vectors.values()), axis=1), 1, atol=1e-5)
@@ -101,27 +97,14 @@ def test_song_vectors_place_held_out_neighbours_close(spark, sample_data):
 @pytest.mark.parametrize(
     "job, facts",
     [
-        (
-            propensity.predict_lapse,
-            f"""SELECT userid AS user_id, count(*) FILTER (ts < {CUTOFF_MS}) AS events_before,
-                       NOT bool_or({AHEAD}) AS lapsed
-                FROM log_data WHERE userid <> '' GROUP BY 1 HAVING events_before > 0""",
-        ),
-        (
-            propensity.predict_upgrade,
-            f"""SELECT userid AS user_id,
-                       count(*) FILTER (ts < {CUTOFF_MS} AND page = 'Upgrade') AS offers_seen,
-                       count(*) FILTER ({AHEAD} AND page = 'Submit Upgrade') > 0 AS upgraded
-                FROM log_data WHERE userid <> '' GROUP BY 1
-                HAVING last(level ORDER BY ts, level)
-                       FILTER (ts < {CUTOFF_MS} AND level IS NOT NULL) = 'free'""",
-        ),
+        (propensity.predict_lapse, "lapse_outcomes"),
+        (propensity.predict_upgrade, "upgrade_outcomes"),
     ],
     ids=["lapse", "upgrade"],
 )
 def test_propensities(spark, sample_data, awkward_data, job, facts):
     awkward = job(read_events(spark, awkward_data), CUTOFF)
-    assert_equals_sql(awkward.drop("probability"), awkward_data, facts)
+    assert_equals_sql(awkward.drop("probability"), awkward_data, statement(facts))
     assert awkward.toPandas().probability.between(0, 1).all()
 
     events = read_events(spark, sample_data("sf0.1"))
@@ -134,12 +117,7 @@ def test_propensities(spark, sample_data, awkward_data, job, facts):
 def test_segments_are_tight_and_all_used(spark, sample_data):
     data_dir = sample_data("sf0.01")
     result = segments.run_listener_segments(spark, data_dir)
-    sql = """SELECT userid AS user_id, ln(count(*)) AS log_plays,
-                    ln(count(DISTINCT event_date)) AS log_days,
-                    count(*) FILTER (level = 'paid') / count(*) AS paid_share,
-                    count(*) FILTER (hour(event_time) <= 5) / count(*) AS night_share
-             FROM timed_events WHERE is_play AND userid <> '' AND ts IS NOT NULL GROUP BY 1"""
-    assert_equals_sql(result.drop("segment"), data_dir, on_events(sql))
+    assert_equals_sql(result.drop("segment"), data_dir, statement("listener_features"))
 
     users = result.toPandas()
     points = users[segments.FEATURES] / users[segments.FEATURES].std(ddof=0)
@@ -152,17 +130,20 @@ def test_segments_are_tight_and_all_used(spark, sample_data):
 
 def test_forecast_beats_a_flat_line(spark, sample_data):
     cutoff, events = dt.date(2025, 1, 20), read_events(spark, sample_data("sf0.1"))
-    week = forecast.forecast_hourly_plays(events, cutoff).toPandas().set_index(["event_date", "hour"])
-    sql = "SELECT event_date, hour(event_time), count(*) FROM timed_events WHERE is_play GROUP BY ALL"
-    hours = {row[:2]: row[2] for row in query(sample_data("sf0.1"), on_events(sql)).fetchall()}
-    assert len(week) == 168 and list(week.actual_plays) == [hours.get(slot, 0) for slot in week.index]
+    slot = ["event_date", "hour"]
+    week = forecast.forecast_hourly_plays(events, cutoff).toPandas().set_index(slot)
+    counted = query(sample_data("sf0.1"), statement("hourly_plays")).fetchall()
+    hours = {row[:2]: row[2] for row in counted}
+    assert len(week) == 168
+    assert list(week.actual_plays) == [hours.get(hour, 0) for hour in week.index]
 
     flat = sum(hours.get((day - dt.timedelta(7), hour), 0) for day, hour in week.index) / 168
     error = (week.forecast_plays - week.actual_plays).abs().sum()
     assert error < 0.5 * (flat - week.actual_plays).abs().sum()
 
     blind = forecast.forecast_hourly_plays(events.where(F.col("ts") < midnight_ms(cutoff)), cutoff)
-    assert {r[:2]: r.forecast_plays for r in blind.collect()} == pytest.approx(week.forecast_plays.to_dict())
+    unaware = {row[:2]: row.forecast_plays for row in blind.collect()}
+    assert unaware == pytest.approx(week.forecast_plays.to_dict())
 
 
 @pytest.mark.parametrize(

@@ -9,12 +9,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playmart.functions.time import DAY_MS
-from playmart.operators import sequences
 from playmart.operators.cooccurrence import frequent_pairs, frequent_sets
 from playmart.operators.edit_distance import edit_distance_join
+from playmart.operators.frames import repeat_rows
 from playmart.operators.graph import connected_components
-from playmart.operators.pruning import near_days_of
-from playmart.operators.skew import SALT, Salting, salted_join
+from playmart.operators.pruning import Days, narrowed_to
+from playmart.operators.sequences import Timeline
+from playmart.operators.skew import SALT, HotKeys, salted_join
 from tests.support import bag, tuples
 
 
@@ -32,29 +33,47 @@ def test_salted_join_equals_a_plain_join(spark, no_broadcast, skewed, how):
 
 
 def test_salting_splits_hot_keys_and_no_others(skewed):
-    salting = Salting.probe(skewed, ["key"])
-    sizes = salting.scatter(skewed).groupBy("key", SALT).count().collect()
-    assert len(salting.ways_by_hash) == 2
+    hot = HotKeys.probe(skewed, ["key"])
+    sizes = hot.scatter(skewed).groupBy("key", SALT).count().collect()
+    assert len(hot.ways_by_hash) == 2
     assert max(row["count"] for row in sizes) <= 30_000 / 8
 
 
-def test_chunked_windows_equal_plain_windows(spark):
+@pytest.mark.parametrize("descending", [False, True])
+def test_chunked_windows_equal_plain_windows(spark, descending):
     draw = random.Random(3)
-    points = {(draw.choice([0, 0, draw.randrange(40)]), draw.randrange(-200, 200)) for _ in range(500)}
+    keys = (draw.choice([0, 0, draw.randrange(40)]) for _ in range(500))
+    points = {(key, draw.randrange(-200, 200)) for key in keys}
     rows = tuples(spark, "key int, at int, value int", [(*p, draw.randint(-9, 9)) for p in points])
-    timeline = {"keys": ["key"], "order": ["at"], "chunk": F.floor(F.col("at") / 7)}
-    window, value = Window.partitionBy("key").orderBy("at"), F.col("value")
+    timeline = Timeline(["key"], ["at"], F.floor(F.col("at") / 7), descending)
+    window = Window.partitionBy("key").orderBy(F.desc("at") if descending else "at")
+    value = F.col("value")
     sparse = F.when(value > 7, -F.col("at"))
     cases = [
-        (sequences.with_next(rows, columns=["at"], **timeline), F.lead(F.struct("at"))),
-        (sequences.with_previous(rows, columns=["at"], **timeline), F.lag(F.struct("at"))),
-        (sequences.with_running_sum(rows, value=value, name="x", **timeline), F.sum(value)),
-        (sequences.with_running_min(rows, value=sparse, name="x", **timeline), F.min(sparse)),
+        (timeline.with_next(rows, "at"), F.lead(F.struct("at"))),
+        (timeline.with_previous(rows, "at"), F.lag(F.struct("at"))),
+        (timeline.with_running_sum(rows, "x", value), F.sum(value)),
+        (timeline.with_running_min(rows, "x", sparse), F.min(sparse)),
     ]
     for chunked, plain in cases:
         assert bag(chunked) == bag(rows.withColumn("x", plain.over(window)))
 
 
+def test_only_hot_groups_are_cut_into_chunks(skewed):
+    def label(rows, timeline):
+        return rows.withColumn("chunked", F.lit(timeline.chunk is not None))
+
+    labelled = Timeline(["key"], ["key"], F.lit(0)).apply(skewed, label)
+    assert bag(labelled.drop("chunked")) == bag(skewed)
+    assert bag(labelled.where("chunked").select("key").distinct()) == bag([(7,), (None,)])
+
+
+def test_rows_are_repeated_across_block_borders(spark):
+    counts = {"a": 1, "b": 10_000, "c": 20_001}
+    repeated = repeat_rows(tuples(spark, "key string, n bigint", counts.items()), "n", "no")
+    assert bag(repeated) == bag((key, no + 1) for key, n in counts.items() for no in range(n))
+
+
 def levenshtein(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
@@ -67,10 +86,11 @@ def levenshtein(a, b):
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 3])
 def test_edit_distance_join_misses_nothing(spark, max_edits):
     draw = random.Random(max_edits)
-    lefts, rights = (
-        {(draw.randrange(2), "".join(draw.choices("ab🎵", k=draw.randrange(10)))) for _ in range(300)}
-        for _ in range(2)
-    )
+
+    def word():
+        return "".join(draw.choices("ab🎵", k=draw.randrange(10)))
+
+    lefts, rights = ({(draw.randrange(2), word()) for _ in range(300)} for _ in range(2))
     joined = edit_distance_join(
         tuples(spark, "block int, l string", lefts),
         tuples(spark, "block int, r string", rights),
@@ -79,8 +99,9 @@ def test_edit_distance_join_misses_nothing(spark, max_edits):
         "r",
         max_edits,
     )
-    pairs = [(b, l, r, levenshtein(l, r)) for b, l in lefts for other, r in rights if b == other]
-    assert bag(joined.select("block", "l", "r", "edits")) == bag(p for p in pairs if p[3] <= max_edits)
+    pairs = [(no, a, b, levenshtein(a, b)) for no, a in lefts for other, b in rights if no == other]
+    near = [pair for pair in pairs if pair[3] <= max_edits]
+    assert bag(joined.select("block", "l", "r", "edits")) == bag(near)
 
 
 def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
@@ -136,5 +157,14 @@ def test_pruning_passes_every_touched_day_and_skips_the_widest_gaps(spark):
     days = [-1, *range(100, 200, 2), 1000]
     arrived = tuples(spark, "ts bigint", [(day * DAY_MS + 5,) for day in days] + [(None,)])
     stored = tuples(spark, "ts bigint", [(day * DAY_MS,) for day in range(-5, 1100)] + [(None,)])
-    passed = {ts if ts is None else ts // DAY_MS for (ts,) in stored.where(near_days_of(arrived)).collect()}
+    nearby = stored.where(Days.of(arrived).near("ts")).collect()
+    passed = {ts if ts is None else ts // DAY_MS for (ts,) in nearby}
     assert {None, *days} <= passed <= {None, -1, *range(100, 199), 1000}
+
+
+def test_narrowing_keeps_the_wanted_keys_and_everything_if_they_are_many(spark, request):
+    stored = tuples(spark, "key int, value int", [(1, 1), (1, 1), (2, 2), (None, 3)])
+    keys = tuples(spark, "key int", [(1,), (1,), (None,)])
+    assert bag(narrowed_to(stored, keys)) == bag([(1, 1), (1, 1), (None, 3)])
+    request.getfixturevalue("no_broadcast")
+    assert bag(narrowed_to(stored, keys)) == bag(stored)

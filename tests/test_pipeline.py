@@ -6,14 +6,17 @@ import logging
 
 import pytest
 
+from playmart.analytics.most_played import most_played_songs
+from playmart.plain_sql import statement
 from playmart.plans import layout, pipeline, staging, star
 from playmart.plans.parsing import FILE_DATE, RejectedInput, accepted, parse_events
 from playmart.quality.tables import count_check
 from playmart.schema import ID_COLUMNS, LOG_DATA, SONG_DATA, WAREHOUSE_TABLES
-from playmart.plain_sql import statement
+from playmart.sources.tables import read_staging
 from playmart.sources.warehouse import Warehouse
 from tests.support import (
     MAPPING,
+    assert_equals_sql,
     bag,
     event,
     event_line,
@@ -73,7 +76,9 @@ def test_songplay_ids_and_what_reaches_the_fact(spark):
     ]
     songs = frame(spark, SONG_DATA, [song(), song(title=None)])
     ids = star.fact_songplays(frame(spark, LOG_DATA, events), songs).select("songplay_id")
-    assert bag(ids) == bag([("2024-03-10 02:30:07-7-S1",), ("2025-01-06 12:00:00--S1",), (None,), (None,)])
+    assert bag(ids) == bag(
+        [("2024-03-10 02:30:07-7-S1",), ("2025-01-06 12:00:00--S1",), (None,), (None,)]
+    )
 
 
 def test_refresh_replaces_and_load_appends(spark, warehouse, delivery, caplog):
@@ -106,13 +111,26 @@ def test_a_load_that_stops_at_every_step_ends_like_an_unbroken_one(spark, wareho
             stopping = Warehouse(spark, warehouse.root.path, audit=stop)
             pipeline.load_delivery(stopping, delivery, "monday", concurrently=False)
         assert pipeline.finished_steps(warehouse, "monday") == STEPS[:done]
-        assert row_counts(warehouse) == {s: ROWS_OF_ONE_LOAD[s] * (s in STEPS[:done]) for s in STEPS}
+        committed = {step: ROWS_OF_ONE_LOAD[step] for step in STEPS[:done]}
+        assert row_counts(warehouse) == dict.fromkeys(STEPS, 0) | committed
 
     assert pipeline.load_delivery(warehouse, delivery, "monday") == STEPS[-1:]
     assert pipeline.load_delivery(warehouse, delivery, "monday") == []
     assert row_counts(warehouse) == ROWS_OF_ONE_LOAD
 
 
+def test_a_load_without_a_name_resumes_if_unfinished_and_else_appends(spark, warehouse, delivery):
+    def stop(name, draft):
+        if name == "dim_songs":
+            raise InterruptedError
+
+    with pytest.raises(InterruptedError):
+        pipeline.load_delivery(Warehouse(spark, warehouse.root.path, audit=stop), delivery)
+    assert pipeline.load_delivery(warehouse, delivery) == ["dim_songs"]
+    assert row_counts(warehouse) == ROWS_OF_ONE_LOAD
+    assert pipeline.load_delivery(warehouse, delivery) == STEPS
+
+
 def test_a_strict_load_leaves_the_tables_unchanged(warehouse, delivery):
     pipeline.full_refresh(warehouse, delivery)
     with pytest.raises(RejectedInput, match="log_data.status"):
@@ -153,9 +171,11 @@ def test_recreated_catalogue_has_the_declared_columns(spark, sample_data):
         sql = statement(name) if name.startswith(("fact", "dim")) else f"FROM {name}"
         expected = query(sample_data("sf0.001"), sql)
         listed = sorted((row for row in rows if row.table_name == name), key=lambda r: r.column_no)
-        types = [str(t).lower().replace("varchar", "string").replace("integer", "int") for t in expected.types]
-        assert [(row.column_name, row.data_type) for row in listed] == list(zip(expected.columns, types))
-    limits = {(row.data_type == "string", row.column_name == "gender", row.max_length) for row in rows}
+        spellings = {"VARCHAR": "string", "INTEGER": "int"}
+        types = [spellings.get(str(kind), str(kind).lower()) for kind in expected.types]
+        assert [row.column_name for row in listed] == expected.columns
+        assert [row.data_type for row in listed] == types
+    limits = {(r.data_type == "string", r.column_name == "gender", r.max_length) for r in rows}
     assert limits == {(True, True, 1), (True, False, 255), (False, False, None)}
 
 
@@ -168,7 +188,8 @@ def test_distribution_keeps_each_key_in_one_slice(spark, request, data):
         sql = f"SELECT count(*) FROM ({statement(row.table_name)}) GROUP BY {row.key_column}"
         sizes = [size for (size,) in query(data_dir, sql).fetchall()]
         assert row[2:6] == (sum(sizes), len(sizes), max(sizes, default=0), 0)
-        assert max(row.largest_key_rows, row.row_count / 16) <= row.largest_slice_rows <= row.row_count
+        fewest = max(row.largest_key_rows, row.row_count / 16)
+        assert fewest <= row.largest_slice_rows <= row.row_count
 
 
 def test_distributed_tables_join_without_a_shuffle(spark, warehouse, no_broadcast):
@@ -178,3 +199,20 @@ def test_distributed_tables_join_without_a_shuffle(spark, warehouse, no_broadcas
     assert joined.count() == 2
     assert "Exchange" not in joined._jdf.queryExecution().executedPlan().toString()
     assert warehouse.table("l_by_id").spec.distribute_by == "id"
+
+
+def test_a_star_that_is_created_distributed_stays_so_over_loads(warehouse, delivery):
+    pipeline.full_refresh(warehouse, delivery, slices=4)
+    assert row_counts(warehouse) == ROWS_OF_ONE_LOAD
+    pipeline.load_delivery(warehouse, delivery)
+    balance = layout.slice_balance(warehouse.table("dim_songs")).first()
+    assert (balance.key_column, balance.row_count, balance.split_keys) == ("song_id", 6, 0)
+
+
+def test_the_distributed_star_gives_the_same_most_played_songs(spark, warehouse, awkward_data):
+    read = star.star_of(*read_staging(spark, awkward_data))
+    tables = [
+        layout.distribute(warehouse, name, read(name), ID_COLUMNS[name], 4).read()
+        for name in ("fact_songplays", "dim_songs", "dim_artists")
+    ]
+    assert_equals_sql(most_played_songs(*tables), awkward_data, statement("most_played_songs"))

@@ -6,30 +6,32 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from playmart.functions.time import MINUTE_MS
+from playmart.functions.time import DAY_MS, MINUTE_MS
 from playmart.plain_sql import statement
 from playmart.schema import EVENT_LINES, LOG_DATA
 from playmart.sources.tables import read_songs
 from playmart.sources.warehouse import Warehouse
-from playmart.streaming import ingest, summaries, visits
+from playmart.streaming import errors, ingest, summaries, trending, visits
 from playmart.streaming.runner import read_feed
-from tests.support import MAPPING, arrow_table, assert_equals_sql, bag, event
+from tests.support import MAPPING, arrow_table, assert_equals_sql, bag, event, write_data_folder
 
 STREAMS = [
     ingest.stream_load_events,
     ingest.stream_songplays,
     ingest.stream_dedupe_events,
-    ingest.stream_plays_before_errors,
+    errors.stream_plays_before_errors,
     summaries.stream_current_users,
     summaries.stream_hourly_activity,
     summaries.stream_daily_null_check,
-    summaries.stream_trending_songs,
+    trending.stream_trending_songs,
     visits.stream_user_visits,
 ]
 
 
 def stop_before_commit(name, draft):
-    raise InterruptedError
+    """Stop before the result commits. A stream's own history table has committed by then."""
+    if name not in (errors.PLAYS_AND_ERRORS.name, trending.SLIDE_PLAYS.name):
+        raise InterruptedError
 
 
 def forget_last_commit(warehouse):
@@ -67,10 +69,36 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(
     if job is ingest.stream_load_events:
         columns = ["file_path", "line_no", "reason", "column_name"]
         refused = ingest.refused_lines(warehouse.table("traced_log_data")).select(*columns)
-        sql = f"SELECT {', '.join(columns)} FROM ({statement('load_errors')}) WHERE source = 'events'"
+        listed = statement("load_errors")
+        sql = f"SELECT {', '.join(columns)} FROM ({listed}) WHERE source = 'events'"
         assert_equals_sql(refused, awkward_data, sql)
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        errors.stream_plays_before_errors,
+        ingest.stream_dedupe_events,
+        trending.stream_trending_songs,
+        visits.stream_user_visits,
+    ],
+    ids=lambda job: job.__name__,
+)
+def test_a_batch_finds_the_stored_rows_of_neighbouring_days(spark, warehouse, tmp_path, job):
+    def around(day, *songs):
+        edges = [day * DAY_MS, (day + 1) * DAY_MS - 1]
+        return [event(ts=ts, song=s, status=n) for ts in edges for s in songs for n in (200, 503)]
+
+    batches = [around(0, "A", "B"), around(-1, "B"), around(1, "B", "C"), around(0, "A", "A")]
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    for number, events in enumerate(batches):
+        pq.write_table(arrow_table(LOG_DATA, events), inbox / f"{number}.parquet")
+    live = job(read_feed(spark, str(inbox), LOG_DATA, files_per_batch=1), warehouse)
+    data_dir = write_data_folder(tmp_path, log_data=sum(batches, []))
+    assert_equals_sql(live.result(), data_dir, statement(job.__name__))
+
+
 def test_late_events_extend_and_join_visits(spark, warehouse, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
@@ -78,8 +106,9 @@ def test_late_events_extend_and_join_visits(spark, warehouse, tmp_path):
     def arrive(*minutes):
         events = [event(ts=int(minute * MINUTE_MS)) for minute in minutes]
         pq.write_table(arrow_table(LOG_DATA, events), inbox / f"at{minutes[0]}.parquet")
-        stored = visits.stream_user_visits(read_feed(spark, str(inbox), LOG_DATA), warehouse).result()
-        return bag((r.start_ts / MINUTE_MS, r.end_ts / MINUTE_MS, r.event_count) for r in stored.collect())
+        live = visits.stream_user_visits(read_feed(spark, str(inbox), LOG_DATA), warehouse)
+        stored = live.result().collect()
+        return bag((v.start_ts / MINUTE_MS, v.end_ts / MINUTE_MS, v.event_count) for v in stored)
 
     assert arrive(0, 60, 90.5) == bag([(0, 0, 1), (60, 60, 1), (90.5, 90.5, 1)])
     assert arrive(30) == bag([(0, 60, 3), (90.5, 90.5, 1)])

@@ -41,8 +41,9 @@ def test_a_named_batch_is_stored_once_and_reads_are_snapshots(spark, warehouse):
 def test_stopped_writes_show_nothing(spark, warehouse):
     warehouse.create(PAIRS, pairs(spark, ("a", 1)))
     stopping = Warehouse(spark, warehouse.root.path, audit=stop)
+    notes = pairs(spark, ("n", 0))
     with pytest.raises(InterruptedError):
-        stopping.table("pairs").append(pairs(spark, ("b", 2)), attach={"notes": pairs(spark, ("n", 0))})
+        stopping.table("pairs").append(pairs(spark, ("b", 2)), attach={"notes": notes})
     with pytest.raises(InterruptedError):
         stopping.create(PAIRS, pairs(spark, ("c", 3)))
     assert bag(warehouse.read("pairs")) == bag([("a", 1)])
@@ -64,7 +65,8 @@ def test_readers_do_not_see_a_written_batch_before_its_commit(spark, warehouse):
 def test_a_new_catalogue_finds_stored_tables_but_not_dropped_ones(spark, warehouse):
     warehouse.create(PAIRS, pairs(spark, ("old", 0)))
     warehouse.create(PAIRS, pairs(spark, ("new", 1)))
-    warehouse.create(TableSpec("by_key", PAIRS.columns, ["key"])).overwrite(pairs(spark, ("01", 1)))
+    partitioned = warehouse.create(TableSpec("by_key", PAIRS.columns, ["key"]))
+    partitioned.replace_partitions(pairs(spark, ("01", 1)))
     warehouse.save("dropped", pairs(spark, ("x", 9)))
     warehouse.drop("dropped")
     warehouse.drop("never_there")
