@@ -67,7 +67,8 @@ def top_artists(events: DataFrame, songs: DataFrame, limit: int = 100) -> DataFr
         .withColumn("chart_rank", F.row_number().over(Window.orderBy(*order))),
         "artist-chart",
     )
-    charted = listed.join(chart, "artist_id", "semi")
+    # The chart has at most ``limit`` rows.
+    charted = listed.join(F.broadcast(chart), "artist_id", "semi")
     names = charted.groupBy("artist_id").agg(F.min("artist_name").alias("name"))
     reach = (
         salted_join(requests, catalogue_entries(charted, "artist_id"), SONG_KEY)

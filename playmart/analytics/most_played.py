@@ -1,7 +1,14 @@
-"""The warehouse's headline question, asked of the star schema: which songs are played most?"""
+"""The warehouse's headline question, asked of the star schema: which songs are played most?
+
+The dimensions repeat their ids, so joining them counts a play once per catalogue row of its song
+and of its artist. That join is never built: each table is counted by its own keys, and the counts
+are multiplied.
+"""
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +22,23 @@ from playmart.sources.tables import read_staging
 _IDS = ["song_id", "artist_id"]
 
 
+@dataclass(frozen=True)
+class _Labels:
+    """A dimension as the ``copies`` of each ``id`` and ``label``, which is a title or a name."""
+
+    rows: DataFrame
+    id: str
+    label: str
+
+    @classmethod
+    def of(cls, dimension: DataFrame, id_column: str, label: str) -> _Labels:
+        grouped = dimension.where(has_values(id_column)).groupBy(id_column, label)
+        return cls(grouped.agg(F.count("*").alias("copies")), id_column, label)
+
+    def per_id(self, aggregate: str) -> DataFrame:
+        return self.rows.groupBy(self.id).agg(F.expr(aggregate))
+
+
 def most_played_songs(
     fact: DataFrame,
     song_rows: DataFrame,
@@ -22,15 +46,13 @@ def most_played_songs(
     limit: int = 10,
     max_labels: int = 64,
 ) -> DataFrame:
-    """The ``limit`` pairs of title and artist name with most rows in the star's three-way join.
+    """The ``limit`` pairs of ``title`` and artist ``name`` with most rows in the star's join.
 
-    The dimensions repeat their ids, so the join counts a play once per catalogue row of its song
-    and of its artist; ``song_play_counts`` gives true plays. That join is never built: each table
-    is counted by its own keys and the counts are multiplied. If some id has more than
-    ``max_labels`` titles or names, even pairing those is too costly, and the ones that cannot reach
-    the top are dropped first. Ties go to the smaller title, then name, nulls last.
+    Ties go to the smaller title, then name, nulls last. ``song_play_counts`` gives true plays.
+    ``max_labels`` changes no result: if some id has more titles or names than that, a plan is
+    chosen that takes more steps but does not pair them all up.
     """
-    plays = _counted(fact, _IDS, [], "plays")
+    plays = fact.where(has_values(*_IDS)).groupBy(*_IDS).agg(F.count("*").alias("plays"))
     return _top_pairs(plays, song_rows, artist_rows, limit, max_labels)
 
 
@@ -46,81 +68,80 @@ def most_played_in_staging(
 def _top_pairs(
     plays: DataFrame, song_rows: DataFrame, artist_rows: DataFrame, limit: int, max_labels: int
 ) -> DataFrame:
-    titles = _counted(song_rows, ["song_id"], ["title"], "title_rows")
-    names = _counted(artist_rows, ["artist_id"], ["name"], "name_rows")
-
-    ids = titles.selectExpr("song_id AS id", "true AS is_song").union(
-        names.selectExpr("artist_id", "false")
-    )
-    if not ids.groupBy("id", "is_song").count().where(F.col("count") > max_labels).isEmpty():
-        plays = materialize(plays.groupBy(*_IDS).agg(F.sum("plays").alias("plays")), "plays")
-        titles, names = _contenders(plays, titles, names, limit)
-
-    titled = salted_join(plays, titles, "song_id", costly_left=True)
+    titles = _Labels.of(song_rows, "song_id", "title")
+    names = _Labels.of(artist_rows, "artist_id", "name")
+    widths = titles.per_id("count(*) AS labels").union(names.per_id("count(*) AS labels"))
+    if widths.where(F.col("labels") > max_labels).isEmpty():
+        pairs = _pairs(plays, titles, names)
+    else:
+        pairs = _contending_pairs(plays, titles, names, limit)
     return (
-        salted_join(titled, names, "artist_id", costly_left=True)
-        .groupBy("title", "name")
-        .agg(F.expr("sum(plays * title_rows * name_rows) AS cnt"))
+        pairs.groupBy("title", "name")
+        .agg(F.sum("plays").alias("cnt"))
         .orderBy(F.desc("cnt"), F.asc_nulls_last("title"), F.asc_nulls_last("name"))
         .limit(limit)
     )
 
 
-def _counted(rows: DataFrame, ids: list[str], labels: list[str], name: str) -> DataFrame:
-    return rows.where(has_values(*ids)).groupBy(*ids, *labels).agg(F.count("*").alias(name))
-
-
-def _contenders(
-    plays: DataFrame, titles: DataFrame, names: DataFrame, limit: int
-) -> tuple[DataFrame, DataFrame]:
-    """Keep the titles and names whose best possible count reaches a count that is certain."""
-    by_title = _bounds(plays, titles, "song_id", "title", names, "artist_id", "name")
-    by_name = _bounds(plays, names, "artist_id", "name", titles, "song_id", "title")
+def _pairs(plays: DataFrame, first: _Labels, second: _Labels) -> DataFrame:
+    """Replace one id by its labels, add up what then coincides, and replace the other id."""
+    half = (
+        salted_join(plays, first.rows, first.id, costly_left=True)
+        .groupBy(first.label, second.id)
+        .agg(F.expr("sum(plays * copies) AS plays"))
+    )
+    whole = salted_join(half, second.rows, second.id, costly_left=True)
+    return whole.selectExpr("title", "name", "plays * copies AS plays")
 
-    def certain_count(bounds: DataFrame) -> int:
-        best = bounds.orderBy(F.desc("at_least")).take(limit)
-        return best[-1].at_least if len(best) == limit > 0 else 0
 
-    bar = max(certain_count(by_title), certain_count(by_name))
+def _contending_pairs(plays: DataFrame, titles: _Labels, names: _Labels, limit: int) -> DataFrame:
+    """``_pairs`` for ids with very many labels, leaving out labels that cannot reach the top.
 
-    def within_reach(rows: DataFrame, bounds: DataFrame, label: str) -> DataFrame:
-        kept = bounds.where(F.col("at_most") >= bar).select("label")
-        labelled = rows.withColumn("label", F.struct(label))
-        return materialize(salted_join(labelled, kept, "label", "semi").drop("label"), "contenders")
+    Each play then starts with the id that has fewer labels left, so a crowded id is expanded last,
+    when its plays have been added up.
+    """
+    plays = materialize(plays.groupBy(*_IDS).agg(F.sum("plays").alias("plays")), "plays")
+    title_bounds, name_bounds = _bounds(plays, titles, names), _bounds(plays, names, titles)
+    bar = max(_certain_count(title_bounds, limit), _certain_count(name_bounds, limit))
+    titles, names = _reaching(titles, title_bounds, bar), _reaching(names, name_bounds, bar)
 
-    return within_reach(titles, by_title, "title"), within_reach(names, by_name, "name")
+    plays = salted_join(plays, titles.per_id("count(*) AS titles"), titles.id)
+    plays = materialize(salted_join(plays, names.per_id("count(*) AS names"), names.id), "plays")
+    titles_first = _pairs(plays.where("titles <= names"), titles, names)
+    return titles_first.union(_pairs(plays.where("titles > names"), names, titles))
 
 
-def _bounds(
-    plays: DataFrame,
-    own: DataFrame,
-    own_id: str,
-    label: str,
-    other: DataFrame,
-    other_id: str,
-    other_label: str,
-) -> DataFrame:
+def _bounds(plays: DataFrame, own: _Labels, other: _Labels) -> DataFrame:
     """For each label of ``own``, limits on the count of its best pair with a label of ``other``.
 
     The label is wrapped in a struct, so that null joins like any other value.
     """
-    heaviest = other.groupBy(other_id).agg(F.max(f"{other_label}_rows").alias("heaviest"))
     per_id = (
-        salted_join(plays, heaviest, other_id)
-        .groupBy(own_id)
+        salted_join(plays, other.per_id("max(copies) AS heaviest"), other.id)
+        .groupBy(own.id)
         .agg(F.expr("max(plays * heaviest) AS best"), F.expr("sum(plays * heaviest) AS summed"))
     )
     bounds = (
-        salted_join(own, per_id, own_id)
-        .groupBy(F.struct(label).alias("label"))
-        .agg(
-            F.expr(f"max({label}_rows * best) AS at_least"),
-            F.expr(f"sum({label}_rows * summed) AS at_most"),
-        )
+        salted_join(own.rows, per_id, own.id, costly_left=True)
+        .groupBy(F.struct(own.label).alias("wrapped"))
+        .agg(F.expr("max(copies * best) AS at_least"), F.expr("sum(copies * summed) AS at_most"))
     )
     return materialize(bounds, "bounds")
 
 
+def _certain_count(bounds: DataFrame, limit: int) -> int:
+    """A count that at least ``limit`` pairs are sure to reach."""
+    best = bounds.orderBy(F.desc("at_least")).take(limit)
+    return best[-1].at_least if len(best) == limit > 0 else 0
+
+
+def _reaching(labels: _Labels, bounds: DataFrame, bar: int) -> _Labels:
+    wrapped = labels.rows.withColumn("wrapped", F.struct(labels.label))
+    reaching = bounds.where(F.col("at_most") >= bar)
+    kept = salted_join(wrapped, reaching, "wrapped", "semi", costly_left=True)
+    return replace(labels, rows=materialize(kept.drop("wrapped"), "contenders"))
+
+
 def run_most_played_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most played songs, as the star schema's joins count them."""
     return most_played_in_staging(*read_staging(spark, data_dir))

@@ -8,11 +8,17 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from playmart.cli.arguments import build_parser
-from playmart.session import build_session
+from playmart.plans.parsing import RejectedInput
+from playmart.session import build_session, temporary_scratch
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("playmart").setLevel(logging.INFO)
-    args.handler(SparkSession.getActiveSession() or build_session(), args)
+    spark = SparkSession.getActiveSession() or build_session()
+    try:
+        with temporary_scratch(spark):
+            args.handler(spark, args)
+    except (RejectedInput, NotADirectoryError) as error:
+        raise SystemExit(f"playmart: {error}") from error

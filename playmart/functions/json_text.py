@@ -61,7 +61,9 @@ def as_object(text: str) -> str:
     """``text`` if it is exactly one object, else null. Of a repeated key only the last stays."""
     # The variant parser is the fastest, and refuses repeated keys, so it settles nearly all rows.
     sealed = f"""try_parse_json(concat('[', {text}, ',{{"{SEAL}":0}}]'))"""
-    is_plain = f"startswith({text}, '{{') AND variant_get({sealed}, '$[1].{SEAL}') IS NOT NULL"
+    unindented = f"trim(LEADING '{_WHITE_SPACE}' FROM {text})"
+    opens = f"startswith({text}, '{{') OR startswith({unindented}, '{{')"
+    is_plain = f"({opens}) AND variant_get({sealed}, '$[1].{SEAL}') IS NOT NULL"
     return f"""CASE WHEN {is_plain} THEN {text}
                     WHEN {is_object(text)} THEN {json_tags.without_repeated_keys(text)} END"""
 

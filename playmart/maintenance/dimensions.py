@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import has_coordinates, has_user, has_values, is_play
 from playmart.functions.time import HOUR_MS, period_no
-from playmart.operators.sequences import Timeline
+from playmart.operators.sequences import Timeline, along_time
 from playmart.plans.parsing import read_new_events, read_new_songs
 from playmart.plans.star import dim_time
 from playmart.schema import DIM_SONGS, DIM_TIME, DIM_USERS, TableSpec
@@ -122,8 +122,8 @@ def user_level_history(events: DataFrame) -> DataFrame:
         return timeline.with_next(numbered, "ts")
 
     known = events.where(has_user() & has_values("ts", "level"))
-    users = Timeline(["user_id"], ["ts"], period_no(HOUR_MS))
-    return users.apply(known.selectExpr("userid AS user_id", "ts", "level"), periods).selectExpr(
+    levels = known.selectExpr("userid AS user_id", "ts", "level")
+    return along_time(levels, ["user_id"], ["ts"], periods).selectExpr(
         "user_id",
         "int(version) AS version",
         "level",

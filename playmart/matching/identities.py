@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.events import has_values, listener
-from playmart.functions.time import HOUR_MS, period_no
 from playmart.operators.frames import repeat_rows
 from playmart.operators.graph import connected_components
-from playmart.operators.sequences import Timeline
+from playmart.operators.sequences import Timeline, along_time
 from playmart.operators.skew import salted_join
 from playmart.session import materialize
 from playmart.sources.tables import read_events, read_songs
@@ -69,8 +68,8 @@ def attribute_logged_out_events(events: DataFrame) -> DataFrame:
         F.when(listener().isNull(), F.col("page")).alias("page"),
     )
     # A null user sorts first, ahead of those who are signed in at the same moment.
-    sessions = Timeline(["session_id"], timed.columns[1:], period_no(HOUR_MS))
-    attributed = sessions.apply(timed, nearest_users).selectExpr(
+    order = ["ts", "user_id", "item_in_session", "page"]
+    attributed = along_time(timed, ["session_id"], order, nearest_users).selectExpr(
         "session_id",
         "item_in_session",
         "ts",

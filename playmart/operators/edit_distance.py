@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playmart.operators.frames import fits_broadcast
 from playmart.operators.skew import salted_join
 
 
@@ -50,6 +51,9 @@ def edit_distance_join(
         .selectExpr("*", f"substr({left_text}, {start} + _shift + 1, {size}) AS _segment")
         .drop("_longer", "_shift")
     )
+    if not fits_broadcast(segments):
+        # The planner does not count unfolded rows, and could take the probes for small.
+        segments = segments.hint("merge")
     return (
         salted_join(probes, segments, [*block, "_length", "_no", "_segment"])
         .drop("_length", "_no", "_segment")

@@ -12,12 +12,11 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import estimated_bytes, shuffle_tasks
+from playmart.operators.frames import fits_broadcast, shuffle_tasks
 from playmart.operators.skew import SALT, HotKeys, salted_join
 from playmart.session import materialize
 
 _ITERATIONS_PER_WRITE = 5
-_FEWEST_EDGE_BYTES_PER_TASK = 2**20
 # Node ids are never negative, which leaves this one free.
 _COMMON = -1
 _OWN_SHARE = 0.1
@@ -145,13 +144,15 @@ def _shares(edges: DataFrame, end: str, whole: float) -> DataFrame:
 def _sender(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins per-``id`` values to their outgoing edges.
 
-    The edges are salted and partitioned once and then cached, so only values move in an iteration.
-    A lost part of the cache is rebuilt from the written edges.
+    Edges that are too many to broadcast are salted and partitioned once and then cached, so only
+    values move in an iteration. A lost part of the cache is rebuilt from the written edges.
     """
     edges = materialize(edges.withColumnRenamed("source", "id"), "edges")
-    tasks = min(shuffle_tasks(edges), 1 + estimated_bytes(edges) // _FEWEST_EDGE_BYTES_PER_TASK)
+    if fits_broadcast(edges):
+        yield lambda values: values.join(F.broadcast(edges), "id")
+        return
     hubs = HotKeys.probe(edges, ["id"])
-    placed = hubs.scatter(edges).repartition(tasks, "id", SALT).persist()
+    placed = hubs.scatter(edges).repartition(shuffle_tasks(edges), "id", SALT).persist()
     try:
         yield lambda values: placed.join(hubs.replicate(values).hint("shuffle_hash"), ["id", SALT])
     finally:

@@ -11,6 +11,8 @@ from playmart.functions.time import DAY_MS, period_no
 from playmart.operators.frames import fits_broadcast
 
 _MOST_SPANS = 16
+# All times beyond this day, some 270 years either side of the epoch, count as falling on it.
+_FARTHEST_DAY = 100_000
 
 
 @dataclass(frozen=True)
@@ -22,8 +24,11 @@ class Days:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Days:
-        """The days of column ``ts``. The calendar bounds how many are collected."""
-        days = {day for (day,) in rows.select(period_no(DAY_MS)).distinct().collect()}
+        """The days of column ``ts``."""
+        farthest = _FARTHEST_DAY * DAY_MS
+        clamped = f"IF(ts < {-farthest}, {-farthest}, IF(ts > {farthest}, {farthest}, ts)) AS ts"
+        different = rows.selectExpr(clamped).select(period_no(DAY_MS)).distinct()
+        days = {day for (day,) in different.collect()}
         return cls(_spans(sorted(days - {None})), None in days)
 
     def near(
@@ -38,7 +43,9 @@ class Days:
         tests = [f"{start} IS NULL"] if self.has_timeless_rows else []
         for first, last in self.spans:
             low, high = first * DAY_MS - before_ms, (last + 1) * DAY_MS + after_ms
-            tests.append(f"({end or start} >= {low} AND {start} < {high})")
+            from_low = f"{end or start} >= {low}" if first > -_FARTHEST_DAY else "true"
+            until_high = f"{start} < {high}" if last < _FARTHEST_DAY else "true"
+            tests.append(f"({from_low} AND {until_high})")
         return F.expr(" OR ".join(tests) or "false")
 
 

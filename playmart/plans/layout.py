@@ -11,6 +11,7 @@ from playmart.operators.frames import union_all
 from playmart.plans.parsing import FILE_DATE, read_new_events
 from playmart.plans.star import TableReader, star_of
 from playmart.schema import ID_COLUMNS, TableSpec
+from playmart.session import map_concurrently
 from playmart.sources.tables import read_staging
 from playmart.sources.warehouse import Table, Warehouse
 
@@ -70,14 +71,12 @@ def slice_balance(table: Table) -> DataFrame:
 
 def distribute_star_tables(warehouse: Warehouse, read: TableReader, slices: int = 16) -> DataFrame:
     """Store each star table that has an id distributed by it, and report the balance of each."""
-    tables = {
-        name: distribute(warehouse, name, read(name), key, slices)
-        for name, key in ID_COLUMNS.items()
-    }
-    return union_all(
-        slice_balance(table).select(F.lit(name).alias("table_name"), "*")
-        for name, table in tables.items()
-    )
+
+    def store(name: str) -> DataFrame:
+        table = distribute(warehouse, name, read(name), ID_COLUMNS[name], slices)
+        return slice_balance(table).select(F.lit(name).alias("table_name"), "*")
+
+    return union_all(map_concurrently(warehouse.spark, store, list(ID_COLUMNS)))
 
 
 def run_partition_events_by_file_date(spark: SparkSession, data_dir: str) -> DataFrame:

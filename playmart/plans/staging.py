@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +16,6 @@ from playmart.sources.mapping import KeyMapping, mapping_by_name
 from playmart.sources.tables import read_event_lines, read_event_mapping, read_song_files
 from playmart.sources.warehouse import Table, Warehouse, new_batch_name
 
-log = logging.getLogger(__name__)
-
 _REJECT = "reason string, column_name string, text string"
 _FILE_RECORD = "file_path string, line_count bigint, bad_lines bigint, status string, run_no int"
 
@@ -49,12 +45,10 @@ def load_json_lines(
     parsed = extract_columns(lines, "text", spec, mapping, ["text"], round_decimals)
     rows = parsed.withColumns({"text": F.when(is_bad, F.col("text")), "rejected": is_bad})
     with table.new_batch(batch) as draft:
-        if write_with_rejects(rows, draft, "parquet"):
-            if strict:
-                first = table.spark.read.parquet(attachment(draft, "rejects").path).first()
-                place = f"{spec.name}.{first.column_name}" if first.column_name else spec.name
-                raise RejectedInput(f"bad line for {place} under {path}: {first.reason}")
-            log.info("%s: bad lines of %s go to quarantine", spec.name, batch)
+        if write_with_rejects(rows, draft, "parquet") and strict:
+            first = table.spark.read.parquet(attachment(draft, "rejects").path).first()
+            place = f"{spec.name}.{first.column_name}" if first.column_name else spec.name
+            raise RejectedInput(f"bad line for {place} under {path}: {first.reason}")
     return True
 
 

@@ -8,9 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +29,7 @@ from playmart.schema import (
     STAR_TABLES,
     TableSpec,
 )
+from playmart.session import map_concurrently
 from playmart.sources.tables import read_staging, table_path
 from playmart.sources.warehouse import Warehouse, new_batch_name
 
@@ -134,10 +133,7 @@ def fill_star_schema(
         return table.append(star(spec.name), batch)
 
     if concurrently:
-        with ThreadPoolExecutor(len(STAR_TABLES)) as pool:
-            inheriting = inheritable_thread_target(warehouse.spark)
-            jobs = [pool.submit(inheriting(fill), spec) for spec in STAR_TABLES]
-            written = [job.result() for job in jobs]
+        written = map_concurrently(warehouse.spark, fill, STAR_TABLES)
     else:
         written = [fill(spec) for spec in STAR_TABLES]
     return [spec.name for spec, done in zip(STAR_TABLES, written) if done]

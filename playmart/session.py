@@ -1,14 +1,19 @@
-"""Spark session settings, and the shared scratch space in which jobs cut their lineage."""
+"""The Spark session: its settings, concurrent jobs, and the shared space for cutting lineage."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.sources.files import Location
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
@@ -25,6 +30,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -47,16 +54,36 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.unset(key)
 
 
+def map_concurrently(spark: SparkSession, step: Callable, items: Sequence) -> list:
+    """``step``'s result for each item, with the steps' Spark jobs sharing the cluster.
+
+    All steps come to their end before the first failure, if any, is raised.
+    """
+    with ThreadPoolExecutor(len(items)) as pool:
+        jobs = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(step), item)
+            for item in items
+        ]
+    return [job.result() for job in jobs]
+
+
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """Name a new path in the shared folder that ``spark.checkpoint.dir`` points to."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_temporary_folder.get() or _shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's scratch data in a new folder, and remove that folder when the block ends.
+
+    Results must be stored or collected inside the block, as DataFrames may still read that data.
+    """
+    with Location(spark, _shared_folder(spark)).temporary("run") as folder:
+        token = _temporary_folder.set(folder.path)
+        try:
+            yield
+        finally:
+            _temporary_folder.reset(token)
 
 
 def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
@@ -69,3 +96,14 @@ def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
     path = scratch_path(spark, purpose)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="playmart-"))
+        folder = context.getCheckpointDir()
+    return folder.rstrip("/")

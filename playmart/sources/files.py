@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -9,6 +10,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+log = logging.getLogger(__name__)
+
 
 class Location:
     """A file or folder, reached with the session's Hadoop settings and credentials."""
@@ -72,6 +75,15 @@ class Location:
         finally:
             stream.close()
 
+    @contextmanager
+    def temporary(self, prefix: str) -> Iterator[Location]:
+        """Yield a new folder inside this one, which is removed when the block ends."""
+        folder = self / f"{prefix}-{uuid.uuid4().hex}"
+        try:
+            yield folder
+        finally:
+            folder._fs.delete(folder._handle, True)
+
     @contextmanager
     def publishing(self, name: str) -> Iterator[Location]:
         """Yield the path of a hidden draft that becomes ``self / name`` when the block ends.
@@ -79,12 +91,9 @@ class Location:
         The single rename is the commit. Spark's readers skip the draft, so a process that dies
         in the block leaves nothing visible.
         """
-        workspace = self / f"_draft-{uuid.uuid4().hex}"
-        try:
+        with self.temporary("_draft") as workspace:
             yield workspace / name
             (workspace / name).move_to(self / name)
-        finally:
-            workspace._fs.delete(workspace._handle, True)
 
 
 # Called with a data set's name and its written draft. Raising keeps the draft from being published.
@@ -108,6 +117,9 @@ def write_with_rejects(rows: DataFrame, draft: Location, file_format: str) -> bo
     accepted.move_to(draft)
     if not rejected.exists():
         return False
+    if log.isEnabledFor(logging.INFO):
+        count = draft.spark.read.format(file_format).load(rejected.path).count()
+        log.info("%d bad lines or files are set aside", count)
     attachment(draft, "").make_folder()
     rejected.move_to(attachment(draft, "rejects"))
     return True

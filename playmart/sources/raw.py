@@ -96,7 +96,7 @@ class _Tree:
         arrow_uri = re.sub(r"\As3[an]:", "s3:", quote(self.uri, safe="/:@"))
         self.files, self.base = arrow_fs.FileSystem.from_uri(arrow_uri)
         if self.files.get_file_info(self.base).type != arrow_fs.FileType.Directory:
-            raise NotADirectoryError(uri)
+            raise NotADirectoryError(f"there is no folder {uri}")
 
     def walk(self, folder: str, until_pending: int = sys.maxsize) -> Iterator[tuple]:
         """List delivered files breadth first; once enough folders are pending, list those."""

@@ -40,8 +40,9 @@ def new_batch_name() -> str:
 class Warehouse:
     """The tables under ``root``, registered in the session's catalogue as one database.
 
-    Opening registers stored tables that the catalogue lacks, so no metastore is needed. ``audit``
-    sees every written batch before it is published and can veto it by raising.
+    Opening brings the catalogue up to date with what is stored, so no metastore is needed, and
+    opening again shows what other processes have committed. ``audit`` sees every written batch
+    before it is published and can veto it by raising.
     """
 
     def __init__(
@@ -58,10 +59,8 @@ class Warehouse:
         location = sql_text(self.root.path)
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION {location}")
         names = self.root.folder_names()
-        for name in filter(self.has_table, names):
-            if not spark.catalog.tableExists(self.qualified(name)):
-                table = self.table(name)
-                self._register(table.spec, table.location)
+        for name in filter(self._version_names, names):
+            self._catch_up(name)
         for name in names:
             if (self.root / name / _VIEW).exists():
                 self._register_view(name)
@@ -155,8 +154,24 @@ class Warehouse:
     def _next_version_name(self, name: str) -> str:
         return f"v{max((int(v[1:]) for v in self._version_names(name)), default=0) + 1:08d}"
 
+    def _catch_up(self, name: str) -> None:
+        qualified, location = self.qualified(name), self.current_version(name)
+        registered = self._registered_version(qualified)
+        if not self.has_table(name):
+            if registered:
+                self.spark.sql(f"DROP TABLE {qualified}")
+        elif registered == location.path:
+            self.spark.catalog.refreshTable(qualified)
+        else:
+            self._register(self.table(name).spec, location)
+
+    def _registered_version(self, qualified: str) -> str | None:
+        if not self.spark.catalog.tableExists(qualified):
+            return None
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {qualified}").collect()).get("version")
+
     def _register(self, spec: TableSpec, location: Location) -> None:
-        name = self.qualified(spec.name)
+        name, folder = self.qualified(spec.name), sql_text(location.path)
         columns = ", ".join(f"{quoted(column)} {kind}" for column, kind in spec.columns.items())
         layout = "OPTIONS (recursiveFileLookup 'true')"
         if spec.partition_by:
@@ -167,7 +182,7 @@ class Warehouse:
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
         self.spark.sql(
             f"CREATE TABLE {name} ({columns}) USING parquet {layout}"
-            f" LOCATION {sql_text(location.path)}"
+            f" LOCATION {folder} TBLPROPERTIES ('version' = {folder})"
         )
         if spec.partition_by and location.folder_names():
             self.spark.catalog.recoverPartitions(name)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from playmart.schema import TableSpec
-from playmart.session import default_settings, scratch_path
+from playmart.session import default_settings, scratch_path, temporary_scratch
 from playmart.sources.keyed import KeyedTable
 from playmart.sources.tables import read_table, table_path
 from playmart.sources.warehouse import Table, Warehouse
@@ -60,6 +60,7 @@ def start(
     A plain table is appended to and a keyed one upserted. ``store`` replaces that step; it gets
     each micro-batch and the batch name under which it must commit.
     """
+    spark = rows.sparkSession
     keyed = isinstance(table, KeyedTable)
     store = store or (table.upsert if keyed else table.append)
     checkpoint = warehouse.root / "_streams" / table.spec.name
@@ -70,10 +71,10 @@ def start(
         if table.has_batch(batch):
             # Stateful operators commit their state only when the batch's rows are computed.
             batch_rows.write.format("noop").mode("append").save()
-        else:
+            return
+        with temporary_scratch(spark):
             store(batch_rows, batch)
 
-    spark = rows.sparkSession
     # The number of state stores is fixed by a stream's first start.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with default_settings(spark, {**_STATE_SETTINGS, **partitions}):

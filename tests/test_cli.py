@@ -43,6 +43,8 @@ def test_from_raw_files_to_reports(spark, tmp_path, printed):
 
     assert "|events|2025-01-06-events.json|2|json|NULL|" in validate()
     assert "|events|userId|string|2|1.0|true|" in validate("--check=raw_key_drift")
+    with pytest.raises(SystemExit, match="bad events input in 2025-01-06-events.json: json"):
+        main(["compact", events, songs, compacted, "--strict"])
     main(["compact", events, songs, compacted, "--files=1"])
     main(["create-tables", warehouse])
     with pytest.raises(SystemExit, match="checks failed"):

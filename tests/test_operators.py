@@ -14,7 +14,7 @@ from playmart.operators.edit_distance import edit_distance_join
 from playmart.operators.frames import repeat_rows
 from playmart.operators.graph import connected_components
 from playmart.operators.pruning import Days, narrowed_to
-from playmart.operators.sequences import Timeline
+from playmart.operators.sequences import Timeline, along_time
 from playmart.operators.skew import SALT, HotKeys, salted_join
 from tests.support import bag, tuples
 
@@ -63,7 +63,7 @@ def test_only_hot_groups_are_cut_into_chunks(skewed):
     def label(rows, timeline):
         return rows.withColumn("chunked", F.lit(timeline.chunk is not None))
 
-    labelled = Timeline(["key"], ["key"], F.lit(0)).apply(skewed, label)
+    labelled = along_time(skewed, ["key"], ["ts"], label)
     assert bag(labelled.drop("chunked")) == bag(skewed)
     assert bag(labelled.where("chunked").select("key").distinct()) == bag([(7,), (None,)])
 
@@ -162,6 +162,15 @@ def test_pruning_passes_every_touched_day_and_skips_the_widest_gaps(spark):
     assert {None, *days} <= passed <= {None, -1, *range(100, 199), 1000}
 
 
+def test_absurd_times_pass_the_pruning_without_being_listed(spark):
+    absurd = [-(2**63), -(10**17), *range(10**18, 10**18 + 1000 * DAY_MS, 2 * DAY_MS), 2**63 - 1]
+    arrived = tuples(spark, "ts bigint", [(ts,) for ts in absurd])
+    days = Days.of(arrived)
+    assert len(days.spans) == 2
+    stored = arrived.union(tuples(spark, "ts bigint", [(0,)]))
+    assert bag(stored.where(days.near("ts", before_ms=5, after_ms=5))) == bag(arrived)
+
+
 def test_narrowing_keeps_the_wanted_keys_and_everything_if_they_are_many(spark, request):
     stored = tuples(spark, "key int, value int", [(1, 1), (1, 1), (2, 2), (None, 3)])
     keys = tuples(spark, "key int", [(1,), (1,), (None,)])

@@ -59,6 +59,7 @@ def test_time_dimension_at_the_edges_of_the_calendar(spark):
         ms("2024-12-30 23:59:59.999"): (dt.date(2024, 12, 30), 23, 30, 1, 12, 2024, 1),
         ms("2100-01-01"): (dt.date(2100, 1, 1), 0, 1, 53, 1, 2100, 5),
         None: (None,) * 7,
+        ms("2025-01-01") * 10**6: (None,) * 7,
     }
     events = frame(spark, LOG_DATA, [event(ts=ts) for ts in expected])
     assert bag(star.dim_time(events)) == bag(expected.values())

@@ -1,9 +1,17 @@
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from playmart.quality.tables import count_check, null_check, value_counts, write_quality_report
 from playmart.schema import TableSpec
-from playmart.session import default_settings, scratch_path
+from playmart.session import (
+    default_settings,
+    map_concurrently,
+    materialize,
+    scratch_path,
+    temporary_scratch,
+)
 from playmart.sources.keyed import DELETED, KeyedTable
 from playmart.sources.warehouse import Warehouse
 from tests.support import bag, tuples
@@ -79,6 +87,19 @@ def test_a_new_catalogue_finds_stored_tables_but_not_dropped_ones(spark, warehou
     assert [path.split("/")[-2] for path in reopened.superseded_versions()] == ["dropped", "pairs"]
 
 
+def test_opening_again_shows_what_another_writer_has_done(spark, warehouse):
+    for name in ("appended", "dropped", "replaced"):
+        warehouse.save(name, pairs(spark, ("a", 1)))
+        assert warehouse.read(name).count() == 1
+    other = Warehouse(spark, warehouse.root.path, database=f"{warehouse.database}_other")
+    other.table("appended").append(pairs(spark, ("b", 2)))
+    other.drop("dropped")
+    other.save("replaced", pairs(spark))
+
+    counts = count_check(Warehouse(spark, warehouse.root.path))
+    assert bag(counts) == bag([("appended", 2, True), ("replaced", 0, False)])
+
+
 def test_keyed_table_upserts_deletes_and_folds(spark, warehouse):
     table = KeyedTable(warehouse, PAIRS, ["key"], fold_after=2)
     table.upsert(pairs(spark, ("a", 1), ("b", 1), ("c", 1), (None, 1)))
@@ -135,6 +156,18 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert path.startswith(shared) and path != scratch_path(spark, "test")
 
 
+def test_temporary_scratch_removes_its_own_data_only(spark):
+    def write(_=None):
+        (file,) = materialize(pairs(spark, ("a", 1))).inputFiles()
+        return Path(file.removeprefix("file://"))
+
+    before = write()
+    with temporary_scratch(spark):
+        inside = [write(), *map_concurrently(spark, write, [1, 2])]
+        assert all(file.exists() for file in inside)
+    assert before.exists() and not any(file.exists() for file in inside)
+
+
 def test_default_settings_yield_to_the_session_and_are_undone(spark):
     chosen, free = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
     with default_settings(spark, {chosen: "99", free: "5"}):
