@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.events import has_user, has_values, is_play, listener, song_seconds
-from playmart.functions.time import DAY_MS, period_no, utc_date, week_start
+from playmart.functions.time import utc_date, week_start
 from playmart.operators.skew import salted_join
 from playmart.session import materialize
 from playmart.sources.tables import read_events
@@ -60,8 +60,9 @@ def active_users(events: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("userid").orderBy("day")
     visits = (
         events.where(has_user() & has_values("ts"))
-        .select("userid", period_no(DAY_MS).alias("day"))
+        .select("userid", F.unix_date(utc_date()).alias("day"))
         .distinct()
+        .where(has_values("day"))
         .select(
             "day",
             F.least(F.lead("day").over(by_day) - F.col("day"), F.lit(30)).alias("gap"),

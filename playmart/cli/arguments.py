@@ -50,7 +50,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.distribute, [*_WAREHOUSE, "slices", *_RESULT]).set_defaults(slices=16)
     add(commands.quality, [*_WAREHOUSE, "report", "enforce"])
     add(commands.report, [*_WAREHOUSE, "set", *_RESULT], names=sorted(REPORTS))
-    feed = ["feed", "files-per-batch", "every", "set"]
+    feed = ["feed", "raw", "files-per-batch", "every", "set"]
     add(commands.stream, [*_WAREHOUSE, *feed], optional=["mapping"], names=list(STREAMS))
     add(commands.sql, [*_WAREHOUSE, *_RESULT]).add_argument("query")
     add(commands.job, ["data", *_RESULT], names=sorted(all_jobs()))
@@ -81,7 +81,8 @@ _OPTIONS = {
     "check": {"choices": list(DELIVERY_CHECKS), "default": "load_errors", "help": "what to list"},
     "enforce": {"action": "store_true", "help": "exit with an error if a table is empty"},
     "report": {"required": True, "help": "Markdown file to write"},
-    "feed": {"required": True, "help": "folder in which Parquet files land"},
+    "feed": {"required": True, "help": "folder in which the files land"},
+    "raw": {"action": "store_true", "help": "the feed holds raw event files, not Parquet"},
     "files-per-batch": {"type": int, "help": "most files in one micro-batch"},
     "every": {"help": "interval such as '1 minute'; by default stop when the feed is drained"},
     "data": {"required": True, "help": "folder that holds the input tables as Parquet"},

@@ -19,7 +19,7 @@ from playmart.plans.staging import file_load_status, load_clean_files
 from playmart.quality.tables import write_quality_report
 from playmart.schema import DIM_ARTISTS, DIM_SONGS, EVENT_LINES, FACT_SONGPLAYS, LOG_DATA, SONG_DATA
 from playmart.sources.mapping import KeyMapping, mapping_from_file
-from playmart.sources.raw import read_event_tree, read_song_tree
+from playmart.sources.raw import read_event_tree, read_song_tree, stream_event_tree
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import AVAILABLE_NOW, read_feed
 
@@ -109,14 +109,16 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Keep a table of a warehouse current from the Parquet files that land in a folder."""
+    """Keep a table of a warehouse current from the files that land in a folder."""
     inputs = _stored_inputs(_warehouse(spark, args)) | {
         "trigger": lambda: {"processingTime": args.every} if args.every else AVAILABLE_NOW,
         "events": lambda: read_feed(spark, args.feed, LOG_DATA, args.files_per_batch),
         "lines": lambda: read_feed(spark, args.feed, EVENT_LINES, args.files_per_batch),
+        "mapping": lambda: _mapping(spark, args),
     }
-    if args.mapping:
-        inputs["mapping"] = lambda: _mapping(spark, args)
+    if args.raw:
+        inputs["lines"] = lambda: stream_event_tree(spark, args.feed, args.files_per_batch)
+        inputs["events"] = lambda: accepted(parse_events(inputs["lines"](), _mapping(spark, args)))
     _call(STREAMS[args.name], inputs, args).query.awaitTermination()
 
 
@@ -140,6 +142,8 @@ def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
 
 
 def _mapping(spark: SparkSession, args: argparse.Namespace) -> KeyMapping:
+    if not args.mapping:
+        raise SystemExit("reading raw event lines needs --mapping")
     return mapping_from_file(spark, args.mapping, LOG_DATA)
 
 

@@ -65,7 +65,9 @@ def as_object(text: str) -> str:
     opens = f"startswith({text}, '{{') OR startswith({unindented}, '{{')"
     is_plain = f"({opens}) AND variant_get({sealed}, '$[1].{SEAL}') IS NOT NULL"
     return f"""CASE WHEN {is_plain} THEN {text}
-                    WHEN {is_object(text)} THEN {json_tags.without_repeated_keys(text)} END"""
+                    WHEN NOT {is_object(text)} THEN NULL
+                    WHEN {key_count(text)} = size(json_object_keys({text})) THEN {text}
+                    ELSE {json_tags.without_repeated_keys(text)} END"""
 
 
 def shape(text: str) -> str:

@@ -23,18 +23,17 @@ def frequent_pairs(members: DataFrame, min_shared: int, block_size: int = 256) -
     pair or a count:
 
     * Items in fewer than ``min_shared`` baskets are dropped first.
-    * A wanted pair cannot lie only in the ``min_shared - 1`` largest baskets. Those are never
-      expanded: each item carries a bit per such basket, which tops up the pairs found elsewhere.
-    * Other baskets are cut into blocks of about ``block_size`` items, and the pairs of blocks are
-      dealt out to different tasks, which count before they shuffle.
+    * The largest baskets are not counted pair by pair. Each item carries a mask with a bit for each
+      of them, and two masks tell how many a pair shares. A wanted pair shows up in its smallest
+      basket, where both items have ``min_shared - 1`` larger ones, so only such items stay in a
+      masked basket. The very largest keep none (prefix filtering: Chaudhuri et al., ICDE 2006).
+    * Whatever is still long is cut into blocks of about ``block_size`` items, and the pairs of
+      blocks are dealt out to different tasks, which count before they shuffle.
     """
     sizes = members.groupBy("basket").count()
     oversized = materialize(sizes.where(F.col("count") > block_size), "large-baskets")
-    set_aside = min(max(min_shared - 1, 0), _MASK_BITS)
-    by_size = oversized.orderBy(F.desc("count"), "basket")
-    largest = [row.basket for row in by_size.take(set_aside + 1)]
-    marked = members.withColumn("bit", _bit_of(largest[:set_aside]))
-
+    largest = [row.basket for row in oversized.orderBy(F.desc("count"), "basket").take(_MASK_BITS)]
+    marked = members.withColumn("bit", _bit_of(largest))
     items = materialize(
         marked.groupBy("item")
         .agg(F.count("*").alias("baskets"), F.bit_or("bit").alias("mask"))
@@ -42,32 +41,41 @@ def frequent_pairs(members: DataFrame, min_shared: int, block_size: int = 256) -
         .withColumn("id", F.monotonically_increasing_id()),
         "items",
     )
-    sized = salted_join(marked.where("bit = 0"), oversized, "basket", "left")
+
+    sized = salted_join(marked, oversized, "basket", "left")
     blocks = (
         salted_join(sized, items.select("item", "id", "mask"), "item")
-        .withColumn("blocks", F.expr(f"coalesce(ceil(count / {block_size}), 1)"))
-        .groupBy("basket", "blocks", F.expr("pmod(xxhash64(id), blocks) AS block"))
+        .where(f"bit = 0 OR bit_count(mask & (bit - 1)) >= {min_shared - 1:d}")
+        .withColumn("blocks", F.expr(f"coalesce(ceil(count / {block_size:d}), 1)"))
+        .groupBy("basket", "bit", "blocks", F.expr("pmod(xxhash64(id), blocks) AS block"))
         .agg(F.collect_list(F.struct("id", "mask")).alias("items"))
     )
-    meetings = _within_blocks(blocks)
-    if len(largest) > set_aside:
-        pieces = materialize(blocks.where("blocks > 1"), "blocks")
-        meetings = meetings.unionByName(_across_blocks(pieces))
-    counted = materialize(
-        meetings.selectExpr("least(one, two) AS low", "greatest(one, two) AS high")
-        .selectExpr("low.id", "high.id AS other_id", "bit_count(low.mask & high.mask) AS top_up")
-        .groupBy("id", "other_id", "top_up")
-        .count()
-        .selectExpr("id", "other_id", "count + top_up AS shared")
-        .where(F.col("shared") >= min_shared),
-        "pairs",
-    )
+    if len(largest) < min(min_shared, _MASK_BITS):
+        meetings = _within_blocks(blocks)
+    else:
+        blocks = materialize(blocks, "blocks")
+        meetings = _within_blocks(blocks).unionByName(_across_blocks(blocks))
+    counted = materialize(_shared_baskets(meetings).where(F.col("shared") >= min_shared), "pairs")
+
     firsts = items.selectExpr("id", "item", "baskets AS item_baskets")
     seconds = items.selectExpr("id AS other_id", "item AS other", "baskets AS other_baskets")
     named = salted_join(salted_join(counted, firsts, "id"), seconds, "other_id", costly_left=True)
     return named.drop("id", "other_id")
 
 
+def _shared_baskets(meetings: DataFrame) -> DataFrame:
+    """For each pair that meets: its meetings in unmasked baskets, and what its masks share."""
+    return (
+        meetings.groupBy(
+            F.least("one.id", "two.id").alias("id"),
+            F.greatest("one.id", "two.id").alias("other_id"),
+            F.expr("bit_count(one.mask & two.mask) AS masked"),
+        )
+        .agg(F.expr("count_if(bit = 0) AS unmasked"))
+        .selectExpr("id", "other_id", "masked + unmasked AS shared")
+    )
+
+
 def _bit_of(baskets: list) -> Column:
     """A different bit for each of ``baskets``, and 0 for every other basket."""
     if not baskets:
@@ -78,8 +86,8 @@ def _bit_of(baskets: list) -> Column:
 
 def _within_blocks(blocks: DataFrame) -> DataFrame:
     """Each item of a block as ``one``, with each earlier item of that block as ``two``."""
-    return blocks.selectExpr("items", "posexplode(items) AS (place, one)").selectExpr(
-        "one", "explode(slice(items, 1, place)) AS two"
+    return blocks.selectExpr("bit", "items", "posexplode(items) AS (place, one)").selectExpr(
+        "bit", "one", "explode(slice(items, 1, place)) AS two"
     )
 
 
@@ -87,7 +95,7 @@ def _across_blocks(blocks: DataFrame) -> DataFrame:
     """Each item of a block as ``one``, with each item of its basket's later blocks as ``two``."""
     tile, tasks = ["basket", "low", "high"], shuffle_tasks(blocks)
     lows = blocks.where("block < blocks - 1").selectExpr(
-        "basket", "block AS low", "explode(sequence(block + 1, blocks - 1)) AS high", "items"
+        "basket", "block AS low", "explode(sequence(block + 1, blocks - 1)) AS high", "bit", "items"
     )
     highs = blocks.where("block > 0").selectExpr(
         "basket", "explode(sequence(0, block - 1)) AS low", "block AS high", "items AS others"
@@ -96,8 +104,8 @@ def _across_blocks(blocks: DataFrame) -> DataFrame:
     return (
         lows.repartition(tasks, *tile)
         .join(highs.repartition(tasks, *tile).hint("shuffle_hash"), tile)
-        .selectExpr("explode(items) AS one", "others")
-        .selectExpr("one", "explode(others) AS two")
+        .selectExpr("bit", "explode(items) AS one", "others")
+        .selectExpr("bit", "one", "explode(others) AS two")
     )
 
 

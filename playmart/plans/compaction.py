@@ -20,11 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.functions import json_text
 from playmart.operators.frames import estimated_bytes
 from playmart.operators.json_values import STRING, WRONG_TYPE, with_json_values
-from playmart.plans.parsing import FILE_DATE, RejectedInput, dated_events
+from playmart.plans.parsing import FILE_DATE, RejectedInput, dated_events, delivered_songs
 from playmart.schema import quoted
 from playmart.session import scratch_path
 from playmart.sources.files import Audit, Location, attachment, write_with_rejects
-from playmart.sources.raw import is_delivered, read_event_tree, read_song_tree
+from playmart.sources.raw import read_event_tree, read_song_tree
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,8 @@ SONGS = "songs"
 RawInput = str | DataFrame
 
 _FINISHED = "_SUCCESS"
-_INPUT_BYTES_PER_FILE = 512 * 2**20
+# Input bytes that go into one output file when no shuffle is made.
+_SMALLEST_FILE, _LARGEST_FILE = 64 * 2**20, 512 * 2**20
 _REJECT = "file_path string, line_no bigint, reason string, text string"
 
 
@@ -88,7 +89,7 @@ class Compactor:
 
         def output_lines() -> DataFrame:
             files = source if isinstance(source, DataFrame) else read_song_tree(self.spark, source)
-            documents = files.where(is_delivered()).selectExpr(
+            documents = delivered_songs(files).selectExpr(
                 "file_path", "1 AS line_no", "NULL AS reason", "body AS text", "body AS document"
             )
             return self._in_few_files(_lines(documents), estimated_bytes(files))
@@ -120,6 +121,14 @@ class Compactor:
         """A data set's bad input: ``file_path``, ``line_no`` if known, ``reason`` and ``text``."""
         return self._rejects(self.folder / dataset)
 
+    def require_clean(self, dataset: str) -> None:
+        """Raise ``RejectedInput`` if a finished data set has anything in its quarantine."""
+        self._require_clean(dataset, self.folder / dataset)
+
+    def _require_clean(self, dataset: str, output: Location) -> None:
+        if first := self._rejects(output).first():
+            raise RejectedInput(f"bad {dataset} input in {first.file_path}: {first.reason}")
+
     def _rejects(self, output: Location) -> DataFrame:
         rejects = attachment(output, "rejects")
         return self.spark.read.schema(_REJECT).json([rejects.path] if rejects.exists() else [])
@@ -128,8 +137,10 @@ class Compactor:
         """Input that fills the cluster with large files is only merged; less is shuffled."""
         if self.file_count:
             return lines.repartition(self.file_count)
-        files = math.ceil(input_bytes / _INPUT_BYTES_PER_FILE)
-        if self.spark.sparkContext.defaultParallelism <= files < 2**31:
+        cores = self.spark.sparkContext.defaultParallelism
+        files = max(cores, math.ceil(input_bytes / _LARGEST_FILE))
+        # The planner gives an input of unknown size an absurdly large one.
+        if input_bytes >= files * _SMALLEST_FILE and files < 2**31:
             return lines.coalesce(files)
         return lines.hint("rebalance")
 
@@ -142,8 +153,7 @@ class Compactor:
         lines = output_lines()
         with self.folder.publishing(dataset) as draft:
             if write_with_rejects(lines, draft, "text") and self.strict:
-                first = self._rejects(draft).first()
-                raise RejectedInput(f"bad {dataset} input in {first.file_path}: {first.reason}")
+                self._require_clean(dataset, draft)
             if self.audit:
                 self.audit(dataset, draft)
             (draft / _FINISHED).write_text("")

@@ -12,10 +12,17 @@ from pyspark.sql import functions as F
 
 from playmart.operators.frames import union_all
 from playmart.plans.compaction import EVENTS, SONGS, Compactor, RawInput
-from playmart.plans.staging import load_json_lines
+from playmart.plans.staging import load_json_lines, read_json_lines, require_loadable
 from playmart.plans.star import fill_star_schema
 from playmart.quality.tables import describe_columns
-from playmart.schema import ID_COLUMNS, LOG_DATA, SONG_DATA, STAGING_TABLES, WAREHOUSE_TABLES
+from playmart.schema import (
+    ID_COLUMNS,
+    LOG_DATA,
+    SONG_DATA,
+    STAGING_TABLES,
+    WAREHOUSE_TABLES,
+    TableSpec,
+)
 from playmart.session import scratch_path
 from playmart.sources.mapping import KeyMapping
 from playmart.sources.tables import (
@@ -79,12 +86,10 @@ def stage_delivery(
 
     Returns the names of the tables that did not hold that batch yet.
     """
-    compactor = _compact(warehouse.spark, delivery, strict)
-    loads = [(LOG_DATA, EVENTS, delivery.event_mapping), (SONG_DATA, SONGS, None)]
     written = []
-    for spec, dataset, mapping in loads:
+    for spec, path, mapping in _compact(warehouse.spark, delivery, strict):
         log.info("loading %s as %s", spec.name, load_id)
-        table, path = warehouse.ensure(spec), compactor.path(dataset)
+        table = warehouse.ensure(spec)
         if load_json_lines(table, path, mapping, strict, load_id, delivery.round_decimals):
             written.append(spec.name)
     return written
@@ -125,9 +130,16 @@ def full_refresh(
     strict: bool = False,
     slices: int | None = None,
 ) -> None:
-    """Rebuild the seven tables from one delivery alone, whatever they held before."""
-    # Compacting first lets unreadable input fail the job while the old tables still stand.
-    _compact(warehouse.spark, delivery, strict)
+    """Rebuild the seven tables from one delivery alone, whatever they held before.
+
+    Input that is unreadable, or with ``strict`` bad, fails the job while the old tables stand.
+    """
+    spark = warehouse.spark
+    for spec, path, mapping in _compact(spark, delivery, strict):
+        if strict:
+            log.info("validating %s", path)
+            parsed = read_json_lines(spark, path, spec, mapping, delivery.round_decimals)
+            require_loadable(parsed, spec)
     recreate_tables(warehouse, slices)
     load_delivery(warehouse, delivery, load_id, strict)
 
@@ -170,10 +182,18 @@ def _open_load(warehouse: Warehouse, delivery: Delivery) -> str:
     return next(name for name in names if len(finished_steps(warehouse, name)) < steps)
 
 
-def _compact(spark: SparkSession, delivery: Delivery, strict: bool) -> Compactor:
+def _compact(
+    spark: SparkSession, delivery: Delivery, strict: bool
+) -> list[tuple[TableSpec, str, KeyMapping | None]]:
+    """Compact a delivery, and give each staging table with its path and mapping."""
     compactor = Compactor(spark, delivery.compacted, strict)
-    compactor.compact(delivery.events, delivery.songs)
-    return compactor
+    for dataset, written in compactor.compact(delivery.events, delivery.songs).items():
+        if strict and not written:
+            compactor.require_clean(dataset)
+    return [
+        (LOG_DATA, compactor.path(EVENTS), delivery.event_mapping),
+        (SONG_DATA, compactor.path(SONGS), None),
+    ]
 
 
 def _copy_of_staging(spark: SparkSession, data_dir: str) -> Warehouse:

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from playmart.operators.ranking import best_per_group
 from playmart.operators.skew import salted_join
 from playmart.plans.compaction import EVENTS, SONGS, Compactor
-from playmart.plans.parsing import RejectedInput, extract_columns, parse_events
-from playmart.schema import LOG_DATA, SONG_DATA
+from playmart.plans.parsing import RejectedInput, extract_columns, parse_events, rejected
+from playmart.schema import LOG_DATA, SONG_DATA, TableSpec
 from playmart.session import materialize
 from playmart.sources.files import attachment, write_with_rejects
 from playmart.sources.mapping import KeyMapping, mapping_by_name
@@ -20,6 +20,30 @@ _REJECT = "reason string, column_name string, text string"
 _FILE_RECORD = "file_path string, line_count bigint, bad_lines bigint, status string, run_no int"
 
 
+def read_json_lines(
+    spark: SparkSession,
+    path: str,
+    spec: TableSpec,
+    mapping: KeyMapping | None = None,
+    round_decimals: bool = False,
+) -> DataFrame:
+    """Each JSON line under ``path`` as its ``text``, the columns of ``spec`` and its verdict.
+
+    Keys go to columns by ``mapping``, or by name without one. Surplus decimals are cut off unless
+    ``round_decimals`` is set.
+    """
+    lines = spark.read.text(path, lineSep="\n").toDF("text")
+    mapping = mapping_by_name(spec) if mapping is None else mapping
+    return extract_columns(lines, "text", spec, mapping, ["text"], round_decimals)
+
+
+def require_loadable(parsed: DataFrame, spec: TableSpec) -> None:
+    """Raise ``RejectedInput`` if any parsed line is bad."""
+    if first := rejected(parsed).first():
+        place = f"{spec.name}.{first.column_name}" if first.column_name else spec.name
+        raise RejectedInput(f"bad line for {place}: {first.reason}")
+
+
 def load_json_lines(
     table: Table,
     path: str,
@@ -30,25 +54,20 @@ def load_json_lines(
 ) -> bool:
     """Append the JSON lines under ``path`` to a typed table, in one pass and one commit.
 
-    Keys go to columns by ``mapping``, or by name without one. Bad lines go to the table's
-    quarantine; with ``strict`` they fail the load instead and leave the table unchanged. Surplus
-    decimals are cut off unless ``round_decimals`` is set. Returns False, having done nothing, if
+    Lines are read as by ``read_json_lines``. Bad ones go to the table's quarantine; with ``strict``
+    they fail the load instead and leave the table unchanged. Returns False, having done nothing, if
     the table already holds a batch of that name.
     """
     batch = batch or new_batch_name()
     if table.has_batch(batch):
         return False
-    spec = table.spec
-    lines = table.spark.read.text(path, lineSep="\n").toDF("text")
-    mapping = mapping_by_name(spec) if mapping is None else mapping
+    parsed = read_json_lines(table.spark, path, table.spec, mapping, round_decimals)
     is_bad = F.col("reason").isNotNull()
-    parsed = extract_columns(lines, "text", spec, mapping, ["text"], round_decimals)
     rows = parsed.withColumns({"text": F.when(is_bad, F.col("text")), "rejected": is_bad})
     with table.new_batch(batch) as draft:
         if write_with_rejects(rows, draft, "parquet") and strict:
-            first = table.spark.read.parquet(attachment(draft, "rejects").path).first()
-            place = f"{spec.name}.{first.column_name}" if first.column_name else spec.name
-            raise RejectedInput(f"bad line for {place} under {path}: {first.reason}")
+            rejects = table.spark.read.parquet(attachment(draft, "rejects").path)
+            require_loadable(rejects, table.spec)
     return True
 
 

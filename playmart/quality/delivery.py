@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions import json_tags, json_text
-from playmart.plans.parsing import accepted, dated_events, parse_events, parse_songs, rejected
+from playmart.plans.parsing import (
+    accepted,
+    dated_events,
+    delivered_songs,
+    parse_events,
+    parse_songs,
+    rejected,
+)
 from playmart.schema import SONG_DATA
 from playmart.session import materialize
 from playmart.sources.mapping import KeyMapping
-from playmart.sources.raw import is_delivered
 from playmart.sources.tables import read_event_lines, read_event_mapping, read_song_files
 from playmart.sources.warehouse import Warehouse
 
@@ -32,7 +38,7 @@ def raw_key_drift(lines: DataFrame, files: DataFrame, mapping: KeyMapping) -> Da
     types is a producer changing its mind.
     """
     events = accepted(dated_events(lines)).selectExpr("'events' AS source", "line_text AS text")
-    songs = files.where(is_delivered()).selectExpr("'songs' AS source", "body AS text")
+    songs = delivered_songs(files).selectExpr("'songs' AS source", "body AS text")
     # Most objects share a few shapes, so the keys of only one example of each are unfolded.
     shapes = (
         events.unionByName(songs)

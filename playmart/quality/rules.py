@@ -39,10 +39,10 @@ STAGING_RULES: Rules = {
 def value_rule_check(
     tables: Mapping[str, DataFrame], rules: Rules = STAGING_RULES, tolerance: float = 0.01
 ) -> DataFrame:
-    """For each rule, the rows that it could judge and those that break it, in one scan per table.
+    """For each rule, the rows that it applies to and those that break it, in one scan per table.
 
-    A condition that is null judges nothing, as nulls are the null check's concern. A rule has
-    ``passed`` if at most a ``tolerance`` share of the judged rows break it.
+    A rule does not apply where its condition is null, as nulls are the null check's concern. It has
+    ``passed`` if at most a ``tolerance`` share of the checked rows break it.
     """
 
     def check(name: str) -> DataFrame:
@@ -52,11 +52,11 @@ def value_rule_check(
         )
         counted = tables[name].selectExpr(f"array({counts}) AS counts")
         return counted.selectExpr(
-            f"{sql_text(name)} AS table_name", "inline(counts) AS (rule, judged_rows, broken_rows)"
+            f"{sql_text(name)} AS table_name", "inline(counts) AS (rule, checked_rows, broken_rows)"
         )
 
     results = union_all(map(check, rules))
-    return results.withColumn("passed", results.broken_rows <= tolerance * results.judged_rows)
+    return results.withColumn("passed", results.broken_rows <= tolerance * results.checked_rows)
 
 
 def run_value_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ WITH verdicts (table_name, rule, holds) AS (
                                 'latitude_on_earth', 'longitude_on_earth',
                                 'both_coordinates_or_none'])
 )
-SELECT table_name, rule, count(holds) AS judged_rows, count(*) FILTER (NOT holds) AS broken_rows,
-       100 * broken_rows <= judged_rows AS passed
+SELECT table_name, rule, count(holds) AS checked_rows, count(*) FILTER (NOT holds) AS broken_rows,
+       100 * broken_rows <= checked_rows AS passed
 FROM rules LEFT JOIN verdicts USING (table_name, rule)
 GROUP BY table_name, rule

@@ -6,7 +6,8 @@ tables, so that every job takes either. Paths are relative to the tree's root.
 Spark's file sources leave out empty files and names that start with ``_``, and gather the whole
 listing in one process. A catalogue has one file per song, and an empty one is an error that must
 be reported, so song trees are listed and read inside tasks through Arrow's file systems. Event
-files are few and large, and go through Spark's splittable text source.
+files are few and large, and go through Spark's splittable text source; only those with a name that
+it cannot take are read through Arrow.
 """
 
 from __future__ import annotations
@@ -23,9 +24,10 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from playmart.schema import EVENT_LINES, SONG_FILES
@@ -37,6 +39,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _ENTRY = "file_path string, modified_at timestamp_ntz, is_folder boolean"
 _ROWS_PER_BATCH = 2_000
+# Paths that Spark may skip, for a leading underscore, or fails on, for a colon.
+_AWKWARD_PATH = "^_|/_|:"
 
 
 def is_delivered() -> Column:
@@ -52,31 +56,31 @@ def read_event_tree(spark: SparkSession, root: str, numbered: bool = False) -> D
     ``line_no`` may be null unless ``numbered`` is set.
     """
     tree = _Tree(Location(spark, root).absolute().path)
-    uri = F.col("_metadata.file_path")
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    path = F.when(uri.contains("%"), decoded).otherwise(uri)
-    lines = spark.read.text(
-        re.sub(r"[][{}*?\\]", r"\\\g<0>", tree.uri),
-        lineSep="\n",
-        pathGlobFilter="*.json",
-        recursiveFileLookup=True,
-    ).select(
-        F.substr(path, F.lit(len(tree.uri) + 2)).alias("file_path"),
-        F.col("_metadata.file_block_start").alias("piece"),
-        F.col("value").alias("line_text"),
-    )
-    # Spark lets a few names with a leading underscore through; all of those are read below.
-    lines = lines.where("NOT contains(concat('/', file_path), '/_')")
+    lines = _read_lines(spark.read, tree)
     lines = _number_lines(lines) if numbered else lines.selectExpr("*", "bigint(NULL) AS line_no")
     lines = lines.select(*EVENT_LINES.columns)
 
-    overlooked = [name for name, _, _ in tree.walk("") if "/_" in f"/{name}"]
-    if overlooked:
-        paths = spark.createDataFrame(pa.table({"file_path": overlooked}))
+    awkward = [name for name, _, _ in tree.walk("") if re.search(_AWKWARD_PATH, name)]
+    if awkward:
+        paths = spark.createDataFrame(pa.table({"file_path": awkward}))
         lines = lines.unionByName(_flat_map(paths, tree.read_lines, EVENT_LINES.schema))
     return lines
 
 
+def stream_event_tree(
+    spark: SparkSession, root: str, files_per_batch: int | None = None
+) -> DataFrame:
+    """The lines of the event files that land in a tree, as a stream; ``line_no`` is null.
+
+    A file must land whole, by a rename. Paths with a colon or a leading underscore are left out.
+    """
+    reader = spark.readStream
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    lines = _read_lines(reader, _Tree(Location(spark, root).absolute().path))
+    return lines.selectExpr("file_path", "bigint(NULL) AS line_no", "line_text")
+
+
 def read_song_tree(spark: SparkSession, root: str) -> DataFrame:
     """One row per song file, empty ones included: ``file_path``, ``modified_at`` and ``body``."""
     tree = _Tree(Location(spark, root).absolute().path)
@@ -126,6 +130,23 @@ class _Tree:
                 yield path, line_no, line.removesuffix("\n")
 
 
+def _read_lines(reader: DataFrameReader | DataStreamReader, tree: _Tree) -> DataFrame:
+    """The lines that Spark's text source can read, with the ``piece`` of the file they lie in."""
+    uri = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    path = F.when(uri.contains("%"), decoded).otherwise(uri)
+    literal_root = re.sub(r"[][{}*?\\]", r"\\\g<0>", tree.uri)
+    return (
+        reader.text(literal_root, lineSep="\n", pathGlobFilter="*.json", recursiveFileLookup=True)
+        .select(
+            F.substr(path, F.lit(len(tree.uri) + 2)).alias("file_path"),
+            F.col("_metadata.file_block_start").alias("piece"),
+            F.col("value").alias("line_text"),
+        )
+        .where(~F.col("file_path").rlike(_AWKWARD_PATH))
+    )
+
+
 def _flat_map(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
     """Replace each row by the tuples that ``expand`` gives for its values, in bounded batches."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))

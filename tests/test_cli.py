@@ -96,3 +96,19 @@ def test_streams_and_self_contained_jobs(spark, tmp_path, sample_data, printed):
     assert Warehouse(spark, root).read("unique_log_data").count() == 1
 
     assert "fact_songplays" in printed("job", "count_check", "--data", sample_data("sf0.001"))
+
+
+def test_streams_take_raw_files_as_they_land(spark, tmp_path):
+    inbox, root = tmp_path / "raw inbox", str(tmp_path / "warehouse")
+    options = [f"--warehouse={root}", f"--feed={inbox}", "--raw", f"--mapping={MAPPING_FILE}"]
+    names = ["a/2025-01-06-events.json", "b/2025-01-07-events.json"]
+    for name in names:
+        # The second line is cut off on purpose.
+        write_tree(inbox, {name: event_line() + "\n{"})
+        main(["stream", "stream_load_events", *options])
+    main(["stream", "stream_dedupe_events", *options])
+
+    warehouse = Warehouse(spark, root)
+    loaded = warehouse.read("traced_log_data").select("file_path", "song")
+    assert bag(loaded) == bag((name, "Tune") for name in names)
+    assert warehouse.read("unique_log_data").count() == 1

@@ -127,7 +127,7 @@ def test_empty_trees_give_finished_empty_outputs(spark, tmp_path):
 
 def test_lines_are_numbered_across_the_pieces_of_a_split_file(spark, tmp_path):
     text = "".join(f"{number}\n" for number in range(1, 5001))
-    names = ["a.json", "b/c.json", "_d.json", "_e=1/f.json"]
+    names = ["a.json", "b/c.json", "_d.json", "_e=1/f.json", "10:00.json"]
     root = write_tree(tmp_path / "raw", dict.fromkeys(names, text))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         lines = read_event_tree(spark, root, numbered=True).collect()

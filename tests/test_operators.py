@@ -132,11 +132,11 @@ def members_of(spark, baskets):
     return tuples(spark, "basket bigint, item string", rows)
 
 
-@pytest.mark.parametrize("min_shared", [1, 3, 8])
-def test_pairs_are_exact_with_huge_baskets_set_aside_or_tiled(spark, baskets, min_shared):
+@pytest.mark.parametrize("min_shared, block_size", [(1, 4), (3, 4), (8, 4), (3, 2), (5, 20)])
+def test_pairs_are_exact_with_huge_baskets_masked_or_tiled(spark, baskets, min_shared, block_size):
     together = Counter(pair for basket in baskets for pair in itertools.combinations(basket, 2))
     alone = Counter(itertools.chain(*baskets))
-    found = frequent_pairs(members_of(spark, baskets), min_shared, block_size=4).collect()
+    found = frequent_pairs(members_of(spark, baskets), min_shared, block_size).collect()
     assert bag((*sorted([row.item, row.other]), row.shared) for row in found) == bag(
         (*pair, count) for pair, count in together.items() if count >= min_shared
     )

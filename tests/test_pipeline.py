@@ -9,6 +9,7 @@ import pytest
 from playmart.analytics.most_played import most_played_songs
 from playmart.plain_sql import statement
 from playmart.plans import layout, pipeline, staging, star
+from playmart.plans.compaction import Compactor
 from playmart.plans.parsing import FILE_DATE, RejectedInput, accepted, parse_events
 from playmart.quality.tables import count_check
 from playmart.schema import ID_COLUMNS, LOG_DATA, SONG_DATA, WAREHOUSE_TABLES
@@ -132,11 +133,21 @@ def test_a_load_without_a_name_resumes_if_unfinished_and_else_appends(spark, war
     assert pipeline.load_delivery(warehouse, delivery) == STEPS
 
 
-def test_a_strict_load_leaves_the_tables_unchanged(warehouse, delivery):
+def test_a_strict_load_or_refresh_leaves_the_tables_unchanged(warehouse, delivery):
     pipeline.full_refresh(warehouse, delivery)
-    with pytest.raises(RejectedInput, match="log_data.status"):
-        pipeline.load_delivery(warehouse, delivery, strict=True)
-    assert row_counts(warehouse) == ROWS_OF_ONE_LOAD
+    for job in (pipeline.load_delivery, pipeline.full_refresh):
+        with pytest.raises(RejectedInput, match="log_data.status"):
+            job(warehouse, delivery, strict=True)
+        assert row_counts(warehouse) == ROWS_OF_ONE_LOAD
+
+
+def test_a_strict_load_refuses_what_an_earlier_compaction_let_pass(spark, warehouse, tmp_path):
+    lines = lines_frame(spark, {"2025-01-06-events.json": [event_line(), "{"]})
+    songs, compacted = write_tree(tmp_path / "songs", {}), str(tmp_path / "compacted")
+    Compactor(spark, compacted).compact(lines, songs)
+    lenient = pipeline.Delivery(lines, songs, MAPPING, compacted)
+    with pytest.raises(RejectedInput, match="bad events input"):
+        pipeline.load_delivery(warehouse, lenient, strict=True)
 
 
 def test_a_refused_file_loads_once_it_is_mended_and_others_never_twice(spark, warehouse):
