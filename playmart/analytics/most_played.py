@@ -35,6 +35,9 @@ class _Labels:
         grouped = dimension.where(has_values(id_column)).groupBy(id_column, label)
         return cls(grouped.agg(F.count("*").alias("copies")), id_column, label)
 
+    def materialized(self) -> _Labels:
+        return replace(self, rows=materialize(self.rows, "labels"))
+
     def per_id(self, aggregate: str) -> DataFrame:
         return self.rows.groupBy(self.id).agg(F.expr(aggregate))
 
@@ -101,6 +104,7 @@ def _contending_pairs(plays: DataFrame, titles: _Labels, names: _Labels, limit:
     when its plays have been added up.
     """
     plays = materialize(plays.groupBy(*_IDS).agg(F.sum("plays").alias("plays")), "plays")
+    titles, names = titles.materialized(), names.materialized()
     title_bounds, name_bounds = _bounds(plays, titles, names), _bounds(plays, names, titles)
     bar = max(_certain_count(title_bounds, limit), _certain_count(name_bounds, limit))
     titles, names = _reaching(titles, title_bounds, bar), _reaching(names, name_bounds, bar)
@@ -122,7 +126,7 @@ def _bounds(plays: DataFrame, own: _Labels, other: _Labels) -> DataFrame:
         .agg(F.expr("max(plays * heaviest) AS best"), F.expr("sum(plays * heaviest) AS summed"))
     )
     bounds = (
-        salted_join(own.rows, per_id, own.id, costly_left=True)
+        salted_join(own.rows, per_id, own.id)
         .groupBy(F.struct(own.label).alias("wrapped"))
         .agg(F.expr("max(copies * best) AS at_least"), F.expr("sum(copies * summed) AS at_most"))
     )
@@ -138,8 +142,8 @@ def _certain_count(bounds: DataFrame, limit: int) -> int:
 def _reaching(labels: _Labels, bounds: DataFrame, bar: int) -> _Labels:
     wrapped = labels.rows.withColumn("wrapped", F.struct(labels.label))
     reaching = bounds.where(F.col("at_most") >= bar)
-    kept = salted_join(wrapped, reaching, "wrapped", "semi", costly_left=True)
-    return replace(labels, rows=materialize(kept.drop("wrapped"), "contenders"))
+    kept = salted_join(wrapped, reaching, "wrapped", "semi")
+    return replace(labels, rows=kept.drop("wrapped")).materialized()
 
 
 def run_most_played_songs(spark: SparkSession, data_dir: str) -> DataFrame:

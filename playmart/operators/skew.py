@@ -54,10 +54,12 @@ class HotKeys:
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one salt of its key.
 
-        The salt follows the input partition, so it parts even identical rows, and a task that is
-        run again after an executor's loss sends its rows to the same places.
+        The salt follows the row's values and its input partition. So it parts even identical rows,
+        and a task that is run again after an executor's loss sends its rows to the same places.
         """
-        return rows.withColumn(SALT, F.spark_partition_id() % self._ways())
+        draw = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
+        salt = F.when(self.is_hot(), F.pmod(draw, self._ways())).otherwise(0)
+        return rows.withColumn(SALT, salt.cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once per salt of its key."""
