@@ -1,11 +1,12 @@
 """Reports whose parameters, or whose iterative results, the SQL comparisons do not reach."""
 
+import datetime as dt
 import random
 from collections import Counter
 
 import pytest
 
-from playmart.analytics import affinity, catalogue, charts, sessions
+from playmart.analytics import affinity, catalogue, charts, listeners, sessions
 from playmart.analytics.most_played import most_played_in_staging, most_played_songs
 from playmart.matching.songs import match_near_titles
 from playmart.plain_sql import statement
@@ -73,6 +74,11 @@ def test_session_gaps_at_the_borders_of_the_bit_sets(spark):
     )
 
 
+def test_a_time_in_nanoseconds_makes_nobody_active(spark):
+    events = frame(spark, LOG_DATA, [event(ts=0), event(userid="8", ts=event()["ts"] * 10**6)])
+    assert bag(listeners.active_users(events)) == bag([(dt.date(1970, 1, 1), 1, 1, 1, 1, 1.0)])
+
+
 def flow_rank_by_brute_force(data_dir):
     plays = query(data_dir, statement("consecutive_plays")).fetchall()
     nodes = {play[1:3] for play in plays}

@@ -39,6 +39,15 @@ def test_salting_splits_hot_keys_and_no_others(skewed):
     assert max(row["count"] for row in sizes) <= 30_000 / 8
 
 
+def test_salts_part_the_rows_of_one_partition_the_same_way_every_time(spark):
+    rows = spark.range(12_000, numPartitions=1).withColumn("key", F.lit(7))
+    hot = HotKeys.probe(rows, ["key"])
+    (ways,) = hot.ways_by_hash.values()
+    salted = bag(hot.scatter(rows))
+    assert {salt for _, _, salt in salted} == set(range(ways))
+    assert bag(hot.scatter(rows.sortWithinPartitions(F.desc("id")))) == salted
+
+
 @pytest.mark.parametrize("descending", [False, True])
 def test_chunked_windows_equal_plain_windows(spark, descending):
     draw = random.Random(3)

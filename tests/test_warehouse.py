@@ -156,6 +156,14 @@ def test_scratch_space_lies_in_the_shared_folder(spark):
     assert path.startswith(shared) and path != scratch_path(spark, "test")
 
 
+def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(type(spark.conf), "get", lambda self, key, default=None: default)
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        scratch_path(spark, "test")
+
+
 def test_temporary_scratch_removes_its_own_data_only(spark):
     def write(_=None):
         (file,) = materialize(pairs(spark, ("a", 1))).inputFiles()
