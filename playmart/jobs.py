@@ -13,10 +13,10 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
-import playmart
-
 Job = Callable[[SparkSession, str], DataFrame]
 
+_PACKAGES = ("plans", "quality", "maintenance", "matching", "analytics", "streaming", "models")
+
 
 def jobs_of(module: ModuleType) -> dict[str, Job]:
     """The jobs of one module, by name."""
@@ -25,8 +25,10 @@ def jobs_of(module: ModuleType) -> dict[str, Job]:
 
 
 def all_jobs() -> dict[str, Job]:
-    """The jobs of the whole package, by name."""
+    """The warehouse's jobs, by name."""
     jobs = {}
-    for found in pkgutil.walk_packages(playmart.__path__, f"{playmart.__name__}."):
-        jobs |= jobs_of(importlib.import_module(found.name))
+    for name in _PACKAGES:
+        package = importlib.import_module(f"playmart.{name}")
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
+            jobs |= jobs_of(importlib.import_module(found.name))
     return jobs

@@ -30,6 +30,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_FREE_SHUFFLES_AT_ONCE = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
 
@@ -98,6 +100,17 @@ def materialize(rows: DataFrame, purpose: str = "rows") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_steps(
+    spark: SparkSession, steps: Callable[[], DataFrame], purpose: str = "rows"
+) -> DataFrame:
+    """``materialize`` the result of ``steps``, and free their own tables and shuffle files."""
+    path = scratch_path(spark, purpose)
+    with temporary_scratch(spark), default_settings(spark, _FREE_SHUFFLES_AT_ONCE):
+        rows = steps()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
