@@ -28,6 +28,12 @@ def count_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(values, return_counts=True)
 
 
+def places_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Where each value stands among the sorted ``known`` ones, or -1."""
+    places = np.searchsorted(known, values, "right") - 1
+    return np.where(known[places] == values, places, -1) if len(known) else places
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts. Those of text ``i`` lie from ``bounds[i]`` to ``bounds[i + 1]``.
