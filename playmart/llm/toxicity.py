@@ -3,7 +3,8 @@
 Abuse is a few words in a long text, so over all words the nearest texts would only share a topic.
 Texts are therefore compared on the words that the labels tie to toxicity, by the exact cosine of
 their TF-IDF vectors. The neighbours vote, the nearer the louder, and Platt scaling on leave-one-out
-votes turns the vote into a probability.
+votes turns the vote into a probability. A cosine is blind to how many telling words stand behind it,
+so the scaling also learns how much their number matters.
 """
 
 from __future__ import annotations
@@ -45,7 +46,7 @@ class ToxicityModel:
     labels: np.ndarray
     neighbours: int
     base_rate: float
-    scaling: tuple[float, float] = (1.0, 0.0)
+    scaling: tuple[float, ...] = (1.0, 0.0, 0.0)
 
     def vote(self, numbers: np.ndarray, cosines: np.ndarray) -> float:
         """The log-odds of toxicity among these examples, weighted by distance."""
@@ -58,8 +59,8 @@ class ToxicityModel:
         if not len(terms):
             return self.base_rate, []
         numbers, cosines = self.index.nearest(tf_idf(terms, counts, self.idf), self.neighbours)
-        slope, shift = self.scaling
-        score = 1 / (1 + np.exp(-slope * self.vote(numbers, cosines) - shift))
+        inputs = _scaling_inputs(self.vote(numbers, cosines), counts)
+        score = np.exp(-np.logaddexp(0, -np.dot(self.scaling, inputs)))
         evidence = self.doc_ids[numbers], cosines, self.labels[numbers]
         return score, list(zip(*(column.tolist() for column in evidence)))
 
@@ -115,7 +116,7 @@ def fit_toxicity_model(
         neighbours,
         base_rate=(silent.sum() + 0.1) / (len(silent) + 1),
     )
-    return replace(model, scaling=_platt_scaling(model, vectors))
+    return replace(model, scaling=_platt_scaling(model, vectors, table.counts.to_numpy()[order]))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -199,14 +200,18 @@ def _term_counts(texts: Texts, vocabulary: np.ndarray) -> list[tuple[np.ndarray,
     return [(pairs[start:end] % width, counts[start:end]) for start, end in pairwise(bounds)]
 
 
-def _platt_scaling(model: ToxicityModel, vectors: list[Vector]) -> tuple[float, float]:
-    """Slope and shift that fit the labels to the votes of each example's other neighbours."""
+def _scaling_inputs(vote: float, counts: np.ndarray) -> tuple[float, ...]:
+    return vote, np.log2(counts.sum()), 1.0
+
+
+def _platt_scaling(model: ToxicityModel, vectors: list[Vector], counts: np.ndarray) -> tuple:
+    """The scaling that fits the labels to the votes of each example's other neighbours."""
     chosen = np.random.default_rng(0).permutation(len(vectors))[:_CALIBRATION_EXAMPLES]
-    inputs, labels = np.ones((len(chosen), 2)), model.labels[chosen]
+    inputs, labels = np.ones((len(chosen), len(model.scaling))), model.labels[chosen]
     for row, own in zip(inputs, chosen):
         numbers, cosines = model.index.nearest(vectors[own], model.neighbours + 1)
         others = np.flatnonzero(numbers != own)[: model.neighbours]
-        row[0] = model.vote(numbers[others], cosines[others])
+        row[:] = _scaling_inputs(model.vote(numbers[others], cosines[others]), counts[own])
     unscaled = np.array(model.scaling)
 
     def loss(scaling: np.ndarray) -> tuple[float, np.ndarray]:
