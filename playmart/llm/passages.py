@@ -127,12 +127,13 @@ def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
         return ~F.exists("cuts", lambda cut: place.between(cut.first_paragraph, cut.last_paragraph))
 
     shortened = F.array_join(F.filter(_paragraphs(F.col("text")), stays), "")
-    return rows.join(cuts.hint("shuffle_hash"), "document", "left").select(
-        "row.*",
+    cleaned = rows.join(cuts.hint("shuffle_hash"), "document", "left").select(
+        "row",
         F.when(F.isnull("cuts"), F.col("text")).otherwise(shortened).alias("text"),
         F.expr("nvl(aggregate(cuts.words, 0L, (sum, n) -> sum + n), 0) AS removed_words"),
         F.expr("nvl(cuts, array()) AS removed_passages"),
     )
+    return cleaned.select("row.*", *_ADDED)
 
 
 def run_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
