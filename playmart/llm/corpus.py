@@ -15,7 +15,13 @@ def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFra
 def read_documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """``doc_id``, ``text`` and ``columns`` of all documents, dealt out to use all cores."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    return spread(documents.select("doc_id", "text", *columns), "doc_id")
+    return on_all_cores(documents.select("doc_id", "text", *columns))
+
+
+def on_all_cores(documents: DataFrame) -> DataFrame:
+    """Deal out a small table that has too few files for its scan to use all cores."""
+    cores = documents.sparkSession.sparkContext.defaultParallelism
+    return documents if len(documents.inputFiles()) >= cores else spread(documents, "doc_id")
 
 
 def document_key() -> Column:
