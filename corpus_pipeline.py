@@ -12,8 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm import language, mixing, near_duplicates, packing, pii
-from playmart.llm.corpus import read_corpus_table
-from playmart.operators.frames import spread
+from playmart.llm.corpus import on_all_cores, read_corpus_table
 from playmart.session import materialize_steps
 
 
@@ -60,5 +59,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, each to the written result of the one before."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialize_steps(spark, partial(stage, spark, spread(docs, "doc_id"), sf_dir), name)
+        docs = materialize_steps(spark, partial(stage, spark, on_all_cores(docs), sf_dir), name)
     return docs
