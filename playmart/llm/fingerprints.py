@@ -1,9 +1,9 @@
 """Similarity digests: a text's improbable features, kept in a chain of Bloom filters.
 
-Every window of bytes is ranked by how rare its entropy is in the corpus. A window that is the rarest
-in many of the neighbourhoods it lies in becomes a feature, so the same stretch of text yields the
-same features wherever it stands. Two digests are alike as far as their filters share more bits than
-chance would give (Roussev, "Data Fingerprinting with Similarity Digests", 2010).
+Every window of bytes is ranked by how rare its entropy is in the corpus. A window that is the
+rarest in many of the neighbourhoods it lies in becomes a feature, so the same stretch of text
+yields the same features wherever it stands. Two digests are alike as far as their filters share
+more bits than chance would give (Roussev, "Data Fingerprinting with Similarity Digests", 2010).
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playmart.llm.batches import Texts, annotate, bounds_of, ranges, summarise
 from playmart.llm.corpus import read_documents
-from playmart.llm.words import mix
+from playmart.llm.words import mix, sliding_minimum
 
 _WINDOW = 32
 _ENTROPY_CLASSES = 1001
@@ -40,7 +40,8 @@ def fit_entropy_ranks(documents: DataFrame) -> np.ndarray:
         counts = np.zeros(_ENTROPY_CLASSES, np.int64)
         for (texts,) in batches:
             data, starts, windows = _laid_out(texts)
-            counts += np.bincount(window_entropies(data)[ranges(starts, windows)], None, len(counts))
+            entropies = window_entropies(data)[ranges(starts, windows)]
+            counts += np.bincount(entropies, minlength=_ENTROPY_CLASSES)
         yield np.arange(_ENTROPY_CLASSES), counts
 
     counts = np.zeros(_ENTROPY_CLASSES)
@@ -65,6 +66,7 @@ def fingerprint(documents: DataFrame, ranks: np.ndarray) -> DataFrame:
 def compare_texts(rows: DataFrame, others: Sequence[str], ranks: np.ndarray) -> DataFrame:
     """Add ``fingerprint``, and for each of the text columns ``others``, ``<other>_fingerprint`` and
     ``near_<other>``, its ``likeness`` to ``text``.
+
     """
 
     def describe(texts: Texts, *other_texts: Texts) -> list:
@@ -109,11 +111,12 @@ def likeness(one: bytes, other: bytes) -> float:
     """From 0 to 1: how much of the digest with fewer bits is found in the other.
 
     A filter's overlap is scaled from what chance gives (0) to all of its bits (1). Its features may
-    have slipped into the next filter of the other chain, so it takes its best two adjacent overlaps.
+    have slipped into the next filter of the other chain, so it takes its best two adjacent
+    overlaps.
     """
     if one == other:
         return 1.0
-    chains = [np.frombuffer(data, np.uint64).reshape(-1, _FILTER_BITS // 64) for data in (one, other)]
+    chains = [np.frombuffer(data, (np.uint64, _FILTER_BITS // 64)) for data in (one, other)]
     sides = [(chain, np.bitwise_count(chain).sum(axis=1, dtype=float)) for chain in chains]
     (small, small_bits), (large, large_bits) = sorted(
         sides, key=lambda side: (side[1].sum(), side[0].tobytes())
@@ -162,8 +165,7 @@ def _features(ranks: np.ndarray, starts: np.ndarray, windows: np.ndarray) -> np.
     nothing = _ENTROPY_CLASSES << 40
     best = np.full(len(ranks), nothing)
     best[places] = ranks[places] << 40 | places
-    for doubling in range(_WINDOW.bit_length() - 1):
-        best = np.minimum(best[: -(2**doubling)], best[2**doubling :])
+    best = sliding_minimum(best, _WINDOW)
     changes = np.flatnonzero(np.diff(best, prepend=-1, append=-1) != 0)
     winners = best[changes[:-1][np.diff(changes) >= _POPULARITY]]
     return winners[winners != nothing] % 2**40

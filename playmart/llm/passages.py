@@ -2,12 +2,14 @@
 
 A paragraph is a line, together with the blank lines before it. Paragraphs that collide in a band
 are compared exactly, and linked ones form components. The first paragraph of each component always
-stays, so no content is lost from the corpus as a whole.
+stays, so no content is lost from the corpus as a whole. What is left is then searched for passages
+that stand inside a paragraph.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,12 +18,13 @@ from pyspark.sql import functions as F
 
 from playmart.llm.batches import bounds_of, other_columns
 from playmart.llm.corpus import document_key, read_documents
+from playmart.llm.embedded_passages import embedded_passages, repeated_anchors
 from playmart.llm.similar_sets import group_similar
 from playmart.llm.words import GOLDEN, mix
-from playmart.session import materialize, materialize_steps
+from playmart.session import materialize_steps
 
 _PARAGRAPH = r"\s*+[^\n]++\n?|\s++"
-_ADDED = ("text", "removed_words", "removed_passages")
+_ADDED = ("text", "removed_words", "removed_passages", "kept_in")
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,7 @@ class Bands:
 
     @classmethod
     def tuned(cls, threshold: float, recall: float, hashes: int) -> Bands:
-        """The most selective bands, of ``hashes`` minima at most, with ``recall`` at ``threshold``."""
+        """The most selective bands, of ``hashes`` minima at most, that reach ``recall``."""
         for rows in range(hashes, 0, -1):
             for bands in range(1, hashes // rows + 1):
                 if cls(rows, bands).collision_chance(threshold) >= recall:
@@ -63,7 +66,7 @@ class Bands:
         return pairs
 
 
-def repeated_passages(
+def remove_repeated_passages(
     documents: DataFrame,
     min_words: int = 50,
     shingle_words: int = 5,
@@ -71,35 +74,79 @@ def repeated_passages(
     recall: float = 0.995,
     hashes: int = 32,
 ) -> DataFrame:
-    """One row per passage that an earlier place in the corpus has too.
+    """Every row, without the passages of ``text`` that an earlier place in the corpus has too.
 
-    A passage is a run of ``min_words`` words or more, in paragraphs that each repeat an earlier one:
-    in a document with a smaller id, or higher up in the same. Short stock lines alone thus stay.
-    Columns: ``document`` (its key), ``first_paragraph`` and ``last_paragraph`` (from 0), ``words``,
-    and ``kept_doc_id``, where the passage's longest paragraph stays.
+    Earlier means in a document with a smaller id, nulls last, or higher up in the same. A passage
+    has ``min_words`` or more, so short stock lines alone stay. It is a run of paragraphs that each
+    have a near copy earlier, or a stretch anywhere that is repeated word for word. Two paragraphs
+    just at ``threshold`` collide with a chance of ``recall``, and closer ones more surely.
 
-    Two paragraphs just at ``threshold`` collide with a chance of ``recall``, closer ones more surely.
+    Adds ``removed_words``, the number of ``removed_passages``, and ``kept_in``, the ids of
+    documents that have them. Other texts stay exactly as they are, null ones too. A text that is
+    all repeats becomes empty. Rows that are equal in id and text count as one document, and get the
+    same answer.
     """
-    paragraphs = (
-        documents.select(document_key().alias("document"), "text")
-        .select("document", F.posexplode(_paragraphs(F.col("text"))).alias("place", "text"))
-        .select(F.struct("document", "place").alias("key"), "text")
-    )
-    index = Bands.tuned(threshold, recall, hashes)
-    repeats = materialize_steps(
-        documents.sparkSession,
-        lambda: group_similar(paragraphs, index, shingle_words, threshold).where("key <> first"),
-        "repeats",
+    spark, index = documents.sparkSession, Bands.tuned(threshold, recall, hashes)
+    others = F.struct(*other_columns(documents, *_ADDED)).alias("row")
+    rows = documents.select(document_key().alias("document"), "text", others)
+    texts = rows.drop("row")
+
+    def listed(name: str, find: Callable[[], DataFrame]) -> DataFrame:
+        def gather() -> DataFrame:
+            passages = find()
+            entries = F.collect_list(F.struct(*other_columns(passages, "document")))
+            return passages.groupBy("document").agg(F.sort_array(entries).alias(name))
+
+        return materialize_steps(spark, gather, name).hint("shuffle_hash")
+
+    runs = listed("runs", lambda: _repeated_runs(texts, index, shingle_words, threshold, min_words))
+    anchors = materialize_steps(spark, lambda: repeated_anchors(texts, min_words), "anchors")
+    anchored = texts.join(anchors.hint("shuffle_hash"), "document").dropDuplicates(["document"])
+    pasted = listed("pasted", lambda: embedded_passages(_without_runs(anchored, runs), min_words))
+
+    def of_both(field: str) -> str:
+        return f"concat(nvl(runs.{field}, array()), nvl(pasted.{field}, array()))"
+
+    between = """zip_with(
+        array(0L) || pasted.end,
+        pasted.start || array(length(text)),
+        (low, high) -> substr(text, int(low) + 1, int(high - low)))"""
+    return (
+        _without_runs(rows, runs)
+        .join(pasted, "document", "left")
+        .selectExpr(
+            "row",
+            f"IF(pasted IS NULL, text, array_join({between}, '')) AS text",
+            f"aggregate({of_both('words')}, 0L, (sum, n) -> sum + n) AS removed_words",
+            f"size({of_both('words')}) AS removed_passages",
+            f"array_distinct({of_both('kept_doc_id')}) AS kept_in",
+        )
+        .select("row.*", *_ADDED)
     )
+
+
+def run_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages that earlier documents have too."""
+    return remove_repeated_passages(read_documents(spark, data_dir))
+
+
+def _repeated_runs(
+    texts: DataFrame, index: Bands, shingle_words: int, threshold: float, min_words: int
+) -> DataFrame:
+    """Each ``document``'s long runs of repeated paragraphs, from ``first`` to ``last``."""
+    paragraphs = texts.select("document", F.posexplode(_paragraphs()).alias("place", "text"))
+    keyed = paragraphs.select(F.struct("document", "place").alias("key"), "text")
     run = F.col("place") - F.row_number().over(Window.partitionBy("document").orderBy("place"))
     return (
-        repeats.selectExpr("key.*", "n_words", "first.document.doc_id AS kept_doc_id")
+        group_similar(keyed, index, shingle_words, threshold)
+        .where("key <> first")
+        .selectExpr("key.*", "n_words", "first.document.doc_id AS kept_doc_id")
         .distinct()
         .withColumn("run", run)
         .groupBy("document", "run")
         .agg(
-            F.min("place").alias("first_paragraph"),
-            F.max("place").alias("last_paragraph"),
+            F.min("place").alias("first"),
+            F.max("place").alias("last"),
             F.sum("n_words").alias("words"),
             F.max_by("kept_doc_id", F.struct("n_words", "place")).alias("kept_doc_id"),
         )
@@ -108,40 +155,15 @@ def repeated_passages(
     )
 
 
-def remove_passages(documents: DataFrame, passages: DataFrame) -> DataFrame:
-    """Every row with ``passages`` cut out of ``text``, plus ``removed_words`` and ``removed_passages``.
-
-    Other texts stay exactly as they are, null ones too. A text that is all repeats becomes empty.
-    Rows that are equal in id and text count as one document, and get the same answer.
-    """
-    fields = [name for name in passages.columns if name != "document"]
-    listed = F.sort_array(F.collect_list(F.struct(*fields))).alias("cuts")
-    cuts = materialize(passages.groupBy("document").agg(listed), "passages")
-    rows = documents.select(
-        document_key().alias("document"),
-        F.struct(*other_columns(documents, *_ADDED)).alias("row"),
-        "text",
-    )
-
+def _without_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
     def stays(_: Column, place: Column) -> Column:
-        return ~F.exists("cuts", lambda cut: place.between(cut.first_paragraph, cut.last_paragraph))
-
-    shortened = F.array_join(F.filter(_paragraphs(F.col("text")), stays), "")
-    cleaned = rows.join(cuts.hint("shuffle_hash"), "document", "left").select(
-        "row",
-        F.when(F.isnull("cuts"), F.col("text")).otherwise(shortened).alias("text"),
-        F.expr("nvl(aggregate(cuts.words, 0L, (sum, n) -> sum + n), 0) AS removed_words"),
-        F.expr("nvl(cuts, array()) AS removed_passages"),
-    )
-    return cleaned.select("row.*", *_ADDED)
-
+        return ~F.exists("runs", lambda run: place.between(run["first"], run["last"]))
 
-def run_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the passages that earlier documents have too."""
-    documents = read_documents(spark, data_dir)
-    return remove_passages(documents, repeated_passages(documents))
+    shortened = F.array_join(F.filter(_paragraphs(), stays), "")
+    text = F.when(F.isnull("runs"), F.col("text")).otherwise(shortened)
+    return rows.join(runs, "document", "left").withColumn("text", text)
 
 
-def _paragraphs(text: Column) -> Column:
-    """Pieces that make up the whole text, each with at most one line that is not blank."""
-    return F.regexp_extract_all(text, F.lit(_PARAGRAPH), 0)
+def _paragraphs() -> Column:
+    """Pieces that make up the whole ``text``, each with at most one line that is not blank."""
+    return F.regexp_extract_all("text", F.lit(_PARAGRAPH), 0)

@@ -99,28 +99,44 @@ def per_character(points: np.ndarray, rule: Callable[[str], int], dtype: type) -
     return seen.take(points)
 
 
-def shingle_sets(texts: Texts, size: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Each text's different runs of ``size`` words, as sorted 64-bit hashes, and its word count.
-
-    Words are parted by ASCII white space, and A to Z count as lower case. A text with fewer words
-    has them all as its one shingle, and a text without words has none.
-    """
-    words = split_words(
+def split_at_white_space(texts: Texts) -> Words:
+    """Words parted by ASCII white space, in which A to Z count as lower case."""
+    return split_words(
         texts,
         kind=lambda character: character not in " \t\n\v\f\r",
         fold=lambda character: character.lower() if character.isascii() else character,
     )
+
+
+def run_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A signed hash of each run of ``size`` neighbours, from the running total of a polynomial."""
+    powers = np.cumprod(np.full(len(hashes), GOLDEN))
+    inverses = np.cumprod(np.full(len(hashes) - size + 1, pow(int(GOLDEN), -1, 2**64), np.uint64))
+    totals = np.pad(np.cumsum(hashes * powers), (1, 0))
+    return mix((totals[size:] - totals[:-size]) * inverses).view(np.int64)
+
+
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    covered = 1
+    while step := min(covered, width - covered):
+        values, covered = np.minimum(values[:-step], values[step:]), covered + step
+    return values
+
+
+def shingle_sets(texts: Texts, size: int) -> tuple[list[np.ndarray], np.ndarray]:
+    """Each text's different runs of ``size`` words, as sorted 64-bit hashes, and its word count.
+
+    A text with fewer words has them all as its one shingle, and a text without words has none.
+    """
+    words = split_at_white_space(texts)
     counts = np.diff(words.bounds)
     # Zeros after each text fill up its only shingle if it is short.
     firsts = words.bounds[:-1] + size * np.arange(len(texts))
     padded = np.zeros(len(words.codes) + size * len(texts), np.uint64)
     padded[ranges(firsts, counts)] = words.spelling_hashes()[words.codes]
-    rolled = np.zeros(len(padded) - size + 1, np.uint64)
-    for step in range(size):
-        rolled = rolled * GOLDEN + padded[step : step + len(rolled)]
 
     amounts = np.maximum(counts - size + 1, counts > 0)
-    hashes = mix(rolled[ranges(firsts, amounts)]).view(np.int64)
+    hashes = run_hashes(padded, size)[ranges(firsts, amounts)]
     bounds = bounds_of(amounts)
     for start, end in pairwise(bounds.tolist()):
         hashes[start:end].sort()
