@@ -24,7 +24,8 @@ def annotate(
 ) -> DataFrame:
     """``rows`` with the columns of ``schema``, which ``describe`` computes from text ``columns``.
 
-    ``describe`` gets one list of texts per column, and returns one sequence per field of ``schema``.
+    ``describe`` gets one list of texts per column, and returns one sequence per field of
+    ``schema``.
     """
     fields = StructType.fromDDL(schema)
     arrow_fields = to_arrow_type(fields)

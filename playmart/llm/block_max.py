@@ -1,9 +1,9 @@
 """Exact nearest neighbours among sparse unit vectors, from a block-max inverted index.
 
 The vectors are cut into blocks, and the index keeps each term's greatest weight in each block. That
-bounds the cosine of everything in a block, so a search opens blocks from the most promising down and
-stops when the rest cannot enter its result (Ding and Suel, "Faster Top-k Document Retrieval Using
-Block-Max Indexes", SIGIR 2011).
+bounds the cosine of everything in a block, so a search opens blocks from the most promising down
+and stops when the rest cannot enter its result (Ding and Suel, "Faster Top-k Document Retrieval
+Using Block-Max Indexes", SIGIR 2011).
 """
 
 from __future__ import annotations

@@ -90,7 +90,7 @@ def _best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.n
 
 
 def _greedy_basis(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> np.ndarray:
-    """A feasible start: each size uses up its demand, topped up with smaller sizes that can spare it."""
+    """A feasible start: each size uses up its demand, topped up with plentiful smaller sizes."""
     basis, left = np.zeros((len(sizes), len(sizes))), wanted.copy()
     for own in reversed(range(len(sizes))):
         basis[own, own], room = divmod(capacity, sizes[own])

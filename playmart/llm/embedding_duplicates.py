@@ -1,9 +1,9 @@
 """Near-duplicate embeddings, found through a product-quantised inverted file.
 
 Equal vectors are merged first. Every vector then visits the lists that it probes. Lists and their
-visitors are cut into tiles of bounded size, so a crowded list is shared among many tasks. In a tile,
-table lookups rule out most members, and the exact cosine decides on the rest. A tile reports only
-how many links each vector has and one vector of its component, never the pairs.
+visitors are cut into tiles of bounded size, so a crowded list is shared among many tasks. In a
+tile, table lookups rule out most members, and the exact cosine decides on the rest. A tile reports
+only how many links each vector has and one vector of its component, never the pairs.
 """
 
 from __future__ import annotations
@@ -39,13 +39,14 @@ def embedding_groups(
     """One row per input row: ``vec_id``, ``n_links``, ``component_id`` and ``kept``.
 
     Rows are linked if their vectors' cosine, in double precision, is ``threshold`` or more. Of the
-    pairs just at the threshold about ``recall`` are found, and closer ones more surely. The index is
-    fitted on at most ``sample_size`` vectors and holds all. It has as many lists as the square root
-    of their number, up to a sixteenth of ``sample_size``, so raise that beyond some million vectors.
+    pairs just at the threshold about ``recall`` are found, and closer ones more surely. The index
+    is fitted on at most ``sample_size`` vectors and holds all. It has as many lists as the square
+    root of their number, up to a sixteenth of ``sample_size``, so raise that beyond some million
+    vectors.
 
     Vectors that are null, empty or zero, or that hold a null or non-finite value, are linked with
-    nothing, nor are vectors of different lengths. Repeated rows are linked with each other. A null id
-    is the ``component_id`` only where the component has no other.
+    nothing, nor are vectors of different lengths. Repeated rows are linked with each other. A null
+    id is the ``component_id`` only where the component has no other.
     """
     rows = _digested(embeddings)
     distinct = (
@@ -109,9 +110,8 @@ def run_embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def _digested(embeddings: DataFrame) -> DataFrame:
     """``vec_id``, ``vector`` and its 128-bit ``digest``, which is null if it has no direction."""
     usable = "exists(vector, x -> x <> 0) AND forall(vector, x -> abs(x) < double('inf'))"
-    return embeddings.selectExpr("vec_id", "embedding AS vector").selectExpr(
-        "*", f"IF({usable}, struct(xxhash64(vector) AS a, xxhash64(1, vector) AS b), NULL) AS digest"
-    )
+    digest = f"IF({usable}, (xxhash64(vector) AS a, xxhash64(1, vector) AS b), NULL) AS digest"
+    return embeddings.selectExpr("vec_id", "embedding AS vector").selectExpr("*", digest)
 
 
 def _search(
@@ -138,7 +138,7 @@ def _search(
 
 
 def _by_tile(members: DataFrame, queries: DataFrame, work: Callable, schema: str) -> DataFrame:
-    """Call ``work(list, members, queries)`` so that each member meets each query of its ``list`` once."""
+    """Call ``work(list, members, queries)`` so that within a ``list`` all of them meet once."""
     rows = union_all(
         [members.selectExpr("*", "true AS member"), queries.selectExpr("*", "false AS member")]
     )
@@ -179,7 +179,7 @@ def _link(
     for start in range(0, len(queries), _QUERIES_AT_ONCE):
         some = queries.slice(start, _QUERIES_AT_ONCE)
         asking = _unit_vectors(some)
-        own_nodes, own_copies, homes = (some[name].to_numpy() for name in ("node", "copies", "home"))
+        own_nodes, own_copies, homes = map(np.asarray, some.select(["node", "copies", "home"]))
         near = quantiser.distances(list_number, codes, asking) <= reach
         rows = np.flatnonzero((near & (nodes[:, None] != own_nodes)).any(axis=1))
 

@@ -68,7 +68,7 @@ class LanguageModel:
     scripts: np.ndarray
 
     def word_scores(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """A score per spelling and language, and whether any language uses the spelling's script."""
+        """A score per spelling and language, and whether any language uses its script."""
         buckets, starts = _gram_buckets(words)
         sums = [np.add.reduceat(row.take(buckets).sum(axis=0), starts) for row in self.weights]
         # A letter lies in an n-gram of every length, and should count once.
@@ -121,11 +121,14 @@ def identify_languages(
     the language that sorts first. A text without letters, a null one too, is ``und`` with score 0
     and no spans; so is every text if the model has learned no language.
     """
-    schema = "lang_pred string, score double, spans array<struct<start:long, end:long, lang:string>>"
+    spans = "array<struct<start:long, end:long, lang:string>>"
+    schema = f"lang_pred string, score double, spans {spans}"
     return annotate(documents, schema, lambda texts: _label(texts, model, switch_penalty), "text")
 
 
-def keep_identified(documents: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
+def keep_identified(
+    documents: DataFrame, model: LanguageModel, min_score: float = 0.5
+) -> DataFrame:
     """The rows, unchanged, whose language is identified with ``min_score`` or more.
 
     A model without languages has no ground to reject anything, and keeps all rows.

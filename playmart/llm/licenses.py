@@ -46,7 +46,7 @@ class LicenseModel:
     templates: np.ndarray
 
     def classify(self, lines: Texts, min_probability: float) -> Iterator[tuple]:
-        """``(line number, class, probability, template match)`` of the lines that are not ``none``."""
+        """``(line number, class, probability, template match)`` of each line with a notice."""
         owners, features = _features(lines, self.grams)
         chances = softmax(sum_rows(self.weights, features, owners, len(lines)) + self.weights[-1])
         for line in np.flatnonzero(chances[:, 0] < 0.5):
@@ -96,9 +96,9 @@ def scan_licenses(
 ) -> DataFrame:
     """Add ``licenses``, the sorted confirmed families, and ``notices``, every line that names one.
 
-    A notice has ``start``, ``end``, ``family``, ``probability``, ``template_match`` (the share of the
-    nearest template's n-grams that it holds) and ``confirmed``. Its family is ``unknown`` unless one
-    reaches ``min_probability``. Null and empty texts have two empty lists.
+    A notice has ``start``, ``end``, ``family``, ``probability``, ``template_match`` (the share of
+    the nearest template's n-grams that it holds) and ``confirmed``. Its family is ``unknown``
+    unless one reaches ``min_probability``. Null and empty texts have two empty lists.
     """
 
     def describe(texts: Texts) -> tuple:
@@ -132,7 +132,8 @@ def _notice_variants(random: np.random.Generator) -> Iterator[tuple[str, str]]:
 
     def damaged(texts: list[str]) -> str:
         words = random.choice(texts).split()
-        return " ".join(word for word in words if len(words) < 5 or random.random() > _DAMAGED_WORDS)
+        risk = _DAMAGED_WORDS if len(words) >= 5 else 0
+        return " ".join(word for word in words if random.random() >= risk)
 
     for _ in range(_VARIANTS_PER_CLASS):
         yield NONE, damaged(PROSE)

@@ -150,7 +150,7 @@ def mix_sources(
 
 
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix as large as the corpus takes from each document, and into which shards."""
+    """How many words a mix as large as the corpus takes from each document, and where to."""
     documents = read_documents(spark, data_dir, "source")
     sized = materialize(documents.select("doc_id", "source", word_count().alias("size")), "sizes")
     plan = plan_mix(sized, cycling_weights, F.col("size"))
@@ -177,7 +177,7 @@ def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _edge_blocks(census: DataFrame) -> DataFrame:
-    """Per source, the ``block`` in which its last, partial epoch ends, and the draws ``chosen`` there.
+    """Per source, the ``block`` in which its partial epoch ends, and the draws ``chosen`` there.
 
     That block's documents are taken in random order as long as they fit. The smallest one left over
     is added if that comes nearer to the target.
@@ -192,10 +192,10 @@ def _edge_blocks(census: DataFrame) -> DataFrame:
     first_fit = """aggregate(
         members,
         struct(room, cast(array() AS array<long>) AS draws),
-        (state, member) -> IF(
-            member.size > state.room,
+        (state, one) -> IF(
+            one.size > state.room,
             state,
-            struct(state.room - member.size AS room, state.draws || array(member.draw) AS draws)))"""
+            struct(state.room - one.size AS room, state.draws || array(one.draw) AS draws)))"""
     left_over = "filter(members, member -> NOT array_contains(fit.draws, member.draw))"
     return (
         census.join(edges, ["number", "block"])

@@ -63,8 +63,8 @@ def place_pieces(
 
     ``pieces`` needs ``doc_id``, ``start`` and ``length``; other columns are carried along. Lengths
     are rounded up to ``length_classes`` steps for planning, which bounds the linear program and
-    wastes half a step per piece. Pieces of one class are ranked by a hash of their values, so reruns
-    agree and neighbours in the input end up apart.
+    wastes half a step per piece. Pieces of one class are ranked by a hash of their values, so
+    reruns agree and neighbours in the input end up apart.
     """
     pieces = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
     classes = min(length_classes, sequence_length)
@@ -89,6 +89,7 @@ def assemble_sequences(
 ) -> DataFrame:
     """One row per sequence: its padded ``input_ids``, the ``n_tokens`` before the padding, and its
     ``pieces``, from which a trainer can mask attention between documents.
+
     """
 
     def padded(joined: pa.Array, lengths: pa.Array) -> pa.Array:
@@ -121,8 +122,8 @@ def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def _sequence_of(plan: Plan, demand: np.ndarray) -> Column:
     """The sequence of the piece that has ``before`` others ahead of it in its ``grade``.
 
-    All pieces stand in one line, grade after grade. Each seat of a pattern takes the next stretch of
-    its grade: one piece for each of the pattern's sequences.
+    All pieces stand in one line, grade after grade. Each seat of a pattern takes the next stretch
+    of its grade: one piece for each of the pattern's sequences.
     """
     grade_starts = bounds_of(demand)
     next_free, stretches, sequences = grade_starts.copy(), [], 0

@@ -68,7 +68,8 @@ def estimate_labels(
     """The chance of being personal data for each pattern of votes, and each labeler's reliability.
 
     ``votes`` says for each pattern which labelers voted, ``counts`` how many spans have it, and
-    ``personal`` for each labeler what its vote means. A span that nobody speaks for is not personal.
+    ``personal`` for each labeler what its vote means. A span that nobody speaks for is not
+    personal.
     """
     believed = np.where([~personal, personal], *_BELIEVED_RATES)
     rates, shares = believed, np.array([0.5, 0.5])

@@ -36,7 +36,7 @@ class Quantiser:
         return lists, codes.T.astype(np.uint8), np.sqrt((missed**2).sum(axis=(0, 2)))
 
     def distances(self, list_number: int, codes: np.ndarray, queries: np.ndarray) -> np.ndarray:
-        """From each coded member of a list to each exact query, by one table lookup per subspace."""
+        """From each coded member of a list to each exact query, by a lookup per subspace."""
         residuals = queries - self.centroids[list_number]
         squares = np.zeros((len(codes), len(queries)), np.float32)
         for codebook, part, own_codes in zip(self.codebooks, _subspaces(residuals), codes.T):
@@ -96,7 +96,7 @@ def _nearest(points: np.ndarray, centres: np.ndarray, count: int = 1) -> np.ndar
     found = []
     for start in range(0, len(points), 1024):
         gaps = _gaps(points[start : start + 1024], centres)
-        found.append(gaps.argsort(axis=1)[:, :count] if count > 1 else gaps.argmin(1, keepdims=True))
+        found.append(gaps.argsort(1)[:, :count] if count > 1 else gaps.argmin(1, keepdims=True))
     return np.concatenate(found)
 
 

@@ -3,8 +3,8 @@
 Abuse is a few words in a long text, so over all words the nearest texts would only share a topic.
 Texts are therefore compared on the words that the labels tie to toxicity, by the exact cosine of
 their TF-IDF vectors. The neighbours vote, the nearer the louder, and Platt scaling on leave-one-out
-votes turns the vote into a probability. A cosine is blind to how many telling words stand behind it,
-so the scaling also learns how much their number matters.
+votes turns the vote into a probability. A cosine is blind to how many telling words stand behind
+it, so the scaling also learns how much their number matters.
 """
 
 from __future__ import annotations
