@@ -27,13 +27,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data with marks, and bring ``n_chars`` up to date. No document is dropped."""
+    """Replace personal data with marks, and update ``n_chars``. No document is dropped."""
     masked = pii.redact_pii(docs, pii.fit_pii_model(docs))
     return masked.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Weigh the sources 1, 2, 3, 1, ... in a mix of as many words. A row appears up to three times."""
+    """Weigh the sources 1, 2, 3, 1, ... in a mix of as many words. A row has up to 3 copies."""
     size = mixing.word_count()
     plan = mixing.plan_mix(docs, mixing.cycling_weights, size)
     rows = docs.select("doc_id", "source", "text", F.struct("*").alias("document"))
@@ -56,7 +56,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, each to the written result of the one before."""
+    """Apply the stages to the folder's ``documents``, each to the stored result of the last."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = materialize_steps(spark, partial(stage, spark, on_all_cores(docs), sf_dir), name)
