@@ -1,13 +1,13 @@
 """Grouping texts whose shingle sets are alike, without comparing all pairs of a large group.
 
-An index files each set under some buckets, so that similar sets share one. Then:
+Equal sets are merged first, so that exact copies cost nothing. An index then files each set under
+some buckets, in such a way that similar sets share one. The members of a small bucket are paired
+directly.
 
-1. Equal sets are merged beforehand, so that exact copies cost nothing.
-2. Every set is compared with the most central set of each of its buckets. That alone joins most of
-   a group of near copies, with work in proportion to its size.
-3. Only buckets that still hold several components are looked at again. Small ones have their
-   remaining pairs compared. Crowded ones go through an exact prefix filter, which finds every
-   remaining link and rules out, one by one, the sets that merely share a common passage.
+A crowded bucket holds a large group of near copies, or texts that merely share a passage. Exact
+bounds on the overlap tell the two apart. Its members are compared first with the most typical ones,
+which joins nearly all of a group with work in proportion to its size. Only what is then still apart
+is compared with everything that the bounds leave possible, so no link between components is lost.
 
 Every link is confirmed by the Jaccard similarity of the full sets.
 """
@@ -28,8 +28,8 @@ from playmart.operators.graph import connected_components
 from playmart.operators.skew import salted_join
 from playmart.session import materialize
 
-# Buckets up to this size have their members paired directly.
-_SMALL_BUCKET = 8
+_SMALL_BUCKET = 12
+_PARITY_WORDS = 16
 
 
 class SetIndex(Protocol):
@@ -55,41 +55,39 @@ def group_similar(
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
-    sketch = index.sketch
-
-    def describe(batch: Texts) -> tuple:
-        sets, words = shingle_sets(batch, shingle_words)
-        digests = [blake2b(values, digest_size=16).digest() for values in sets]
-        return words, list(map(len, sets)), digests, list_column(sketch(sets))
-
-    schema = "n_words bigint, n_shingles bigint, digest binary, sketch array<bigint>"
-    items = annotate(texts, schema, describe, "text").drop("text")
-    items = materialize(items.withColumn("node", F.monotonically_increasing_id()), "sketches")
-    worded = items.where("n_shingles > 0")
-    distinct = materialize(worded.drop("n_words").dropDuplicates(["digest"]), "sets")
-
+    least = Fraction(threshold).limit_denominator(10**6)
+    items = materialize(_sketched(texts, index, shingle_words), "sketches")
+    distinct = materialize(
+        items.where("n_shingles > 0")
+        .groupBy("digest", "n_shingles")
+        .agg(
+            F.min("key").alias("key"),
+            F.first("sketch").alias("sketch"),
+            F.count("*").alias("copies"),
+        )
+        .withColumn("node", F.monotonically_increasing_id()),
+        "sets",
+    )
     members = materialize(shared_buckets(index.postings(distinct)), "buckets")
-    wanted = distinct.select("key", "node").join(members.select("node").distinct(), "node")
+    wanted = members.groupBy("node").agg((F.max("size") > _SMALL_BUCKET).alias("crowded"))
+    wanted = wanted.join(distinct.select("key", "node", "sketch"), "node")
     sets = materialize(_full_sets(texts, wanted, shingle_words), "shingles")
-    least = Fraction(threshold).limit_denominator(10**6)
+    prefixes = _prefix_lists(sets.where("crowded"), least)
 
     def links(pairs: DataFrame) -> DataFrame:
-        pairs = materialize(pairs.where("a <> b").distinct(), "pairs")
-        return _confirmed(index.screen(pairs, distinct), sets, least)
-
-    roots = connected_components(links(_pairs_with_centres(members)))
-    more = materialize(links(_pairs_across_components(members, roots, sets, least)), "links")
-    if not more.isEmpty():
-        roots = connected_components(more.union(roots.select("node", "root")))
-
-    groups = distinct.join(roots, "node", "left").selectExpr("digest", "nvl(root, node) AS root")
-    grouped = materialize(salted_join(worded, groups, "digest").drop("digest", "sketch", "node"))
-    firsts = grouped.groupBy("root").agg(F.min("key").alias("first"), F.count("*").alias("size"))
-    columns = ["key", "n_words", "n_shingles"]
-    return (
-        salted_join(grouped, firsts.where("size > 1"), "root", "left")
-        .selectExpr(*columns, "nvl(first, key) AS first")
-        .union(items.where("n_shingles = 0").select(*columns, "key"))
+        return _confirmed(index.screen(pairs, sets), sets, least)
+
+    small = members.where(F.col("size") <= _SMALL_BUCKET).select("bucket", "node")
+    direct = small.toDF("bucket", "a").join(small.toDF("bucket", "b"), "bucket").where("a < b")
+    stars = prefixes.where("node <> centre").select("node", "centre")
+    roots = connected_components(links(direct.drop("bucket").union(stars).distinct()))
+    unsettled = materialize(_pairs_across_components(prefixes, roots, least).distinct(), "pairs")
+    if not unsettled.isEmpty():
+        roots = connected_components(links(unsettled).union(roots.select("node", "root")))
+
+    firsts = materialize(_first_keys(distinct, roots), "groups")
+    return salted_join(items.drop("sketch"), firsts, "digest", "left").selectExpr(
+        "key", "n_words", "n_shingles", "nvl(first, key) AS first"
     )
 
 
@@ -100,18 +98,36 @@ def shared_buckets(postings: DataFrame) -> DataFrame:
 
 
 def with_both_sides(pairs: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
-    """Pairs with ``column`` of their nodes as ``left`` and ``right``. A ``b`` may be in many pairs."""
+    """Pairs with ``column`` of their nodes as ``left`` and ``right``. Any ``b`` may be hot."""
     lefts = pairs.join(nodes.selectExpr("node AS a", f"{column} AS left"), "a")
     rights = nodes.selectExpr("node AS b", f"{column} AS right")
     return salted_join(lefts, rights, "b", costly_left=True)
 
 
+def _sketched(texts: DataFrame, index: SetIndex, shingle_words: int) -> DataFrame:
+    sketch = index.sketch
+
+    def describe(batch: Texts) -> tuple:
+        sets, words = shingle_sets(batch, shingle_words)
+        digests = [blake2b(values, digest_size=16).digest() for values in sets]
+        return words, list(map(len, sets)), digests, list_column(sketch(sets))
+
+    schema = "n_words bigint, n_shingles bigint, digest binary, sketch array<bigint>"
+    return annotate(texts, schema, describe, "text").drop("text")
+
+
 def _full_sets(texts: DataFrame, wanted: DataFrame, shingle_words: int) -> DataFrame:
+    """The wanted nodes with their ``shingles``, and ``parities``: bits that those flip."""
+    width = 64 * _PARITY_WORDS
+
     def describe(batch: Texts) -> tuple:
-        return (list_column(shingle_sets(batch, shingle_words)[0]),)
+        sets, _ = shingle_sets(batch, shingle_words)
+        flips = np.array([np.bincount(values % width, minlength=width) % 2 > 0 for values in sets])
+        return list_column(sets), list_column(np.packbits(flips, axis=1).view(np.int64))
 
     chosen = texts.join(wanted.hint("shuffle_hash"), "key").dropDuplicates(["node"])
-    return annotate(chosen, "shingles array<bigint>", describe, "text").select("node", "shingles")
+    schema = "shingles array<bigint>, parities array<bigint>"
+    return annotate(chosen, schema, describe, "text").drop("key", "text")
 
 
 def _enough(overlap: Column, sizes: Column, least: Fraction) -> Column:
@@ -125,63 +141,78 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     return with_both_sides(pairs, sets, "shingles").where(similar).select("a", "b")
 
 
-def _pairs_with_centres(members: DataFrame) -> DataFrame:
-    """Each member with its bucket's centre: the member that meets most others in all its buckets."""
-    company = F.sum("size").over(Window.partitionBy("node"))
-    centres = (
-        members.withColumn("company", company)
-        .groupBy("bucket")
-        .agg(F.max(F.struct("company", "node"))["node"].alias("b"))
-    )
-    return salted_join(members, centres, "bucket").selectExpr("node AS a", "b")
-
-
-def _pairs_across_components(
-    members: DataFrame, roots: DataFrame, sets: DataFrame, least: Fraction
-) -> DataFrame:
-    rooted = members.join(roots, "node", "left").withColumn("root", F.expr("nvl(root, node)"))
-    rooted = materialize(rooted, "buckets")
-    divided = rooted.groupBy("bucket").agg(F.expr("min(root) < max(root) AS divided"))
-    open_members = materialize(salted_join(rooted, divided.where("divided"), "bucket", "semi"))
-
-    small = open_members.where(F.col("size") <= _SMALL_BUCKET)
-    others = small.selectExpr("bucket", "node AS b", "root AS other_root")
-    direct = small.join(others, "bucket").where("root < other_root").selectExpr("node AS a", "b")
-    crowd = open_members.where(F.col("size") > _SMALL_BUCKET).select("node", "root").distinct()
-    return direct.union(_prefix_pairs(sets.join(crowd, "node"), least))
-
-
-def _prefix_pairs(sets: DataFrame, least: Fraction) -> DataFrame:
-    """All pairs from different components that can be similar, by position among rare shingles.
+def _prefix_lists(sets: DataFrame, least: Fraction) -> DataFrame:
+    """Files each set's ``outline`` under the rare shingles at which an overlap with it could begin.
 
-    With shingles ordered from rare to common, two sets overlap at most by what either has left
-    from their first common shingle on (Xiao et al., "Efficient Similarity Joins for Near Duplicate
-    Detection", WWW 2008). Members of a shingle's largest component are not paired with each other.
+    With shingles ordered from rare to common, two sets overlap at most by the ``rest`` that either
+    has from their first common shingle on (Xiao et al., "Efficient Similarity Joins for Near
+    Duplicate Detection", WWW 2008). ``centre`` is the member of the list that has fewest rarer
+    shingles, or null if the set cannot be similar to that one.
     """
-    postings = sets.selectExpr(
-        "node", "root", "bigint(size(shingles)) AS n", "explode(shingles) AS bucket"
-    )
     common_first = Window.partitionBy("node").orderBy(F.desc("size"), "bucket")
-    prefixes = materialize(
-        shared_buckets(postings)
+    entries = materialize(
+        shared_buckets(sets.selectExpr("node", "explode(shingles) AS bucket"))
         .withColumn("rest", F.row_number().over(common_first).cast("bigint"))
-        .where(F.col("rest") * least.denominator >= F.col("n") * least.numerator),
+        .join(sets.selectExpr("node", "bigint(size(shingles)) AS n", "parities"), "node")
+        .where(F.col("rest") * least.denominator >= F.col("n") * least.numerator)
+        .selectExpr("bucket", "node", "struct(n, rest, parities) AS outline"),
         "prefixes",
     )
-    lists = (
-        prefixes.groupBy("bucket", "root")
-        .agg(F.count("*").alias("members"), F.min("n").alias("n"))
+    lists = entries.groupBy("bucket").agg(
+        F.expr("max(struct(outline.rest / outline.n, node, outline)) AS centre"),
+        F.min("outline.n").alias("least_n"),
+    )
+    near_centre = _possible(F.col("outline"), F.col("centre.outline"), least)
+    return materialize(
+        salted_join(entries, lists, "bucket")
+        .where(_enough(F.col("outline.rest"), F.expr("outline.n + least_n"), least))
+        .select(*entries.columns, F.when(near_centre, F.col("centre.node")).alias("centre")),
+        "prefixes",
+    )
+
+
+def _possible(one: Column, other: Column, least: Fraction) -> Column:
+    """Whether two outlines allow a link. Each parity that differs proves an unshared shingle."""
+    unshared = sum(
+        F.bit_count(one.parities[word].bitwiseXOR(other.parities[word]))
+        for word in range(_PARITY_WORDS)
+    )
+    sizes = one.n + other.n
+    by_position = _enough(F.least(one.rest, other.rest), sizes, least)
+    return by_position & _enough(sizes - unshared, 2 * sizes, least)
+
+
+def _pairs_across_components(prefixes: DataFrame, roots: DataFrame, least: Fraction) -> DataFrame:
+    """The possible pairs not connected yet, without pairing within a list's largest component."""
+    rooted = prefixes.join(roots, "node", "left")
+    rooted = materialize(rooted.selectExpr("bucket", "node", "outline", "nvl(root, node) AS root"))
+    mains = (
+        rooted.groupBy("bucket", "root")
+        .count()
         .groupBy("bucket")
-        .agg(F.max(F.struct("members", "root"))["root"].alias("main"), F.min("n").alias("least_n"))
+        .agg(F.expr("max(struct(count, root)).root AS main"), F.count("*").alias("components"))
+        .where("components > 1")
     )
-    hopeful = _enough(F.col("rest"), F.expr("n + least_n"), least)
-    entries = materialize(salted_join(prefixes, lists, "bucket").where(hopeful), "prefixes")
+    entries = materialize(salted_join(rooted, mains, "bucket"), "prefixes")
     outsiders = entries.where("root <> main").selectExpr(
-        "bucket", "node AS b", "root AS other_root", "n AS other_n", "rest AS other_rest"
+        "bucket", "node AS b", "root AS other_root", "outline AS other_outline"
     )
     return (
         salted_join(entries, outsiders, "bucket")
         .where("root = main OR root < other_root")
-        .where(_enough(F.least("rest", "other_rest"), F.expr("n + other_n"), least))
+        .where(_possible(F.col("outline"), F.col("other_outline"), least))
         .selectExpr("node AS a", "b")
     )
+
+
+def _first_keys(distinct: DataFrame, roots: DataFrame) -> DataFrame:
+    """The ``first`` key of its component, for each ``digest`` that has copies or links."""
+    linked = roots.select("node", "root").union(roots.select("root", "root").distinct())
+    grouped = materialize(
+        distinct.join(linked, "node", "left")
+        .where("root IS NOT NULL OR copies > 1")
+        .selectExpr("digest", "key", "nvl(root, node) AS root"),
+        "groups",
+    )
+    firsts = grouped.groupBy("root").agg(F.min("key").alias("first"))
+    return salted_join(grouped, firsts, "root").select("digest", "first")
