@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playmart.analytics.catalogue import catalogue_entries, song_requests
 from playmart.functions.events import SONG_KEY, has_values, is_play
-from playmart.functions.time import week_start
+from playmart.functions.time import has_date, week_start
 from playmart.operators.ranking import top_per_group
 from playmart.operators.skew import salted_join
 from playmart.session import materialize
@@ -21,7 +21,7 @@ def weekly_song_chart(events: DataFrame, size: int = 20) -> DataFrame:
     were ahead of each charted song are counted.
     """
     weekly = materialize(
-        events.where(is_play() & has_values("ts", *SONG_KEY))
+        events.where(is_play() & has_date() & has_values(*SONG_KEY))
         .groupBy(week_start().alias("week_start"), *SONG_KEY)
         .agg(F.count("*").alias("plays")),
         "weekly-plays",

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from playmart.functions.events import has_user, has_values, is_play, listener, song_seconds
-from playmart.functions.time import utc_date, week_start
+from playmart.functions.time import has_date, utc_date, week_start
 from playmart.operators.skew import salted_join
 from playmart.session import materialize
 from playmart.sources.tables import read_events
@@ -18,7 +18,7 @@ from playmart.sources.tables import read_events
 
 def user_listening_summary(events: DataFrame) -> DataFrame:
     """One profile per user: volume, variety, longest run of listening days, favourite artist."""
-    plays = events.where(is_play() & has_user() & has_values("ts"))
+    plays = events.where(is_play() & has_user() & has_date())
     days = plays.select(listener(), utc_date().alias("day")).distinct()
     # Consecutive days keep the same distance to their position in the user's list of days.
     position = F.row_number().over(Window.partitionBy("user_id").orderBy("day"))
@@ -59,7 +59,7 @@ def active_users(events: DataFrame) -> DataFrame:
     """
     by_day = Window.partitionBy("userid").orderBy("day")
     visits = (
-        events.where(has_user() & has_values("ts"))
+        events.where(has_user() & has_date())
         .select("userid", F.unix_date(utc_date()).alias("day"))
         .distinct()
         .where(has_values("day"))

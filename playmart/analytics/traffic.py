@@ -18,6 +18,7 @@ from playmart.functions.events import (
 from playmart.functions.time import (
     HOUR_MS,
     event_time,
+    has_date,
     period_no,
     utc_date,
     utc_hour,
@@ -29,7 +30,7 @@ from playmart.sources.tables import read_events, read_staging
 
 def plays_by_weekday_hour(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Songplays, free against paid, for all 168 hours of the week; weekday 0 is Sunday."""
-    requests = song_requests(events.where(has_values("ts")), "ts", "level")
+    requests = song_requests(events.where(has_date()), "ts", "level")
     time, level = event_time(), F.col("level")
     played = (
         salted_join(requests, catalogue_entries(songs), SONG_KEY)
@@ -54,7 +55,7 @@ def listening_cube(events: DataFrame) -> DataFrame:
     """
     dimensions = ["month_start", "level", "gender"]
     per_user = (
-        events.where(is_play() & has_values("ts"))
+        events.where(is_play() & has_date())
         .groupBy(F.trunc(utc_date(), "month").alias("month_start"), "level", "gender", listener())
         .agg(F.count("*").alias("heard"), F.sum(song_seconds()).alias("heard_seconds"))
     )
@@ -75,7 +76,7 @@ def platform_error_rates(events: DataFrame) -> DataFrame:
     agent = F.col("useragent")
     platform = F.when(agent.contains("("), F.regexp_extract(agent, r"\(([^;)]*)", 1))
     per_user = (
-        events.where(has_values("ts"))
+        events.where(has_date())
         .withColumn("platform", platform.otherwise("unknown"))
         .groupBy(utc_date().alias("event_date"), "platform", listener())
         .agg(F.count("*").alias("sent"), F.count_if(is_error()).alias("failed"))
@@ -97,7 +98,7 @@ def peak_concurrent_plays(events: DataFrame) -> DataFrame:
     earlier hours is added afterwards, from one row per hour.
     """
     moments = (
-        events.where(is_play() & has_values("ts") & (F.col("length") > 0))
+        events.where(is_play() & has_date() & (F.col("length") > 0))
         .selectExpr(
             "stack(2, ts, 1, try_add(ts, try_multiply(bigint(length), 1000)), -1) AS (ts, step)"
         )

@@ -2,7 +2,9 @@
 
 Only integer arithmetic, dates and zoneless timestamps are used, so no result depends on the
 session's time zone. Each function takes the name of the column that holds the milliseconds.
-A value too large for any timestamp, such as nanoseconds sent by mistake, has no date or time.
+
+A value too large for any timestamp, such as nanoseconds sent by mistake, has no date or time. Jobs
+that go by the calendar treat it like a null, and ``value_rule_check`` counts such rows.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ MINUTE_MS = 60_000
 HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 WEEK_MS = 7 * DAY_MS
-_FARTHEST_MS = 9 * 10**15
+FARTHEST_MS = 9 * 10**15
 
 
 def midnight_ms(day: dt.date) -> int:
@@ -29,8 +31,12 @@ def period_no(length_ms: int, ts: str = "ts") -> Column:
     return F.expr(f"({ts} - pmod({ts}, {length_ms:d})) div {length_ms:d}")
 
 
+def has_date(ts: str = "ts") -> Column:
+    return F.expr(f"{ts} > {-FARTHEST_MS} AND {ts} < {FARTHEST_MS}")
+
+
 def utc_date(ts: str = "ts") -> Column:
-    return F.when(_is_on_calendar(ts), F.date_from_unix_date(period_no(DAY_MS, ts)))
+    return F.when(has_date(ts), F.date_from_unix_date(period_no(DAY_MS, ts)))
 
 
 def utc_hour(ts: str = "ts") -> Column:
@@ -48,13 +54,9 @@ def event_time(ts: str = "ts") -> Column:
     Unlike ``utc_date``, this puts the last 999 milliseconds before the epoch into 1970.
     """
     time = F.expr(f"TIMESTAMP_NTZ '1970-01-01 00:00:00' + ({ts} div 1000) * INTERVAL '1' SECOND")
-    return F.when(_is_on_calendar(ts), time)
+    return F.when(has_date(ts), time)
 
 
 def weekday_from_sunday(time: Column | str) -> Column:
     """0 for Sunday to 6 for Saturday."""
     return F.dayofweek(time) - 1
-
-
-def _is_on_calendar(ts: str) -> Column:
-    return F.expr(f"{ts} > {-_FARTHEST_MS} AND {ts} < {_FARTHEST_MS}")

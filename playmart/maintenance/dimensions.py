@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.events import has_coordinates, has_user, has_values, is_play
-from playmart.functions.time import HOUR_MS, period_no
+from playmart.functions.time import HOUR_MS, has_date, period_no
 from playmart.operators.sequences import Timeline, along_time
 from playmart.plans.parsing import read_new_events, read_new_songs
 from playmart.plans.star import dim_time
@@ -103,7 +103,7 @@ def add_hours(warehouse: Warehouse, events: DataFrame) -> Table:
     """Add to ``hours``, the time dimension with one row per date and hour, those that it lacks."""
     table = warehouse.ensure(HOURS)
     # Calendar fields are worked out once per hour, by the star's clock, and not once per event.
-    seconds = events.where(has_values("ts")).selectExpr("ts - ts % 1000 AS ts")
+    seconds = events.where(has_date()).selectExpr("ts - ts % 1000 AS ts")
     starts = seconds.select((period_no(HOUR_MS) * HOUR_MS).alias("ts")).distinct()
     table.append(dim_time(starts).exceptAll(table.read()))
     return table

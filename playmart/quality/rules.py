@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.functions.time import FARTHEST_MS
 from playmart.operators.frames import union_all
 from playmart.schema import LOG_DATA, SONG_DATA, sql_text
 from playmart.sources.tables import read_staging_by_name
@@ -19,6 +20,7 @@ STAGING_RULES: Rules = {
         "http_status": "status BETWEEN 100 AND 599",
         "item_not_negative": "iteminsession >= 0",
         "length_positive": "length > 0",
+        "time_on_calendar": f"ts > {-FARTHEST_MS} AND ts < {FARTHEST_MS}",
         "after_sign_up": "ts >= registration",
         "user_matches_auth": "(userid <> '') = (auth = 'Logged In')",
         "request_names_song": "IF(page = 'NextSong', concat(song, artist) IS NOT NULL, NULL)",

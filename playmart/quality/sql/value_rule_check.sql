@@ -4,6 +4,7 @@ WITH verdicts (table_name, rule, holds) AS (
                status >= 100 AND status < 600 AS http_status,
                iteminsession >= 0 AS item_not_negative,
                length > 0 AS length_positive,
+               abs(ts::HUGEINT) < 9000000000000000 AS time_on_calendar,
                ts >= registration AS after_sign_up,
                (userid = '') <> (auth = 'Logged In') AS user_matches_auth,
                CASE WHEN page = 'NextSong' THEN song IS NOT NULL AND artist IS NOT NULL END
@@ -22,7 +23,8 @@ WITH verdicts (table_name, rule, holds) AS (
         FROM song_data) ON COLUMNS(*))
 ), rules (table_name, rule) AS (
     SELECT 'log_data', unnest(['known_plan', 'http_status', 'item_not_negative', 'length_positive',
-                               'after_sign_up', 'user_matches_auth', 'request_names_song'])
+                               'time_on_calendar', 'after_sign_up', 'user_matches_auth',
+                               'request_names_song'])
     UNION ALL
     SELECT 'song_data', unnest(['one_song', 'title_not_empty', 'artist_not_empty',
                                 'duration_positive', 'year_unknown_or_plausible',

@@ -10,7 +10,7 @@ from pyspark.sql.types import IntegralType, NumericType, StringType, StructField
 
 from playmart.functions.aggregates import total, total_if
 from playmart.functions.events import SONG_KEY, by_song_key, has_values
-from playmart.functions.time import event_time, utc_date, utc_hour
+from playmart.functions.time import event_time, has_date, utc_date, utc_hour
 from playmart.operators.frames import union_all
 from playmart.schema import quoted, sql_text
 from playmart.sources.tables import read_events, read_staging, read_staging_by_name
@@ -140,7 +140,7 @@ def session_gap_check(events: DataFrame) -> DataFrame:
 def hourly_volume_check(events: DataFrame, factor: float = 3) -> DataFrame:
     """Every hour of every day with events, judged against the median of that hour of the day."""
     days = (
-        events.where(has_values("ts"))
+        events.where(has_date())
         .groupBy(utc_date().alias("event_date"), utc_hour().alias("hour"))
         .count()
         .groupBy("event_date")

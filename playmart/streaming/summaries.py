@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total_if
 from playmart.functions.events import has_user, has_values, is_error, is_play, song_seconds
-from playmart.functions.time import utc_date, utc_hour
+from playmart.functions.time import has_date, utc_date, utc_hour
 from playmart.quality.tables import WITHIN_THRESHOLD, per_column, value_counters
 from playmart.schema import LOG_DATA, TableSpec
 from playmart.sources.keyed import KeyedTable
@@ -49,7 +49,7 @@ def stream_hourly_activity(
 ) -> LiveTable:
     """Requests, plays, played seconds and errors per hour and plan."""
     hours = (
-        events.where(has_values("ts"))
+        events.where(has_date())
         .groupBy(utc_date().alias("event_date"), utc_hour().alias("hour"), "level")
         .agg(
             F.count("*").alias("event_count"),
