@@ -20,7 +20,8 @@ def similar_artists(events: DataFrame, min_sessions: int = 3, neighbours: int =
 
     Two artists are neighbours if they share at least ``min_sessions``; ties go to the smaller name.
     """
-    both_ways = frequent_pairs(_session_artists(events), min_sessions).selectExpr(
+    pairs = frequent_pairs(_session_artists(events), min_sessions, nearest=neighbours)
+    both_ways = pairs.selectExpr(
         "stack(2, item, other, other, item) AS (artist, similar_artist)",
         "shared AS shared_sessions",
         "shared / (item_baskets + other_baskets - shared) AS similarity",

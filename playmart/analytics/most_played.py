@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from playmart.analytics.catalogue import catalogue_entries, with_request_counts
 from playmart.functions.events import has_values
+from playmart.operators.frames import fits_broadcast
 from playmart.operators.skew import salted_join
 from playmart.plans.star import dim_artists, dim_songs
 from playmart.session import materialize
@@ -73,6 +74,9 @@ def _top_pairs(
 ) -> DataFrame:
     titles = _Labels.of(song_rows, "song_id", "title")
     names = _Labels.of(artist_rows, "artist_id", "name")
+    if not fits_broadcast(song_rows):
+        # Both the probe and the joins read them.
+        titles, names = titles.materialized(), names.materialized()
     widths = titles.per_id("count(*) AS labels").union(names.per_id("count(*) AS labels"))
     if widths.where(F.col("labels") > max_labels).isEmpty():
         pairs = _pairs(plays, titles, names)

@@ -5,7 +5,7 @@ Events are counted per song first, so all matching works on one row per differen
 
 from __future__ import annotations
 
-import unicodedata
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,6 +20,8 @@ from playmart.session import materialize
 from playmart.sources.tables import read_staging
 from playmart.sources.warehouse import Warehouse
 
+_FORMS = ["song_form", "artist_form"]
+
 
 def missing_catalog_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
     """Every played song that the catalogue lacks: its demand, and whether its artist is known."""
@@ -42,7 +44,8 @@ def missing_catalog_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
 
 def match_normalized_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
     """The smallest ``song_id`` for each logged song that misses only by case, spacing or form."""
-    return _by_normal_form(_unmatched(_logged_songs(events, songs)), songs)
+    wanted = materialize(_unmatched(_logged_songs(events, songs)), "unmatched")
+    return _by_normal_form(wanted, songs)
 
 
 def match_near_titles(events: DataFrame, songs: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -76,17 +79,24 @@ def song_lookup(events: DataFrame, songs: DataFrame, max_edits: int = 2) -> Data
     return matches.select(*SONG_KEY, "song_id", "matched_by", "log_rows")
 
 
-def normal_form(text: str) -> Column:
-    """A non-null column in Unicode NFC and lower case, with single spaces and none at the ends."""
+def with_normal_forms(rows: DataFrame) -> DataFrame:
+    """Add ``song_form`` and ``artist_form``: in Unicode NFC and lower case, with single spaces.
+
+    Spark has no built-in for Unicode normalisation, so rows that are not all ASCII go to Python.
+    """
 
-    # Spark has no built-in for Unicode normalisation.
     @F.pandas_udf("string")
-    def folded(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda one: unicodedata.normalize("NFC", one).lower(), na_action="ignore")
+    def unicode_fold(texts: pd.Series) -> pd.Series:
+        return texts.str.normalize("NFC").str.lower()
+
+    def forms(fold: Callable[[str], Column]) -> dict[str, Column]:
+        spaced = (F.trim(F.regexp_replace(fold(name), r"[ \t\n\r]+", " ")) for name in SONG_KEY)
+        # A join on a value that may be null would call the Python function again to filter on it.
+        return {name: F.coalesce(form, F.lit("")) for name, form in zip(_FORMS, spaced)}
 
-    spaced = F.trim(F.regexp_replace(folded(text), r"[ \t\n\r]+", " "))
-    # A join on a value that may be null would call the Python function again to filter on it.
-    return F.coalesce(spaced, F.lit(""))
+    is_ascii = F.expr("octet_length(song || artist) = length(song || artist)")
+    others = rows.where(~is_ascii).withColumns(forms(unicode_fold))
+    return rows.where(is_ascii).withColumns(forms(F.lower)).union(others)
 
 
 def _logged_songs(events: DataFrame, songs: DataFrame) -> DataFrame:
@@ -107,15 +117,12 @@ def _unmatched(matched: DataFrame) -> DataFrame:
 
 
 def _by_normal_form(wanted: DataFrame, songs: DataFrame) -> DataFrame:
-    forms = {"song_form": normal_form("song"), "artist_form": normal_form("artist")}
     candidates = (
-        by_song_key(songs)
-        .where(has_values("song_id", *SONG_KEY))
-        .withColumns(forms)
-        .groupBy(*forms)
+        with_normal_forms(by_song_key(songs).where(has_values("song_id", *SONG_KEY)))
+        .groupBy(*_FORMS)
         .agg(F.min("song_id").alias("song_id"), F.count_distinct("song_id").alias("candidate_ids"))
     )
-    matches = salted_join(wanted.withColumns(forms), candidates, list(forms), costly_left=True)
+    matches = salted_join(with_normal_forms(wanted), candidates, _FORMS, costly_left=True)
     return matches.select(*SONG_KEY, "song_id", "candidate_ids", "log_rows")
 
 
@@ -125,6 +132,7 @@ def _by_near_title(wanted: DataFrame, songs: DataFrame, max_edits: int) -> DataF
         .groupBy(F.col("artist_name").alias("artist"), "title")
         .agg(F.min("song_id").alias("song_id"))
     )
+    titles = materialize(titles, "titles")
     near = edit_distance_join(wanted, titles, ["artist"], "song", "title", max_edits)
     closest = best_per_group(near, SONG_KEY, ["edits", "title"])
     return closest.select(*SONG_KEY, "song_id", "title", "edits", "log_rows")

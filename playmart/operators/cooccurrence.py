@@ -9,13 +9,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playmart.operators.frames import shuffle_tasks, union_all
+from playmart.operators.ranking import top_per_group
 from playmart.operators.skew import salted_join
 from playmart.session import materialize
 
 _MASK_BITS = 63
+_LONG_BASKET = 256
 
 
-def frequent_pairs(members: DataFrame, min_shared: int, block_size: int = 256) -> DataFrame:
+def frequent_pairs(
+    members: DataFrame, min_shared: int, block_size: int = 256, nearest: int | None = None
+) -> DataFrame:
     """The item pairs that share at least ``min_shared`` baskets, each pair once.
 
     Columns: ``item``, ``other``, ``shared``, and each item's own ``item_baskets`` and
@@ -29,6 +33,11 @@ def frequent_pairs(members: DataFrame, min_shared: int, block_size: int = 256) -
       masked basket. The very largest keep none (prefix filtering: Chaudhuri et al., ICDE 2006).
     * Whatever is still long is cut into blocks of about ``block_size`` items, and the pairs of
       blocks are dealt out to different tasks, which count before they shuffle.
+
+    With ``nearest``, pairs may be left out that are not among that many best of either item, by
+    Jaccard similarity and then by name. Where a pair shares masked baskets only, its similarity
+    depends on nothing but the two masks and basket counts. So each mask has ``nearest + 1``
+    leaders, which beat its other items with every partner, and two other items need not meet there.
     """
     sizes = members.groupBy("basket").count()
     oversized = materialize(sizes.where(F.col("count") > block_size), "large-baskets")
@@ -43,17 +52,10 @@ def frequent_pairs(members: DataFrame, min_shared: int, block_size: int = 256) -
     )
 
     sized = salted_join(marked, oversized, "basket", "left")
-    blocks = (
-        salted_join(sized, items.select("item", "id", "mask"), "item")
-        .where(f"bit = 0 OR bit_count(mask & (bit - 1)) >= {min_shared - 1:d}")
-        .withColumn("blocks", F.expr(f"coalesce(ceil(count / {block_size:d}), 1)"))
-        .groupBy("basket", "bit", "blocks", F.expr("pmod(xxhash64(id), blocks) AS block"))
-        .agg(F.collect_list(F.struct("id", "mask")).alias("items"))
-    )
     if len(largest) < min(min_shared, _MASK_BITS):
-        meetings = _within_blocks(blocks)
+        meetings = _within_blocks(_blocks(sized, items, min_shared, block_size, None))
     else:
-        blocks = materialize(blocks, "blocks")
+        blocks = materialize(_blocks(sized, items, min_shared, block_size, nearest), "blocks")
         meetings = _within_blocks(blocks).unionByName(_across_blocks(blocks))
     counted = materialize(_shared_baskets(meetings).where(F.col("shared") >= min_shared), "pairs")
 
@@ -63,6 +65,32 @@ def frequent_pairs(members: DataFrame, min_shared: int, block_size: int = 256) -
     return named.drop("id", "other_id")
 
 
+def _blocks(
+    members: DataFrame, items: DataFrame, min_shared: int, block_size: int, nearest: int | None
+) -> DataFrame:
+    """Each basket's ``items`` in numbered blocks; the first ``leading`` hold its leaders."""
+    spread = F.expr(f"coalesce(ceil(count / {block_size:d}), 1)")
+    leading, blocks, follows = spread, spread, F.lit(False)
+    if nearest is not None:
+        eligible = items.where(F.bit_count("mask") >= min_shared)
+        leaders = top_per_group(eligible, ["mask"], ["baskets", "item"], nearest + 1, "rank")
+        leaders = materialize(leaders.select("id", "rank"), "leaders")
+        items = materialize(items.join(leaders, "id", "left"), "items")
+        masked, enough = F.col("bit") != 0, leaders.count() // block_size + 1
+        leading = F.when(masked, F.least(spread, F.lit(enough))).otherwise(spread)
+        blocks = F.when(masked, leading + spread).otherwise(spread)
+        follows = masked & F.isnull("rank")
+    draw = F.xxhash64("id")
+    block = F.when(follows, leading + F.pmod(draw, spread)).otherwise(F.pmod(draw, leading))
+    return (
+        salted_join(members, items, "item")
+        .where(f"bit = 0 OR bit_count(mask & (bit - 1)) >= {min_shared - 1:d}")
+        .withColumns({"leading": leading, "blocks": blocks, "block": block})
+        .groupBy("basket", "bit", "leading", "blocks", "block")
+        .agg(F.collect_list(F.struct("id", "mask")).alias("items"))
+    )
+
+
 def _shared_baskets(meetings: DataFrame) -> DataFrame:
     """For each pair that meets: its meetings in unmasked baskets, and what its masks share."""
     return (
@@ -85,20 +113,25 @@ def _bit_of(baskets: list) -> Column:
 
 
 def _within_blocks(blocks: DataFrame) -> DataFrame:
-    """Each item of a block as ``one``, with each earlier item of that block as ``two``."""
-    return blocks.selectExpr("bit", "items", "posexplode(items) AS (place, one)").selectExpr(
-        "bit", "one", "explode(slice(items, 1, place)) AS two"
+    """Each item of a leading block as ``one``, with each earlier item of that block as ``two``."""
+    return (
+        blocks.where("block < `leading`")
+        .selectExpr("bit", "items", "posexplode(items) AS (place, one)")
+        .selectExpr("bit", "one", "explode(slice(items, 1, place)) AS two")
     )
 
 
 def _across_blocks(blocks: DataFrame) -> DataFrame:
-    """Each item of a block as ``one``, with each item of its basket's later blocks as ``two``."""
+    """Each item of a leading block as ``one``, with each item of the later blocks as ``two``."""
     tile, tasks = ["basket", "low", "high"], shuffle_tasks(blocks)
-    lows = blocks.where("block < blocks - 1").selectExpr(
+    lows = blocks.where("block < least(`leading`, blocks - 1)").selectExpr(
         "basket", "block AS low", "explode(sequence(block + 1, blocks - 1)) AS high", "bit", "items"
     )
     highs = blocks.where("block > 0").selectExpr(
-        "basket", "explode(sequence(0, block - 1)) AS low", "block AS high", "items AS others"
+        "basket",
+        "explode(sequence(0, least(`leading`, block) - 1)) AS low",
+        "block AS high",
+        "items AS others",
     )
     # A fixed task count, because adaptive execution would merge tiles by their small input size.
     return (
@@ -122,23 +155,26 @@ def frequent_sets(members: DataFrame, min_baskets: int, max_size: int) -> DataFr
     levels = [materialize(pairs, "sets")]
     paired = levels[0].selectExpr("explode(array_append(prefix, item)) AS item").distinct()
     # Only frequent items are gathered, and there are at most (rows / min_baskets) of those.
-    holders = (
+    baskets = materialize(
         salted_join(members, paired, "item", "semi")
         .groupBy("basket")
         .agg(F.sort_array(F.collect_list("item")).alias("later"))
-        .selectExpr("slice(later, 1, 0) AS prefix", "later")
+        .selectExpr("slice(later, 1, 0) AS prefix", "later"),
+        "baskets",
     )
+    # The sets of a long basket are dealt out by their first item.
+    is_long = F.size("later") > _LONG_BASKET
+    of_long = _grow(baskets.where(is_long), leave=2).repartition(shuffle_tasks(members), "later")
+    grown = _grow(baskets.where(~is_long), leave=2).union(of_long)
     for _ in range(3, max_size + 1):
         extensions = levels[-1].groupBy("prefix").agg(F.collect_list("item").alias("extensions"))
         holders = salted_join(
-            _grow(holders, leave=2),
-            extensions.where("size(extensions) > 1"),
-            "prefix",
-            costly_left=True,
+            grown, extensions.where("size(extensions) > 1"), "prefix", costly_left=True
         ).selectExpr("prefix", "sort_array(array_intersect(extensions, later)) AS later")
         candidates = _grow(holders, leave=1).selectExpr("prefix", "explode(later) AS item")
         counts = candidates.groupBy("prefix", "item").count()
         levels.append(materialize(counts.where(F.col("count") >= min_baskets), "sets"))
+        grown = _grow(holders, leave=2)
     sets = union_all(levels).selectExpr("array_append(prefix, item) AS items", "count AS baskets")
     return sets.where(F.size("items") <= max_size)
 

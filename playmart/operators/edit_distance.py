@@ -7,8 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import fits_broadcast
+from playmart.operators.frames import fits_broadcast, union_all
 from playmart.operators.skew import salted_join
+from playmart.session import materialize
+
+# A segment is crowded if more right texts than this have it.
+_CROWD = 32
 
 
 def edit_distance_join(
@@ -22,42 +26,65 @@ def edit_distance_join(
     """Each different pair of rows in one block whose texts are at most ``max_edits`` apart.
 
     The result has the columns of both sides and ``edits``, counted in code points.
+    """
+    candidates = candidate_pairs(left, right, block, left_text, right_text, int(max_edits))
+    edits = F.levenshtein(left_text, right_text, int(max_edits))
+    return candidates.withColumn("edits", edits).where("edits >= 0").distinct()
+
+
+def candidate_pairs(
+    left: DataFrame, right: DataFrame, block: Sequence[str], left_text: str, right_text: str, k: int
+) -> DataFrame:
+    """Pairs of rows, perhaps repeated, among which are all those at most ``k`` edits apart.
+
+    A right text is cut into ``k + 1`` segments, of which the edits must spare one. That segment
+    then appears in the left text close to the same place, so an equi-join on segments finds every
+    match (Li, Deng, Wang and Feng, "Pass-Join", VLDB 2011).
 
-    A right text is cut into ``max_edits + 1`` segments, of which the edits must spare one. That
-    segment then appears in the left text close to the same place, so an equi-join on segments
-    finds every match, and the distance is computed for its candidates only (Li, Deng, Wang and
-    Feng, "Pass-Join", VLDB 2011).
+    A segment that many texts share, such as a common ending, tells nothing. It is cut out of both
+    texts instead, and what remains, which is no more edits apart, is matched in the same way.
     """
-    k = int(max_edits)
-    start = f"(_length * _no div {k + 1})"
-    size = f"(_length * (_no + 1) div {k + 1} - {start})"
-    numbered = right.selectExpr(
-        "*", f"length({right_text}) AS _length", f"explode(sequence(0, {k})) AS _no"
-    )
-    segments = numbered.selectExpr("*", f"substr({right_text}, {start} + 1, {size}) AS _segment")
+    lefts = left.withColumns({"_key": F.xxhash64(*block), "_rest": F.col(left_text)})
+    rights = right.withColumns({"_key": F.xxhash64(*block), "_rest": F.col(right_text)})
     # Some spared segment has at most `no` edits before it and `k - no` after it. Those limit how
     # far it can have shifted, given by how much the left text is longer than the right one.
-    placements = ", ".join(
-        f"({longer}, {no}, {shift})"
+    placements = [
+        (longer, no, shift)
         for longer in range(-k, k + 1)
         for no in range(k + 1)
         for shift in range(-no, no + 1)
         if abs(longer - shift) <= k - no
-    )
-    probes = (
-        left.selectExpr("*", f"inline(array({placements})) AS (_longer, _no, _shift)")
-        .selectExpr("*", f"length({left_text}) - _longer AS _length")
-        .where(f"_length >= 0 AND {start} + _shift >= 0")
-        .selectExpr("*", f"substr({left_text}, {start} + _shift + 1, {size}) AS _segment")
-        .drop("_longer", "_shift")
-    )
-    if not fits_broadcast(segments):
-        # The planner does not count unfolded rows, and could take the probes for small.
-        segments = segments.hint("merge")
+    ]
+    found = []
+    while True:
+        probes = _cut_out(lefts, placements, k)
+        segments = _cut_out(rights, [(0, no, 0) for no in range(k + 1)], k)
+        # Texts with no more than `k` characters left are all close to each other.
+        counts = segments.where(F.length("_rest") > k).groupBy("_key").count()
+        crowded = materialize(counts.where(F.col("count") > _CROWD).select("_key"), "crowded")
+        sparse = salted_join(segments, crowded, "_key", "anti").drop("_rest")
+        if not fits_broadcast(sparse):
+            # The planner does not count unfolded rows, and could take the probes for small.
+            sparse = sparse.hint("merge")
+        found.append(salted_join(probes.drop("_rest"), sparse, [*block, "_key"]).drop("_key"))
+        if crowded.isEmpty():
+            return union_all(found)
+        lefts = materialize(salted_join(probes, crowded, "_key", "semi").distinct(), "probes")
+        sought = lefts.select("_key").distinct()
+        rights = materialize(salted_join(segments, sought, "_key", "semi"), "segments")
+
+
+def _cut_out(rows: DataFrame, placements: list[tuple[int, int, int]], k: int) -> DataFrame:
+    """Each row once per placement, with that segment hashed from ``_rest`` into ``_key``."""
+    start = f"(_length * _no div {k + 1})"
+    size = f"(_length * (_no + 1) div {k + 1} - {start})"
+    at = f"{start} + _shift + 1"
+    listed = ", ".join(map(str, placements))
     return (
-        salted_join(probes, segments, [*block, "_length", "_no", "_segment"])
-        .drop("_length", "_no", "_segment")
-        .withColumn("edits", F.levenshtein(left_text, right_text))
-        .where(F.col("edits") <= k)
-        .distinct()
+        rows.selectExpr("*", f"inline(array({listed})) AS (_longer, _no, _shift)")
+        .withColumn("_length", F.expr("length(_rest) - _longer"))
+        .where(f"_length >= 0 AND {at} >= 1")
+        .withColumn("_key", F.expr(f"xxhash64(_key, _length, _no, substr(_rest, {at}, {size}))"))
+        .withColumn("_rest", F.expr(f"overlay(_rest, '', {at}, {size})"))
+        .select(*rows.columns)
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,7 @@ from playmart.operators.frames import fits_broadcast, shuffle_tasks
 from playmart.session import materialize
 
 SALT = "_salt"
-# Any key beyond this many holds under 0.4% of the rows and is left to adaptive execution.
-_MOST_HOT_KEYS = 256
+_RIGHT_SALT = "_right_salt"
 _PROBE_FRACTION = 0.02
 # A key seen less often than this in the probe is too small to hold a task up.
 _FEWEST_PROBED_ROWS = 20
@@ -29,6 +28,7 @@ class HotKeys:
 
     keys: Sequence[str]
     ways_by_hash: dict[int, int]
+    salt: str = SALT
 
     @classmethod
     def probe(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -36,8 +36,9 @@ class HotKeys:
         hashes = rows.sample(_PROBE_FRACTION, seed=0).select(F.xxhash64(*keys).alias("key"))
         # The rollup's grand total sorts first, ahead of the most frequent keys.
         counts = hashes.rollup("key").count().orderBy(F.desc("count"), F.asc_nulls_first("key"))
-        top = counts.take(_MOST_HOT_KEYS + 1)
         tasks = shuffle_tasks(rows)
+        # No more keys than this can each hold that much.
+        top = counts.take(2 * tasks + 1)
         ways = {
             key: math.ceil(2 * tasks * count / top[0]["count"])
             for key, count in top[1:]
@@ -58,19 +59,17 @@ class HotKeys:
         and a task that is run again after an executor's loss sends its rows to the same places.
         """
         draw = F.hash(*rows.columns).cast("bigint") + F.spark_partition_id()
-        salt = F.when(self.is_hot(), F.pmod(draw, self._ways())).otherwise(0)
-        return rows.withColumn(SALT, salt.cast("int"))
+        return rows.withColumn(self.salt, F.pmod(draw, self._ways()).cast("int"))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once per salt of its key."""
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._ways() - 1)))
+        return rows.withColumn(self.salt, F.explode(F.sequence(F.lit(0), self._ways() - 1)))
 
     def _ways(self) -> Column:
         if not self:
             return F.lit(1)
         entries = ", ".join(f"{key}L, {ways}" for key, ways in self.ways_by_hash.items())
-        ways = F.try_element_at(F.expr(f"map({entries})"), F.xxhash64(*self.keys))
-        return F.coalesce(ways, F.lit(1))
+        return F.when(self.is_hot(), F.expr(f"map({entries})")[F.xxhash64(*self.keys)]).otherwise(1)
 
 
 def salted_join(
@@ -79,6 +78,7 @@ def salted_join(
     on: str | Sequence[str],
     how: str = "inner",
     costly_left: bool = False,
+    hot_right: bool = False,
 ) -> DataFrame:
     """``left.join(right, on, how)`` for a ``left`` in which one key may hold most of the rows.
 
@@ -87,6 +87,7 @@ def salted_join(
     partners in ``right`` are repeated for each.
 
     With ``costly_left``, a ``left`` that has to be probed is written first, not computed twice.
+    With ``hot_right``, an inner join does the same for keys that are hot in ``right``.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"a salted join is inner, left, semi or anti, not {how!r}")
@@ -96,6 +97,11 @@ def salted_join(
     if costly_left:
         left = materialize(left, "join-side")
     hot = HotKeys.probe(left, keys)
-    if not hot:
-        return left.join(right, keys, how)
-    return hot.scatter(left).join(hot.replicate(right), [*keys, SALT], how).drop(SALT)
+    probe_right = hot_right and how == "inner"
+    right_hot = probe_right and replace(HotKeys.probe(right, keys), salt=_RIGHT_SALT)
+    salts = [side.salt for side in (hot, right_hot) if side]
+    if hot:
+        left, right = hot.scatter(left), hot.replicate(right)
+    if right_hot:
+        left, right = right_hot.replicate(left), right_hot.scatter(right)
+    return left.join(right, [*keys, *salts], how).drop(*salts)

@@ -9,14 +9,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from playmart.functions.time import DAY_MS
+from playmart.operators import edit_distance
 from playmart.operators.cooccurrence import frequent_pairs, frequent_sets
-from playmart.operators.edit_distance import edit_distance_join
+from playmart.operators.edit_distance import candidate_pairs, edit_distance_join
 from playmart.operators.frames import repeat_rows
 from playmart.operators.graph import connected_components
 from playmart.operators.pruning import Days, narrowed_to
 from playmart.operators.sequences import Timeline, along_time
 from playmart.operators.skew import SALT, HotKeys, salted_join
-from tests.support import bag, tuples
+from tests.support import bag, session_settings, tuples
 
 
 @pytest.fixture
@@ -72,11 +73,32 @@ def test_only_hot_groups_are_cut_into_chunks(skewed):
     def label(rows, timeline):
         return rows.withColumn("chunked", F.lit(timeline.chunk is not None))
 
+    skewed = skewed.withColumn("ts", F.lit(0))
     labelled = along_time(skewed, ["key"], ["ts"], label)
     assert bag(labelled.drop("chunked")) == bag(skewed)
     assert bag(labelled.where("chunked").select("key").distinct()) == bag([(7,), (None,)])
 
 
+def test_a_hot_group_with_a_stuck_clock_is_shared_among_tasks(spark):
+    rows = spark.range(30_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "5L AS ts", "id")
+
+    def steps(own, timeline):
+        chunk = F.lit(0) if timeline.chunk is None else timeline.chunk
+        return timeline.with_next(own, "id").withColumn("chunk", chunk)
+
+    hot = along_time(rows, ["key"], ["ts", "id"], steps).where("key = -1").collect()
+    assert all(row.next.id == row.id + 3 for row in sorted(hot)[:-1])
+    assert max(Counter(row.chunk for row in hot).values()) < len(hot) / 6
+
+
+def test_a_key_that_is_hot_only_on_the_right_is_shared_among_tasks(spark, no_broadcast, skewed):
+    left = tuples(spark, "key bigint", [(7,), (4,)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        joined = salted_join(left, skewed, "key", hot_right=True)
+        assert joined.where("key = 7").select(F.spark_partition_id()).distinct().count() >= 3
+    assert bag(joined) == bag(left.join(skewed, "key"))
+
+
 def test_rows_are_repeated_across_block_borders(spark):
     counts = {"a": 1, "b": 10_000, "c": 20_001}
     repeated = repeat_rows(tuples(spark, "key string, n bigint", counts.items()), "n", "no")
@@ -93,7 +115,8 @@ def levenshtein(a, b):
 
 
 @pytest.mark.parametrize("max_edits", [0, 1, 2, 3])
-def test_edit_distance_join_misses_nothing(spark, max_edits):
+def test_edit_distance_join_misses_nothing(spark, monkeypatch, max_edits):
+    monkeypatch.setattr(edit_distance, "_CROWD", 2)
     draw = random.Random(max_edits)
 
     def word():
@@ -113,6 +136,15 @@ def test_edit_distance_join_misses_nothing(spark, max_edits):
     assert bag(joined.select("block", "l", "r", "edits")) == bag(near)
 
 
+def test_titles_with_a_common_ending_are_not_all_compared(spark):
+    def titles(name, first):
+        text = f"left(md5(string(id)), 12) || ' (Album Version)' AS {name}"
+        return spark.range(first, first + 20_000).selectExpr("0 AS block", text)
+
+    sides = titles("l", 0), titles("r", 19_990), ["block"], "l", "r", 2
+    assert 10 <= candidate_pairs(*sides).count() < 50 * 20_000
+
+
 def test_components_of_a_long_chain_a_hub_and_a_tangle(spark):
     draw = random.Random(5)
     chain = draw.sample(range(1000), 1000)
@@ -152,6 +184,28 @@ def test_pairs_are_exact_with_huge_baskets_masked_or_tiled(spark, baskets, min_s
     assert all((r.item_baskets, r.other_baskets) == (alone[r.item], alone[r.other]) for r in found)
 
 
+def nearest_partners(pairs, count):
+    partners = defaultdict(list)
+    for row in pairs.collect():
+        likeness = row.shared / (row.item_baskets + row.other_baskets - row.shared)
+        partners[row.item].append((-likeness, row.other))
+        partners[row.other].append((-likeness, row.item))
+    return {item: sorted(found)[:count] for item, found in partners.items()}
+
+
+def test_leaving_out_followers_keeps_the_nearest_partners(spark, baskets):
+    members = members_of(spark, baskets[:20])
+    every, few = frequent_pairs(members, 3, 8), frequent_pairs(members, 3, 8, nearest=2)
+    assert nearest_partners(few, 2) == nearest_partners(every, 2)
+    assert few.count() < every.count()
+
+
+def test_huge_baskets_with_the_same_items_give_few_pairs(spark):
+    members = spark.range(150_000).selectExpr("id % 3 AS basket", "id div 3 AS item")
+    pairs = frequent_pairs(members, 3, nearest=10)
+    assert pairs.count() == pairs.where("least(item, other) < 11").count() == 11 * 50_000 - 66
+
+
 def test_frequent_sets_equal_counting_every_subset(spark, baskets):
     counts = defaultdict(int)
     for basket, size in itertools.product(baskets, (2, 3, 4, 5)):
