@@ -13,12 +13,14 @@ from playmart.session import materialize
 from playmart.sources.tables import read_events
 
 
-def forecast_hourly_plays(events: DataFrame, cutoff: dt.date, weeks: int = 8) -> DataFrame:
-    """Forecast and actual plays for the 168 hours from ``cutoff``, learned from the plays before.
+def forecast_hourly_plays(
+    events: DataFrame, cutoff: dt.date, half_life_weeks: float = 4
+) -> DataFrame:
+    """Forecast and actual plays for the 168 hours from ``cutoff``, learned from all plays before.
 
-    An hour's forecast is its weekday's level times its hour's share of a day, both taken from the
-    latest ``weeks`` of each weekday. The level is a median and each day has one vote on the shares,
-    so an outage, a rush or a stray date moves neither by much.
+    An hour's forecast is its weekday's level times its hour's share of a day. Every earlier day has
+    a say, which halves for each ``half_life_weeks`` that it is older than the latest of its
+    weekday. The level is a weighted median, so an outage, a rush or a stray date moves it little.
     """
     hours = materialize(
         events.where(is_play() & (F.col("ts") < midnight_ms(cutoff) + WEEK_MS))
@@ -26,23 +28,26 @@ def forecast_hourly_plays(events: DataFrame, cutoff: dt.date, weeks: int = 8) ->
         .agg(F.count("*").alias("plays")),
         "hourly-plays",
     )
-    recent = (
+    age = "datediff(max(event_date) OVER (PARTITION BY weekday), event_date) / 7"
+    past = (
         hours.where(F.col("event_date") < cutoff)
         .withColumn("weekday", F.weekday("event_date"))
-        .selectExpr(
-            "*",
-            "dense_rank() OVER (PARTITION BY weekday ORDER BY event_date DESC) AS age",
-            "sum(plays) OVER (PARTITION BY weekday, event_date) AS day_plays",
-        )
-        .where(F.col("age") <= weeks)
+        .withColumn("say", F.pow(0.5, F.expr(age) / half_life_weeks))
+        .withColumn("day_plays", F.expr("sum(plays) OVER (PARTITION BY weekday, event_date)"))
     )
     levels = (
-        recent.select("weekday", "event_date", "day_plays")
+        past.select("weekday", "event_date", "day_plays", "say")
         .distinct()
+        .selectExpr(
+            "*",
+            "sum(say) OVER (PARTITION BY weekday ORDER BY day_plays, event_date) AS say_so_far",
+            "sum(say) OVER (PARTITION BY weekday) AS all_say",
+        )
+        .where("2 * say_so_far >= all_say")
         .groupBy("weekday")
-        .agg(F.median("day_plays").alias("level"))
+        .agg(F.min("day_plays").alias("level"))
     )
-    votes = recent.groupBy("hour").agg(F.expr("sum(plays / day_plays) AS votes"))
+    votes = past.groupBy("hour").agg(F.expr("sum(say * plays / day_plays) AS votes"))
 
     day = F.date_add(F.lit(cutoff), F.expr("int(id div 24)"))
     week = events.sparkSession.range(7 * 24, numPartitions=1).select(

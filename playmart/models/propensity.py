@@ -3,6 +3,9 @@
 Both models replay history. They take a snapshot of every user at several earlier dates whose two
 weeks are over by the cutoff, learn from what followed, and score the snapshot at the cutoff. Later
 events supply only the actual outcome that is reported beside each score.
+
+``training_weeks`` is the number of those weekly snapshots, and so bounds the labelled rows to as
+many per user. Each snapshot's features cover the user's whole history before it.
 """
 
 from __future__ import annotations
@@ -21,10 +24,10 @@ from playmart.sources.tables import read_events
 from playmart.sources.warehouse import Warehouse
 
 HORIZON_DAYS = 14
+TRAINING_WEEKS = 6
 DEFAULT_CUTOFF = dt.date(2025, 1, 13)
 
 # Aggregates over a user's active days before a snapshot; ``ago`` is 1 for the day before it.
-# Ages are capped, so that a stray date decades back does not become an outlier.
 _FEATURES = [
     "sum(events) FILTER (WHERE ago > 0)",
     "sum(events) FILTER (WHERE ago BETWEEN 1 AND 14)",
@@ -32,8 +35,8 @@ _FEATURES = [
     "count_if(ago BETWEEN 1 AND 7)",
     "count_if(ago BETWEEN 1 AND 14)",
     "count_if(ago BETWEEN 1 AND 28)",
-    "least(min(ago) FILTER (WHERE ago > 0), 365)",
-    "least(max(ago), 365)",
+    "min(ago) FILTER (WHERE ago > 0)",
+    "max(ago)",
     "sum(offers) FILTER (WHERE ago > 0)",
     "sum(offers) FILTER (WHERE ago BETWEEN 1 AND 14)",
     "sum(errors) FILTER (WHERE ago > 0)",
@@ -41,7 +44,7 @@ _FEATURES = [
 ]
 
 
-def user_snapshots(events: DataFrame, cutoff: dt.date, training_weeks: int = 6) -> DataFrame:
+def user_snapshots(events: DataFrame, cutoff: dt.date, training_weeks: int) -> DataFrame:
     """Each user's ``features`` and outcomes at the cutoff, and 14 or more ``days_back``."""
     cutoff_ms = midnight_ms(cutoff)
     # At one moment the greatest level counts, so a smaller one is dated just before it.
@@ -80,15 +83,19 @@ def user_snapshots(events: DataFrame, cutoff: dt.date, training_weeks: int = 6)
     )
 
 
-def predict_lapse(events: DataFrame, cutoff: dt.date) -> DataFrame:
+def predict_lapse(
+    events: DataFrame, cutoff: dt.date, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
     """Every user's ``probability`` of no event in the two weeks from ``cutoff``."""
-    scores = _score(user_snapshots(events, cutoff), "lapsed")
+    scores = _score(user_snapshots(events, cutoff, training_weeks), "lapsed")
     return scores.select("user_id", "events_before", "lapsed", "probability")
 
 
-def predict_upgrade(events: DataFrame, cutoff: dt.date) -> DataFrame:
+def predict_upgrade(
+    events: DataFrame, cutoff: dt.date, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
     """Every free user's ``probability`` of upgrading in the two weeks from ``cutoff``."""
-    scores = _score(user_snapshots(events, cutoff).where("is_free"), "upgraded")
+    scores = _score(user_snapshots(events, cutoff, training_weeks).where("is_free"), "upgraded")
     return scores.select("user_id", "offers_seen", "upgraded", "probability")
 
 
@@ -102,7 +109,7 @@ def _score(snapshots: DataFrame, outcome: str) -> DataFrame:
     if happened in (0, seen):
         # With one outcome there is nothing to tell apart; Laplace's rule gives its chance.
         return current.withColumn("probability", F.lit((happened + 1) / (seen + 2)))
-    model = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4).fit(training)
+    model = LogisticRegression(regParam=0.01).fit(training)
     # As a plain expression the model is scored in generated code, without building vectors.
     weights = model.coefficients.toArray().tolist()
     terms = [f"{weight!r}D * features[{place}]" for place, weight in enumerate(weights)]
@@ -111,16 +118,22 @@ def _score(snapshots: DataFrame, outcome: str) -> DataFrame:
 
 
 def run_predict_lapse(
-    spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.date = DEFAULT_CUTOFF,
+    training_weeks: int = TRAINING_WEEKS,
 ) -> DataFrame:
     """Store each user's chance of staying away for the next two weeks."""
-    scores = predict_lapse(read_events(spark, data_dir), cutoff)
+    scores = predict_lapse(read_events(spark, data_dir), cutoff, training_weeks)
     return Warehouse.scratch(spark).save("lapse_scores", scores)
 
 
 def run_predict_upgrade(
-    spark: SparkSession, data_dir: str, cutoff: dt.date = DEFAULT_CUTOFF
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: dt.date = DEFAULT_CUTOFF,
+    training_weeks: int = TRAINING_WEEKS,
 ) -> DataFrame:
     """Store each free user's chance of buying the paid plan within two weeks."""
-    scores = predict_upgrade(read_events(spark, data_dir), cutoff)
+    scores = predict_upgrade(read_events(spark, data_dir), cutoff, training_weeks)
     return Warehouse.scratch(spark).save("upgrade_scores", scores)

@@ -1,40 +1,27 @@
 """Scenes: groups of artists and of the listeners who favour them, in place of missing genres.
 
-Listeners and artists take turns joining the scene that holds most of their listening beyond what
-its size alone would give it. That climbs the modularity of the listener-artist graph (Barber,
-"Modularity and community detection in bipartite networks", 2007) without pairing up anyone's
-artists. It starts with a scene per well-known artist and merges scenes that share their audience,
-so the number of scenes is learned. Weights are whole numbers, so the outcome does not depend on
-row order or partitioning.
+Every artist starts as a scene of its own. Listeners and artists then take turns joining the scene
+that holds most of their listening beyond what its size alone would give it, and scenes that share
+their audience merge. That climbs the modularity of the listener-artist graph without pairing up
+anyone's artists (Barber, "Modularity and community detection in bipartite networks", 2007), and it
+goes on until modularity stops rising. Weights are whole numbers, so the outcome does not depend on
+row order or partitioning. A scene is known by the name of the artist that it started from.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.events import has_user, has_values, is_play, listener
+from playmart.operators.ranking import with_place_by_count
 from playmart.operators.skew import salted_join
 from playmart.session import materialize
 from playmart.sources.tables import read_events
 
 
-@dataclass(frozen=True)
-class Membership:
-    """The scenes of all listeners, or of all artists.
-
-    ``rows`` holds each one's ``scene`` and its ``ties``, an array of the ``weight`` that it has
-    with each ``scene``. ``shares`` is each scene's part of all the weight, by scene number.
-    """
-
-    key: str
-    rows: DataFrame
-    shares: np.ndarray
-
-
 def artist_listens(events: DataFrame) -> DataFrame:
     """A row per user and played artist. Its ``weight`` grows by 1 as the plays double."""
     plays = events.where(is_play() & has_user() & has_values("artist"))
@@ -42,108 +29,100 @@ def artist_listens(events: DataFrame) -> DataFrame:
     return materialize(plays.groupBy(listener(), "artist").agg(weight), "listens")
 
 
-def find_scenes(listens: DataFrame, seeds: int = 128, passes: int = 2) -> Membership:
-    """The listeners' scenes after ``passes`` turns of theirs, starting from ``seeds`` artists."""
-    order = [F.desc("weight"), "artist"]
-    starts = materialize(
-        listens.groupBy("artist")
-        .agg(F.sum("weight").alias("weight"))
-        .orderBy(*order)
-        .limit(seeds)
-        .withColumn("scene", F.row_number().over(Window.orderBy(*order)) - 1),
-        "scene-seeds",
-    )
-    weights = np.array(sorted((row.weight for row in starts.collect()), reverse=True) or [1])
-    users = _follow(listens, Membership("artist", starts, weights / weights.sum()), "user_id")
-    for _ in range(passes - 1):
-        users = _follow(listens, _follow(listens, users, "artist"), "user_id")
-    return users
+def find_scenes(listens: DataFrame) -> DataFrame:
+    """Each ``artist`` with its ``scene``, and ``loyalty``: the scene's part of its listening."""
+    total = listens.agg(F.sum("weight")).first()[0] or 1
+    labels = listens.selectExpr("artist", "artist AS scene").distinct()
+    best, best_modularity = None, -math.inf
+    while True:
+        users = _follow(listens, labels, "user_id", total)
+        artists = _follow(listens, users.select("user_id", "scene"), "artist", total)
+        modularity = artists.agg(F.sum(F.col("surplus").cast("decimal(30,6)"))).first()[0] or 0
+        if modularity <= best_modularity:
+            return best.select("artist", "scene", "loyalty")
+        best, best_modularity = artists, modularity
+        merged = salted_join(artists, _mergers(listens, users, artists, total), "scene", "left")
+        labels = materialize(merged.selectExpr("artist", "nvl(target, scene) AS scene"), "scenes")
 
 
-def artist_communities(events: DataFrame, seeds: int = 128, passes: int = 2) -> DataFrame:
+def artist_communities(events: DataFrame) -> DataFrame:
     """Each played artist's ``scene``, which is named after its artist with most ``listeners``.
 
     Scenes are numbered from 0 by falling ``scene_artists``. ``loyalty`` is the part of the artist's
-    listening that comes from the scene's own listeners. Artists whose listeners have no link to any
-    scene share one more scene, with a loyalty of 0.
+    listening that comes from the scene's own listeners.
     """
     listens = artist_listens(events)
-    placed = _follow(listens, find_scenes(listens, seeds, passes), "artist").rows
-    own_weight = _weight_of(F.filter("ties", lambda tie: tie["scene"] == F.col("scene")))
-    placed = placed.withColumn("loyalty", own_weight / _weight_of(F.col("ties")))
-    artists = (
-        listens.groupBy("artist")
-        .agg(F.count("*").alias("listeners"))
-        .join(placed, "artist", "left")
-        .selectExpr("artist", "listeners", "nvl(scene, -1) AS label", "nvl(loyalty, 0D) AS loyalty")
-    )
-    scenes = (
-        artists.groupBy("label")
-        .agg(
-            F.expr("min_by(artist, (-listeners, artist)) AS scene_name"),
-            F.count("*").alias("scene_artists"),
-        )
-        .selectExpr("*", "row_number() OVER (ORDER BY scene_artists DESC, scene_name) - 1 AS scene")
+    artists = listens.groupBy("artist").agg(F.count("*").alias("listeners"))
+    artists = materialize(artists.join(find_scenes(listens), "artist"), "scenes")
+    scenes = artists.groupBy("scene").agg(
+        F.expr("min_by(artist, (-listeners, artist)) AS scene_name"),
+        F.count("*").alias("scene_artists"),
     )
-    # There is at most one scene more than there are seeds.
-    return artists.join(F.broadcast(scenes), "label").select(
-        "artist", "scene", "scene_name", "scene_artists", "listeners", "loyalty"
+    numbered = materialize(with_place_by_count(scenes, [], "scene_artists", "scene_name"), "scenes")
+    return salted_join(artists, numbered, "scene").selectExpr(
+        "artist", "int(place - 1) AS scene", "scene_name", "scene_artists", "listeners", "loyalty"
     )
 
 
-def _follow(listens: DataFrame, others: Membership, key: str) -> Membership:
-    """Put each ``key`` into its best scene, given the scenes of the other side."""
+def _follow(listens: DataFrame, others: DataFrame, key: str, total: int) -> DataFrame:
+    """Put each ``key`` into its best ``scene``, given the scenes of the other side.
 
-    def preference(tie: Column) -> Column:
-        expected = F.col("weight") * _array(others.shares, "D")[tie["scene"]]
-        return F.struct((expected - tie["weight"]).alias("shortfall"), tie["scene"].alias("scene"))
-
-    rows = materialize(
-        salted_join(listens, others.rows.select(others.key, "scene"), others.key)
-        .groupBy(key, "scene")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy(key)
-        .agg(F.expr("collect_list((scene, weight)) AS ties"), F.sum("weight").alias("weight"))
-        .select(key, F.array_min(F.transform("ties", preference))["scene"].alias("scene"), "ties"),
+    ``surplus`` is its weight with that scene beyond chance, and ``weight`` is all its weight.
+    """
+    ties = salted_join(listens, others, others.columns[0]).groupBy(key, "scene")
+    ties = materialize(ties.agg(F.sum("weight").alias("tie")), "ties")
+    shares = ties.groupBy("scene").agg((F.sum("tie") / total).alias("share"))
+    weights = ties.groupBy(key).agg(F.sum("tie").alias("weight"))
+    choice = F.expr("min(struct(weight * share - tie AS shortfall, scene, tie)) AS best")
+    return materialize(
+        salted_join(salted_join(ties, shares, "scene"), weights, key, costly_left=True)
+        .groupBy(key, "weight")
+        .agg(choice)
+        .selectExpr(
+            key,
+            "weight",
+            "best.scene",
+            "-best.shortfall AS surplus",
+            "best.tie / weight AS loyalty",
+        ),
         "scenes",
     )
-    # One cell per pair of scenes, so the number of seeds bounds what is collected.
-    cells = rows.selectExpr("scene AS own", "inline(ties)").groupBy("own", "scene").sum("weight")
-    mixing = np.zeros((len(others.shares),) * 2)
-    for own, other, weight in cells.collect():
-        mixing[own, other] = weight
-    mixing /= mixing.sum() or 1
-
-    merged = _merge_scenes(mixing)
-    renamed = _array(merged)
-    ties = F.transform("ties", lambda tie: tie.withField("scene", renamed[tie["scene"]]))
-    return Membership(
-        key,
-        rows.select(key, renamed[F.col("scene")].alias("scene"), ties.alias("ties")),
-        np.bincount(merged, mixing.sum(axis=1), len(mixing)),
-    )
-
-
-def _merge_scenes(mixing: np.ndarray) -> np.ndarray:
-    """Each scene's new number after merging, best pair first, for as long as modularity rises."""
-    surplus = mixing - np.outer(mixing.sum(axis=1), mixing.sum(axis=0))
-    gain = surplus + surplus.T
-    np.fill_diagonal(gain, -np.inf)
-    merged = np.arange(len(mixing))
-    while gain.max() > 0:
-        kept, gone = np.unravel_index(gain.argmax(), gain.shape)
-        gain[kept] = gain[:, kept] = gain[kept] + gain[gone]
-        gain[gone] = gain[:, gone] = -np.inf
-        merged[merged == gone] = kept
-    return merged
-
 
-def _weight_of(ties: Column) -> Column:
-    return F.aggregate(ties, F.lit(0).cast("bigint"), lambda so_far, tie: so_far + tie["weight"])
 
+def _mergers(listens: DataFrame, users: DataFrame, artists: DataFrame, total: int) -> DataFrame:
+    """Each ``scene`` that joins a ``target``: the partner with which it gains most modularity.
 
-def _array(values: np.ndarray, suffix: str = "") -> Column:
-    return F.expr(f"array({', '.join(f'{value!r}{suffix}' for value in values.tolist())})")
+    The lighter scene moves, and only to one that stays put, so that no chain of scenes collapses.
+    """
+    sides = users.selectExpr("scene", "weight AS heard", "0L AS played")
+    sides = sides.union(artists.selectExpr("scene", "0L", "weight"))
+    sizes = sides.groupBy("scene").sum("heard", "played").toDF("scene", "heard", "played")
+    sizes = materialize(sizes, "scene-sizes")
+
+    homes = salted_join(listens, users.selectExpr("user_id", "scene AS home"), "user_id")
+    between = (
+        salted_join(homes, artists.select("artist", "scene"), "artist", costly_left=True)
+        .where("home <> scene")
+        .selectExpr("stack(2, home, scene, scene, home) AS (scene, target)", "weight")
+        .groupBy("scene", "target")
+        .agg(F.sum("weight").alias("weight"))
+    )
+    theirs = sizes.toDF("target", "target_heard", "target_played")
+    sized = salted_join(between, sizes, "scene", costly_left=True)
+    wishes = materialize(
+        salted_join(sized, theirs, "target", costly_left=True)
+        .selectExpr(
+            "*",
+            f"weight - heard / {total} * target_played - target_heard / {total} * played AS gain",
+            "(heard + played, scene) < (target_heard + target_played, target) AS is_lighter",
+        )
+        .groupBy("scene")
+        .agg(F.max(F.struct("gain", "target", "is_lighter")).alias("best"))
+        .where("best.gain > 0 AND best.is_lighter")
+        .select("scene", "best.target"),
+        "mergers",
+    )
+    return salted_join(wishes, wishes.selectExpr("scene AS target"), "target", "anti")
 
 
 def run_artist_communities(spark: SparkSession, data_dir: str) -> DataFrame:

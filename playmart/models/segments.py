@@ -7,8 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.events import has_user, has_values, is_play, listener
-from playmart.functions.time import utc_date, utc_hour
+from playmart.functions.events import has_user, is_play, listener
+from playmart.functions.time import has_date, utc_date, utc_hour
 from playmart.session import materialize
 from playmart.sources.tables import read_events
 
@@ -19,7 +19,7 @@ def listener_features(events: DataFrame) -> DataFrame:
     """Per user: the logarithms of plays and listening days, and the paid and night-time shares."""
     plays = F.count("*")
     return (
-        events.where(is_play() & has_user() & has_values("ts"))
+        events.where(is_play() & has_user() & has_date())
         .groupBy(listener())
         .agg(
             F.ln(plays).alias("log_plays"),
@@ -38,7 +38,7 @@ def listener_segments(events: DataFrame, segments: int = 5, seed: int = 0) -> Da
     if not scaled:
         return users.withColumn("segment", F.lit(0))
     points = users.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, predictionCol="segment", seed=seed, tol=0.02).fit(points)
+    model = KMeans(k=segments, predictionCol="segment", seed=seed).fit(points)
     return model.transform(points).drop("features")
 
 

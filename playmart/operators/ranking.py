@@ -1,4 +1,4 @@
-"""The best rows of each group."""
+"""The best rows of each group, and every row's place in it."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playmart.operators.sequences import Timeline
+
+_TIE_CHUNKS = 256
+
 
 def top_per_group(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], limit: int, rank: str
@@ -25,3 +29,12 @@ def best_per_group(
 ) -> DataFrame:
     """The first row of each group in ``order``."""
     return top_per_group(rows, keys, order, 1, "_rank").drop("_rank")
+
+
+def with_place_by_count(rows: DataFrame, keys: Sequence[str], count: str, name: str) -> DataFrame:
+    """Add every row's ``place`` in its group, from 1 by falling ``count``, however large the group.
+
+    The long tail of equal counts is ordered by a hash of ``name``, which cuts it into even chunks.
+    """
+    chunk = F.pmod(F.xxhash64(name), _TIE_CHUNKS) - F.col(count) * _TIE_CHUNKS
+    return Timeline(keys, [name], chunk).with_running_sum(rows, "place", F.lit(1))

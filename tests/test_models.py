@@ -74,7 +74,34 @@ def test_scenes_recover_planted_genres(spark):
     genres = found.groupby("scene").artist.agg(lambda names: names.str[0].value_counts().iloc[0])
     assert found.artist.is_unique and set(found.artist) == {play["artist"] for play in plays}
     assert list(genres.index) == list(range(6)) and genres.sum() >= 0.99 * len(found)
-    assert found.set_index("artist").loc["island", ["scene_artists", "loyalty"]].tolist() == [1, 0]
+    assert found.set_index("artist").loc["island", ["scene_artists", "loyalty"]].tolist() == [1, 1]
+
+
+def test_every_one_of_many_separate_genres_becomes_a_scene(spark, no_broadcast):
+    draw, plays = random.Random(3), []
+    for genre in range(300):
+        size = 2 + genre % 23
+        for user in range(2 * size):
+            heard = {user % size, (user + 1) % size, *draw.choices(range(size), k=4)}
+            plays += [event(userid=f"{genre}/{user}", artist=f"{genre}/{no}") for no in heard]
+    found = scenes.artist_communities(frame(spark, LOG_DATA, plays)).toPandas()
+    pairs = set(zip(found.scene, found.artist.str.split("/").str[0]))
+    assert sorted(scene for scene, _ in pairs) == list(range(300))
+    assert found.sort_values("scene").scene_artists.is_monotonic_decreasing
+
+
+def test_recommendations_are_the_best_of_the_whole_mixture(spark, sample_data):
+    past = read_events(spark, sample_data("sf0.01")).where(F.col("ts") < CUTOFF_MS)
+    listens = scenes.artist_listens(past)
+    rows = listens.join(scenes.find_scenes(listens), "artist").toPandas()
+    listeners, homes = rows.artist.value_counts(), rows.groupby("artist").scene.first()
+    within_scene = listeners / homes.map(rows.scene.value_counts())
+    found = recommendations.recommend_artists(past, CUTOFF).toPandas().groupby("user_id").score
+    for user, own in rows.groupby("user_id"):
+        taste = own.groupby("scene").weight.sum() / own.weight.sum()
+        scores = 0.9 * homes.map(taste).fillna(0) * within_scene + 0.1 * listeners / len(rows)
+        expected = scores.drop(own.artist).nlargest(10)
+        assert list(found.get_group(user).nlargest(10)) == pytest.approx(list(expected))
 
 
 def test_song_vectors_place_held_out_neighbours_close(spark, sample_data):
@@ -146,6 +173,13 @@ def test_forecast_beats_a_flat_line(spark, sample_data):
     assert unaware == pytest.approx(week.forecast_plays.to_dict())
 
 
+def test_old_weeks_have_a_small_say_in_the_forecast(spark):
+    plays = [event(ts=ms("2025-01-13 09:00")), event(ts=ms("2024-10-21 21:00"))]
+    week = forecast.forecast_hourly_plays(frame(spark, LOG_DATA, plays), dt.date(2025, 1, 20))
+    by_hour = {row.hour: row.forecast_plays for row in week.where("forecast_plays > 0").collect()}
+    assert by_hour == pytest.approx({9: 8 / 9, 21: 1 / 9})
+
+
 @pytest.mark.parametrize(
     "job, rows_without_events, rows_from_one_play",
     [
