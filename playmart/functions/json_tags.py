@@ -20,7 +20,7 @@ in doubt. Every function takes and returns Spark SQL.
 
 from __future__ import annotations
 
-from playmart.schema import sql_text
+from playmart.schema import quoted, sql_text
 
 _STRING_BODY = r'[^"\\]*(?:\\.[^"\\]*)*+'
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][-+]?[0-9]++)?+"
@@ -59,6 +59,16 @@ def type_name(tagged: str) -> str:
                     ELSE 'boolean' END"""
 
 
+def child(tagged: str, step: str | int) -> str:
+    """The tagged value at a key of an object, its last if repeated, or at a position of a list."""
+    if isinstance(step, int):
+        opening, found = "[", f"get(from_json(parent, 'array<string>'), {step})"
+    else:
+        key = quoted(f":{step}")
+        opening, found = "{", f"from_json(parent, {sql_text(f'{key} string')}).{key}"
+    return let("parent", tagged, f"IF(startswith(parent, '{opening}'), {found}, NULL)")
+
+
 def members(text: str) -> str:
     """A valid object's top-level members as tagged ``(key, value)``, the last of each key."""
     entries = f"map_entries(from_json({tag(text)}, 'map<string,string>'))"
@@ -69,12 +79,12 @@ def members(text: str) -> str:
 def without_repeated_keys(text: str) -> str:
     """A valid object's text, rebuilt with only the last member of each top-level key."""
 
-    def quoted(tagged: str) -> str:
+    def as_json(tagged: str) -> str:
         return f"btrim(to_json(array({tagged})), '[]')"
 
     is_scalar = "startswith(member.value, ':') OR endswith(member.value, ':')"
-    value = f"IF({is_scalar}, {quoted('member.value')}, ifnull(member.value, 'null'))"
-    texts = f"transform({members(text)}, member -> concat({quoted('member.key')}, ':', {value}))"
+    value = f"IF({is_scalar}, {as_json('member.value')}, ifnull(member.value, 'null'))"
+    texts = f"transform({members(text)}, member -> concat({as_json('member.key')}, ':', {value}))"
     return untag(f"concat('{{', array_join({texts}, ','), '}}')")
 
 

@@ -1,4 +1,4 @@
-"""Reading top-level JSON values exactly, without paying for exactness on every row.
+"""Reading JSON values exactly, without paying for exactness on every row.
 
 Every text gets one plain parse. Where that leaves a value in doubt, such as ``true`` that may have
 been ``"true"`` or a number that went through a double, the text is parsed again with tags.
@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -26,7 +27,7 @@ class Reading:
 
     The plain parse reads the value as ``parsed_as``; in ``plain`` and ``evidence``, ``{0}`` stands
     for what it gives. If the evidence starts with the pattern ``doubtful``, the result is
-    ``tagged`` instead of ``plain``, in which ``value`` is the tagged value.
+    ``tagged`` instead of ``plain``, in which ``value`` is the tagged value that ``steps`` lead to.
     """
 
     parsed_as: str
@@ -34,6 +35,13 @@ class Reading:
     evidence: str
     doubtful: str
     tagged: str
+    steps: tuple[str | int, ...] = ()
+
+    def below(self, steps: Sequence[str | int]) -> Reading:
+        """The same reading of what lies at these keys and list positions inside the value."""
+        if not steps:
+            return self
+        return Reading("string", "NULL", "{0}", r"[\[{]", self.tagged, tuple(steps))
 
 
 # A string unchanged, or a number as it is written. A plain parse respells fractions, and -0 as 0.
@@ -94,10 +102,11 @@ def with_json_values(
 
 def _by_tags(text: str, wanted: Sequence[tuple[str, Reading]], places: dict[str, int]) -> str:
     """SQL for the values from a tagged parse. One lambda serves all keys, to keep plans small."""
-    readings = list(dict.fromkeys([TEXT, *(reading for _, reading in wanted)]))
-    choices = " ".join(f"WHEN '{no}' THEN {reading.tagged}" for no, reading in enumerate(readings))
-    fields = _array([json_text.field("tagged", places[key]) for key, _ in wanted])
-    ways = _array([f"'{readings.index(reading)}'" for _, reading in wanted])
+    readings = list(dict.fromkeys([TEXT.tagged, *(reading.tagged for _, reading in wanted)]))
+    choices = " ".join(f"WHEN '{no}' THEN {reading}" for no, reading in enumerate(readings))
+    tops = {key: json_text.field("tagged", place) for key, place in places.items()}
+    fields = _array([reduce(json_tags.child, how.steps, tops[key]) for key, how in wanted])
+    ways = _array([f"'{readings.index(reading.tagged)}'" for _, reading in wanted])
     read = f"IF(value IS NULL, NULL, coalesce(CASE way {choices} END, {WRONG_TYPE}))"
     values = f"zip_with({fields}, {ways}, (value, way) -> {read})"
     parsed = json_text.parse_fields(json_tags.tag(text), {f":{key}": "string" for key in places})

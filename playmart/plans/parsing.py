@@ -5,7 +5,7 @@ Each function keeps every row that it reads and says in ``reason`` why one is ba
 ``file_name``
     an event file's name does not give three date pieces
 ``json``
-    the text is not exactly one JSON object
+    the text is not exactly one JSON object in UTF-8
 ``too_long``
     a string or number is over the limit of its text column, which ``column_name`` names
 ``bad_value``
@@ -26,7 +26,7 @@ from playmart.functions.casts import exact_cast
 from playmart.operators.frames import select_once, spread
 from playmart.operators.json_values import NUMBER, TEXT, WRONG_TYPE, with_json_values
 from playmart.schema import LOG_DATA, SONG_DATA, TableSpec, value_type
-from playmart.sources.mapping import KeyMapping, mapping_by_name
+from playmart.sources.mapping import KeyMapping, mapped_keys, mapping_by_name, steps_of
 from playmart.sources.raw import is_delivered
 from playmart.sources.tables import read_event_lines, read_event_mapping, read_song_files
 
@@ -38,17 +38,28 @@ class RejectedInput(ValueError):
 
 
 def dated_events(lines: DataFrame) -> DataFrame:
-    """The delivered event lines with their file's date pieces, as unchecked text."""
-    pieces = "split(replace(substring_index(file_path, '/', -1), '-events.json', ''), '-')"
+    """The delivered event lines with their file's date pieces, as unchecked text.
+
+    A line that comes with a ``new_file_name`` is dated by that.
+    """
+    name = "substring_index(file_path, '/', -1)"
+    if "new_file_name" in lines.columns:
+        name = f"ifnull(new_file_name, {name})"
+    pieces = f"split(replace({name}, '-events.json', ''), '-')"
     return spread(lines.where(is_delivered()), "line_no", "line_text").selectExpr(
         "*",
-        *(f"get({pieces}, {place}) AS {name}" for place, name in enumerate(FILE_DATE)),
-        f"IF(size({pieces}) = 3, NULL, 'file_name') AS reason",
+        *(f"get({pieces}, {place}) AS {piece}" for place, piece in enumerate(FILE_DATE)),
+        f"IF(size({pieces}) = 3, {_encoding_fault('line_text')}, 'file_name') AS reason",
     )
 
 
 def delivered_songs(files: DataFrame) -> DataFrame:
-    return spread(files.where(is_delivered()), "file_path")
+    delivered = spread(files.where(is_delivered()), "file_path")
+    return delivered.selectExpr("*", f"{_encoding_fault('body')} AS reason")
+
+
+def _encoding_fault(text: str) -> str:
+    return f"IF(is_valid_utf8({text}), NULL, 'json')"
 
 
 def extract_columns(
@@ -64,13 +75,15 @@ def extract_columns(
     A ``reason`` that ``rows`` already give stands. A row with several bad values is reported for
     the first in the table's order.
     """
-    mapped = {name: kind for name, kind in spec.columns.items() if name in mapping}
+    keys = mapped_keys(mapping)
+    mapped = {name: kind for name, kind in spec.columns.items() if name in keys}
     faults = ["WHEN reason IS NOT NULL THEN reason"] if "reason" in rows.columns else []
     faults.append("WHEN _values IS NULL THEN 'json'")
     wanted, typed = [], []
     for place, (name, kind) in enumerate(mapped.items()):
         is_text, value = value_type(kind) == "string", f"_values[{place}]"
-        wanted.append((mapping[name], TEXT if is_text else NUMBER))
+        key, *steps = steps_of(mapping[name])
+        wanted.append((key, (TEXT if is_text else NUMBER).below(steps)))
         typed.append(f"{exact_cast(value, kind, round_decimals)} AS {name}")
         if is_text:
             faults.append(f"WHEN {value} = {WRONG_TYPE} THEN 'bad_value {name}'")
@@ -96,16 +109,18 @@ def parse_events(lines: DataFrame, mapping: KeyMapping, keep: Sequence[str] = ()
 
     ``keep`` may name columns of ``lines`` and the file's date pieces.
     """
-    mapped_dates = [key for key in FILE_DATE if key in mapping.values()]
+    mapped_dates = [key for key in FILE_DATE if key in mapped_keys(mapping).values()]
     stamped = json_text.with_members("line_text", mapped_dates) if mapped_dates else "line_text"
     events = dated_events(lines).selectExpr("*", f"{stamped} AS _json")
     return extract_columns(events, "_json", LOG_DATA, mapping, keep)
 
 
-def parse_songs(files: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def parse_songs(
+    files: DataFrame, keep: Sequence[str] = (), round_decimals: bool = False
+) -> DataFrame:
     """Typed songs and verdicts straight from raw files, as compacting and loading would give."""
     mapping = mapping_by_name(SONG_DATA)
-    return extract_columns(delivered_songs(files), "body", SONG_DATA, mapping, keep)
+    return extract_columns(delivered_songs(files), "body", SONG_DATA, mapping, keep, round_decimals)
 
 
 def accepted(parsed: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from playmart.plans.parsing import (
 )
 from playmart.schema import SONG_DATA
 from playmart.session import materialize
-from playmart.sources.mapping import KeyMapping
+from playmart.sources.mapping import KeyMapping, mapped_keys
 from playmart.sources.tables import read_event_lines, read_event_mapping, read_song_files
 from playmart.sources.warehouse import Warehouse
 
@@ -38,7 +38,7 @@ def raw_key_drift(lines: DataFrame, files: DataFrame, mapping: KeyMapping) -> Da
     types is a producer changing its mind.
     """
     events = accepted(dated_events(lines)).selectExpr("'events' AS source", "line_text AS text")
-    songs = delivered_songs(files).selectExpr("'songs' AS source", "body AS text")
+    songs = accepted(delivered_songs(files)).selectExpr("'songs' AS source", "body AS text")
     # Most objects share a few shapes, so the keys of only one example of each are unfolded.
     shapes = (
         events.unionByName(songs)
@@ -60,9 +60,8 @@ def raw_key_drift(lines: DataFrame, files: DataFrame, mapping: KeyMapping) -> Da
     )
     totals = counts.where("json_key IS NULL").selectExpr("source", "occurrences AS objects")
     key = F.col("json_key")
-    mapped = F.when(F.col("source") == "events", key.isin(list(mapping.values()))).otherwise(
-        key.isin(list(SONG_DATA.columns))
-    )
+    of_events, of_songs = key.isin([*mapped_keys(mapping).values()]), key.isin([*SONG_DATA.columns])
+    mapped = F.when(F.col("source") == "events", of_events).otherwise(of_songs)
     # There is one total per source.
     return (
         counts.where(key.isNotNull())

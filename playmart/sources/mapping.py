@@ -1,4 +1,4 @@
-"""Which top-level JSON key fills which staging column."""
+"""Which JSON value fills which column."""
 
 from __future__ import annotations
 
@@ -15,10 +15,30 @@ from playmart.sources.files import Location
 
 log = logging.getLogger(__name__)
 
-# Column name -> JSON key. A column without an entry loads as null.
-KeyMapping = dict[str, str]
+# A top-level key, or the keys and list positions that lead to a nested value.
+JsonPath = str | tuple[str | int, ...]
+# Column name -> path. A column without an entry loads as null.
+KeyMapping = dict[str, JsonPath]
 
-_TOP_LEVEL_PATH = re.compile(r"\$\['(.*)'\]", re.DOTALL)
+_STEP = re.compile(r"""\.([^][.*?@()'"\s]+)|\['([^']*)'\]|\[([0-9]{1,9})\]""")
+
+
+def parse_path(path: str) -> JsonPath:
+    """Read ``$`` followed by steps like ``.key``, ``['key']`` and ``[0]``, and refuse all else."""
+    if not re.fullmatch(rf"\$(?:{_STEP.pattern})+", path):
+        raise ValueError(f"unsupported JSON path {path}")
+    steps = [int(place) if place else dotted or key for dotted, key, place in _STEP.findall(path)]
+    return steps[0] if len(steps) == 1 and isinstance(steps[0], str) else tuple(steps)
+
+
+def steps_of(path: JsonPath) -> tuple[str | int, ...]:
+    return (path,) if isinstance(path, str) else path
+
+
+def mapped_keys(mapping: KeyMapping) -> dict[str, str]:
+    """Each column's top-level key. A path that starts with a position has none."""
+    firsts = {column: steps_of(path)[0] for column, path in mapping.items()}
+    return {column: key for column, key in firsts.items() if isinstance(key, str)}
 
 
 def mapping_by_name(spec: TableSpec) -> KeyMapping:
@@ -27,14 +47,13 @@ def mapping_by_name(spec: TableSpec) -> KeyMapping:
 
 
 def mapping_by_position(paths: Iterable[tuple[int, str]], spec: TableSpec) -> KeyMapping:
-    """Column number ``n``, from 1, takes the key of the path ``(n, "$['key']")``."""
+    """Column number ``n``, from 1, takes the value at the path ``(n, "$['key']")``."""
     columns = dict(enumerate(spec.columns, start=1))
     mapping = {}
     for position, path in paths:
-        key = _TOP_LEVEL_PATH.fullmatch(path)
-        if key and position in columns:
-            mapping[columns[position]] = key[1]
-        else:
+        try:
+            mapping[columns[position]] = parse_path(path)
+        except (KeyError, ValueError):
             log.warning("path %d, %s, fills no column of %s", position, path, spec.name)
     return mapping
 
@@ -45,7 +64,10 @@ def mapping_from_table(paths: DataFrame, spec: TableSpec) -> KeyMapping:
     return mapping_by_position(usable.select("path_no", "json_path").collect(), spec)
 
 
+def paths_from_file(spark: SparkSession, path: str) -> list[tuple[int, str]]:
+    """The numbered paths of a file like ``{"jsonpaths": ["$['artist']", …]}``."""
+    return list(enumerate(json.loads(Location(spark, path).read_text())["jsonpaths"], start=1))
+
+
 def mapping_from_file(spark: SparkSession, path: str, spec: TableSpec) -> KeyMapping:
-    """Read a positional mapping from a file like ``{"jsonpaths": ["$['artist']", …]}``."""
-    paths = json.loads(Location(spark, path).read_text())["jsonpaths"]
-    return mapping_by_position(enumerate(paths, start=1), spec)
+    return mapping_by_position(paths_from_file(spark, path), spec)

@@ -176,7 +176,7 @@ def test_the_first_offending_column_gives_the_reason(spark):
 
 
 def test_mapping_is_positional_case_sensitive_and_may_be_partial(spark):
-    paths = {1: "$['k']", 2: "$['K']", 3: "$['k']", 6: "$['event_day']", 8: "$.k", 19: "$['k']"}
+    paths = {1: "$['k']", 2: "$['K']", 3: "$['k']", 6: "$['event_day']", 8: "$.*", 19: "$['k']"}
     mapping = mapping_by_position(paths.items(), LOG_DATA)
     (row,) = parse_lines(spark, ['{"k":"lower","K":"upper","event_day":9,"song":"x"}'], mapping)
     assert (row.artist, row.auth, row.firstname, row.lastname) == ("lower", "upper", "lower", "02")
