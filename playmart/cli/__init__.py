@@ -8,9 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from playmart.cli.arguments import build_parser
+from playmart.maintenance.delivery import UnfinishedMerge
+from playmart.plans.gate import GateClosed
 from playmart.plans.parsing import RejectedInput
+from playmart.plans.publishing import UnfinishedDelivery
 from playmart.session import build_session, temporary_scratch
 
+_REFUSALS = (RejectedInput, NotADirectoryError, GateClosed, UnfinishedDelivery, UnfinishedMerge)
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
@@ -20,5 +25,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with temporary_scratch(spark):
             args.handler(spark, args)
-    except (RejectedInput, NotADirectoryError) as error:
+    except _REFUSALS as error:
         raise SystemExit(f"playmart: {error}") from error

@@ -44,13 +44,23 @@ def build_parser() -> argparse.ArgumentParser:
     add(commands.create_tables, [*_WAREHOUSE, "slices"])
     add(commands.load, _LOAD)
     add(commands.refresh, [*_LOAD, "slices"])
+    gate = ["strict", "round-decimals", "slices", "max-null-share", "exempt"]
+    add(commands.gate, [*_WAREHOUSE, *_EVENTS, "songs", "compacted", *gate])
+    add(commands.publish, ["compacted", "mapping", "store"])
+    add(commands.load_published, [*_WAREHOUSE, "store", "strict"])
+    add(commands.load_fields, [*_WAREHOUSE, "compacted", "table", "fields", "strict"])
+    add(commands.load_lines, [*_WAREHOUSE, *_EVENTS])
+    add(commands.replay, [*_WAREHOUSE, "mends", "mapping", *_RESULT], optional=["table"])
+    add(commands.erase, [*_WAREHOUSE, "users"])
+    add(commands.consolidate, [*_WAREHOUSE, "table"])
+    add(commands.unused, [*_WAREHOUSE, "grace-hours"])
     add(commands.merge, [*_LOAD, "backfill"])
     add(commands.load_files, [*_WAREHOUSE, *_EVENTS, *_RESULT])
     add(commands.partition, [*_WAREHOUSE, *_EVENTS, *_RESULT])
     add(commands.distribute, [*_WAREHOUSE, "slices", *_RESULT]).set_defaults(slices=16)
-    add(commands.quality, [*_WAREHOUSE, "report", "enforce"])
+    add(commands.quality, [*_WAREHOUSE, "report", "enforce", "exempt"])
     add(commands.report, [*_WAREHOUSE, "set", *_RESULT], names=sorted(REPORTS))
-    feed = ["feed", "raw", "files-per-batch", "every", "set"]
+    feed = ["feed", "raw", "files-per-batch", "every", "state-partitions", "set"]
     add(commands.stream, [*_WAREHOUSE, *feed], optional=["mapping"], names=list(STREAMS))
     add(commands.sql, [*_WAREHOUSE, *_RESULT]).add_argument("query")
     add(commands.job, ["data", *_RESULT], names=sorted(all_jobs()))
@@ -62,7 +72,7 @@ def _setting(text: str) -> tuple[str, object]:
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:
-        return name, dt.date.fromisoformat(value)
+        return name, dt.date.fromisoformat(value) if value[:1].isdigit() else value
 
 
 _OPTIONS = {
@@ -76,14 +86,27 @@ _OPTIONS = {
     "strict": {"action": "store_true", "help": "fail on bad input instead of quarantining it"},
     "files": {"type": int, "help": "files per compacted data set; by default chosen by size"},
     "round-decimals": {"action": "store_true", "help": "round surplus decimals, not cut them"},
-    "backfill": {"action": "store_true", "help": "also match new songs against earlier events"},
+    "backfill": {
+        "action": argparse.BooleanOptionalAction,
+        "default": True,
+        "help": "also match new songs against earlier events",
+    },
+    "max-null-share": {"type": float, "default": 0.2, "help": "most of a column that may be null"},
+    "exempt": {"nargs": "*", "default": [], "metavar": "TABLE.COLUMN", "help": "may be all null"},
+    "store": {"required": True, "help": "URI of the published delivery"},
+    "table": {"required": True, "help": "name of the table"},
+    "fields": {"required": True, "help": 'JSON file like {"column": ["int", "$.key[0]"]}'},
+    "mends": {"required": True, "help": "Parquet table of corrected lines"},
+    "users": {"required": True, "help": "Parquet table with the column user_id"},
+    "grace-hours": {"type": float, "default": 24, "help": "leave out what was in use so lately"},
     "slices": {"type": int, "help": "distribute star tables by their ids in so many slices"},
     "check": {"choices": list(DELIVERY_CHECKS), "default": "load_errors", "help": "what to list"},
-    "enforce": {"action": "store_true", "help": "exit with an error if a table is empty"},
+    "enforce": {"action": "store_true", "help": "exit with an error on empty tables or many nulls"},
     "report": {"required": True, "help": "Markdown file to write"},
     "feed": {"required": True, "help": "folder in which the files land"},
     "raw": {"action": "store_true", "help": "the feed holds raw event files, not Parquet"},
     "files-per-batch": {"type": int, "help": "most files in one micro-batch"},
+    "state-partitions": {"type": int, "help": "state stores; fixed by a stream's first start"},
     "every": {"help": "interval such as '1 minute'; by default stop when the feed is drained"},
     "data": {"required": True, "help": "folder that holds the input tables as Parquet"},
     "output": {"help": "warehouse folder in which to store the result as a table"},
@@ -93,6 +116,6 @@ _OPTIONS = {
         "action": "append",
         "default": [],
         "metavar": "NAME=VALUE",
-        "help": "a parameter of the job, as JSON or as a date like 2025-01-13",
+        "help": "a parameter of the job, as JSON, a word, or a date like 2025-01-13",
     },
 }

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import argparse
+import hashlib
 import inspect
+import json
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +13,38 @@ from pyspark.sql import DataFrame, SparkSession
 from playmart.cli.menu import DELIVERY_CHECKS, REPORTS, STREAMS
 from playmart.jobs import all_jobs
 from playmart.maintenance.delivery import merge_delivery
+from playmart.maintenance.erasure import erase_users
 from playmart.plans import layout
-from playmart.plans.compaction import Compactor
+from playmart.plans.compaction import EVENTS, Compactor
+from playmart.plans.gate import gated_refresh
+from playmart.plans.nested import load_nested_fields
 from playmart.plans.parsing import FILE_DATE, accepted, parse_events, parse_songs
 from playmart.plans.pipeline import Delivery, full_refresh, load_delivery, recreate_tables
+from playmart.plans.publishing import PublishedDelivery, publish_delivery
+from playmart.plans.replay import load_traced_lines, refused_lines, replay_quarantine
 from playmart.plans.staging import file_load_status, load_clean_files
 from playmart.quality.tables import write_quality_report
-from playmart.schema import DIM_ARTISTS, DIM_SONGS, EVENT_LINES, FACT_SONGPLAYS, LOG_DATA, SONG_DATA
-from playmart.sources.mapping import KeyMapping, mapping_from_file
-from playmart.sources.raw import read_event_tree, read_song_tree, stream_event_tree
+from playmart.schema import (
+    DIM_ARTISTS,
+    DIM_SONGS,
+    EVENT_LINES,
+    FACT_SONGPLAYS,
+    LOG_DATA,
+    LOG_JSON_PATHS,
+    SONG_DATA,
+)
+from playmart.session import temporary_scratch
+from playmart.sources.files import Location
+from playmart.sources.mapping import KeyMapping, mapping_from_file, paths_from_file
+from playmart.sources.raw import RawTree, read_event_tree, read_song_tree, stream_event_tree
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import AVAILABLE_NOW, read_feed
 
 # Parameter name -> a function that makes its value, called only if a job has such a parameter.
 Inputs = dict[str, Callable[[], object]]
 
+_SECONDS_BETWEEN_LISTINGS = 60
+
 
 def compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compact raw event and song files into two JSON-lines data sets."""
@@ -48,6 +67,61 @@ def refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     full_refresh(_warehouse(spark, args), delivery, args.load_id, args.strict, args.slices)
 
 
+def gate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Refresh, but replace the live tables only if none is empty or has too many nulls."""
+    warehouse, delivery = _warehouse(spark, args), _delivery(spark, args)
+    gated_refresh(warehouse, delivery, args.max_null_share, args.exempt, args.strict, args.slices)
+
+
+def publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Copy a compacted delivery and its mapping to an object store, and mark it finished."""
+    paths = spark.createDataFrame(paths_from_file(spark, args.mapping), LOG_JSON_PATHS.schema)
+    publish_delivery(Compactor(spark, args.compacted), paths.coalesce(1), args.store)
+
+
+def load_published(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append a published delivery to staging, unless some of its files have not arrived."""
+    PublishedDelivery(spark, args.store).stage(_warehouse(spark, args), args.strict)
+
+
+def load_fields(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append chosen fields of compacted events, nested ones too, to a table of one's own."""
+    fields = json.loads(Location(spark, args.fields).read_text())
+    path = Compactor(spark, args.compacted).finished_path(EVENTS)
+    load_nested_fields(_warehouse(spark, args), args.table, path, fields, args.strict)
+
+
+def load_lines(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage event lines under their file and line number, so that bad ones can be mended."""
+    lines = read_event_tree(spark, args.events, numbered=True)
+    load_traced_lines(_warehouse(spark, args).ensure(LOG_DATA), lines, _mapping(spark, args))
+
+
+def replay(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Stage the quarantined lines that have been mended, and list those that are still bad."""
+    table = _warehouse(spark, args).table(args.table or LOG_DATA.name)
+    replay_quarantine(table, spark.read.parquet(args.mends), _mapping(spark, args))
+    _deliver(refused_lines(table), "refused_lines", args)
+
+
+def erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Erase users from staging and the star, and list the old folders that must be expired."""
+    print(*erase_users(_warehouse(spark, args), spark.read.parquet(args.users)), sep="\n")
+
+
+def consolidate(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Gather the batches of a table that nothing is writing to into one."""
+    _warehouse(spark, args).table(args.table).rewrite()
+
+
+def unused(spark: SparkSession, args: argparse.Namespace) -> None:
+    """List the folders that no table uses any more, with their bytes. Nothing is deleted."""
+    warehouse = _warehouse(spark, args)
+    for name in warehouse.root.folder_names():
+        for folder in warehouse.unused_folders(name, 3600 * args.grace_hours):
+            print(folder.total_size(), folder, sep="\t")
+
+
 def merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Append a delivery to staging and merge only what is new into the keyed tables."""
     delivery = _delivery(spark, args)
@@ -97,9 +171,9 @@ def validate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def quality(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write the Markdown report of the count and null checks."""
-    passed = write_quality_report(_warehouse(spark, args), args.report)
-    if args.enforce and not passed:
-        raise SystemExit(f"some checks failed; see {args.report}")
+    failed = write_quality_report(_warehouse(spark, args), args.report, args.exempt)
+    if args.enforce and failed:
+        raise SystemExit(f"checks failed for {', '.join(failed)}; see {args.report}")
 
 
 def report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -110,16 +184,25 @@ def report(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table of a warehouse current from the files that land in a folder."""
-    inputs = _stored_inputs(_warehouse(spark, args)) | {
+    if args.state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", args.state_partitions)
+    warehouse = _warehouse(spark, args)
+    inputs = _stored_inputs(warehouse) | {
         "trigger": lambda: {"processingTime": args.every} if args.every else AVAILABLE_NOW,
         "events": lambda: read_feed(spark, args.feed, LOG_DATA, args.files_per_batch),
         "lines": lambda: read_feed(spark, args.feed, EVENT_LINES, args.files_per_batch),
         "mapping": lambda: _mapping(spark, args),
     }
+    feed = Location(spark, args.feed).absolute().path
+    ledger = f"{warehouse.root}/_feeds/{hashlib.sha1(feed.encode()).hexdigest()[:16]}"
     if args.raw:
-        inputs["lines"] = lambda: stream_event_tree(spark, args.feed, args.files_per_batch)
+        inputs["lines"] = lambda: stream_event_tree(spark, feed, ledger, args.files_per_batch)
         inputs["events"] = lambda: accepted(parse_events(inputs["lines"](), _mapping(spark, args)))
-    _call(STREAMS[args.name], inputs, args).query.awaitTermination()
+    query = _call(STREAMS[args.name], inputs, args).query
+    while not query.awaitTermination(_SECONDS_BETWEEN_LISTINGS):
+        if args.raw and args.every:
+            with temporary_scratch(spark):
+                RawTree(spark, feed).note_arrivals(ledger)
 
 
 def sql(spark: SparkSession, args: argparse.Namespace) -> None:

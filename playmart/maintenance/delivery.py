@@ -3,55 +3,172 @@
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from playmart.functions.events import SONG_KEY, by_song_key
+from playmart.functions.time import utc_date
 from playmart.maintenance.dimensions import (
     STAGED_SONG_ORDER,
+    UPLOAD_ORDER,
     add_hours,
     unique_artists,
     upsert_songs,
     upsert_users,
 )
 from playmart.maintenance.facts import merge_songplays, refresh_daily_totals
-from playmart.plans.pipeline import Delivery, stage_delivery
-from playmart.schema import LOG_DATA, SONG_DATA
-from playmart.sources.warehouse import Warehouse
+from playmart.operators.frames import union_all
+from playmart.operators.pruning import first_copies
+from playmart.operators.skew import salted_join
+from playmart.plans.parsing import accepted, parse_songs
+from playmart.plans.pipeline import Delivery, copy_of_staging, stage_delivery
+from playmart.schema import LOG_DATA, SONG_DATA, TableSpec
+from playmart.session import map_concurrently, materialize
+from playmart.sources.raw import read_song_tree
+from playmart.sources.warehouse import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
-_ARTISTS = "artists"
+_HISTORY = "history"
+_MERGES = TableSpec("merges", {"delivery": "string", "state": "string", "at": "timestamp"})
+
+# For each table of the overview: where it is stored, its key as text, and the columns shown.
+_OVERVIEW = {
+    "users": ("users", "user_id", ["user_id", "last_name", "level", "last_ts"]),
+    "songs": ("songs", "song_id", ["song_id", "title", "year", "duration", "artist_id"]),
+    "artists": ("artists", "artist_id", ["artist_id", "name", "catalog_rows"]),
+    "hours": ("hours", "printf('%s %02d', string(start_time), hour)", ["start_time", "year"]),
+    "songplays": (
+        "songplays",
+        "songplay_id",
+        ["user_id", "level", "song_id", "artist_id", "start_time", "session_id"],
+    ),
+    "days": ("daily_totals", "string(event_date)", ["event_count", "plays", "users"]),
+}
+
+
+class UnfinishedMerge(RuntimeError):
+    """Another delivery's merge was stopped, and has to be run again first."""
+
+
+def merge_record(warehouse: Warehouse) -> Table:
+    """When each delivery's merge was ``begun`` and ``finished``."""
+    return warehouse.records().ensure(_MERGES)
+
+
+def build_keyed_tables(warehouse: Warehouse) -> None:
+    """Fill the six keyed tables from whatever is staged, unless that has been done."""
+    record = merge_record(warehouse)
+    if not record.has_batch(f"{_HISTORY}-finished"):
+        events, songs = warehouse.ensure(LOG_DATA).read(), warehouse.ensure(SONG_DATA).read()
+        _update(warehouse, events, None, events, songs, STAGED_SONG_ORDER)
+        _note(record, _HISTORY, "finished")
 
 
 def merge_delivery(
     warehouse: Warehouse,
     delivery: Delivery,
-    load_id: str | None = None,
+    name: str | None = None,
     strict: bool = False,
-    backfill: bool = False,
-) -> None:
-    """Stage a delivery and merge it into the keyed tables.
+    backfill: bool = True,
+) -> bool:
+    """Stage a delivery and merge it into the keyed tables. Returns False if it was merged before.
 
-    Those are ``songplays``, ``users``, ``songs``, ``artists``, ``hours`` and ``daily_totals``. The
-    first merge into a warehouse takes all of staging. With ``backfill``, the delivered songs are
-    also matched against all earlier events, which costs a scan of the history.
+    Those are ``songplays``, ``users``, ``songs``, ``artists``, ``hours`` and ``daily_totals``. Of a
+    song's files, the latest upload wins. An event is matched with the catalogue only until it has
+    found a song, so a reissue adds no play to it, even if it is sent again. With ``backfill``,
+    songs that are new to the catalogue recover their earlier plays, which costs a scan of the
+    history.
 
     Every step may be repeated without effect, so calling again finishes a merge that stopped.
     """
-    load_id = load_id or delivery.load_id()
-    stage_delivery(warehouse, delivery, load_id, strict)
+    name, record = name or delivery.load_id(), merge_record(warehouse)
+    if record.has_batch(f"{name}-finished"):
+        return False
+    noted = set(record.batches())
+    for other in {batch.removesuffix("-begun") for batch in noted} - noted - {name}:
+        if f"{other}-finished" not in noted:
+            raise UnfinishedMerge(f"the merge of {other} is unfinished; run it again first")
+
+    # Compaction drops the upload times, so the song files are read once for both uses.
+    files = delivery.songs
+    if isinstance(files, str):
+        files = materialize(read_song_tree(warehouse.spark, files), "song-files")
+    delivery = replace(delivery, songs=files)
+    delivery.prepare(warehouse.spark, strict)
+    build_keyed_tables(warehouse)
+    _note(record, name, "begun")
+    stage_delivery(warehouse, delivery, name, strict)
+
     events, songs = warehouse.table(LOG_DATA.name), warehouse.table(SONG_DATA.name)
-    # The artists are written last, so they mark a first merge that came to its end.
-    incremental = warehouse.has_table(_ARTISTS)
-    new_events = events.read(load_id) if incremental else events.read()
-    new_songs = songs.read(load_id) if incremental else songs.read()
-
-    log.info("merging users, songs and hours")
-    upsert_users(warehouse, new_events)
-    upsert_songs(warehouse, new_songs, STAGED_SONG_ORDER)
-    add_hours(warehouse, new_events)
-    log.info("merging songplays and daily totals")
-    merge_songplays(warehouse, new_events, songs.read())
-    if backfill and incremental:
-        merge_songplays(warehouse, events.read(), new_songs)
-    refresh_daily_totals(warehouse, new_events, events.read() if incremental else None)
-    log.info("consolidating artists")
-    warehouse.save(_ARTISTS, unique_artists(songs.read()))
+    new_events, old_events = events.read(name), events.read_without(name)
+    unmatched = first_copies(new_events, old_events)
+    if backfill:
+        new, old = (by_song_key(rows) for rows in (songs.read(name), songs.read_without(name)))
+        late_songs = materialize(new.select(SONG_KEY).subtract(old.select(SONG_KEY).distinct()))
+        unmatched = unmatched.unionByName(salted_join(old_events, late_songs, SONG_KEY, "semi"))
+    uploads = accepted(parse_songs(files, UPLOAD_ORDER, delivery.round_decimals))
+    _update(warehouse, new_events, old_events, materialize(unmatched), uploads, UPLOAD_ORDER)
+    _note(record, name, "finished")
+    return True
+
+
+def keyed_rows(warehouse: Warehouse) -> DataFrame:
+    """The rows of all six keyed tables by ``table_name`` and ``row_key``, in brief."""
+    return union_all(
+        warehouse.read(stored).selectExpr(f"'{name}' AS table_name", f"{key} AS row_key", *shown)
+        for name, (stored, key, shown) in _OVERVIEW.items()
+    )
+
+
+def run_merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge two deliveries and the first once more, and show which one brought each keyed row."""
+    warehouse, key = copy_of_staging(spark, data_dir), ["table_name", "row_key"]
+
+    def keys_after(number: int) -> DataFrame:
+        return materialize(keyed_rows(warehouse).select(*key, F.lit(number).alias("added_in")))
+
+    build_keyed_tables(warehouse)
+    seen = [keys_after(0)]
+    for number, prefix in [(1, ""), (2, "later_"), (1, "")]:
+        delivery = Delivery.archived(spark, data_dir, prefix)
+        if merge_delivery(warehouse, delivery, f"delivery-{number}"):
+            seen.append(keys_after(number))
+
+    origins = union_all(seen).groupBy(*key).agg(F.min("added_in").alias("added_in"))
+    staged = (
+        warehouse.read(LOG_DATA.name)
+        .groupBy(F.lit("days").alias("table_name"), utc_date().cast("string").alias("row_key"))
+        .agg(F.count("*").alias("staged_rows"))
+    )
+    return origins.join(staged, key, "left").join(keyed_rows(warehouse), key)
+
+
+def _update(
+    warehouse: Warehouse,
+    new_events: DataFrame,
+    old_events: DataFrame | None,
+    unmatched_events: DataFrame,
+    new_songs: DataFrame,
+    song_order: list[str],
+) -> None:
+    """Update the six tables side by side, as none depends on another."""
+    log.info("updating the keyed tables")
+    catalogue = warehouse.table(SONG_DATA.name).read()
+    steps = [
+        lambda: merge_songplays(warehouse, unmatched_events, catalogue),
+        lambda: upsert_users(warehouse, new_events),
+        lambda: upsert_songs(warehouse, new_songs, song_order),
+        lambda: warehouse.save("artists", unique_artists(catalogue)),
+        lambda: add_hours(warehouse, new_events),
+        lambda: refresh_daily_totals(warehouse, new_events, old_events),
+    ]
+    map_concurrently(warehouse.spark, lambda step: step(), steps)
+
+
+def _note(record: Table, delivery: str, state: str) -> None:
+    values = {"delivery": F.lit(delivery), "state": F.lit(state), "at": F.current_timestamp()}
+    row = record.spark.range(1, numPartitions=1).withColumns(values).drop("id")
+    record.append(row, f"{delivery}-{state}")

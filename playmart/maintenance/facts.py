@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.events import has_values, is_play, listener
-from playmart.functions.time import utc_date
+from playmart.functions.time import has_date, utc_date
 from playmart.operators.pruning import Days, narrowed_to
 from playmart.operators.ranking import best_per_group
 from playmart.operators.skew import salted_join
@@ -18,7 +18,7 @@ from playmart.sources.keyed import KeyedTable
 from playmart.sources.tables import read_events, read_staging
 from playmart.sources.warehouse import Table, Warehouse, new_batch_name
 
-SONGPLAYS = TableSpec("songplays", FACT_SONGPLAYS.columns)
+SONGPLAYS = TableSpec("songplays", FACT_SONGPLAYS.columns, dated_by="ts")
 DAILY_TOTALS = TableSpec(
     "daily_totals",
     {"event_date": "date", "event_count": "bigint", "plays": "bigint", "users": "bigint"},
@@ -52,10 +52,10 @@ def merge_songplays(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -
     unidentified = candidates.where(~has_id)
     if table.batches():
         # An id starts with its second, so only plays stored for about the same days can share one.
-        nearby = Days.of(candidates).near("ts", before_ms=1000, after_ms=1000)
-        stored = table.read(kept="ts bigint").where(nearby)
+        days = Days.of(candidates)
+        stored = days.rows_near(table.read(kept="ts bigint"), margin_ms=1000)
         new = new.join(narrowed_to(stored, candidates.select("songplay_id")), "songplay_id", "anti")
-        unidentified = unidentified.exceptAll(unidentified_songplays(table).where(nearby))
+        unidentified = unidentified.exceptAll(unidentified_songplays(table).where(days.near("ts")))
     batch = new_batch_name()
     table.append(new, batch, keep=["ts"], attach={"unidentified": unidentified})
     return table.read(batch)
@@ -88,7 +88,7 @@ def backfill_songplays(
 def daily_totals(events: DataFrame) -> DataFrame:
     """Events, plays and users per UTC date; rows that are equal in every column count once."""
     return (
-        events.where(has_values("ts"))
+        events.where(has_date())
         .distinct()
         .groupBy(utc_date().alias("event_date"))
         .agg(

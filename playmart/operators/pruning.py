@@ -10,11 +10,18 @@ from pyspark.sql import functions as F
 from playmart.functions.time import DAY_MS, period_no
 from playmart.operators.frames import fits_broadcast
 
+DAY_FOLDER = "epoch_day"
 _MOST_SPANS = 16
 # All times beyond this day, some 270 years either side of the epoch, count as falling on it.
 _FARTHEST_DAY = 100_000
 
 
+def day_no(ts: str = "ts") -> Column:
+    """The number of the UTC day of epoch milliseconds, within bounds."""
+    limit = _FARTHEST_DAY * DAY_MS
+    return period_no(DAY_MS, f"IF({ts} < {-limit}, {-limit}, IF({ts} > {limit}, {limit}, {ts}))")
+
+
 @dataclass(frozen=True)
 class Days:
     """The UTC days on which some rows fall, covered by a few ranges of day numbers."""
@@ -25,10 +32,7 @@ class Days:
     @classmethod
     def of(cls, rows: DataFrame) -> Days:
         """The days of column ``ts``."""
-        farthest = _FARTHEST_DAY * DAY_MS
-        clamped = f"IF(ts < {-farthest}, {-farthest}, IF(ts > {farthest}, {farthest}, ts)) AS ts"
-        different = rows.selectExpr(clamped).select(period_no(DAY_MS)).distinct()
-        days = {day for (day,) in different.collect()}
+        days = {day for (day,) in rows.select(day_no()).distinct().collect()}
         return cls(_spans(sorted(days - {None})), None in days)
 
     def near(
@@ -48,6 +52,17 @@ class Days:
             tests.append(f"({from_low} AND {until_high})")
         return F.expr(" OR ".join(tests) or "false")
 
+    def rows_near(self, stored: DataFrame, margin_ms: int = 0) -> DataFrame:
+        """The rows of a stored table whose ``ts`` may lie on these days, or a margin around one.
+
+        Files in the folder of another day are not even opened. Others are left to their statistics.
+        """
+        folder = f"regexp_extract(_metadata.file_path, '/{DAY_FOLDER}=([^/]*)/[^/]*$')"
+        midnight = f"try_cast({folder} AS bigint) * {DAY_MS}"
+        wanted = self.near(midnight, f"{midnight} + {DAY_MS - 1}", margin_ms, margin_ms)
+        files = stored.where(wanted | F.expr(f"{folder} = ''"))
+        return files.where(self.near("ts", before_ms=margin_ms, after_ms=margin_ms))
+
 
 def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
     """The ``stored`` rows that may share all columns of ``keys`` with one of its rows.
@@ -61,9 +76,22 @@ def narrowed_to(stored: DataFrame, keys: DataFrame) -> DataFrame:
     return stored.join(digests.distinct(), digest == F.col("_digest"), "semi")
 
 
-def possible_copies(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The ``stored`` rows that can equal one of ``rows``, judging by their times, ``ts``."""
-    return narrowed_to(stored.where(Days.of(rows).near("ts")), rows.select("ts"))
+def possible_copies(stored: DataFrame, rows: DataFrame, dated: bool = False) -> DataFrame:
+    """The ``stored`` rows that can equal one of ``rows``, judging by their times, ``ts``.
+
+    ``dated`` says that ``stored`` is read straight from a table with a folder per day.
+    """
+    days = Days.of(rows)
+    nearby = days.rows_near(stored) if dated else stored.where(days.near("ts"))
+    return narrowed_to(nearby, rows.select("ts"))
+
+
+def first_copies(rows: DataFrame, stored: DataFrame, dated: bool = False) -> DataFrame:
+    """The different ``rows`` that no ``stored`` row equals in every column."""
+    seen = possible_copies(stored, rows, dated).withColumn("_seen", F.lit(True))
+    copies = rows.withColumn("_seen", F.lit(False)).unionByName(seen)
+    grouped = copies.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen"))
+    return grouped.where("NOT _seen").drop("_seen")
 
 
 def _spans(days: list[int]) -> list[tuple[int, int]]:

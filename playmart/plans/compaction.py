@@ -4,8 +4,9 @@ Opening a file costs far more than reading a small one, so a delivery is compact
 from the compacted form as often as needed. Lines are carried as text, which keeps every key and
 value, known or not. Bad input is quarantined inside the output, where readers do not see it.
 
-An output is published by one rename and is finished when it holds ``_SUCCESS``. A finished output
-is never written again, even if the input has changed since.
+An output is finished when it holds ``_SUCCESS``. That is written after the output has been moved
+into place, so it is also safe where a move copies file by file. A finished output is never written
+again, even if the input has changed since.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from playmart.plans.parsing import FILE_DATE, RejectedInput, dated_events, deliv
 from playmart.schema import quoted
 from playmart.session import scratch_path
 from playmart.sources.files import Audit, Location, attachment, write_with_rejects
-from playmart.sources.raw import read_event_tree, read_song_tree
+from playmart.sources.raw import RawTree, read_song_tree
 
 log = logging.getLogger(__name__)
 
@@ -75,12 +76,14 @@ class Compactor:
         """Write each good event line, with its file's date as three more keys."""
 
         def output_lines() -> DataFrame:
-            lines = source if isinstance(source, DataFrame) else read_event_tree(self.spark, source)
+            tree = None if isinstance(source, DataFrame) else RawTree(self.spark, source)
+            lines = tree.event_lines() if tree else source
+            size = tree.size if tree else estimated_bytes(source)
             stamped = json_text.with_members("line_text", FILE_DATE)
             documents = dated_events(lines).selectExpr(
                 "file_path", "line_no", "reason", "line_text AS text", f"{stamped} AS document"
             )
-            return self._in_few_files(_lines(documents), estimated_bytes(lines))
+            return self._in_few_files(_lines(documents), size)
 
         return self._write(EVENTS, output_lines)
 
@@ -90,7 +93,7 @@ class Compactor:
         def output_lines() -> DataFrame:
             files = source if isinstance(source, DataFrame) else read_song_tree(self.spark, source)
             documents = delivered_songs(files).selectExpr(
-                "file_path", "1 AS line_no", "NULL AS reason", "body AS text", "body AS document"
+                "file_path", "1 AS line_no", "reason", "body AS text", "body AS document"
             )
             return self._in_few_files(_lines(documents), estimated_bytes(files))
 
@@ -102,11 +105,14 @@ class Compactor:
     def is_finished(self, dataset: str) -> bool:
         return (self.folder / dataset / _FINISHED).exists()
 
-    def read(self, dataset: str) -> DataFrame:
-        """The lines of a finished data set, in column ``payload``."""
+    def finished_path(self, dataset: str) -> str:
         if not self.is_finished(dataset):
             raise FileNotFoundError(f"no finished data set at {self.path(dataset)}")
-        return self.spark.read.text(self.path(dataset)).toDF("payload")
+        return self.path(dataset)
+
+    def read(self, dataset: str) -> DataFrame:
+        """The lines of a finished data set, in column ``payload``."""
+        return self.spark.read.text(self.finished_path(dataset)).toDF("payload")
 
     def inspect(self, dataset: str, keys: list[str]) -> DataFrame:
         """Each line's string values of ``keys``, its ``key_count`` and the ``payload`` itself."""
@@ -156,11 +162,11 @@ class Compactor:
                 self._require_clean(dataset, draft)
             if self.audit:
                 self.audit(dataset, draft)
-            (draft / _FINISHED).write_text("")
             if output.exists():
                 kept = self.folder / f"_unfinished-{dataset}-{uuid.uuid4().hex}"
                 log.warning("%s is unfinished; keeping it for inspection as %s", output, kept)
                 output.move_to(kept)
+        (output / _FINISHED).write_text("")
         return True
 
 

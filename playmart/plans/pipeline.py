@@ -16,21 +16,18 @@ from playmart.plans.staging import load_json_lines, read_json_lines, require_loa
 from playmart.plans.star import fill_star_schema
 from playmart.quality.tables import describe_columns
 from playmart.schema import (
+    EVENT_LINES,
     ID_COLUMNS,
     LOG_DATA,
     SONG_DATA,
+    SONG_FILES,
     STAGING_TABLES,
     WAREHOUSE_TABLES,
     TableSpec,
 )
-from playmart.session import scratch_path
+from playmart.session import map_concurrently, scratch_path
 from playmart.sources.mapping import KeyMapping
-from playmart.sources.tables import (
-    read_event_lines,
-    read_event_mapping,
-    read_song_files,
-    read_table,
-)
+from playmart.sources.tables import read_event_mapping, read_table
 from playmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -56,12 +53,20 @@ class Delivery:
         digest = hashlib.sha1(self.compacted.rstrip("/").encode()).hexdigest()
         return f"delivery-{digest[:16]}-{number}"
 
+    def prepare(self, spark: SparkSession, strict: bool) -> None:
+        """Compact the delivery, and with ``strict`` make sure that all of it would load."""
+        for spec, path, mapping in _compact(spark, self, strict):
+            if strict:
+                log.info("validating %s", path)
+                parsed = read_json_lines(spark, path, spec, mapping, self.round_decimals)
+                require_loadable(parsed, spec)
+
     @classmethod
-    def archived(cls, spark: SparkSession, data_dir: str) -> Delivery:
+    def archived(cls, spark: SparkSession, data_dir: str, prefix: str = "") -> Delivery:
         """The delivery that a data folder holds as tables, to be compacted in scratch space."""
         return cls(
-            read_event_lines(spark, data_dir),
-            read_song_files(spark, data_dir),
+            read_table(spark, data_dir, EVENT_LINES.named(prefix + EVENT_LINES.name)),
+            read_table(spark, data_dir, SONG_FILES.named(prefix + SONG_FILES.name)),
             read_event_mapping(spark, data_dir),
             scratch_path(spark, "compacted"),
         )
@@ -134,12 +139,7 @@ def full_refresh(
 
     Input that is unreadable, or with ``strict`` bad, fails the job while the old tables stand.
     """
-    spark = warehouse.spark
-    for spec, path, mapping in _compact(spark, delivery, strict):
-        if strict:
-            log.info("validating %s", path)
-            parsed = read_json_lines(spark, path, spec, mapping, delivery.round_decimals)
-            require_loadable(parsed, spec)
+    delivery.prepare(warehouse.spark, strict)
     recreate_tables(warehouse, slices)
     load_delivery(warehouse, delivery, load_id, strict)
 
@@ -160,16 +160,27 @@ def load_summary(warehouse: Warehouse, load_id: str) -> DataFrame:
     return union_all(count_rows(spec.name) for spec in WAREHOUSE_TABLES)
 
 
+def copy_of_staging(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A scratch warehouse that stores a data folder's staged history."""
+    warehouse = Warehouse.scratch(spark)
+
+    def copy(spec: TableSpec) -> None:
+        warehouse.create(spec, read_table(spark, data_dir, spec), batch="history")
+
+    map_concurrently(spark, copy, STAGING_TABLES)
+    return warehouse
+
+
 def run_recreate_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reset a warehouse that holds the staged history, and list its catalogue afterwards."""
-    warehouse = _copy_of_staging(spark, data_dir)
+    warehouse = copy_of_staging(spark, data_dir)
     recreate_tables(warehouse)
     return describe_columns(warehouse)
 
 
 def run_warehouse_append_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivery into a warehouse built from the staged history, and count what it adds."""
-    warehouse = _copy_of_staging(spark, data_dir)
+    warehouse = copy_of_staging(spark, data_dir)
     fill_star_schema(warehouse)
     delivery = Delivery.archived(spark, data_dir)
     load_delivery(warehouse, delivery)
@@ -194,10 +205,3 @@ def _compact(
         (LOG_DATA, compactor.path(EVENTS), delivery.event_mapping),
         (SONG_DATA, compactor.path(SONGS), None),
     ]
-
-
-def _copy_of_staging(spark: SparkSession, data_dir: str) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    for spec in STAGING_TABLES:
-        warehouse.create(spec, read_table(spark, data_dir, spec), batch="history")
-    return warehouse

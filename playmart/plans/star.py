@@ -30,25 +30,25 @@ from playmart.schema import (
     TableSpec,
 )
 from playmart.session import map_concurrently
-from playmart.sources.tables import read_staging, table_path
+from playmart.sources.tables import read_events, read_songs, read_staging, table_path
 from playmart.sources.warehouse import Warehouse, new_batch_name
 
 log = logging.getLogger(__name__)
 
 # Gives a star table's rows by its name, as ``Warehouse.read`` does.
 TableReader = Callable[[str], DataFrame]
+# What the fact takes from an event.
+REQUEST_COLUMNS = [*SONG_KEY, "ts", "userid", "level", "sessionid", "location", "useragent"]
 
 
 def timed_songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
     """The rows of ``fact_songplays``, each with its event's exact ``ts``."""
-    requests = events.where(has_values(*SONG_KEY)).select(
-        *SONG_KEY, "ts", "userid", "level", "sessionid", "location", "useragent"
-    )
+    requests = events.where(has_values(*SONG_KEY)).select(*REQUEST_COLUMNS)
     catalogue = by_song_key(songs).select(*SONG_KEY, "song_id", "artist_id")
     time, dash = event_time(), F.lit("-")
     # date_format would pass through the session's zone and shift times that its clocks skip.
     songplay_id = F.concat(time.cast("string"), dash, "userid", dash, "song_id")
-    return salted_join(requests, catalogue, SONG_KEY).select(
+    return salted_join(requests, catalogue, SONG_KEY, hot_right=True).select(
         songplay_id.alias("songplay_id"),
         time.cast("date").alias("start_time"),
         F.col("userid").alias("user_id"),
@@ -170,30 +170,28 @@ def run_build_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_fact_songplays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the song-play fact: events matched to the catalogue on title and artist name."""
-    return _store(FACT_SONGPLAYS, spark, data_dir)
+    return _store(FACT_SONGPLAYS, fact_songplays(*read_staging(spark, data_dir)))
 
 
 def run_dim_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the user dimension: a row per successful song request."""
-    return _store(DIM_USERS, spark, data_dir)
+    return _store(DIM_USERS, dim_users(read_events(spark, data_dir)))
 
 
 def run_dim_songs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the song dimension: a row per catalogue row."""
-    return _store(DIM_SONGS, spark, data_dir)
+    return _store(DIM_SONGS, dim_songs(read_songs(spark, data_dir)))
 
 
 def run_dim_artists(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the artist dimension: a row per catalogue row."""
-    return _store(DIM_ARTISTS, spark, data_dir)
+    return _store(DIM_ARTISTS, dim_artists(read_songs(spark, data_dir)))
 
 
 def run_dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the time dimension: the calendar fields of every event."""
-    return _store(DIM_TIME, spark, data_dir)
+    return _store(DIM_TIME, dim_time(read_events(spark, data_dir)))
 
 
-def _store(spec: TableSpec, spark: SparkSession, data_dir: str) -> DataFrame:
-    table = Warehouse.scratch(spark).create(spec)
-    table.append(star_of(*read_staging(spark, data_dir))(spec.name))
-    return table.read()
+def _store(spec: TableSpec, rows: DataFrame) -> DataFrame:
+    return Warehouse.scratch(rows.sparkSession).create(spec, rows).read()

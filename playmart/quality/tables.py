@@ -7,7 +7,7 @@ named here. Each table is scanned once for all of its columns.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -126,13 +126,21 @@ def value_counts(warehouse: Warehouse) -> DataFrame:
     )
 
 
-def write_quality_report(warehouse: Warehouse, path: str) -> bool:
-    """Write both checks to one Markdown file, replacing an older one. Returns if all passed."""
+def write_quality_report(
+    warehouse: Warehouse, path: str, exempt: Collection[str] = ()
+) -> list[str]:
+    """Write both checks to one Markdown file, replacing an older one.
+
+    Returns what to alert on: the empty tables, and each ``table.column`` that is more than a fifth
+    null and is not ``exempt``.
+    """
     log.info("checking %s", warehouse.root)
     # One row per column of the catalogue, however large the tables are.
     columns = null_check(warehouse).collect()
     Location(warehouse.spark, path).write_text(render_report(columns))
-    return all(column.passed for column in columns)
+    empty = {row.table_name for row in columns if not row.passed}
+    sparse = {f"{row.table_name}.{row.column_name}" for row in columns if not row.within_threshold}
+    return sorted(empty | sparse - set(exempt))
 
 
 def render_report(null_check_rows: Iterable[Row]) -> str:

@@ -34,7 +34,8 @@ def sql_text(text: str) -> str:
 class TableSpec:
     """A table's name, its ordered columns with their SQL types, and its layout on disk.
 
-    No column is required or unique.
+    No column is required or unique. With ``dated_by``, a column of epoch milliseconds, each batch
+    has a folder per UTC day, so that an update can leave the other days' files unopened.
     """
 
     name: str
@@ -42,6 +43,7 @@ class TableSpec:
     partition_by: list[str] = field(default_factory=list)
     distribute_by: str | None = None
     slices: int | None = None
+    dated_by: str | None = None
 
     @classmethod
     def like(cls, name: str, rows: DataFrame, **layout) -> TableSpec:
@@ -52,6 +54,9 @@ class TableSpec:
     def from_json(cls, text: str) -> TableSpec:
         return cls(**json.loads(text))
 
+    def named(self, name: str) -> TableSpec:
+        return replace(self, name=name)
+
     def distributed(self, key: str, slices: int) -> TableSpec:
         """The same table, stored in ``slices`` buckets so that equal keys lie together."""
         return replace(self, distribute_by=key, slices=slices)
@@ -173,3 +178,7 @@ SONG_FILES = TableSpec(
     "song_files", {"file_path": "string", "modified_at": "timestamp_ntz", "body": "string"}
 )
 LOG_JSON_PATHS = TableSpec("log_json_paths", {"path_no": "bigint", "json_path": "string"})
+# Corrections that were handed in for event lines, one row per attempt.
+MENDED_LINES = TableSpec(
+    "mended_lines", {"mend_id": "bigint", **EVENT_LINES.columns, "new_file_name": "string"}
+)

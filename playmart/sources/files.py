@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -12,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
+# Object stores, on which renaming a folder copies its files one by one.
+_FLAT_STORES = {"s3", "s3a", "s3n", "gs", "wasb", "wasbs", "oss", "cos", "cosn", "obs", "swift"}
+
 
 class Location:
     """A file or folder, reached with the session's Hadoop settings and credentials."""
@@ -51,6 +55,27 @@ class Location:
         entries = self._fs.listStatus(self._handle)
         return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
+    def file_sizes(self) -> dict[str, int]:
+        """The size of each file directly inside this folder that Spark would read."""
+        entries = self._fs.listStatus(self._handle) if self.exists() else []
+        sizes = {entry.getPath().getName(): entry.getLen() for entry in entries}
+        return {name: size for name, size in sizes.items() if not name.startswith(("_", "."))}
+
+    def total_size(self) -> int:
+        return self._fs.getContentSummary(self._handle).getLength()
+
+    def age_seconds(self) -> float:
+        """How long ago this folder, or any file below it, was last written to."""
+        latest = self._fs.getFileStatus(self._handle).getModificationTime()
+        files = self._fs.listFiles(self._handle, True)
+        while files.hasNext():
+            latest = max(latest, files.next().getModificationTime())
+        return time.time() - latest / 1000
+
+    def renames_folders_atomically(self) -> bool:
+        scheme = self._handle.toUri().getScheme() or self._fs.getUri().getScheme()
+        return scheme.lower() not in _FLAT_STORES
+
     def make_folder(self) -> None:
         self._fs.mkdirs(self._handle)
 
@@ -75,6 +100,12 @@ class Location:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Write a new file that appears whole. Every store can rename a single file."""
+        draft = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}")
+        draft.write_text(text)
+        draft.move_to(self)
+
     @contextmanager
     def temporary(self, prefix: str) -> Iterator[Location]:
         """Yield a new folder inside this one, which is removed when the block ends."""

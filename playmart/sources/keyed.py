@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ class KeyedTable:
         self.key = list(key)
         self.fold_after = fold_after
         columns = {**spec.columns, _SEQUENCE: "int", DELETED: "boolean"}
-        self.changes = warehouse.ensure(TableSpec(f"{spec.name}_changes", columns))
+        self.changes = warehouse.ensure(replace(spec, name=f"{spec.name}_changes", columns=columns))
         warehouse.ensure_view(
             spec.name,
             f"""SELECT {", ".join(map(quoted, spec.columns))}
@@ -40,6 +41,9 @@ class KeyedTable:
                 WHERE _age = 1 AND NOT {DELETED}""",
         )
 
+    def identity(self) -> str:
+        return self.changes.identity()
+
     def has_batch(self, batch: str) -> bool:
         return self.changes.has_batch(batch)
 
@@ -77,7 +81,8 @@ class KeyedTable:
         if batch in stored:
             return False
         if len(stored) >= self.fold_after:
-            self.changes.warehouse.create(self.changes.spec, _stamped(self.read(), 0), "folded")
+            folded = _stamped(self.read(), 0)
+            self.changes.warehouse.create(self.changes.spec, folded, "folded", self.identity())
             stored = self.changes.batches()
         return self.changes.append(_stamped(rows, len(stored)), batch)
 

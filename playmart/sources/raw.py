@@ -1,19 +1,17 @@
 """Readers for the folder trees in which raw events and songs are delivered.
 
-Both give the same rows as the archived form of a delivery, the ``event_lines`` and ``song_files``
-tables, so that every job takes either. Paths are relative to the tree's root.
-
-Spark's file sources leave out empty files and names that start with ``_``, and gather the whole
-listing in one process. A catalogue has one file per song, and an empty one is an error that must
-be reported, so song trees are listed and read inside tasks through Arrow's file systems. Event
-files are few and large, and go through Spark's splittable text source; only those with a name that
-it cannot take are read through Arrow.
+They give the same rows as the archived form of a delivery, the ``event_lines`` and ``song_files``
+tables, byte for byte, so that every job takes either. Paths are relative to the tree's root.
+
+Spark's file sources leave out empty files and names that start with ``_``, fail on names with a
+colon, and strip byte-order marks. Every delivered line must be loaded or reported, so trees are
+listed and read inside tasks, through Arrow's file systems. Large event files are read in pieces.
 """
 
 from __future__ import annotations
 
-import io
 import itertools
+import math
 import re
 import sys
 from collections import deque
@@ -21,26 +19,29 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from urllib.parse import quote
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from playmart.schema import EVENT_LINES, SONG_FILES
 from playmart.session import materialize
 from playmart.sources.files import Location
 
 # Tasks then run this module's helpers without the package being installed on the executors.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_ENTRY = "file_path string, modified_at timestamp_ntz, is_folder boolean"
+# A folder that is still to be listed has no size.
+_ENTRY = "file_path string, modified_at timestamp_ntz, size bigint"
+# A piece holds the lines that start in its range of bytes.
+_PIECE = "file_path string, start bigint, end bigint, lines_before bigint"
+_PIECE_BYTES = 128 * 2**20
+_READ_BYTES = 8 * 2**20
+_FILES_PER_TASK = 20_000
 _ROWS_PER_BATCH = 2_000
-# Paths that Spark may skip, for a leading underscore, or fails on, for a colon.
-_AWKWARD_PATH = "^_|/_|:"
 
 
 def is_delivered() -> Column:
@@ -49,55 +50,108 @@ def is_delivered() -> Column:
     return path.endswith(".json") & ~path.startswith(".") & ~path.contains("/.")
 
 
+class RawTree:
+    """The delivered ``files`` under a root as of now, and their ``size`` in bytes."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self._store = _Store(Location(spark, root).absolute().path)
+        cores = spark.sparkContext.defaultParallelism
+        top = spark.sql("SELECT '' AS file_path, NULL::timestamp_ntz AS at, NULL::bigint AS size")
+        entries = _flat_map(top, partial(self._store.expand, until_pending=2 * cores), _ENTRY)
+        entries = _flat_map(entries.repartition(cores), self._store.expand, _ENTRY)
+
+        totals = Observation()
+        counted = entries.observe(totals, F.count("*").alias("files"), F.sum("size").alias("size"))
+        self.files = materialize(counted, "listing")
+        self.size = totals.get["size"] or 0
+        work = totals.get["files"] / _FILES_PER_TASK + self.size / _PIECE_BYTES
+        self._tasks = max(cores, math.ceil(work))
+
+    def event_lines(self, numbered: bool = False) -> DataFrame:
+        """One row per line of each file: ``file_path``, ``line_no`` and ``line_text``.
+
+        Numbering the lines beyond a large file's first piece costs a second reading, so there
+        ``line_no`` is null unless ``numbered`` is set.
+        """
+        return self._lines(self._pieces(self.files, numbered).repartition(self._tasks))
+
+    def song_files(self) -> DataFrame:
+        """One row per file, empty ones included: ``file_path``, ``modified_at`` and ``body``."""
+        schema = "file_path string, modified_at timestamp_ntz, body binary"
+        bodies = _flat_map(self.files.repartition(self._tasks), self._store.read_body, schema)
+        return bodies.withColumn("body", F.col("body").cast("string"))
+
+    def note_arrivals(self, ledger: str) -> None:
+        """Add to the folder ``ledger`` the pieces of the files that it does not list yet."""
+        spark = self.files.sparkSession
+        Location(spark, ledger).make_folder()
+        arrived = self.files.join(spark.read.schema(_PIECE).parquet(ledger), "file_path", "anti")
+        arrived = materialize(arrived.where("size > 0"), "arrivals")
+        if not arrived.isEmpty():
+            writer = self._pieces(arrived, numbered=True).write.option("maxRecordsPerFile", 1)
+            writer.parquet(ledger, mode="append")
+
+    def stream_lines(self, ledger: str, files_per_batch: int | None = None) -> DataFrame:
+        """The numbered lines of the files that ``ledger`` lists, now or later, as a stream."""
+        reader = self.files.sparkSession.readStream.schema(_PIECE)
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return self._lines(reader.parquet(ledger))
+
+    def _pieces(self, files: DataFrame, numbered: bool) -> DataFrame:
+        starts = F.explode(F.expr(f"sequence(0, size - 1, {_PIECE_BYTES}L)")).alias("start")
+        pieces = files.where("size > 0").select("file_path", "size", starts)
+        pieces = pieces.withColumn("end", F.col("start") + _PIECE_BYTES)
+        before = F.when(F.col("start") == 0, 0)
+        if numbered:
+            schema = "file_path string, start bigint, end bigint, lines bigint"
+            pieces = _flat_map(pieces.repartition(self._tasks), self._store.count_lines, schema)
+            before = F.sum("lines").over(Window.partitionBy("file_path").orderBy("start"))
+            before -= F.col("lines")
+        return pieces.select("file_path", "start", "end", before.cast("long").alias("lines_before"))
+
+    def _lines(self, pieces: DataFrame) -> DataFrame:
+        store = self._store
+
+        def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for path, start, end, done in _values(batches):
+                for lines in store.read_lines(path, start, end):
+                    numbers = pa.nulls(len(lines), pa.int64())
+                    if done is not None:
+                        numbers, done = np.arange(len(lines)) + done + 1, done + len(lines)
+                    columns = [pa.repeat(path, len(lines)), numbers, pa.array(lines, pa.binary())]
+                    yield pa.record_batch(columns, ["file_path", "line_no", "line_text"])
+
+        lines = pieces.mapInArrow(read, "file_path string, line_no bigint, line_text binary")
+        return lines.withColumn("line_text", F.col("line_text").cast("string"))
+
+
 def read_event_tree(spark: SparkSession, root: str, numbered: bool = False) -> DataFrame:
-    """One row per line of each event file: ``file_path``, ``line_no`` and ``line_text``.
+    return RawTree(spark, root).event_lines(numbered)
 
-    Numbering the lines of files that are read in parallel pieces costs a written copy, so
-    ``line_no`` may be null unless ``numbered`` is set.
-    """
-    tree = _Tree(Location(spark, root).absolute().path)
-    lines = _read_lines(spark.read, tree)
-    lines = _number_lines(lines) if numbered else lines.selectExpr("*", "bigint(NULL) AS line_no")
-    lines = lines.select(*EVENT_LINES.columns)
 
-    awkward = [name for name, _, _ in tree.walk("") if re.search(_AWKWARD_PATH, name)]
-    if awkward:
-        paths = spark.createDataFrame(pa.table({"file_path": awkward}))
-        lines = lines.unionByName(_flat_map(paths, tree.read_lines, EVENT_LINES.schema))
-    return lines
+def read_song_tree(spark: SparkSession, root: str) -> DataFrame:
+    return RawTree(spark, root).song_files()
 
 
 def stream_event_tree(
-    spark: SparkSession, root: str, files_per_batch: int | None = None
+    spark: SparkSession, root: str, ledger: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The lines of the event files that land in a tree, as a stream; ``line_no`` is null.
+    """The lines of the event files in a tree, as a stream. A file must land whole, by a rename.
 
-    A file must land whole, by a rename. Paths with a colon or a leading underscore are left out.
+    The folder ``ledger`` records which files have arrived, and must be the same after a restart. A
+    running stream gets later files when ``RawTree(spark, root).note_arrivals(ledger)`` is called.
     """
-    reader = spark.readStream
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    lines = _read_lines(reader, _Tree(Location(spark, root).absolute().path))
-    return lines.selectExpr("file_path", "bigint(NULL) AS line_no", "line_text")
-
-
-def read_song_tree(spark: SparkSession, root: str) -> DataFrame:
-    """One row per song file, empty ones included: ``file_path``, ``modified_at`` and ``body``."""
-    tree = _Tree(Location(spark, root).absolute().path)
-    tasks = spark.sparkContext.defaultParallelism
-    top = spark.sql("SELECT '' AS file_path, NULL::timestamp_ntz AS modified_at, true AS is_folder")
-    entries = _flat_map(top, partial(tree.expand, until_pending=2 * tasks), _ENTRY)
-    entries = _flat_map(entries.repartition(tasks), tree.expand, _ENTRY)
-    files = entries.drop("is_folder").repartition(tasks)
-    return _flat_map(files, tree.read_body, SONG_FILES.schema)
+    tree = RawTree(spark, root)
+    tree.note_arrivals(ledger)
+    return tree.stream_lines(ledger, files_per_batch)
 
 
-class _Tree:
+class _Store:
     """A folder tree on an Arrow file system, small enough to travel with each task."""
 
     def __init__(self, uri: str):
-        self.uri = uri
-        arrow_uri = re.sub(r"\As3[an]:", "s3:", quote(self.uri, safe="/:@"))
+        arrow_uri = re.sub(r"\As3[an]:", "s3:", quote(uri, safe="/:@"))
         self.files, self.base = arrow_fs.FileSystem.from_uri(arrow_uri)
         if self.files.get_file_info(self.base).type != arrow_fs.FileType.Directory:
             raise NotADirectoryError(f"there is no folder {uri}")
@@ -113,38 +167,43 @@ class _Tree:
                 if info.type == arrow_fs.FileType.Directory:
                     pending.append(f"{parent}{info.base_name}/")
                 elif info.base_name.endswith(".json"):
-                    yield parent + info.base_name, info.mtime, False
-        yield from ((path, None, True) for path in pending)
+                    yield parent + info.base_name, info.mtime, info.size or 0
+        yield from ((path, None, None) for path in pending)
 
-    def expand(self, path: str, modified_at, is_folder: bool, **limit: int) -> Iterable[tuple]:
-        return self.walk(path, **limit) if is_folder else [(path, modified_at, False)]
+    def expand(self, path: str, modified_at, size: int | None, **limit: int) -> Iterable[tuple]:
+        return self.walk(path, **limit) if size is None else [(path, modified_at, size)]
 
-    def read_body(self, path: str, modified_at) -> Iterator[tuple]:
+    def read_body(self, path: str, modified_at, size: int) -> Iterator[tuple]:
         with self.files.open_input_stream(f"{self.base}/{path}") as stream:
-            yield path, modified_at, stream.read().decode(errors="replace")
+            yield path, modified_at, stream.read()
 
-    def read_lines(self, path: str) -> Iterator[tuple]:
-        with self.files.open_input_stream(f"{self.base}/{path}") as stream:
-            lines = io.TextIOWrapper(stream, encoding="utf-8", errors="replace", newline="\n")
-            for line_no, line in enumerate(lines, start=1):
-                yield path, line_no, line.removesuffix("\n")
-
-
-def _read_lines(reader: DataFrameReader | DataStreamReader, tree: _Tree) -> DataFrame:
-    """The lines that Spark's text source can read, with the ``piece`` of the file they lie in."""
-    uri = F.col("_metadata.file_path")
-    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
-    path = F.when(uri.contains("%"), decoded).otherwise(uri)
-    literal_root = re.sub(r"[][{}*?\\]", r"\\\g<0>", tree.uri)
-    return (
-        reader.text(literal_root, lineSep="\n", pathGlobFilter="*.json", recursiveFileLookup=True)
-        .select(
-            F.substr(path, F.lit(len(tree.uri) + 2)).alias("file_path"),
-            F.col("_metadata.file_block_start").alias("piece"),
-            F.col("value").alias("line_text"),
-        )
-        .where(~F.col("file_path").rlike(_AWKWARD_PATH))
-    )
+    def count_lines(self, path: str, size: int, start: int, end: int) -> Iterator[tuple]:
+        """A file's last piece is not read, as no line's number depends on it."""
+        lines = self.read_lines(path, start, end) if end < size else []
+        yield path, start, end, sum(map(len, lines))
+
+    def read_lines(self, path: str, start: int, end: int) -> Iterator[list[bytes]]:
+        """The lines that start from byte ``start`` and before ``end``, some megabytes at a time."""
+        with self.files.open_input_file(f"{self.base}/{path}") as file:
+
+            def up_to_line_end(position: int) -> bytes:
+                parts = [file.read_at(2**16, position)]
+                while parts[-1] and b"\n" not in parts[-1]:
+                    position += len(parts[-1])
+                    parts.append(file.read_at(2**16, position))
+                return b"".join([*parts[:-1], *parts[-1].partition(b"\n")[:2]])
+
+            position = start - 1 + len(up_to_line_end(start - 1)) if start else 0
+            end = min(end, file.size())
+            while position < end:
+                data = file.read_at(min(_READ_BYTES, end - position) - 1, position)
+                data += up_to_line_end(position + len(data))
+                position += len(data)
+                yield data.removesuffix(b"\n").split(b"\n")
+
+
+def _values(batches: Iterable[pa.RecordBatch]) -> Iterator[Iterable]:
+    return (row.values() for batch in batches for row in batch.to_pylist())
 
 
 def _flat_map(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: str) -> DataFrame:
@@ -152,22 +211,8 @@ def _flat_map(rows: DataFrame, expand: Callable[..., Iterable[tuple]], schema: s
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def expand_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        inputs = (row.values() for batch in batches for row in batch.to_pylist())
-        outputs = itertools.chain.from_iterable(itertools.starmap(expand, inputs))
+        outputs = itertools.chain.from_iterable(itertools.starmap(expand, _values(batches)))
         while chunk := list(itertools.islice(outputs, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
     return rows.mapInArrow(expand_batches, schema)
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Add ``line_no``: the line's place in its piece, after the lines of the earlier pieces."""
-    lines = materialize(lines.withColumn("read_order", F.monotonically_increasing_id()), "lines")
-    pieces = lines.groupBy("file_path", "piece").agg(
-        F.max("read_order").alias("last_read"), F.count("*").alias("line_count")
-    )
-    last_line_no = F.sum("line_count").over(Window.partitionBy("file_path").orderBy("piece"))
-    shifts = pieces.select("file_path", "piece", (last_line_no - F.col("last_read")).alias("shift"))
-    return lines.join(shifts, ["file_path", "piece"]).withColumn(
-        "line_no", F.col("read_order") + F.col("shift")
-    )

@@ -18,11 +18,12 @@ import hashlib
 import logging
 import re
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playmart.operators.pruning import DAY_FOLDER, day_no
 from playmart.schema import TableSpec, quoted, sql_text, value_type
 from playmart.session import scratch_path
 from playmart.sources.files import Audit, Location, attachment
@@ -31,6 +32,10 @@ log = logging.getLogger(__name__)
 
 _DECLARATION = "_table.json"
 _VIEW = "_view.sql"
+# Stays the same when a table is rewritten, and changes when it is created anew.
+_IDENTITY = "_identity"
+# Lists the batches whose rows a rewrite has gathered into one.
+_ABSORBED = "_absorbed"
 
 
 def new_batch_name() -> str:
@@ -52,6 +57,8 @@ class Warehouse:
         database: str | None = None,
         audit: Audit | None = None,
     ):
+        if not Location(spark, root).renames_folders_atomically():
+            raise NotADirectoryError(f"a warehouse needs atomic folder renames, which {root} lacks")
         self.spark = spark
         self.root = Location(spark, root).absolute()
         self.database = database or "mart_" + hashlib.sha1(self.root.path.encode()).hexdigest()[:16]
@@ -70,6 +77,27 @@ class Warehouse:
         """A new, empty warehouse in the shared scratch space."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
+    def records(self) -> Warehouse:
+        """Where jobs keep their own records, apart from the tables that readers and checks see."""
+        return Warehouse(self.spark, (self.root / "_records").path)
+
+    @contextmanager
+    def workshop(self) -> Iterator[Warehouse]:
+        """Yield a hidden, empty warehouse inside this one, which is removed when the block ends."""
+        with self.root.temporary("_draft") as folder:
+            hidden = Warehouse(self.spark, folder.path)
+            try:
+                yield hidden
+            finally:
+                self.spark.sql(f"DROP DATABASE {quoted(hidden.database)} CASCADE")
+
+    def take_over(self, table: Table) -> None:
+        """Move a workshop's table here in one commit, replacing the one of its name."""
+        name = table.spec.name
+        (self.root / name).make_folder()
+        table.location.move_to(self.root / name / self._next_version_name(name))
+        self._register(table.spec, self.current_version(name))
+
     def qualified(self, name: str) -> str:
         """The name by which Spark SQL knows a table of this warehouse."""
         return f"{quoted(self.database)}.{quoted(name)}"
@@ -101,21 +129,32 @@ class Warehouse:
         return self.table(spec.name) if self.has_table(spec.name) else self.create(spec)
 
     def create(
-        self, spec: TableSpec, rows: DataFrame | None = None, batch: str = "initial"
+        self,
+        spec: TableSpec,
+        rows: DataFrame | None = None,
+        batch: str = "initial",
+        identity: str | None = None,
     ) -> Table:
         """Create or replace a table, empty or holding ``rows``, in one commit.
 
-        ``rows`` may read the table that they replace.
+        ``rows`` may read the table that they replace. If they continue it, pass its ``identity``.
         """
         table = Table(self, spec)
-        with (self.root / spec.name).publishing(self._next_version_name(spec.name)) as draft:
-            (draft / _DECLARATION).write_text(spec.to_json())
+        with self.new_version(spec, identity) as draft:
             if rows is not None:
                 table.write_files(rows, draft / _checked(batch))
                 self.audit(spec.name, draft / batch)
-        self._register(spec, table.location)
         return table
 
+    @contextmanager
+    def new_version(self, spec: TableSpec, identity: str | None = None) -> Iterator[Location]:
+        """Yield a draft to write batches to, which replaces the table when the block ends."""
+        with (self.root / spec.name).publishing(self._next_version_name(spec.name)) as draft:
+            (draft / _DECLARATION).write_text(spec.to_json())
+            (draft / _IDENTITY).write_text(uuid.uuid4().hex if identity is None else identity)
+            yield draft
+        self._register(spec, self.current_version(spec.name))
+
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the whole of table ``name`` and return them as stored."""
         return self.create(TableSpec.like(name, rows), rows).read()
@@ -140,12 +179,22 @@ class Warehouse:
     def current_version(self, name: str) -> Location:
         return self.root / name / max(self._version_names(name), default="v00000000")
 
-    def superseded_versions(self) -> list[str]:
-        """Folders that no table uses any more, for the storage's retention policy to expire."""
+    def unused_folders(self, name: str, grace_seconds: float = 0) -> list[Location]:
+        """A table's superseded versions and abandoned drafts, for the storage's owner to expire.
+
+        What was current or was being written within the last ``grace_seconds`` is left out.
+        """
+        folder, versions = self.root / name, self._version_names(name)
+        drafts = [draft for draft in folder.folder_names() if draft.startswith("_draft")]
+        if versions:
+            inside = (folder / versions[-1]).folder_names()
+            drafts += [f"{versions[-1]}/{draft}" for draft in inside if draft.startswith("_draft")]
+        # A version was current until its successor had been written.
+        ended_by = {**dict(zip(versions, versions[1:])), **dict(zip(drafts, drafts))}
         return [
-            (self.root / name / version).path
-            for name in self.root.folder_names()
-            for version in self._version_names(name)[:-1]
+            folder / unused
+            for unused, last in ended_by.items()
+            if not grace_seconds or (folder / last).age_seconds() >= grace_seconds
         ]
 
     def _version_names(self, name: str) -> list[str]:
@@ -217,11 +266,20 @@ class Table:
         path = (self.location / batch).path
         return self.spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
 
+    def read_without(self, batch: str) -> DataFrame:
+        """The rows of all other batches."""
+        paths = [(self.location / other).path for other in self.batches() if other != batch]
+        return self.spark.read.schema(self.spec.schema).parquet(*paths, recursiveFileLookup=True)
+
+    def identity(self) -> str:
+        """Tells this table from earlier and later ones of the same name."""
+        return self._note(_IDENTITY)
+
     def batches(self) -> list[str]:
         return [name for name in self.location.folder_names() if not name.startswith("_")]
 
     def has_batch(self, batch: str) -> bool:
-        return (self.location / _checked(batch)).exists()
+        return (self.location / _checked(batch)).exists() or batch in self._note(_ABSORBED).split()
 
     def attached(self, name: str, schema: str) -> DataFrame:
         """The side rows of that name from all committed batches."""
@@ -233,7 +291,12 @@ class Table:
         """Write a batch's files, matching columns by name; those that ``rows`` lack become null."""
         if self.spec.partition_by:
             raise ValueError(f"{self.spec.name} is partitioned: use replace_partitions")
-        writer = self._conform(rows, keep).write.format("parquet")
+        rows = self._conform(rows, keep)
+        if self.spec.dated_by:
+            dated = rows.withColumn(DAY_FOLDER, day_no(self.spec.dated_by))
+            dated.hint("rebalance", DAY_FOLDER).write.partitionBy(DAY_FOLDER).parquet(draft.path)
+            return
+        writer = rows.write.format("parquet")
         if not self.spec.distribute_by:
             writer.save(draft.path)
             return
@@ -273,12 +336,38 @@ class Table:
                 side_rows.write.parquet(attachment(draft, name).path)
         return True
 
+    def rewrite(self, change: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Replace all batches at once by a single one, with ``change`` applied to their rows.
+
+        Kept columns, side rows and the record of which batches are done all carry over. Without a
+        ``change``, this gathers the many small files that a stream leaves.
+        """
+        batches = self.batches()
+        folders = [self.location / batch for batch in batches]
+        reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)
+        rows = reader.parquet(self.location.path) if self.read().inputFiles() else self.read()
+        keep = [name for name in rows.columns if name not in self.spec.columns]
+        sides = {name for folder in folders for name in attachment(folder, "").folder_names()}
+
+        with self.warehouse.new_version(self.spec, self.identity()) as draft:
+            whole = draft / new_batch_name()
+            self.write_files(change(rows), whole, keep)
+            for name in sides:
+                side_rows = reader.parquet(attachment(self.location / "[^_]*", name).path)
+                side_rows.write.parquet(attachment(whole, name).path)
+            (draft / _ABSORBED).write_text("\n".join([*self._note(_ABSORBED).split(), *batches]))
+            self.warehouse.audit(self.spec.name, whole)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace those partitions of a partitioned table in which ``rows`` lie."""
         if not self.spec.partition_by:
             raise ValueError(f"{self.spec.name} is stored in batches: use Warehouse.create")
         rows.select(*map(quoted, self.read().columns)).write.insertInto(self.name, overwrite=True)
 
+    def _note(self, name: str) -> str:
+        file = self.location / name
+        return file.read_text() if file.exists() else ""
+
     def _conform(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
         unknown = set(rows.columns) - set(self.spec.columns) - set(keep)
         if unknown:

@@ -23,6 +23,7 @@ _SONG = {"song": "string", "artist": "string"}
 PLAYS_AND_ERRORS = TableSpec(
     "plays_and_errors",
     {"session_id": "bigint", "ts": "bigint", "status": "int", **_SONG, "batch": "string"},
+    dated_by="ts",
 )
 PLAYS_BEFORE_ERRORS = TableSpec(
     "plays_before_errors",
@@ -67,15 +68,15 @@ def stream_plays_before_errors(
     history, table = warehouse.ensure(PLAYS_AND_ERRORS), warehouse.ensure(PLAYS_BEFORE_ERRORS)
 
     def store(rows: DataFrame, batch: str) -> None:
-        history.append(rows.withColumn("batch", F.lit(batch)), batch)
-        arrived = history.read(batch)
-        nearby = Days.of(arrived).near("ts", before_ms=within_ms, after_ms=within_ms)
-        requests = narrowed_to(history.read().where(nearby), arrived.select("session_id"))
+        arrived = materialize(rows, "arrivals")
+        history.append(arrived.withColumn("batch", F.lit(batch)), batch)
+        nearby = Days.of(arrived).rows_near(history.read(), margin_ms=within_ms)
+        requests = narrowed_to(nearby, arrived.select("session_id"))
         table.append(pairs_of_batch(requests, batch, within_ms), batch)
 
     timed = events.where(has_values("sessionid", "ts") & (is_play() | is_error()))
     requests = timed.selectExpr("sessionid AS session_id", "ts", "status", *_SONG)
-    return start(requests, warehouse, table, trigger, store)
+    return start(requests, warehouse, table, trigger, store, history)
 
 
 def run_stream_plays_before_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,46 +3,40 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from playmart.operators.pruning import possible_copies
-from playmart.plans.parsing import parse_events
-from playmart.plans.star import fact_songplays
+from playmart.functions.events import SONG_KEY, has_values
+from playmart.operators.pruning import first_copies
+from playmart.plans.replay import load_traced_lines
+from playmart.plans.star import REQUEST_COLUMNS, fact_songplays
 from playmart.schema import EVENT_LINES, FACT_SONGPLAYS, LOG_DATA, TableSpec
-from playmart.sources.files import write_with_rejects
+from playmart.session import materialize
 from playmart.sources.mapping import KeyMapping
 from playmart.sources.tables import read_event_mapping, read_songs
-from playmart.sources.warehouse import Table, Warehouse
+from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import AVAILABLE_NOW, LiveTable, Trigger, replay, start
 
 _PLACE = {"file_path": "string", "line_no": "bigint"}
-TRACED_LOG_DATA = TableSpec("traced_log_data", {**_PLACE, **LOG_DATA.columns})
-UNIQUE_LOG_DATA = TableSpec("unique_log_data", LOG_DATA.columns)
 
 
 def stream_load_events(
-    lines: DataFrame, mapping: KeyMapping, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW
+    lines: DataFrame,
+    mapping: KeyMapping,
+    warehouse: Warehouse,
+    trigger: Trigger = AVAILABLE_NOW,
+    into: str = "traced_log_data",
 ) -> LiveTable:
-    """Load arriving lines into typed staging, each with its file and line number.
+    """Load arriving lines into the typed table ``into``, each with its file and line number.
 
-    A bad line never stops the stream: it goes to ``refused_lines`` in the same commit.
+    Into ``log_data``, the events reach the star and the reports. A bad line never stops the stream:
+    it goes to ``plans.replay.refused_lines`` in the same commit.
     """
-    table = warehouse.ensure(TRACED_LOG_DATA)
-    is_bad = F.col("reason").isNotNull()
-    parsed = parse_events(lines, mapping, keep=[*_PLACE, "line_text"]).withColumns(
-        {"line_text": F.when(is_bad, F.col("line_text")), "rejected": is_bad}
-    )
+    traced = TableSpec(into, {**_PLACE, **LOG_DATA.columns})
+    table = warehouse.ensure(LOG_DATA if into == LOG_DATA.name else traced)
 
     def store(rows: DataFrame, batch: str) -> None:
-        with table.new_batch(batch) as draft:
-            write_with_rejects(rows, draft, "parquet")
+        load_traced_lines(table, rows, mapping, batch)
 
-    return start(parsed, warehouse, table, trigger, store)
-
-
-def refused_lines(table: Table) -> DataFrame:
-    """The quarantine of ``stream_load_events``."""
-    return table.attached("rejects", f"{EVENT_LINES.schema}, reason string, column_name string")
+    return start(lines, warehouse, table, trigger, store)
 
 
 def stream_songplays(
@@ -57,26 +51,26 @@ def stream_songplays(
     def store(rows: DataFrame, batch: str) -> None:
         table.append(fact_songplays(rows, songs), batch)
 
-    return start(events, warehouse, table, trigger, store)
+    # Nothing is pushed out of a micro-batch into the scan, so the feed is narrowed beforehand.
+    requests = events.where(has_values(*SONG_KEY)).select(*REQUEST_COLUMNS)
+    return start(requests, warehouse, table, trigger, store)
 
 
 def stream_dedupe_events(
-    events: DataFrame, warehouse: Warehouse, trigger: Trigger = AVAILABLE_NOW
+    events: DataFrame,
+    warehouse: Warehouse,
+    trigger: Trigger = AVAILABLE_NOW,
+    into: str = "unique_log_data",
 ) -> LiveTable:
-    """Append each event's first copy, and drop repeats however long after it they come.
+    """Append each event's first copy to ``into``, and drop repeats however long after it they come.
 
     Streaming state without a watermark would hold the whole table a second time. The table itself
     serves as that state, and a copy shares its original's day, so only those days are read.
     """
-    table = warehouse.ensure(UNIQUE_LOG_DATA)
+    table = warehouse.ensure(TableSpec(into, LOG_DATA.columns, dated_by="ts"))
 
     def store(rows: DataFrame, batch: str) -> None:
-        copies = rows.withColumn("seen", F.lit(False))
-        if table.batches():
-            stored = possible_copies(table.read(), rows)
-            copies = copies.unionByName(stored.withColumn("seen", F.lit(True)))
-        first_copies = copies.groupBy(*rows.columns).agg(F.bool_or("seen").alias("seen"))
-        table.append(first_copies.where("NOT seen").drop("seen"), batch)
+        table.append(first_copies(materialize(rows, "arrivals"), table.read(), dated=True), batch)
 
     return start(events, warehouse, table, trigger, store)
 

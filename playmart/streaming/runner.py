@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playmart.schema import TableSpec
 from playmart.session import default_settings, scratch_path, temporary_scratch
+from playmart.sources.files import Location
 from playmart.sources.keyed import KeyedTable
 from playmart.sources.tables import read_table, table_path
 from playmart.sources.warehouse import Table, Warehouse
@@ -54,16 +55,23 @@ def start(
     table: Table | KeyedTable,
     trigger: Trigger,
     store: Callable[[DataFrame, str], object] | None = None,
+    history: Table | None = None,
 ) -> LiveTable:
     """Stream ``rows`` into ``table``, going on from where an earlier stream into it stopped.
 
     A plain table is appended to and a keyed one upserted. ``store`` replaces that step; it gets
-    each micro-batch and the batch name under which it must commit.
+    each micro-batch and the batch name under which it must commit. ``history`` is a table in which
+    ``store`` keeps earlier rows.
+
+    The checkpoint belongs to this very table. If the table is created anew, the stream therefore
+    starts from the beginning of its feed, and its history must have been dropped too.
     """
     spark = rows.sparkSession
     keyed = isinstance(table, KeyedTable)
     store = store or (table.upsert if keyed else table.append)
-    checkpoint = warehouse.root / "_streams" / table.spec.name
+    checkpoint = warehouse.root / "_streams" / f"{table.spec.name}-{table.identity()}".rstrip("-")
+    if history:
+        _require_same_history(checkpoint, history, table.spec.name)
 
     def store_once(batch_rows: DataFrame, batch_no: int) -> None:
         stream_id = json.loads((checkpoint / "metadata").read_text())["id"]
@@ -75,7 +83,7 @@ def start(
         with temporary_scratch(spark):
             store(batch_rows, batch)
 
-    # The number of state stores is fixed by a stream's first start.
+    # A stream's first start fixes its number of state stores: the session's, or else one per core.
     partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with default_settings(spark, {**_STATE_SETTINGS, **partitions}):
         query = (
@@ -88,6 +96,14 @@ def start(
     return LiveTable(query, table)
 
 
+def _require_same_history(checkpoint: Location, history: Table, name: str) -> None:
+    note = checkpoint / "history"
+    if not note.exists() and (checkpoint.exists() or not history.batches()):
+        note.publish_text(history.identity())
+    if not note.exists() or note.read_text() != history.identity():
+        raise ValueError(f"{name} and {history.spec.name} are out of step: drop both to start over")
+
+
 def read_feed(
     spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int | None = None
 ) -> DataFrame:

@@ -15,12 +15,13 @@ from playmart.functions.time import HOUR_MS, period_no
 from playmart.operators.pruning import Days, narrowed_to
 from playmart.operators.ranking import top_per_group
 from playmart.schema import LOG_DATA, TableSpec
+from playmart.session import materialize
 from playmart.sources.keyed import KeyedTable
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import AVAILABLE_NOW, LiveTable, Trigger, replay, start
 
 _SONG_PLAYS = {"song": "string", "artist": "string", "plays": "bigint"}
-SLIDE_PLAYS = TableSpec("trending_slide_plays", {"ts": "bigint", **_SONG_PLAYS})
+SLIDE_PLAYS = TableSpec("trending_slide_plays", {"ts": "bigint", **_SONG_PLAYS}, dated_by="ts")
 TRENDING_SONGS = TableSpec(
     "trending_songs", {"window_start_ts": "bigint", "chart_rank": "int", **_SONG_PLAYS}
 )
@@ -65,13 +66,12 @@ def stream_trending_songs(
     window_starts = F.expr(f"sequence(ts - {reach_ms:d}, ts, {slide_ms:d})")
 
     def store(plays: DataFrame, batch: str) -> None:
-        slides.append(plays.groupBy("ts", *SONG_KEY).agg(F.count("*").alias("plays")), batch)
-        arrived = slides.read(batch)
+        arrived = materialize(plays.groupBy("ts", *SONG_KEY).agg(F.count("*").alias("plays")))
+        slides.append(arrived, batch)
         days = Days.of(arrived)
         is_touched = days.near("window_start_ts", before_ms=reach_ms)
         counts = (
-            narrowed_to(slides.read(), arrived.select(*SONG_KEY))
-            .where(days.near("ts", before_ms=reach_ms, after_ms=reach_ms))
+            narrowed_to(days.rows_near(slides.read(), reach_ms), arrived.select(*SONG_KEY))
             .withColumn("window_start_ts", F.explode(window_starts))
             .where(is_touched)
             .groupBy("window_start_ts", *SONG_KEY)
@@ -81,7 +81,7 @@ def stream_trending_songs(
 
     slide_start = (period_no(slide_ms) * slide_ms).alias("ts")
     timed = events.where(is_play() & has_values("ts", *SONG_KEY))
-    return start(timed.select(slide_start, *SONG_KEY), warehouse, table, trigger, store)
+    return start(timed.select(slide_start, *SONG_KEY), warehouse, table, trigger, store, slides)
 
 
 def run_stream_trending_songs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,12 +14,15 @@ from playmart.functions.events import has_user, has_values, is_play
 from playmart.functions.time import MINUTE_MS, period_no
 from playmart.operators.pruning import Days
 from playmart.schema import LOG_DATA, TableSpec
+from playmart.session import materialize
 from playmart.sources.keyed import DELETED, KeyedTable
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming.runner import AVAILABLE_NOW, LiveTable, Trigger, replay, start
 
 _MEASURES = ["start_ts", "end_ts", "event_count", "plays"]
-USER_VISITS = TableSpec("user_visits", {"user_id": "string", **dict.fromkeys(_MEASURES, "bigint")})
+USER_VISITS = TableSpec(
+    "user_visits", {"user_id": "string", **dict.fromkeys(_MEASURES, "bigint")}, dated_by="end_ts"
+)
 
 
 def visit_changes(events: DataFrame, stored: DataFrame, gap_ms: int) -> DataFrame:
@@ -73,11 +76,14 @@ def stream_user_visits(
     table = KeyedTable(warehouse, USER_VISITS, ["user_id", "start_ts"])
 
     def store(rows: DataFrame, batch: str) -> None:
+        rows = materialize(rows, "arrivals")
+        # A file's visits all end on one day, so its statistics decide whether it has to be read.
         nearby = Days.of(rows).near("start_ts", "end_ts", before_ms=gap_ms, after_ms=gap_ms)
         stored = table.read(where=nearby, among=rows.selectExpr("userid AS user_id"))
         table.upsert(visit_changes(rows, stored, gap_ms), batch)
 
-    return start(events.select("userid", "ts", "page", "status"), warehouse, table, trigger, store)
+    timed = events.where(has_user() & has_values("ts")).select("userid", "ts", "page", "status")
+    return start(timed, warehouse, table, trigger, store)
 
 
 def run_stream_user_visits(spark: SparkSession, data_dir: str) -> DataFrame:

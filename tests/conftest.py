@@ -41,6 +41,8 @@ def warehouse(spark, tmp_path):
 @pytest.fixture(scope="session")
 def sample_data():
     """Gives the folder of the sample tables at a scale such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda scale: str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

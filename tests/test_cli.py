@@ -1,12 +1,14 @@
 """The commands, run in the order in which an operator would run them."""
 
 import json
+import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from playmart.cli import main
-from playmart.schema import LOG_DATA
+from playmart.schema import LOG_DATA, MENDED_LINES
 from playmart.sources.warehouse import Warehouse
 from tests.support import MAPPING_FILE, arrow_table, bag, event, event_line, ms, song, write_tree
 
@@ -59,7 +61,10 @@ def test_from_raw_files_to_reports(spark, tmp_path, printed):
         "--check=delivery_null_drift", warehouse, "--rows=28"
     )
 
-    main(["quality", warehouse, report, "--enforce"])
+    with pytest.raises(SystemExit, match="dim_songs.year") as refusal:
+        main(["quality", warehouse, report, "--enforce"])
+    sparse = re.findall(r"\w+\.\w+(?=[,;])", str(refusal.value))
+    main(["quality", warehouse, report, "--enforce", "--exempt", *sparse])
     assert len((tmp_path / "report.md").read_text().splitlines()) == 73
     assert "|dim_users|user_id|2|1|2|0|2|" in printed("distribute", warehouse, "--slices=2")
     assert "|2025|01|06|0|2|" in printed("partition", warehouse, events, mapping)
@@ -89,6 +94,32 @@ def test_merging_deliveries_keeps_the_keyed_tables_current(spark, tmp_path):
     assert counts == {"songs": 2, "artists": 1, "hours": 2}
 
 
+def test_gating_publishing_mending_and_erasing(spark, tmp_path, printed):
+    warehouse, store = f"--warehouse={tmp_path}/warehouse", f"--store={tmp_path}/store"
+    # The second line is cut off on purpose.
+    events, mapping, songs, compacted = options = deliver(tmp_path, [event_line(), "{"], [song()])
+    with pytest.raises(SystemExit, match="live tables stay"):
+        main(["gate", warehouse, *options])
+    main(["gate", warehouse, *options, "--max-null-share=1"])
+    with pytest.raises(SystemExit, match="no finished delivery"):
+        main(["load-published", warehouse, store])
+    main(["publish", compacted, mapping, store])
+    main(["load-published", warehouse, store])
+
+    mend = {"mend_id": 1, "file_path": "2025-01-06-events.json", "line_no": 2, "line_text": "{}"}
+    pq.write_table(arrow_table(MENDED_LINES, [mend]), tmp_path / "mends")
+    pq.write_table(pa.table({"user_id": ["7"]}), tmp_path / "users")
+    (tmp_path / "fields.json").write_text(json.dumps({"title": ["string", "$.song"]}))
+    main(["load-lines", warehouse, events, mapping])
+    main(["replay", warehouse, mapping, f"--mends={tmp_path}/mends"])
+    main(["consolidate", warehouse, "--table=log_data"])
+    assert "dim_users/v00000001" in printed("erase", warehouse, f"--users={tmp_path}/users")
+    assert "|4|0|" in printed("sql", warehouse, "SELECT count(*), count(userid) FROM log_data")
+    assert "log_data/v00000002" in printed("unused", warehouse, "--grace-hours=0")
+    main(["load-fields", warehouse, compacted, "--table=own", f"--fields={tmp_path}/fields.json"])
+    assert "|Tune|" in printed("sql", warehouse, "SELECT * FROM own")
+
+
 def test_streams_and_self_contained_jobs(spark, tmp_path, sample_data, printed):
     inbox, root = write_tree(tmp_path / "inbox", {}), str(tmp_path / "warehouse")
     pq.write_table(arrow_table(LOG_DATA, [event(), event()]), f"{inbox}/events.parquet")

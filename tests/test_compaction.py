@@ -8,8 +8,10 @@ import pytest
 from playmart.plans import compaction
 from playmart.plans.compaction import EVENTS, SONGS, Compactor
 from playmart.plans.parsing import FILE_DATE, RejectedInput
+from playmart.sources import raw
+from playmart.sources.files import Location
 from playmart.sources.raw import read_event_tree, read_song_tree
-from tests.support import bag, session_settings, write_tree
+from tests.support import bag, write_tree
 
 
 @pytest.fixture
@@ -70,10 +72,11 @@ def test_large_input_is_merged_into_files_of_the_target_size(spark, tmp_path, mo
     wanted, text = spark.sparkContext.defaultParallelism, '{"song":"A"}\n' * 100
     files = {f"{number}/2018-11-01-events.json": text for number in range(10 * wanted)}
     root = write_tree(tmp_path / "raw", files)
-    monkeypatch.setattr(compaction, "estimated_bytes", lambda rows: wanted * 512 * 2**20)
+    monkeypatch.setattr(raw, "_PIECE_BYTES", 4096)
+    monkeypatch.setattr(compaction, "_SMALLEST_FILE", 5 * len(text))
+    monkeypatch.setattr(compaction, "_LARGEST_FILE", 10 * len(text))
     compactor = Compactor(spark, str(tmp_path / "out"))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        compactor.compact_events(root)
+    compactor.compact_events(root)
     written = compactor.read(EVENTS)
     assert (written.count(), len(written.inputFiles())) == (100 * len(files), wanted)
 
@@ -118,6 +121,24 @@ def test_restart_skips_what_is_finished_and_redoes_what_is_not(spark, tmp_path,
     assert compactor.read(SONGS).count() == 2
 
 
+def test_a_partly_moved_output_is_not_finished(spark, tmp_path, events, monkeypatch):
+    move_to = Location.move_to
+
+    def move_in_part(folder, target):
+        move_to(folder, target)
+        if target.path.endswith(f"out/{EVENTS}"):
+            for part in (tmp_path / "out" / EVENTS).glob("part-*"):
+                part.unlink()
+            raise InterruptedError
+
+    compactor = Compactor(spark, str(tmp_path / "out"))
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Location, "move_to", move_in_part)
+        compactor.compact_events(events)
+    assert not compactor.is_finished(EVENTS)
+    assert compactor.compact_events(events) and compactor.read(EVENTS).count() == 4
+
+
 def test_empty_trees_give_finished_empty_outputs(spark, tmp_path):
     nothing = write_tree(tmp_path / "nothing", {})
     compactor = Compactor(spark, str(tmp_path / "out"), strict=True)
@@ -125,12 +146,13 @@ def test_empty_trees_give_finished_empty_outputs(spark, tmp_path):
     assert compactor.read(EVENTS).count() == compactor.quarantine(SONGS).count() == 0
 
 
-def test_lines_are_numbered_across_the_pieces_of_a_split_file(spark, tmp_path):
+def test_lines_are_numbered_across_the_pieces_of_a_split_file(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(raw, "_PIECE_BYTES", 4093)
+    monkeypatch.setattr(raw, "_READ_BYTES", 1000)
     text = "".join(f"{number}\n" for number in range(1, 5001))
     names = ["a.json", "b/c.json", "_d.json", "_e=1/f.json", "10:00.json"]
     root = write_tree(tmp_path / "raw", dict.fromkeys(names, text))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        lines = read_event_tree(spark, root, numbered=True).collect()
+    lines = read_event_tree(spark, root, numbered=True).collect()
     assert len(lines) == 5000 * len(names)
     assert all(line.line_no == int(line.line_text) for line in lines)
 

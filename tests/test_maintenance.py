@@ -2,8 +2,8 @@
 
 import datetime as dt
 
-from playmart.maintenance import dimensions, facts
-from playmart.plans.star import fact_songplays
+from playmart.maintenance import dimensions, erasure, facts
+from playmart.plans.star import fact_songplays, fill_star_schema
 from playmart.schema import FACT_SONGPLAYS, LOG_DATA, SONG_DATA
 from tests.support import bag, event, frame, ms, song
 
@@ -61,3 +61,26 @@ def test_daily_totals_recompute_only_the_touched_dates(spark, warehouse):
     for _ in range(2):
         totals = facts.refresh_daily_totals(warehouse, arrivals, history).read()
         assert bag(totals) == bag([(dt.date(2025, 1, 6), 1, 1, 1), (dt.date(2025, 1, 7), 2, 1, 1)])
+
+
+def test_times_beyond_the_calendar_count_as_missing(spark, warehouse):
+    events = frame(spark, LOG_DATA, [event(), event(ts=17 * 10**17), event(ts=18 * 10**17)])
+    assert bag(dimensions.add_hours(warehouse, events).read().select("hour")) == bag([(12,)])
+    assert bag(facts.daily_totals(events)) == bag([(dt.date(2025, 1, 6), 1, 1, 1)])
+
+
+def test_erased_users_leave_only_anonymous_plays(spark, warehouse, no_broadcast):
+    events = [event(firstname="Ann"), event(ts=None), event(userid="07", firstname="Bo")]
+    warehouse.create(LOG_DATA, frame(spark, LOG_DATA, events), "monday")
+    warehouse.create(SONG_DATA, frame(spark, SONG_DATA, [song()]))
+    fill_star_schema(warehouse)
+    users = spark.sql("SELECT explode(array('7', '7', NULL)) AS user_id")
+    to_expire = erasure.erase_users(warehouse, users)
+    assert erasure.erase_users(warehouse, users) == to_expire and len(to_expire) == 3
+
+    staged = warehouse.read("log_data").select("userid", "firstname", "song")
+    assert bag(staged) == bag([(None, None, "Tune")] * 2 + [("07", "Bo", "Tune")])
+    plays = warehouse.read("fact_songplays").selectExpr("user_id", "songplay_id IS NULL")
+    assert bag(plays) == bag([(None, True)] * 2 + [("07", False)])
+    assert bag(warehouse.read("dim_users").select("user_id")) == bag([("07",)])
+    assert warehouse.table("log_data").has_batch("monday")

@@ -7,13 +7,28 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from playmart.functions.time import DAY_MS, MINUTE_MS
+from playmart.operators.pruning import possible_copies
 from playmart.plain_sql import statement
-from playmart.schema import EVENT_LINES, LOG_DATA
+from playmart.plans.compaction import EVENTS, Compactor
+from playmart.plans.parsing import parse_events, rejected
+from playmart.plans.replay import refused_lines
+from playmart.schema import EVENT_LINES, FACT_SONGPLAYS, LOG_DATA, SONG_DATA
+from playmart.sources.raw import stream_event_tree
 from playmart.sources.tables import read_songs
 from playmart.sources.warehouse import Warehouse
 from playmart.streaming import errors, ingest, summaries, trending, visits
 from playmart.streaming.runner import read_feed
-from tests.support import MAPPING, arrow_table, assert_equals_sql, bag, event, write_data_folder
+from tests.support import (
+    MAPPING,
+    arrow_table,
+    assert_equals_sql,
+    bag,
+    event,
+    event_line,
+    frame,
+    song,
+    write_data_folder,
+)
 
 STREAMS = [
     ingest.stream_load_events,
@@ -68,7 +83,7 @@ def test_stops_before_and_after_a_commit_lose_and_double_nothing(
 
     if job is ingest.stream_load_events:
         columns = ["file_path", "line_no", "reason", "column_name"]
-        refused = ingest.refused_lines(warehouse.table("traced_log_data")).select(*columns)
+        refused = refused_lines(warehouse.table("traced_log_data")).select(*columns)
         listed = statement("load_errors")
         sql = f"SELECT {', '.join(columns)} FROM ({listed}) WHERE source = 'events'"
         assert_equals_sql(refused, awkward_data, sql)
@@ -113,3 +128,64 @@ def test_late_events_extend_and_join_visits(spark, warehouse, tmp_path):
     assert arrive(0, 60, 90.5) == bag([(0, 0, 1), (60, 60, 1), (90.5, 90.5, 1)])
     assert arrive(30) == bag([(0, 60, 3), (90.5, 90.5, 1)])
     assert arrive(-30, 61) == bag([(-30, 90.5, 6)])
+
+
+def feed(spark, folder, *batches):
+    folder.mkdir(exist_ok=True)
+    for number, events in enumerate(batches):
+        pq.write_table(arrow_table(LOG_DATA, events), folder / f"{number}.parquet")
+    return read_feed(spark, str(folder), LOG_DATA, files_per_batch=1)
+
+
+def test_a_batch_opens_only_the_files_of_its_own_days(spark, warehouse, tmp_path, no_broadcast):
+    def arrivals(day):
+        times = [None, day, (day - 3) * DAY_MS + 99, *range(day * DAY_MS, day * DAY_MS + 50)]
+        return [event(ts=ts, sessionid=day) for ts in times]
+
+    events = feed(spark, tmp_path / "inbox", *map(arrivals, range(100, 106)))
+    stored = ingest.stream_dedupe_events(events, warehouse).result()
+    nearby = possible_copies(stored, frame(spark, LOG_DATA, arrivals(106)), dated=True)
+    wanted = len(nearby.collect())
+    scan = nearby._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    # The null and the stray time of six batches, and the one day on which a late event falls.
+    assert scan.apply("numOutputRows").value() == wanted == 6 + 6 + 50
+    assert scan.apply("numFiles").value() == 6 + 6 + 1
+
+
+def test_a_recreated_table_is_filled_again_or_the_stream_is_refused(spark, warehouse, tmp_path):
+    events, songs = feed(spark, tmp_path / "inbox", [event()]), frame(spark, SONG_DATA, [song()])
+    for _ in range(2):
+        warehouse.create(FACT_SONGPLAYS)
+        assert ingest.stream_songplays(events, songs, warehouse).result().count() == 1
+
+    errors.stream_plays_before_errors(events, warehouse).result()
+    warehouse.drop(errors.PLAYS_BEFORE_ERRORS.name)
+    with pytest.raises(ValueError, match="drop both"):
+        errors.stream_plays_before_errors(events, warehouse)
+
+
+def test_folder_table_and_stream_judge_awkward_files_alike(spark, warehouse, tmp_path):
+    # The byte-order mark and the byte that is no UTF-8 are put in for the test.
+    good = event_line().encode()
+    lines = [b"\xef\xbb\xbf" + good, good, good.replace(b"Tune", b"T\xffne")]
+    names = [f"{place}2025-01-06-events.json" for place in ("", "_late/", "a/_", "10:00/")]
+    for name in names:
+        (tmp_path / "raw" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "raw" / name).write_bytes(b"\n".join(lines))
+    verdict = ["file_path", "line_no", "reason"]
+    refused = bag((name, line_no, "json") for name in names for line_no in (1, 3))
+
+    compactor = Compactor(spark, str(tmp_path / "out"))
+    compactor.compact_events(str(tmp_path / "raw"))
+    assert compactor.read(EVENTS).count() == len(names)
+    assert bag(compactor.quarantine(EVENTS).select(*verdict)) == refused
+
+    rows = [(name, no, line) for name in names for no, line in enumerate(lines, start=1)]
+    table = spark.createDataFrame(rows, "file_path string, line_no bigint, line binary")
+    table = table.selectExpr("file_path", "line_no", "string(line) AS line_text")
+    assert bag(rejected(parse_events(table, MAPPING, verdict[:2])).select(*verdict)) == refused
+
+    arriving = stream_event_tree(spark, str(tmp_path / "raw"), str(tmp_path / "ledger"))
+    live = ingest.stream_load_events(arriving, MAPPING, warehouse, into=LOG_DATA.name)
+    assert live.result().count() == warehouse.read(LOG_DATA.name).count() == len(names)
+    assert bag(refused_lines(live.table).select(*verdict)) == refused

@@ -84,7 +84,40 @@ def test_a_new_catalogue_finds_stored_tables_but_not_dropped_ones(spark, warehou
     assert reopened.declared_columns("pairs") == PAIRS.columns
     assert bag(reopened.read("pairs")) == bag([("new", 1)])
     assert bag(reopened.read("by_key")) == bag([(1, "01")])
-    assert [path.split("/")[-2] for path in reopened.superseded_versions()] == ["dropped", "pairs"]
+
+
+def test_unused_folders_are_listed_once_their_grace_period_is_over(spark, warehouse):
+    for name in ("dropped", "replaced", "replaced", "current"):
+        warehouse.save(name, pairs(spark, ("a", 1)))
+    warehouse.drop("dropped")
+    (warehouse.current_version("current") / "_draft-killed" / "part").write_text("")
+
+    def unused(grace_seconds):
+        names = warehouse.root.folder_names()
+        folders = (f for name in names for f in warehouse.unused_folders(name, grace_seconds))
+        return [folder.path.removeprefix(f"{warehouse.root}/") for folder in folders]
+
+    first = "v00000001"
+    assert unused(0) == [f"current/{first}/_draft-killed", f"dropped/{first}", f"replaced/{first}"]
+    assert unused(3600) == []
+
+
+def test_a_rewrite_keeps_rows_side_rows_and_the_record_of_batches(spark, warehouse):
+    table = warehouse.create(TableSpec("dated", {"key": "string"}, dated_by="value"))
+    for number in range(3):
+        rows = pairs(spark, ("a", number), ("b", None))
+        table.append(rows, f"batch{number}", keep=["value"], attach={"notes": rows})
+    before, identity = bag(table.read(kept="value bigint")), table.identity()
+    table.rewrite()
+    assert bag(table.read(kept="value bigint")) == before
+    assert bag(table.attached("notes", PAIRS.schema)) == before
+    assert len(table.batches()) == 1 and len(table.read().inputFiles()) == 2
+    assert table.identity() == identity and not table.append(pairs(spark), "batch1")
+
+
+def test_an_object_store_is_refused(spark):
+    with pytest.raises(NotADirectoryError, match="atomic folder renames"):
+        Warehouse(spark, "s3a://made-up-bucket/warehouse")
 
 
 def test_opening_again_shows_what_another_writer_has_done(spark, warehouse):
