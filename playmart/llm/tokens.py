@@ -3,19 +3,22 @@
 from __future__ import annotations
 
 import os
-from itertools import chain, pairwise
+from collections.abc import Callable
+from functools import cached_property, lru_cache
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from playmart.llm.batches import Texts
 
 DEFAULT_VOCABULARY = "word_bpe_49k.json"
 
-_REMEMBERED_WORDS = 600_000
-_WORDS_PER_CALL = 500
-_PROBE = " It's  two\twords,\n\n12 more: déjà vu. "
+_REMEMBERED_WORDS = 400_000
+_PLAIN_WORD = "^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[[:punct:]]*)$"
+_PROBE = " It's  TWO\twords,\n\n12 more: Déjà vu?! "
 
 
 def default_tokenizer_file() -> str:
@@ -26,39 +29,61 @@ def default_tokenizer_file() -> str:
 class Encoder:
     """Gives each text's ids as the bytes of an array of ``id_type``, without special tokens.
 
-    The file is read where the encoder is made, and travels with it. A tokenizer that ignores the
-    white space between words gets each different word only once per task.
+    The file is read where the encoder is made, and travels with it. Some tokenizers ignore case and
+    spacing, and part letters from punctuation. A probe tells those, and they get each different
+    word only once per task, which gives the same ids several times faster.
     """
 
     def __init__(self, tokenizer_file: str, id_type: np.dtype):
         self._id_type = id_type
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._tokenizer: Tokenizer | None = None
-        self._known: dict[bytes, bytes] = {}
 
     def __call__(self, texts: Texts) -> list[bytes]:
-        if self._tokenizer is None:
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
-        if self._encode(_PROBE) != b"".join(map(self._encode, _PROBE.split())):
-            return list(map(self._encode, texts))
-
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        worded = [text.encode().split() for text in texts]
-        new = list(set(chain.from_iterable(worded)).difference(self._known))
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        return [b"".join(map(self._known.__getitem__, words)) for words in worded]
-
-    def _encode(self, text: str) -> bytes:
+        return self._word_by_word(texts) if self._goes_by_words else list(map(self._whole, texts))
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _goes_by_words(self) -> bool:
+        splits = self._tokenizer.pre_tokenizer is not None
+        return splits and self._word_by_word([_PROBE]) == [self._whole(_PROBE)]
+
+    @cached_property
+    def _ids_of_letters(self) -> Callable[[str], bytes]:
+        """Small Latin letters need no normalising or splitting, and go straight to the model."""
+        model, split = self._tokenizer.model, self._tokenizer.pre_tokenizer.pre_tokenize_str
+        alphabet = {point: split(chr(point))[0][0] for point in range(256) if chr(point).islower()}
+
+        def encode(letters: str) -> bytes:
+            ids = [token.id for token in model.tokenize(letters.translate(alphabet))]
+            return np.array(ids, self._id_type).tobytes()
+
+        return lru_cache(_REMEMBERED_WORDS)(encode)
+
+    @cached_property
+    def _ids_of_word(self) -> Callable[[str], bytes]:
+        return lru_cache(_REMEMBERED_WORDS)(self._whole)
+
+    def _whole(self, text: str) -> bytes:
         ids = self._tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, self._id_type).tobytes()
 
-    def _learn(self, words: list[bytes]) -> None:
-        spelled = [word.decode() for word in words]
-        encoded = self._tokenizer.encode(spelled, is_pretokenized=True, add_special_tokens=False)
-        ids, width = np.array(encoded.ids, self._id_type).tobytes(), self._id_type.itemsize
-        bounds = width * np.searchsorted(encoded.word_ids, np.arange(len(words) + 1))
-        self._known.update(zip(words, (ids[a:b] for a, b in pairwise(bounds.tolist()))))
+    def _word_by_word(self, texts: Texts) -> list[bytes]:
+        words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+        coded = words.flatten().dictionary_encode()
+        letters, marks = pc.extract_regex(coded.dictionary, _PLAIN_WORD).flatten()
+        heads = _mapped(pc.utf8_lower(letters).fill_null(""), self._ids_of_letters)
+        tails = _mapped(pc.coalesce(marks, coded.dictionary), self._ids_of_word)
+        ids = pc.binary_join_element_wise(heads, tails, b"").take(coded.indices)
+        return pc.binary_join(pa.ListArray.from_arrays(words.offsets, ids), b"").to_pylist()
+
+
+def _mapped(words: pa.Array, encode: Callable[[str], bytes]) -> pa.Array:
+    coded = words.dictionary_encode()
+    spellings = coded.dictionary.to_numpy(zero_copy_only=False)
+    return pa.array(list(map(encode, spellings)), pa.binary()).take(coded.indices)
