@@ -1,10 +1,10 @@
 """Toxicity scores from the nearest labelled examples, which are also shown as evidence.
 
 Abuse is a few words in a long text, so over all words the nearest texts would only share a topic.
-Texts are therefore compared on the words that the labels tie to toxicity, by the exact cosine of
-their TF-IDF vectors. The neighbours vote, the nearer the louder, and Platt scaling on leave-one-out
-votes turns the vote into a probability. A cosine is blind to how many telling words stand behind
-it, so the scaling also learns how much their number matters.
+Texts are therefore compared on the words and stems that the labels tie to toxicity, by the exact
+cosine of their TF-IDF vectors. The neighbours vote, the nearer the louder, and Platt scaling on
+leave-one-out votes turns the vote into a probability. A cosine is blind to how many telling words
+stand behind it, so the scaling also learns how much their number matters.
 """
 
 from __future__ import annotations
@@ -21,13 +21,15 @@ from playmart.llm.batches import Texts, annotate, list_column, summarise
 from playmart.llm.block_max import BlockMaxIndex, Vector
 from playmart.llm.corpus import bounded_sample, held_out, read_corpus_table, read_documents
 from playmart.llm.logistic import minimise
-from playmart.llm.words import count_values, places_in, split_words
+from playmart.llm.words import Words, count_values, places_in, split_words
 from playmart.session import materialize
 
 # A word tells of toxicity if it multiplies the odds by this much, at this log-likelihood ratio.
 _LEAST_ODDS_RATIO = 5
 _LEAST_EVIDENCE = 8
 _LENGTH_CLASSES = 64
+_FEWEST_LENGTHS = 3
+_STEM_LETTERS = 5
 # A neighbour's vote falls by a factor of e over this cosine distance.
 _REACH = 0.25
 # The weight with which the rate among texts without neighbours takes part in every vote.
@@ -143,7 +145,7 @@ def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _telling_words(labelled: DataFrame, limit: int) -> np.ndarray:
-    """The sorted hashes of the words that toxic texts have far more often than clean ones.
+    """The sorted hashes of the words and stems that toxic texts have far more often.
 
     Copies and near copies are about equally long. Toxic texts therefore count only as often as
     their lengths differ, or else every rare word of one much-copied text would look toxic.
@@ -152,7 +154,7 @@ def _telling_words(labelled: DataFrame, limit: int) -> np.ndarray:
     def tally(batches: Iterator[list[Texts]]) -> Iterator[tuple]:
         for texts, labels in batches:
             words = split_words(texts, str.isalnum)
-            hashes = words.spelling_hashes().view(np.int64)
+            hashes, stems = _term_hashes(words)
             pairs, _ = count_values(words.codes * len(texts) + words.owners())
             codes, owners = np.divmod(pairs, len(texts))
             toxic = (np.array(labels) == "1")[owners]
@@ -160,40 +162,42 @@ def _telling_words(labelled: DataFrame, limit: int) -> np.ndarray:
             lengths = np.zeros(len(hashes), np.int64)
             np.bitwise_or.at(lengths, codes[toxic], 1 << classes[owners[toxic]])
             counts = (np.bincount(codes[side], minlength=len(hashes)) for side in (toxic, ~toxic))
-            yield hashes, *counts, lengths
-
-    schema = "word long, toxic long, clean long, lengths long"
-    words = (
-        summarise(labelled, schema, tally, "text", "toxic")
-        .groupBy("word")
-        .agg(
-            F.sum("toxic").alias("toxic"),
-            F.sum("clean").alias("clean"),
-            F.bit_count(F.bit_or("lengths")).alias("lengths"),
-        )
-    )
-    words = materialize(words, "words")
+            yield hashes, stems, *counts, lengths
+
+    schema = "word long, stem long, toxic long, clean long, lengths long"
+    # Linear counting. With all classes taken the logarithm is null, which `least` skips.
+    different = -_LENGTH_CLASSES * F.log(1 - F.bit_count("lengths") / _LENGTH_CLASSES)
+    sums = [F.sum("toxic"), F.sum("clean"), F.bit_or("lengths")]
+    tallies = summarise(labelled, schema, tally, "text", "toxic")
+    words = materialize(tallies.groupBy("word", "stem").agg(*sums).toDF(*tallies.columns), "words")
     all_toxic, all_clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return np.empty(0, np.int64)
+    words = words.withColumn("toxic", F.least("toxic", different))
+    terms = words.drop("stem").union(words.groupBy("stem").agg(*sums))
 
-    # Linear counting. With all classes taken the logarithm is null, which `least` skips.
-    toxic = F.least("toxic", -_LENGTH_CLASSES * F.log(1 - F.col("lengths") / _LENGTH_CLASSES))
-    clean, scale = F.col("clean"), (all_toxic + all_clean) / (toxic + F.col("clean"))
+    toxic, clean = F.col("toxic"), F.col("clean")
+    scale = (all_toxic + all_clean) / (toxic + clean)
     evidence = toxic * F.log(toxic * scale / all_toxic)
     evidence += F.coalesce(clean * F.log(clean * scale / all_clean), F.lit(0))
     telling = (
-        words.where(toxic > clean * (_LEAST_ODDS_RATIO * all_toxic / all_clean))
+        terms.where(F.bit_count("lengths") >= _FEWEST_LENGTHS)
+        .where(toxic > clean * (_LEAST_ODDS_RATIO * all_toxic / all_clean))
         .where(evidence >= _LEAST_EVIDENCE)
         .orderBy(evidence.desc(), "word")
     )
     return np.sort(np.array([row.word for row in telling.take(limit)], np.int64))
 
 
+def _term_hashes(words: Words) -> np.ndarray:
+    """Two rows: the hash of each spelling, and a different one of its stem."""
+    return np.stack([words.spelling_hashes(), ~words.spelling_hashes(_STEM_LETTERS)]).view(np.int64)
+
+
 def _term_counts(texts: Texts, vocabulary: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each text, the numbers of its telling words and how often each occurs."""
     words = split_words(texts, str.isalnum)
-    terms = places_in(vocabulary, words.spelling_hashes().view(np.int64))[words.codes]
+    terms = places_in(vocabulary, _term_hashes(words))[:, words.codes]
     width = len(vocabulary) + 1
     pairs, counts = count_values((words.owners() * width + terms)[terms >= 0])
     bounds = np.searchsorted(pairs, np.arange(len(texts) + 1) * width)

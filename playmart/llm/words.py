@@ -52,11 +52,12 @@ class Words:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
-    def spelling_hashes(self) -> np.ndarray:
-        """For each code, a 64-bit hash that depends on the spelling alone."""
+    def spelling_hashes(self, first: int | None = None) -> np.ndarray:
+        """For each code, a 64-bit hash of nothing but its spelling, or its ``first`` letters."""
         sizes = np.diff(self.offsets)
         places = ranges(np.ones_like(sizes), sizes).view(np.uint64)
-        return np.add.reduceat(mix(places << 21 | self.letters), self.offsets[:-1])
+        parts = mix(places << 21 | self.letters)
+        return np.add.reduceat(parts * (places <= first) if first else parts, self.offsets[:-1])
 
 
 def lower_case(character: str) -> str:
