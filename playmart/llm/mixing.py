@@ -76,9 +76,14 @@ def plan_mix(
     weights = weights(sources) if callable(weights) else weights
     ordered = [weights.get(source, 0) for source in sources]
     targets = capped_targets(sizes, ordered, share * sum(sizes), max_epochs)
-    plan = [(place, *row, float(targets[place])) for place, row in enumerate(rows)]
-    schema = "number long, source string, documents long, source_size long, target double"
-    return documents.sparkSession.createDataFrame(plan, schema)
+    columns = {
+        "number": pa.array(range(len(rows)), pa.int64()),
+        "source": pa.array(sources, pa.string()),
+        "documents": pa.array([row[1] for row in rows], pa.int64()),
+        "source_size": pa.array(sizes, pa.int64()),
+        "target": pa.array(map(float, targets), pa.float64()),
+    }
+    return documents.sparkSession.createDataFrame(pa.table(columns))
 
 
 def shard_share(quotas: np.ndarray, shard: int, shards: int, seed: int) -> tuple[np.ndarray, ...]:
