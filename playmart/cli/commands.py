@@ -194,7 +194,8 @@ def stream(spark: SparkSession, args: argparse.Namespace) -> None:
         "mapping": lambda: _mapping(spark, args),
     }
     feed = Location(spark, args.feed).absolute().path
-    ledger = f"{warehouse.root}/_feeds/{hashlib.sha1(feed.encode()).hexdigest()[:16]}"
+    digest = hashlib.sha1(f"{feed} {dict(args.set).get('into', '')}".encode()).hexdigest()
+    ledger = f"{warehouse.root}/_feeds/{args.name}-{digest[:16]}"
     if args.raw:
         inputs["lines"] = lambda: stream_event_tree(spark, feed, ledger, args.files_per_batch)
         inputs["events"] = lambda: accepted(parse_events(inputs["lines"](), _mapping(spark, args)))

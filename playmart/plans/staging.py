@@ -89,7 +89,7 @@ def load_clean_files(table: Table, lines: DataFrame, mapping: KeyMapping) -> Non
         parsed.groupBy("file_path")
         .agg(F.count("*").alias("line_count"), F.count("reason").alias("bad_lines"))
         .withColumn("status", F.expr("IF(bad_lines = 0, 'loaded', 'refused')"))
-        .withColumn("run_no", F.lit(len(table.batches()) + 1)),
+        .withColumn("run_no", F.lit(table.commit_count() + 1)),
         "file-records",
     )
     clean_files = records.where("status = 'loaded'").select("file_path")

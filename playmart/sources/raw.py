@@ -14,6 +14,7 @@ import itertools
 import math
 import re
 import sys
+import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -82,21 +83,22 @@ class RawTree:
         return bodies.withColumn("body", F.col("body").cast("string"))
 
     def note_arrivals(self, ledger: str) -> None:
-        """Add to the folder ``ledger`` the pieces of the files that it does not list yet."""
-        spark = self.files.sparkSession
-        Location(spark, ledger).make_folder()
-        arrived = self.files.join(spark.read.schema(_PIECE).parquet(ledger), "file_path", "anti")
-        arrived = materialize(arrived.where("size > 0"), "arrivals")
+        """Add to the folder ``ledger``, in one commit, the files that it does not list yet."""
+        folder = Location(self.files.sparkSession, ledger)
+        folder.make_folder()
+        listed = folder.spark.read.schema(_PIECE).parquet(ledger, recursiveFileLookup=True)
+        arrived = materialize(self.files.where("size > 0").join(listed, "file_path", "anti"))
         if not arrived.isEmpty():
-            writer = self._pieces(arrived, numbered=True).write.option("maxRecordsPerFile", 1)
-            writer.parquet(ledger, mode="append")
+            with folder.publishing(f"arrivals-{uuid.uuid4().hex}") as draft:
+                pieces = self._pieces(arrived, numbered=True)
+                pieces.write.option("maxRecordsPerFile", 1).parquet(draft.path)
 
     def stream_lines(self, ledger: str, files_per_batch: int | None = None) -> DataFrame:
         """The numbered lines of the files that ``ledger`` lists, now or later, as a stream."""
         reader = self.files.sparkSession.readStream.schema(_PIECE)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return self._lines(reader.parquet(ledger))
+        return self._lines(reader.parquet(ledger, recursiveFileLookup=True))
 
     def _pieces(self, files: DataFrame, numbered: bool) -> DataFrame:
         starts = F.explode(F.expr(f"sequence(0, size - 1, {_PIECE_BYTES}L)")).alias("start")
@@ -139,8 +141,9 @@ def stream_event_tree(
 ) -> DataFrame:
     """The lines of the event files in a tree, as a stream. A file must land whole, by a rename.
 
-    The folder ``ledger`` records which files have arrived, and must be the same after a restart. A
-    running stream gets later files when ``RawTree(spark, root).note_arrivals(ledger)`` is called.
+    The folder ``ledger`` is this stream's record of the files that have arrived, and must be the
+    same after a restart. A running stream gets later files when
+    ``RawTree(spark, root).note_arrivals(ledger)`` is called.
     """
     tree = RawTree(spark, root)
     tree.note_arrivals(ledger)

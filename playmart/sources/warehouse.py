@@ -278,6 +278,10 @@ class Table:
     def batches(self) -> list[str]:
         return [name for name in self.location.folder_names() if not name.startswith("_")]
 
+    def commit_count(self) -> int:
+        """Rises with every batch, also across rewrites."""
+        return len(self.batches()) + len(self._note(_ABSORBED).split())
+
     def has_batch(self, batch: str) -> bool:
         return (self.location / _checked(batch)).exists() or batch in self._note(_ABSORBED).split()
 
@@ -342,6 +346,8 @@ class Table:
         Kept columns, side rows and the record of which batches are done all carry over. Without a
         ``change``, this gathers the many small files that a stream leaves.
         """
+        if (self.warehouse.root / self.spec.name.removesuffix("_changes") / _VIEW).exists():
+            raise ValueError(f"{self.spec.name} belongs to a keyed table, which folds it itself")
         batches = self.batches()
         folders = [self.location / batch for batch in batches]
         reader = self.spark.read.options(mergeSchema=True, recursiveFileLookup=True)

@@ -144,6 +144,8 @@ def test_keyed_table_upserts_deletes_and_folds(spark, warehouse):
         [("a", 1, "unchanged"), ("b", 3, "inserted"), ("c", 2, "unchanged"), (None, 3, "updated")]
     )
     assert bag(warehouse.read("pairs")) == bag(table.read())
+    with pytest.raises(ValueError, match="keyed table"):
+        table.changes.rewrite()
 
 
 def test_checks_cover_this_catalogue_only(spark, warehouse, tmp_path):
