@@ -32,6 +32,9 @@ from playmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+# A staging table, the path of its compacted lines, and their mapping.
+_Source = tuple[TableSpec, str, KeyMapping | None]
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -85,19 +88,30 @@ def recreate_tables(warehouse: Warehouse, slices: int | None = None) -> None:
 
 
 def stage_delivery(
-    warehouse: Warehouse, delivery: Delivery, load_id: str, strict: bool = False
+    warehouse: Warehouse,
+    delivery: Delivery,
+    load_id: str,
+    strict: bool = False,
+    concurrently: bool = True,
 ) -> list[str]:
     """Compact a delivery and append it to both staging tables as the batch ``load_id``.
 
-    Returns the names of the tables that did not hold that batch yet.
+    A strict load takes the songs only once the events have loaded. Returns the names of the tables
+    that did not hold that batch yet.
     """
-    written = []
-    for spec, path, mapping in _compact(warehouse.spark, delivery, strict):
+
+    def load(source: _Source) -> bool:
+        spec, path, mapping = source
         log.info("loading %s as %s", spec.name, load_id)
         table = warehouse.ensure(spec)
-        if load_json_lines(table, path, mapping, strict, load_id, delivery.round_decimals):
-            written.append(spec.name)
-    return written
+        return load_json_lines(table, path, mapping, strict, load_id, delivery.round_decimals)
+
+    sources = _compact(warehouse.spark, delivery, strict)
+    if concurrently and not strict:
+        written = map_concurrently(warehouse.spark, load, sources)
+    else:
+        written = [load(source) for source in sources]
+    return [spec.name for spec, done in zip(STAGING_TABLES, written) if done]
 
 
 def load_delivery(
@@ -193,14 +207,19 @@ def _open_load(warehouse: Warehouse, delivery: Delivery) -> str:
     return next(name for name in names if len(finished_steps(warehouse, name)) < steps)
 
 
-def _compact(
-    spark: SparkSession, delivery: Delivery, strict: bool
-) -> list[tuple[TableSpec, str, KeyMapping | None]]:
-    """Compact a delivery, and give each staging table with its path and mapping."""
+def _compact(spark: SparkSession, delivery: Delivery, strict: bool) -> list[_Source]:
+    """Compact a delivery's events and songs side by side."""
     compactor = Compactor(spark, delivery.compacted, strict)
-    for dataset, written in compactor.compact(delivery.events, delivery.songs).items():
-        if strict and not written:
+    steps = {
+        EVENTS: lambda: compactor.compact_events(delivery.events),
+        SONGS: lambda: compactor.compact_songs(delivery.songs),
+    }
+
+    def compact(dataset: str) -> None:
+        if not steps[dataset]() and strict:
             compactor.require_clean(dataset)
+
+    map_concurrently(spark, compact, list(steps))
     return [
         (LOG_DATA, compactor.path(EVENTS), delivery.event_mapping),
         (SONG_DATA, compactor.path(SONGS), None),
