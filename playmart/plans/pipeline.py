@@ -132,7 +132,7 @@ def load_delivery(
     Returns the names of the tables that this call wrote.
     """
     load_id = load_id or _open_load(warehouse, delivery)
-    staged = stage_delivery(warehouse, delivery, load_id, strict)
+    staged = stage_delivery(warehouse, delivery, load_id, strict, concurrently)
     return staged + fill_star_schema(warehouse, load_id, concurrently)
 
 
