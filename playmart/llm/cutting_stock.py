@@ -45,7 +45,7 @@ def solve_relaxation(demand: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     wanted = demand[sizes] + np.random.default_rng(0).uniform(0, 1e-4, len(sizes))
     basis = _greedy_basis(sizes, wanted, capacity)
     lower_bound = wanted @ sizes / capacity
-    inverse = np.linalg.inv(basis.T)
+    inverse = _inverse_of_triangle(basis.T)
     amounts = inverse @ wanted
 
     while amounts.sum() - lower_bound > max(_ABSOLUTE_GAP, _RELATIVE_GAP * lower_bound):
@@ -102,6 +102,15 @@ def _greedy_basis(sizes: np.ndarray, wanted: np.ndarray, capacity: int) -> np.nd
     return basis
 
 
+def _inverse_of_triangle(upper: np.ndarray) -> np.ndarray:
+    """By back substitution. OpenBLAS's own inversion can hang in a process that started Spark."""
+    inverse = np.eye(len(upper))
+    for row in reversed(range(len(upper))):
+        later = np.flatnonzero(upper[row])[1:]
+        inverse[row] = (inverse[row] - upper[row, later] @ inverse[later]) / upper[row, row]
+    return inverse
+
+
 def _largest_first(demand: np.ndarray) -> Plan:
     """First-fit decreasing, one pattern at a time."""
     plan, left = [], demand.copy()
