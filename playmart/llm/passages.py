@@ -100,7 +100,8 @@ def remove_repeated_passages(
         return materialize_steps(spark, gather, name).hint("shuffle_hash")
 
     runs = listed("runs", lambda: _repeated_runs(texts, index, shingle_words, threshold, min_words))
-    anchors = materialize_steps(spark, lambda: repeated_anchors(texts, min_words), "anchors")
+    left = _without_runs(texts, runs).drop("runs")
+    anchors = materialize_steps(spark, lambda: repeated_anchors(left, min_words), "anchors")
     anchored = texts.join(anchors.hint("shuffle_hash"), "document").dropDuplicates(["document"])
     pasted = listed("pasted", lambda: embedded_passages(_without_runs(anchored, runs), min_words))
 
