@@ -183,9 +183,7 @@ def _label(texts: Texts, model: LanguageModel, penalty: float) -> tuple[list, np
     by_spelling, known = model.word_scores(words)
     sizes = np.diff(words.offsets)
 
-    # Neighbours that favour the same language form one step, as no switch belongs between them.
-    owners = words.owners()
-    firsts = _run_starts(owners, by_spelling.argmax(axis=1)[words.codes])
+    owners, firsts = words.owners(), _step_starts(words, by_spelling, known, penalty)
     scores = np.add.reduceat(by_spelling[words.codes], firsts, dtype=float)
     letters = np.add.reduceat((sizes * known)[words.codes], firsts)
     step_owners = owners[firsts]
@@ -210,6 +208,21 @@ def _label(texts: Texts, model: LanguageModel, penalty: float) -> tuple[list, np
     return names, share * certainty, spans
 
 
+def _step_starts(words: Words, scores: np.ndarray, known: np.ndarray, penalty: float) -> np.ndarray:
+    """The words at which the Viterbi pass takes a step, skipping those that need no switch.
+
+    If a run of words favours one language by more than switching in and out costs, the best path
+    gives it the whole run. A run in unknown scripts scores alike in all languages. Either is one
+    step. A text's first word stands alone, as the priors may change its favourite.
+    """
+    favourites = np.where(known, scores.argmax(axis=1), scores.shape[1])
+    leads = -np.sort(scores, axis=1)[:, :-1].max(axis=1, where=known[:, None], initial=-np.inf)
+    owners = words.owners()
+    runs = _run_starts(owners, np.diff(owners, prepend=-1), favourites[words.codes])
+    settled = np.add.reduceat(leads[words.codes], runs) > 2 * penalty
+    return ranges(runs, np.where(settled, 1, np.diff(runs, append=len(owners))))
+
+
 def _run_starts(*keys: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.any([np.diff(key, prepend=-1) != 0 for key in keys], axis=0))
 

@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -14,6 +15,7 @@ from playmart.llm.language import (
     run_language_id,
     viterbi,
 )
+from playmart.llm.words import split_words
 from tests.llm.support import assert_passes_through, corpus, odd_rows, prose, with_clashing_columns
 from tests.support import bag
 
@@ -62,6 +64,26 @@ def test_mixed_text_is_labelled_span_by_span(spark, model):
     assert row.lang_pred == "en" and 0.6 < row.score < 0.8
 
 
+@pytest.mark.parametrize("penalty", [0.5, 3, 20])
+def test_spans_equal_those_of_a_pass_over_every_single_word(spark, sample_data, penalty):
+    documents = read_corpus_table(spark, sample_data("sf0.001"), "documents")
+    model, draw = fit_language_model(documents), random.Random(7)
+    stock = [re.findall("[a-z]+", row.text) for row in documents.collect()] + [["語"] * 9]
+    texts = [
+        " ".join(word for own in draw.choices(stock, k=30) for word in own[: draw.randrange(12)])
+        for _ in range(200)
+    ]
+    words = split_words(texts, str.isalpha)
+    scores = model.word_scores(words)[0][words.codes].astype(float)
+    scores[words.bounds[:-1]] += model.priors
+    path = viterbi(scores, words.bounds, penalty)
+
+    for row in identify_languages(corpus(spark, enumerate(texts)), model, penalty).collect():
+        runs = itertools.groupby(range(*words.bounds[row.doc_id :][:2]), key=path.item)
+        expected = [(words.starts[next(run)], model.languages[state]) for state, run in runs]
+        assert [(span.start, span.lang) for span in row.spans] == expected
+
+
 def test_odd_rows_and_unknown_scripts(spark, model):
     documents = with_clashing_columns(corpus(spark, [*odd_rows(), (1, "日本語"), (2, "́")]))
     result = identify_languages(documents, model)
