@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.llm.batches import other_columns, ranges
-from playmart.llm.corpus import read_documents
+from playmart.llm.corpus import document_key, read_documents
 from playmart.llm.running_totals import with_total_before
 from playmart.operators.frames import shuffle_tasks
 from playmart.session import materialize
@@ -110,14 +110,18 @@ def mix_sources(
     shards: int | None = None,
     block_documents: int = 64,
     seed: int = 0,
+    key: Column | None = None,
 ) -> DataFrame:
     """The mix: a row for each time that a document is taken, with its ``shard`` and ``epoch``.
 
     Rows come shard by shard, in random order. A document is taken once per whole epoch of its
     source, and perhaps once more. Documents are never cut, so a source misses its target by half a
-    document at most, and usually by a few words. Rows with the same id and size, null ids too, are
-    taken or left together. A source without words gives nothing. Reruns agree, however the input is
-    partitioned. The mix must have under 10^9 blocks; raise ``block_documents`` beyond that.
+    document at most, and usually by a few words. A source without words gives nothing. Reruns
+    agree, however the input is partitioned. The mix must have under 10^9 blocks; raise
+    ``block_documents`` beyond that.
+
+    Documents are told apart by ``key``, by default their id and text, so that those with a null or
+    shared id spread over all blocks. Repeated rows are taken or left together.
     """
     shards = shards or shuffle_tasks(documents)
     plan = plan.selectExpr(
@@ -131,11 +135,10 @@ def mix_sources(
         documents.select(
             F.struct(*other_columns(documents, "shard", "epoch")).alias("row"),
             "source",
-            "doc_id",
+            F.xxhash64(F.lit(seed), document_key() if key is None else key).alias("draw"),
             F.coalesce(size, F.lit(0)).cast("bigint").alias("size"),
         )
         .join(F.broadcast(plan), F.expr("source <=> planned"))
-        .withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "size"))
         .withColumn("block", F.pmod("draw", "blocks"))
     )
     census = materialize(rows.select("number", "block", "draw", "size", "blocks", "rest"), "census")
@@ -157,11 +160,12 @@ def mix_sources(
 def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix as large as the corpus takes from each document, and where to."""
     documents = read_documents(spark, data_dir, "source")
-    sized = materialize(documents.select("doc_id", "source", word_count().alias("size")), "sizes")
+    sized = documents.select(document_key().alias("document"), "source", word_count().alias("size"))
+    sized = materialize(sized, "sizes")
     plan = plan_mix(sized, cycling_weights, F.col("size"))
-    mixed = mix_sources(sized, plan, F.col("size"), shards=64)
+    mixed = mix_sources(sized, plan, F.col("size"), shards=64, key=F.col("document"))
 
-    key = F.struct("doc_id", "source", "size").alias("key")
+    key = F.struct("document", "source", "size").alias("key")
     uses = mixed.groupBy(key).agg(F.expr("sort_array(collect_set(struct(epoch, shard))) AS uses"))
     return (
         sized.select(key)
@@ -169,7 +173,7 @@ def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(F.broadcast(plan), F.expr("key.source <=> source"))
         .withColumn("copies", F.expr("nvl(array_size(uses), 0)"))
         .selectExpr(
-            "key.doc_id",
+            "key.document.doc_id",
             "key.size",
             "source_size",
             "target",
@@ -184,8 +188,9 @@ def run_source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def _edge_blocks(census: DataFrame) -> DataFrame:
     """Per source, the ``block`` in which its partial epoch ends, and the draws ``chosen`` there.
 
-    That block's documents are taken in random order as long as they fit. The smallest one left over
-    is added if that comes nearer to the target.
+    That block's documents are taken in random order as long as they fit. A long one that comes late
+    can leave a wide gap, so a second try starts with the smallest one left over, and the closer fit
+    counts. One more document is added if that comes nearer to the target.
     """
     sizes = census.groupBy("number", "block", "blocks", "rest").agg(F.sum("size").alias("words"))
     sizes = sizes.withColumn("chunk", F.expr("block div ceil(sqrt(blocks))"))
@@ -195,21 +200,26 @@ def _edge_blocks(census: DataFrame) -> DataFrame:
         .selectExpr("number", "block", "rest - before AS room")
     )
     first_fit = """aggregate(
-        members,
+        {},
         struct(room, cast(array() AS array<long>) AS draws),
         (state, one) -> IF(
             one.size > state.room,
             state,
             struct(state.room - one.size AS room, state.draws || array(one.draw) AS draws)))"""
     left_over = "filter(members, member -> NOT array_contains(fit.draws, member.draw))"
+    smallest_left = F.expr(f"array_min(transform({left_over}, m -> (m.size, m.draw)))")
+    next_first = "array_distinct(filter(members, member -> member.draw = next.draw) || members)"
     return (
         census.join(edges, ["number", "block"])
         .groupBy("number", "block", "room", "draw")
         .agg(F.sum("size").alias("size"))
         .groupBy("number", "block", "room")
         .agg(F.expr("sort_array(collect_list(struct(draw, size))) AS members"))
-        .withColumn("fit", F.expr(first_fit))
-        .withColumn("next", F.expr(f"array_min(transform({left_over}, m -> (m.size, m.draw)))"))
+        .withColumn("fit", F.expr(first_fit.format("members")))
+        .withColumn("next", smallest_left)
+        .withColumn("refit", F.expr(first_fit.format(next_first)))
+        .withColumn("fit", F.expr("IF(refit.room < fit.room, refit, fit)"))
+        .withColumn("next", smallest_left)
         .selectExpr(
             "number",
             "block",

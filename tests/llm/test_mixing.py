@@ -66,6 +66,24 @@ def test_a_hot_and_a_tiny_source_mix_evenly_however_they_are_partitioned(spark,
     assert again.collect() == mixed.collect()
 
 
+def test_a_long_document_leaves_no_gap_wherever_it_is_drawn(spark):
+    sizes = [500, *[10] * 40]
+    rows = [(no, "w " * sizes[no % 41], None, f"s{no // 41}") for no in range(41 * 12)]
+    documents = corpus(spark, rows)
+    plan = plan_mix(documents, lambda names: dict.fromkeys(names, 1), word_count(), share=2 / 3)
+    taken = mix_sources(documents, plan, word_count()).groupBy("source").agg(F.sum(word_count()))
+    assert [words for _, words in taken.collect()] == [600] * 12
+
+
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_equally_long_documents_under_one_id_spread_over_all_shards(spark, doc_id):
+    documents = corpus(spark, [(doc_id, f"text {no}", None, "a") for no in range(2000)])
+    plan = plan_mix(documents, {"a": 1}, word_count(), share=0.5)
+    taken = mix_sources(documents, plan, word_count(), shards=4, block_documents=4).collect()
+    assert len(taken) == len({row.text for row in taken}) == 1000
+    assert max(Counter(row.shard for row in taken).values()) < 350
+
+
 def test_odd_rows_and_no_rows(spark):
     documents = with_clashing_columns(corpus(spark, odd_rows()))
     plan = plan_mix(documents, cycling_weights, word_count(), share=3)
