@@ -20,6 +20,7 @@ from playmart.llm.corpus import read_documents
 from playmart.llm.cutting_stock import Plan, plan_bins
 from playmart.llm.running_totals import with_total_before
 from playmart.llm.tokens import Encoder, default_tokenizer_file
+from playmart.operators.skew import SALT, HotKeys
 from playmart.session import materialize
 
 SEQUENCE_LENGTH = 2048
@@ -64,13 +65,14 @@ def place_pieces(
     ``pieces`` needs ``doc_id``, ``start`` and ``length``; other columns are carried along. Lengths
     are rounded up to ``length_classes`` steps for planning, which bounds the linear program and
     wastes half a step per piece. Pieces of one class are ranked by a hash of their values, so
-    reruns agree and neighbours in the input end up apart.
+    reruns agree and neighbours in the input end up apart. Only a piece with too many identical
+    copies for one task is also ranked by where each copy is stored.
     """
     pieces = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("piece"))
     classes = min(length_classes, sequence_length)
     grade = F.expr(f"(piece.length * {classes} - 1) div {sequence_length} + 1")
     graded = pieces.withColumns({"grade": grade, "draw": F.xxhash64("piece")})
-    graded = materialize(graded, "pieces")
+    graded = _with_copies_parted(materialize(graded, "pieces"))
 
     demand = np.zeros(classes + 1, np.int64)
     for size, count in graded.groupBy("grade").count().collect():
@@ -87,9 +89,9 @@ def place_pieces(
 def assemble_sequences(
     placed: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0
 ) -> DataFrame:
-    """One row per sequence: its padded ``input_ids``, the ``n_tokens`` before the padding, and its
-    ``pieces``, from which a trainer can mask attention between documents.
+    """One row per sequence: its padded ``input_ids``, and the ``n_tokens`` before the padding.
 
+    From its ``pieces`` a trainer can mask attention between documents.
     """
 
     def padded(joined: pa.Array, lengths: pa.Array) -> pa.Array:
@@ -119,6 +121,15 @@ def run_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return place_pieces(pieces.selectExpr(*columns))
 
 
+def _with_copies_parted(pieces: DataFrame) -> DataFrame:
+    """Vary the ``draw`` among the copies of a hot piece, such as that of rows that are all null."""
+    hot = HotKeys.probe(pieces, ["draw"])
+    if not hot:
+        return pieces
+    parted = hot.scatter(pieces).withColumn("draw", F.col("draw").bitwiseXOR(F.col(SALT)))
+    return materialize(parted.drop(SALT), "pieces")
+
+
 def _sequence_of(plan: Plan, demand: np.ndarray) -> Column:
     """The sequence of the piece that has ``before`` others ahead of it in its ``grade``.
 

@@ -8,9 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from playmart.llm import packing
 from playmart.llm.corpus import read_documents
 from playmart.llm.cutting_stock import count_bins, plan_bins
 from playmart.llm.packing import assemble_sequences, cut_into_pieces, place_pieces, run_packing
+from playmart.llm.running_totals import with_total_before
 from playmart.llm.tokens import Encoder, default_tokenizer_file
 from tests.llm.support import corpus, odd_rows, with_clashing_columns
 from tests.support import bag
@@ -83,5 +85,19 @@ def test_odd_rows_can_be_read_back(spark, no_broadcast, ids_of, length, id_bytes
     )
 
 
+def test_a_flood_of_identical_pieces_is_ranked_in_several_chunks(spark, monkeypatch):
+    chunks = Counter()
+
+    def counting(rows, *arguments):
+        chunks.update(row.chunk for row in rows.select("chunk").collect())
+        return with_total_before(rows, *arguments)
+
+    monkeypatch.setattr(packing, "with_total_before", counting)
+    pieces = spark.range(0, 16_000, 1, 8).selectExpr("7L AS doc_id", "0L AS start", "1L AS length")
+    placed = place_pieces(pieces, sequence_length=16).select("sequence_id", "offset")
+    assert bag(placed) == bag(divmod(place, 16) for place in range(16_000))
+    assert max(chunks.values()) <= 8_000
+
+
 def test_no_documents_give_no_sequences(spark):
     assert assemble_sequences(place_pieces(cut_into_pieces(corpus(spark, [])))).isEmpty()
