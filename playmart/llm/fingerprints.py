@@ -64,9 +64,9 @@ def fingerprint(documents: DataFrame, ranks: np.ndarray) -> DataFrame:
 
 
 def compare_texts(rows: DataFrame, others: Sequence[str], ranks: np.ndarray) -> DataFrame:
-    """Add ``fingerprint``, and for each of the text columns ``others``, ``<other>_fingerprint`` and
-    ``near_<other>``, its ``likeness`` to ``text``.
+    """Fingerprint ``text`` and each of the text columns ``others``, and compare them in one pass.
 
+    Adds ``fingerprint``, ``<other>_fingerprint``, and their ``likeness`` as ``near_<other>``.
     """
 
     def describe(texts: Texts, *other_texts: Texts) -> list:
@@ -80,6 +80,19 @@ def compare_texts(rows: DataFrame, others: Sequence[str], ranks: np.ndarray) ->
     return annotate(rows, f"fingerprint string{added}", describe, "text", *others)
 
 
+def compare_fingerprints(rows: DataFrame, one: str, other: str) -> DataFrame:
+    """Add the ``likeness`` of two columns of stored fingerprints, made under the same ranks.
+
+    No text is needed, so two crawls joined by id show how much each page has changed. The likeness
+    is null where a fingerprint is missing, as after an outer join.
+    """
+
+    def compared(*spelled: str) -> float | None:
+        return likeness(*map(base64.b64decode, spelled)) if all(spelled) else None
+
+    return annotate(rows, "likeness double", lambda *sides: [[*map(compared, *sides)]], one, other)
+
+
 def run_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every document."""
     documents = read_documents(spark, data_dir)

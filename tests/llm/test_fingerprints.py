@@ -5,6 +5,7 @@ import pytest
 
 from playmart.llm.__main__ import main
 from playmart.llm.fingerprints import (
+    compare_fingerprints,
     compare_texts,
     digests,
     fingerprint,
@@ -58,6 +59,22 @@ def test_odd_rows_and_no_rows(spark, ranks):
     assert fingerprint(nothing, fit_entropy_ranks(nothing)).isEmpty()
 
 
+def test_two_crawls_are_compared_by_their_stored_fingerprints(spark, ranks):
+    draw = random.Random(2)
+    page, other = prose(draw, 400), prose(draw, 400)
+    crawls = {
+        "old": [(1, page), (2, page), (3, page), (4, None), (5, page)],
+        "new": [(1, page), (2, page[:1400] + other[1400:]), (3, other), (4, ""), (6, page)],
+    }
+    old, new = (
+        fingerprint(corpus(spark, rows), ranks).selectExpr("doc_id", f"fingerprint AS {name}")
+        for name, rows in crawls.items()
+    )
+    compared = compare_fingerprints(old.join(new, "doc_id", "full"), "old", "new")
+    found = dict(compared.select("doc_id", "likeness").collect())
+    assert found == {1: 1, 2: pytest.approx(0.5, abs=0.13), 3: 0, 4: 1, 5: None, 6: None}
+
+
 def test_the_command_writes_a_fingerprint_per_document(spark, sample_data, tmp_path):
     main(["fingerprints", "--data", sample_data("sf0.001"), "--output", f"{tmp_path}/out"])
     documents = spark.read.parquet(f"{sample_data('sf0.001')}/documents.parquet")
