@@ -21,14 +21,17 @@ from playmart.llm.batches import Texts, annotate, list_column, summarise
 from playmart.llm.block_max import BlockMaxIndex, Vector
 from playmart.llm.corpus import bounded_sample, held_out, read_corpus_table, read_documents
 from playmart.llm.logistic import minimise
+from playmart.llm.near_duplicates import BottomK
+from playmart.llm.similar_sets import group_similar
 from playmart.llm.words import Words, count_values, places_in, split_words
-from playmart.session import materialize
+from playmart.session import materialize, materialize_steps
 
 # A word tells of toxicity if it multiplies the odds by this much, at this log-likelihood ratio.
 _LEAST_ODDS_RATIO = 5
 _LEAST_EVIDENCE = 8
-_LENGTH_CLASSES = 64
-_FEWEST_LENGTHS = 3
+# Texts are near copies from this Jaccard similarity of their shingles on.
+_COPY_SIMILARITY = 0.7
+_COPY_SHINGLE_WORDS = 3
 _STEM_LETTERS = 5
 # A neighbour's vote falls by a factor of e over this cosine distance.
 _REACH = 0.25
@@ -88,7 +91,7 @@ def fit_toxicity_model(
     sample = bounded_sample(usable, max_examples, F.xxhash64("doc_id", "toxic"))
     sample = F.broadcast(materialize(sample.selectExpr("doc_id", "int(toxic) AS toxic"), "labels"))
     texts = documents.select("doc_id", "text")
-    vocabulary = _telling_words(texts.join(sample, "doc_id"), max_terms)
+    vocabulary = _telling_words(_examples(texts.join(sample, "doc_id")), max_terms)
 
     def describe(batch: Texts) -> Iterator:
         return map(list_column, zip(*_term_counts(batch, vocabulary)))
@@ -144,49 +147,58 @@ def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", "held_out", "score", "predicted", "evidence")
 
 
-def _telling_words(labelled: DataFrame, limit: int) -> np.ndarray:
-    """The sorted hashes of the words and stems that toxic texts have far more often.
+def _examples(labelled: DataFrame) -> DataFrame:
+    """One row per text and label. One row per label ``represents`` each group of near copies.
 
-    Copies and near copies are about equally long. Toxic texts therefore count only as often as
-    their lengths differ, or else every rare word of one much-copied text would look toxic.
+    Only those are counted, or else every rare word of one much-copied text would look toxic.
     """
+    spark = labelled.sparkSession
+    key = F.struct(F.xxhash64("text").alias("text_hash"), "toxic")
+    distinct = labelled.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id"))
+    examples = materialize_steps(spark, lambda: distinct.withColumn("key", key), "examples")
+
+    def representatives() -> DataFrame:
+        texts, index = examples.select("key", "text"), BottomK(_COPY_SIMILARITY)
+        groups = group_similar(texts, index, _COPY_SHINGLE_WORDS, _COPY_SIMILARITY)
+        firsts = groups.groupBy("first", "key.toxic").agg(F.min("key").alias("key"))
+        return firsts.select("key", F.lit(1).alias("represents"))
+
+    chosen = materialize_steps(spark, representatives, "representatives")
+    return examples.join(F.broadcast(chosen), "key", "left")
+
+
+def _label_counts(examples: DataFrame) -> DataFrame:
+    """Every ``term`` of the examples, and how many ``toxic`` and ``clean`` groups have it."""
 
     def tally(batches: Iterator[list[Texts]]) -> Iterator[tuple]:
-        for texts, labels in batches:
-            words = split_words(texts, str.isalnum)
-            hashes, stems = _term_hashes(words)
-            pairs, _ = count_values(words.codes * len(texts) + words.owners())
-            codes, owners = np.divmod(pairs, len(texts))
-            toxic = (np.array(labels) == "1")[owners]
-            classes = (16 * np.log1p(np.diff(words.bounds))).astype(np.int64) % _LENGTH_CLASSES
-            lengths = np.zeros(len(hashes), np.int64)
-            np.bitwise_or.at(lengths, codes[toxic], 1 << classes[owners[toxic]])
-            counts = (np.bincount(codes[side], minlength=len(hashes)) for side in (toxic, ~toxic))
-            yield hashes, stems, *counts, lengths
-
-    schema = "word long, stem long, toxic long, clean long, lengths long"
-    # Linear counting. With all classes taken the logarithm is null, which `least` skips.
-    different = -_LENGTH_CLASSES * F.log(1 - F.bit_count("lengths") / _LENGTH_CLASSES)
-    sums = [F.sum("toxic"), F.sum("clean"), F.bit_or("lengths")]
-    tallies = summarise(labelled, schema, tally, "text", "toxic")
-    words = materialize(tallies.groupBy("word", "stem").agg(*sums).toDF(*tallies.columns), "words")
-    all_toxic, all_clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
+        for texts, labels, represents in batches:
+            hashes, owners, terms, _ = _split_terms(texts)
+            toxic, counted = np.array(labels) == "1", np.array(represents) == "1"
+            sides = (counted & toxic)[owners], (counted & ~toxic)[owners]
+            yield hashes, *(np.bincount(terms[side], minlength=len(hashes)) for side in sides)
+
+    schema = "term long, toxic long, clean long"
+    tallies = summarise(examples, schema, tally, "text", "toxic", "represents")
+    return tallies.groupBy("term").sum("toxic", "clean").toDF(*tallies.columns)
+
+
+def _telling_words(examples: DataFrame, limit: int) -> np.ndarray:
+    """The sorted hashes of the words and stems that toxic texts have far more often."""
+    terms = materialize(_label_counts(examples), "words")
+    all_toxic, all_clean = terms.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return np.empty(0, np.int64)
-    words = words.withColumn("toxic", F.least("toxic", different))
-    terms = words.drop("stem").union(words.groupBy("stem").agg(*sums))
 
     toxic, clean = F.col("toxic"), F.col("clean")
     scale = (all_toxic + all_clean) / (toxic + clean)
     evidence = toxic * F.log(toxic * scale / all_toxic)
     evidence += F.coalesce(clean * F.log(clean * scale / all_clean), F.lit(0))
     telling = (
-        terms.where(F.bit_count("lengths") >= _FEWEST_LENGTHS)
-        .where(toxic > clean * (_LEAST_ODDS_RATIO * all_toxic / all_clean))
+        terms.where(toxic > clean * (_LEAST_ODDS_RATIO * all_toxic / all_clean))
         .where(evidence >= _LEAST_EVIDENCE)
-        .orderBy(evidence.desc(), "word")
+        .orderBy(evidence.desc(), "term")
     )
-    return np.sort(np.array([row.word for row in telling.take(limit)], np.int64))
+    return np.sort(np.array([row.term for row in telling.take(limit)], np.int64))
 
 
 def _term_hashes(words: Words) -> np.ndarray:
@@ -194,6 +206,15 @@ def _term_hashes(words: Words) -> np.ndarray:
     return np.stack([words.spelling_hashes(), ~words.spelling_hashes(_STEM_LETTERS)]).view(np.int64)
 
 
+def _split_terms(texts: Texts) -> tuple[np.ndarray, ...]:
+    """The sorted hashes of all terms, then text, term and count of each pair that occurs."""
+    words = split_words(texts, str.isalnum)
+    hashes, numbers = np.unique(_term_hashes(words).ravel(), return_inverse=True)
+    terms = numbers.reshape(2, len(numbers) // 2)[:, words.codes]
+    pairs, counts = count_values(words.owners() * len(hashes) + terms)
+    return hashes, *np.divmod(pairs, len(hashes)), counts
+
+
 def _term_counts(texts: Texts, vocabulary: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each text, the numbers of its telling words and how often each occurs."""
     words = split_words(texts, str.isalnum)

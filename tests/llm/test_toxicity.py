@@ -72,6 +72,21 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     assert_passes_through(scored, replaced=["score", "evidence"])
 
 
+def fitted(spark, toxic, clean):
+    labels = [(no, int(no < len(toxic))) for no in range(len(toxic) + len(clean))]
+    documents = corpus(spark, enumerate(toxic + clean))
+    return fit_toxicity_model(documents, tuples(spark, "doc_id bigint, toxic int", labels))
+
+
+def test_an_insult_still_tells_among_thousands_of_labels(spark):
+    draw = random.Random(1)
+    insulting = [f"{prose(draw, draw.randrange(20, 30))} blorf" for _ in range(1530)]
+    clean = insulting[1500:] + [prose(draw, 25) for _ in range(3000)]
+    model = fitted(spark, insulting[:1500], clean)
+    asked = corpus(spark, enumerate(f"{prose(draw, 25)} {end}" for end in ["", "blorf"] * 10))
+    assert [row.predicted for row in sorted(score_toxicity(asked, model).collect())] == [0, 1] * 10
+
+
 def test_without_documents_or_labels(spark):
     model = fit_toxicity_model(corpus(spark, []), tuples(spark, "doc_id bigint, toxic int", []))
     assert score_toxicity(corpus(spark, []), model).isEmpty()
