@@ -1,14 +1,16 @@
 """Exact nearest neighbours among sparse unit vectors, from a block-max inverted index.
 
-The vectors are cut into blocks, and the index keeps each term's greatest weight in each block. That
-bounds the cosine of everything in a block, so a search opens blocks from the most promising down
-and stops when the rest cannot enter its result (Ding and Suel, "Faster Top-k Document Retrieval
-Using Block-Max Indexes", SIGIR 2011).
+Most postings are light: small weights of common terms. A search adds up the others, and the norm of
+a vector's light postings bounds what those can add to its cosine. The vectors are cut into blocks,
+and only blocks whose maxima can still enter the result are opened (after Ding and Suel, "Faster
+Top-k Document Retrieval Using Block-Max Indexes", SIGIR 2011). There the light postings are looked
+up through a bit mask per term and block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 
@@ -17,48 +19,110 @@ from playmart.llm.batches import bounds_of, ranges
 # A vector is its terms in rising order, and their positive weights.
 Vector = tuple[np.ndarray, np.ndarray]
 
-_SMALLEST_BLOCK = 32
-_MOST_BLOCKS = 256
+_BLOCK = 64
+# Where a posting turns light changes only the speed.
+_LIGHT_WEIGHT = 0.02
+_VECTORS_AT_ONCE = 1024
 
 
 class BlockMaxIndex:
-    def __init__(self, vectors: Sequence[Vector], terms: int):
-        self._block_size = max(_SMALLEST_BLOCK, -(-len(vectors) // _MOST_BLOCKS))
-        blocks = -(-len(vectors) // self._block_size)
-        owners = np.repeat(np.arange(len(vectors)), [len(own) for own, _ in vectors])
-        cells = np.concatenate([np.empty(0, int), *(own for own, _ in vectors)]) * blocks
-        cells += owners // self._block_size
-        weights = np.concatenate([[], *(own for _, own in vectors)])
-
-        order = np.argsort(cells, kind="stable")
-        self._places, self._weights = owners[order] % self._block_size, weights[order]
-        self._bounds = bounds_of(np.bincount(cells, minlength=terms * blocks))
-        self._maxima = np.zeros((terms, blocks))
-        np.maximum.at(self._maxima.ravel(), cells, weights)
+    def __init__(self, vectors: Iterable[Vector], terms: int):
+        """Goes through ``vectors`` twice. Weights are kept in single precision."""
+        sizes, light, count = np.zeros(terms, np.int64), np.zeros(terms, np.int64), 0
+        for count, _, own, weights in _postings(vectors):
+            np.add.at(sizes, own, 1)
+            np.add.at(light, own[weights < _LIGHT_WEIGHT], 1)
+        blocks = -(-count // _BLOCK)
+        common = np.flatnonzero(light > blocks)
+        sizes[common] -= light[common]
+
+        # There is a list for each term, and after those one of light postings for each common term.
+        self._rows = np.full(terms, -1, np.int32)
+        self._rows[common] = np.arange(len(common))
+        self._bounds = bounds_of(np.append(sizes, light[common]))
+        self._owners = np.empty(self._bounds[-1], np.int32)
+        self._weights = np.empty(self._bounds[-1], np.float32)
+        self._masks = np.zeros((blocks, len(common)), np.uint64)
+        squares, ends = np.zeros(blocks * _BLOCK), self._bounds[:-1].copy()
+        for _, owners, lists, weights in _postings(vectors):
+            rows = self._rows[lists]
+            light = np.flatnonzero((rows >= 0) & (weights < _LIGHT_WEIGHT))
+            holders, rows = owners[light], rows[light]
+            lists[light] = terms + rows
+            np.add.at(self._masks.ravel(), holders // _BLOCK * len(common) + rows, _bits(holders))
+            np.add.at(squares, holders, weights[light].astype(float) ** 2)
+            lists, order = np.divmod(np.sort(lists * len(lists) + np.arange(len(lists))), len(lists))
+            firsts = np.flatnonzero(np.diff(lists, prepend=-1))
+            added = np.diff(firsts, append=len(lists))
+            places = ranges(ends[lists[firsts]], added)
+            self._owners[places], self._weights[places] = owners[order], weights[order]
+            ends[lists[firsts]] += added
+
+        filled = np.bitwise_count(self._masks)
+        self._before = np.cumsum(filled, axis=0, dtype=np.int32) - filled
+        self._norms = np.sqrt(squares).reshape(blocks, _BLOCK)
+        self._greatest_norms = self._norms.max(axis=1)
 
     def nearest(self, query: Vector, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and cosines of the ``k`` nearest vectors with a shared term; ties by number."""
         terms, weights = query
-        ceilings = (self._maxima[terms] * weights[:, None]).sum(axis=0) * (1 + 1e-12)
-        waiting = np.argsort(-ceilings, kind="stable")[: np.count_nonzero(ceilings)]
-        numbers, cosines, at_once = np.empty(0, int), np.empty(0), 1
-        while len(waiting):
-            more_numbers, more_cosines = self._score_blocks(query, waiting[:at_once])
-            numbers, cosines = np.append(numbers, more_numbers), np.append(cosines, more_cosines)
-            best = np.lexsort((numbers, -cosines))[:k]
-            numbers, cosines = numbers[best], cosines[best]
-            waiting, at_once = waiting[at_once:], 4 * at_once
-            if len(best) == k:
-                waiting = waiting[ceilings[waiting] >= cosines[-1]]
-        return numbers, cosines
-
-    def _score_blocks(self, query: Vector, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        terms, weights = query
-        cells = (terms * self._maxima.shape[1] + blocks[:, None]).ravel()
-        sizes = self._bounds[cells + 1] - self._bounds[cells]
-        postings = ranges(self._bounds[cells], sizes)
-        block, term = np.divmod(np.repeat(np.arange(len(cells)), sizes), len(terms))
-        slots = block * self._block_size + self._places[postings]
-        cosines = np.bincount(slots, self._weights[postings] * weights[term])
-        block, place = np.divmod(np.flatnonzero(cosines), self._block_size)
-        return blocks[block] * self._block_size + place, cosines[cosines > 0]
+        sums = self._add_up(terms, weights)
+        rows = self._rows[terms]
+        rows, weights = rows[rows >= 0], weights[rows >= 0]
+        numbers = self._contenders(sums, np.linalg.norm(weights), k)
+
+        lists = len(self._rows) + rows
+        if len(numbers) * len(rows) <= (self._bounds[lists + 1] - self._bounds[lists]).sum():
+            cosines = sums[numbers] + self._look_up(numbers, rows, weights)
+        else:
+            cosines = sums[numbers] + self._add_up(lists, weights)[numbers]
+        kept = (cosines > 0) & (cosines >= _kth_greatest(cosines, k))
+        numbers, cosines = numbers[kept], cosines[kept]
+        best = np.argsort(-cosines, kind="stable")[:k]
+        return numbers[best], cosines[best]
+
+    def _add_up(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What these lists add to the cosine of every vector."""
+        sizes = self._bounds[lists + 1] - self._bounds[lists]
+        postings = ranges(self._bounds[lists], sizes)
+        products = np.repeat(weights, sizes) * self._weights.take(postings)
+        return np.bincount(self._owners.take(postings), products, self._norms.size)
+
+    def _contenders(self, sums: np.ndarray, norm: float, k: int) -> np.ndarray:
+        """The vectors that common terms of this ``norm`` can still lift among the best ``k``."""
+        maxima = np.maximum.reduceat(sums, np.arange(0, len(sums), _BLOCK))
+        floor = _kth_greatest(maxima, k) * (1 - 1e-12)
+        blocks = np.flatnonzero(maxima + norm * self._greatest_norms >= floor)
+        opened = sums.reshape(self._norms.shape)[blocks]
+        floor = _kth_greatest(opened.ravel(), k) * (1 - 1e-12)
+        block, place = np.nonzero(opened + norm * self._norms[blocks] >= floor)
+        return blocks[block] * _BLOCK + place
+
+    def _look_up(self, numbers: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """What the light postings of these common terms add to the cosines of some vectors."""
+        cells = (numbers // _BLOCK * self._masks.shape[1])[:, None] + rows
+        masks, bits = self._masks.take(cells), _bits(numbers)
+        found = np.flatnonzero(masks & bits[:, None] != 0)
+        owner, term = np.divmod(found, len(rows))
+        postings = self._bounds[len(self._rows) + rows][term] + self._before.take(cells.take(found))
+        postings += np.bitwise_count(masks.take(found) & (bits - 1)[owner])
+        return np.bincount(owner, weights[term] * self._weights[postings], len(numbers))
+
+
+def _postings(vectors: Iterable[Vector]) -> Iterator[tuple]:
+    """For some vectors at a time: how many were read so far, and owners, terms and weights."""
+    remaining, count = iter(vectors), 0
+    while chunk := list(islice(remaining, _VECTORS_AT_ONCE)):
+        terms, weights = zip(*chunk)
+        owners = count + np.repeat(np.arange(len(chunk)), list(map(len, terms)))
+        count += len(chunk)
+        terms = np.concatenate(terms, dtype=np.int64)
+        yield count, owners, terms, np.concatenate(weights, dtype=np.float32)
+
+
+def _bits(numbers: np.ndarray) -> np.ndarray:
+    return np.uint64(1) << (numbers % _BLOCK).astype(np.uint64)
+
+
+def _kth_greatest(values: np.ndarray, k: int) -> float:
+    return np.partition(values, -k)[-k] if len(values) >= k else 0.0

@@ -1,10 +1,11 @@
 """Toxicity scores from the nearest labelled examples, which are also shown as evidence.
 
-Abuse is a few words in a long text, so over all words the nearest texts would only share a topic.
-Texts are therefore compared on the words and stems that the labels tie to toxicity, by the exact
-cosine of their TF-IDF vectors. The neighbours vote, the nearer the louder, and Platt scaling on
-leave-one-out votes turns the vote into a probability. A cosine is blind to how many telling words
-stand behind it, so the scaling also learns how much their number matters.
+Texts are compared on all their words and stems, by the exact cosine of their TF-IDF vectors. Abuse
+is a few words in a long text, so the nearest texts would only share a topic if the labels did not
+weigh the terms: up where they tie one to toxicity, down where they show it to be neutral. The
+neighbours vote, the nearer the louder, and Platt scaling on leave-one-out votes turns the vote into
+a probability. A cosine is blind to how many telling words stand behind it, so the scaling also
+learns how much their number matters.
 """
 
 from __future__ import annotations
@@ -14,125 +15,128 @@ from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.batches import Texts, annotate, list_column, summarise
+from playmart.llm.batches import Texts, annotate, summarise
 from playmart.llm.block_max import BlockMaxIndex, Vector
 from playmart.llm.corpus import bounded_sample, held_out, read_corpus_table, read_documents
 from playmart.llm.logistic import minimise
 from playmart.llm.near_duplicates import BottomK
 from playmart.llm.similar_sets import group_similar
 from playmart.llm.words import Words, count_values, places_in, split_words
-from playmart.session import materialize, materialize_steps
+from playmart.session import materialize, materialize_steps, temporary_scratch
 
-# A word tells of toxicity if it multiplies the odds by this much, at this log-likelihood ratio.
+# A word tells of toxicity if it multiplies the odds by this much. At this log-likelihood ratio that
+# is as likely as not.
 _LEAST_ODDS_RATIO = 5
-_LEAST_EVIDENCE = 8
+_EVEN_EVIDENCE = 8
+# One word that surely tells outweighs all the other words of a long text.
+_TELLING_WEIGHT = 1000
 # Texts are near copies from this Jaccard similarity of their shingles on.
 _COPY_SIMILARITY = 0.7
 _COPY_SHINGLE_WORDS = 3
 _STEM_LETTERS = 5
 # A neighbour's vote falls by a factor of e over this cosine distance.
 _REACH = 0.25
-# The weight with which the rate among texts without neighbours takes part in every vote.
+# The weight with which the rate among texts without telling words takes part in every vote.
 _PRIOR_VOTE = 0.5
 _CALIBRATION_EXAMPLES = 2000
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
-    """The sorted hashes of the telling words, and the labelled examples indexed by them."""
+class Vocabulary:
+    """The sorted hashes of the examples' terms, their weights, and the chance that each tells.
+
+    The last weight and chance are those of any term that no example has.
+    """
+
+    hashes: np.ndarray
+    weights: np.ndarray
+    telling: np.ndarray
+
+    def read(self, texts: Texts) -> Iterator[tuple[Vector, float, float]]:
+        """Each text's vector, the share of it that telling words make up, and their number."""
+        hashes, owners, terms, counts = _split_terms(texts)
+        terms = places_in(self.hashes, hashes)[terms]
+        weights, telling = (1 + np.log(counts)) * self.weights[terms], self.telling[terms]
+        weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
+        shares = np.bincount(owners, weights**2 * telling, len(texts))
+        amounts = np.bincount(owners, counts * telling, len(texts))
+        known = terms >= 0
+        bounds = np.searchsorted(owners[known], np.arange(len(texts) + 1))
+        terms, weights = terms[known], weights[known]
+        for (start, end), share, amount in zip(pairwise(bounds), shares, amounts):
+            yield (terms[start:end], weights[start:end]), share, amount
+
+
+@dataclass(frozen=True)
+class Voters:
+    """All labelled examples, indexed by all their terms."""
 
-    vocabulary: np.ndarray
-    idf: np.ndarray
     index: BlockMaxIndex
     doc_ids: np.ndarray
     labels: np.ndarray
-    neighbours: int
     base_rate: float
-    scaling: tuple[float, ...] = (1.0, 0.0, 0.0)
 
     def vote(self, numbers: np.ndarray, cosines: np.ndarray) -> float:
-        """The log-odds of toxicity among these examples, weighted by distance."""
-        weights = np.exp((cosines - 1) / _REACH)
+        """The log-odds of toxicity among these examples. One with little in common has no say."""
+        weights = cosines**2 * np.exp((cosines - 1) / _REACH)
         toxic = weights @ self.labels[numbers] + _PRIOR_VOTE * self.base_rate
         return np.log(toxic / (weights.sum() + _PRIOR_VOTE - toxic))
 
-    def judge(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[tuple]]:
-        """The score of a text with these counts of telling words, and its neighbours."""
-        if not len(terms):
-            return self.base_rate, []
-        numbers, cosines = self.index.nearest(tf_idf(terms, counts, self.idf), self.neighbours)
-        inputs = _scaling_inputs(self.vote(numbers, cosines), counts)
-        score = np.exp(-np.logaddexp(0, -np.dot(self.scaling, inputs)))
-        evidence = self.doc_ids[numbers], cosines, self.labels[numbers]
-        return score, list(zip(*(column.tolist() for column in evidence)))
 
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The vocabulary and the examples, which each worker loads once, and the votes' scaling."""
+
+    vocabulary: Broadcast[Vocabulary]
+    voters: Broadcast[Voters]
+    neighbours: int
+    scaling: tuple[float, ...] = (1.0, 0.0, 0.0)
 
-def tf_idf(terms: np.ndarray, counts: np.ndarray, idf: np.ndarray) -> Vector:
-    weights = (1 + np.log(counts)) * idf[terms]
-    return terms, weights / np.linalg.norm(weights)
+    def judge(self, vector: Vector, share: float, amount: float) -> tuple[float, list[tuple]]:
+        """The score of a text that the vocabulary has read, and its neighbours."""
+        voters = self.voters.value
+        numbers, cosines = voters.index.nearest(vector, self.neighbours)
+        if not len(numbers):
+            return voters.base_rate, []
+        inputs = _scaling_inputs(voters.vote(numbers, cosines), share, amount)
+        evidence = voters.doc_ids[numbers], cosines, voters.labels[numbers]
+        score = _sigmoid(np.dot(self.scaling, inputs))
+        return score, list(zip(*(column.tolist() for column in evidence)))
 
 
 def fit_toxicity_model(
-    documents: DataFrame,
-    labels: DataFrame,
-    neighbours: int = 10,
-    max_examples: int = 200_000,
-    max_terms: int = 8192,
+    documents: DataFrame, labels: DataFrame, neighbours: int = 10, max_examples: int = 200_000
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` rows of ``labels`` whose ``toxic`` is 0 or 1.
 
-    They choose up to ``max_terms`` words and make up the index, which every task gets. Document
-    frequencies come from all ``documents``. Examples with the same text and label count once.
+    They weigh the words and make up the index, which every task gets. Document frequencies come
+    from all ``documents``. Examples with the same text and label count once.
     """
     usable = labels.select("doc_id", "toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     sample = bounded_sample(usable, max_examples, F.xxhash64("doc_id", "toxic"))
     sample = F.broadcast(materialize(sample.selectExpr("doc_id", "int(toxic) AS toxic"), "labels"))
     texts = documents.select("doc_id", "text")
-    vocabulary = _telling_words(_examples(texts.join(sample, "doc_id")), max_terms)
-
-    def describe(batch: Texts) -> Iterator:
-        return map(list_column, zip(*_term_counts(batch, vocabulary)))
-
-    counted = annotate(texts, "terms array<int>, counts array<int>", describe, "text")
-    counted = materialize(counted.withColumn("text", F.xxhash64("text")), "terms")
-    frequencies = np.zeros(len(vocabulary))
-    for term, count in counted.select(F.explode("terms")).groupBy("col").count().collect():
-        frequencies[term] = count
-    idf = np.log((1 + counted.count()) / (1 + frequencies)) + 1
-
-    examples = counted.join(sample, "doc_id").groupBy("text", "toxic", "terms", "counts")
-    table = examples.agg(F.min("doc_id").alias("doc_id")).toArrow().to_pandas()
-    table = table.sort_values(["text", "toxic"])
-    silent = table.toxic[table.terms.map(len) == 0]
-    table = table.drop(silent.index)
-    vectors = [tf_idf(terms, counts, idf) for terms, counts in zip(table.terms, table.counts)]
-    # Examples with the same heaviest term share blocks, which makes the blocks' bounds tight.
-    order = np.argsort([terms[weights.argmax()] for terms, weights in vectors], kind="stable")
-    vectors = [vectors[place] for place in order]
-    model = ToxicityModel(
-        vocabulary,
-        idf,
-        BlockMaxIndex(vectors, len(vocabulary)),
-        table.doc_id.to_numpy()[order],
-        table.toxic.to_numpy()[order],
-        neighbours,
-        base_rate=(silent.sum() + 0.1) / (len(silent) + 1),
-    )
-    return replace(model, scaling=_platt_scaling(model, vectors, table.counts.to_numpy()[order]))
+    examples = _examples(texts.join(sample, "doc_id"))
+
+    context = documents.sparkSession.sparkContext
+    vocabulary = context.broadcast(_vocabulary(texts, examples))
+    model = ToxicityModel(vocabulary, context.broadcast(_voters(examples, vocabulary)), neighbours)
+    return replace(model, scaling=_platt_scaling(model, examples))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
     """Add ``score``, ``predicted`` (1 from ``threshold`` on), and the neighbours as ``evidence``.
 
-    A text without any telling word, a null or empty one too, has no evidence and gets the rate of
-    toxicity among such examples. Without any labels that is 0.1.
+    A text that shares no word or stem with any example, a null or empty one too, has no evidence.
+    It gets the rate of toxicity among examples without telling words, or 0.1 without any labels.
     """
 
     def describe(texts: Texts) -> Iterator:
-        return zip(*(model.judge(*counted) for counted in _term_counts(texts, model.vocabulary)))
+        return zip(*(model.judge(*read) for read in model.vocabulary.value.read(texts)))
 
     schema = "score double, evidence array<struct<doc_id:long, cosine:double, toxic:int>>"
     scored = annotate(documents, schema, describe, "text")
@@ -182,23 +186,74 @@ def _label_counts(examples: DataFrame) -> DataFrame:
     return tallies.groupBy("term").sum("toxic", "clean").toDF(*tallies.columns)
 
 
-def _telling_words(examples: DataFrame, limit: int) -> np.ndarray:
-    """The sorted hashes of the words and stems that toxic texts have far more often."""
-    terms = materialize(_label_counts(examples), "words")
-    all_toxic, all_clean = terms.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not all_toxic or not all_clean:
-        return np.empty(0, np.int64)
-
-    toxic, clean = F.col("toxic"), F.col("clean")
+def _vocabulary(texts: DataFrame, examples: DataFrame) -> Vocabulary:
+    """Every term of the examples, with a positive weight."""
+    counts = _label_counts(examples).toArrow().sort_by("term")
+    hashes, toxic, clean = (column.to_numpy() for column in counts.columns)
+    toxic, clean = np.append(toxic, 0), np.append(clean, 0)
+    frequencies = np.append(_document_frequencies(texts, hashes), 0)
+    idf = np.log((1 + texts.count()) / (1 + frequencies)) + 1
+    telling = _telling_chances(toxic, clean)
+    # The more texts have a word without its telling, the smaller a leaning it can still hide.
+    doubt = 1 / np.sqrt(1 + toxic + clean)
+    return Vocabulary(hashes, idf * (doubt + _TELLING_WEIGHT * telling**2), telling)
+
+
+def _telling_chances(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """For terms with these counts, the chance that toxic texts really have them far more often."""
+    all_toxic, all_clean = float(toxic.sum()), float(clean.sum())
+    chances = np.zeros(len(toxic))
+    leaning = toxic * all_clean > clean * (_LEAST_ODDS_RATIO * all_toxic)
+    toxic, clean = toxic[leaning], clean[leaning]
     scale = (all_toxic + all_clean) / (toxic + clean)
-    evidence = toxic * F.log(toxic * scale / all_toxic)
-    evidence += F.coalesce(clean * F.log(clean * scale / all_clean), F.lit(0))
-    telling = (
-        terms.where(toxic > clean * (_LEAST_ODDS_RATIO * all_toxic / all_clean))
-        .where(evidence >= _LEAST_EVIDENCE)
-        .orderBy(evidence.desc(), "term")
-    )
-    return np.sort(np.array([row.term for row in telling.take(limit)], np.int64))
+    evidence = toxic * np.log(toxic * scale / all_toxic)
+    evidence += clean * np.log(np.maximum(clean, 1) * scale / all_clean)
+    chances[leaning] = _sigmoid(evidence - _EVEN_EVIDENCE)
+    return chances
+
+
+def _document_frequencies(texts: DataFrame, known: np.ndarray) -> np.ndarray:
+    def tally(batches: Iterator[list[Texts]]) -> Iterator[tuple]:
+        totals = np.zeros(len(known), np.int64)
+        for (batch,) in batches:
+            hashes, _, terms, _ = _split_terms(batch)
+            places = places_in(known, hashes)
+            totals[places[places >= 0]] += np.bincount(terms)[places >= 0]
+        yield np.flatnonzero(totals), totals[totals > 0]
+
+    tallies = summarise(texts, "term long, texts long", tally, "text")
+    terms, totals = tallies.groupBy("term").sum("texts").toArrow().columns
+    return np.bincount(terms.to_numpy(), totals.to_numpy(), len(known))
+
+
+@dataclass(frozen=True)
+class _StoredVectors:
+    """The vectors in a table, fetched a partition at a time so that only the index holds all."""
+
+    rows: DataFrame
+
+    def __iter__(self) -> Iterator[Vector]:
+        for terms, weights in self.rows.toLocalIterator():
+            yield np.frombuffer(terms, np.int32), np.frombuffer(weights, np.float32)
+
+
+def _voters(examples: DataFrame, vocabulary: Broadcast[Vocabulary]) -> Voters:
+    def describe(texts: Texts) -> Iterator:
+        rows = (
+            (terms.astype(np.int32).tobytes(), weights.astype(np.float32).tobytes(), share)
+            for (terms, weights), share, _ in vocabulary.value.read(texts)
+        )
+        return zip(*rows)
+
+    with temporary_scratch(examples.sparkSession):
+        vectors = annotate(examples, "terms binary, weights binary, share double", describe, "text")
+        ordered = materialize(vectors.drop("text"), "vectors").orderBy("key")
+        table = ordered.select("doc_id", "toxic", 1 - F.col("share")).toArrow()
+        stored = _StoredVectors(ordered.select("terms", "weights"))
+        index = BlockMaxIndex(stored, len(vocabulary.value.hashes))
+    doc_ids, labels, silence = (column.to_numpy() for column in table.columns)
+    silent = labels[silence > 0.5]
+    return Voters(index, doc_ids, labels, base_rate=(silent.sum() + 0.1) / (len(silent) + 1))
 
 
 def _term_hashes(words: Words) -> np.ndarray:
@@ -215,33 +270,37 @@ def _split_terms(texts: Texts) -> tuple[np.ndarray, ...]:
     return hashes, *np.divmod(pairs, len(hashes)), counts
 
 
-def _term_counts(texts: Texts, vocabulary: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each text, the numbers of its telling words and how often each occurs."""
-    words = split_words(texts, str.isalnum)
-    terms = places_in(vocabulary, _term_hashes(words))[:, words.codes]
-    width = len(vocabulary) + 1
-    pairs, counts = count_values((words.owners() * width + terms)[terms >= 0])
-    bounds = np.searchsorted(pairs, np.arange(len(texts) + 1) * width)
-    return [(pairs[start:end] % width, counts[start:end]) for start, end in pairwise(bounds)]
+def _sigmoid(logits: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -logits))
 
 
-def _scaling_inputs(vote: float, counts: np.ndarray) -> tuple[float, ...]:
-    return vote, np.log2(counts.sum()), 1.0
+def _scaling_inputs(vote: float, share: float, amount: float) -> tuple[float, ...]:
+    """The number of telling words matters only as far as they, and not others, found the voters."""
+    return vote, share * np.log2(max(amount, 1)), share
 
 
-def _platt_scaling(model: ToxicityModel, vectors: list[Vector], counts: np.ndarray) -> tuple:
+def _platt_scaling(model: ToxicityModel, examples: DataFrame) -> tuple:
     """The scaling that fits the labels to the votes of each example's other neighbours."""
-    chosen = np.random.default_rng(0).permutation(len(vectors))[:_CALIBRATION_EXAMPLES]
-    inputs, labels = np.ones((len(chosen), len(model.scaling))), model.labels[chosen]
-    for row, own in zip(inputs, chosen):
-        numbers, cosines = model.index.nearest(vectors[own], model.neighbours + 1)
-        others = np.flatnonzero(numbers != own)[: model.neighbours]
-        row[:] = _scaling_inputs(model.vote(numbers[others], cosines[others]), counts[own])
+
+    def describe(texts: Texts, doc_ids: Texts) -> Iterator:
+        voters, rows = model.voters.value, []
+        for (vector, *telling), own in zip(model.vocabulary.value.read(texts), doc_ids):
+            numbers, cosines = voters.index.nearest(vector, model.neighbours + 1)
+            others = np.flatnonzero(voters.doc_ids[numbers] != int(own))[: model.neighbours]
+            rows.append(_scaling_inputs(voters.vote(numbers[others], cosines[others]), *telling))
+        return zip(*rows)
+
+    examples = examples.orderBy("key").limit(_CALIBRATION_EXAMPLES)
+    schema = "vote double, amount double, share double"
+    votes = annotate(examples, schema, describe, "text", "doc_id")
+    table = votes.select("vote", "amount", "share", "toxic").toArrow().to_pandas()
+    table = table.sort_values(list(table.columns)).to_numpy(float)
+    inputs, labels = table[:, :-1], table[:, -1]
     unscaled = np.array(model.scaling)
 
     def loss(scaling: np.ndarray) -> tuple[float, np.ndarray]:
         logits, moved = inputs @ scaling, scaling - unscaled
         value = (np.logaddexp(0, logits) - labels * logits).sum() + moved @ moved / 2
-        return value, (np.exp(-np.logaddexp(0, -logits)) - labels) @ inputs + moved
+        return value, (_sigmoid(logits) - labels) @ inputs + moved
 
     return tuple(minimise(loss, unscaled))

@@ -1,6 +1,7 @@
 """The insults here are nonsense words, made up for the tests."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -20,6 +21,10 @@ from tests.llm.support import (
 from tests.support import bag, tuples
 
 
+def stems(text):
+    return {word[:5] for word in re.findall(r"\w+", (text or "").lower())}
+
+
 def test_the_index_finds_what_a_full_scan_finds():
     random = np.random.default_rng(0)
     dense = random.random((1500, 40)) * (random.random((1500, 40)) < 0.08)
@@ -33,6 +38,20 @@ def test_the_index_finds_what_a_full_scan_finds():
         assert cosines == pytest.approx(dense[100:][numbers] @ row) and len(set(numbers)) == 7
 
 
+def test_small_weights_of_common_terms_count_in_full():
+    random = np.random.default_rng(1)
+    dense = random.random((2100, 300)) * (random.random((2100, 300)) < np.geomspace(1, 0.001, 300))
+    dense *= np.geomspace(0.0001, 1, 300)
+    dense /= np.linalg.norm(dense, axis=1, keepdims=True)
+    vectors = [(np.flatnonzero(row), row[row > 0]) for row in dense]
+    index = BlockMaxIndex(vectors[100:], terms=300)
+    for query, row in zip(vectors[:100], dense):
+        for k in (7, 2000):
+            numbers, cosines = index.nearest(query, k)
+            np.testing.assert_allclose(cosines, np.sort(dense[100:] @ row)[::-1][:k], rtol=1e-6)
+            np.testing.assert_allclose(cosines, dense[100:][numbers] @ row, rtol=1e-6)
+
+
 def test_held_out_scores_are_accurate_and_calibrated(spark, sample_data):
     labels = read_corpus_table(spark, sample_data("sf0.1"), "labels")
     scored = run_toxicity(spark, sample_data("sf0.1"))
@@ -67,8 +86,10 @@ def test_copies_of_a_toxic_text_do_not_taint_its_other_words(spark):
     scored = score_toxicity(with_clashing_columns(asked), model)
     (flagged,) = scored.where("predicted = 1").collect()
     assert flagged.doc_id == 1 and {example.toxic for example in flagged.evidence} == {1}
-    cleared = scored.where("score BETWEEN 0 AND 0.01 AND size(evidence) = 0")
-    assert cleared.count() == asked.count() - 1
+    cleared = scored.where("score BETWEEN 0 AND 0.01").collect()
+    assert len(cleared) == asked.count() - 1
+    known = stems(" ".join(texts))
+    assert all(bool(row.evidence) == bool(stems(row.text) & known) for row in cleared)
     assert_passes_through(scored, replaced=["score", "evidence"])
 
 
@@ -87,6 +108,25 @@ def test_an_insult_still_tells_among_thousands_of_labels(spark):
     assert [row.predicted for row in sorted(score_toxicity(asked, model).collect())] == [0, 1] * 10
 
 
+def test_few_labels_are_enough_to_flag_the_labelled_texts(spark, sample_data):
+    labels = read_corpus_table(spark, sample_data("sf0.001"), "labels")
+    scored = run_toxicity(spark, sample_data("sf0.001"))
+    rows = scored.where("NOT held_out").join(labels, "doc_id").collect()
+    assert any(row.toxic for row in rows) and all(row.predicted == row.toxic for row in rows)
+
+
+def test_copies_with_insults_of_their_own_are_flagged(spark):
+    draw = random.Random(2)
+    copied, varied = f"{prose(draw, 80)} snarg", prose(draw, 80)
+    toxic = [copied] * 50 + [f"{edited(draw, varied, 1)} glomp" for _ in range(50)]
+    toxic += [f"{prose(draw, draw.randrange(10, 200))} blorf" for _ in range(25)]
+    model = fitted(spark, toxic, [prose(draw, draw.randrange(10, 200)) for _ in range(400)])
+    asked = corpus(spark, enumerate([copied, f"{varied} glomp", prose(draw, 80)]))
+    rows = sorted(score_toxicity(asked, model).collect())
+    assert [(row.predicted, len(row.evidence)) for row in rows] == [(1, 10), (1, 10), (0, 10)]
+    assert tuple(rows[0].evidence[0]) == (0, pytest.approx(1), 1)
+
+
 def test_without_documents_or_labels(spark):
     model = fit_toxicity_model(corpus(spark, []), tuples(spark, "doc_id bigint, toxic int", []))
     assert score_toxicity(corpus(spark, []), model).isEmpty()
