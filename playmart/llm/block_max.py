@@ -51,7 +51,8 @@ class BlockMaxIndex:
             lists[light] = terms + rows
             np.add.at(self._masks.ravel(), holders // _BLOCK * len(common) + rows, _bits(holders))
             np.add.at(squares, holders, weights[light].astype(float) ** 2)
-            lists, order = np.divmod(np.sort(lists * len(lists) + np.arange(len(lists))), len(lists))
+            keys = np.sort(lists * len(lists) + np.arange(len(lists)))
+            lists, order = np.divmod(keys, len(lists))
             firsts = np.flatnonzero(np.diff(lists, prepend=-1))
             added = np.diff(firsts, append=len(lists))
             places = ranges(ends[lists[firsts]], added)

@@ -42,7 +42,6 @@ _STEM_LETTERS = 5
 _REACH = 0.25
 # The weight with which the rate among texts without telling words takes part in every vote.
 _PRIOR_VOTE = 0.5
-_CALIBRATION_EXAMPLES = 2000
 
 
 @dataclass(frozen=True)
@@ -290,7 +289,6 @@ def _platt_scaling(model: ToxicityModel, examples: DataFrame) -> tuple:
             rows.append(_scaling_inputs(voters.vote(numbers[others], cosines[others]), *telling))
         return zip(*rows)
 
-    examples = examples.orderBy("key").limit(_CALIBRATION_EXAMPLES)
     schema = "vote double, amount double, share double"
     votes = annotate(examples, schema, describe, "text", "doc_id")
     table = votes.select("vote", "amount", "share", "toxic").toArrow().to_pandas()

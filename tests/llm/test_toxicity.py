@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.llm import toxicity
 from playmart.llm.block_max import BlockMaxIndex
 from playmart.llm.corpus import held_out, read_corpus_table
 from playmart.llm.toxicity import fit_toxicity_model, run_toxicity, score_toxicity
@@ -127,6 +128,21 @@ def test_copies_with_insults_of_their_own_are_flagged(spark):
     assert tuple(rows[0].evidence[0]) == (0, pytest.approx(1), 1)
 
 
+def test_every_example_takes_part_in_the_calibration(spark, monkeypatch):
+    losses = []
+
+    def record(loss, start):
+        losses.append(loss(np.zeros_like(start))[0] - start @ start / 2)
+        return start
+
+    monkeypatch.setattr(toxicity, "minimise", record)
+    draw = random.Random(3)
+    texts = [prose(draw, draw.randrange(5, 30)) for _ in range(5000)]
+    fitted(spark, [f"{text} blorf" for text in texts[:2100]], texts[2100:])
+    # At even odds each example adds log 2 to the loss.
+    assert losses[0] / np.log(2) == pytest.approx(len(texts))
+
+
 def test_without_documents_or_labels(spark):
     model = fit_toxicity_model(corpus(spark, []), tuples(spark, "doc_id bigint, toxic int", []))
     assert score_toxicity(corpus(spark, []), model).isEmpty()
