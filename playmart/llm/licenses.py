@@ -4,11 +4,15 @@ A logistic regression over word unigrams and bigrams puts each line into a licen
 ``unknown`` (a licence, but of no known family) or into ``none``. It is trained on damaged variants
 of the standard notices against the corpus's own paragraphs, and its probabilities are calibrated on
 held-out examples. A family is only confirmed if the line also holds most of one of its templates.
+
+A notice may be wrapped over several lines or share its line with others. So every stretch of words
+that holds most of a template is classified on its own too, wherever the lines break.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import insort
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -32,6 +36,9 @@ _VARIANTS_PER_CLASS = 200
 _DAMAGED_WORDS = 0.1
 _HELD_OUT_SHARE = 0.25
 _LINE = re.compile(r"[^\n]+")
+_WORD = re.compile(r"[^\W_]+")
+# A stretch has at most this many times the words of its template; scattered words are no notice.
+_STRETCH = 2
 
 
 @dataclass(frozen=True)
@@ -59,6 +66,50 @@ class LicenseModel:
             match = max(share for (family, _), share in matches if family == _CLASSES[best])
             yield line, _CLASSES[best], chances[line, best], round(match, 6)
 
+    def stretches(self, texts: Texts, min_match: float) -> Iterator[tuple[int, int, int]]:
+        """``(text number, start, end)`` of each stretch that holds ``min_match`` of a template.
+
+        Related licences are worded alike, so words that several families match go to the closest.
+        """
+        owners, features = _features(texts, self.grams)
+        possible = sum_rows(self.templates.T, features, owners, len(texts)).round(6) >= min_match
+        for owner in np.flatnonzero(possible.any(axis=1)):
+            taken = []
+            matches = self._matches(texts[owner], np.flatnonzero(possible[owner]), min_match)
+            for _, _, start, end, family in sorted(matches, reverse=True):
+                met = [other for other in taken if other[0] < end and start < other[1]]
+                if not met:
+                    taken.append([start, end, family])
+                elif len(met) == 1 and met[0][2] == family:
+                    met[0][:2] = min(start, met[0][0]), max(end, met[0][1])
+            yield from ((owner, start, end) for start, end, _ in taken)
+
+    def _matches(self, text: str, templates: np.ndarray, min_match: float) -> Iterator[tuple]:
+        """``(match, n-grams, start, end, family)`` of the closest and tightest matches."""
+        words = split_words([text], str.isalnum)
+        hashes = words.spelling_hashes()[words.codes]
+        ends = words.starts + np.diff(words.offsets)[words.codes]
+        # Words stand at the even places, and the bigram of two words between them.
+        grams = np.repeat(hashes, 2)[:-1]
+        grams[1::2] = hashes[:-1] * GOLDEN + hashes[1:]
+        grams = places_in(self.grams, grams)
+        for template in templates:
+            (family, wording), shares = _TEMPLATES[template], self.templates[template]
+            size, reach = np.count_nonzero(shares), 2 * _STRETCH * len(_WORD.findall(wording))
+            places = np.flatnonzero((grams >= 0) & (shares[grams] > 0))
+            stops = np.searchsorted(places, places + reach)
+            windows = []
+            for first in np.flatnonzero((stops - np.arange(len(places))) / size >= min_match):
+                _, news = np.unique(grams[places[first : stops[first]]], return_index=True)
+                if len(news) / size >= min_match:
+                    low, high = places[first] // 2, (places[first + news.max()] + 1) // 2
+                    windows.append((len(news), low - high, low, high))
+            free = np.ones(len(hashes), bool)
+            for held, _, low, high in sorted(windows, reverse=True):
+                if free[low : high + 1].all():
+                    free[low : high + 1] = False
+                    yield held / size, held, int(words.starts[low]), int(ends[high]), family
+
 
 def fit_license_model(documents: DataFrame, max_paragraphs: int = 2000) -> LicenseModel:
     """Train against one paragraph each of at most ``max_paragraphs`` documents.
@@ -94,11 +145,12 @@ def fit_license_model(documents: DataFrame, max_paragraphs: int = 2000) -> Licen
 def scan_licenses(
     documents: DataFrame, model: LicenseModel, min_probability: float = 0.5, min_match: float = 0.7
 ) -> DataFrame:
-    """Add ``licenses``, the sorted confirmed families, and ``notices``, every line that names one.
+    """Add ``licenses``, the sorted confirmed families, and ``notices``, every place that names one.
 
     A notice has ``start``, ``end``, ``family``, ``probability``, ``template_match`` (the share of
     the nearest template's n-grams that it holds) and ``confirmed``. Its family is ``unknown``
-    unless one reaches ``min_probability``. Null and empty texts have two empty lists.
+    unless one reaches ``min_probability``. It spans its line, or only its own words if no line
+    confirms it alone. Null and empty texts have two empty lists.
     """
 
     def describe(texts: Texts) -> tuple:
@@ -108,6 +160,22 @@ def scan_licenses(
         for number, family, probability, match in found:
             owner, line = lines[number]
             notices[owner].append((*line.span(), family, probability, match, match >= min_match))
+
+        stretches = list(model.stretches(texts, min_match))
+        wordings = [texts[owner][start:end] for owner, start, end in stretches]
+        for number, family, probability, match in model.classify(wordings, min_probability):
+            if match < min_match:
+                continue
+            owner, start, end = stretches[number]
+            met = [own for own in notices[owner] if own[0] < end and start < own[1]]
+            others = [own for own in met if not (own[2] == family and own[-1])]
+            # A line with part of this notice needs none of its own, unless its rest reads as one.
+            for own in others:
+                rest = f"{texts[owner][own[0] : start]} {texts[owner][end : own[1]]}"
+                if not any(model.classify([rest], min_probability)):
+                    notices[owner].remove(own)
+            if others == met:
+                insort(notices[owner], (start, end, family, probability, match, True))
         return [sorted({notice[2] for notice in own if notice[-1]}) for own in notices], notices
 
     schema = """licenses array<string>, notices array<struct<

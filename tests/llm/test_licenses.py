@@ -1,8 +1,11 @@
+import itertools
 import random
+import textwrap
 
 import pytest
 
 from playmart.llm.corpus import read_documents
+from playmart.llm.license_notices import GRANTS, NAMES
 from playmart.llm.licenses import fit_license_model, run_license_scan, scan_licenses
 from tests.llm.support import assert_passes_through, corpus, odd_rows, prose, with_clashing_columns
 
@@ -50,6 +53,29 @@ def test_other_wordings_and_unknown_licences(spark, model):
     assert [(notice.family, notice.confirmed) for notice in unknown.notices] == [("unknown", False)]
 
 
+def test_wrapped_grants_are_confirmed(spark, model):
+    expected = {
+        textwrap.indent(textwrap.fill(grant, width), margin): [family]
+        for family, grants in GRANTS.items()
+        for grant, width, margin in itertools.product(grants, (30, 72, 80), ("", " * "))
+    }
+    rows = scan_licenses(corpus(spark, enumerate(expected)), model).collect()
+    assert {row.text: row.licenses for row in rows} == expected
+    assert all(notice.confirmed for row in rows for notice in row.notices)
+
+
+def test_every_licence_of_a_line_is_confirmed(spark, model):
+    expected = {
+        f"Released under the {NAMES[a][0]} or the {NAMES[b][0]}.": sorted([a, b])
+        for a, b in itertools.permutations(NAMES, 2)
+    }
+    families = ["bsd", "isc", "lgpl", "mit"]
+    filler = f". {prose(random.Random(1), 200)}. "
+    expected[filler.join(GRANTS[family][-1] for family in families)] = families
+    rows = scan_licenses(corpus(spark, enumerate(expected)), model).collect()
+    assert {row.text: row.licenses for row in rows} == expected
+
+
 def test_a_notice_is_found_at_the_end_of_a_long_text(spark, model):
     text = f"😀{prose(random.Random(0), 100_000)}\n{SAMPLE_NOTICES['mit']}\n"
     (notice,) = scan_licenses(corpus(spark, [(1, text)]), model).first().notices
