@@ -2,8 +2,8 @@
 
 A paragraph is a line, together with the blank lines before it. Paragraphs that collide in a band
 are compared exactly, and linked ones form components. The first paragraph of each component always
-stays, so no content is lost from the corpus as a whole. What is left is then searched for passages
-that stand inside a paragraph.
+stays, so no content is lost from the corpus as a whole. The whole texts are also searched for
+passages that start or end inside a paragraph, and what either search finds is removed.
 """
 
 from __future__ import annotations
@@ -100,27 +100,25 @@ def remove_repeated_passages(
         return materialize_steps(spark, gather, name).hint("shuffle_hash")
 
     runs = listed("runs", lambda: _repeated_runs(texts, index, shingle_words, threshold, min_words))
-    left = _without_runs(texts, runs).drop("runs")
-    anchors = materialize_steps(spark, lambda: repeated_anchors(left, min_words), "anchors")
+    anchors = materialize_steps(spark, lambda: repeated_anchors(texts, min_words), "anchors")
     anchored = texts.join(anchors.hint("shuffle_hash"), "document").dropDuplicates(["document"])
-    pasted = listed("pasted", lambda: embedded_passages(_without_runs(anchored, runs), min_words))
-
-    def of_both(field: str) -> str:
-        return f"concat(nvl(runs.{field}, array()), nvl(pasted.{field}, array()))"
+    pasted = listed("pasted", lambda: embedded_passages(anchored, min_words))
 
     between = """zip_with(
-        array(0L) || pasted.end,
-        pasted.start || array(length(text)),
+        array(0L) || cuts.end,
+        cuts.start || array(length(text)),
         (low, high) -> substr(text, int(low) + 1, int(high - low)))"""
+    words = r"regexp_count(substr(text, int(cut.start) + 1, int(cut.end - cut.start)), r'\S+')"
     return (
-        _without_runs(rows, runs)
+        rows.join(runs, "document", "left")
         .join(pasted, "document", "left")
+        .select("row", "text", _cuts().alias("cuts"))
         .selectExpr(
             "row",
-            f"IF(pasted IS NULL, text, array_join({between}, '')) AS text",
-            f"aggregate({of_both('words')}, 0L, (sum, n) -> sum + n) AS removed_words",
-            f"size({of_both('words')}) AS removed_passages",
-            f"array_distinct({of_both('kept_doc_id')}) AS kept_in",
+            f"IF(size(cuts) = 0, text, array_join({between}, '')) AS text",
+            f"aggregate(cuts, 0L, (sum, cut) -> sum + {words}) AS removed_words",
+            "size(cuts) AS removed_passages",
+            "array_distinct(flatten(cuts.kept_in)) AS kept_in",
         )
         .select("row.*", *_ADDED)
     )
@@ -156,13 +154,46 @@ def _repeated_runs(
     )
 
 
-def _without_runs(rows: DataFrame, runs: DataFrame) -> DataFrame:
-    def stays(_: Column, place: Column) -> Column:
-        return ~F.exists("runs", lambda run: place.between(run["first"], run["last"]))
+def _cuts() -> Column:
+    """The union of a text's ``runs`` and ``pasted`` stretches, as separate spans in order."""
+
+    def span(start: Column, end: Column, kept_in: Column) -> Column:
+        start, end = start.cast("long"), end.cast("long")
+        return F.struct(start.alias("start"), end.alias("end"), kept_in.alias("kept_in"))
+
+    def of_runs(paragraphs: Column) -> Column:
+        def of_run(run: Column) -> Column:
+            heads = (F.slice(paragraphs, 1, count) for count in (run["first"], run["last"] + 1))
+            start, end = (F.length(F.array_join(head, "")) for head in heads)
+            return span(start, end, F.array(run["kept_doc_id"]))
+
+        return F.transform("runs", of_run)
+
+    def add(cuts: Column, new: Column) -> Column:
+        last = F.try_element_at(cuts, F.lit(-1))
+        end, kept_in = F.greatest(last["end"], new["end"]), F.concat(last.kept_in, new.kept_in)
+        joined = F.array_append(F.slice(cuts, 1, F.size(cuts) - 1), span(last.start, end, kept_in))
+        return (
+            F.when(new["end"] <= last["end"], cuts)
+            .when(new["start"] < last["end"], joined)
+            .otherwise(F.array_append(cuts, new))
+        )
 
-    shortened = F.array_join(F.filter(_paragraphs(), stays), "")
-    text = F.when(F.isnull("runs"), F.col("text")).otherwise(shortened)
-    return rows.join(runs, "document", "left").withColumn("text", text)
+    def keep_line_end(cut: Column) -> Column:
+        """A line that loses its tail keeps its line feed."""
+        before, last = (F.substr("text", cut[at].cast("int"), F.lit(1)) for at in ("start", "end"))
+        kept = (cut["start"] > 0) & (before != "\n") & (last == "\n")
+        return cut.withField("end", cut["end"] - kept.cast("long"))
+
+    def widest_first(a: Column, b: Column) -> Column:
+        return (2 * F.signum(a["start"] - b["start"]) + F.signum(b["end"] - a["end"])).cast("int")
+
+    # Going through a list of one splits the text once, and not once for every run.
+    runs = F.when(F.isnotnull("runs"), F.transform(F.array(_paragraphs()), of_runs)[0])
+    pasted = F.transform("pasted", lambda own: span(own.start, own.end, F.array(own.kept_doc_id)))
+    spans = F.flatten(F.array_compact(F.array(runs, pasted)))
+    nothing = F.slice(spans, 1, 0)
+    return F.transform(F.aggregate(F.array_sort(spans, widest_first), nothing, add), keep_line_end)
 
 
 def _paragraphs() -> Column:

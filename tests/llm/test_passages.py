@@ -34,20 +34,28 @@ def test_sample_loses_what_brute_force_finds_repeated(spark, sample_data):
     documents = sorted(read_documents(spark, sample_data("sf0.01")).collect())
     lines = [(id_, line) for id_, text in documents for line in text.split("\n") if line.split()]
     firsts = similar_groups([shingles(line, 5) for _, line in lines])
-    left = {id_: [] for id_, _ in documents}
+    whole, covered = {id_: [] for id_, _ in documents}, set()
     runs = itertools.groupby(enumerate(lines), lambda item: (item[1][0], firsts[item[0]] < item[0]))
     for (id_, repeats), run in runs:
         words = [word for _, (_, line) in run for word in line.split()]
-        left[id_] += [] if repeats and len(words) >= 50 else words
+        if repeats and len(words) >= 50:
+            covered.update((id_, len(whole[id_]) + place) for place in range(len(words)))
+        whole[id_] += words
 
-    seen, expected = set(), {}
-    for id_, words in left.items():
-        covered = set()
+    def uncovered():
+        return {
+            id_: [word for place, word in enumerate(words) if (id_, place) not in covered]
+            for id_, words in whole.items()
+        }
+
+    seen, left = set(), uncovered()
+    for id_, words in whole.items():
         for start in range(len(words) - 49):
             window = " ".join(words[start : start + 50]).encode().lower()
-            covered.update(range(start, start + 50) if window in seen else ())
+            if window in seen:
+                covered.update((id_, place) for place in range(start, start + 50))
             seen.add(window)
-        expected[id_] = [word for place, word in enumerate(words) if place not in covered]
+    expected = uncovered()
 
     cleaned = sorted(run_passage_removal(spark, sample_data("sf0.01")).collect())
     assert {row.doc_id: row.text.split() for row in cleaned} == expected != left
@@ -78,6 +86,20 @@ def test_first_occurrences_short_repeats_and_odd_rows_stay(spark, no_broadcast):
     assert_passes_through(cleaned)
 
 
+def test_a_passage_goes_with_its_head_and_tail_inside_other_lines(spark):
+    draw = random.Random(4)
+    head, middle, tail = prose(draw, 20), prose(draw, 60), prose(draw, 30)
+    a, b, c, d, e, f = (prose(draw, 40) for _ in range(6))
+    passage = f"{head}\n{middle}\n{tail}"
+    texts = [f"{a} {passage} {b}", f"😀 {c} {passage} {d}", f"{e} {head}\n{middle}\n{f}"]
+    cleaned = remove_repeated_passages(corpus(spark, enumerate(texts))).orderBy("doc_id")
+    assert cleaned.select("removed_words", "removed_passages", "kept_in", "text").collect() == [
+        (0, 0, [], texts[0]),
+        (110, 1, [0], f"😀 {c}  {d}"),
+        (80, 1, [0], f"{e} \n{f}"),
+    ]
+
+
 def test_no_documents_have_no_passages(spark):
     nothing = corpus(spark, [])
     assert remove_repeated_passages(nothing).isEmpty()
