@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 from functools import reduce
 
@@ -11,6 +12,8 @@ from pyspark.sql import DataFrame
 _SMALLEST_SHARE = 256 * 2**10
 _SCAN_SHARE = 16 * 2**20
 _COPIES_PER_BLOCK = 10_000
+# Rows that a task can sort or group in a few hundred megabytes, even if they are whole events.
+_ROWS_PER_TASK = 250_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -42,6 +45,23 @@ def shuffle_tasks(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def bounded_task_count(row_count: int) -> int:
+    return math.ceil(row_count / _ROWS_PER_TASK)
+
+
+def in_bounded_tasks(
+    rows: DataFrame, row_count: int, *keys: str, ranged: bool = False
+) -> DataFrame:
+    """Partition about ``row_count`` rows by ``keys``, so that more rows give more tasks.
+
+    Adaptive execution goes by compressed bytes, which say little about the memory that a task will
+    need. It is left to decide only where one task per core is enough.
+    """
+    tasks, cores = bounded_task_count(row_count), rows.sparkSession.sparkContext.defaultParallelism
+    partition = rows.repartitionByRange if ranged else rows.repartition
+    return partition(tasks, *keys) if tasks > min(cores, shuffle_tasks(rows)) else partition(*keys)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal out, ahead of costly per-row work, an input too small for its scan to use all cores.
 

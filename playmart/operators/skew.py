@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import fits_broadcast, shuffle_tasks
+from playmart.operators.frames import fits_broadcast, in_bounded_tasks, shuffle_tasks
 from playmart.session import materialize
 
 SALT = "_salt"
@@ -23,12 +23,14 @@ _FEWEST_PROBED_ROWS = 20
 class HotKeys:
     """The hot keys, known by their hashes, and into how many ways each has to be split.
 
-    They only steer rows to tasks: results are the same whichever keys are listed.
+    They only steer rows to tasks: results are the same whichever keys are listed. ``row_count`` is
+    the probe's estimate of all rows.
     """
 
     keys: Sequence[str]
     ways_by_hash: dict[int, int]
     salt: str = SALT
+    row_count: int = 0
 
     @classmethod
     def probe(cls, rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -44,7 +46,8 @@ class HotKeys:
             for key, count in top[1:]
             if count >= _FEWEST_PROBED_ROWS
         }
-        return cls(keys, {key: n for key, n in ways.items() if n > 1})
+        row_count = round(top[0]["count"] / _PROBE_FRACTION) if top else 0
+        return cls(keys, {key: n for key, n in ways.items() if n > 1}, row_count=row_count)
 
     def __bool__(self) -> bool:
         return bool(self.ways_by_hash)
@@ -72,6 +75,21 @@ class HotKeys:
         return F.when(self.is_hot(), F.expr(f"map({entries})")[F.xxhash64(*self.keys)]).otherwise(1)
 
 
+def aggregate_within(
+    rows: DataFrame, keys: Sequence[str], aggregate: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run ``aggregate``, which groups by ``keys`` and perhaps more, in tasks of bounded size.
+
+    For groupings that leave most rows: combining those ahead of the shuffle saves little, and holds
+    a whole file split in memory. Only hot keys, and small inputs, are still combined there.
+    """
+    if fits_broadcast(rows):
+        return aggregate(rows)
+    hot = HotKeys.probe(rows, keys)
+    ordinary = aggregate(in_bounded_tasks(rows.where(~hot.is_hot()), hot.row_count, *keys))
+    return ordinary.unionByName(aggregate(rows.where(hot.is_hot()))) if hot else ordinary
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

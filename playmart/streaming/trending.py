@@ -14,6 +14,7 @@ from playmart.functions.events import SONG_KEY, has_values, is_play
 from playmart.functions.time import HOUR_MS, period_no
 from playmart.operators.pruning import Days, narrowed_to
 from playmart.operators.ranking import top_per_group
+from playmart.operators.skew import aggregate_within
 from playmart.schema import LOG_DATA, TableSpec
 from playmart.session import materialize
 from playmart.sources.keyed import KeyedTable
@@ -65,18 +66,21 @@ def stream_trending_songs(
     reach_ms = (slides_per_window - 1) * slide_ms
     window_starts = F.expr(f"sequence(ts - {reach_ms:d}, ts, {slide_ms:d})")
 
+    def per_slide(plays: DataFrame) -> DataFrame:
+        return plays.groupBy("ts", *SONG_KEY).agg(F.count("*").alias("plays"))
+
+    def per_window(counts: DataFrame) -> DataFrame:
+        windows = counts.withColumn("window_start_ts", F.explode(window_starts))
+        return windows.groupBy("window_start_ts", *SONG_KEY).agg(F.sum("plays").alias("plays"))
+
     def store(plays: DataFrame, batch: str) -> None:
-        arrived = materialize(plays.groupBy("ts", *SONG_KEY).agg(F.count("*").alias("plays")))
+        arrived = materialize(aggregate_within(plays, ["ts", *SONG_KEY], per_slide))
         slides.append(arrived, batch)
         days = Days.of(arrived)
         is_touched = days.near("window_start_ts", before_ms=reach_ms)
-        counts = (
-            narrowed_to(days.rows_near(slides.read(), reach_ms), arrived.select(*SONG_KEY))
-            .withColumn("window_start_ts", F.explode(window_starts))
-            .where(is_touched)
-            .groupBy("window_start_ts", *SONG_KEY)
-            .agg(F.sum("plays").alias("plays"))
-        )
+        nearby = narrowed_to(days.rows_near(slides.read(), reach_ms), arrived.select(*SONG_KEY))
+        # A slide is unfolded into its windows only after it has been shuffled to its song's task.
+        counts = aggregate_within(nearby, SONG_KEY, per_window).where(is_touched)
         table.upsert(chart_changes(counts, table.read(where=is_touched), size), batch)
 
     slide_start = (period_no(slide_ms) * slide_ms).alias("ts")

@@ -119,3 +119,14 @@ def test_embeddings_move_a_vector_once_per_block_and_equal_the_dense_product(spa
     found, moved = shuffled(lambda: vectors(5))
     assert np.allclose(found, unit(expected - expected.mean(axis=0)), atol=1e-4)
     assert moved < 5 * size * 560
+
+
+def test_slides_are_shuffled_before_they_unfold_into_windows(
+    spark, warehouse, tmp_path, no_broadcast, monkeypatch, capsys
+):
+    feed = str(tmp_path / "feed")
+    plays(spark, 200).write.parquet(feed)
+    watch(monkeypatch, trending, "chart_changes", lambda counts: counts.explain())
+    charts = trending.stream_trending_songs(read_feed(spark, feed, LOG_DATA), warehouse).result()
+    assert re.findall("Generate|Exchange", capsys.readouterr().out) == ["Generate", "Exchange"]
+    assert bag(charts.select("plays")) == bag([(2,)] * 40)
