@@ -130,3 +130,8 @@ def test_slides_are_shuffled_before_they_unfold_into_windows(
     charts = trending.stream_trending_songs(read_feed(spark, feed, LOG_DATA), warehouse).result()
     assert re.findall("Generate|Exchange", capsys.readouterr().out) == ["Generate", "Exchange"]
     assert bag(charts.select("plays")) == bag([(2,)] * 40)
+
+
+def test_more_sessions_are_sorted_by_more_tasks(spark, capsys):
+    attributed = attribute_logged_out_events(plays(spark, 5_000_000))
+    assert max(fixed_task_counts(attributed, capsys)) == pytest.approx(20, abs=1)
