@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.functions.time import DAY_MS, period_no
+from playmart.functions.time import DAY_MS, HOUR_MS, period_no
 from playmart.operators.frames import fits_broadcast
+from playmart.operators.skew import aggregate_within
 
 DAY_FOLDER = "epoch_day"
 _MOST_SPANS = 16
@@ -87,11 +89,24 @@ def possible_copies(stored: DataFrame, rows: DataFrame, dated: bool = False) ->
 
 
 def first_copies(rows: DataFrame, stored: DataFrame, dated: bool = False) -> DataFrame:
-    """The different ``rows`` that no ``stored`` row equals in every column."""
+    """The different events among ``rows`` that no ``stored`` row equals in every column."""
+
+    def unseen(copies: DataFrame) -> DataFrame:
+        grouped = copies.groupBy(*copies.drop("_seen").columns)
+        return grouped.agg(F.bool_or("_seen").alias("_seen")).where("NOT _seen").drop("_seen")
+
     seen = possible_copies(stored, rows, dated).withColumn("_seen", F.lit(True))
-    copies = rows.withColumn("_seen", F.lit(False)).unionByName(seen)
-    grouped = copies.groupBy(*rows.columns).agg(F.bool_or("_seen").alias("_seen"))
-    return grouped.where("NOT _seen").drop("_seen")
+    return merge_copies(rows.withColumn("_seen", F.lit(False)).unionByName(seen), unseen)
+
+
+def merge_copies(events: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Run ``merge``, which groups equal events by the columns that it is given.
+
+    An hour of a session goes to one task. Its events repeat most of their text, so they compress
+    far better side by side than scattered by a hash of all their columns.
+    """
+    placed = events.withColumn("_stretch", F.expr(f"xxhash64(sessionid, ts div {HOUR_MS})"))
+    return aggregate_within(placed, ["_stretch"], merge).drop("_stretch")
 
 
 def _spans(days: list[int]) -> list[tuple[int, int]]:

@@ -135,3 +135,17 @@ def test_slides_are_shuffled_before_they_unfold_into_windows(
 def test_more_sessions_are_sorted_by_more_tasks(spark, capsys):
     attributed = attribute_logged_out_events(plays(spark, 5_000_000))
     assert max(fixed_task_counts(attributed, capsys)) == pytest.approx(20, abs=1)
+
+
+def test_first_copies_shuffle_a_session_side_by_side(spark, no_broadcast, shuffled):
+    events = plays(spark, song="'Tune'", sessionid="id div 8", userid="'7'")
+    events = materialize(events.withColumn("useragent", F.expr("sha2(string(sessionid), 512)")))
+    firsts, moved = shuffled(lambda: first_copies(events, events.where("ts < 5000")).collect())
+    assert bag(firsts) == bag(events.where("ts >= 5000"))
+    assert moved < 50 * ROWS
+
+
+def test_first_copies_of_a_crowd_without_session_or_time(spark, no_broadcast):
+    crowd = plays(spark, 3000, sessionid="NULL", ts="NULL").union(plays(spark, 100))
+    stored = crowd.where("song = '1'")
+    assert bag(first_copies(crowd.union(crowd), stored)) == bag(crowd.subtract(stored))
