@@ -35,10 +35,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_bytes(rows: DataFrame) -> int:
+    """The session's size threshold for broadcasts; negative if it allows none."""
+    return rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner will broadcast ``rows`` under the session's size threshold."""
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_bytes(rows)
 
 
 def shuffle_tasks(rows: DataFrame) -> int:

@@ -9,7 +9,12 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playmart.operators.frames import fits_broadcast, in_bounded_tasks, shuffle_tasks
+from playmart.operators.frames import (
+    broadcast_bytes,
+    fits_broadcast,
+    in_bounded_tasks,
+    shuffle_tasks,
+)
 from playmart.session import materialize
 
 SALT = "_salt"
@@ -17,6 +22,10 @@ _RIGHT_SALT = "_right_salt"
 _PROBE_FRACTION = 0.02
 # A key seen less often than this in the probe is too small to hold a task up.
 _FEWEST_PROBED_ROWS = 20
+_POPULARITY_FRACTION = 0.1
+# What a popular key is taken to add to a broadcast, and the most partners that it may bring along.
+_BYTES_PER_POPULAR_KEY = 64
+_MOST_PARTNERS = 4
 
 
 @dataclass(frozen=True)
@@ -123,3 +132,29 @@ def salted_join(
     if right_hot:
         left, right = right_hot.replicate(left), right_hot.scatter(right)
     return left.join(right, [*keys, *salts], how).drop(*salts)
+
+
+def lookup_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+    """An inner join for a long ``left``, many of whose rows ask for a small part of ``right``.
+
+    Where ``right`` is too large to broadcast, its rows for the most popular keys still are, as many
+    as the session's threshold allows. Only the rows of ``left`` with other keys are shuffled. The
+    result is the same whichever keys count as popular. ``left`` is read several times.
+    """
+    room = broadcast_bytes(left) // _BYTES_PER_POPULAR_KEY
+    if room < 1 or fits_broadcast(right) or fits_broadcast(left):
+        return salted_join(left, right, keys, hot_right=True)
+    digest = F.xxhash64(*keys)
+    asked = left.sample(_POPULARITY_FRACTION, seed=0).groupBy(digest.alias("_popular")).count()
+    offered = right.groupBy(digest.alias("_popular")).count()
+    chosen = (
+        asked.where("count > 1")
+        .join(offered.where(F.col("count") > _MOST_PARTNERS), "_popular", "anti")
+        .orderBy(F.desc("count"), "_popular")
+        .limit(room)
+    )
+    popular = F.broadcast(materialize(chosen.select("_popular"), "popular-keys"))
+    is_popular = digest == F.col("_popular")
+    partners = materialize(right.join(popular, is_popular, "semi"), "partners")
+    others = salted_join(left.join(popular, is_popular, "anti"), right, keys, hot_right=True)
+    return left.join(F.broadcast(partners), keys).unionByName(others)

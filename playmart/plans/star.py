@@ -16,7 +16,7 @@ from playmart.functions.aggregates import total
 from playmart.functions.events import SONG_KEY, by_song_key, has_values, is_play
 from playmart.functions.time import event_time, weekday_from_sunday
 from playmart.operators.frames import union_all
-from playmart.operators.skew import salted_join
+from playmart.operators.skew import lookup_join
 from playmart.schema import (
     DIM_ARTISTS,
     DIM_SONGS,
@@ -48,7 +48,7 @@ def timed_songplays(events: DataFrame, songs: DataFrame) -> DataFrame:
     time, dash = event_time(), F.lit("-")
     # date_format would pass through the session's zone and shift times that its clocks skip.
     songplay_id = F.concat(time.cast("string"), dash, "userid", dash, "song_id")
-    return salted_join(requests, catalogue, SONG_KEY, hot_right=True).select(
+    return lookup_join(requests, catalogue, SONG_KEY).select(
         songplay_id.alias("songplay_id"),
         time.cast("date").alias("start_time"),
         F.col("userid").alias("user_id"),

@@ -149,3 +149,16 @@ def test_first_copies_of_a_crowd_without_session_or_time(spark, no_broadcast):
     crowd = plays(spark, 3000, sessionid="NULL", ts="NULL").union(plays(spark, 100))
     stored = crowd.where("song = '1'")
     assert bag(first_copies(crowd.union(crowd), stored)) == bag(crowd.subtract(stored))
+
+
+def test_plays_of_popular_songs_are_not_shuffled_to_a_large_catalogue(spark, shuffled):
+    titles = "string(IF(id % 10 = 0, id, id % 100))"
+    events = materialize(plays(spark, song=titles, useragent="sha2(string(id), 512)"))
+    songs = catalogue(spark, 5000).where("title <> '3'")
+    reissues = [song(title="1")] * 6 + [song(title="2"), song(title=None)]
+    songs = songs.union(frame(spark, SONG_DATA, reissues))
+    expected = bag(fact_songplays(events, songs))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        found, moved = shuffled(lambda: bag(fact_songplays(events, songs)))
+    assert found == expected
+    assert moved < 60 * ROWS
