@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.functions.events import has_values, is_play, listener
+from playmart.functions.events import SONG_KEY, by_song_key, has_values, is_play, listener
 from playmart.functions.time import has_date, utc_date
 from playmart.operators.pruning import Days, narrowed_to
 from playmart.operators.ranking import best_per_group
@@ -81,7 +81,8 @@ def backfill_songplays(
     )
     batch = new_batch_name()
     filled_now = unseen.select(*_CATALOGUE_KEY)
-    fact.append(fact_songplays(events, unseen), batch, attach={"backfilled": filled_now})
+    waiting = narrowed_to(events, by_song_key(unseen).select(*SONG_KEY))
+    fact.append(fact_songplays(waiting, unseen), batch, attach={"backfilled": filled_now})
     return fact.read(batch)
 
 

@@ -162,3 +162,13 @@ def test_plays_of_popular_songs_are_not_shuffled_to_a_large_catalogue(spark, shu
         found, moved = shuffled(lambda: bag(fact_songplays(events, songs)))
     assert found == expected
     assert moved < 60 * ROWS
+
+
+def test_a_backfill_shuffles_only_the_plays_of_the_late_songs(spark, warehouse, shuffled):
+    events = materialize(plays(spark, song="string(id)", useragent="sha2(string(id), 512)"))
+    fact, late = warehouse.create(FACT_SONGPLAYS), catalogue(spark, 2000)
+    known = frame(spark, SONG_DATA, [song(title="0")])
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        added, moved = shuffled(lambda: facts.backfill_songplays(fact, events, known, late))
+    assert added.count() == 1999
+    assert moved < 60 * ROWS
