@@ -6,16 +6,22 @@ their audience merge. That climbs the modularity of the listener-artist graph wi
 anyone's artists (Barber, "Modularity and community detection in bipartite networks", 2007), and it
 goes on until modularity stops rising. Weights are whole numbers, so the outcome does not depend on
 row order or partitioning. A scene is known by the name of the artist that it started from.
+
+The listens stay cached, once by artist and once by listener, with numbers in place of names. In a
+turn each side's choices are shuffled to them, so those never pass through a broadcast.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.events import has_user, has_values, is_play, listener
+from playmart.operators.frames import bounded_task_count
+from playmart.operators.graph import placed_sender
 from playmart.operators.ranking import with_place_by_count
 from playmart.operators.skew import salted_join
 from playmart.session import materialize
@@ -32,17 +38,16 @@ def artist_listens(events: DataFrame) -> DataFrame:
 def find_scenes(listens: DataFrame) -> DataFrame:
     """Each ``artist`` with its ``scene``, and ``loyalty``: the scene's part of its listening."""
     total = listens.agg(F.sum("weight")).first()[0] or 1
-    labels = listens.selectExpr("artist", "artist AS scene").distinct()
-    best, best_modularity = None, -math.inf
-    while True:
-        users = _follow(listens, labels, "user_id", total)
-        artists = _follow(listens, users.select("user_id", "scene"), "artist", total)
-        modularity = artists.agg(F.sum(F.col("surplus").cast("decimal(30,6)"))).first()[0] or 0
-        if modularity <= best_modularity:
-            return best.select("artist", "scene", "loyalty")
-        best, best_modularity = artists, modularity
-        merged = salted_join(artists, _mergers(listens, users, artists, total), "scene", "left")
-        labels = materialize(merged.selectExpr("artist", "nvl(target, scene) AS scene"), "scenes")
+    names, people = _numbered(listens, "artist"), _numbered(listens, "user_id")
+    links = listens.withColumnRenamed("weight", "tie")
+    links = salted_join(links, names.toDF("artist", "played", "artist_no"), "artist").drop("artist")
+    people = people.toDF("user_id", "heard", "user_no")
+    links = materialize(salted_join(links, people, "user_id", costly_left=True).drop("user_id"))
+
+    best = _climb(links, names.selectExpr("id", "weight", "id AS scene"), total)
+    founders = names.selectExpr("id AS scene", "artist AS founder")
+    named = salted_join(best.select("id", "scene", "loyalty"), founders, "scene").join(names, "id")
+    return materialize(named.selectExpr("artist", "founder AS scene", "loyalty"), "scenes")
 
 
 def artist_communities(events: DataFrame) -> DataFrame:
@@ -64,22 +69,54 @@ def artist_communities(events: DataFrame) -> DataFrame:
     )
 
 
-def _follow(listens: DataFrame, others: DataFrame, key: str, total: int) -> DataFrame:
-    """Put each ``key`` into its best ``scene``, given the scenes of the other side.
+def _numbered(listens: DataFrame, key: str) -> DataFrame:
+    """Each ``key`` with all its ``weight`` and an ``id`` that settles ties as the key would."""
+    weights = listens.groupBy(key).agg(F.sum("weight").alias("weight")).orderBy(key)
+    return materialize(weights.withColumn("id", F.monotonically_increasing_id()), "numbers")
+
+
+def _climb(links: DataFrame, labels: DataFrame, total: int) -> DataFrame:
+    """The artists' scenes, starting from ``labels``, at the last turn that raises modularity."""
+    cores = links.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, bounded_task_count(links.count()))
+    by_artist = links.selectExpr("artist_no AS id", "user_no AS target", "heard AS weight", "tie")
+    by_user = links.selectExpr("user_no AS id", "artist_no AS target", "played AS weight", "tie")
+    best, best_modularity = None, -math.inf
+    with placed_sender(by_artist, tasks) as to_users, placed_sender(by_user, tasks) as to_artists:
+        while True:
+            users = _follow(_ties(labels, to_users), total)
+            ties = materialize(_ties(users, to_artists), "ties")
+            artists = _follow(ties, total)
+            modularity = artists.agg(F.sum(F.col("surplus").cast("decimal(30,6)"))).first()[0] or 0
+            if modularity <= best_modularity:
+                return best
+            best, best_modularity = artists, modularity
+            merged = salted_join(artists, _mergers(ties, users, artists, total), "scene", "left")
+            labels = merged.selectExpr("id", "weight", "nvl(target, scene) AS scene")
+            labels = materialize(labels, "scenes")
+
+
+def _ties(members: DataFrame, send: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The ``tie`` of each ``id`` of the other side with each scene of these ``members``."""
+    sizes = members.groupBy("scene").agg(F.sum("weight").alias("scene_weight"))
+    return (
+        send(salted_join(members.select("id", "scene"), sizes, "scene", "left"))
+        .groupBy(F.col("target").alias("id"), "weight", "scene", "scene_weight")
+        .agg(F.sum("tie").alias("tie"))
+    )
+
+
+def _follow(ties: DataFrame, total: int) -> DataFrame:
+    """Put each ``id`` into the best ``scene`` with which it has a tie.
 
     ``surplus`` is its weight with that scene beyond chance, and ``weight`` is all its weight.
     """
-    ties = salted_join(listens, others, others.columns[0]).groupBy(key, "scene")
-    ties = materialize(ties.agg(F.sum("weight").alias("tie")), "ties")
-    shares = ties.groupBy("scene").agg((F.sum("tie") / total).alias("share"))
-    weights = ties.groupBy(key).agg(F.sum("tie").alias("weight"))
-    choice = F.expr("min(struct(weight * share - tie AS shortfall, scene, tie)) AS best")
+    shortfall = f"weight * (scene_weight / {total}) - tie AS shortfall"
     return materialize(
-        salted_join(salted_join(ties, shares, "scene"), weights, key, costly_left=True)
-        .groupBy(key, "weight")
-        .agg(choice)
+        ties.groupBy("id", "weight")
+        .agg(F.expr(f"min(struct({shortfall}, scene, tie)) AS best"))
         .selectExpr(
-            key,
+            "id",
             "weight",
             "best.scene",
             "-best.shortfall AS surplus",
@@ -89,7 +126,7 @@ def _follow(listens: DataFrame, others: DataFrame, key: str, total: int) -> Data
     )
 
 
-def _mergers(listens: DataFrame, users: DataFrame, artists: DataFrame, total: int) -> DataFrame:
+def _mergers(ties: DataFrame, users: DataFrame, artists: DataFrame, total: int) -> DataFrame:
     """Each ``scene`` that joins a ``target``: the partner with which it gains most modularity.
 
     The lighter scene moves, and only to one that stays put, so that no chain of scenes collapses.
@@ -99,9 +136,9 @@ def _mergers(listens: DataFrame, users: DataFrame, artists: DataFrame, total: in
     sizes = sides.groupBy("scene").sum("heard", "played").toDF("scene", "heard", "played")
     sizes = materialize(sizes, "scene-sizes")
 
-    homes = salted_join(listens, users.selectExpr("user_id", "scene AS home"), "user_id")
     between = (
-        salted_join(homes, artists.select("artist", "scene"), "artist", costly_left=True)
+        ties.selectExpr("id", "scene AS home", "tie AS weight")
+        .join(artists.select("id", "scene").hint("merge"), "id")
         .where("home <> scene")
         .selectExpr("stack(2, home, scene, scene, home) AS (scene, target)", "weight")
         .groupBy("scene", "target")

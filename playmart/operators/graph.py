@@ -150,9 +150,18 @@ def _sender(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     if fits_broadcast(edges):
         yield lambda values: values.join(F.broadcast(edges), "id")
         return
+    with placed_sender(edges, shuffle_tasks(edges)) as send:
+        yield send
+
+
+@contextmanager
+def placed_sender(edges: DataFrame, tasks: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that shuffles per-``id`` values to the cached ``edges`` with that ``id``."""
     hubs = HotKeys.probe(edges, ["id"])
-    placed = hubs.scatter(edges).repartition(shuffle_tasks(edges), "id", SALT).persist()
+    placed = hubs.scatter(edges).repartition(tasks, "id", SALT).persist()
     try:
+        # The planner trusts a cache's partitioning only once it is filled.
+        placed.count()
         yield lambda values: placed.join(hubs.replicate(values).hint("shuffle_hash"), ["id", SALT])
     finally:
         placed.unpersist()

@@ -172,3 +172,14 @@ def test_a_backfill_shuffles_only_the_plays_of_the_late_songs(spark, warehouse,
         added, moved = shuffled(lambda: facts.backfill_songplays(fact, events, known, late))
     assert added.count() == 1999
     assert moved < 60 * ROWS
+
+
+def test_turns_of_the_scene_search_broadcast_no_artists_or_listeners(spark, monkeypatch, capsys):
+    rows = [(f"{genre}{user}", f"{genre}{no}", 1) for genre in "ab" for user in "12" for no in "xy"]
+    listens = materialize(tuples(spark, "user_id string, artist string, weight int", rows))
+    watch(monkeypatch, scenes, "materialize", lambda rows: rows.explain())
+    found = scenes.find_scenes(listens)
+    # Two joins turn names into numbers, and two turn them back.
+    joins = re.findall(r"BroadcastHashJoin \[(?:artist|user_id|id)#", capsys.readouterr().out)
+    assert len(joins) <= 4
+    assert bag(found) == bag([(f"{genre}{no}", f"{genre}x", 1.0) for genre in "ab" for no in "xy"])
