@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playmart.functions.aggregates import total
 from playmart.operators.frames import union_all
 from playmart.plans.parsing import read_new_events, read_new_songs
 from playmart.plans.star import TableReader, star_of
-from playmart.schema import STAR_TABLES, TableSpec
+from playmart.schema import FACT_SONGPLAYS, STAR_TABLES, TableSpec
 from playmart.session import materialize
 from playmart.sources.tables import read_staging
 
@@ -18,15 +18,17 @@ def star_consistency_check(read: TableReader, events: DataFrame, songs: DataFram
     """Compare each star table, row for row and repeats included, with a rebuild from staging.
 
     ``missing_rows`` point to a load that stopped or to staging that has moved on. ``surplus_rows``
-    point to a load that appended the history again.
+    point to a load that appended the history again. The fact's rows are wide and nearly all
+    different, so their SHA-256 digests are shuffled and compared in their place.
     """
 
     def compare(spec: TableSpec) -> DataFrame:
         stored = read(spec.name).withColumn("is_stored", F.lit(True))
         expected = star_of(events, songs)(spec.name).withColumn("is_stored", F.lit(False))
+        row = [_digest(spec)] if spec == FACT_SONGPLAYS else spec.columns
         copies = (
             stored.unionByName(expected)
-            .groupBy(*spec.columns)
+            .groupBy(*row)
             .agg(F.expr("count_if(is_stored) AS have"), F.expr("count_if(NOT is_stored) AS want"))
         )
         return copies.agg(
@@ -41,6 +43,13 @@ def star_consistency_check(read: TableReader, events: DataFrame, songs: DataFram
     return compared.selectExpr("*", "missing_rows + surplus_rows = 0 AS passed")
 
 
+def _digest(spec: TableSpec) -> Column:
+    """SHA-256 of a row. Each value follows its length, so different rows never give one text."""
+    texts = [F.col(name).cast("string") for name in spec.columns]
+    parts = [part for text in texts for part in (F.nvl(F.octet_length(text), F.lit(-1)), text)]
+    return F.unhex(F.sha2(F.concat_ws(":", *(part.cast("string") for part in parts)), 256))
+
+
 def run_star_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what the star of the history lacks once the delivery has been staged."""
     events, songs = read_staging(spark, data_dir)

@@ -183,3 +183,17 @@ def test_turns_of_the_scene_search_broadcast_no_artists_or_listeners(spark, monk
     joins = re.findall(r"BroadcastHashJoin \[(?:artist|user_id|id)#", capsys.readouterr().out)
     assert len(joins) <= 4
     assert bag(found) == bag([(f"{genre}{no}", f"{genre}x", 1.0) for genre in "ab" for no in "xy"])
+
+
+def test_the_consistency_check_does_not_shuffle_whole_plays(spark, shuffled):
+    events = materialize(plays(spark, useragent="sha2(string(id), 512)", level="'free'"))
+    songs = catalogue(spark, 100)
+    # One play's null turns into empty text, and another's level moves to its location.
+    changes = {
+        "location": F.expr("CASE ts WHEN 0 THEN '' WHEN 1000 THEN level END"),
+        "level": F.expr("IF(ts = 1000, NULL, level)"),
+    }
+    star = star_of(events.withColumns(changes), songs)
+    rows, moved = shuffled(star_consistency_check(star, events, songs).collect)
+    assert ("fact_songplays", ROWS, ROWS, 2, 2, False) in rows
+    assert moved < 2 * ROWS * 70
