@@ -197,3 +197,21 @@ def test_the_consistency_check_does_not_shuffle_whole_plays(spark, shuffled):
     rows, moved = shuffled(star_consistency_check(star, events, songs).collect)
     assert ("fact_songplays", ROWS, ROWS, 2, 2, False) in rows
     assert moved < 2 * ROWS * 70
+
+
+def test_artists_who_cannot_be_recommended_are_not_ranked(spark, monkeypatch):
+    draw = random.Random(0)
+    events = [
+        event(userid=str(user), artist=f"{genre}-{int(40 * draw.random() ** 2)}")
+        for user in range(200)
+        for genre in [*range(10), *[user % 10] * 10]
+    ]
+
+    def planted(listens):
+        return listens.selectExpr("artist", "left(artist, 1) AS scene", "1D AS loyalty").distinct()
+
+    monkeypatch.setattr(recommendations, "find_scenes", planted)
+    ranked = watch(monkeypatch, recommendations, "top_per_group", lambda rows: rows.count())
+    found = recommendations.recommend_artists(frame(spark, LOG_DATA, events), dt.date(2025, 1, 13))
+    assert found.count() == 200 * 10
+    assert ranked[0] < 200 * 100
