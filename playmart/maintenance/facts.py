@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from playmart.functions.events import SONG_KEY, by_song_key, has_values, is_play, listener
 from playmart.functions.time import has_date, utc_date
+from playmart.operators.frames import in_bounded_tasks, union_all
 from playmart.operators.pruning import Days, narrowed_to
 from playmart.operators.ranking import best_per_group
-from playmart.operators.skew import salted_join
+from playmart.operators.skew import HotKeys, salted_join
 from playmart.plans.parsing import read_new_events, read_new_songs
 from playmart.plans.star import fact_songplays, timed_songplays
 from playmart.schema import FACT_SONGPLAYS, TableSpec
@@ -47,20 +48,36 @@ def merge_songplays(warehouse: Warehouse, events: DataFrame, songs: DataFrame) -
     table = warehouse.ensure(SONGPLAYS)
     candidates = materialize(timed_songplays(events, songs), "songplays")
     has_id = has_values("songplay_id")
-    order = [F.asc_nulls_last(column) for column in _PRECEDENCE]
-    new = best_per_group(candidates.where(has_id), ["songplay_id"], order)
-    unidentified = candidates.where(~has_id)
+    unidentified, taken = candidates.where(~has_id), None
     if table.batches():
         # An id starts with its second, so only plays stored for about the same days can share one.
         days = Days.of(candidates)
         stored = days.rows_near(table.read(kept="ts bigint"), margin_ms=1000)
-        new = new.join(narrowed_to(stored, candidates.select("songplay_id")), "songplay_id", "anti")
+        taken = narrowed_to(stored, candidates.select("songplay_id"))
         unidentified = unidentified.exceptAll(unidentified_songplays(table).where(days.near("ts")))
-    batch = new_batch_name()
-    table.append(new, batch, keep=["ts"], attach={"unidentified": unidentified})
+    new, batch = _new_winners(candidates.where(has_id), taken), new_batch_name()
+    table.append(new, batch, keep=["ts"], attach={"unidentified": unidentified}, by_time=True)
     return table.read(batch)
 
 
+def _new_winners(candidates: DataFrame, taken: DataFrame | None) -> DataFrame:
+    """The first candidate of each id that no ``taken`` row has, partitioned by time.
+
+    Ranges of ids are stretches of time, so one shuffle settles the ids and gathers the days.
+    """
+    key, order = ["songplay_id"], ["_is_new", *map(F.asc_nulls_last, _PRECEDENCE)]
+    hot = HotKeys.probe(candidates, key)
+    rows, row_count = candidates.withColumn("_is_new", F.lit(True)), hot.row_count
+    if hot:
+        thinned = best_per_group(rows.where(hot.is_hot()), key, order)
+        rows = rows.where(~hot.is_hot()).unionByName(thinned)
+    if taken is not None:
+        rows = union_all([rows, taken.select(*key, F.lit(False).alias("_is_new"))])
+        row_count += taken.count()
+    placed = in_bounded_tasks(rows, row_count, *key, ranged=True)
+    return best_per_group(placed, key, order).where("_is_new").drop("_is_new")
+
+
 def unidentified_songplays(table: Table) -> DataFrame:
     """The quarantine of ``merge_songplays``: plays that lack a time, a user or a song id."""
     return table.attached("unidentified", f"{table.spec.schema}, ts bigint")

@@ -291,14 +291,17 @@ class Table:
         paths = [folders.path] if folders.matches_any() else []
         return self.spark.read.schema(schema).parquet(*paths)
 
-    def write_files(self, rows: DataFrame, draft: Location, keep: Sequence[str] = ()) -> None:
+    def write_files(
+        self, rows: DataFrame, draft: Location, keep: Sequence[str] = (), by_time: bool = False
+    ) -> None:
         """Write a batch's files, matching columns by name; those that ``rows`` lack become null."""
         if self.spec.partition_by:
             raise ValueError(f"{self.spec.name} is partitioned: use replace_partitions")
         rows = self._conform(rows, keep)
         if self.spec.dated_by:
             dated = rows.withColumn(DAY_FOLDER, day_no(self.spec.dated_by))
-            dated.hint("rebalance", DAY_FOLDER).write.partitionBy(DAY_FOLDER).parquet(draft.path)
+            gathered = dated if by_time else dated.hint("rebalance", DAY_FOLDER)
+            gathered.write.partitionBy(DAY_FOLDER).parquet(draft.path)
             return
         writer = rows.write.format("parquet")
         if not self.spec.distribute_by:
@@ -324,18 +327,20 @@ class Table:
         batch: str | None = None,
         keep: Sequence[str] = (),
         attach: Mapping[str, DataFrame] | None = None,
+        by_time: bool = False,
     ) -> bool:
         """Append ``rows`` in one commit, unless a batch of that name is stored. Returns if it did.
 
         ``keep`` names undeclared bookkeeping columns to store in the files, unseen by ordinary
         readers. ``attach`` gives side rows, such as rejects, that commit together with the batch.
+        ``by_time`` says that ``rows`` are partitioned by time, sparing a dated table a shuffle.
         """
         batch = batch or new_batch_name()
         if self.has_batch(batch):
             log.info("%s already holds %s", self.spec.name, batch)
             return False
         with self.new_batch(batch) as draft:
-            self.write_files(rows, draft, keep)
+            self.write_files(rows, draft, keep, by_time)
             for name, side_rows in (attach or {}).items():
                 side_rows.write.parquet(attachment(draft, name).path)
         return True

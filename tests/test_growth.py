@@ -215,3 +215,16 @@ def test_artists_who_cannot_be_recommended_are_not_ranked(spark, monkeypatch):
     found = recommendations.recommend_artists(frame(spark, LOG_DATA, events), dt.date(2025, 1, 13))
     assert found.count() == 200 * 10
     assert ranked[0] < 200 * 100
+
+
+def test_merged_plays_are_shuffled_once(spark, warehouse, shuffled):
+    events = materialize(plays(spark, useragent="sha2(string(id), 512)"))
+    songs = catalogue(spark, 100)
+    merged, moved = shuffled(lambda: facts.merge_songplays(warehouse, events, songs))
+    assert merged.count() == ROWS
+    assert moved < 250 * ROWS
+
+
+def test_a_crowd_with_one_songplay_id_leaves_its_smallest(spark, warehouse):
+    events, songs = plays(spark, 3000, ts="5", userid="'7'", song="'1'"), catalogue(spark, 2)
+    assert bag(facts.merge_songplays(warehouse, events, songs).select("session_id")) == bag([(0,)])
