@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playmart.functions.events import SONG_KEY, by_song_key, has_values, is_play, listener
 from playmart.functions.time import has_date, utc_date
 from playmart.operators.frames import in_bounded_tasks, union_all
-from playmart.operators.pruning import Days, narrowed_to
+from playmart.operators.pruning import Days, merge_copies, narrowed_to
 from playmart.operators.ranking import best_per_group
 from playmart.operators.skew import HotKeys, salted_join
 from playmart.plans.parsing import read_new_events, read_new_songs
@@ -106,8 +106,7 @@ def backfill_songplays(
 def daily_totals(events: DataFrame) -> DataFrame:
     """Events, plays and users per UTC date; rows that are equal in every column count once."""
     return (
-        events.where(has_date())
-        .distinct()
+        merge_copies(events.where(has_date()), lambda copies: copies.distinct())
         .groupBy(utc_date().alias("event_date"))
         .agg(
             F.count("*").alias("event_count"),

@@ -228,3 +228,8 @@ def test_merged_plays_are_shuffled_once(spark, warehouse, shuffled):
 def test_a_crowd_with_one_songplay_id_leaves_its_smallest(spark, warehouse):
     events, songs = plays(spark, 3000, ts="5", userid="'7'", song="'1'"), catalogue(spark, 2)
     assert bag(facts.merge_songplays(warehouse, events, songs).select("session_id")) == bag([(0,)])
+
+
+def test_more_events_are_totalled_by_more_tasks(spark, capsys):
+    totals = facts.daily_totals(plays(spark, 5_000_000))
+    assert fixed_task_counts(totals, capsys) == [pytest.approx(20, abs=1)]
