@@ -18,12 +18,13 @@ from playmart.maintenance.dimensions import (
     upsert_songs,
     upsert_users,
 )
-from playmart.maintenance.facts import merge_songplays, refresh_daily_totals
+from playmart.maintenance.facts import SONGPLAYS, merge_songplays, refresh_daily_totals
 from playmart.operators.frames import union_all
-from playmart.operators.pruning import first_copies
+from playmart.operators.pruning import first_copies, narrowed_to
 from playmart.operators.skew import salted_join
 from playmart.plans.parsing import accepted, parse_songs
 from playmart.plans.pipeline import Delivery, copy_of_staging, stage_delivery
+from playmart.plans.star import REQUEST_COLUMNS
 from playmart.schema import LOG_DATA, SONG_DATA, TableSpec
 from playmart.session import map_concurrently, materialize
 from playmart.sources.raw import read_song_tree
@@ -104,11 +105,12 @@ def merge_delivery(
 
     events, songs = warehouse.table(LOG_DATA.name), warehouse.table(SONG_DATA.name)
     new_events, old_events = events.read(name), events.read_without(name)
-    unmatched = first_copies(new_events, old_events)
+    unmatched = first_copies(new_events, old_events).select(*REQUEST_COLUMNS)
     if backfill:
         new, old = (by_song_key(rows) for rows in (songs.read(name), songs.read_without(name)))
         late_songs = materialize(new.select(SONG_KEY).subtract(old.select(SONG_KEY).distinct()))
-        unmatched = unmatched.unionByName(salted_join(old_events, late_songs, SONG_KEY, "semi"))
+        waiting = narrowed_to(old_events.select(*REQUEST_COLUMNS), late_songs)
+        unmatched = unmatched.unionByName(salted_join(waiting, late_songs, SONG_KEY, "semi"))
     uploads = accepted(parse_songs(files, UPLOAD_ORDER, delivery.round_decimals))
     _update(warehouse, new_events, old_events, materialize(unmatched), uploads, UPLOAD_ORDER)
     _note(record, name, "finished")
@@ -118,17 +120,23 @@ def merge_delivery(
 def keyed_rows(warehouse: Warehouse) -> DataFrame:
     """The rows of all six keyed tables by ``table_name`` and ``row_key``, in brief."""
     return union_all(
-        warehouse.read(stored).selectExpr(f"'{name}' AS table_name", f"{key} AS row_key", *shown)
-        for name, (stored, key, shown) in _OVERVIEW.items()
+        _in_brief(name, warehouse.read(stored)) for name, (stored, _, _) in _OVERVIEW.items()
     )
 
 
 def run_merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge two deliveries and the first once more, and show which one brought each keyed row."""
     warehouse, key = copy_of_staging(spark, data_dir), ["table_name", "row_key"]
+    play_batches = {}
+
+    def other_rows() -> DataFrame:
+        return keyed_rows(warehouse).where(F.col("table_name") != SONGPLAYS.name)
 
     def keys_after(number: int) -> DataFrame:
-        return materialize(keyed_rows(warehouse).select(*key, F.lit(number).alias("added_in")))
+        # A play never leaves the batch that inserted it, so the plays' keys need no copy.
+        for batch in warehouse.table(SONGPLAYS.name).batches():
+            play_batches.setdefault(batch, number)
+        return materialize(other_rows().select(*key, F.lit(number).alias("added_in")))
 
     build_keyed_tables(warehouse)
     seen = [keys_after(0)]
@@ -143,7 +151,17 @@ def run_merge_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.lit("days").alias("table_name"), utc_date().cast("string").alias("row_key"))
         .agg(F.count("*").alias("staged_rows"))
     )
-    return origins.join(staged, key, "left").join(keyed_rows(warehouse), key)
+    table = warehouse.table(SONGPLAYS.name)
+    plays = [
+        _in_brief(SONGPLAYS.name, table.read(batch)).withColumn("added_in", F.lit(number))
+        for batch, number in play_batches.items()
+    ]
+    return union_all([origins.join(staged, key, "left").join(other_rows(), key), *plays])
+
+
+def _in_brief(name: str, rows: DataFrame) -> DataFrame:
+    _, key, shown = _OVERVIEW[name]
+    return rows.selectExpr(f"'{name}' AS table_name", f"{key} AS row_key", *shown)
 
 
 def _update(

@@ -233,3 +233,14 @@ def test_a_crowd_with_one_songplay_id_leaves_its_smallest(spark, warehouse):
 def test_more_events_are_totalled_by_more_tasks(spark, capsys):
     totals = facts.daily_totals(plays(spark, 5_000_000))
     assert fixed_task_counts(totals, capsys) == [pytest.approx(20, abs=1)]
+
+
+def test_the_overview_of_merged_deliveries_does_not_shuffle_the_plays(spark, tmp_path, shuffled):
+    paths = [{"path_no": no, "json_path": path} for no, path in enumerate(EVENT_PATHS, start=1)]
+    events = [event(ts=1000 * second) for second in range(ROWS)]
+    folder = write_data_folder(tmp_path, log_data=events, song_data=[song()], log_json_paths=paths)
+    for spec in (EVENT_LINES, SONG_FILES):
+        frame(spark, spec, []).write.parquet(f"{folder}/later_{spec.name}.parquet")
+    rows, moved = shuffled(delivery.run_merge_delivery(spark, folder).collect)
+    assert [row.added_in for row in rows if row.table_name == "songplays"] == [0] * ROWS
+    assert moved < ROWS
