@@ -4,6 +4,9 @@ Such paragraphs are not similar, so comparing paragraphs cannot find them. Every
 an anchor: the smallest hash among its shorter runs. Neighbouring windows mostly share theirs, so a
 corpus has few (Schleimer et al., "Winnowing", SIGMOD 2003). Equal windows have equal anchors, and
 so only the windows whose anchor occurs again have to be compared.
+
+The windows around one occurrence of an anchor form a span. Where all spans of an anchor are equal,
+as they are inside a long copy, the first window of each is compared on behalf of the others.
 """
 
 from __future__ import annotations
@@ -16,50 +19,67 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playmart.llm.batches import Texts, annotate, ranges
-from playmart.llm.similar_sets import shared_buckets
 from playmart.llm.words import Words, run_hashes, sliding_minimum, split_at_white_space
 from playmart.operators.skew import salted_join
 from playmart.session import materialize
 
 
 def repeated_anchors(texts: DataFrame, window: int) -> DataFrame:
-    """For ``(document, text)`` rows, each document's ``anchors`` that occur more than once."""
+    """For ``(document, text)`` rows, each document's ``anchors`` that occur more than once.
 
-    def describe(batch: Texts) -> tuple:
-        words, _, runs, firsts = _windows(batch, window)
-        # A run is some window's anchor if it equals the greatest anchor of the windows around it.
-        width = _runs_per_window(window)
-        anchors = np.full(len(runs) + width - 1, np.iinfo(np.int64).min)
-        anchors[firsts + width - 1] = sliding_minimum(runs, width)[firsts]
-        places = np.flatnonzero(runs == ~sliding_minimum(~anchors, width))
-        return (pa.ListArray.from_arrays(np.searchsorted(places, words.bounds), runs[places]),)
+    ``varied`` lists those of them whose spans are not all equal.
+    """
 
-    anchored = annotate(texts, "anchors array<long>", describe, "text").drop("text")
-    postings = materialize(anchored, "anchors").selectExpr("document", "explode(anchors) AS bucket")
-    by_document = shared_buckets(postings).groupBy("document")
-    return by_document.agg(F.collect_set("bucket").alias("anchors"))
+    def describe(batch: Texts) -> tuple:
+        words, firsts, hashes, anchors, opens = _windows(batch, window)
+        starts = np.flatnonzero(opens)
+        fields = [anchors[starts], np.add.reduceat(hashes, starts)]
+        spans = pa.StructArray.from_arrays(fields, ["bucket", "content"])
+        return (pa.ListArray.from_arrays(np.searchsorted(firsts[starts], words.bounds), spans),)
+
+    schema = "spans array<struct<bucket:long, content:long>>"
+    anchored = annotate(texts, schema, describe, "text").drop("text")
+    spans = materialize(anchored, "anchors").select("document", F.inline("spans"))
+    shared = (
+        spans.groupBy("bucket")
+        .agg(F.count("*").alias("size"), F.expr("min(content) < max(content) AS varies"))
+        .where("size > 1")
+    )
+    postings = salted_join(spans.drop("content"), materialize(shared, "shared-anchors"), "bucket")
+    return postings.groupBy("document").agg(
+        F.collect_set("bucket").alias("anchors"),
+        F.collect_set(F.when(F.col("varies"), F.col("bucket"))).alias("varied"),
+    )
 
 
 def embedded_passages(anchored: DataFrame, window: int) -> DataFrame:
-    """For ``(document, text, anchors)`` rows, the stretches whose every window occurs earlier too.
+    """For texts with their ``repeated_anchors``, the stretches whose every window occurs earlier.
 
     Columns: ``document``, ``start``, ``end``, ``words``, and ``kept_doc_id``, where its start
     stays.
     """
 
-    def describe(batch: Texts, listed: Texts) -> tuple:
-        words, hashes, runs, firsts = _windows(batch, window)
-        anchors = sliding_minimum(runs, _runs_per_window(window))[firsts]
-        firsts = firsts[np.isin(anchors, [anchor for own in listed for anchor in json.loads(own)])]
-        lasts = firsts + window - 1
+    def describe(batch: Texts, *lists: Texts) -> tuple:
+        words, firsts, hashes, anchors, opens = _windows(batch, window)
+        shared, varied = (
+            np.isin(anchors, [anchor for own in listed for anchor in json.loads(own)])
+            for listed in lists
+        )
+        # The number of further windows for which a compared one stands.
+        more = np.zeros(len(firsts), np.int64)
+        more[opens] = np.diff(np.flatnonzero(opens), append=len(opens)) - 1
+        more[varied] = 0
+        compared = varied | (shared & opens)
+        firsts, more = firsts[compared], more[compared]
+        lasts = firsts + more + window - 1
         ends = words.starts[lasts] + np.diff(words.offsets)[words.codes[lasts]]
-        fields = [run_hashes(hashes, window)[firsts], firsts, words.starts[firsts], ends]
-        found = pa.StructArray.from_arrays(fields, ["bucket", "place", "start", "end"])
+        fields = [hashes[compared], firsts, more, words.starts[firsts], ends]
+        found = pa.StructArray.from_arrays(fields, ["bucket", "place", "more", "start", "end"])
         return (pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds), found),)
 
-    schema = "windows array<struct<bucket:long, place:long, start:long, end:long>>"
-    listed = anchored.withColumn("anchors", F.to_json("anchors"))
-    windows = annotate(listed, schema, describe, "text", "anchors")
+    schema = "windows array<struct<bucket:long, place:long, more:long, start:long, end:long>>"
+    listed = anchored.withColumns({name: F.to_json(name) for name in ("anchors", "varied")})
+    windows = annotate(listed, schema, describe, "text", "anchors", "varied")
     windows = materialize(windows.select("document", F.inline("windows")), "windows")
     firsts = (
         windows.groupBy("bucket")
@@ -68,7 +88,8 @@ def embedded_passages(anchored: DataFrame, window: int) -> DataFrame:
     )
 
     in_text = Window.partitionBy("document").orderBy("place")
-    apart = F.coalesce(F.col("place") - F.lag("place").over(in_text) > window, F.lit(True))
+    last = F.col("place") + F.col("more")
+    apart = F.coalesce(F.col("place") - F.lag(last).over(in_text) > window, F.lit(True))
     return (
         salted_join(windows, firsts, "bucket")
         .where("struct(document, start) > first")
@@ -77,7 +98,7 @@ def embedded_passages(anchored: DataFrame, window: int) -> DataFrame:
         .agg(
             F.min("start").alias("start"),
             F.max("end").alias("end"),
-            (F.max("place") - F.min("place") + window).alias("words"),
+            (F.max(last) - F.min("place") + window).alias("words"),
             F.min_by("first.document.doc_id", "place").alias("kept_doc_id"),
         )
         .drop("stretch")
@@ -88,9 +109,16 @@ def _runs_per_window(window: int) -> int:
     return window - window // 3
 
 
-def _windows(texts: Texts, window: int) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray]:
-    """The words, their hashes, the hashes of their shorter runs, and each window's first word."""
-    words = split_at_white_space(texts)
+def _windows(
+    texts: Texts, window: int
+) -> tuple[Words, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The words, and each window's first word, hash and anchor, and whether it opens a span."""
+    words, width = split_at_white_space(texts), _runs_per_window(window)
     hashes = np.pad(words.spelling_hashes()[words.codes], (0, window))
     firsts = ranges(words.bounds[:-1], np.maximum(np.diff(words.bounds) - window + 1, 0))
-    return words, hashes, run_hashes(hashes, window - _runs_per_window(window) + 1), firsts
+    runs = run_hashes(hashes, window - width + 1)
+    anchors = sliding_minimum(runs, width)[firsts]
+    # A span also ends when its anchor slides out, so that no two of its windows are equal.
+    opens = np.isin(firsts, words.bounds)
+    opens[1:] |= (anchors[1:] != anchors[:-1]) | (runs[firsts] == anchors)[:-1]
+    return words, firsts, run_hashes(hashes, window)[firsts], anchors, opens
