@@ -10,6 +10,7 @@ learns how much their number matters.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import pairwise
@@ -57,27 +58,41 @@ class Vocabulary:
 
     def read(self, texts: Texts) -> Iterator[tuple[Vector, float, float]]:
         """Each text's vector, the share of it that telling words make up, and their number."""
+        return self.weigh(len(texts), *self.count(texts))
+
+    def count(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text, term and count of each pair that occurs. A term that no example has is -1."""
         hashes, owners, terms, counts = _split_terms(texts)
-        terms = places_in(self.hashes, hashes)[terms]
+        return owners, places_in(self.hashes, hashes)[terms], counts
+
+    def weigh(
+        self, size: int, owners: np.ndarray, terms: np.ndarray, counts: np.ndarray
+    ) -> Iterator[tuple[Vector, float, float]]:
+        """``read`` for ``size`` texts that have been counted."""
         weights, telling = (1 + np.log(counts)) * self.weights[terms], self.telling[terms]
         weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
-        shares = np.bincount(owners, weights**2 * telling, len(texts))
-        amounts = np.bincount(owners, counts * telling, len(texts))
+        shares = np.bincount(owners, weights**2 * telling, size)
+        amounts = np.bincount(owners, counts * telling, size)
         known = terms >= 0
-        bounds = np.searchsorted(owners[known], np.arange(len(texts) + 1))
+        bounds = np.searchsorted(owners[known], np.arange(size + 1))
         terms, weights = terms[known], weights[known]
         for (start, end), share, amount in zip(pairwise(bounds), shares, amounts):
             yield (terms[start:end], weights[start:end]), share, amount
 
 
-@dataclass(frozen=True)
+@dataclass
 class Voters:
-    """All labelled examples, indexed by all their terms."""
+    """All labelled examples, each as the packed counts of all its terms.
 
-    index: BlockMaxIndex
+    Their ``index`` is several times larger, and a broadcast is stored on every machine, so each
+    worker builds the index for itself.
+    """
+
+    packed: list[bytes]
     doc_ids: np.ndarray
     labels: np.ndarray
     base_rate: float
+    index: BlockMaxIndex | None = None
 
     def vote(self, numbers: np.ndarray, cosines: np.ndarray) -> float:
         """The log-odds of toxicity among these examples. One with little in common has no say."""
@@ -95,10 +110,18 @@ class ToxicityModel:
     neighbours: int
     scaling: tuple[float, ...] = (1.0, 0.0, 0.0)
 
+    def nearest(self, vector: Vector, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers and cosines of the nearest examples. A worker's first call builds its index."""
+        voters, vocabulary = self.voters.value, self.vocabulary.value
+        if voters.index is None:
+            vectors = _PackedVectors(voters.packed, vocabulary)
+            voters.index = BlockMaxIndex(vectors, len(vocabulary.hashes))
+        return voters.index.nearest(vector, count)
+
     def judge(self, vector: Vector, share: float, amount: float) -> tuple[float, list[tuple]]:
         """The score of a text that the vocabulary has read, and its neighbours."""
         voters = self.voters.value
-        numbers, cosines = voters.index.nearest(vector, self.neighbours)
+        numbers, cosines = self.nearest(vector, self.neighbours)
         if not len(numbers):
             return voters.base_rate, []
         inputs = _scaling_inputs(voters.vote(numbers, cosines), share, amount)
@@ -225,34 +248,46 @@ def _document_frequencies(texts: DataFrame, known: np.ndarray) -> np.ndarray:
     return np.bincount(terms.to_numpy(), totals.to_numpy(), len(known))
 
 
+def _pack(terms: np.ndarray, counts: np.ndarray) -> bytes:
+    """The gaps between the terms, and the counts. Their high bytes, mostly 0, are put together."""
+    values = np.concatenate([np.diff(terms, prepend=0), counts]).astype("<u4")
+    return zlib.compress(values.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+
+
+def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
+    gaps, counts = np.frombuffer(planes.T.tobytes(), "<u4").astype(np.int64).reshape(2, -1)
+    return np.cumsum(gaps), counts
+
+
 @dataclass(frozen=True)
-class _StoredVectors:
-    """The vectors in a table, fetched a partition at a time so that only the index holds all."""
+class _PackedVectors:
+    """The examples' vectors, unpacked one at a time so that only the index holds all."""
 
-    rows: DataFrame
+    packed: list[bytes]
+    vocabulary: Vocabulary
 
     def __iter__(self) -> Iterator[Vector]:
-        for terms, weights in self.rows.toLocalIterator():
-            yield np.frombuffer(terms, np.int32), np.frombuffer(weights, np.float32)
+        for terms, counts in map(_unpack, self.packed):
+            yield next(self.vocabulary.weigh(1, np.zeros_like(terms), terms, counts))[0]
 
 
 def _voters(examples: DataFrame, vocabulary: Broadcast[Vocabulary]) -> Voters:
-    def describe(texts: Texts) -> Iterator:
-        rows = (
-            (terms.astype(np.int32).tobytes(), weights.astype(np.float32).tobytes(), share)
-            for (terms, weights), share, _ in vocabulary.value.read(texts)
-        )
-        return zip(*rows)
+    def describe(texts: Texts) -> tuple:
+        owners, terms, counts = vocabulary.value.count(texts)
+        bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
+        packed = [_pack(terms[start:end], counts[start:end]) for start, end in pairwise(bounds)]
+        weighed = vocabulary.value.weigh(len(texts), owners, terms, counts)
+        return packed, [share for _, share, _ in weighed]
 
     with temporary_scratch(examples.sparkSession):
-        vectors = annotate(examples, "terms binary, weights binary, share double", describe, "text")
-        ordered = materialize(vectors.drop("text"), "vectors").orderBy("key")
+        counted = annotate(examples, "packed binary, share double", describe, "text")
+        ordered = materialize(counted.drop("text"), "counts").orderBy("key")
         table = ordered.select("doc_id", "toxic", 1 - F.col("share")).toArrow()
-        stored = _StoredVectors(ordered.select("terms", "weights"))
-        index = BlockMaxIndex(stored, len(vocabulary.value.hashes))
+        packed = [bytes(own) for (own,) in ordered.select("packed").toLocalIterator()]
     doc_ids, labels, silence = (column.to_numpy() for column in table.columns)
     silent = labels[silence > 0.5]
-    return Voters(index, doc_ids, labels, base_rate=(silent.sum() + 0.1) / (len(silent) + 1))
+    return Voters(packed, doc_ids, labels, base_rate=(silent.sum() + 0.1) / (len(silent) + 1))
 
 
 def _term_hashes(words: Words) -> np.ndarray:
@@ -284,7 +319,7 @@ def _platt_scaling(model: ToxicityModel, examples: DataFrame) -> tuple:
     def describe(texts: Texts, doc_ids: Texts) -> Iterator:
         voters, rows = model.voters.value, []
         for (vector, *telling), own in zip(model.vocabulary.value.read(texts), doc_ids):
-            numbers, cosines = voters.index.nearest(vector, model.neighbours + 1)
+            numbers, cosines = model.nearest(vector, model.neighbours + 1)
             others = np.flatnonzero(voters.doc_ids[numbers] != int(own))[: model.neighbours]
             rows.append(_scaling_inputs(voters.vote(numbers[others], cosines[others]), *telling))
         return zip(*rows)
