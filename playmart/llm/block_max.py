@@ -3,127 +3,319 @@
 Most postings are light: small weights of common terms. A search adds up the others, and the norm of
 a vector's light postings bounds what those can add to its cosine. The vectors are cut into blocks,
 and only blocks whose maxima can still enter the result are opened (after Ding and Suel, "Faster
-Top-k Document Retrieval Using Block-Max Indexes", SIGIR 2011). There the light postings are looked
-up through a bit mask per term and block.
+Top-k Document Retrieval Using Block-Max Indexes", SIGIR 2011). While too many vectors remain, the
+light postings of the query's weightiest terms are added as well.
+
+The lists hold rounded weights, in four bytes a heavy posting and two a light one. The bounds allow
+for the rounding, and the cosines of the remaining vectors come from the vectors themselves.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from itertools import islice
+import math
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from itertools import pairwise
+from typing import Protocol
 
 import numpy as np
+import pyarrow as pa
 
 from playmart.llm.batches import bounds_of, ranges
 
-# A vector is its terms in rising order, and their positive weights.
+# A vector is its different terms, and their positive weights.
 Vector = tuple[np.ndarray, np.ndarray]
 
 _BLOCK = 64
-# Where a posting turns light changes only the speed.
-_LIGHT_WEIGHT = 0.02
-_VECTORS_AT_ONCE = 1024
+_QUERIES_AT_ONCE = 64
+_VECTORS_AT_ONCE = 128
+_LISTS_AT_ONCE = 1024
+# Which postings are light changes only the speed.
+_LIGHT_WEIGHT = 0.03
+_LIGHT_NORM = 0.08
+_COMMON_SHARE = 0.008
+_PROBED_VECTORS = 4096
+# So does leaving unread a query's terms below this weight, if together they stay below this norm.
+_SLIGHT_WEIGHT = 0.002
+_SLIGHT_NORM = 0.015
+# A term that is not common is familiar if so many probed vectors have it. Each vector keeps its
+# least postings of familiar terms out of the lists, up to this norm.
+_FAMILIAR_HOLDERS = 4
+_UNLISTED_NORM = 0.002
+_RARE, _FAMILIAR = -1, -2
+# Heavy postings are fetched so many at a time. Those beyond the end of a list count for nothing.
+_BUNDLE = 16
+# A light posting is its vector's place in a segment, and its steps below the greatest light weight.
+_SEGMENT = 2**9
+_STEPS = 2**7
+_STEP = 1.06
+_LEVELS = (_LIGHT_WEIGHT / _STEP ** (np.arange(_STEPS) + 0.5)).astype(np.float32)
+# Light postings below this weight are in no list. Any vector is taken to have them.
+_FAINT = float(_LEVELS[-1])
+
+
+class Vectors(Protocol):
+    """Numbered vectors, stored in whatever way suits them."""
+
+    def __len__(self) -> int: ...
+
+    def postings(self, numbers: np.ndarray) -> tuple:
+        """How many postings each of these vectors has, the terms of all, and a way to weigh them.
+
+        That function takes rising places among the postings, and gives single-precision weights.
+        """
 
 
 class BlockMaxIndex:
-    def __init__(self, vectors: Iterable[Vector], terms: int):
-        """Goes through ``vectors`` twice. Weights are kept in single precision."""
-        sizes, light, count = np.zeros(terms, np.int64), np.zeros(terms, np.int64), 0
-        for count, _, own, weights in _postings(vectors):
-            np.add.at(sizes, own, 1)
-            np.add.at(light, own[weights < _LIGHT_WEIGHT], 1)
-        blocks = -(-count // _BLOCK)
-        common = np.flatnonzero(light > blocks)
-        sizes[common] -= light[common]
-
-        # There is a list for each term, and after those one of light postings for each common term.
-        self._rows = np.full(terms, -1, np.int32)
-        self._rows[common] = np.arange(len(common))
-        self._bounds = bounds_of(np.append(sizes, light[common]))
-        self._owners = np.empty(self._bounds[-1], np.int32)
-        self._weights = np.empty(self._bounds[-1], np.float32)
-        self._masks = np.zeros((blocks, len(common)), np.uint64)
-        squares, ends = np.zeros(blocks * _BLOCK), self._bounds[:-1].copy()
-        for _, owners, lists, weights in _postings(vectors):
-            rows = self._rows[lists]
-            light = np.flatnonzero((rows >= 0) & (weights < _LIGHT_WEIGHT))
-            holders, rows = owners[light], rows[light]
-            lists[light] = terms + rows
-            np.add.at(self._masks.ravel(), holders // _BLOCK * len(common) + rows, _bits(holders))
-            np.add.at(squares, holders, weights[light].astype(float) ** 2)
-            keys = np.sort(lists * len(lists) + np.arange(len(lists)))
-            lists, order = np.divmod(keys, len(lists))
-            firsts = np.flatnonzero(np.diff(lists, prepend=-1))
-            added = np.diff(firsts, append=len(lists))
-            places = ranges(ends[lists[firsts]], added)
-            self._owners[places], self._weights[places] = owners[order], weights[order]
-            ends[lists[firsts]] += added
-
-        filled = np.bitwise_count(self._masks)
-        self._before = np.cumsum(filled, axis=0, dtype=np.int32) - filled
-        self._norms = np.sqrt(squares).reshape(blocks, _BLOCK)
-        self._greatest_norms = self._norms.max(axis=1)
+    def __init__(self, vectors: Vectors | Sequence[Vector], terms: int):
+        """Searches are fastest if every vector lists its terms from common to rare."""
+        self._vectors = _Listed(vectors) if isinstance(vectors, Sequence) else vectors
+        self._owner_mask = 2 ** len(vectors).bit_length() - 1
+        self._query_places = np.zeros(terms, np.int32)
+        self._rows = self._probe_terms(terms)
+        # A block is a column. Places beyond the last vector have no norm, and never contend.
+        self._norms = np.full((_BLOCK, -(-len(vectors) // _BLOCK)), np.nan, np.float32)
+        # What one step has freed goes back to the system before the next one takes more.
+        release = pa.system_memory_pool().release_unused
+        release()
+        heavy = self._file_light(terms)
+        release()
+        self._file_heavy(*heavy)
+        release()
+        self._greatest_norms = np.fmax.reduce(self._norms)
 
     def nearest(self, query: Vector, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Numbers and cosines of the ``k`` nearest vectors with a shared term; ties by number."""
-        terms, weights = query
-        sums = self._add_up(terms, weights)
-        rows = self._rows[terms]
-        rows, weights = rows[rows >= 0], weights[rows >= 0]
-        numbers = self._contenders(sums, np.linalg.norm(weights), k)
-
-        lists = len(self._rows) + rows
-        if len(numbers) * len(rows) <= (self._bounds[lists + 1] - self._bounds[lists]).sum():
-            cosines = sums[numbers] + self._look_up(numbers, rows, weights)
-        else:
-            cosines = sums[numbers] + self._add_up(lists, weights)[numbers]
-        kept = (cosines > 0) & (cosines >= _kth_greatest(cosines, k))
-        numbers, cosines = numbers[kept], cosines[kept]
-        best = np.argsort(-cosines, kind="stable")[:k]
-        return numbers[best], cosines[best]
-
-    def _add_up(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What these lists add to the cosine of every vector."""
-        sizes = self._bounds[lists + 1] - self._bounds[lists]
-        postings = ranges(self._bounds[lists], sizes)
-        products = np.repeat(weights, sizes) * self._weights.take(postings)
-        return np.bincount(self._owners.take(postings), products, self._norms.size)
-
-    def _contenders(self, sums: np.ndarray, norm: float, k: int) -> np.ndarray:
-        """The vectors that common terms of this ``norm`` can still lift among the best ``k``."""
-        maxima = np.maximum.reduceat(sums, np.arange(0, len(sums), _BLOCK))
-        floor = _kth_greatest(maxima, k) * (1 - 1e-12)
-        blocks = np.flatnonzero(maxima + norm * self._greatest_norms >= floor)
-        opened = sums.reshape(self._norms.shape)[blocks]
-        floor = _kth_greatest(opened.ravel(), k) * (1 - 1e-12)
-        block, place = np.nonzero(opened + norm * self._norms[blocks] >= floor)
-        return blocks[block] * _BLOCK + place
-
-    def _look_up(self, numbers: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        """What the light postings of these common terms add to the cosines of some vectors."""
-        cells = (numbers // _BLOCK * self._masks.shape[1])[:, None] + rows
-        masks, bits = self._masks.take(cells), _bits(numbers)
-        found = np.flatnonzero(masks & bits[:, None] != 0)
-        owner, term = np.divmod(found, len(rows))
-        postings = self._bounds[len(self._rows) + rows][term] + self._before.take(cells.take(found))
-        postings += np.bitwise_count(masks.take(found) & (bits - 1)[owner])
-        return np.bincount(owner, weights[term] * self._weights[postings], len(numbers))
-
-
-def _postings(vectors: Iterable[Vector]) -> Iterator[tuple]:
-    """For some vectors at a time: how many were read so far, and owners, terms and weights."""
-    remaining, count = iter(vectors), 0
-    while chunk := list(islice(remaining, _VECTORS_AT_ONCE)):
-        terms, weights = zip(*chunk)
-        owners = count + np.repeat(np.arange(len(chunk)), list(map(len, terms)))
-        count += len(chunk)
-        terms = np.concatenate(terms, dtype=np.int64)
-        yield count, owners, terms, np.concatenate(weights, dtype=np.float32)
-
-
-def _bits(numbers: np.ndarray) -> np.ndarray:
-    return np.uint64(1) << (numbers % _BLOCK).astype(np.uint64)
+        return next(self.nearest_each([query], k))
+
+    def nearest_each(self, queries: Sequence[Vector], k: int) -> Iterator[tuple]:
+        """``nearest`` for one query after the other, which is faster than asking for each alone."""
+        for some in _segments(queries, _QUERIES_AT_ONCE):
+            contenders = list(self._narrow_down(some, k))
+            sizes, numbers = list(map(len, contenders)), np.concatenate(contenders)
+            askers = np.arange(len(some)).repeat(sizes)
+            cosines = self._cosines(some, askers, numbers)
+            order = np.lexsort([numbers, -cosines, askers])
+            found = np.minimum(np.bincount(askers[cosines > 0], minlength=len(some)), k)
+            for start, count in zip(bounds_of(sizes).tolist(), found.tolist()):
+                best = order[start : start + count]
+                yield numbers[best], cosines[best]
+
+    def _probe_terms(self, terms: int) -> np.ndarray:
+        """Each common term's row of light postings, or the term's kind. All further are rare."""
+        count, holders = len(self._vectors), np.zeros(terms + 1, np.int64)
+        probed = np.arange(0, count, count // _PROBED_VECTORS + 1)
+        for numbers in _segments(probed, _VECTORS_AT_ONCE):
+            np.add.at(holders, self._vectors.postings(numbers)[1], 1)
+        rows = np.where(holders >= _FAMILIAR_HOLDERS, _FAMILIAR, _RARE)
+        common = np.flatnonzero(holders > max(len(probed) * _COMMON_SHARE, 1))
+        rows[common] = np.arange(len(common))
+        return rows[: np.flatnonzero(rows != _RARE).max(initial=0) + 2].astype(np.int32)
+
+    def _file_light(self, all_terms: int) -> tuple[list[np.ndarray], np.ndarray]:
+        """Returns flags for the heavy postings of each segment, and their number for each term."""
+        segments = list(_segments(np.arange(len(self._vectors))))
+        common = np.count_nonzero(self._rows >= 0)
+        self._light_bounds, self._unlisted = np.zeros((common + 1, len(segments)), np.int32), 0.0
+        light, flags, sizes, total = bytearray(), [], np.zeros(all_terms, np.int32), 0
+        for segment, numbers in enumerate(segments):
+            lengths, terms, weigh = self._vectors.postings(numbers)
+            weights, rows = weigh(np.arange(len(terms))), self._rows.take(terms, mode="clip")
+            small = (rows >= 0) & (weights < _LIGHT_WEIGHT)
+            squares = np.square(weights, dtype=float)
+            running = np.pad(np.cumsum(squares * small), (1, 0))
+            limits = running[bounds_of(lengths)[:-1]] + _LIGHT_NORM**2
+            small &= running[1:] <= limits.repeat(lengths)
+            self._norms.flat[numbers] = np.sqrt(_run_sums(squares * small, lengths))
+
+            limits = _UNLISTED_NORM**2 / np.maximum(lengths, 1)
+            unlisted = (rows == _FAMILIAR) & (squares < limits.repeat(lengths))
+            greatest = math.sqrt(_run_sums(squares * unlisted, lengths).max())
+            self._unlisted = max(self._unlisted, greatest)
+            heavy = ~(small | unlisted)
+            flags.append(np.packbits(heavy))
+            np.add.at(sizes, terms.compress(heavy), np.int32(1))
+            total += len(terms)
+
+            (filed,) = (small & (weights >= _FAINT)).nonzero()
+            steps = np.log(_LIGHT_WEIGHT / weights.take(filed)) / math.log(_STEP)
+            owners = np.arange(len(numbers), dtype=np.uint16).repeat(lengths).take(filed)
+            entries = steps.astype(np.uint16) * _SEGMENT + owners
+            rows = rows.take(filed).astype(np.min_scalar_type(common))
+            bounds = bounds_of(np.bincount(rows, minlength=common))
+            self._light_bounds[:, segment] = len(light) // 2 + bounds
+            light += entries.take(np.argsort(rows, kind="stable")).tobytes()
+        self._light = np.frombuffer(light, np.uint16)
+        self._light_sizes = np.diff(self._light_bounds.sum(axis=1))
+        self._mean_size = (total + 1) / (len(self._vectors) + 1)
+        return flags, sizes
+
+    def _file_heavy(self, flags: list[np.ndarray], sizes: np.ndarray) -> None:
+        """A heavy posting is its weight, with the vector's number in place of the last bits."""
+        self._heavy_bounds = np.pad(np.cumsum(sizes, dtype=np.int32), (1, 0))
+        total, ends = int(self._heavy_bounds[-1]), self._heavy_bounds.copy()
+        entries = np.zeros(total + _BUNDLE, np.int32)
+        for numbers, own in zip(_segments(np.arange(len(self._vectors))), flags):
+            heavy = np.flatnonzero(np.unpackbits(own).view(bool))
+            lengths, terms, weigh = self._vectors.postings(numbers)
+            keys = np.sort(terms.take(heavy) << 32 | np.arange(len(heavy)))
+            terms, order = keys >> 32, keys & 2**32 - 1
+            firsts = np.flatnonzero(np.diff(terms, prepend=-1))
+            added = np.diff(firsts, append=len(terms))
+            owners = numbers.astype(np.int32).repeat(lengths).take(heavy)
+            marked = weigh(heavy).view(np.int32) & ~self._owner_mask | owners
+            entries[ranges(ends[terms[firsts]], added)] = marked.take(order)
+            ends[terms[firsts]] += added
+        self._bundles = np.ndarray(total, f"V{4 * _BUNDLE}", entries, strides=entries.strides)
+
+    def _narrow_down(self, queries: Sequence[Vector], k: int) -> Iterator[np.ndarray]:
+        """For each query some vectors, among which are the ``k`` nearest."""
+        terms, weights = map(np.concatenate, zip(*queries))
+        sizes = np.array([len(own) for own, _ in queries])
+        # Where a few terms outweigh all others, they often settle the matter alone.
+        squares, slight = weights**2, weights < _SLIGHT_WEIGHT
+        rests = np.sqrt(_run_sums(squares * slight, sizes))
+        rests[rests >= _SLIGHT_NORM] = 0
+        slight &= (rests > 0).repeat(sizes)
+
+        weights, rows = weights.astype(np.float32), self._rows.take(terms, mode="clip")
+        norms = np.sqrt(_run_sums(squares * ((rows >= 0) & ~slight), sizes))
+        faints = self._unlisted * np.sqrt(_run_sums(squares * (rows == _FAMILIAR), sizes))
+        starts = self._heavy_bounds.take(terms)
+        lengths = self._heavy_bounds[1:].take(terms) - starts
+        lists = _Lists(starts, lengths * ~slight, weights)
+        slack = zip(norms.tolist(), rests.tolist(), faints.tolist())
+        for (a, b), (norm, rest, faint) in zip(pairwise(bounds_of(sizes).tolist()), slack):
+            # The factor by which a sum may be off, from rounded weights and from adding them up.
+            error = (1 + (self._owner_mask + 1) * 2.0**-23) * (1 + (b - a + 64) * 2.0**-22)
+            sums = np.zeros(self._norms.size, np.float32)
+            lists.add_to(sums, self._bundles, self._owner_mask, a, b)
+            numbers = self._contenders(sums, norm, faint + rest, error, k, most=4 * k)
+            if numbers is None:
+                if rest:
+                    unread = _Lists(starts[a:b], lengths[a:b] * slight[a:b], weights[a:b])
+                    unread.add_to(sums, self._bundles, self._owner_mask, 0, b - a)
+                numbers = self._look_closer(sums, rows[a:b], weights[a:b], faint, error, k)
+            yield numbers
+
+    def _look_closer(
+        self,
+        sums: np.ndarray,
+        rows: np.ndarray,
+        weights: np.ndarray,
+        faint: float,
+        error: float,
+        k: int,
+    ) -> np.ndarray:
+        """Add light postings for as long as that costs less than the contenders' cosines would."""
+        rows, weights, rough = rows[rows >= 0], weights[rows >= 0], error * _STEP**0.5
+        costs = (self._light_sizes[rows] + self._light_bounds.shape[1]) / self._mean_size
+        order = np.argsort(-(weights**2) / costs)
+        while len(order):
+            gains = np.cumsum(np.square(weights[order], dtype=float))
+            count = gains.searchsorted(0.6 * gains[-1]) + 1
+            now, order = order[:count], order[count:]
+            most = 4 * k + costs[now].sum()
+            numbers = self._contenders(sums, math.sqrt(gains[-1]), faint, error, k, most)
+            if numbers is not None:
+                return numbers
+            self._add_light(sums, rows[now], weights[now])
+            faint, error = faint + _FAINT * float(weights[now].sum()), rough
+        return self._contenders(sums, 0, faint, error, k, math.inf)
+
+    def _add_light(self, sums: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> None:
+        for some, factors in zip(_segments(rows, 16), _segments(weights, 16)):
+            starts, ends = self._light_bounds[some].ravel(), self._light_bounds[some + 1].ravel()
+            entries = self._light.take(ranges(starts, ends - starts))
+            firsts = np.tile(np.arange(0, len(self._vectors), _SEGMENT), len(some))
+            products = factors.repeat(self._light_sizes[some]) * _LEVELS.take(entries // _SEGMENT)
+            np.add.at(sums, firsts.repeat(ends - starts) + (entries & _SEGMENT - 1), products)
+
+    def _contenders(
+        self, sums: np.ndarray, norm: float, faint: float, error: float, k: int, most: float
+    ) -> np.ndarray | None:
+        """The vectors that can still be among the best ``k``, or None if they seem over ``most``.
+
+        The sums lack the light postings of terms with this ``norm``, and up to ``faint`` besides.
+        """
+        sums = sums.reshape(self._norms.shape)
+        maxima = np.maximum.reduce(sums)
+        floor = (_kth_greatest(maxima, k) or _kth_greatest(sums[sums > 0], k)) / error**2 - faint
+        (blocks,) = (maxima + norm * self._greatest_norms > floor).nonzero()
+        if len(blocks) > 2 * most:
+            return None
+        reach = sums.take(blocks, axis=1) + norm * self._norms.take(blocks, axis=1)
+        (cells,) = (reach > floor).ravel().nonzero()
+        if len(cells) > most:
+            return None
+        place, block = np.divmod(cells, len(blocks))
+        return place * len(maxima) + blocks.take(block)
+
+    def _cosines(
+        self, queries: Sequence[Vector], askers: np.ndarray, numbers: np.ndarray
+    ) -> np.ndarray:
+        """The cosine of each pair of a query's place and a vector's number."""
+        cosines, bounds = np.empty(len(numbers)), 1 + bounds_of(len(own) for own, _ in queries)
+        weights = np.concatenate([[0], *(own for _, own in queries)])
+        for first in range(0, len(numbers), _VECTORS_AT_ONCE):
+            some = slice(first, first + _VECTORS_AT_ONCE)
+            sizes, terms, weigh = self._vectors.postings(numbers[some])
+            ends, start, places = sizes.cumsum(), 0, np.empty(len(terms), np.int32)
+            for asker, end in dict(zip(askers[some].tolist(), ends.tolist())).items():
+                own, _ = queries[asker]
+                self._query_places[own] = np.arange(*bounds[asker : asker + 2], dtype=np.int32)
+                self._query_places.take(terms[start:end], out=places[start:end], mode="clip")
+                self._query_places[own], start = 0, end
+            (shared,) = (places > 0).nonzero()
+            amounts = np.diff(shared.searchsorted(ends), prepend=0)
+            cosines[some] = _run_sums(weights.take(places.take(shared)) * weigh(shared), amounts)
+        return cosines
+
+
+class _Lists:
+    """Some heavy lists, each with the weight by which its postings are to be multiplied."""
+
+    def __init__(self, starts: np.ndarray, lengths: np.ndarray, weights: np.ndarray):
+        self._bundles = -(-lengths.astype(np.int64) // _BUNDLE)
+        self._bounds = bounds_of(self._bundles * _BUNDLE)
+        self._shifts = starts - self._bounds[:-1]
+        self._repeats = np.stack([lengths, self._bundles * _BUNDLE - lengths], axis=1).ravel()
+        self._factors = np.stack([weights, np.zeros_like(weights)], axis=1).ravel()
+
+    def add_to(self, sums: np.ndarray, bundles: np.ndarray, mask: int, start: int, end: int):
+        for a in range(start, end, _LISTS_AT_ONCE):
+            b = min(a + _LISTS_AT_ONCE, end)
+            places = self._shifts[a:b].repeat(self._bundles[a:b])
+            places += np.arange(self._bounds.item(a), self._bounds.item(b), _BUNDLE)
+            entries = bundles[places].view(np.int32)
+            products = self._factors[2 * a : 2 * b].repeat(self._repeats[2 * a : 2 * b])
+            products *= entries.view(np.float32)
+            entries &= mask
+            np.add.at(sums, entries, products)
+
+
+@dataclass(frozen=True)
+class _Listed:
+    vectors: Sequence[Vector]
+
+    def __len__(self) -> int:
+        return len(self.vectors)
+
+    def postings(self, numbers: np.ndarray) -> tuple:
+        terms, weights = zip(*(self.vectors[number] for number in numbers))
+        sizes, weights = np.array(list(map(len, terms))), np.concatenate(weights, dtype=np.float32)
+        return sizes, np.concatenate(terms, dtype=np.int64), weights.take
+
+
+def _run_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    sums, filled = np.zeros(len(sizes)), sizes > 0
+    sums[filled] = np.add.reduceat(values, (sizes.cumsum() - sizes)[filled])
+    return sums
+
+
+def _segments(values: Sequence, size: int = _SEGMENT) -> Iterator[Sequence]:
+    return (values[start : start + size] for start in range(0, len(values), size))
 
 
 def _kth_greatest(values: np.ndarray, k: int) -> float:
-    return np.partition(values, -k)[-k] if len(values) >= k else 0.0
+    return float(np.partition(values, -k)[-k]) if len(values) >= k else 0.0

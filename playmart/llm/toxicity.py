@@ -6,27 +6,33 @@ weigh the terms: up where they tie one to toxicity, down where they show it to b
 neighbours vote, the nearer the louder, and Platt scaling on leave-one-out votes turns the vote into
 a probability. A cosine is blind to how many telling words stand behind it, so the scaling also
 learns how much their number matters.
+
+The examples are cut into shards of bounded size. A task searches one shard, and Spark merges the
+neighbours from all of them, so more examples take more tasks and no larger index in any worker.
 """
 
 from __future__ import annotations
 
-import zlib
+import math
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
-from itertools import pairwise
+from dataclasses import dataclass
+from itertools import islice, pairwise
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.batches import Texts, annotate, summarise
+from playmart.llm.batches import Texts, annotate, bounds_of, summarise
 from playmart.llm.block_max import BlockMaxIndex, Vector
 from playmart.llm.corpus import bounded_sample, held_out, read_corpus_table, read_documents
 from playmart.llm.logistic import minimise
 from playmart.llm.near_duplicates import BottomK
 from playmart.llm.similar_sets import group_similar
-from playmart.llm.words import Words, count_values, places_in, split_words
+from playmart.llm.term_counts import PackedVectors, count_factors, pack
+from playmart.llm.words import Words, count_values, places_in, rising_order, split_words
+from playmart.operators.frames import union_all
 from playmart.session import materialize, materialize_steps, temporary_scratch
 
 # A word tells of toxicity if it multiplies the odds by this much. At this log-likelihood ratio that
@@ -43,100 +49,129 @@ _STEM_LETTERS = 5
 _REACH = 0.25
 # The weight with which the rate among texts without telling words takes part in every vote.
 _PRIOR_VOTE = 0.5
+# An example takes up this many postings of its shard at least, which bounds a shard's examples too.
+_LEAST_POSTINGS = 100
+_BATCHES_PER_TALLY = 16
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The sorted hashes of the examples' terms, their weights, and the chance that each tells.
+    """The sorted hashes of the examples' terms, and their ``numbers`` from common to rare.
 
-    The last weight and chance are those of any term that no example has.
+    Each number has a weight, and as ``telling`` the place among ``chances`` of the chance that the
+    term tells. The last number, weight and place are those of any term that no example has.
     """
 
     hashes: np.ndarray
+    numbers: np.ndarray
     weights: np.ndarray
     telling: np.ndarray
+    chances: np.ndarray
 
-    def read(self, texts: Texts) -> Iterator[tuple[Vector, float, float]]:
+    def read(self, texts: Texts) -> tuple[list[Vector], np.ndarray, np.ndarray]:
         """Each text's vector, the share of it that telling words make up, and their number."""
-        return self.weigh(len(texts), *self.count(texts))
+        owners, terms, counts = self.count(texts)
+        weights, _, shares, amounts = self.weigh(len(texts), owners, terms, counts)
+        known = terms >= 0
+        bounds = np.searchsorted(owners[known], np.arange(len(texts) + 1)).tolist()
+        terms, weights = terms[known], weights[known]
+        return [(terms[a:b], weights[a:b]) for a, b in pairwise(bounds)], shares, amounts
 
     def count(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text, term and count of each pair that occurs. A term that no example has is -1."""
         hashes, owners, terms, counts = _split_terms(texts)
-        return owners, places_in(self.hashes, hashes)[terms], counts
-
-    def weigh(
-        self, size: int, owners: np.ndarray, terms: np.ndarray, counts: np.ndarray
-    ) -> Iterator[tuple[Vector, float, float]]:
-        """``read`` for ``size`` texts that have been counted."""
-        weights, telling = (1 + np.log(counts)) * self.weights[terms], self.telling[terms]
-        weights /= np.sqrt(np.bincount(owners, weights**2))[owners]
+        return owners, self.numbers[places_in(self.hashes, hashes)].astype(np.intp)[terms], counts
+
+    def weigh(self, size: int, owners: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> tuple:
+        """The pairs' weights in unit vectors, then the norms, shares and numbers of the texts."""
+        weights = count_factors(counts) * self.weights.take(terms)
+        telling = self.chances.take(self.telling.take(terms))
+        norms = np.sqrt(np.bincount(owners, weights**2, size))
+        weights /= norms[owners]
         shares = np.bincount(owners, weights**2 * telling, size)
-        amounts = np.bincount(owners, counts * telling, size)
-        known = terms >= 0
-        bounds = np.searchsorted(owners[known], np.arange(size + 1))
-        terms, weights = terms[known], weights[known]
-        for (start, end), share, amount in zip(pairwise(bounds), shares, amounts):
-            yield (terms[start:end], weights[start:end]), share, amount
+        return weights, norms, shares, np.bincount(owners, counts * telling, size)
 
 
 @dataclass
-class Voters:
-    """All labelled examples, each as the packed counts of all its terms.
+class Shard:
+    """Some labelled examples, each as the packed counts of all its terms.
 
     Their ``index`` is several times larger, and a broadcast is stored on every machine, so each
-    worker builds the index for itself.
+    worker turns its own copy of the counts into the index.
     """
 
     packed: list[bytes]
+    sizes: np.ndarray
+    norms: np.ndarray
     doc_ids: np.ndarray
     labels: np.ndarray
-    base_rate: float
     index: BlockMaxIndex | None = None
 
-    def vote(self, numbers: np.ndarray, cosines: np.ndarray) -> float:
+    def evidence(self, queries: list[Vector], vocabulary: Vocabulary, count: int) -> pa.Array:
+        """For each query, the ids, cosines and labels of the ``count`` nearest examples."""
+        if self.index is None:
+            vectors = PackedVectors(self.packed, self.sizes, self.norms, vocabulary.weights)
+            self.index = BlockMaxIndex(vectors, len(vocabulary.hashes))
+        numbers, cosines = zip(*self.index.nearest_each(queries, count))
+        bounds, numbers = bounds_of(map(len, numbers)), np.concatenate(numbers)
+        fields = [self.doc_ids[numbers], np.concatenate(cosines), self.labels[numbers]]
+        examples = pa.StructArray.from_arrays(fields, ["doc_id", "cosine", "toxic"])
+        return pa.ListArray.from_arrays(bounds, examples)
+
+
+@dataclass(frozen=True)
+class Voters:
+    """All labelled examples. Each shard has its own broadcast, so that a task gets only one."""
+
+    shards: tuple[Broadcast[Shard], ...]
+    base_rate: float
+
+    @property
+    def value(self) -> list[Shard]:
+        """What all the broadcasts hold. Asking for it loads them into this process."""
+        return [shard.value for shard in self.shards]
+
+    def vote(self, evidence: str) -> Column:
         """The log-odds of toxicity among these examples. One with little in common has no say."""
-        weights = cosines**2 * np.exp((cosines - 1) / _REACH)
-        toxic = weights @ self.labels[numbers] + _PRIOR_VOTE * self.base_rate
-        return np.log(toxic / (weights.sum() + _PRIOR_VOTE - toxic))
+
+        def side(label: int, rate: float) -> Column:
+            def add(total: Column, example: Column) -> Column:
+                weight = example.cosine * example.cosine * F.exp((example.cosine - 1) / _REACH)
+                return F.when(example.toxic == label, total + weight).otherwise(total)
+
+            return F.aggregate(evidence, F.lit(_PRIOR_VOTE * rate), add)
+
+        return F.log(side(1, self.base_rate) / side(0, 1 - self.base_rate))
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The vocabulary and the examples, which each worker loads once, and the votes' scaling."""
+    """The vocabulary, the examples, and the scaling of their votes.
+
+    ``searched`` keeps what the calibration found for the examples' own texts, by ``_text_hash``.
+    """
 
     vocabulary: Broadcast[Vocabulary]
-    voters: Broadcast[Voters]
+    voters: Voters
     neighbours: int
-    scaling: tuple[float, ...] = (1.0, 0.0, 0.0)
-
-    def nearest(self, vector: Vector, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """Numbers and cosines of the nearest examples. A worker's first call builds its index."""
-        voters, vocabulary = self.voters.value, self.vocabulary.value
-        if voters.index is None:
-            vectors = _PackedVectors(voters.packed, vocabulary)
-            voters.index = BlockMaxIndex(vectors, len(vocabulary.hashes))
-        return voters.index.nearest(vector, count)
-
-    def judge(self, vector: Vector, share: float, amount: float) -> tuple[float, list[tuple]]:
-        """The score of a text that the vocabulary has read, and its neighbours."""
-        voters = self.voters.value
-        numbers, cosines = self.nearest(vector, self.neighbours)
-        if not len(numbers):
-            return voters.base_rate, []
-        inputs = _scaling_inputs(voters.vote(numbers, cosines), share, amount)
-        evidence = voters.doc_ids[numbers], cosines, voters.labels[numbers]
-        score = _sigmoid(np.dot(self.scaling, inputs))
-        return score, list(zip(*(column.tolist() for column in evidence)))
+    searched: DataFrame
+    scaling: tuple[float, ...]
 
 
 def fit_toxicity_model(
-    documents: DataFrame, labels: DataFrame, neighbours: int = 10, max_examples: int = 200_000
+    documents: DataFrame,
+    labels: DataFrame,
+    neighbours: int = 10,
+    max_examples: int = 200_000,
+    shard_postings: int = 24_000_000,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` rows of ``labels`` whose ``toxic`` is 0 or 1.
 
-    They weigh the words and make up the index, which every task gets. Document frequencies come
-    from all ``documents``. Examples with the same text and label count once.
+    They weigh the words and make up the index. Document frequencies come from all ``documents``.
+    Examples with the same text and label count once.
+
+    A worker holds about ``shard_postings`` pairs of example and term at most, in some five bytes
+    each. No score depends on that size, but scoring reads the documents once for every shard.
     """
     usable = labels.select("doc_id", "toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     sample = bounded_sample(usable, max_examples, F.xxhash64("doc_id", "toxic"))
@@ -144,10 +179,15 @@ def fit_toxicity_model(
     texts = documents.select("doc_id", "text")
     examples = _examples(texts.join(sample, "doc_id"))
 
-    context = documents.sparkSession.sparkContext
-    vocabulary = context.broadcast(_vocabulary(texts, examples))
-    model = ToxicityModel(vocabulary, context.broadcast(_voters(examples, vocabulary)), neighbours)
-    return replace(model, scaling=_platt_scaling(model, examples))
+    vocabulary = documents.sparkSession.sparkContext.broadcast(_vocabulary(texts, examples))
+    voters = _voters(examples, vocabulary, shard_postings)
+    found = _with_evidence(examples.drop("represents"), vocabulary, voters, neighbours + 1)
+    found = materialize(found.drop("text"), "neighbours")
+    searched = found.selectExpr(
+        "key.text_hash AS _text_hash", "score", f"slice(evidence, 1, {neighbours}) AS evidence"
+    ).dropDuplicates(["_text_hash"])
+    scaling = _platt_scaling(found, voters, neighbours)
+    return ToxicityModel(vocabulary, voters, neighbours, searched, scaling)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float = 0.3) -> DataFrame:
@@ -156,12 +196,17 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     A text that shares no word or stem with any example, a null or empty one too, has no evidence.
     It gets the rate of toxicity among examples without telling words, or 0.1 without any labels.
     """
-
-    def describe(texts: Texts) -> Iterator:
-        return zip(*(model.judge(*read) for read in model.vocabulary.value.read(texts)))
-
-    schema = "score double, evidence array<struct<doc_id:long, cosine:double, toxic:int>>"
-    scored = annotate(documents, schema, describe, "text")
+    hashed = documents.drop("score", "evidence").withColumn("_text_hash", F.xxhash64("text"))
+    known = F.broadcast(model.searched.select("_text_hash"))
+    again = hashed.join(known, "_text_hash", "semi").join(model.searched, "_text_hash")
+    new = hashed.join(known, "_text_hash", "anti")
+    found = _with_evidence(new, model.vocabulary, model.voters, model.neighbours)
+    found = found.unionByName(again).drop("_text_hash")
+
+    inputs = _scaling_inputs(model.voters)
+    logit = sum(part * float(factor) for part, factor in zip(inputs, model.scaling))
+    score = F.when(F.size("evidence") > 0, 1 / (1 + F.exp(-logit)))
+    scored = found.withColumn("score", score.otherwise(model.voters.base_rate))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
@@ -196,12 +241,18 @@ def _examples(labelled: DataFrame) -> DataFrame:
 def _label_counts(examples: DataFrame) -> DataFrame:
     """Every ``term`` of the examples, and how many ``toxic`` and ``clean`` groups have it."""
 
+    def count(texts: Texts, labels: Texts, represents: Texts) -> tuple:
+        hashes, owners, terms, _ = _split_terms(texts)
+        toxic, counted = np.array(labels) == "1", np.array(represents) == "1"
+        sides = (counted & toxic)[owners], (counted & ~toxic)[owners]
+        return hashes, *(np.bincount(terms[side], minlength=len(hashes)) for side in sides)
+
     def tally(batches: Iterator[list[Texts]]) -> Iterator[tuple]:
-        for texts, labels, represents in batches:
-            hashes, owners, terms, _ = _split_terms(texts)
-            toxic, counted = np.array(labels) == "1", np.array(represents) == "1"
-            sides = (counted & toxic)[owners], (counted & ~toxic)[owners]
-            yield hashes, *(np.bincount(terms[side], minlength=len(hashes)) for side in sides)
+        while some := [count(*batch) for batch in islice(batches, _BATCHES_PER_TALLY)]:
+            columns = np.concatenate(some, axis=1)
+            hashes, *sides = columns.take(rising_order(columns[0]), axis=1)
+            firsts = np.flatnonzero(np.diff(hashes, prepend=~hashes[:1]))
+            yield hashes[firsts], *(np.add.reduceat(side, firsts) for side in sides)
 
     schema = "term long, toxic long, clean long"
     tallies = summarise(examples, schema, tally, "text", "toxic", "represents")
@@ -210,7 +261,7 @@ def _label_counts(examples: DataFrame) -> DataFrame:
 
 def _vocabulary(texts: DataFrame, examples: DataFrame) -> Vocabulary:
     """Every term of the examples, with a positive weight."""
-    counts = _label_counts(examples).toArrow().sort_by("term")
+    counts = _collected(_label_counts(examples)).sort_by("term")
     hashes, toxic, clean = (column.to_numpy() for column in counts.columns)
     toxic, clean = np.append(toxic, 0), np.append(clean, 0)
     frequencies = np.append(_document_frequencies(texts, hashes), 0)
@@ -218,7 +269,18 @@ def _vocabulary(texts: DataFrame, examples: DataFrame) -> Vocabulary:
     telling = _telling_chances(toxic, clean)
     # The more texts have a word without its telling, the smaller a leaning it can still hide.
     doubt = 1 / np.sqrt(1 + toxic + clean)
-    return Vocabulary(hashes, idf * (doubt + _TELLING_WEIGHT * telling**2), telling)
+    weights = idf * (doubt + _TELLING_WEIGHT * telling**2)
+    order, numbers = np.argsort(-(toxic + clean), kind="stable"), np.full(len(idf), -1, np.int32)
+    numbers[order[:-1]] = np.arange(len(hashes))
+    chances, places = np.unique(telling[order], return_inverse=True)
+    places = places.astype(np.min_scalar_type(len(chances)))
+    return Vocabulary(hashes, numbers, weights[order], places, chances)
+
+
+def _collected(totals: DataFrame) -> pa.Table:
+    """The rows of an aggregation, whose shuffle files are freed at once."""
+    with temporary_scratch(totals.sparkSession):
+        return materialize_steps(totals.sparkSession, lambda: totals, "totals").toArrow()
 
 
 def _telling_chances(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
@@ -243,93 +305,138 @@ def _document_frequencies(texts: DataFrame, known: np.ndarray) -> np.ndarray:
             totals[places[places >= 0]] += np.bincount(terms)[places >= 0]
         yield np.flatnonzero(totals), totals[totals > 0]
 
-    tallies = summarise(texts, "term long, texts long", tally, "text")
-    terms, totals = tallies.groupBy("term").sum("texts").toArrow().columns
+    # A task gives each term once, so there is nothing to combine ahead of the shuffle.
+    tallies = summarise(texts, "term long, texts long", tally, "text").repartition("term")
+    terms, totals = _collected(tallies.groupBy("term").sum("texts")).columns
     return np.bincount(terms.to_numpy(), totals.to_numpy(), len(known))
 
 
-def _pack(terms: np.ndarray, counts: np.ndarray) -> bytes:
-    """The gaps between the terms, and the counts. Their high bytes, mostly 0, are put together."""
-    values = np.concatenate([np.diff(terms, prepend=0), counts]).astype("<u4")
-    return zlib.compress(values.view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
-
-
-def _unpack(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
-    planes = np.frombuffer(zlib.decompress(packed), np.uint8).reshape(4, -1)
-    gaps, counts = np.frombuffer(planes.T.tobytes(), "<u4").astype(np.int64).reshape(2, -1)
-    return np.cumsum(gaps), counts
-
+def _voters(examples: DataFrame, vocabulary: Broadcast[Vocabulary], shard_postings: int) -> Voters:
+    """The examples in the order of their keys, cut into equal ranges of the texts' hashes."""
 
-@dataclass(frozen=True)
-class _PackedVectors:
-    """The examples' vectors, unpacked one at a time so that only the index holds all."""
-
-    packed: list[bytes]
-    vocabulary: Vocabulary
-
-    def __iter__(self) -> Iterator[Vector]:
-        for terms, counts in map(_unpack, self.packed):
-            yield next(self.vocabulary.weigh(1, np.zeros_like(terms), terms, counts))[0]
-
-
-def _voters(examples: DataFrame, vocabulary: Broadcast[Vocabulary]) -> Voters:
     def describe(texts: Texts) -> tuple:
         owners, terms, counts = vocabulary.value.count(texts)
-        bounds = np.searchsorted(owners, np.arange(len(texts) + 1))
-        packed = [_pack(terms[start:end], counts[start:end]) for start, end in pairwise(bounds)]
-        weighed = vocabulary.value.weigh(len(texts), owners, terms, counts)
-        return packed, [share for _, share, _ in weighed]
+        _, norms, shares, _ = vocabulary.value.weigh(len(texts), owners, terms, counts)
+        sizes = np.bincount(owners, minlength=len(texts))
+        return pack(len(texts), owners, terms, counts), sizes, norms, shares
+
+    spark, schema = examples.sparkSession, "packed binary, size long, norm double, share double"
+    with temporary_scratch(spark):
+        counted = materialize(annotate(examples, schema, describe, "text").drop("text"), "counts")
+        postings, silent, toxic = counted.selectExpr(
+            f"nvl(sum(greatest(size, {_LEAST_POSTINGS})), 1)",
+            "count_if(share < 0.5)",
+            "count_if(share < 0.5 AND toxic = 1)",
+        ).first()
+        count = math.ceil(postings / shard_postings)
+        position = F.col("key.text_hash") / 2.0**64 + 0.5
+        number = F.least(F.floor(position * count), F.lit(count - 1))
+        parts = (counted.where(number == place) for place in range(count))
+        shards = tuple(spark.sparkContext.broadcast(_shard(part)) for part in parts)
+    return Voters(shards, base_rate=(toxic + 0.1) / (silent + 1))
+
+
+def _shard(counted: DataFrame) -> Shard:
+    table = counted.select("key.*", "size", "norm", "doc_id").toArrow()
+    table = table.sort_by([("text_hash", "ascending"), ("toxic", "ascending")])
+    rows = counted.select("key.*", "packed").toLocalIterator()
+    packed = [own for *_, own in sorted((*key, bytes(own)) for *key, own in rows)]
+    return Shard(packed, *(table[name].to_numpy() for name in ("size", "norm", "doc_id", "toxic")))
+
+
+def _with_evidence(
+    rows: DataFrame, vocabulary: Broadcast[Vocabulary], voters: Voters, count: int
+) -> DataFrame:
+    """``_search`` over all shards. Of equally near examples, those of earlier shards come first."""
+
+    def nearest(examples: Column) -> Column:
+        ordered = F.array_sort(examples, lambda a, b: F.signum(b.cosine - a.cosine).cast("int"))
+        return F.slice(ordered, 1, count)
+
+    def search_others() -> DataFrame:
+        lists = union_all(
+            _search(rows.select("text"), vocabulary, shard, count).select(
+                digest.alias("_digest"), F.lit(number).alias("shard"), "evidence"
+            )
+            for number, shard in enumerate(others)
+        )
+        in_order = F.sort_array(F.collect_list(F.struct("shard", "evidence")))
+        by_text = lists.dropDuplicates(["_digest", "shard"]).groupBy("_digest")
+        return by_text.agg(nearest(F.flatten(in_order.evidence)).alias("_further"))
+
+    first, *others = voters.shards
+    found = _search(rows, vocabulary, first, count)
+    if not others:
+        return found
+    digest = F.expr("unhex(sha2(nvl(string(text), ''), 256))")
+    further = materialize_steps(rows.sparkSession, search_others, "neighbours")
+    return (
+        found.withColumn("_digest", digest)
+        .join(further, "_digest", "left")
+        .withColumn("evidence", nearest(F.concat("evidence", "_further")))
+        .drop("_digest", "_further")
+    )
+
+
+def _search(
+    rows: DataFrame, vocabulary: Broadcast[Vocabulary], shard: Broadcast[Shard], count: int
+) -> DataFrame:
+    """Add the shard's nearest examples as ``evidence``, and what else goes into the ``score``."""
+
+    def describe(texts: Texts) -> tuple:
+        queries, *telling = vocabulary.value.read(texts)
+        evidence = shard.value.evidence(queries, vocabulary.value, count)
+        return pa.StructArray.from_arrays(telling, ["share", "amount"]), evidence
 
-    with temporary_scratch(examples.sparkSession):
-        counted = annotate(examples, "packed binary, share double", describe, "text")
-        ordered = materialize(counted.drop("text"), "counts").orderBy("key")
-        table = ordered.select("doc_id", "toxic", 1 - F.col("share")).toArrow()
-        packed = [bytes(own) for (own,) in ordered.select("packed").toLocalIterator()]
-    doc_ids, labels, silence = (column.to_numpy() for column in table.columns)
-    silent = labels[silence > 0.5]
-    return Voters(packed, doc_ids, labels, base_rate=(silent.sum() + 0.1) / (len(silent) + 1))
+    schema = """score struct<share:double, amount:double>,
+        evidence array<struct<doc_id:long, cosine:double, toxic:int>>"""
+    return annotate(rows, schema, describe, "text")
 
 
 def _term_hashes(words: Words) -> np.ndarray:
     """Two rows: the hash of each spelling, and a different one of its stem."""
-    return np.stack([words.spelling_hashes(), ~words.spelling_hashes(_STEM_LETTERS)]).view(np.int64)
+    totals = bounds_of(words.letter_hashes().view(np.int64))
+    starts, ends = words.offsets[:-1], words.offsets[1:]
+    stems = totals[np.minimum(starts + _STEM_LETTERS, ends)] - totals[starts]
+    return np.stack([totals[ends] - totals[starts], ~stems])
 
 
 def _split_terms(texts: Texts) -> tuple[np.ndarray, ...]:
     """The sorted hashes of all terms, then text, term and count of each pair that occurs."""
     words = split_words(texts, str.isalnum)
-    hashes, numbers = np.unique(_term_hashes(words).ravel(), return_inverse=True)
-    terms = numbers.reshape(2, len(numbers) // 2)[:, words.codes]
-    pairs, counts = count_values(words.owners() * len(hashes) + terms)
-    return hashes, *np.divmod(pairs, len(hashes)), counts
+    hashes = _term_hashes(words).ravel()
+    order = rising_order(hashes)
+    hashes, repeats = hashes.take(order), np.zeros(len(order), bool)
+    repeats[1:] = hashes[1:] == hashes[:-1]
+    hashes = hashes.compress(~repeats)
+    narrow = np.int32 if len(texts) * len(hashes) < 2**31 else np.int64
+    numbers = np.empty(len(order), narrow)
+    numbers[order] = np.cumsum(~repeats) - 1
+    terms = numbers.reshape(2, len(numbers) // 2).take(words.codes, axis=1)
+    pairs, counts = count_values(words.owners().astype(narrow) * len(hashes) + terms)
+    owners = (pairs // len(hashes)).astype(np.int64)
+    return hashes, owners, pairs - owners * len(hashes), counts
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _scaling_inputs(vote: float, share: float, amount: float) -> tuple[float, ...]:
+def _scaling_inputs(voters: Voters) -> list[Column]:
     """The number of telling words matters only as far as they, and not others, found the voters."""
-    return vote, share * np.log2(max(amount, 1)), share
+    share, amount = F.col("score.share"), F.greatest("score.amount", F.lit(1.0))
+    return [voters.vote("evidence"), share * F.log2(amount), share]
 
 
-def _platt_scaling(model: ToxicityModel, examples: DataFrame) -> tuple:
+def _platt_scaling(found: DataFrame, voters: Voters, neighbours: int) -> tuple:
     """The scaling that fits the labels to the votes of each example's other neighbours."""
-
-    def describe(texts: Texts, doc_ids: Texts) -> Iterator:
-        voters, rows = model.voters.value, []
-        for (vector, *telling), own in zip(model.vocabulary.value.read(texts), doc_ids):
-            numbers, cosines = model.nearest(vector, model.neighbours + 1)
-            others = np.flatnonzero(voters.doc_ids[numbers] != int(own))[: model.neighbours]
-            rows.append(_scaling_inputs(voters.vote(numbers[others], cosines[others]), *telling))
-        return zip(*rows)
-
-    schema = "vote double, amount double, share double"
-    votes = annotate(examples, schema, describe, "text", "doc_id")
-    table = votes.select("vote", "amount", "share", "toxic").toArrow().to_pandas()
+    others = F.filter("evidence", lambda example: example.doc_id != F.col("doc_id"))
+    found = found.withColumn("evidence", F.slice(others, 1, neighbours))
+    votes = found.select(*_scaling_inputs(voters), "toxic").toDF("vote", "amount", "share", "toxic")
+    table = votes.toArrow().to_pandas()
     table = table.sort_values(list(table.columns)).to_numpy(float)
     inputs, labels = table[:, :-1], table[:, -1]
-    unscaled = np.array(model.scaling)
+    unscaled = np.array([1.0, 0.0, 0.0])
 
     def loss(scaling: np.ndarray) -> tuple[float, np.ndarray]:
         logits, moved = inputs @ scaling, scaling - unscaled

@@ -28,6 +28,13 @@ def count_values(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(values, return_counts=True)
 
 
+def rising_order(values: np.ndarray) -> np.ndarray:
+    """``argsort`` for 64-bit integers, several times faster if they differ in their high bits."""
+    low = 2 ** len(values).bit_length() - 1
+    nearly = np.sort(values & ~low | np.arange(len(values))) & low
+    return nearly.take(np.argsort(values.take(nearly), kind="stable"))
+
+
 def places_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     """Where each value stands among the sorted ``known`` ones, or -1."""
     places = np.searchsorted(known, values, "right") - 1
@@ -52,12 +59,14 @@ class Words:
         """For each word, the number of its text."""
         return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
 
-    def spelling_hashes(self, first: int | None = None) -> np.ndarray:
-        """For each code, a 64-bit hash of nothing but its spelling, or its ``first`` letters."""
+    def spelling_hashes(self) -> np.ndarray:
+        """For each code, a 64-bit hash of nothing but its spelling."""
+        return np.add.reduceat(self.letter_hashes(), self.offsets[:-1])
+
+    def letter_hashes(self) -> np.ndarray:
+        """A hash of each letter and its place. Their sum is the hash of a word, or of its start."""
         sizes = np.diff(self.offsets)
-        places = ranges(np.ones_like(sizes), sizes).view(np.uint64)
-        parts = mix(places << 21 | self.letters)
-        return np.add.reduceat(parts * (places <= first) if first else parts, self.offsets[:-1])
+        return mix(ranges(np.ones_like(sizes), sizes).view(np.uint64) << 21 | self.letters)
 
 
 def lower_case(character: str) -> str:
@@ -68,17 +77,20 @@ def split_words(
     texts: Texts, kind: Callable[[str], int], fold: Callable[[str], str] = lower_case
 ) -> Words:
     """Find the runs of characters of one ``kind``. Kind 0, a line feed's too, separates words."""
-    points = np.frombuffer("\n".join([*texts, ""]).encode("utf-32-le"), np.uint32).astype(np.intp)
-    kinds = per_character(points, kind, np.uint8)
+    alphabet, symbols = _alphabet("\n".join([*texts, ""]))
+    kinds = _translated(symbols, np.array([kind(character) for character in alphabet], np.uint8))
     edges = np.flatnonzero(kinds != np.roll(kinds, 1))
-    opening = np.flatnonzero(kinds[edges])
-    starts, ends = edges[opening], edges[opening + 1]
+    opening = np.flatnonzero(kinds.take(edges) != 0)
+    starts, ends = edges.take(opening), edges[1:].take(opening)
 
-    letters = per_character(points[kinds != 0], lambda character: ord(fold(character)), np.uint32)
-    buffers = [None, pa.py_buffer(4 * bounds_of(ends - starts)), pa.py_buffer(letters)]
+    # Words are told apart fastest in the fewest bytes a letter that this alphabet allows.
+    folded, numbers = np.unique([ord(fold(own)) for own in alphabet], return_inverse=True)
+    letters = _translated(symbols, numbers.astype(symbols.dtype)).take(np.flatnonzero(kinds != 0))
+    buffers = [None, *map(pa.py_buffer, [letters.itemsize * bounds_of(ends - starts), letters])]
     coded = pa.Array.from_buffers(pa.large_binary(), len(starts), buffers).dictionary_encode()
     _, offsets, spelled = coded.dictionary.buffers()
-    offsets = np.frombuffer(offsets, np.int64, len(coded.dictionary) + 1) // 4
+    offsets = np.frombuffer(offsets, np.int64, len(coded.dictionary) + 1) // letters.itemsize
+    spelled = np.frombuffer(spelled or b"", letters.dtype, offsets[-1])
 
     text_starts = bounds_of(len(text) + 1 for text in texts)
     bounds = np.searchsorted(starts, text_starts)
@@ -86,11 +98,32 @@ def split_words(
         bounds=bounds,
         starts=starts - np.repeat(text_starts[:-1], np.diff(bounds)),
         codes=coded.indices.to_numpy().astype(np.intp),
-        letters=np.frombuffer(spelled or b"", np.uint32, offsets[-1]),
+        letters=folded.astype(np.uint32).take(spelled),
         offsets=offsets,
     )
 
 
+def _alphabet(text: str) -> tuple[list[str], np.ndarray]:
+    """ASCII and the text's other characters, and the place among them of each that it holds."""
+    points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    beyond = np.flatnonzero(points > 127)
+    others = points.take(beyond)
+    seen = np.zeros(others.max(initial=127) + 1, bool)
+    seen[:128] = seen[others] = True
+    present = np.flatnonzero(seen)
+    places = np.zeros(len(seen), np.min_scalar_type(len(present) - 1))
+    places[present] = np.arange(len(present))
+    symbols = points.astype(places.dtype)
+    symbols[beyond] = places.take(others)
+    return list(map(chr, present.tolist())), symbols
+
+
+def _translated(symbols: np.ndarray, table: np.ndarray) -> np.ndarray:
+    if symbols.itemsize > 1:
+        return table.take(symbols)
+    return np.frombuffer(symbols.tobytes().translate(table.tobytes().ljust(256)), np.uint8)
+
+
 def per_character(points: np.ndarray, rule: Callable[[str], int], dtype: type) -> np.ndarray:
     """``rule``'s value for each code point, from one call per different character."""
     seen = np.zeros(points.max(initial=0) + 1, dtype)
