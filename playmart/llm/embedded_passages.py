@@ -5,8 +5,10 @@ an anchor: the smallest hash among its shorter runs. Neighbouring windows mostly
 corpus has few (Schleimer et al., "Winnowing", SIGMOD 2003). Equal windows have equal anchors, and
 so only the windows whose anchor occurs again have to be compared.
 
-The windows around one occurrence of an anchor form a span. Where all spans of an anchor are equal,
-as they are inside a long copy, the first window of each is compared on behalf of the others.
+The windows around one occurrence of an anchor form a span. Of equal spans only the earliest can
+hold a window's first occurrence, so only its windows are compared, and just the first of them if
+the anchor has no other kind of span. The later ones are repeats as a whole. Where they follow each
+other, as inside a long copy, one window is looked up for all, to learn where the passage stays.
 """
 
 from __future__ import annotations
@@ -27,7 +29,8 @@ from playmart.session import materialize
 def repeated_anchors(texts: DataFrame, window: int) -> DataFrame:
     """For ``(document, text)`` rows, each document's ``anchors`` that occur more than once.
 
-    ``varied`` lists those of them whose spans are not all equal.
+    ``leading`` lists those at which it has a span that no earlier document has, and ``varied``
+    those of the leading ones whose spans are not all equal.
     """
 
     def describe(batch: Texts) -> tuple:
@@ -45,11 +48,15 @@ def repeated_anchors(texts: DataFrame, window: int) -> DataFrame:
         .agg(F.count("*").alias("size"), F.expr("min(content) < max(content) AS varies"))
         .where("size > 1")
     )
-    postings = salted_join(spans.drop("content"), materialize(shared, "shared-anchors"), "bucket")
-    return postings.groupBy("document").agg(
-        F.collect_set("bucket").alias("anchors"),
+    postings = salted_join(spans, materialize(shared.drop("size"), "shared-anchors"), "bucket")
+    postings = materialize(postings, "shared-spans")
+    earliest = postings.groupBy("bucket", "content", "varies").agg(F.min("document").alias("first"))
+    leaders = earliest.groupBy(F.col("first").alias("document")).agg(
+        F.collect_set("bucket").alias("leading"),
         F.collect_set(F.when(F.col("varies"), F.col("bucket"))).alias("varied"),
     )
+    holders = postings.groupBy("document").agg(F.collect_set("bucket").alias("anchors"))
+    return holders.join(leaders, "document", "left")
 
 
 def embedded_passages(anchored: DataFrame, window: int) -> DataFrame:
@@ -61,16 +68,20 @@ def embedded_passages(anchored: DataFrame, window: int) -> DataFrame:
 
     def describe(batch: Texts, *lists: Texts) -> tuple:
         words, firsts, hashes, anchors, opens = _windows(batch, window)
-        shared, varied = (
-            np.isin(anchors, [anchor for own in listed for anchor in json.loads(own)])
-            for listed in lists
-        )
-        # The number of further windows for which a compared one stands.
-        more = np.zeros(len(firsts), np.int64)
-        more[opens] = np.diff(np.flatnonzero(opens), append=len(opens)) - 1
-        more[varied] = 0
-        compared = varied | (shared & opens)
-        firsts, more = firsts[compared], more[compared]
+        starts = np.flatnonzero(opens)
+        owners = np.searchsorted(words.bounds, firsts[starts], "right") - 1
+        shared, leading, varied = (_listed(owners, anchors[starts], own) for own in lists)
+        spans, seen = zip(owners.tolist(), np.add.reduceat(hashes, starts).tolist()), {}
+        new = np.array([seen.setdefault(span, no) == no for no, span in enumerate(spans)], bool)
+        leading, varied = leading & new, varied & new
+        repeats, follows = shared & ~leading, np.zeros(len(starts), bool)
+        follows[1:] = repeats[1:] & repeats[:-1] & (owners[1:] == owners[:-1])
+        starts, shared, varied = starts[~follows], shared[~follows], varied[~follows]
+        sizes = np.diff(starts, append=len(opens))
+        amounts = np.where(varied, sizes, shared)
+        compared = ranges(starts, amounts)
+        # ``more`` is the number of further windows for which a compared one stands.
+        firsts, more = firsts[compared], np.repeat(sizes - amounts, amounts)
         lasts = firsts + more + window - 1
         ends = words.starts[lasts] + np.diff(words.offsets)[words.codes[lasts]]
         fields = [hashes[compared], firsts, more, words.starts[firsts], ends]
@@ -78,8 +89,8 @@ def embedded_passages(anchored: DataFrame, window: int) -> DataFrame:
         return (pa.ListArray.from_arrays(np.searchsorted(firsts, words.bounds), found),)
 
     schema = "windows array<struct<bucket:long, place:long, more:long, start:long, end:long>>"
-    listed = anchored.withColumns({name: F.to_json(name) for name in ("anchors", "varied")})
-    windows = annotate(listed, schema, describe, "text", "anchors", "varied")
+    lists = {name: F.to_json(name) for name in ("anchors", "leading", "varied")}
+    windows = annotate(anchored.withColumns(lists), schema, describe, "text", *lists)
     windows = materialize(windows.select("document", F.inline("windows")), "windows")
     firsts = (
         windows.groupBy("bucket")
@@ -105,6 +116,13 @@ def embedded_passages(anchored: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _listed(owners: np.ndarray, anchors: np.ndarray, lists: Texts) -> np.ndarray:
+    """Whether each anchor is in the JSON list of the text that owns it."""
+    sets = [set(json.loads(own or "[]")) for own in lists]
+    pairs = zip(owners.tolist(), anchors.tolist())
+    return np.array([anchor in sets[owner] for owner, anchor in pairs], bool)
+
+
 def _runs_per_window(window: int) -> int:
     return window - window // 3
 

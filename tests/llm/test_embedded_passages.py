@@ -26,6 +26,18 @@ def test_long_copies_are_compared_by_few_of_their_windows(spark, monkeypatch):
     assert written["windows"].count() < 500
 
 
+def test_a_few_edited_copies_do_not_make_all_copies_costly(spark, monkeypatch):
+    written, materialize = {}, search.materialize
+    monkeypatch.setattr(
+        search, "materialize", lambda rows, name: written.setdefault(name, materialize(rows))
+    )
+    passage = [f"{number:04d}" for number in range(600)]
+    edited = ["edit" if place % 40 == 0 else word for place, word in enumerate(passage)]
+    found = stretches(spark, [passage] * 30 + [edited], 50)
+    assert found == bag([(doc_id, 0, 2999, 600, 0) for doc_id in range(1, 30)])
+    assert written["windows"].count() < 2 * len(passage)
+
+
 def test_repetitive_texts_lose_what_a_search_of_all_windows_finds(spark):
     draw, window = random.Random(0), 9
     pieces = [draw.choices("abcdefgh", k=draw.randint(1, 30)) for _ in range(40)] + [["a"] * 12]
