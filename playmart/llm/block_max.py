@@ -29,6 +29,7 @@ Vector = tuple[np.ndarray, np.ndarray]
 _BLOCK = 64
 _QUERIES_AT_ONCE = 64
 _VECTORS_AT_ONCE = 128
+_PAIRS_AT_ONCE = 256
 _LISTS_AT_ONCE = 1024
 # Which postings are light changes only the speed.
 _LIGHT_WEIGHT = 0.03
@@ -38,6 +39,8 @@ _PROBED_VECTORS = 4096
 # So does leaving unread a query's terms below this weight, if together they stay below this norm.
 _SLIGHT_WEIGHT = 0.002
 _SLIGHT_NORM = 0.015
+# That is tried only where it spares more than this share of the query's heavy postings.
+_SLIGHT_SHARE = 0.8
 # A term that is not common is familiar if so many probed vectors have it. Each vector keeps its
 # least postings of familiar terms out of the lists, up to this norm.
 _FAMILIAR_HOLDERS = 4
@@ -59,10 +62,11 @@ class Vectors(Protocol):
 
     def __len__(self) -> int: ...
 
-    def postings(self, numbers: np.ndarray) -> tuple:
-        """How many postings each of these vectors has, the terms of all, and a way to weigh them.
+    def parts(self, numbers: np.ndarray) -> Iterator[tuple]:
+        """The postings of these vectors, in parts that are the same at every call.
 
-        That function takes rising places among the postings, and gives single-precision weights.
+        A part is how many of its postings each vector has, the terms of all, and a way to weigh
+        them. That function takes rising places among them, and gives single-precision weights.
         """
 
 
@@ -88,10 +92,17 @@ class BlockMaxIndex:
         """Numbers and cosines of the ``k`` nearest vectors with a shared term; ties by number."""
         return next(self.nearest_each([query], k))
 
-    def nearest_each(self, queries: Sequence[Vector], k: int) -> Iterator[tuple]:
-        """``nearest`` for one query after the other, which is faster than asking for each alone."""
-        for some in _segments(queries, _QUERIES_AT_ONCE):
-            contenders = list(self._narrow_down(some, k))
+    def nearest_each(
+        self, queries: Sequence[Vector], k: int, rivals: np.ndarray | None = None
+    ) -> Iterator[tuple]:
+        """``nearest`` for one query after the other, which is faster than asking for each alone.
+
+        ``rivals`` has a row for each query, of cosines that it has reached elsewhere. A vector may
+        then be left out if it is not among the ``k`` nearest when those are counted too.
+        """
+        rivals = np.zeros((len(queries), 0)) if rivals is None else rivals
+        for some, known in zip(*(_segments(rows, _QUERIES_AT_ONCE) for rows in (queries, rivals))):
+            contenders = list(self._narrow_down(some, k, known))
             sizes, numbers = list(map(len, contenders)), np.concatenate(contenders)
             askers = np.arange(len(some)).repeat(sizes)
             cosines = self._cosines(some, askers, numbers)
@@ -106,42 +117,43 @@ class BlockMaxIndex:
         count, holders = len(self._vectors), np.zeros(terms + 1, np.int64)
         probed = np.arange(0, count, count // _PROBED_VECTORS + 1)
         for numbers in _segments(probed, _VECTORS_AT_ONCE):
-            np.add.at(holders, self._vectors.postings(numbers)[1], 1)
+            for _, held, _ in self._vectors.parts(numbers):
+                np.add.at(holders, held, 1)
         rows = np.where(holders >= _FAMILIAR_HOLDERS, _FAMILIAR, _RARE)
         common = np.flatnonzero(holders > max(len(probed) * _COMMON_SHARE, 1))
         rows[common] = np.arange(len(common))
         return rows[: np.flatnonzero(rows != _RARE).max(initial=0) + 2].astype(np.int32)
 
     def _file_light(self, all_terms: int) -> tuple[list[np.ndarray], np.ndarray]:
-        """Returns flags for the heavy postings of each segment, and their number for each term."""
+        """Returns flags for the heavy postings of each part, and their number for each term."""
         segments = list(_segments(np.arange(len(self._vectors))))
         common = np.count_nonzero(self._rows >= 0)
         self._light_bounds, self._unlisted = np.zeros((common + 1, len(segments)), np.int32), 0.0
         light, flags, sizes, total = bytearray(), [], np.zeros(all_terms, np.int32), 0
         for segment, numbers in enumerate(segments):
-            lengths, terms, weigh = self._vectors.postings(numbers)
-            weights, rows = weigh(np.arange(len(terms))), self._rows.take(terms, mode="clip")
-            small = (rows >= 0) & (weights < _LIGHT_WEIGHT)
-            squares = np.square(weights, dtype=float)
-            running = np.pad(np.cumsum(squares * small), (1, 0))
-            limits = running[bounds_of(lengths)[:-1]] + _LIGHT_NORM**2
-            small &= running[1:] <= limits.repeat(lengths)
-            self._norms.flat[numbers] = np.sqrt(_run_sums(squares * small, lengths))
-
-            limits = _UNLISTED_NORM**2 / np.maximum(lengths, 1)
-            unlisted = (rows == _FAMILIAR) & (squares < limits.repeat(lengths))
-            greatest = math.sqrt(_run_sums(squares * unlisted, lengths).max())
-            self._unlisted = max(self._unlisted, greatest)
-            heavy = ~(small | unlisted)
-            flags.append(np.packbits(heavy))
-            np.add.at(sizes, terms.compress(heavy), np.int32(1))
-            total += len(terms)
-
-            (filed,) = (small & (weights >= _FAINT)).nonzero()
-            steps = np.log(_LIGHT_WEIGHT / weights.take(filed)) / math.log(_STEP)
-            owners = np.arange(len(numbers), dtype=np.uint16).repeat(lengths).take(filed)
-            entries = steps.astype(np.uint16) * _SEGMENT + owners
-            rows = rows.take(filed).astype(np.min_scalar_type(common))
+            parts = list(self._vectors.parts(numbers))
+            least = _UNLISTED_NORM**2 / np.maximum(sum(lengths for lengths, _, _ in parts), 1)
+            light_squares, unlisted_squares = np.zeros((2, len(numbers)))
+            filed = [(np.empty(0, np.int32), np.empty(0, np.uint16))]
+            for lengths, terms, weigh in parts:
+                weights, rows = weigh(np.arange(len(terms))), self._rows.take(terms, mode="clip")
+                small, amounts = _flagged((rows >= 0) & (weights < _LIGHT_WEIGHT), lengths)
+                small, amounts = _within_norm(small, amounts, weights, light_squares)
+                filed.append(_light_postings(rows.take(small), weights.take(small), amounts))
+
+                limits = np.sqrt(least).astype(np.float32).repeat(lengths)
+                unlisted, amounts = _flagged((rows == _FAMILIAR) & (weights < limits), lengths)
+                unlisted_squares += _run_sums(np.square(weights[unlisted], dtype=float), amounts)
+                heavy = np.ones(len(terms), bool)
+                heavy[small] = heavy[unlisted] = False
+                flags.append(np.packbits(heavy))
+                np.add.at(sizes, terms[heavy], np.int32(1))
+                total += len(terms)
+            self._norms.flat[numbers] = np.sqrt(light_squares)
+            self._unlisted = max(self._unlisted, math.sqrt(unlisted_squares.max()))
+
+            rows, entries = map(np.concatenate, zip(*filed))
+            rows = rows.astype(np.min_scalar_type(common))
             bounds = bounds_of(np.bincount(rows, minlength=common))
             self._light_bounds[:, segment] = len(light) // 2 + bounds
             light += entries.take(np.argsort(rows, kind="stable")).tobytes()
@@ -155,47 +167,52 @@ class BlockMaxIndex:
         self._heavy_bounds = np.pad(np.cumsum(sizes, dtype=np.int32), (1, 0))
         total, ends = int(self._heavy_bounds[-1]), self._heavy_bounds.copy()
         entries = np.zeros(total + _BUNDLE, np.int32)
-        for numbers, own in zip(_segments(np.arange(len(self._vectors))), flags):
-            heavy = np.flatnonzero(np.unpackbits(own).view(bool))
-            lengths, terms, weigh = self._vectors.postings(numbers)
-            keys = np.sort(terms.take(heavy) << 32 | np.arange(len(heavy)))
-            terms, order = keys >> 32, keys & 2**32 - 1
-            firsts = np.flatnonzero(np.diff(terms, prepend=-1))
-            added = np.diff(firsts, append=len(terms))
-            owners = numbers.astype(np.int32).repeat(lengths).take(heavy)
-            marked = weigh(heavy).view(np.int32) & ~self._owner_mask | owners
-            entries[ranges(ends[terms[firsts]], added)] = marked.take(order)
-            ends[terms[firsts]] += added
+        segments = _segments(np.arange(len(self._vectors)))
+        parts = ((numbers, *part) for numbers in segments for part in self._vectors.parts(numbers))
+        for (numbers, lengths, terms, weigh), own in zip(parts, flags, strict=True):
+            heavy, amounts = _flagged(np.unpackbits(own).view(bool), lengths)
+            marked = weigh(heavy).view(np.int32) & ~self._owner_mask | numbers.repeat(amounts)
+            keys = np.sort(terms.take(heavy) << 32 | marked)
+            terms = keys >> 32
+            firsts = np.flatnonzero(np.diff(terms, prepend=-1) != 0)
+            terms, added = terms.take(firsts), np.diff(firsts, append=len(terms))
+            starts = ends.take(terms)
+            entries[ranges(starts, added)], ends[terms] = keys.astype(np.int32), starts + added
         self._bundles = np.ndarray(total, f"V{4 * _BUNDLE}", entries, strides=entries.strides)
 
-    def _narrow_down(self, queries: Sequence[Vector], k: int) -> Iterator[np.ndarray]:
+    def _narrow_down(
+        self, queries: Sequence[Vector], k: int, rivals: np.ndarray
+    ) -> Iterator[np.ndarray]:
         """For each query some vectors, among which are the ``k`` nearest."""
         terms, weights = map(np.concatenate, zip(*queries))
         sizes = np.array([len(own) for own, _ in queries])
+        bounds, starts = bounds_of(sizes), self._heavy_bounds.take(terms)
+        lengths = self._heavy_bounds[1:].take(terms) - starts
         # Where a few terms outweigh all others, they often settle the matter alone.
         squares, slight = weights**2, weights < _SLIGHT_WEIGHT
         rests = np.sqrt(_run_sums(squares * slight, sizes))
-        rests[rests >= _SLIGHT_NORM] = 0
+        spared = _run_sums(lengths * slight, sizes) > _SLIGHT_SHARE * _run_sums(lengths, sizes)
+        rests[(rests >= _SLIGHT_NORM) | ~spared] = 0
         slight &= (rests > 0).repeat(sizes)
 
         weights, rows = weights.astype(np.float32), self._rows.take(terms, mode="clip")
         norms = np.sqrt(_run_sums(squares * ((rows >= 0) & ~slight), sizes))
         faints = self._unlisted * np.sqrt(_run_sums(squares * (rows == _FAMILIAR), sizes))
-        starts = self._heavy_bounds.take(terms)
-        lengths = self._heavy_bounds[1:].take(terms) - starts
-        lists = _Lists(starts, lengths * ~slight, weights)
+        (read,) = ((lengths > 0) & ~slight).nonzero()
+        lists = _Lists(starts[read], lengths[read], weights[read])
+        spans = zip(pairwise(bounds.tolist()), pairwise(read.searchsorted(bounds).tolist()))
         slack = zip(norms.tolist(), rests.tolist(), faints.tolist())
-        for (a, b), (norm, rest, faint) in zip(pairwise(bounds_of(sizes).tolist()), slack):
+        for ((a, b), listed), (norm, rest, faint), known in zip(spans, slack, rivals):
             # The factor by which a sum may be off, from rounded weights and from adding them up.
             error = (1 + (self._owner_mask + 1) * 2.0**-23) * (1 + (b - a + 64) * 2.0**-22)
             sums = np.zeros(self._norms.size, np.float32)
-            lists.add_to(sums, self._bundles, self._owner_mask, a, b)
-            numbers = self._contenders(sums, norm, faint + rest, error, k, most=4 * k)
+            lists.add_to(sums, self._bundles, self._owner_mask, *listed)
+            numbers = self._contenders(sums, norm, faint + rest, error, k, known, most=4 * k)
             if numbers is None:
                 if rest:
                     unread = _Lists(starts[a:b], lengths[a:b] * slight[a:b], weights[a:b])
                     unread.add_to(sums, self._bundles, self._owner_mask, 0, b - a)
-                numbers = self._look_closer(sums, rows[a:b], weights[a:b], faint, error, k)
+                numbers = self._look_closer(sums, rows[a:b], weights[a:b], faint, error, k, known)
             yield numbers
 
     def _look_closer(
@@ -206,6 +223,7 @@ class BlockMaxIndex:
         faint: float,
         error: float,
         k: int,
+        rivals: np.ndarray,
     ) -> np.ndarray:
         """Add light postings for as long as that costs less than the contenders' cosines would."""
         rows, weights, rough = rows[rows >= 0], weights[rows >= 0], error * _STEP**0.5
@@ -216,12 +234,12 @@ class BlockMaxIndex:
             count = gains.searchsorted(0.6 * gains[-1]) + 1
             now, order = order[:count], order[count:]
             most = 4 * k + costs[now].sum()
-            numbers = self._contenders(sums, math.sqrt(gains[-1]), faint, error, k, most)
+            numbers = self._contenders(sums, math.sqrt(gains[-1]), faint, error, k, rivals, most)
             if numbers is not None:
                 return numbers
             self._add_light(sums, rows[now], weights[now])
             faint, error = faint + _FAINT * float(weights[now].sum()), rough
-        return self._contenders(sums, 0, faint, error, k, math.inf)
+        return self._contenders(sums, 0, faint, error, k, rivals, math.inf)
 
     def _add_light(self, sums: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> None:
         for some, factors in zip(_segments(rows, 16), _segments(weights, 16)):
@@ -232,7 +250,14 @@ class BlockMaxIndex:
             np.add.at(sums, firsts.repeat(ends - starts) + (entries & _SEGMENT - 1), products)
 
     def _contenders(
-        self, sums: np.ndarray, norm: float, faint: float, error: float, k: int, most: float
+        self,
+        sums: np.ndarray,
+        norm: float,
+        faint: float,
+        error: float,
+        k: int,
+        rivals: np.ndarray,
+        most: float,
     ) -> np.ndarray | None:
         """The vectors that can still be among the best ``k``, or None if they seem over ``most``.
 
@@ -240,7 +265,9 @@ class BlockMaxIndex:
         """
         sums = sums.reshape(self._norms.shape)
         maxima = np.maximum.reduce(sums)
-        floor = (_kth_greatest(maxima, k) or _kth_greatest(sums[sums > 0], k)) / error**2 - faint
+        rivals = rivals * error
+        reached = _kth_greatest(maxima, rivals, k) or _kth_greatest(sums[sums > 0], rivals, k)
+        floor = reached / error**2 - faint
         (blocks,) = (maxima + norm * self._greatest_norms > floor).nonzero()
         if len(blocks) > 2 * most:
             return None
@@ -255,20 +282,31 @@ class BlockMaxIndex:
         self, queries: Sequence[Vector], askers: np.ndarray, numbers: np.ndarray
     ) -> np.ndarray:
         """The cosine of each pair of a query's place and a vector's number."""
-        cosines, bounds = np.empty(len(numbers)), 1 + bounds_of(len(own) for own, _ in queries)
+        cosines, bounds = np.zeros(len(numbers)), 1 + bounds_of(len(own) for own, _ in queries)
         weights = np.concatenate([[0], *(own for _, own in queries)])
-        for first in range(0, len(numbers), _VECTORS_AT_ONCE):
-            some = slice(first, first + _VECTORS_AT_ONCE)
-            sizes, terms, weigh = self._vectors.postings(numbers[some])
-            ends, start, places = sizes.cumsum(), 0, np.empty(len(terms), np.int32)
-            for asker, end in dict(zip(askers[some].tolist(), ends.tolist())).items():
+        # The narrower the table, the more of it stays in the processor's cache.
+        table = self._query_places.view(np.uint16 if len(weights) <= 2**16 else np.int32)
+        all_places, bounds = np.arange(len(weights), dtype=table.dtype), bounds.tolist()
+        for first in range(0, len(numbers), _PAIRS_AT_ONCE):
+            some = slice(first, first + _PAIRS_AT_ONCE)
+            parts = [
+                (bounds_of(sizes), terms, weigh, np.empty(len(terms), table.dtype))
+                for sizes, terms, weigh in self._vectors.parts(numbers[some])
+            ]
+            start, ends = 0, {asker: end for end, asker in enumerate(askers[some].tolist(), 1)}
+            for asker, end in ends.items():
                 own, _ = queries[asker]
-                self._query_places[own] = np.arange(*bounds[asker : asker + 2], dtype=np.int32)
-                self._query_places.take(terms[start:end], out=places[start:end], mode="clip")
-                self._query_places[own], start = 0, end
-            (shared,) = (places > 0).nonzero()
-            amounts = np.diff(shared.searchsorted(ends), prepend=0)
-            cosines[some] = _run_sums(weights.take(places.take(shared)) * weigh(shared), amounts)
+                table[own] = all_places[bounds[asker] : bounds[asker + 1]]
+                for edges, terms, _, places in parts:
+                    span = slice(edges.item(start), edges.item(end))
+                    table.take(terms[span], out=places[span], mode="wrap")
+                table[own], start = 0, end
+            for edges, _, weigh, places in parts:
+                (shared,) = (places > 0).nonzero()
+                edges = shared.searchsorted(edges)
+                products = weights.take(places.take(shared))
+                products *= weigh(shared)
+                cosines[some] += _run_sums(products, edges[1:] - edges[:-1])
         return cosines
 
 
@@ -291,7 +329,7 @@ class _Lists:
             products = self._factors[2 * a : 2 * b].repeat(self._repeats[2 * a : 2 * b])
             products *= entries.view(np.float32)
             entries &= mask
-            np.add.at(sums, entries, products)
+            np.add.at(sums, entries.astype(np.intp), products)
 
 
 @dataclass(frozen=True)
@@ -301,10 +339,36 @@ class _Listed:
     def __len__(self) -> int:
         return len(self.vectors)
 
-    def postings(self, numbers: np.ndarray) -> tuple:
+    def parts(self, numbers: np.ndarray) -> Iterator[tuple]:
         terms, weights = zip(*(self.vectors[number] for number in numbers))
         sizes, weights = np.array(list(map(len, terms))), np.concatenate(weights, dtype=np.float32)
-        return sizes, np.concatenate(terms, dtype=np.int64), weights.take
+        yield sizes, np.concatenate(terms, dtype=np.int64), weights.take
+
+
+def _flagged(flags: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the flags that are set, and how many are in each run of these sizes."""
+    (places,) = flags.nonzero()
+    return places, np.diff(places.searchsorted(bounds_of(sizes)))
+
+
+def _within_norm(
+    places: np.ndarray, amounts: np.ndarray, weights: np.ndarray, squares: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each vector's first places that its light norm has room for. Adds them to its ``squares``."""
+    running = np.pad(np.cumsum(np.square(weights.take(places), dtype=float)), (1, 0))
+    starts = bounds_of(amounts)[:-1]
+    ends = running.searchsorted(running[starts] + _LIGHT_NORM**2 - squares, "right") - 1
+    amounts = np.clip(ends - starts, 0, amounts)
+    places = places.take(ranges(starts, amounts))
+    squares += _run_sums(np.square(weights.take(places), dtype=float), amounts)
+    return places, amounts
+
+
+def _light_postings(rows: np.ndarray, weights: np.ndarray, amounts: np.ndarray) -> tuple:
+    """The rows and entries of those light postings of a segment that are not too faint to file."""
+    filed, owners = weights >= _FAINT, np.arange(len(amounts), dtype=np.uint16).repeat(amounts)
+    steps = np.log(_LIGHT_WEIGHT / weights[filed]) / math.log(_STEP)
+    return rows[filed], steps.astype(np.uint16) * _SEGMENT + owners[filed]
 
 
 def _run_sums(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -317,5 +381,9 @@ def _segments(values: Sequence, size: int = _SEGMENT) -> Iterator[Sequence]:
     return (values[start : start + size] for start in range(0, len(values), size))
 
 
-def _kth_greatest(values: np.ndarray, k: int) -> float:
-    return float(np.partition(values, -k)[-k]) if len(values) >= k else 0.0
+def _kth_greatest(some: np.ndarray, more: np.ndarray, k: int) -> float:
+    values = np.concatenate([some, more], dtype=np.float32)
+    if len(values) < k:
+        return 0.0
+    values.partition(-k)
+    return values.item(-k)

@@ -7,27 +7,28 @@ those do not fit, the entry is 0 and they follow in full after the entries.
 from __future__ import annotations
 
 import zlib
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 
-from playmart.llm.words import rising_order
+from playmart.llm.batches import bounds_of, ranges
 
 _COUNT_BITS = 3
+_TEXTS_AT_ONCE = 128
 _SMALL_FACTORS = np.append(0, 1 + np.log(np.arange(1, 256)))
 
 
 def count_factors(counts: np.ndarray) -> np.ndarray:
     """By what a term's weight is multiplied in a text that has it so often."""
-    factors, large = _SMALL_FACTORS.take(counts, mode="clip"), counts >= len(_SMALL_FACTORS)
-    factors[large] = 1 + np.log(counts[large])
+    factors = _SMALL_FACTORS.take(counts, mode="clip")
+    (large,) = (counts >= len(_SMALL_FACTORS)).nonzero()
+    factors[large] = 1 + np.log(counts[large], dtype=float)
     return factors
 
 
 def pack(size: int, owners: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> list[bytes]:
-    """For each of ``size`` texts, the compressed counts of the terms that it owns."""
-    order = rising_order((owners << 32 | terms) << 31 - size.bit_length())
-    owners, terms, counts = owners[order], terms[order], counts[order]
+    """For each of ``size`` texts, its compressed counts. They must come by owner, then by term."""
     gaps = np.where(np.diff(owners, prepend=-1), terms, np.diff(terms, prepend=0))
     wide = np.flatnonzero(gaps >> 16 - _COUNT_BITS | counts >> _COUNT_BITS)
     entries = (gaps << _COUNT_BITS | counts).astype("<u2")
@@ -46,44 +47,107 @@ def _compressed(data: bytes) -> bytes:
     return coder.compress(data) + coder.flush()
 
 
+def unpack(packed: Sequence[bytes], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The terms and the counts of packed texts that have ``sizes`` terms, text after text."""
+    texts = list(zip(map(zlib.decompress, packed), sizes.tolist()))
+    entries = np.frombuffer(b"".join([own[: 2 * size] for own, size in texts]), "<u2")
+    in_full = np.frombuffer(b"".join([own[2 * size :] for own, size in texts]), "<u4")
+    (wide,) = (entries == 0).nonzero()
+    gaps = (entries >> _COUNT_BITS).astype(np.int64)
+    counts = (entries & 2**_COUNT_BITS - 1).astype(np.int64)
+    gaps[wide], counts[wide] = in_full[::2], in_full[1::2]
+
+    # Each text's first gap also leads back from the last term of the text before it.
+    firsts = (sizes.cumsum() - sizes)[sizes > 0]
+    gaps[firsts[1:]] -= np.add.reduceat(gaps, firsts)[:-1]
+    return gaps.cumsum(), counts
+
+
 class PackedVectors:
-    """The unit vectors of packed texts, which have ``sizes`` terms and the lengths ``norms``."""
+    """The unit vectors of packed texts, which have ``sizes`` terms and the lengths ``norms``.
+
+    They are read far more often than stored, so each term and its count are kept ready for use, in
+    the narrowest integer that has room for both.
+    """
 
     def __init__(
         self, packed: list[bytes], sizes: np.ndarray, norms: np.ndarray, weights: np.ndarray
     ):
         """Empties ``packed`` as it goes, so that no text is held twice."""
         self._sizes, self._norms, self._weights = sizes, norms, weights
-        self._entries, self._in_full = [], []
+        layouts = (16, 16 - _COUNT_BITS), (32, len(weights).bit_length()), (64, 32)
+        self._tiers = [_Tier(bits, term_bits, len(sizes)) for bits, term_bits in layouts]
         packed.reverse()
-        for size in sizes.tolist():
-            own = zlib.decompress(packed.pop())
-            self._entries.append(own[: 2 * size])
-            self._in_full.append(own[2 * size :])
+        for first in range(0, len(sizes), _TEXTS_AT_ONCE):
+            some = sizes[first : first + _TEXTS_AT_ONCE]
+            left = some, *unpack([packed.pop() for _ in some], some)
+            for tier in self._tiers:
+                left = tier.keep(*left)
+        self._short = self._weighed(np.arange(2**16), self._tiers[0].term_bits)
 
     def __len__(self) -> int:
         return len(self._sizes)
 
     def postings(self, numbers: np.ndarray) -> tuple:
-        listed, sizes = numbers.tolist(), self._sizes.take(numbers)
-        entries = np.frombuffer(b"".join([self._entries[number] for number in listed]), "<u2")
-        in_full = np.frombuffer(b"".join([self._in_full[number] for number in listed]), "<u4")
-        (wide,) = (entries == 0).nonzero()
-        gaps, ends = (entries >> _COUNT_BITS).astype(np.int64), sizes.cumsum()
-        gaps[wide] = in_full[::2]
-
-        # Each text's first gap also leads back from the last term of the text before it.
-        firsts = (ends - sizes)[sizes > 0]
-        gaps[firsts[1:]] -= np.add.reduceat(gaps, firsts)[:-1]
-        terms = gaps.cumsum()
+        sizes = self._sizes.take(numbers)
+        starts, entries = bounds_of(sizes)[:-1], np.empty(sizes.sum(), np.int64)
+        for tier in self._tiers:
+            amounts, own = tier.read(numbers)
+            counts, terms = np.divmod(own.astype(np.int64), 2**tier.term_bits)
+            entries[ranges(starts, amounts)] = counts << 32 | terms
+            starts += amounts
+        return self._decoded(numbers, sizes, entries, 32)
+
+    def parts(self, numbers: np.ndarray) -> Iterator[tuple]:
+        for tier in self._tiers:
+            sizes, entries = tier.read(numbers)
+            if len(entries):
+                yield self._decoded(numbers, sizes, entries, tier.term_bits)
+
+    def _decoded(
+        self, numbers: np.ndarray, sizes: np.ndarray, entries: np.ndarray, term_bits: int
+    ) -> tuple:
+        terms = (entries & 2**term_bits - 1).astype(np.int64)
 
         def weigh(chosen: np.ndarray) -> np.ndarray:
-            counts = (entries & 2**_COUNT_BITS - 1).astype(np.uint32)
-            counts[wide] = in_full[1::2]
-            weights = count_factors(counts.take(chosen))
-            weights *= self._weights.take(terms.take(chosen))
-            amounts = np.diff(chosen.searchsorted(ends), prepend=0)
+            if len(chosen) == len(entries):
+                own, amounts = entries, sizes
+            else:
+                own, amounts = entries.take(chosen), chosen.searchsorted(sizes.cumsum())
+                amounts[1:] -= amounts[:-1]
+            weights = self._short.take(own) if own.itemsize == 2 else self._weighed(own, term_bits)
             weights /= self._norms.take(numbers).repeat(amounts)
             return weights.astype(np.float32)
 
         return sizes, terms, weigh
+
+    def _weighed(self, entries: np.ndarray, term_bits: int) -> np.ndarray:
+        weights = self._weights.take(entries & 2**term_bits - 1, mode="clip")
+        return count_factors(entries >> term_bits) * weights
+
+
+class _Tier:
+    """For each text, the postings that fit into ``bits``, of which the term has the lowest."""
+
+    def __init__(self, bits: int, term_bits: int, texts: int):
+        self._type, self.term_bits = np.dtype(f"u{bits // 8}"), term_bits
+        self._count_bits = bits - term_bits
+        self._entries, self._bounds, self._texts = bytearray(), np.zeros(texts + 1, np.int64), 0
+
+    def keep(self, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> tuple:
+        """Store what fits of the next texts. Returns the rest, in the form in which they came."""
+        fitting = (terms < 2**self.term_bits) & (counts < 2**self._count_bits)
+        (rest,), bounds = (~fitting).nonzero(), bounds_of(sizes)
+        passed, first = rest.searchsorted(bounds), self._texts
+        self._texts += len(sizes)
+        offsets = (bounds - passed) * self._type.itemsize
+        self._bounds[first : self._texts + 1] = len(self._entries) + offsets
+        self._entries += (counts << self.term_bits | terms).astype(self._type)[fitting].tobytes()
+        return np.diff(passed), terms.take(rest), counts.take(rest)
+
+    def read(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        starts, ends = self._bounds.take(numbers), self._bounds[1:].take(numbers)
+        filled, entries = starts < ends, memoryview(self._entries)
+        spans = zip(starts[filled].tolist(), ends[filled].tolist())
+        joined = b"".join([entries[start:end] for start, end in spans])
+        return (ends - starts) // self._type.itemsize, np.frombuffer(joined, self._type)

@@ -7,15 +7,17 @@ neighbours vote, the nearer the louder, and Platt scaling on leave-one-out votes
 a probability. A cosine is blind to how many telling words stand behind it, so the scaling also
 learns how much their number matters.
 
-The examples are cut into shards of bounded size. A task searches one shard, and Spark merges the
-neighbours from all of them, so more examples take more tasks and no larger index in any worker.
+The examples are cut into shards of bounded size, so more examples take no larger index in any
+worker. A text is split into terms for the first shard only. Its packed counts then go from shard to
+shard with its nearest examples so far, which spare each search all that cannot beat them.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import islice, pairwise
 
 import numpy as np
@@ -24,15 +26,15 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playmart.llm.batches import Texts, annotate, bounds_of, summarise
+from playmart.llm.batches import Texts, annotate, bounds_of, ranges, summarise
 from playmart.llm.block_max import BlockMaxIndex, Vector
 from playmart.llm.corpus import bounded_sample, held_out, read_corpus_table, read_documents
 from playmart.llm.logistic import minimise
 from playmart.llm.near_duplicates import BottomK
 from playmart.llm.similar_sets import group_similar
-from playmart.llm.term_counts import PackedVectors, count_factors, pack
-from playmart.llm.words import Words, count_values, places_in, rising_order, split_words
-from playmart.operators.frames import union_all
+from playmart.llm.term_counts import PackedVectors, count_factors, pack, unpack
+from playmart.llm.words import HashDirectory, count_values, hash_words, rising_order
+from playmart.operators.skew import salted_join
 from playmart.session import materialize, materialize_steps, temporary_scratch
 
 # A word tells of toxicity if it multiplies the odds by this much. At this log-likelihood ratio that
@@ -52,6 +54,11 @@ _PRIOR_VOTE = 0.5
 # An example takes up this many postings of its shard at least, which bounds a shard's examples too.
 _LEAST_POSTINGS = 100
 _BATCHES_PER_TALLY = 16
+_POSTINGS_AT_ONCE = 2**17
+
+_COUNTS = "packed binary, size long, norm double"
+_TELLING = "score struct<share:double, amount:double>"
+_EVIDENCE = "array<struct<doc_id:long, cosine:double, toxic:int>>"
 
 
 @dataclass(frozen=True)
@@ -68,28 +75,51 @@ class Vocabulary:
     telling: np.ndarray
     chances: np.ndarray
 
-    def read(self, texts: Texts) -> tuple[list[Vector], np.ndarray, np.ndarray]:
-        """Each text's vector, the share of it that telling words make up, and their number."""
+    def read(self, texts: Texts, packed: bool = False) -> tuple[list[Vector], list]:
+        """Each text's vector, and columns: ``_TELLING``, then ``_COUNTS`` if they are ``packed``.
+
+        The first has the share of the vector that telling words make up, and their number.
+        """
         owners, terms, counts = self.count(texts)
-        weights, _, shares, amounts = self.weigh(len(texts), owners, terms, counts)
+        weights, norms, *telling = self.weigh(len(texts), owners, terms, counts)
         known = terms >= 0
-        bounds = np.searchsorted(owners[known], np.arange(len(texts) + 1)).tolist()
-        terms, weights = terms[known], weights[known]
-        return [(terms[a:b], weights[a:b]) for a, b in pairwise(bounds)], shares, amounts
+        owners, terms = owners[known], terms[known]
+        sizes = np.diff(np.searchsorted(owners, np.arange(len(texts) + 1)))
+        columns = [pa.StructArray.from_arrays(telling, ["share", "amount"])]
+        if packed:
+            columns += [pack(len(texts), owners, terms, counts[known]), sizes, norms]
+        return _vectors(sizes, terms, weights[known]), columns
+
+    def restore(self, packed: list[bytes], sizes: np.ndarray, norms: np.ndarray) -> list[Vector]:
+        """The vectors that ``read`` gave along with these counts."""
+        terms, counts = unpack(packed, sizes)
+        weights = count_factors(counts) * self.weights.take(terms) / norms.repeat(sizes)
+        return _vectors(sizes, terms, weights)
 
     def count(self, texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, term and count of each pair that occurs. A term that no example has is -1."""
-        hashes, owners, terms, counts = _split_terms(texts)
-        return owners, self.numbers[places_in(self.hashes, hashes)].astype(np.intp)[terms], counts
+        """Text, term and count of each pair, in order. Terms of no example are -1 and come last."""
+        sizes, hashes = _split_terms(texts)
+        numbers = self.numbers.take(self._directory.places(hashes))
+        (unknown,) = (numbers < 0).nonzero()
+        numbers[unknown] = len(self.hashes) + np.unique(hashes[unknown], return_inverse=True)[1]
+        owners, terms, counts = _count_pairs(sizes, numbers)
+        terms[terms >= len(self.hashes)] = -1
+        return owners, terms, counts
+
+    @cached_property
+    def _directory(self) -> HashDirectory:
+        return HashDirectory(self.hashes)
 
     def weigh(self, size: int, owners: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> tuple:
         """The pairs' weights in unit vectors, then the norms, shares and numbers of the texts."""
         weights = count_factors(counts) * self.weights.take(terms)
-        telling = self.chances.take(self.telling.take(terms))
         norms = np.sqrt(np.bincount(owners, weights**2, size))
         weights /= norms[owners]
-        shares = np.bincount(owners, weights**2 * telling, size)
-        return weights, norms, shares, np.bincount(owners, counts * telling, size)
+        places = self.telling.take(terms)
+        (tells,) = (places >= np.count_nonzero(self.chances == 0)).nonzero()
+        owners, telling = owners[tells], self.chances[places[tells]]
+        shares = np.bincount(owners, weights[tells] ** 2 * telling, size)
+        return weights, norms, shares, np.bincount(owners, counts[tells] * telling, size)
 
 
 @dataclass
@@ -107,16 +137,39 @@ class Shard:
     labels: np.ndarray
     index: BlockMaxIndex | None = None
 
-    def evidence(self, queries: list[Vector], vocabulary: Vocabulary, count: int) -> pa.Array:
-        """For each query, the ids, cosines and labels of the ``count`` nearest examples."""
+    def evidence(
+        self,
+        queries: list[Vector],
+        vocabulary: Vocabulary,
+        count: int,
+        earlier: pa.Array | None = None,
+        wins_ties: bool = False,
+    ) -> pa.Array:
+        """For each query, the ids, cosines and labels of the ``count`` nearest examples.
+
+        They are chosen among this shard's and those that ``earlier`` searches have found.
+        """
         if self.index is None:
             vectors = PackedVectors(self.packed, self.sizes, self.norms, vocabulary.weights)
             self.index = BlockMaxIndex(vectors, len(vocabulary.hashes))
-        numbers, cosines = zip(*self.index.nearest_each(queries, count))
-        bounds, numbers = bounds_of(map(len, numbers)), np.concatenate(numbers)
+        rivals = np.zeros((len(queries), count))
+        if earlier is not None:
+            filled = np.arange(count) < earlier.value_lengths().to_numpy()[:, None]
+            rivals[filled] = earlier.flatten().field("cosine").to_numpy()
+        numbers, cosines = zip(*self.index.nearest_each(queries, count, rivals))
+        askers = np.arange(len(queries)).repeat(list(map(len, numbers)))
+        numbers = np.concatenate(numbers)
         fields = [self.doc_ids[numbers], np.concatenate(cosines), self.labels[numbers]]
+        if earlier is not None:
+            own, others = [askers, *fields], [filled.nonzero()[0], *earlier.flatten().flatten()]
+            in_order = zip(own, others) if wins_ties else zip(others, own)
+            askers, *fields = map(np.concatenate, in_order)
+        sizes = np.bincount(askers, minlength=len(queries))
+        kept = np.minimum(sizes, count)
+        best = np.lexsort([-fields[1], askers])[ranges(bounds_of(sizes)[:-1], kept)]
+        fields = [field[best] for field in fields]
         examples = pa.StructArray.from_arrays(fields, ["doc_id", "cosine", "toxic"])
-        return pa.ListArray.from_arrays(bounds, examples)
+        return pa.ListArray.from_arrays(bounds_of(kept), examples)
 
 
 @dataclass(frozen=True)
@@ -148,7 +201,7 @@ class Voters:
 class ToxicityModel:
     """The vocabulary, the examples, and the scaling of their votes.
 
-    ``searched`` keeps what the calibration found for the examples' own texts, by ``_text_hash``.
+    ``searched`` keeps what the calibration found for the examples' own texts, by ``_digest``.
     """
 
     vocabulary: Broadcast[Vocabulary]
@@ -171,21 +224,34 @@ def fit_toxicity_model(
     Examples with the same text and label count once.
 
     A worker holds about ``shard_postings`` pairs of example and term at most, in some five bytes
-    each. No score depends on that size, but scoring reads the documents once for every shard.
+    each. No score depends on that size, but every shard takes a pass over the texts' term counts.
     """
     usable = labels.select("doc_id", "toxic").where("doc_id IS NOT NULL AND toxic IN (0, 1)")
     sample = bounded_sample(usable, max_examples, F.xxhash64("doc_id", "toxic"))
     sample = F.broadcast(materialize(sample.selectExpr("doc_id", "int(toxic) AS toxic"), "labels"))
     texts = documents.select("doc_id", "text")
-    examples = _examples(texts.join(sample, "doc_id"))
-
-    vocabulary = documents.sparkSession.sparkContext.broadcast(_vocabulary(texts, examples))
-    voters = _voters(examples, vocabulary, shard_postings)
-    found = _with_evidence(examples.drop("represents"), vocabulary, voters, neighbours + 1)
-    found = materialize(found.drop("text"), "neighbours")
-    searched = found.selectExpr(
-        "key.text_hash AS _text_hash", "score", f"slice(evidence, 1, {neighbours}) AS evidence"
-    ).dropDuplicates(["_text_hash"])
+    spark = documents.sparkSession
+    vocabulary = voters = None
+
+    # Each step frees what only it needs: the examples' texts first, and then their counts.
+    def count_terms() -> DataFrame:
+        nonlocal vocabulary
+        examples = _examples(texts.join(sample, "doc_id"))
+        vocabulary = spark.sparkContext.broadcast(_vocabulary(texts, examples))
+        return _counted(_with_digest(examples.drop("represents")), vocabulary)
+
+    def search() -> DataFrame:
+        nonlocal voters
+        counted = materialize_steps(spark, count_terms, "counts")
+        voters = _voters(counted, shard_postings)
+        unsearched = counted.withColumn("evidence", F.array().cast(_EVIDENCE))
+        # Going backwards leaves the workers with the index at which scoring starts.
+        shards = reversed(voters.shards)
+        passes = [_nearer(vocabulary, shard, neighbours + 1, wins_ties=True) for shard in shards]
+        return _search_on(spark, lambda: unsearched, passes)
+
+    found = materialize_steps(spark, search, "neighbours")
+    searched = found.selectExpr("_digest", "score", f"slice(evidence, 1, {neighbours}) AS evidence")
     scaling = _platt_scaling(found, voters, neighbours)
     return ToxicityModel(vocabulary, voters, neighbours, searched, scaling)
 
@@ -196,12 +262,12 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     A text that shares no word or stem with any example, a null or empty one too, has no evidence.
     It gets the rate of toxicity among examples without telling words, or 0.1 without any labels.
     """
-    hashed = documents.drop("score", "evidence").withColumn("_text_hash", F.xxhash64("text"))
-    known = F.broadcast(model.searched.select("_text_hash"))
-    again = hashed.join(known, "_text_hash", "semi").join(model.searched, "_text_hash")
-    new = hashed.join(known, "_text_hash", "anti")
-    found = _with_evidence(new, model.vocabulary, model.voters, model.neighbours)
-    found = found.unionByName(again).drop("_text_hash")
+    rows = _with_digest(documents.drop("score", "evidence"))
+    known = F.broadcast(model.searched.select("_digest"))
+    new = rows.select("_digest", "text").join(known, "_digest", "anti")
+    searched = materialize_steps(rows.sparkSession, lambda: _search(new, model), "neighbours")
+    searched = searched.unionByName(model.searched).dropDuplicates(["_digest"])
+    found = salted_join(rows, searched, "_digest", "left").drop("_digest")
 
     inputs = _scaling_inputs(model.voters)
     logit = sum(part * float(factor) for part, factor in zip(inputs, model.scaling))
@@ -242,7 +308,10 @@ def _label_counts(examples: DataFrame) -> DataFrame:
     """Every ``term`` of the examples, and how many ``toxic`` and ``clean`` groups have it."""
 
     def count(texts: Texts, labels: Texts, represents: Texts) -> tuple:
-        hashes, owners, terms, _ = _split_terms(texts)
+        sizes, hashes = _split_terms(texts)
+        coded = pa.array(hashes).dictionary_encode()
+        hashes = coded.dictionary.to_numpy()
+        owners, terms, _ = _count_pairs(sizes, coded.indices.to_numpy())
         toxic, counted = np.array(labels) == "1", np.array(represents) == "1"
         sides = (counted & toxic)[owners], (counted & ~toxic)[owners]
         return hashes, *(np.bincount(terms[side], minlength=len(hashes)) for side in sides)
@@ -298,11 +367,11 @@ def _telling_chances(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
 
 def _document_frequencies(texts: DataFrame, known: np.ndarray) -> np.ndarray:
     def tally(batches: Iterator[list[Texts]]) -> Iterator[tuple]:
-        totals = np.zeros(len(known), np.int64)
+        directory, totals = HashDirectory(known), np.zeros(len(known), np.int64)
         for (batch,) in batches:
-            hashes, _, terms, _ = _split_terms(batch)
-            places = places_in(known, hashes)
-            totals[places[places >= 0]] += np.bincount(terms)[places >= 0]
+            sizes, hashes = _split_terms(batch)
+            _, terms, _ = _count_pairs(sizes, (directory.places(hashes) + 1).astype(np.int32))
+            np.add.at(totals, terms[terms > 0] - 1, 1)
         yield np.flatnonzero(totals), totals[totals > 0]
 
     # A task gives each term once, so there is nothing to combine ahead of the shuffle.
@@ -311,28 +380,31 @@ def _document_frequencies(texts: DataFrame, known: np.ndarray) -> np.ndarray:
     return np.bincount(terms.to_numpy(), totals.to_numpy(), len(known))
 
 
-def _voters(examples: DataFrame, vocabulary: Broadcast[Vocabulary], shard_postings: int) -> Voters:
-    """The examples in the order of their keys, cut into equal ranges of the texts' hashes."""
+def _with_digest(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("_digest", F.expr("unhex(left(sha2(nvl(string(text), ''), 256), 32))"))
 
-    def describe(texts: Texts) -> tuple:
-        owners, terms, counts = vocabulary.value.count(texts)
-        _, norms, shares, _ = vocabulary.value.weigh(len(texts), owners, terms, counts)
-        sizes = np.bincount(owners, minlength=len(texts))
-        return pack(len(texts), owners, terms, counts), sizes, norms, shares
-
-    spark, schema = examples.sparkSession, "packed binary, size long, norm double, share double"
-    with temporary_scratch(spark):
-        counted = materialize(annotate(examples, schema, describe, "text").drop("text"), "counts")
-        postings, silent, toxic = counted.selectExpr(
-            f"nvl(sum(greatest(size, {_LEAST_POSTINGS})), 1)",
-            "count_if(share < 0.5)",
-            "count_if(share < 0.5 AND toxic = 1)",
-        ).first()
-        count = math.ceil(postings / shard_postings)
-        position = F.col("key.text_hash") / 2.0**64 + 0.5
-        number = F.least(F.floor(position * count), F.lit(count - 1))
-        parts = (counted.where(number == place) for place in range(count))
-        shards = tuple(spark.sparkContext.broadcast(_shard(part)) for part in parts)
+
+def _counted(rows: DataFrame, vocabulary: Broadcast[Vocabulary]) -> DataFrame:
+    """``rows`` with what tells in each text and with its packed counts, in place of the text."""
+
+    def describe(texts: Texts) -> list:
+        return vocabulary.value.read(texts, packed=True)[1]
+
+    return annotate(rows, f"{_TELLING}, {_COUNTS}", describe, "text").drop("text")
+
+
+def _voters(counted: DataFrame, shard_postings: int) -> Voters:
+    """The examples in the order of their keys, cut into equal ranges of the texts' hashes."""
+    postings, silent, toxic = counted.selectExpr(
+        f"nvl(sum(greatest(size, {_LEAST_POSTINGS})), 1)",
+        "count_if(score.share < 0.5)",
+        "count_if(score.share < 0.5 AND toxic = 1)",
+    ).first()
+    count = math.ceil(postings / shard_postings)
+    position = F.col("key.text_hash") / 2.0**64 + 0.5
+    number = F.least(F.floor(position * count), F.lit(count - 1))
+    parts = (counted.where(number == place) for place in range(count))
+    shards = tuple(counted.sparkSession.sparkContext.broadcast(_shard(part)) for part in parts)
     return Voters(shards, base_rate=(toxic + 0.1) / (silent + 1))
 
 
@@ -344,78 +416,80 @@ def _shard(counted: DataFrame) -> Shard:
     return Shard(packed, *(table[name].to_numpy() for name in ("size", "norm", "doc_id", "toxic")))
 
 
-def _with_evidence(
-    rows: DataFrame, vocabulary: Broadcast[Vocabulary], voters: Voters, count: int
-) -> DataFrame:
-    """``_search`` over all shards. Of equally near examples, those of earlier shards come first."""
-
-    def nearest(examples: Column) -> Column:
-        ordered = F.array_sort(examples, lambda a, b: F.signum(b.cosine - a.cosine).cast("int"))
-        return F.slice(ordered, 1, count)
-
-    def search_others() -> DataFrame:
-        lists = union_all(
-            _search(rows.select("text"), vocabulary, shard, count).select(
-                digest.alias("_digest"), F.lit(number).alias("shard"), "evidence"
-            )
-            for number, shard in enumerate(others)
-        )
-        in_order = F.sort_array(F.collect_list(F.struct("shard", "evidence")))
-        by_text = lists.dropDuplicates(["_digest", "shard"]).groupBy("_digest")
-        return by_text.agg(nearest(F.flatten(in_order.evidence)).alias("_further"))
-
-    first, *others = voters.shards
-    found = _search(rows, vocabulary, first, count)
+def _search(rows: DataFrame, model: ToxicityModel) -> DataFrame:
+    """Replace each text by its nearest examples as ``evidence``, and what else makes a ``score``.
+
+    Of equally near examples, those of earlier shards come first.
+    """
+    vocabulary, count, (first, *others) = model.vocabulary, model.neighbours, model.voters.shards
+    packed = bool(others)
+
+    def describe(texts: Texts) -> tuple:
+        queries, columns = vocabulary.value.read(texts, packed)
+        return first.value.evidence(queries, vocabulary.value, count), *columns
+
+    schema = f"evidence {_EVIDENCE}, {_TELLING}" + (f", {_COUNTS}" if packed else "")
+    found = annotate(rows, schema, describe, "text").drop("text")
     if not others:
         return found
-    digest = F.expr("unhex(sha2(nvl(string(text), ''), 256))")
-    further = materialize_steps(rows.sparkSession, search_others, "neighbours")
-    return (
-        found.withColumn("_digest", digest)
-        .join(further, "_digest", "left")
-        .withColumn("evidence", nearest(F.concat("evidence", "_further")))
-        .drop("_digest", "_further")
-    )
-
-
-def _search(
-    rows: DataFrame, vocabulary: Broadcast[Vocabulary], shard: Broadcast[Shard], count: int
+    passes = [_nearer(vocabulary, shard, count, wins_ties=False) for shard in others]
+    return _search_on(rows.sparkSession, lambda: materialize(found, "counts"), passes)
+
+
+def _search_on(
+    spark: SparkSession, counted: Callable[[], DataFrame], passes: list[Column]
 ) -> DataFrame:
-    """Add the shard's nearest examples as ``evidence``, and what else goes into the ``score``."""
+    """The rows that ``counted`` stores, with the evidence after all ``passes`` for their counts.
 
-    def describe(texts: Texts) -> tuple:
-        queries, *telling = vocabulary.value.read(texts)
-        evidence = shard.value.evidence(queries, vocabulary.value, count)
-        return pa.StructArray.from_arrays(telling, ["share", "amount"]), evidence
-
-    schema = """score struct<share:double, amount:double>,
-        evidence array<struct<doc_id:long, cosine:double, toxic:int>>"""
-    return annotate(rows, schema, describe, "text")
-
-
-def _term_hashes(words: Words) -> np.ndarray:
-    """Two rows: the hash of each spelling, and a different one of its stem."""
-    totals = bounds_of(words.letter_hashes().view(np.int64))
-    starts, ends = words.offsets[:-1], words.offsets[1:]
-    stems = totals[np.minimum(starts + _STEM_LETTERS, ends)] - totals[starts]
-    return np.stack([totals[ends] - totals[starts], ~stems])
-
-
-def _split_terms(texts: Texts) -> tuple[np.ndarray, ...]:
-    """The sorted hashes of all terms, then text, term and count of each pair that occurs."""
-    words = split_words(texts, str.isalnum)
-    hashes = _term_hashes(words).ravel()
-    order = rising_order(hashes)
-    hashes, repeats = hashes.take(order), np.zeros(len(order), bool)
-    repeats[1:] = hashes[1:] == hashes[:-1]
-    hashes = hashes.compress(~repeats)
-    narrow = np.int32 if len(texts) * len(hashes) < 2**31 else np.int64
-    numbers = np.empty(len(order), narrow)
-    numbers[order] = np.cumsum(~repeats) - 1
-    terms = numbers.reshape(2, len(numbers) // 2).take(words.codes, axis=1)
-    pairs, counts = count_values(words.owners().astype(narrow) * len(hashes) + terms)
-    owners = (pairs // len(hashes)).astype(np.int64)
-    return hashes, owners, pairs - owners * len(hashes), counts
+    Nothing is shuffled. Each pass reads the table of the one before, which is then freed.
+    """
+
+    def before(number: int) -> DataFrame:
+        if number == 0:
+            return counted()
+        return materialize_steps(spark, lambda: after(number - 1), "counts")
+
+    def after(number: int) -> DataFrame:
+        return before(number).withColumn("evidence", passes[number])
+
+    return after(len(passes) - 1).drop("packed", "size", "norm")
+
+
+def _nearer(
+    vocabulary: Broadcast[Vocabulary], shard: Broadcast[Shard], count: int, wins_ties: bool
+) -> Column:
+    """The nearest examples of a counted text, among its ``evidence`` and those of the shard."""
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            postings = np.cumsum(np.maximum(batch.field("size").to_numpy(), _LEAST_POSTINGS))
+            starts = np.flatnonzero(np.diff(postings // _POSTINGS_AT_ONCE, prepend=-1))
+            for start, end in pairwise([*starts, len(batch)]):
+                packed, sizes, norms, earlier = batch[start:end].flatten()
+                counts = packed.to_pylist(), sizes.to_numpy(), norms.to_numpy()
+                queries = vocabulary.value.restore(*counts)
+                yield shard.value.evidence(queries, vocabulary.value, count, earlier, wins_ties)
+
+    return F.arrow_udf(run, _EVIDENCE)(F.struct("packed", "size", "norm", "evidence"))
+
+
+def _vectors(sizes: np.ndarray, terms: np.ndarray, weights: np.ndarray) -> list[Vector]:
+    return [(terms[a:b], weights[a:b]) for a, b in pairwise(bounds_of(sizes).tolist())]
+
+
+def _split_terms(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's number of words, and the hashes of all the words and then of all their stems."""
+    sizes, words, stems = hash_words(texts, str.isalnum, _STEM_LETTERS)
+    return sizes, np.concatenate([words, ~stems])
+
+
+def _count_pairs(sizes: np.ndarray, terms: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Text, term and count of each pair that occurs, from split terms with numbers for hashes."""
+    bits = int(terms.max(initial=0)).bit_length()
+    narrow = np.int32 if len(sizes) << bits < 2**31 else np.int64
+    owners = (np.arange(len(sizes), dtype=narrow) << bits).repeat(sizes)
+    pairs, counts = count_values(owners | terms.reshape(2, len(owners)))
+    return (pairs >> bits).astype(np.intp), (pairs & 2**bits - 1).astype(np.intp), counts
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -14,6 +14,7 @@ from playmart.llm.batches import Texts, bounds_of, ranges
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIXERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+_TABLED_PLACES = 24
 
 
 def mix(values: np.ndarray) -> np.ndarray:
@@ -41,6 +42,31 @@ def places_in(known: np.ndarray, values: np.ndarray) -> np.ndarray:
     return np.where(known[places] == values, places, -1) if len(known) else places
 
 
+class HashDirectory:
+    """``places_in`` for evenly spread 64-bit hashes, whose highest bits lead close to the place."""
+
+    def __init__(self, known: np.ndarray):
+        self._known, self._shift = known, 64 - max(len(known).bit_length(), 1)
+        self._starts = np.zeros(2 ** (64 - self._shift) + 1, np.int32)
+        np.add.at(self._starts[1:], self._slots(known), np.int32(1))
+        np.cumsum(self._starts, out=self._starts)
+
+    def places(self, values: np.ndarray) -> np.ndarray:
+        if not len(self._known):
+            return np.full(len(values), -1)
+        places = self._starts.take(self._slots(values)).astype(np.intp)
+        for _ in range(2):
+            places += self._known.take(places, mode="clip") < values
+        (missed,) = (self._known.take(places, mode="clip") != values).nonzero()
+        beyond = missed[self._known.take(places[missed], mode="clip") < values[missed]]
+        places[missed] = -1
+        places[beyond] = places_in(self._known, values[beyond])
+        return places
+
+    def _slots(self, values: np.ndarray) -> np.ndarray:
+        return (values >> self._shift) + len(self._starts) // 2
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts. Those of text ``i`` lie from ``bounds[i]`` to ``bounds[i + 1]``.
@@ -66,7 +92,11 @@ class Words:
     def letter_hashes(self) -> np.ndarray:
         """A hash of each letter and its place. Their sum is the hash of a word, or of its start."""
         sizes = np.diff(self.offsets)
-        return mix(ranges(np.ones_like(sizes), sizes).view(np.uint64) << 21 | self.letters)
+        return _letter_hashes(ranges(np.ones_like(sizes), sizes), self.letters)
+
+
+def _letter_hashes(places: np.ndarray, letters: np.ndarray) -> np.ndarray:
+    return mix(places.view(np.uint64) << 21 | letters)
 
 
 def lower_case(character: str) -> str:
@@ -103,6 +133,36 @@ def split_words(
     )
 
 
+def hash_words(
+    texts: Texts, is_letter: Callable[[str], bool], prefix: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """How many words each text has, and the signed hashes of each word and of its ``prefix``.
+
+    These are the words and hashes of ``split_words``, without the work of telling spellings apart.
+    """
+    alphabet, symbols = _alphabet("\n".join([*texts, ""]))
+    inside = _translated(symbols, np.array(list(map(is_letter, alphabet)), np.uint8))
+    starts, ends = np.flatnonzero(inside != np.roll(inside, 1)).reshape(-1, 2).T.copy()
+    folded = np.array([ord(lower_case(own)) for own in alphabet], np.uint32)
+
+    # A character's cell is its place in its word, and its symbol. Most cells are in the table.
+    origins, width = np.append(0, starts), len(alphabet)
+    cells = np.arange(0, len(symbols) * width, width)
+    cells -= (origins * width).repeat(np.diff(origins, append=len(symbols)))
+    cells += symbols
+    table = _letter_hashes(np.arange(1, _TABLED_PLACES + 1)[:, None], folded).ravel()
+    totals = np.zeros(len(cells) + 1, np.uint64)
+    hashes = table.take(cells, mode="clip")
+    (far,) = (cells >= len(table)).nonzero()
+    hashes[far] = _letter_hashes(cells[far] // width + 1, folded[symbols[far]])
+    np.cumsum(hashes, out=totals[1:])
+
+    totals = totals.view(np.int64)
+    before, cuts = totals.take(starts), np.minimum(starts + prefix, ends)
+    sizes = np.diff(starts.searchsorted(bounds_of(len(text) + 1 for text in texts)))
+    return sizes, totals.take(ends) - before, totals.take(cuts) - before
+
+
 def _alphabet(text: str) -> tuple[list[str], np.ndarray]:
     """ASCII and the text's other characters, and the place among them of each that it holds."""
     points = np.frombuffer(text.encode("utf-32-le"), np.uint32)
