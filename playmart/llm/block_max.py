@@ -13,6 +13,7 @@ for the rounding, and the cosines of the remaining vectors come from the vectors
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -26,11 +27,12 @@ from playmart.llm.batches import bounds_of, ranges
 # A vector is its different terms, and their positive weights.
 Vector = tuple[np.ndarray, np.ndarray]
 
-_BLOCK = 64
+_BLOCK = 32
 _QUERIES_AT_ONCE = 64
 _VECTORS_AT_ONCE = 128
 _PAIRS_AT_ONCE = 256
-_LISTS_AT_ONCE = 1024
+# About so many postings fit into the processor's cache beside the sums that they are added to.
+_POSTINGS_AT_ONCE = 2**14
 # Which postings are light changes only the speed.
 _LIGHT_WEIGHT = 0.03
 _LIGHT_NORM = 0.08
@@ -315,16 +317,17 @@ class _Lists:
 
     def __init__(self, starts: np.ndarray, lengths: np.ndarray, weights: np.ndarray):
         self._bundles = -(-lengths.astype(np.int64) // _BUNDLE)
-        self._bounds = bounds_of(self._bundles * _BUNDLE)
-        self._shifts = starts - self._bounds[:-1]
+        bounds = bounds_of(self._bundles * _BUNDLE)
+        self._edges, self._shifts = memoryview(bounds), starts - bounds[:-1]
         self._repeats = np.stack([lengths, self._bundles * _BUNDLE - lengths], axis=1).ravel()
         self._factors = np.stack([weights, np.zeros_like(weights)], axis=1).ravel()
 
     def add_to(self, sums: np.ndarray, bundles: np.ndarray, mask: int, start: int, end: int):
-        for a in range(start, end, _LISTS_AT_ONCE):
-            b = min(a + _LISTS_AT_ONCE, end)
+        b = start
+        while (a := b) < end:
+            b = bisect_left(self._edges, self._edges[a] + _POSTINGS_AT_ONCE, a, end)
             places = self._shifts[a:b].repeat(self._bundles[a:b])
-            places += np.arange(self._bounds.item(a), self._bounds.item(b), _BUNDLE)
+            places += np.arange(self._edges[a], self._edges[b], _BUNDLE)
             entries = bundles[places].view(np.int32)
             products = self._factors[2 * a : 2 * b].repeat(self._repeats[2 * a : 2 * b])
             products *= entries.view(np.float32)

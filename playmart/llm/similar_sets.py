@@ -46,12 +46,15 @@ class SetIndex(Protocol):
 
 
 def group_similar(
-    texts: DataFrame, index: SetIndex, shingle_words: int, threshold: float
+    texts: DataFrame, index: SetIndex, shingle_words: int, threshold: float, few: bool = False
 ) -> DataFrame:
     """For each ``(key, text)`` row: ``key``, ``n_words``, ``n_shingles`` and ``first``.
 
     ``first`` is the smallest key that can be reached over links between sets with a Jaccard
     similarity of ``threshold`` or more. A text without words is linked with nothing.
+
+    If the texts are so ``few`` that their keys can be broadcast, only those that share a bucket
+    are shuffled.
     """
     if not 0 < threshold <= 1:
         raise ValueError(f"the threshold must be above 0 and at most 1, not {threshold}")
@@ -70,7 +73,12 @@ def group_similar(
     )
     members = materialize(shared_buckets(index.postings(distinct)), "buckets")
     wanted = members.groupBy("node").agg((F.max("size") > _SMALL_BUCKET).alias("crowded"))
-    wanted = wanted.join(distinct.select("key", "node", "sketch"), "node")
+    nodes = distinct.select("key", "node", "sketch")
+    if few:
+        wanted = materialize(F.broadcast(wanted).join(nodes, "node"), "wanted")
+        texts = texts.join(F.broadcast(wanted.select("key")), "key", "semi")
+    else:
+        wanted = wanted.join(nodes, "node")
     sets = materialize(_full_sets(texts, wanted, shingle_words), "shingles")
     prefixes = _prefix_lists(sets.where("crowded"), least)
 

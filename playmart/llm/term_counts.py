@@ -6,16 +6,17 @@ those do not fit, the entry is 0 and they follow in full after the entries.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from playmart.llm.batches import bounds_of, ranges
 
 _COUNT_BITS = 3
 _TEXTS_AT_ONCE = 128
+_CODEC = pa.Codec("zstd", 1)
 _SMALL_FACTORS = np.append(0, 1 + np.log(np.arange(1, 256)))
 
 
@@ -42,14 +43,16 @@ def pack(size: int, owners: np.ndarray, terms: np.ndarray, counts: np.ndarray) -
 
 
 def _compressed(data: bytes) -> bytes:
-    """Gaps hardly repeat in runs, so none are searched for."""
-    coder = zlib.compressobj(1, wbits=9, memLevel=6, strategy=zlib.Z_HUFFMAN_ONLY)
-    return coder.compress(data) + coder.flush()
+    return len(data).to_bytes(4, "little") + _CODEC.compress(data, asbytes=True)
+
+
+def _decompressed(data: bytes) -> bytes:
+    return _CODEC.decompress(data[4:], int.from_bytes(data[:4], "little"), asbytes=True)
 
 
 def unpack(packed: Sequence[bytes], sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The terms and the counts of packed texts that have ``sizes`` terms, text after text."""
-    texts = list(zip(map(zlib.decompress, packed), sizes.tolist()))
+    texts = list(zip(map(_decompressed, packed), sizes.tolist()))
     entries = np.frombuffer(b"".join([own[: 2 * size] for own, size in texts]), "<u2")
     in_full = np.frombuffer(b"".join([own[2 * size :] for own, size in texts]), "<u4")
     (wide,) = (entries == 0).nonzero()

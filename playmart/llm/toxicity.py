@@ -54,6 +54,7 @@ _PRIOR_VOTE = 0.5
 # An example takes up this many postings of its shard at least, which bounds a shard's examples too.
 _LEAST_POSTINGS = 100
 _BATCHES_PER_TALLY = 16
+_TERMS_PER_BLOCK = 1024
 _POSTINGS_AT_ONCE = 2**17
 
 _COUNTS = "packed binary, size long, norm double"
@@ -238,7 +239,7 @@ def fit_toxicity_model(
         nonlocal vocabulary
         examples = _examples(texts.join(sample, "doc_id"))
         vocabulary = spark.sparkContext.broadcast(_vocabulary(texts, examples))
-        return _counted(_with_digest(examples.drop("represents")), vocabulary)
+        return _counted(examples.drop("represents"), vocabulary)
 
     def search() -> DataFrame:
         nonlocal voters
@@ -291,12 +292,16 @@ def _examples(labelled: DataFrame) -> DataFrame:
     """
     spark = labelled.sparkSession
     key = F.struct(F.xxhash64("text").alias("text_hash"), "toxic")
-    distinct = labelled.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id"))
-    examples = materialize_steps(spark, lambda: distinct.withColumn("key", key), "examples")
+    rows = _with_digest(labelled).withColumns({"key": key, "row": F.monotonically_increasing_id()})
+    rows = materialize(rows, "examples")
+    # Copies are told by their digests, so that the texts stay where they are.
+    earliest = rows.groupBy("key", "_digest").agg(F.expr("min(struct(doc_id, row)).row AS row"))
+    earliest = F.broadcast(materialize(earliest.select("row"), "earliest"))
+    examples = rows.join(earliest, "row", "semi").drop("row")
 
     def representatives() -> DataFrame:
         texts, index = examples.select("key", "text"), BottomK(_COPY_SIMILARITY)
-        groups = group_similar(texts, index, _COPY_SHINGLE_WORDS, _COPY_SIMILARITY)
+        groups = group_similar(texts, index, _COPY_SHINGLE_WORDS, _COPY_SIMILARITY, few=True)
         firsts = groups.groupBy("first", "key.toxic").agg(F.min("key").alias("key"))
         return firsts.select("key", F.lit(1).alias("represents"))
 
@@ -366,18 +371,30 @@ def _telling_chances(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
 
 
 def _document_frequencies(texts: DataFrame, known: np.ndarray) -> np.ndarray:
+    """Every task meets a good part of all terms, so its totals travel in blocks, not row by row."""
+    size = len(known)
+
     def tally(batches: Iterator[list[Texts]]) -> Iterator[tuple]:
-        directory, totals = HashDirectory(known), np.zeros(len(known), np.int64)
+        directory, totals = HashDirectory(known), np.zeros(size + 1, np.int64)
         for (batch,) in batches:
             sizes, hashes = _split_terms(batch)
             _, terms, _ = _count_pairs(sizes, (directory.places(hashes) + 1).astype(np.int32))
-            np.add.at(totals, terms[terms > 0] - 1, 1)
-        yield np.flatnonzero(totals), totals[totals > 0]
+            np.add.at(totals, terms, 1)
+        terms = np.flatnonzero(totals[1:])
+        blocks, sizes = count_values(terms // _TERMS_PER_BLOCK)
+        columns = terms, totals[1:].take(terms)
+        yield blocks, *(pa.ListArray.from_arrays(bounds_of(sizes), own) for own in columns)
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(size, np.int64)
+        for batch in batches:
+            np.add.at(totals, *(batch[name].flatten().to_numpy() for name in ("terms", "texts")))
+        yield pa.record_batch({"term": np.flatnonzero(totals), "texts": totals[totals > 0]})
 
-    # A task gives each term once, so there is nothing to combine ahead of the shuffle.
-    tallies = summarise(texts, "term long, texts long", tally, "text").repartition("term")
-    terms, totals = _collected(tallies.groupBy("term").sum("texts")).columns
-    return np.bincount(terms.to_numpy(), totals.to_numpy(), len(known))
+    tallies = summarise(texts, "block long, terms array<int>, texts array<long>", tally, "text")
+    added = tallies.repartition("block").mapInArrow(add_up, "term long, texts long")
+    terms, totals = _collected(added).columns
+    return np.bincount(terms.to_numpy(), totals.to_numpy(), size)
 
 
 def _with_digest(rows: DataFrame) -> DataFrame:

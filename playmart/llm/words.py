@@ -55,12 +55,14 @@ class HashDirectory:
         if not len(self._known):
             return np.full(len(values), -1)
         places = self._starts.take(self._slots(values)).astype(np.intp)
-        for _ in range(2):
-            places += self._known.take(places, mode="clip") < values
         (missed,) = (self._known.take(places, mode="clip") != values).nonzero()
-        beyond = missed[self._known.take(places[missed], mode="clip") < values[missed]]
-        places[missed] = -1
-        places[beyond] = places_in(self._known, values[beyond])
+        values, later = values.take(missed), places.take(missed) + 1
+        later += self._known.take(later, mode="clip") < values
+        found = self._known.take(later, mode="clip")
+        (beyond,) = (found < values).nonzero()
+        later[found != values] = -1
+        later[beyond] = places_in(self._known, values[beyond])
+        places[missed] = later
         return places
 
     def _slots(self, values: np.ndarray) -> np.ndarray:
@@ -145,22 +147,28 @@ def hash_words(
     starts, ends = np.flatnonzero(inside != np.roll(inside, 1)).reshape(-1, 2).T.copy()
     folded = np.array([ord(lower_case(own)) for own in alphabet], np.uint32)
 
-    # A character's cell is its place in its word, and its symbol. Most cells are in the table.
-    origins, width = np.append(0, starts), len(alphabet)
-    cells = np.arange(0, len(symbols) * width, width)
-    cells -= (origins * width).repeat(np.diff(origins, append=len(symbols)))
-    cells += symbols
-    table = _letter_hashes(np.arange(1, _TABLED_PLACES + 1)[:, None], folded).ravel()
-    totals = np.zeros(len(cells) + 1, np.uint64)
-    hashes = table.take(cells, mode="clip")
-    (far,) = (cells >= len(table)).nonzero()
-    hashes[far] = _letter_hashes(cells[far] // width + 1, folded[symbols[far]])
-    np.cumsum(hashes, out=totals[1:])
-
-    totals = totals.view(np.int64)
-    before, cuts = totals.take(starts), np.minimum(starts + prefix, ends)
+    # Ordered by length, the words that have a letter at some place are all from a certain one on.
+    lengths = np.minimum(ends - starts, _TABLED_PLACES + 1).astype(np.uint8)
+    order = np.argsort(lengths, kind="stable")
+    firsts = np.cumsum(np.bincount(lengths, minlength=_TABLED_PLACES + 1)).tolist()
+    origins, totals = starts.take(order), np.zeros(len(starts), np.uint64)
+    table = _letter_hashes(np.arange(1, _TABLED_PLACES + 1)[:, None], folded)
+    words, prefixes = np.zeros((2, len(starts)), np.uint64)
+    for place, (first, hashes) in enumerate(zip(firsts, table)):
+        totals[first:] += hashes.take(symbols[place:].take(origins[first:]))
+        if place + 1 == min(prefix, _TABLED_PLACES):
+            prefixes[order] = totals
+    words[order] = totals
+
+    long = order[firsts[_TABLED_PLACES] :]
+    rests = ends[long] - starts[long] - _TABLED_PLACES
+    owners, places = long.repeat(rests), ranges(np.full_like(rests, _TABLED_PLACES), rests)
+    far = _letter_hashes(places + 1, folded[symbols[starts[owners] + places]])
+    np.add.at(words, owners, far)
+    np.add.at(prefixes, owners, far * (places < prefix))
+
     sizes = np.diff(starts.searchsorted(bounds_of(len(text) + 1 for text in texts)))
-    return sizes, totals.take(ends) - before, totals.take(cuts) - before
+    return sizes, words.view(np.int64), prefixes.view(np.int64)
 
 
 def _alphabet(text: str) -> tuple[list[str], np.ndarray]:

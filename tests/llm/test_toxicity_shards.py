@@ -84,3 +84,13 @@ def test_the_directory_finds_what_a_binary_search_finds(size):
     values = np.concatenate([draw.integers(-(2**63), 2**63 - 1, 8000), crowded])
     known = np.sort(draw.permutation(values)[:size])
     assert HashDirectory(known).places(values).tolist() == places_in(known, values).tolist()
+
+
+def test_document_frequencies_add_up_over_tasks_and_blocks(spark):
+    draw, words = random.Random(0), [f"w{number}" for number in range(3000)]
+    drawn = [draw.choices(words, k=200) for _ in range(60)]
+    documents = corpus(spark, enumerate([*map(" ".join, drawn), None])).repartition(3)
+    _, hashes, _ = hash_words(words[:2500], str.isalnum, 5)
+    sets = list(map(set, drawn))
+    expected = [sum(words[place] in own for own in sets) for place in hashes.argsort()]
+    assert toxicity._document_frequencies(documents, np.sort(hashes)).tolist() == expected

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from playmart.llm.toxicity import fit_toxicity_model, score_toxicity
 from playmart.maintenance import delivery, facts
 from playmart.matching.identities import attribute_logged_out_events
 from playmart.models import recommendations, scenes
@@ -244,3 +245,17 @@ def test_the_overview_of_merged_deliveries_does_not_shuffle_the_plays(spark, tmp
     rows, moved = shuffled(delivery.run_merge_delivery(spark, folder).collect)
     assert [row.added_in for row in rows if row.table_name == "songplays"] == [0] * ROWS
     assert moved < ROWS
+
+
+def test_toxicity_shuffles_no_text_that_has_no_near_copy(spark, no_broadcast):
+    draw = random.Random(0)
+    texts = [" ".join(draw.randbytes(1000).hex() for _ in range(20)) for _ in range(100)]
+    documents = tuples(spark, "doc_id bigint, text string", enumerate(texts + texts[:10]))
+    labels = documents.selectExpr("doc_id", "doc_id % 2 AS toxic")
+
+    executor = spark._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    written = executor.metricRegistry().counter("shuffleBytesWritten")
+    before = written.getCount()
+    rows = score_toxicity(documents, fit_toxicity_model(documents, labels)).drop("text").collect()
+    assert [row.evidence[0].doc_id for row in sorted(rows)] == [*range(100), *range(10)]
+    assert 0 < written.getCount() - before < sum(map(len, texts)) / 4
