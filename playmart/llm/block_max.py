@@ -30,9 +30,10 @@ Vector = tuple[np.ndarray, np.ndarray]
 _BLOCK = 32
 _QUERIES_AT_ONCE = 64
 _VECTORS_AT_ONCE = 128
-_PAIRS_AT_ONCE = 256
+_PAIRS_AT_ONCE = 512
+_SUMS_AT_ONCE = 2**19
 # About so many postings fit into the processor's cache beside the sums that they are added to.
-_POSTINGS_AT_ONCE = 2**14
+_POSTINGS_AT_ONCE = 2**16
 # Which postings are light changes only the speed.
 _LIGHT_WEIGHT = 0.03
 _LIGHT_NORM = 0.08
@@ -48,8 +49,12 @@ _SLIGHT_SHARE = 0.8
 _FAMILIAR_HOLDERS = 4
 _UNLISTED_NORM = 0.002
 _RARE, _FAMILIAR = -1, -2
-# Heavy postings are fetched so many at a time. Those beyond the end of a list count for nothing.
-_BUNDLE = 16
+# Heavy postings are fetched in bundles of so many. Those of adjacent lists count for nothing.
+_BUNDLE = 8
+# The cosines of so many contenders per neighbour cost less than a look at the light postings.
+_FEW = 16
+# What a neighbour has to reach is read from the maxima of at least so many groups of blocks.
+_GROUPS = 256
 # A light posting is its vector's place in a segment, and its steps below the greatest light weight.
 _SEGMENT = 2**9
 _STEPS = 2**7
@@ -80,7 +85,7 @@ class BlockMaxIndex:
         self._query_places = np.zeros(terms, np.int32)
         self._rows = self._probe_terms(terms)
         # A block is a column. Places beyond the last vector have no norm, and never contend.
-        self._norms = np.full((_BLOCK, -(-len(vectors) // _BLOCK)), np.nan, np.float32)
+        self._norms = np.full((_BLOCK, -(-len(vectors) // _BLOCK)), np.nan, np.float32, order="F")
         # What one step has freed goes back to the system before the next one takes more.
         release = pa.system_memory_pool().release_unused
         release()
@@ -166,9 +171,11 @@ class BlockMaxIndex:
 
     def _file_heavy(self, flags: list[np.ndarray], sizes: np.ndarray) -> None:
         """A heavy posting is its weight, with the vector's number in place of the last bits."""
-        self._heavy_bounds = np.pad(np.cumsum(sizes, dtype=np.int32), (1, 0))
-        total, ends = int(self._heavy_bounds[-1]), self._heavy_bounds.copy()
-        entries = np.zeros(total + _BUNDLE, np.int32)
+        # Each list's end begins at its start, and moves on as the list fills.
+        bounds = np.pad(np.cumsum(sizes, dtype=np.int32), (2, 0))
+        self._heavy_bounds, ends = bounds[:-1], bounds[1:]
+        self._bundles = np.zeros((bounds[-1] // _BUNDLE + 1, _BUNDLE), np.int32)
+        entries = self._bundles.reshape(-1)
         segments = _segments(np.arange(len(self._vectors)))
         parts = ((numbers, *part) for numbers in segments for part in self._vectors.parts(numbers))
         for (numbers, lengths, terms, weigh), own in zip(parts, flags, strict=True):
@@ -180,7 +187,6 @@ class BlockMaxIndex:
             terms, added = terms.take(firsts), np.diff(firsts, append=len(terms))
             starts = ends.take(terms)
             entries[ranges(starts, added)], ends[terms] = keys.astype(np.int32), starts + added
-        self._bundles = np.ndarray(total, f"V{4 * _BUNDLE}", entries, strides=entries.strides)
 
     def _narrow_down(
         self, queries: Sequence[Vector], k: int, rivals: np.ndarray
@@ -200,22 +206,41 @@ class BlockMaxIndex:
         weights, rows = weights.astype(np.float32), self._rows.take(terms, mode="clip")
         norms = np.sqrt(_run_sums(squares * ((rows >= 0) & ~slight), sizes))
         faints = self._unlisted * np.sqrt(_run_sums(squares * (rows == _FAMILIAR), sizes))
+        # The factor by which a sum may be off, from rounded weights and from adding them up.
+        errors = (1 + (self._owner_mask + 1) * 2.0**-23) * (1 + (sizes + 64) * 2.0**-22)
+
+        def lists(places: np.ndarray) -> _Lists:
+            chosen = (values.take(places) for values in (starts, lengths, weights))
+            return _Lists(self._bundles, self._owner_mask, *chosen)
+
         (read,) = ((lengths > 0) & ~slight).nonzero()
-        lists = _Lists(starts[read], lengths[read], weights[read])
-        spans = zip(pairwise(bounds.tolist()), pairwise(read.searchsorted(bounds).tolist()))
-        slack = zip(norms.tolist(), rests.tolist(), faints.tolist())
-        for ((a, b), listed), (norm, rest, faint), known in zip(spans, slack, rivals):
-            # The factor by which a sum may be off, from rounded weights and from adding them up.
-            error = (1 + (self._owner_mask + 1) * 2.0**-23) * (1 + (b - a + 64) * 2.0**-22)
-            sums = np.zeros(self._norms.size, np.float32)
-            lists.add_to(sums, self._bundles, self._owner_mask, *listed)
-            numbers = self._contenders(sums, norm, faint + rest, error, k, known, most=4 * k)
-            if numbers is None:
-                if rest:
-                    unread = _Lists(starts[a:b], lengths[a:b] * slight[a:b], weights[a:b])
-                    unread.add_to(sums, self._bundles, self._owner_mask, 0, b - a)
-                numbers = self._look_closer(sums, rows[a:b], weights[a:b], faint, error, k, known)
-            yield numbers
+        for some, sums, maxima in self._add_up(lists(read), read.searchsorted(bounds).tolist()):
+            slack = norms[some], faints[some] + rests[some], errors[some]
+            found = self._contenders(sums, maxima, *slack, k, rivals[some], most=_FEW * k)
+            for asker, own, numbers in zip(some, sums, found):
+                if numbers is None:
+                    own, (a, b) = own.reshape(-1), bounds[asker : asker + 2]
+                    if rests[asker]:
+                        unread = a + np.flatnonzero(slight[a:b])
+                        lists(unread).add_to(own, 0, len(unread))
+                    faint, error, known = faints[asker], errors[asker], rivals[asker]
+                    numbers = self._look_closer(
+                        own, rows[a:b], weights[a:b], faint, error, k, known
+                    )
+                yield numbers
+
+    def _add_up(self, lists: _Lists, bounds: list[int]) -> Iterator[tuple]:
+        """Some queries' places, sums and block maxima at a time. The next ones overwrite them."""
+        count = len(bounds) - 1
+        step = min(_SUMS_AT_ONCE // (self._norms.size + 1) + 1, count)
+        sums = np.empty((step, *self._norms.shape), np.float32)
+        flat, maxima = sums.reshape(step, self._norms.size), np.empty_like(sums[:, 0])
+        for some in _segments(np.arange(count), step):
+            for place, asker in enumerate(some.tolist()):
+                flat[place] = 0
+                lists.add_to(flat[place], bounds[asker], bounds[asker + 1])
+                np.maximum.reduce(sums[place], out=maxima[place])
+            yield some, sums[: len(some)], maxima[: len(some)]
 
     def _look_closer(
         self,
@@ -228,6 +253,12 @@ class BlockMaxIndex:
         rivals: np.ndarray,
     ) -> np.ndarray:
         """Add light postings for as long as that costs less than the contenders' cosines would."""
+
+        def contenders(norm: float, faint: float, error: float, most: float) -> np.ndarray | None:
+            blocks = sums.reshape(1, *self._norms.shape)
+            slack = np.array([[norm], [faint], [error]])
+            return self._contenders(blocks, blocks.max(axis=1), *slack, k, rivals[None], most)[0]
+
         rows, weights, rough = rows[rows >= 0], weights[rows >= 0], error * _STEP**0.5
         costs = (self._light_sizes[rows] + self._light_bounds.shape[1]) / self._mean_size
         order = np.argsort(-(weights**2) / costs)
@@ -235,13 +266,12 @@ class BlockMaxIndex:
             gains = np.cumsum(np.square(weights[order], dtype=float))
             count = gains.searchsorted(0.6 * gains[-1]) + 1
             now, order = order[:count], order[count:]
-            most = 4 * k + costs[now].sum()
-            numbers = self._contenders(sums, math.sqrt(gains[-1]), faint, error, k, rivals, most)
+            numbers = contenders(math.sqrt(gains[-1]), faint, error, _FEW * k + costs[now].sum())
             if numbers is not None:
                 return numbers
             self._add_light(sums, rows[now], weights[now])
             faint, error = faint + _FAINT * float(weights[now].sum()), rough
-        return self._contenders(sums, 0, faint, error, k, rivals, math.inf)
+        return contenders(0, faint, error, math.inf)
 
     def _add_light(self, sums: np.ndarray, rows: np.ndarray, weights: np.ndarray) -> None:
         for some, factors in zip(_segments(rows, 16), _segments(weights, 16)):
@@ -254,31 +284,39 @@ class BlockMaxIndex:
     def _contenders(
         self,
         sums: np.ndarray,
-        norm: float,
-        faint: float,
-        error: float,
+        maxima: np.ndarray,
+        norms: np.ndarray,
+        faints: np.ndarray,
+        errors: np.ndarray,
         k: int,
         rivals: np.ndarray,
         most: float,
-    ) -> np.ndarray | None:
-        """The vectors that can still be among the best ``k``, or None if they seem over ``most``.
+    ) -> list[np.ndarray | None]:
+        """Per query, the vectors that can be among its best ``k``; None if they seem over ``most``.
 
-        The sums lack the light postings of terms with this ``norm``, and up to ``faint`` besides.
+        The sums lack the light postings of terms with these ``norms``, and up to ``faints`` more.
         """
-        sums = sums.reshape(self._norms.shape)
-        maxima = np.maximum.reduce(sums)
-        rivals = rivals * error
-        reached = _kth_greatest(maxima, rivals, k) or _kth_greatest(sums[sums > 0], rivals, k)
-        floor = reached / error**2 - faint
-        (blocks,) = (maxima + norm * self._greatest_norms > floor).nonzero()
-        if len(blocks) > 2 * most:
-            return None
-        reach = sums.take(blocks, axis=1) + norm * self._norms.take(blocks, axis=1)
-        (cells,) = (reach > floor).ravel().nonzero()
-        if len(cells) > most:
-            return None
-        place, block = np.divmod(cells, len(blocks))
-        return place * len(maxima) + blocks.take(block)
+        count, width = maxima.shape
+        rivals, fold = rivals * errors[:, None], max(width // max(_GROUPS, k * k), 1)
+        groups = maxima[:, : width - width % fold].reshape(count, fold, width // fold)
+        reached = _kth_greatest(groups.max(axis=1), rivals, k)
+        for asker in (reached == 0).nonzero()[0]:
+            reached[asker] = _kth_greatest(sums[asker][sums[asker] > 0], rivals[asker], k)
+        floors = (reached / errors**2 - faints).astype(np.float32)[:, None]
+        norms = norms.astype(np.float32)[:, None]
+
+        opened = maxima + norms * self._greatest_norms > floors
+        crowded = opened.sum(axis=1) > 2 * most
+        opened[crowded] = False
+        askers, blocks = np.divmod(opened.ravel().nonzero()[0], width)
+        reach = sums[askers, :, blocks] + norms[askers] * self._norms.T[blocks]
+        cells, places = np.divmod((reach > floors[askers]).ravel().nonzero()[0], _BLOCK)
+        numbers = places * width + blocks.take(cells)
+        spans = pairwise(askers.take(cells).searchsorted(np.arange(count + 1)).tolist())
+        return [
+            None if over or b - a > most else numbers[a:b]
+            for (a, b), over in zip(spans, crowded.tolist())
+        ]
 
     def _cosines(
         self, queries: Sequence[Vector], askers: np.ndarray, numbers: np.ndarray
@@ -306,33 +344,58 @@ class BlockMaxIndex:
             for edges, _, weigh, places in parts:
                 (shared,) = (places > 0).nonzero()
                 edges = shared.searchsorted(edges)
-                products = weights.take(places.take(shared))
+                products = weights.take(places.take(shared, mode="wrap"), mode="wrap")
                 products *= weigh(shared)
                 cosines[some] += _run_sums(products, edges[1:] - edges[:-1])
         return cosines
 
 
 class _Lists:
-    """Some heavy lists, each with the weight by which its postings are to be multiplied."""
-
-    def __init__(self, starts: np.ndarray, lengths: np.ndarray, weights: np.ndarray):
-        self._bundles = -(-lengths.astype(np.int64) // _BUNDLE)
-        bounds = bounds_of(self._bundles * _BUNDLE)
-        self._edges, self._shifts = memoryview(bounds), starts - bounds[:-1]
-        self._repeats = np.stack([lengths, self._bundles * _BUNDLE - lengths], axis=1).ravel()
-        self._factors = np.stack([weights, np.zeros_like(weights)], axis=1).ravel()
-
-    def add_to(self, sums: np.ndarray, bundles: np.ndarray, mask: int, start: int, end: int):
-        b = start
-        while (a := b) < end:
-            b = bisect_left(self._edges, self._edges[a] + _POSTINGS_AT_ONCE, a, end)
-            places = self._shifts[a:b].repeat(self._bundles[a:b])
-            places += np.arange(self._edges[a], self._edges[b], _BUNDLE)
-            entries = bundles[places].view(np.int32)
-            products = self._factors[2 * a : 2 * b].repeat(self._repeats[2 * a : 2 * b])
-            products *= entries.view(np.float32)
-            entries &= mask
-            np.add.at(sums, entries.astype(np.intp), products)
+    """Some heavy lists, each with the weight by which its postings are to be multiplied.
+
+    They are fetched a piece at a time, and one piece can serve several queries in a row.
+    """
+
+    def __init__(
+        self,
+        bundles: np.ndarray,
+        mask: int,
+        starts: np.ndarray,
+        lengths: np.ndarray,
+        weights: np.ndarray,
+    ):
+        self._bundles, self._mask, self._fetched = bundles, mask, range(0)
+        self._before, self._after = starts & _BUNDLE - 1, -(starts + lengths) & _BUNDLE - 1
+        self._amounts = ((self._before + lengths + self._after) // _BUNDLE).astype(np.intp)
+        bounds = bounds_of(self._amounts)
+        self._edges, self._shifts = memoryview(bounds * _BUNDLE), starts // _BUNDLE - bounds[:-1]
+        # What the bundles hold after one list and before the next is one run without weight.
+        self._repeats = np.zeros(2 * len(starts) + 1, np.intp)
+        self._repeats[1::2], self._repeats[2:-1:2] = lengths, self._after[:-1] + self._before[1:]
+        self._factors = np.zeros(len(self._repeats), np.float32)
+        self._factors[1::2] = weights
+
+    def add_to(self, sums: np.ndarray, start: int, end: int) -> None:
+        while start < end:
+            if start not in self._fetched:
+                self._fetch(start)
+            stop, origin = min(end, self._fetched.stop), self._edges[self._fetched.start]
+            span = slice(self._edges[start] - origin, self._edges[stop] - origin)
+            np.add.at(sums, self._owners[span], self._products[span])
+            start = stop
+
+    def _fetch(self, a: int) -> None:
+        b = bisect_left(self._edges, self._edges[a] + _POSTINGS_AT_ONCE, a, len(self._amounts))
+        self._fetched, self._owners, self._products = range(a, b), None, None
+        places = self._shifts[a:b].repeat(self._amounts[a:b])
+        places += np.arange(self._edges[a] // _BUNDLE, self._edges[b] // _BUNDLE)
+        entries = self._bundles.take(places, axis=0, mode="wrap").reshape(-1)
+        repeats = self._repeats[2 * a : 2 * b + 1].copy()
+        repeats[0], repeats[-1] = self._before[a], self._after[b - 1]
+        self._products = self._factors[2 * a : 2 * b + 1].repeat(repeats)
+        self._products *= entries.view(np.float32)
+        entries &= self._mask
+        self._owners = entries.astype(np.intp)
 
 
 @dataclass(frozen=True)
@@ -384,9 +447,10 @@ def _segments(values: Sequence, size: int = _SEGMENT) -> Iterator[Sequence]:
     return (values[start : start + size] for start in range(0, len(values), size))
 
 
-def _kth_greatest(some: np.ndarray, more: np.ndarray, k: int) -> float:
-    values = np.concatenate([some, more], dtype=np.float32)
-    if len(values) < k:
-        return 0.0
+def _kth_greatest(some: np.ndarray, more: np.ndarray, k: int) -> np.ndarray:
+    """Along the last axis of both together, or 0 if that is too short."""
+    values = np.concatenate([some, more], axis=-1, dtype=np.float32)
+    if values.shape[-1] < k:
+        return np.zeros(values.shape[:-1], np.float32)
     values.partition(-k)
-    return values.item(-k)
+    return values[..., -k]
